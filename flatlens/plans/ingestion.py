@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlens.operators import merging, profiling
-from flatlens.operators.crawl import CRAWL_ORDER, crawled_listings
-from flatlens.operators.staging import concurrently, fill_cores, stage
+from flatlens.operators.crawl import CRAWL_ORDER
+from flatlens.operators.staging import concurrently, stage
+from flatlens.plans.inputs import full_crawl_offers, parsed_csv_lines, topup_flats
 from flatlens.schemas import RECORD_COLUMNS
 from flatlens.sources import csv_files, csv_lines
 from flatlens.sources.csv_files import CITY_CSVS, COMBINED_CSV
@@ -111,26 +112,3 @@ def write_listings_by_city(
             F.max("price").alias("max_price"),
         )
     )
-
-
-def parsed_csv_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    lines = read_table(spark, input_dir, "listing_csv_lines")
-    return csv_lines.parse_lines(fill_cores(lines, "line_id"))
-
-
-def full_crawl_offers(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The first flat per URL of all full crawls, with the number of its ``sightings``."""
-    flats = _crawled(spark, input_dir, "full", read_table(spark, input_dir, "crawl_targets"))
-    return merging.dedup_by_url(flats, CRAWL_ORDER, sightings=F.count("*"))
-
-
-def topup_flats(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The flats that top-up crawls found at the targets which they are meant to revisit."""
-    revisited = read_table(spark, input_dir, "crawl_targets").where("in_topup")
-    return _crawled(spark, input_dir, "topup", revisited)
-
-
-def _crawled(spark: SparkSession, input_dir: str, run_kind: str, targets: DataFrame) -> DataFrame:
-    pages = read_table(spark, input_dir, "listing_pages").where(F.col("run_kind") == run_kind)
-    flats = crawled_listings(fill_cores(pages, "fetch_id"), targets)
-    return flats.select(*CRAWL_ORDER, *RECORD_COLUMNS)

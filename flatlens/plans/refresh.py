@@ -12,8 +12,8 @@ from flatlens.operators.features import encode_labels
 from flatlens.operators.market import LOCATION, neighborhood_medians
 from flatlens.operators.merging import topup_merge
 from flatlens.operators.valuation import price_default_flat
-from flatlens.plans.ingestion import full_crawl_offers, topup_flats
-from flatlens.plans.training import TrainingData, train_and_export
+from flatlens.plans.inputs import full_crawl_offers, topup_flats
+from flatlens.plans.modelling import TrainingData, no_predictions, train_and_export
 from flatlens.schemas import RECORD_COLUMNS
 from flatlens.sources import csv_files
 from flatlens.sources.bundle import BUNDLE, load_model_bundle
@@ -64,12 +64,17 @@ def full_refresh(
         output.write(CLEAN, clean_for_serving(keyed), tag)
 
     def train() -> None:
-        train_and_export(TrainingData.prepare(output.read(CLEAN)), settings, output[BUNDLE], tag)
+        data = TrainingData.prepare(output.read(CLEAN))
+        if not data.is_empty:
+            train_and_export(data, settings, output[BUNDLE], tag)
 
     def price() -> None:
-        model = load_model_bundle(output[BUNDLE])
         market = neighborhood_medians(output.read(CLEAN), min_listings=1)
-        priced = price_default_flat(encode_labels(market, model.labels), model.forest)
+        if output[BUNDLE].current_tag() == tag:
+            model = load_model_bundle(output[BUNDLE])
+            priced = price_default_flat(encode_labels(market, model.labels), model.forest)
+        else:
+            priced = no_predictions(market, "estimate")
         columns = [*LOCATION, F.col("n").alias("listings"), "median_ppm2", "estimate"]
         output.write(PRICES, priced.select(columns), tag)
 

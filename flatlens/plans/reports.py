@@ -8,7 +8,7 @@ from flatlens.operators.cleaning import clean_for_serving, clean_for_training
 from flatlens.operators.merging import union_batches
 from flatlens.operators.staging import stage
 from flatlens.plans import preparation
-from flatlens.plans.ingestion import parsed_csv_lines
+from flatlens.plans.inputs import parsed_csv_lines
 from flatlens.sources.csv_lines import accepted_lines, rejected_lines
 from flatlens.sources.output import Output
 from flatlens.sources.tables import read_checked_table, read_table

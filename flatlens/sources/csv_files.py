@@ -11,7 +11,13 @@ from flatlens.schemas import RECORD, RECORD_COLUMNS
 from flatlens.sources.output import Output
 from flatlens.sources.versions import Versioned
 
-DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+DIALECT = {
+    "escape": '"',
+    # Left unset, this would be the NUL character, which would then vanish from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 TEXT_RECORD = ", ".join(f"{name} string" for name in RECORD_COLUMNS)
 
 COMBINED_CSV, CITY_CSVS = "listings_csv", "listings_by_city"

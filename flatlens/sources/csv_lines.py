@@ -36,7 +36,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         *(F.when(unreadable(name), "bad_number") for name in numbers),
         F.when(unreadable("is_private_owner"), "bad_flag"),
     )
-    fields = F.when(line.rlike(_WHOLE_RECORD), F.from_csv(line, TEXT_RECORD, DIALECT))
+    # A leading dummy field keeps the parser from taking the start of a city for a byte-order mark.
+    split = F.from_csv(F.concat(F.lit(","), line), f"dummy string, {TEXT_RECORD}", DIALECT)
+    fields = F.when(line.rlike(_WHOLE_RECORD), split)
     return (
         lines.where((line != "") & ~line.rlike(_HEADER))
         # Filters cannot move below an explode, where each would split the line once more.
