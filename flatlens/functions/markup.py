@@ -5,16 +5,16 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every repetition below is possessive, so matching keeps no backtracking state on long pages.
-_ATTRIBUTE = r"""[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
+# Every repeated group is possessive, so matching keeps no backtracking state on long pages.
+_ATTRIBUTE = r"""[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*"|'[^']*'|[^\s>]*))?+"""
 _REST_OF_TAG = rf"(?:{_ATTRIBUTE})*+[\s/]*+(?:>|\z)"
 _ID = r"[\s/]*+(?i:id)(?=[\s/>=])"
-_COMMENT = r"<!(?=--)(?:[^-]++|-(?!->))*+(?:-->|\z)"
+_COMMENT = r"<!(?=--)(?:[^-]+|-(?!->))*+(?:-->|\z)"
 _END_MARK = "end of the embedded document"
 
 
 def _text_of(element: str) -> str:
-    return rf"(?:[^<]++|<(?!/(?i:{element})[\s/>]))*+"
+    return rf"(?:[^<]+|<(?!/(?i:{element})[\s/>]))*+"
 
 
 def script_text(html: Column, element_id: str) -> Column:
@@ -32,7 +32,7 @@ def script_text(html: Column, element_id: str) -> Column:
         rf"<(?i:{element})(?=[\s/>]){_REST_OF_TAG}{_text_of(element)}"
         for element in ("script", "style")
     )
-    other = rf"[^<]++|{_COMMENT}|(?!{wanted})(?:{opaque}|<[a-zA-Z][^\s/>]*+{_REST_OF_TAG}|<)"
+    other = rf"[^<]+|{_COMMENT}|(?!{wanted})(?:{opaque}|<[a-zA-Z][^\s/>]*+{_REST_OF_TAG}|<)"
     return F.regexp_extract(html, rf"\A(?:{other})*+{wanted}({_text_of('script')})", 1)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.types import DataType
 NARROW_SPACE = "\N{NARROW NO-BREAK SPACE}"
 
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)\z"
-_WHOLE = r"\A([+-]?)(?=\.?\d)(\d*+)(?:\.0*+)?\z"
+_WHOLE = r"\A[+-]?(?:\d++\.?0*+|\.0++)\z"
 
 
 def parse_decimal(text: Column) -> Column:
@@ -17,7 +17,7 @@ def parse_decimal(text: Column) -> Column:
 
 def parse_whole(text: Column, kind: DataType | str) -> Column:
     """``3`` or ``3.0`` as an exact integer of type ``kind``; null if fractional or too large."""
-    return F.when(text.rlike(_WHOLE), F.regexp_replace(text, _WHOLE, r"$1\0$2").try_cast(kind))
+    return F.when(text.rlike(_WHOLE), text.try_cast("decimal(19, 0)").try_cast(kind))
 
 
 def nan_to_null(value: Column) -> Column:

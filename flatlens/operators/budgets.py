@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatlens.functions.once import fields_once
 from flatlens.operators.leaf_index import LeafIndex
-from flatlens.operators.nearest import CELL_LIMIT, Search, candidate_pairs, gap_to, reach_of
+from flatlens.operators.nearest import CELL_LIMIT, PROBE_ID, Search, candidate_pairs, gap_to, reach_of
 from flatlens.operators.ranking import first_row, ranked
 from flatlens.operators.scoring import Forest, PriceModel, feature_columns
 from flatlens.operators.staging import lookup, spread, stage
@@ -51,12 +52,14 @@ def max_affordable_area(questions: DataFrame, model: PriceModel) -> DataFrame:
     The model is not monotone in the area, so this is not a true maximum, and the rounded area may
     cost a little more than the budget. Areas below ``MIN_AREA`` are left out.
     """
-    per_city = spread(model.in_every_city(questions), *QUESTION, "city_enc")
+    per_city = questions.withColumn("city_enc", F.explode(model.one_place_per_city()["city_enc"]))
     area, price = F.col("area_m2"), F.col("estimate")
     return (
-        per_city.join(model.places.for_join, "city_enc")
-        # Filters cannot move below an explode, where they would run the search a second time.
-        .select("*", F.inline(F.array(_bisect_area(model.forest))))
+        spread(per_city)
+        # Neighbouring rows then probe the same cells of the model, which are priced only once.
+        .sortWithinPartitions("city_enc", "wanted_rooms", "budget")
+        .join(model.places.for_join, "city_enc")
+        .select("*", fields_once(_bisect_area(model.forest)))
         .where(area >= MIN_AREA)
         .select(
             *QUESTION,
@@ -97,9 +100,8 @@ def closest_affordable_listing(
         _AffordableFlats(),
         cell_limit,
     )
-    qualifies = (F.col("price") <= F.col("budget")) & (F.col("rooms") >= F.col("wanted_rooms"))
     order = [F.abs(F.col("area_m2") - F.col("fit_area")), "ingest_seq"]
-    closest = first_row(pairs.where(qualifies), fit, order).select(
+    closest = first_row(pairs, [PROBE_ID], order).select(
         *QUESTION, "city", F.col("fit_area").alias("area_m2"), F.struct(*shown).alias("listing")
     )
     return fits.join(closest, [*QUESTION, "city", "area_m2"], "left")
@@ -119,17 +121,22 @@ def _bisect_area(forest: Forest) -> Column:
     @F.arrow_udf("area_m2 double, estimate double")
     def bisect_area(*columns: pa.Array) -> pa.Array:
         index = LeafIndex(*shared.value)
-        budget, _, *flat = map(np.asarray, columns)
-
-        def price(area: np.ndarray) -> np.ndarray:
-            return np.expm1(index.outputs(index.cells([area, *flat])))
-
+        budget, *flat = map(np.asarray, columns)
+        cell_at = index.cells_along_first_feature(flat)
         affordable, span = np.full(len(budget), float(smallest)), float(largest - smallest)
+        cheap_cell = dear_cell = np.full(len(budget), -1)
         for _ in range(halvings):
             span /= 2
-            affordable += span * (price(affordable + span) <= budget)
+            cell = cell_at(affordable + span)
+            # A probe in the same cell as either end of its interval has that end's price.
+            fits = cell == cheap_cell
+            unknown = ~fits & (cell != dear_cell)
+            fits[unknown] = np.expm1(index.outputs(cell[unknown])) <= budget[unknown]
+            cheap_cell, dear_cell = np.where(fits, (cell, dear_cell), (cheap_cell, cell))
+            affordable += span * fits
         area = np.rint(affordable * 10) / 10
-        return pa.StructArray.from_arrays([area, price(area)], ["area_m2", "estimate"])
+        price = np.expm1(index.outputs(cell_at(area)))
+        return pa.StructArray.from_arrays([area, price], ["area_m2", "estimate"])
 
     rooms = F.col("wanted_rooms")
     flat = feature_columns(area_m2=0, rooms=rooms, floor=SEARCH_FLOOR, is_private_owner=0)

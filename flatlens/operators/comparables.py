@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatlens.operators.nearest import CELL_LIMIT, Search, candidate_pairs, gap_to, reach_of
+from flatlens.operators.nearest import CELL_LIMIT, PROBE_ID, Search, candidate_pairs, gap_to, reach_of
 from flatlens.operators.ranking import first_rows
 from flatlens.operators.staging import lookup
 
@@ -47,7 +47,8 @@ def comparable_listings(
     distance = _distance(lambda wanted, name: F.abs(F.col(name) - wanted))
     order = [F.floor(F.col("distance") * 1e9 + 0.5).asc_nulls_last(), "ingest_seq"]
     nearest = (
-        first_rows(pairs.withColumn("distance", distance), flat, order, k)
+        first_rows(pairs.withColumn("distance", distance), [PROBE_ID], order, k)
+        .drop(PROBE_ID)
         .fillna({"rooms": 0, "floor": 0})
         .withColumn("price_per_m2", F.rint("price_per_m2").cast("long"))
     )
@@ -70,7 +71,7 @@ class _SimilarFlats(Search):
 
     def steps(self, depth: int) -> tuple[float, float]:
         # For a typical flat, one square metre and 2^15 in price add about the same distance.
-        area_step = 32 / 8**depth
+        area_step = 16 / 8**depth
         return area_step, area_step * 2**15
 
     def guaranteed(self) -> Column:

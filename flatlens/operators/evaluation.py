@@ -90,7 +90,7 @@ def underpriced_listings(scored: DataFrame, k: int = 20) -> DataFrame:
     offers = scored.where(F.col("url").isNotNull()).select(
         "city", *columns, F.try_divide("price", "predicted").alias("price_ratio")
     )
-    cheapest = top_k(offers, ["city"], ["price_ratio", "ingest_seq"], k, salt_by="ingest_seq")
+    cheapest = top_k(offers, ["city"], ["price_ratio", "ingest_seq"], k)
     return cheapest.where(F.col("price_ratio") < 1).select("city", "rank", *columns, "price_ratio")
 
 

@@ -5,13 +5,16 @@ which leaves a flat in that bin can reach. The words of a flat's six bins have e
 common, its leaf, so no tree is walked (after Lucchese et al., QuickScorer, 2015).
 """
 
-from collections.abc import Sequence
-from math import comb
+from collections.abc import Callable, Iterator, Sequence
+from math import comb, prod
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 MAX_LEAVES = 64
+MAX_INDEX_BYTES = 256 * 2**20
 
 # Array elements handled at a time: few enough for intermediate results to stay in the CPU cache.
 _BLOCK = 2**15
@@ -39,7 +42,13 @@ class LeafIndex(NamedTuple):
         """One number per row, equal exactly for the rows that share all their bins."""
         return np.ravel_multi_index(self.bins(features), self.shape)
 
-    def leaves(self, cells: np.ndarray):
+    def cells_along_first_feature(self, features: Sequence[np.ndarray]) -> Callable:
+        """A function that gives the rows' ``cells`` for other values of their first feature."""
+        stride = prod(self.shape[1:])
+        rest = self.cells(features) % stride
+        return lambda values: self.thresholds[0].searchsorted(values, "right") * stride + rest
+
+    def leaves(self, cells: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
         """Yield blocks of rows, each with its [row, tree] positions in the flattened ``values``."""
         trees = len(self.values)
         first_leaf = np.arange(trees) * MAX_LEAVES
@@ -88,6 +97,61 @@ class LeafIndex(NamedTuple):
         return result
 
 
+def index_trees(trees: pa.ListArray, features: Sequence[str]) -> LeafIndex:
+    """Index trees that are given as the node lists of the model table."""
+    if np.diff(trees.offsets).max() >= 2 * MAX_LEAVES:
+        raise ValueError(f"A tree may have at most {MAX_LEAVES} leaves")
+    node, lower, upper, share = _leaf_paths(trees, features)
+    tree_no = np.asarray(trees.value_parent_indices())[node]
+    leaf_no = np.arange(len(node)) - tree_no.searchsorted(tree_no)
+
+    thresholds = [np.unique(ends[np.isfinite(ends)]) for ends in np.vstack([lower, upper]).T]
+    n_bins = [len(cuts) + 1 for cuts in thresholds]
+    if 8 * sum(n_bins) * len(trees) > MAX_INDEX_BYTES or prod(n_bins) >= 2**63:
+        raise ValueError("The model has too many distinct thresholds to be broadcast")
+    reachable = []
+    for cuts, lo, hi in zip(thresholds, lower.T, upper.T):
+        # A leaf's bit is switched on at its first bin and off again after its last.
+        first = cuts.searchsorted(lo, "right")
+        switches = np.zeros((len(cuts) + 2, len(trees)), np.uint64)
+        for edge in (first, np.maximum(first, cuts.searchsorted(hi) + 1)):
+            np.bitwise_xor.at(switches, (edge, tree_no), 1 << leaf_no.astype(np.uint64))
+        reachable.append(np.bitwise_xor.accumulate(switches)[:-1])
+
+    values = np.zeros((len(trees), MAX_LEAVES))
+    values[tree_no, leaf_no] = np.asarray(trees.flatten().field("leaf_value"))[node]
+    shares = np.ones((len(trees), MAX_LEAVES, len(features)))
+    shares[tree_no, leaf_no] = share
+    return LeafIndex(thresholds, reachable, values, shares)
+
+
+def _leaf_paths(trees: pa.ListArray, features: Sequence[str]) -> list[np.ndarray]:
+    """The leaves' positions among all nodes, and per feature the range and share of their paths."""
+    nodes = trees.flatten()
+    roots = np.asarray(trees.offsets[:-1]) - trees.offsets[0].as_py()
+    root_of = roots[np.asarray(trees.value_parent_indices())]
+    is_split = np.asarray(nodes.field("feature").is_valid())
+    feature = np.asarray(pc.index_in(nodes.field("feature"), pa.array(features)).fill_null(-1))
+    if (feature[is_split] < 0).any():
+        raise ValueError(f"A tree splits on a feature other than {', '.join(features)}")
+    threshold, cover = (np.asarray(nodes.field(name)) for name in ("threshold", "cover"))
+    left, right = (root_of + nodes.field(name).fill_null(0) for name in ("left_pos", "right_pos"))
+
+    lower, upper, share = (np.full((len(nodes), len(features)), x) for x in (-np.inf, np.inf, 1.0))
+    level = roots
+    for _ in range(MAX_LEAVES):
+        parent = level[is_split[level]]
+        on, cut = feature[parent], threshold[parent]
+        for child in (left[parent], right[parent]):
+            lower[child], upper[child], share[child] = lower[parent], upper[parent], share[parent]
+            share[child, on] *= cover[child] / cover[parent]
+        upper[left[parent], on] = np.minimum(upper[parent, on], cut)
+        lower[right[parent], on] = np.maximum(lower[parent, on], cut)
+        level = np.append(left[parent], right[parent])
+    leaves = np.flatnonzero(~is_split)
+    return [leaves, lower[leaves], upper[leaves], share[leaves]]
+
+
 def _blocks(n_rows: int, width: int) -> list[slice]:
     step = max(1, _BLOCK // max(1, width))
     return [slice(start, start + step) for start in range(0, n_rows, step)]

@@ -157,7 +157,7 @@ def price_area_sample(clean: DataFrame, per_city: int = 500, seed: int = 17) ->
     """A repeatable uniform sample of each city's points, weighted to restore the city sizes."""
     points = price_area_points(clean, "city")
     lottery = [random_share(F.col("ingest_seq"), seed, "chart sample"), "ingest_seq"]
-    drawn = top_k(points, ["city"], lottery, per_city, salt_by="ingest_seq")
+    drawn = top_k(points, ["city"], lottery, per_city)
     weight = F.count("*") / F.least(F.count("*"), F.lit(per_city))
     return (
         ranked(drawn, ["city"], ["ingest_seq"], "sample_no")

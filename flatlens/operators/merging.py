@@ -8,7 +8,7 @@ URL, so a promoted offer with millions of sightings weighs no more than any othe
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from flatlens.operators.ranking import Order
@@ -30,6 +30,11 @@ def distinct_deliveries(scraped: DataFrame) -> DataFrame:
     return scraped.dropDuplicates(["ingest_seq"])
 
 
+def _by_url(rows: DataFrame, *also: str) -> GroupedData:
+    """Spark sorts by a key's first eight bytes, which all URLs share, so a hash goes in front."""
+    return rows.groupBy(F.xxhash64("url").alias("_url_hash"), "url", *also)
+
+
 def dedup_by_url(
     listings: DataFrame, order: Order = ARRIVAL, within: Sequence[str] = (), **totals: Column
 ) -> DataFrame:
@@ -40,7 +45,7 @@ def dedup_by_url(
     keys = [*within, "url"]
     rest = F.struct(*(name for name in listings.columns if name not in keys))
     return (
-        listings.groupBy(*keys)
+        _by_url(listings, *within)
         .agg(
             F.min_by(rest, F.struct(*order)).alias("_first"),
             *(total.alias(name) for name, total in totals.items()),
@@ -116,8 +121,7 @@ def upsert_latest(stored: DataFrame, scraped: DataFrame) -> DataFrame:
         .otherwise("inserted")
     )
     return (
-        union_batches(stored, sightings)
-        .groupBy("url")
+        _by_url(union_batches(stored, sightings))
         .agg(
             F.max_by(values, F.struct("last_seen", "last_seq")).alias("newest"),
             F.bool_or(F.col("outcome") != "inserted").alias("from_start"),
@@ -133,9 +137,7 @@ def ignored_price_changes(existing: DataFrame, scraped: DataFrame) -> DataFrame:
     change = 100 * (latest_price.cast("double") - stored_price)
     sighting = F.when(F.col("origin") == NEW, F.struct("scraped_at", "ingest_seq", "price"))
     return (
-        with_origin(existing, scraped)
-        .where(F.col("url").isNotNull())
-        .groupBy("url")
+        _by_url(with_origin(existing, scraped).where(F.col("url").isNotNull()))
         .agg(
             F.min(F.struct("origin", "ingest_seq", "city", "price")).alias("stored"),
             F.max(sighting).alias("newest"),
@@ -154,20 +156,25 @@ def ignored_price_changes(existing: DataFrame, scraped: DataFrame) -> DataFrame:
 
 def city_label_conflicts(existing: DataFrame, scraped: DataFrame) -> DataFrame:
     """Offers sighted under several cities, with the city that is kept and the most frequent one."""
+    earliest = (
+        F.min(F.when(F.col("origin") == origin, F.col("ingest_seq"))).alias(origin)
+        for origin in (EXISTING, NEW)
+    )
     per_city = (
         with_origin(existing, distinct_deliveries(scraped))
         .where(F.col("url").isNotNull())
         .groupBy("url", "city")
-        .agg(F.count("*").alias("n"), F.min(F.struct("origin", "ingest_seq")).alias("first"))
+        .agg(F.count("*").alias("n"), *earliest)
     )
     return (
-        per_city.groupBy("url")
+        _by_url(per_city)
         .agg(
             F.count("*").cast("int").alias("n_cities"),
             F.sum("n").alias("sightings"),
-            F.min_by("city", "first").alias("kept_city"),
+            F.min_by("city", F.struct(F.isnull(EXISTING), EXISTING, NEW)).alias("kept_city"),
             F.min_by("city", F.struct(-F.col("n"), "city")).alias("majority_city"),
             F.max("n").alias("majority_sightings"),
         )
         .where(F.col("n_cities") > 1)
+        .drop("_url_hash")
     )

@@ -9,7 +9,6 @@ The depth grows with the logarithm of the table size, and every step is an equi-
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,9 +17,11 @@ from pyspark.sql import functions as F
 from flatlens.operators.ranking import first_rows
 from flatlens.operators.staging import Staged, lookup, spread, stage
 
-CELL_LIMIT = 128
+CELL_LIMIT = 512
+PROBE_ID = "probe_id"
 
 _CELL = ["city", "_rooms_cell", "_area_cell", "_price_cell"]
+_EXTENTS = ("rooms", "area_m2", "price", "ingest_seq")
 
 
 class Search(ABC):
@@ -58,24 +59,31 @@ def candidate_pairs(
 ) -> DataFrame:
     """Pair each probe with a few listings of its city, among which are its ``search.k`` nearest.
 
-    Probes must be distinct and share no column but ``city`` with the listings.
+    Probes should be distinct, and must share no column but ``city`` with the listings. Each gets a
+    ``PROBE_ID`` by which its pairs can be ranked.
     """
-    keep = max(cell_limit, search.k)
-    probe = probes.columns
-    frontier = stage(spread(probes, *probe))
+    limit = max(cell_limit, search.k)
+    frontier = stage(probes.withColumn(PROBE_ID, F.monotonically_increasing_id()))
+    probe = frontier.rows.columns
     for depth in count():
         inside = _within(_with_cell(listings, search, depth - 1), frontier) if depth else listings
         cells = _with_cell(inside, search, depth).groupBy(_CELL).agg(*_summary())
+        kept = _prune(_descend(spread(frontier.rows, PROBE_ID), cells, search, depth), search)
         frontier = stage(
-            _prune(_descend(frontier.rows, cells, search, depth), probe, search, keep),
-            unsettled=F.count_if("_unsettled"),
+            kept.select(*probe, *_CELL[1:], "n", "_bound", search.is_uniform().alias("_uniform")),
+            crowded=F.count_if(F.col("n") > limit),
+            unsettled=F.count_if((F.col("n") > limit) & ~F.col("_uniform")),
         )
         if not frontier.metrics["unsettled"]:
             break
-    # Every cell is now either small or uniform, so its first rows lose no nearest listing.
-    inside = _within(_with_cell(listings, search, depth), frontier)
-    members = first_rows(inside, _CELL, ["ingest_seq"], keep).drop("rank")
-    return spread(frontier.rows, *_CELL).join(members, _CELL).drop(*_CELL[1:], "_unsettled")
+
+    members = _with_cell(listings, search, depth)
+    if frontier.metrics["crowded"]:
+        # The crowded cells are uniform by now, so their first rows include their nearest ones.
+        members = first_rows(_within(members, frontier), _CELL, ["ingest_seq"], limit)
+    as_cell = {f"{name}_{end}": F.col(name) for name in _EXTENTS for end in ("lo", "hi")}
+    pairs = members.withColumns(as_cell).join(frontier.for_join, _CELL)
+    return pairs.where(_may_matter(search)).select(*probe, *listings.drop("city").columns)
 
 
 def gap_to(value: Column, extent: str) -> Column:
@@ -107,45 +115,33 @@ def _within(listings: DataFrame, frontier: Staged) -> DataFrame:
 
 
 def _summary() -> list[Column]:
-    columns = {name: F.col(name) for name in ("area_m2", "price", "ingest_seq")}
-    columns["rooms"] = F.col("rooms").cast("long")
     return [
         F.count("*").alias("n"),
-        *(F.min(column).alias(f"{name}_lo") for name, column in columns.items()),
-        *(F.max(column).alias(f"{name}_hi") for name, column in columns.items()),
+        *(F.min(name).alias(f"{name}_lo") for name in _EXTENTS),
+        *(F.max(name).alias(f"{name}_hi") for name in _EXTENTS),
     ]
 
 
 def _descend(frontier: DataFrame, cells: DataFrame, search: Search, depth: int) -> DataFrame:
     """Pair each probe with the sub-cells of the cells that it kept; at first, with its city's."""
     if depth == 0:
-        return frontier.join(lookup(cells), "city")
+        return frontier.join(lookup(cells), "city").withColumn("_bound", F.lit(None))
     area_step, price_step = search.steps(depth - 1)
     parent = {
         "_area_parent": F.floor(F.col("area_m2_lo") / area_step),
         "_price_parent": F.floor(F.col("price_lo") / price_step),
     }
-    kept = frontier.withColumnsRenamed(dict(zip(_CELL[2:], parent)))
+    kept = frontier.drop("n").withColumnsRenamed(dict(zip(_CELL[2:], parent)))
     return kept.join(lookup(cells.withColumns(parent)), [*_CELL[:2], *parent])
 
 
-def _prune(pairs: DataFrame, probe: Sequence[str], search: Search, cell_limit: int) -> DataFrame:
-    """Drop each cell whose best case is beaten by ``k`` listings that are known to exist."""
-    nearest_first = Window.partitionBy(*probe).orderBy("_worst")
-    all_cells = nearest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bound = F.min(F.when(F.col("_found") >= search.k, F.col("_worst"))).over(all_cells)
-    judged = pairs.where(search.guaranteed() > 0).select(
-        *probe,
-        *_CELL[1:],
-        ((F.col("n") > cell_limit) & ~search.is_uniform()).alias("_unsettled"),
-        search.guaranteed().alias("_sure"),
-        search.best_case().alias("_best"),
-        search.worst_case().alias("_worst"),
-    )
-    return (
-        spread(judged, *probe)
-        .withColumn("_found", F.sum("_sure").over(nearest_first))
-        .withColumn("_bound", bound)
-        .where(F.col("_bound").isNull() | (F.col("_best") <= F.col("_bound")))
-        .select(*probe, *_CELL[1:], "_unsettled")
-    )
+def _prune(pairs: DataFrame, search: Search) -> DataFrame:
+    """Tighten each probe's bound to the best worst case of a cell with ``k`` listings to offer."""
+    assured = F.when(search.guaranteed() >= search.k, search.worst_case())
+    bound = F.least("_bound", F.min(assured).over(Window.partitionBy(PROBE_ID)))
+    return pairs.where(_may_matter(search)).withColumn("_bound", bound).where(_may_matter(search))
+
+
+def _may_matter(search: Search) -> Column:
+    bound = F.col("_bound")
+    return (search.guaranteed() > 0) & (bound.isNull() | (search.best_case() <= bound))

@@ -30,9 +30,12 @@ def first_row(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     return ranked(rows, by, order, "_rank").where(F.col("_rank") == 1).drop("_rank")
 
 
-def top_k(rows: DataFrame, by: Sequence[str], order: Order, k: int, salt_by: str) -> DataFrame:
-    """``first_rows`` for a few huge groups, where even ``k`` rows per task would swamp a reducer."""
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(TOP_K_SALTS)))
+def top_k(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> DataFrame:
+    """``first_rows`` for a few huge groups, where even ``k`` rows per task would swamp a reducer.
+
+    The tasks' winners first meet in salted heats. Which heat a row is in cannot change the result.
+    """
+    salted = rows.withColumn("_salt", F.spark_partition_id() % TOP_K_SALTS)
     finalists = first_rows(salted, [*by, "_salt"], order, k).drop("_salt", "rank")
     return first_rows(finalists, by, order, k)
 

@@ -1,22 +1,21 @@
 """Applying a tree model to DataFrames."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from math import inf, prod
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from flatlens.operators import leaf_index
 from flatlens.operators.features import encode_labels, flatten_catalog
-from flatlens.operators.leaf_index import MAX_LEAVES, LeafIndex
+from flatlens.operators.leaf_index import MAX_LEAVES, LeafIndex, index_trees
 from flatlens.operators.staging import Staged, stage
-from flatlens.schemas import FEATURES
+from flatlens.schemas import FEATURES, TREE_NODE
 
 # The module travels with the tasks that use it, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(leaf_index)
@@ -24,66 +23,11 @@ cloudpickle.register_pickle_by_value(leaf_index)
 # A model's size is set by its training settings, not by the data. These limits keep a wrong table
 # from being collected and broadcast.
 MAX_TREES = 10_000
-MAX_INDEX_BYTES = 256 * 2**20
-MAX_CATALOG_CITIES = 100_000
+MAX_CATALOG_PLACES = 1_000_000
 
 Tree = Sequence[dict]
 
 
-class Leaf(NamedTuple):
-    """A leaf's position among its tree's nodes, and per feature the range and share of its path."""
-
-    position: int
-    lower: np.ndarray
-    upper: np.ndarray
-    share: np.ndarray
-
-
-def tree_leaves(nodes: Tree) -> Iterator[Leaf]:
-    pending = [Leaf(0, *(np.full(len(FEATURES), start) for start in (-inf, inf, 1.0)))]
-    while pending:
-        path = pending.pop()
-        node = nodes[path.position]
-        if node["feature"] is None:
-            yield path
-            continue
-        feature = FEATURES.index(node["feature"])
-        left = Leaf(node["left_pos"], path.lower, path.upper.copy(), path.share.copy())
-        right = Leaf(node["right_pos"], path.lower.copy(), path.upper, path.share.copy())
-        left.upper[feature] = min(left.upper[feature], node["threshold"])
-        right.lower[feature] = max(right.lower[feature], node["threshold"])
-        for child in (right, left):
-            child.share[feature] *= nodes[child.position]["cover"] / node["cover"]
-            pending.append(child)
-
-
-def index_trees(trees: Sequence[Tree]) -> LeafIndex:
-    """Arrange trees, given as the node lists of the model table, for scoring in batches."""
-    found = [(t, n, leaf) for t, tree in enumerate(trees) for n, leaf in enumerate(tree_leaves(tree))]
-    tree_no, leaf_no, leaves = zip(*found)
-    _, lower, upper, share = map(np.array, zip(*leaves))
-    thresholds = [np.unique(ends[np.isfinite(ends)]) for ends in np.vstack([lower, upper]).T]
-    n_bins = [len(cuts) + 1 for cuts in thresholds]
-    if 8 * sum(n_bins) * len(trees) > MAX_INDEX_BYTES or prod(n_bins) >= 2**63:
-        raise ValueError("The model has too many distinct thresholds to be broadcast")
-
-    leaf_bit = np.uint64(1) << np.array(leaf_no, np.uint64)
-    reachable = []
-    for cuts, lo, hi in zip(thresholds, lower.T, upper.T):
-        # A leaf's bit is switched on at its first bin and off again after its last.
-        first = cuts.searchsorted(lo, "right")
-        switches = np.zeros((len(cuts) + 2, len(trees)), np.uint64)
-        for edge in (first, np.maximum(first, cuts.searchsorted(hi) + 1)):
-            np.bitwise_xor.at(switches, (edge, tree_no), leaf_bit)
-        reachable.append(np.bitwise_xor.accumulate(switches)[:-1])
-
-    values = np.zeros((len(trees), MAX_LEAVES))
-    values[tree_no, leaf_no] = [trees[t][leaf.position]["leaf_value"] for t, _, leaf in found]
-    shares = np.ones((len(trees), MAX_LEAVES, len(FEATURES)))
-    shares[tree_no, leaf_no] = share
-    return LeafIndex(thresholds, reachable, values, shares)
-
-
 def feature_columns(**replaced: Column | float) -> list[Column]:
     """The six features as doubles: the row's own columns, but for those given here."""
     return [
@@ -95,20 +39,18 @@ def feature_columns(**replaced: Column | float) -> list[Column]:
 class Forest:
     """A sum of regression trees, broadcast once and usable as a column expression."""
 
-    def __init__(self, spark: SparkSession, trees: Sequence[Tree]):
+    def __init__(self, spark: SparkSession, trees: Sequence[Tree] | pa.ListArray):
         if not 0 < len(trees) <= MAX_TREES:
             raise ValueError(f"A model must have between 1 and {MAX_TREES} trees")
-        if any(len(nodes) >= 2 * MAX_LEAVES for nodes in trees):
-            raise ValueError(f"A tree may have at most {MAX_LEAVES} leaves")
-        self.index = index_trees(trees)
+        self.index = index_trees(pa.array(trees, pa.list_(to_arrow_type(TREE_NODE))), FEATURES)
         self.shared = spark.sparkContext.broadcast(tuple(self.index))
 
     @classmethod
     def from_table(cls, trees: DataFrame) -> "Forest":
-        """Load the model table, fetching no more of it than is needed to refuse an oversized one."""
+        """Load the model table, fetching no more of it than it takes to refuse an oversized one."""
         bounded = trees.select("tree_id", F.slice("nodes", 1, 2 * MAX_LEAVES).alias("nodes"))
         table = bounded.orderBy("tree_id").limit(MAX_TREES + 1).toArrow()
-        return cls(trees.sparkSession, table["nodes"].to_pylist())
+        return cls(trees.sparkSession, table["nodes"].combine_chunks())
 
     def output(self, **replaced: Column | float) -> Column:
         """The sum of the leaves that each row reaches. See ``feature_columns`` for the inputs."""
@@ -125,6 +67,25 @@ class Forest:
         """The price according to a model that was fitted to ln(1 + price)."""
         return F.expm1(self.output(**replaced))
 
+    def prices_at(self, places: Column, **replaced: Column | float) -> Column:
+        """Each row's ``price`` at every element of an array of structs with both location codes."""
+        shared = self.shared
+
+        @F.arrow_udf("array<double>")
+        def tree_sums(*columns: pa.Array) -> pa.Array:
+            index, lists = LeafIndex(*shared.value), columns[-1]
+            lengths = np.diff(lists.offsets)
+            features = [
+                np.asarray(x.flatten()) if pa.types.is_list(x.type) else np.repeat(x, lengths)
+                for x in columns[:-1]
+            ]
+            prices = np.expm1(index.outputs(index.cells(features)))
+            return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), prices)
+
+        codes = {name: places[name] for name in ("city_enc", "neighborhood_enc")}
+        inputs = dict(zip(FEATURES, feature_columns(**replaced))) | codes
+        return tree_sums(*inputs.values(), codes["city_enc"])
+
 
 @dataclass(frozen=True)
 class PriceModel:
@@ -141,12 +102,12 @@ class PriceModel:
     @cached_property
     def places(self) -> Staged:
         """One row per catalog location, with its ``list_pos`` and both codes."""
-        return stage(encode_labels(flatten_catalog(self.catalog), self.labels))
-
-    def in_every_city(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for every catalog city, whose code becomes its ``city_enc``."""
-        cities = self.places.rows.where(F.col("list_pos") == 0).select("city_enc")
-        codes = cities.limit(MAX_CATALOG_CITIES + 1).toArrow()["city_enc"].to_pylist()
-        if len(codes) > MAX_CATALOG_CITIES:
-            raise ValueError(f"A catalog may list at most {MAX_CATALOG_CITIES} cities")
-        return rows.withColumn("city_enc", F.explode(F.lit(codes).cast("array<int>")))
+        places = stage(encode_labels(flatten_catalog(self.catalog), self.labels))
+        if places.count > MAX_CATALOG_PLACES:
+            raise ValueError(f"A catalog may list at most {MAX_CATALOG_PLACES} locations")
+        return places
+
+    def one_place_per_city(self) -> Column:
+        """An array with the first of the ``places`` of each city."""
+        first = self.places.rows.where(F.col("list_pos") == 0)
+        return first.agg(F.collect_list(F.struct(*first.columns))).scalar()

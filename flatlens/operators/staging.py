@@ -83,9 +83,9 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash rows over all cores ahead of a step that costs far more than their bytes suggest.
+    """Deal rows out to all cores, by ``keys`` if given, ahead of a step that multiplies their cost.
 
-    The explicit partition count keeps adaptive execution from merging them into one task.
+    Adaptive execution sizes tasks by bytes, and would give a whole fan-out to a single one.
     """
     spark = rows.sparkSession
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -93,7 +93,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def fill_cores(table: DataFrame, *keys: str) -> DataFrame:
-    """``spread`` a freshly read table only if it has too few splits to keep the cores busy."""
+    """``spread`` a freshly read or staged table if it has too few splits to keep the cores busy."""
     if table.rdd.getNumPartitions() * 2 > table.sparkSession.sparkContext.defaultParallelism:
         return table
     return spread(table, *keys)

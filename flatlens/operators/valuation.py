@@ -1,7 +1,7 @@
 """Pricing tables of valuation requests, and setting the estimates in context.
 
-Requests are shuffled once, by id, to drop repeats. Fanning out, scoring and ranking all keep that
-partitioning, so a popular city or the form's default flat never forms a hot group.
+A request's alternatives are priced and ranked as an array inside its row, and only then exploded.
+So the many result rows are never shuffled, and no popular city or flat forms a hot group.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from flatlens.operators.features import encode_labels, flatten_catalog
 from flatlens.operators.histogram import histograms
-from flatlens.operators.ranking import ranked
 from flatlens.operators.scoring import Forest, PriceModel
 from flatlens.operators.staging import lookup, spread
 
 # What the request form allows, and the flat that it starts with.
 FORM_LIMITS = {"area_m2": (15, 200), "rooms": (1, 5), "floor": (0, 10)}
 DEFAULT_FLAT = {"area_m2": 55, "rooms": 2, "floor": 2}
+# The form does not ask who is selling. Most sellers are agencies.
+SELLER = {"is_private_owner": 0}
 
 AREA_MOVES = (0.8, 1.2)
 HISTOGRAM_BINS = {"city": 35, "neighborhood": 20}
@@ -23,14 +24,13 @@ MIN_NEIGHBORHOOD_LISTINGS = 10
 
 
 def estimate(forest: Forest, **replaced: Column | float) -> Column:
-    """The model's price for a requested flat, which is taken to be sold by an agency."""
-    return forest.price(**{"is_private_owner": 0} | replaced)
+    """The model's price for a requested flat."""
+    return forest.price(**SELLER, **replaced)
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per ``request_id``, spread over all cores for the fan-outs that follow."""
-    once = requests.dropDuplicates(["request_id"])
-    return once if requests.isStreaming else spread(once, "request_id")
+    """One row per ``request_id``: a request that was delivered twice counts once."""
+    return requests.dropDuplicates(["request_id"])
 
 
 def validate_requests(requests: DataFrame, labels: DataFrame) -> DataFrame:
@@ -79,25 +79,36 @@ def estimate_vs_city_median(estimates: DataFrame, medians: DataFrame) -> DataFra
 
 def cross_city_benchmark(valid: DataFrame, model: PriceModel) -> DataFrame:
     """Each requested flat priced in the first catalog neighborhood of every city, cheapest first."""
-    flats = valid.select("request_id", "status", F.col("city").alias("requested"), *FORM_LIMITS)
-    first_places = model.places.for_join.where(F.col("list_pos") == 0)
-    elsewhere = model.in_every_city(flats).join(first_places, "city_enc")
-    return _rank_alternatives(elsewhere, model.forest, "city", "neighborhood")
+    flats = spread(valid).withColumn("places", model.one_place_per_city())
+    return _rank_places(flats, model.forest, "city", "neighborhood")
 
 
 def neighborhood_benchmark(valid: DataFrame, model: PriceModel) -> DataFrame:
     """Each requested flat priced in every catalog neighborhood of its city, cheapest first."""
-    requested = F.col("neighborhood").alias("requested")
-    flats = valid.select("request_id", "status", "city", requested, *FORM_LIMITS)
-    return _rank_alternatives(flats.join(model.places.for_join, "city"), model.forest, "neighborhood")
+    place = F.struct("neighborhood", "city_enc", "neighborhood_enc")
+    per_city = model.places.rows.groupBy("city").agg(F.collect_list(place).alias("places"))
+    return _rank_places(spread(valid).join(lookup(per_city), "city"), model.forest, "neighborhood")
+
+
+def _rank_places(flats: DataFrame, forest: Forest, varied: str, *also: str) -> DataFrame:
+    def offer(place: Column, price: Column) -> Column:
+        names = (place[name].alias(name) for name in (varied, *also))
+        unit_price = (price / F.col("area_m2")).alias("estimate_ppm2")
+        return F.struct(unit_price, *names, price.alias("estimate"))
+
+    priced = flats.withColumn("prices", forest.prices_at(F.col("places"), **SELLER))
+    return _explode_ranked(priced, F.zip_with("places", "prices", offer)).select(
+        "request_id",
+        *(f"entry.{name}" for name in (varied, *also, "estimate", "estimate_ppm2")),
+        "rank",
+        (F.col(f"entry.{varied}") == F.col(varied)).alias("is_requested"),
+    )
 
 
-def _rank_alternatives(flats: DataFrame, forest: Forest, varied: str, *also: str) -> DataFrame:
-    in_order = ranked(estimate_price(flats, forest), ["request_id"], ["estimate_ppm2", varied])
-    is_requested = (F.col(varied) == F.col("requested")).alias("is_requested")
-    return in_order.select(
-        "request_id", varied, *also, "estimate", "estimate_ppm2", "rank", is_requested
-    )
+def _explode_ranked(rows: DataFrame, entries: Column) -> DataFrame:
+    """One row per ``entry`` of an array of structs, with its ``rank`` by the struct's fields."""
+    exploded = rows.select("*", F.posexplode(F.sort_array(entries)).alias("rank", "entry"))
+    return exploded.withColumn("rank", F.col("rank") + 1)
 
 
 def price_default_flat(places: DataFrame, forest: Forest) -> DataFrame:
@@ -117,13 +128,15 @@ def price_sensitivity(valid: DataFrame, forest: Forest) -> DataFrame:
         for end, value in zip(("low", "high"), values)
     }
 
-    def change(name: str, end: str) -> Column:
-        return ((F.col(f"{name}_{end}") - F.col("own")) / 1000).alias(end)
+    def effect(name: str) -> Column:
+        low, high = ((F.col(f"{name}_{end}") - F.col("own")) / 1000 for end in ("low", "high"))
+        feature = F.lit(name).alias("feature")
+        return F.struct(F.abs(high).alias("size"), feature, low.alias("low"), high.alias("high"))
 
-    effects = (F.struct(F.lit(n).alias("feature"), change(n, "low"), change(n, "high")) for n in moves)
     priced = valid.withColumns({"own": estimate(forest), **prices})
-    per_feature = priced.select("request_id", F.inline(F.array(*effects)))
-    return ranked(per_feature, ["request_id"], [F.abs("high"), "feature"])
+    return _explode_ranked(priced, F.array(*map(effect, moves))).select(
+        "request_id", "entry.feature", "entry.low", "entry.high", "rank"
+    )
 
 
 def neighborhood_vs_city_histogram(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flatlens.operators import market, profiling
 from flatlens.operators.cleaning import clean_for_serving, clean_for_training
 from flatlens.operators.merging import union_batches
-from flatlens.operators.staging import stage
+from flatlens.operators.staging import concurrently, stage
 from flatlens.plans import preparation
 from flatlens.plans.inputs import parsed_csv_lines
 from flatlens.sources.csv_lines import accepted_lines, rejected_lines
@@ -28,9 +28,9 @@ def exploration_report(
 ) -> DataFrame:
     """Clean the listings once, write the seven reports that precede training, and list them."""
     listings = read_checked_table(spark, input_dir, "listings")
-    staged = stage(clean_for_training(listings))
-    clean = staged.rows
-    reports = Output(spark, output_dir).write_all(
+    output = Output(spark, output_dir)
+    clean = output.write("explored_listings", clean_for_training(listings))
+    reports = output.write_all(
         null_profile=lambda: profiling.null_profiles(raw=listings, clean=clean),
         price_skewness=lambda: profiling.price_skewness(clean),
         price_histograms=lambda: market.price_histograms(clean),
@@ -43,8 +43,8 @@ def exploration_report(
         rows.agg(F.lit(name).alias("report"), F.count("*").alias("n_rows"))
         for name, rows in reports.items()
     )
-    n_read = listings.count()
-    counts = {"read": n_read, "clean": staged.count, "dropped": n_read - staged.count}
+    n_read, n_clean = concurrently(spark, listings.count, clean.count)
+    counts = {"read": n_read, "clean": n_clean, "dropped": n_read - n_clean}
     return union_batches(*sizes).withColumns(
         {f"listings_{name}": F.lit(n).cast("long") for name, n in counts.items()}
     )

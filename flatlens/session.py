@@ -10,6 +10,9 @@ SETTINGS = {
     # One city or URL can hold a third of a table, so splitting it is worth an extra shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Listings and pages compress so well that even a small file is worth splitting among cores.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows planning severalfold.

@@ -4,12 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.functions.numbers import parse_decimal, parse_whole
+from flatlens.functions.once import fields_once
 from flatlens.schemas import RECORD, RECORD_COLUMNS
 from flatlens.sources.csv_files import DIALECT, TEXT_RECORD
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_FIELD = r'(?>"(?:[^"]+|"")*+"|(?!")[^,]*)'
 _WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(RECORD_COLUMNS) - 1}}}\z"
-_HEADER = r"\A\ufeff?" + ",".join(f'(?:{name}|"{name}")' for name in RECORD_COLUMNS) + r"\z"
+_HEADER = r"\A\x{FEFF}?" + ",".join(f'(?:{name}|"{name}")' for name in RECORD_COLUMNS) + r"\z"
+# Nearly all lines look like this: no quotes, and numbers too short to overflow.
+_PLAINLY_SOUND = (
+    r'\A[^",]+,\d{0,18}(?:\.0)?(?:,\d*(?:\.\d+)?){2}(?:,\d{0,9}(?:\.0)?){2}'
+    r'(?:,[^",]*){2},(?:True|False)?,[^",]*\z'
+)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -18,34 +24,32 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The reason is the first of ``field_count``, ``no_city``, ``bad_number`` and ``bad_flag`` that
     applies, and null for a sound line.
     """
-    line = F.col("line_text")
-    text = {name: F.nullif(F.col(f"_fields.{name}"), F.lit("")) for name in RECORD_COLUMNS}
+    line, flag = F.col("line_text"), F.col("is_private_owner")
+    # A leading marker field keeps the parser from taking a city's start for a byte-order mark.
+    marked = F.when(line.rlike(_WHOLE_RECORD), F.concat(F.lit("whole,"), line))
+    fields = F.from_csv(marked, f"_marker string, {TEXT_RECORD}", DIALECT)
     numbers = {
-        **{n: parse_whole(text[n], RECORD[n].dataType) for n in ("price", "rooms", "floor")},
-        **{n: parse_decimal(text[n]) for n in ("price_per_m2", "area_m2")},
+        **{n: parse_whole(F.col(n), RECORD[n].dataType) for n in ("price", "rooms", "floor")},
+        **{n: parse_decimal(F.col(n)) for n in ("price_per_m2", "area_m2")},
     }
-    flag = text["is_private_owner"]
-    typed = text | numbers | {"is_private_owner": F.when(flag.isin("True", "False"), flag == "True")}
+    typed = numbers | {"is_private_owner": F.when(flag.isin("True", "False"), flag == "True")}
 
     def unreadable(name: str) -> Column:
-        return text[name].isNotNull() & F.col(name).isNull()
+        return F.col(name).isNotNull() & F.col(f"_{name}").isNull()
 
     reason = F.coalesce(
-        F.when(F.col("_fields").isNull(), "field_count"),
+        F.when(F.col("_marker").isNull(), "field_count"),
         F.when(F.col("city").isNull(), "no_city"),
         *(F.when(unreadable(name), "bad_number") for name in numbers),
         F.when(unreadable("is_private_owner"), "bad_flag"),
     )
-    # A leading dummy field keeps the parser from taking the start of a city for a byte-order mark.
-    split = F.from_csv(F.concat(F.lit(","), line), f"dummy string, {TEXT_RECORD}", DIALECT)
-    fields = F.when(line.rlike(_WHOLE_RECORD), split)
+    record = (F.col(f"_{name}" if name in typed else name).alias(name) for name in RECORD_COLUMNS)
+    converted = F.struct(*(value.alias(f"_{name}") for name, value in typed.items()))
     return (
         lines.where((line != "") & ~line.rlike(_HEADER))
-        # Filters cannot move below an explode, where each would split the line once more.
-        .withColumn("_fields", F.explode(F.array(fields)))
-        .withColumns(typed)
-        .withColumn("reason", reason)
-        .drop("_fields")
+        .select("*", fields_once(fields))
+        .select("*", fields_once(converted))
+        .select(*lines.columns, *record, reason.alias("reason"))
     )
 
 
@@ -54,7 +58,8 @@ def accepted_lines(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    damaged = parsed.where(F.col("reason").isNotNull())
+    """The damaged lines. One pattern clears the ordinary lines before any is split."""
+    damaged = parsed.where(~F.col("line_text").rlike(_PLAINLY_SOUND) & F.col("reason").isNotNull())
     return damaged.select("line_id", "file_name", "line_text", "reason")
 
 

@@ -9,62 +9,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flatlens.functions import items
+from flatlens.functions.items import is_flat
+from flatlens.operators import extraction
 from flatlens.operators.crawl import (
     CRAWL,
     CRAWL_ORDER,
     MAX_PAGES,
     accepted_page_prefix,
     attach_target_city,
+    standing_fetches,
 )
-from flatlens.operators.extraction import extract_page_payload
-from flatlens.operators.ranking import first_row
+from flatlens.operators.merging import dedup_by_url
 from flatlens.operators.staging import join_null_safe, lookup
 from flatlens.schemas import RECORD
 from flatlens.sources.output import Output
 from flatlens.streaming.keyed_table import KeyedTable
 
+_FETCH = ["fetch_id", *CRAWL, "page", "status", "n_flats"]
 _ROW = StructType([*StructType().add("fetch_id", "long").add("item_pos", "integer"), *RECORD])
 
 
 def decode_arrivals(pages: DataFrame, targets: DataFrame) -> DataFrame:
-    """The fetches that could stand for an accepted page, each with its typed ``flats``."""
-
-    def typed_flat(item, position):
-        fields = (value.alias(name) for name, value in items.listing_fields(item).items())
-        return F.when(items.is_flat(item), F.struct(position.alias("item_pos"), *fields))
-
+    """The decoded fetches that could stand for an accepted page, with their target."""
     usable = pages.where(F.col("html").isNotNull() & F.col("page").between(1, MAX_PAGES))
-    flats = F.array_compact(F.transform("items", typed_flat))
-    decoded = extract_page_payload(usable).withColumn("flats", flats)
-    return attach_target_city(
-        decoded.select("fetch_id", *CRAWL, "page", "status", "n_flats", "flats"), targets
-    )
+    return attach_target_city(extraction.extract_page_payload(usable), targets)
 
 
 class LiveListings:
-    """The stored listing table, and the log of decoded fetches behind it."""
+    """The stored listing table, and the log of fetches and flats behind it."""
 
     def __init__(self, output: Output):
-        self._log = output["decoded_fetches"]
+        self._log = output["fetch_log"]
         self.table = KeyedTable(output["live_listings"], _ROW, ["url"])
 
     def apply(self, arrivals: DataFrame, increment: int) -> None:
+        entries = _log_entries(standing_fetches(arrivals))
         with self._log.publish(f"increment-{increment}") as version:
-            arrivals.write.parquet(version.path)
-        reader = arrivals.sparkSession.read.schema(arrivals.schema)
-        fetches = reader.parquet(*(logged.folder.path for logged in self._log.newest_first()))
+            entries.write.parquet(version.path)
+        reader = arrivals.sparkSession.read.schema(entries.schema)
+        log = reader.parquet(*(logged.folder.path for logged in self._log.newest_first()))
+        flats = log.where(F.col("item_pos").isNotNull())
         crawls = lookup(reader.parquet(version.path).select(*CRAWL).distinct())
-        urls = lookup(_flats(fetches.join(crawls, list(CRAWL))).select("url").distinct())
+        urls = lookup(flats.join(crawls, list(CRAWL)).select("url").distinct())
 
-        accepted = accepted_page_prefix(fetches).select("fetch_id", F.lit(True).alias("accepted"))
+        accepted = accepted_page_prefix(log.select(_FETCH).distinct())
         sightings = (
-            join_null_safe(_flats(fetches), urls, ["url"], "left_semi")
-            .join(accepted, "fetch_id", "left")
-            .withColumn("removed", F.col("accepted").isNull())
+            join_null_safe(flats, urls, ["url"], "left_semi")
+            .join(accepted.select("fetch_id", F.lit(False).alias("removed")), "fetch_id", "left")
+            .fillna({"removed": True})
         )
-        self.table.apply(first_row(sightings, ["url"], ["removed", *CRAWL_ORDER]), increment)
+        self.table.apply(dedup_by_url(sightings, ["removed", *CRAWL_ORDER]), increment)
 
 
-def _flats(fetches: DataFrame) -> DataFrame:
-    return fetches.select("*", F.inline("flats")).drop("flats")
+def _log_entries(fetches: DataFrame) -> DataFrame:
+    """One row per flat. A flatless fetch, which ends its crawl, leaves one without ``item_pos``."""
+    items = F.posexplode_outer(F.when(F.col("n_flats") > 0, F.col("items")))
+    exploded = fetches.select(*_FETCH, "target_ord", "city", items.alias("item_pos", "item"))
+    kept = exploded.where(F.col("item_pos").isNull() | is_flat(F.col("item")))
+    return extraction.project_listings(kept)

@@ -7,7 +7,7 @@ from tests.comparing import tuples
 
 def test_top_k_of_a_hot_group(spark):
     rows = spark.range(5000).withColumn("g", F.when(F.col("id") < 2, "rare").otherwise("hot"))
-    top = ranking.top_k(rows, ["g"], [F.desc("id")], 3, salt_by="id")
+    top = ranking.top_k(rows, ["g"], [F.desc("id")], 3)
     assert tuples(top, "id", "rank") == [(0, 2), (1, 1), (4997, 3), (4998, 2), (4999, 1)]
 
 
