@@ -4,10 +4,10 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatlens.operators.boosting import BoostingSettings
 from flatlens.plans import (
     experiments,
     ingestion,
@@ -57,15 +57,14 @@ def run(spark: SparkSession, name: str, input_dir: str, output_dir: str, **optio
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
+    given = {name: value for name, value in vars(arguments).items() if value is not None}
+    options = {name: given[name] for name in ("bundle_dir", "csv_path") if name in given}
+    tuned = {name: given[name] for name in ("trees", "trees_per_pass") if name in given}
     accepted = inspect.signature(COMMANDS[arguments.name]).parameters
-    options = {}
-    if arguments.bundle:
-        options["bundle_dir"] = arguments.bundle
-    tuned = {key: vars(arguments)[key] for key in ("trees", "trees_per_pass") if vars(arguments)[key]}
+    if not options.keys() <= accepted.keys() or (tuned and "settings" not in accepted):
+        parser.error(f"{arguments.name} does not take all of these options")
     if tuned:
-        options["settings"] = BoostingSettings(**tuned)
-    if not options.keys() <= accepted.keys():
-        parser.error(f"{arguments.name} does not take these model options")
+        options["settings"] = replace(accepted["settings"].default, **tuned)
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("flatlens").setLevel(logging.INFO)
@@ -84,7 +83,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("name", choices=COMMANDS, metavar="NAME", help="the query or job to run")
     parser.add_argument("--input", required=True, help="folder of the input tables")
     parser.add_argument("--output", required=True, help="folder for results, reports and state")
-    parser.add_argument("--bundle", help="a model bundle to use instead of the input's model tables")
+    parser.add_argument("--bundle", dest="bundle_dir", help="bundle in place of the model tables")
+    parser.add_argument("--csv", dest="csv_path", help="CSV files in place of the table of lines")
     parser.add_argument("--trees", type=int, help="number of trees to train")
     parser.add_argument("--trees-per-pass", type=int, help="number of trees to grow side by side")
     parser.add_argument("--show", type=int, default=10, help="result rows to print (default 10)")

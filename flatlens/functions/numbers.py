@@ -20,6 +20,13 @@ def parse_whole(text: Column, kind: DataType | str) -> Column:
     return F.when(text.rlike(_WHOLE), text.try_cast("decimal(19, 0)").try_cast(kind))
 
 
+def format_decimal(value: Column) -> Column:
+    """A double as text that ``parse_decimal`` reads back exactly, so never with an exponent."""
+    text = value.cast("string")
+    written_out = F.regexp_replace(F.format_string("%.325f", value), r"(?<!\.)0++\z", "")
+    return F.when(text.contains("E"), written_out).otherwise(text)
+
+
 def nan_to_null(value: Column) -> Column:
     return F.when(~F.isnan(value), value)
 

@@ -10,11 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.functions.once import fields_once
+from flatlens.operators.joins import join_lookup
 from flatlens.operators.leaf_index import LeafIndex
-from flatlens.operators.nearest import CELL_LIMIT, PROBE_ID, Search, candidate_pairs, gap_to, reach_of
+from flatlens.operators.nearest import (
+    CELL_LIMIT,
+    PROBE_ID,
+    Search,
+    candidate_pairs,
+    gap_to,
+    reach_of,
+)
 from flatlens.operators.ranking import first_row, ranked
 from flatlens.operators.scoring import Forest, PriceModel, feature_columns
-from flatlens.operators.staging import lookup, spread, stage
+from flatlens.operators.staging import spread, stage
 from flatlens.operators.valuation import FORM_LIMITS, distinct_requests
 
 BUDGET_LIMITS = {"budget": (100_000, 3_000_000), "rooms": FORM_LIMITS["rooms"]}
@@ -28,9 +36,10 @@ FIT_COLUMNS = ["neighborhood", "area_m2", "est_price", "ppm2", "budget_used_pct"
 
 def validate_budgets(requests: DataFrame) -> DataFrame:
     """Each distinct request with a ``status``: ``missing_field``, ``out_of_range`` or ``ok``."""
+    outside = [~F.col(name).between(*limits) for name, limits in BUDGET_LIMITS.items()]
     status = F.coalesce(
         *(F.when(F.col(name).isNull(), "missing_field") for name in BUDGET_LIMITS),
-        *(F.when(~F.col(n).between(*limits), "out_of_range") for n, limits in BUDGET_LIMITS.items()),
+        *(F.when(fault, "out_of_range") for fault in outside),
         F.lit("ok"),
     )
     return distinct_requests(requests).withColumn("status", status)
@@ -43,7 +52,7 @@ def distinct_questions(valid: DataFrame) -> DataFrame:
 def answer_requests(valid: DataFrame, answers: DataFrame) -> DataFrame:
     """Give each request the rows that answer its question."""
     asked = valid.select("request_id", "budget", "rooms").toDF("request_id", *QUESTION)
-    return asked.join(lookup(answers), QUESTION).drop(*QUESTION)
+    return join_lookup(spread(asked), answers, QUESTION, "request_id").drop(*QUESTION)
 
 
 def max_affordable_area(questions: DataFrame, model: PriceModel) -> DataFrame:
@@ -74,7 +83,7 @@ def max_affordable_area(questions: DataFrame, model: PriceModel) -> DataFrame:
 
 
 def best_fit_per_city(fits: DataFrame) -> DataFrame:
-    """Per question and city the fit with the largest area, and the cities' ``rank`` by that area."""
+    """Per question and city the fit with the largest area, and the city's ``rank`` by it."""
     best = first_row(fits, [*QUESTION, "city"], [F.desc("area_m2"), "neighborhood"])
     in_order = ranked(best, QUESTION, [F.desc("area_m2"), "city"])
     return in_order.select(*QUESTION, "city", "rank", *FIT_COLUMNS)
@@ -108,10 +117,11 @@ def closest_affordable_listing(
 
 
 def budget_search(valid: DataFrame, model: PriceModel, clean: DataFrame, k: int = 8) -> DataFrame:
-    """Per request, the ``k`` cities where it buys the most space, each with a real listing's URL."""
+    """Per request, the ``k`` cities where it buys the most space, each with a listing's URL."""
     best = best_fit_per_city(max_affordable_area(distinct_questions(valid), model))
     linked = closest_affordable_listing(top_affordable_cities(best, k), clean)
-    return answer_requests(valid, linked.select(*QUESTION, "rank", "city", *FIT_COLUMNS, "listing.url"))
+    answers = linked.select(*QUESTION, "rank", "city", *FIT_COLUMNS, "listing.url")
+    return answer_requests(valid, answers)
 
 
 def _bisect_area(forest: Forest) -> Column:

@@ -5,9 +5,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatlens.operators.nearest import CELL_LIMIT, PROBE_ID, Search, candidate_pairs, gap_to, reach_of
+from flatlens.operators.joins import join_lookup
+from flatlens.operators.nearest import (
+    CELL_LIMIT,
+    PROBE_ID,
+    Search,
+    candidate_pairs,
+    gap_to,
+    reach_of,
+)
 from flatlens.operators.ranking import first_rows
-from flatlens.operators.staging import lookup
 
 # How much a relative difference in each column adds to the distance.
 WEIGHTS = {"area_m2": 0.5, "rooms": 0.3, "price": 0.2}
@@ -52,7 +59,7 @@ def comparable_listings(
         .fillna({"rooms": 0, "floor": 0})
         .withColumn("price_per_m2", F.rint("price_per_m2").cast("long"))
     )
-    answered = flats.join(lookup(nearest), flat)
+    answered = join_lookup(flats, nearest, flat, "request_id")
     return answered.select("request_id", "rank", "ingest_seq", "distance", *_SHOWN)
 
 

@@ -14,12 +14,12 @@ from flatlens.operators.staging import stage
 
 
 def score_listings(clean: DataFrame, model: PriceModel) -> DataFrame:
-    """The clean rows whose location the model knows, with their features and ``predicted`` price."""
+    """The clean rows whose location the model knows, with features and ``predicted`` price."""
     return assemble_features(clean, model.labels).withColumn("predicted", model.forest.price())
 
 
 def actual_vs_predicted(scored: DataFrame) -> DataFrame:
-    """The points of the accuracy chart, each with ``axis_max``, the largest value on either axis."""
+    """The points of the accuracy chart, with ``axis_max``, the largest value on either axis."""
     points = stage(
         scored.select("ingest_seq", "city", "price", "predicted"),
         axis_max=F.max(F.greatest("price", "predicted")),
@@ -41,7 +41,8 @@ def regression_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def per_city_and_overall(scored: DataFrame, **errors: Column) -> DataFrame:
     """The mean absolute value of each error per city, and over all rows even if there are none."""
     sums = scored.groupBy("city").agg(
-        F.count("*").alias("n"), *(F.sum(F.abs(error)).alias(name) for name, error in errors.items())
+        F.count("*").alias("n"),
+        *(F.sum(F.abs(error)).alias(name) for name, error in errors.items()),
     )
     # A rollup of no rows has no total line; an empty, nameless city makes sure of one.
     nobody = scored.sparkSession.range(1).toDF("n")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from flatlens.functions.numbers import random_share
 from flatlens.operators.cleaning import coerce_owner_flag, fill_neighborhood
+from flatlens.operators.joins import lookup
 from flatlens.operators.ranking import sorted_positions
-from flatlens.operators.staging import lookup
 from flatlens.schemas import FEATURES
 
 LABEL_KINDS = ("city", "neighborhood")

@@ -9,10 +9,11 @@ from flatlens.functions.numbers import format_amount, random_share, round_down
 from flatlens.functions.utc import utc_month
 from flatlens.operators.cleaning import RULES, CleaningRules, keep_clean
 from flatlens.operators.histogram import histograms
+from flatlens.operators.joins import join_lookup
 from flatlens.operators.merging import dedup_by_url
 from flatlens.operators.quantiles import QUARTILES, exact_median, exact_quantiles
 from flatlens.operators.ranking import first_rows, ranked, top_k
-from flatlens.operators.staging import lookup, stage
+from flatlens.operators.staging import stage
 
 UNIT_PRICE = "price_per_m2"
 LOCATION = ("city", "neighborhood")
@@ -26,7 +27,7 @@ PRICE_HISTOGRAMS = {
 
 
 def dataset_summary(serving: DataFrame) -> DataFrame:
-    """One row: listings, cities, distinct neighborhood names and the truncated median unit price."""
+    """One row: listings, cities, neighborhood names and the truncated median unit price."""
     median = exact_median(serving, [], UNIT_PRICE, "median").agg(F.max("median").cast("long"))
     return (
         serving.groupBy(*LOCATION)
@@ -93,11 +94,14 @@ def approx_location_quartiles(serving: DataFrame, rank_error: float = 0.002) ->
 
 
 def room_distribution(clean: DataFrame) -> DataFrame:
+    """The number of listings per known room count."""
     return clean.where(F.col("rooms").isNotNull()).groupBy("rooms").agg(F.count("*").alias("n"))
 
 
 def unit_price_by_rooms(clean: DataFrame) -> DataFrame:
-    return exact_median(clean.where(F.col("rooms").isNotNull()), ["rooms"], UNIT_PRICE, "median_ppm2")
+    """The number of listings and their median unit price per known room count."""
+    known = clean.where(F.col("rooms").isNotNull())
+    return exact_median(known, ["rooms"], UNIT_PRICE, "median_ppm2")
 
 
 def neighborhood_medians(
@@ -107,7 +111,8 @@ def neighborhood_medians(
     named = clean.where(F.col("neighborhood").isNotNull())
     if cities is not None:
         named = named.where(F.col("city").isin(list(cities)))
-    return exact_median(named, LOCATION, UNIT_PRICE, "median_ppm2").where(F.col("n") >= min_listings)
+    medians = exact_median(named, LOCATION, UNIT_PRICE, "median_ppm2")
+    return medians.where(F.col("n") >= min_listings)
 
 
 def top_neighborhoods(medians: DataFrame, k: int = 12) -> DataFrame:
@@ -168,10 +173,10 @@ def price_area_sample(clean: DataFrame, per_city: int = 500, seed: int = 17) ->
 
 def floor_and_seller_premiums(serving: DataFrame) -> DataFrame:
     """Per floor and per seller type, unit prices relative to their own neighborhood's median."""
-    medians = lookup(exact_median(serving, LOCATION, UNIT_PRICE, "median").drop("n"))
+    medians = exact_median(serving, LOCATION, UNIT_PRICE, "median").drop("n")
     private = F.col("is_private_owner")
     ratios = (
-        serving.join(medians, list(LOCATION))
+        join_lookup(serving, medians, LOCATION, "ingest_seq")
         .select(
             (F.col(UNIT_PRICE) / F.col("median")).alias("ratio"),
             F.col("floor").cast("string"),
@@ -195,9 +200,8 @@ def monthly_price_drift(scraped: DataFrame, rules: CleaningRules = RULES) -> Dat
     An offer counts once in every month in which it was scraped.
     """
     month = F.col("month_start")
-    sightings = scraped.select(
-        utc_month("scraped_at").alias("month_start"), "url", "ingest_seq", "city", "price", "area_m2"
-    )
+    needed = ["url", "ingest_seq", "city", "price", "area_m2"]
+    sightings = scraped.select(utc_month("scraped_at").alias("month_start"), *needed)
     offers = keep_clean(dedup_by_url(sightings, within=["month_start"]), rules)
     prices = stage(offers.select("city", month, UNIT_PRICE)).rows
     history = Window.partitionBy("city").orderBy(month)

@@ -11,8 +11,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from flatlens.operators.joins import join_null_safe
 from flatlens.operators.ranking import Order
-from flatlens.operators.staging import Staged, join_null_safe
+from flatlens.operators.staging import Staged
 from flatlens.schemas import RECORD_COLUMNS
 
 EXISTING, NEW = "existing", "new"

@@ -14,8 +14,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flatlens.operators.joins import lookup, salted_join
 from flatlens.operators.ranking import first_rows
-from flatlens.operators.staging import Staged, lookup, spread, stage
+from flatlens.operators.staging import Staged, spread, stage
 
 CELL_LIMIT = 512
 PROBE_ID = "probe_id"
@@ -82,8 +83,12 @@ def candidate_pairs(
         # The crowded cells are uniform by now, so their first rows include their nearest ones.
         members = first_rows(_within(members, frontier), _CELL, ["ingest_seq"], limit)
     as_cell = {f"{name}_{end}": F.col(name) for name in _EXTENTS for end in ("lo", "hi")}
-    pairs = members.withColumns(as_cell).join(frontier.for_join, _CELL)
-    return pairs.where(_may_matter(search)).select(*probe, *listings.drop("city").columns)
+    if frontier.is_small:
+        pairs = members.join(frontier.for_join, _CELL)
+    else:
+        pairs = salted_join(frontier.rows, members, _CELL, PROBE_ID)
+    close = pairs.withColumns(as_cell).where(_may_matter(search))
+    return close.select(*probe, *listings.drop("city").columns)
 
 
 def gap_to(value: Column, extent: str) -> Column:

@@ -154,10 +154,11 @@ def approx_distinct_offers(scraped: DataFrame) -> DataFrame:
 
     Rows are sketched once, per city and month; the wider groups merge those sketches.
     """
+    sketch = F.hll_sketch_agg(F.xxhash64("url"), SKETCH_BITS)
     sketches = (
         scraped.where(F.col("url").isNotNull())
         .groupBy("city", utc_month("scraped_at").alias("month"))
-        .agg(F.count("*").alias("n"), F.hll_sketch_agg(F.xxhash64("url"), SKETCH_BITS).alias("urls"))
+        .agg(F.count("*").alias("n"), sketch.alias("urls"))
     )
     scope = F.lit(["city_month", "city", "month", "total"])[F.grouping_id().cast("int")]
     return (

@@ -13,7 +13,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatlens.operators.staging import join_null_safe, stage
+from flatlens.operators.joins import join_null_safe
+from flatlens.operators.staging import stage
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatlens.operators.staging import lookup, stage
+from flatlens.operators.joins import lookup
+from flatlens.operators.staging import stage
 
 Order = Sequence[Column | str]
 
@@ -40,6 +41,12 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> DataFrame
     return first_rows(finalists, by, order, k)
 
 
+def ordered_report(rows: DataFrame, order: Order, limit: int | None = None) -> DataFrame:
+    """A report in display order, or only its first rows. A plain name sorts upwards, nulls last."""
+    in_order = rows.orderBy(*(F.asc_nulls_last(k) if isinstance(k, str) else k for k in order))
+    return in_order if limit is None else in_order.limit(limit)
+
+
 def sorted_positions(rows: DataFrame, by: str, column: str, name: str) -> DataFrame:
     """Each row's position, from 0, in its group sorted by ``column``, for groups of any size.
 

@@ -1,7 +1,7 @@
 """Intermediate results that are computed once, survive lost executors and know their size."""
 
 import tempfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
@@ -44,7 +44,7 @@ class Staged:
 
     @property
     def for_join(self) -> DataFrame:
-        """The rows as a join side: broadcast if small, else shuffled, with hot keys split by AQE."""
+        """The rows as one side of a join: broadcast if they are small, and shuffled if not."""
         return F.broadcast(self.rows) if self.is_small else self.rows
 
 
@@ -66,22 +66,6 @@ def stage(rows: DataFrame, **metrics: Column) -> Staged:
     return Staged(saved, measured.pop("_count"), measured.pop("_bytes") or 0, measured)
 
 
-def lookup(rows: DataFrame) -> DataFrame:
-    """Stage a derived table for joining onto a large one.
-
-    Spark cannot foresee that an aggregate of a huge table is tiny, and would start shuffling the
-    large side by a skewed key before it found out.
-    """
-    return stage(rows).for_join
-
-
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner or left equi-join in which null keys match each other."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all cores, by ``keys`` if given, ahead of a step that multiplies their cost.
 

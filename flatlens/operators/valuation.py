@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from flatlens.operators.features import encode_labels, flatten_catalog
 from flatlens.operators.histogram import histograms
+from flatlens.operators.joins import join_lookup, lookup
 from flatlens.operators.scoring import Forest, PriceModel
-from flatlens.operators.staging import lookup, spread
+from flatlens.operators.staging import spread
 
 # What the request form allows, and the flat that it starts with.
 FORM_LIMITS = {"area_m2": (15, 200), "rooms": (1, 5), "floor": (0, 10)}
@@ -78,7 +79,7 @@ def estimate_vs_city_median(estimates: DataFrame, medians: DataFrame) -> DataFra
 
 
 def cross_city_benchmark(valid: DataFrame, model: PriceModel) -> DataFrame:
-    """Each requested flat priced in the first catalog neighborhood of every city, cheapest first."""
+    """Each requested flat priced in every city's first catalog neighborhood, cheapest first."""
     flats = spread(valid).withColumn("places", model.one_place_per_city())
     return _rank_places(flats, model.forest, "city", "neighborhood")
 
@@ -159,8 +160,7 @@ def neighborhood_vs_city_histogram(
         .where((F.col("scope") == "city") | (F.col("total") >= MIN_NEIGHBORHOOD_LISTINGS))
         .join(medians, "city")
     )
-    return (
-        valid.select("request_id", "city", scopes)
-        .join(lookup(bins), place)
-        .select("request_id", "scope", "bin", "lo", "hi", "n", "city_median")
+    asked = spread(valid).select("request_id", "city", scopes)
+    return join_lookup(asked, bins, place, "request_id").select(
+        "request_id", "scope", "bin", "lo", "hi", "n", "city_median"
     )

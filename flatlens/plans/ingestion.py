@@ -1,4 +1,7 @@
-"""Jobs that bring listings in from pages and CSV exports, and write them out as CSV."""
+"""Jobs that bring listings in from pages and CSV exports, and write them out as CSV.
+
+Jobs that read CSV exports take them from the input's table of lines, or from files at ``csv_path``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,27 +34,25 @@ def ingest_listing_pages(
     exported, *_ = concurrently(
         spark,
         lambda: csv_files.export_csvs(listings, city_slugs, output),
-        lambda: output.write("null_profile", profiling.null_profile(listings)),
-        lambda: output.write("rows_per_city", listings.groupBy("city").count()),
+        lambda: output.write("ingest_null_profile", profiling.null_profile(listings)),
+        lambda: output.write("ingest_rows_per_city", listings.groupBy("city").count()),
     )
-    before = offers.metrics["before"]
-    output.report("row_counts", before=before, after=offers.count, removed=before - offers.count)
+    before, after = offers.metrics["before"], offers.count
+    output.report("ingest_counts", before=before, after=after, removed=before - after)
     return exported
 
 
 def topup_from_pages(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, csv_path: str | None = None
 ) -> DataFrame:
     """Add the flats of top-up crawls to the CSV listings, existing rows winning, and export anew.
 
     Without existing rows or without new ones, all output is left as it is.
     """
-    lines = parsed_csv_lines(spark, input_dir)
+    lines = parsed_csv_lines(spark, input_dir, csv_path)
+    existing, new = csv_lines.accepted_lines(lines), topup_flats(spark, input_dir)
     merged = stage(
-        merging.topup_merge(
-            csv_lines.accepted_lines(lines), topup_flats(spark, input_dir), ["line_id", *CRAWL_ORDER]
-        ),
-        **merging.merge_totals(),
+        merging.topup_merge(existing, new, ["line_id", *CRAWL_ORDER]), **merging.merge_totals()
     )
     listings = merged.rows.select(*RECORD_COLUMNS)
     if not (merged.metrics["existing"] and merged.metrics["new"]):
@@ -63,22 +64,27 @@ def topup_from_pages(
         lambda: csv_files.export_csvs(listings, city_slugs, output),
         lambda: output.write("csv_rejects", csv_lines.rejected_lines(lines)),
     )
-    output.report("row_counts", **merged.metrics)
+    output.report("topup_counts", **merged.metrics)
     return exported
 
 
 def read_listings_csv(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, csv_path: str | None = None
 ) -> DataFrame:
-    """Read the CSV exports into typed listings, setting damaged lines aside."""
-    lines = parsed_csv_lines(spark, input_dir)
-    Output(spark, output_dir).write("csv_rejects", csv_lines.rejected_lines(lines))
-    return csv_lines.accepted_lines(lines).drop("line_id")
+    """Import the CSV exports as the table ``listings``, setting damaged lines aside."""
+    lines = parsed_csv_lines(spark, input_dir, csv_path)
+    written = Output(spark, output_dir).write_all(
+        listings=lambda: csv_lines.accepted_lines(lines).withColumnRenamed("line_id", "ingest_seq"),
+        csv_rejects=lambda: csv_lines.rejected_lines(lines),
+    )
+    return written["listings"].drop("ingest_seq")
 
 
-def csv_rejects(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_rejects(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
     """Quarantine the damaged lines of the CSV exports, and count good and bad lines per file."""
-    lines = parsed_csv_lines(spark, input_dir)
+    lines = parsed_csv_lines(spark, input_dir, csv_path)
     written = Output(spark, output_dir).write_all(
         csv_rejects=lambda: csv_lines.rejected_lines(lines),
         lines_per_file=lambda: csv_lines.lines_per_file(lines),

@@ -90,4 +90,5 @@ def _scored(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _features_and_forest(spark: SparkSession, input_dir: str) -> tuple[DataFrame, Forest]:
     model = read_model(spark, input_dir, with_catalog=False)
-    return features.assemble_features(clean_for_serving(spark, input_dir), model.labels), model.forest
+    clean = clean_for_serving(spark, input_dir)
+    return features.assemble_features(clean, model.labels), model.forest

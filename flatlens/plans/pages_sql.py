@@ -155,7 +155,8 @@ GROUP BY city
 TARGET_OVERLAP = f"""
 WITH offers AS (
     SELECT *, count(*) OVER (PARTITION BY slug) AS urls
-    FROM (SELECT DISTINCT slug, target_ord, url FROM ({crawled_where("true")}) WHERE url IS NOT NULL))
+    FROM (SELECT DISTINCT slug, target_ord, url FROM ({crawled_where("true")}))
+    WHERE url IS NOT NULL)
 SELECT a.slug AS slug_a, b.slug AS slug_b, a.urls AS urls_a, b.urls AS urls_b,
     count(*) AS shared_urls, count(*) / b.urls AS share_of_b
 FROM offers a JOIN offers b ON a.url = b.url AND a.target_ord < b.target_ord

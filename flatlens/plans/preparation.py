@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flatlens.operators import cleaning, features, profiling
-from flatlens.operators.staging import lookup
+from flatlens.operators.joins import lookup
 from flatlens.schemas import FEATURES
 from flatlens.sources.output import Output
 from flatlens.sources.tables import read_table

@@ -23,7 +23,7 @@ from flatlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-INGESTED, MERGED, CLEAN = "ingested_listings", "merged_listings", "clean_listings"
+INGESTED, MERGED, CLEAN = "refresh_ingested", "refresh_merged", "refresh_clean"
 PRICES = "default_flat_prices"
 
 

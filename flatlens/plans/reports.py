@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flatlens.operators import market, profiling
 from flatlens.operators.cleaning import clean_for_serving, clean_for_training
 from flatlens.operators.merging import union_batches
+from flatlens.operators.ranking import ordered_report
 from flatlens.operators.staging import concurrently, stage
 from flatlens.plans import preparation
 from flatlens.plans.inputs import parsed_csv_lines
@@ -50,9 +51,11 @@ def exploration_report(
     )
 
 
-def market_overview(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def market_overview(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
     """Build the market dashboard from the CSV exports, and return its headline figures."""
-    lines = parsed_csv_lines(spark, input_dir)
+    lines = parsed_csv_lines(spark, input_dir, csv_path)
     shown = ["city", "neighborhood", "rooms", "price", "area_m2", "price_per_m2"]
     clean = stage(clean_for_serving(accepted_lines(lines)).select(shown)).rows
     written = Output(spark, output_dir).write_all(
@@ -65,6 +68,11 @@ def market_overview(spark: SparkSession, input_dir: str, output_dir: str | None
     return written["dataset_summary"]
 
 
+def listing_preview(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show the three listings that arrived first, as a quick look at the table."""
+    return ordered_report(read_table(spark, input_dir, "listings"), ["ingest_seq"], limit=3)
+
+
 def listings_per_city(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count each city's listings before and after cleaning."""
     return profiling.listings_per_city(read_table(spark, input_dir, "listings"))
@@ -80,6 +88,12 @@ def city_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     return market.city_summary(preparation.clean_for_serving(spark, input_dir))
 
 
+def city_median_unit_price(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give each city's median unit price, the yardstick for estimates; cheapest city first."""
+    medians = market.city_median_unit_price(preparation.clean_for_serving(spark, input_dir))
+    return ordered_report(medians, ["city_median", "city"])
+
+
 def city_quartiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the exact quartiles and spread of the unit price in each city."""
     return market.city_quartiles(preparation.clean_for_training(spark, input_dir))
@@ -92,12 +106,14 @@ def approx_location_quartiles(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def room_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the listings of each room count."""
-    return market.room_distribution(preparation.clean_for_serving(spark, input_dir))
+    counts = market.room_distribution(preparation.clean_for_serving(spark, input_dir))
+    return ordered_report(counts, ["rooms"])
 
 
 def unit_price_by_rooms(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the number of listings and the median unit price for each room count."""
-    return market.unit_price_by_rooms(preparation.clean_for_training(spark, input_dir))
+    medians = market.unit_price_by_rooms(preparation.clean_for_training(spark, input_dir))
+    return ordered_report(medians, ["rooms"])
 
 
 def neighborhood_medians(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -47,6 +47,8 @@ MARKET_OVERVIEW = _headline_figures_of(clean_rows_of(f"({CSV_LISTINGS})"))
 
 DATASET_SUMMARY = _headline_figures_of(CLEAN_FOR_SERVING)
 
+LISTING_PREVIEW = "SELECT * FROM listings ORDER BY ingest_seq LIMIT 3"
+
 LISTINGS_PER_CITY = f"""
 SELECT city, count(*) AS n_raw, count(*) FILTER ({IS_CLEAN}) AS n_clean,
     (row_number() OVER (ORDER BY n_raw DESC, city))::INT AS rank
@@ -61,6 +63,8 @@ FROM (SELECT city, count(*) AS listings, median(price) AS median_price,
       FROM ({CLEAN_FOR_SERVING}) GROUP BY city)
 """
 
+CITY_MEDIAN_UNIT_PRICE = f"SELECT city, median_ppm2 AS city_median FROM ({CITY_SUMMARY})"
+
 CITY_QUARTILES = f"""
 SELECT city, (row_number() OVER (ORDER BY median DESC, city))::INT AS rank, * EXCLUDE (city),
     q75 - q25 AS iqr

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from flatlens.functions.numbers import format_amount
 from flatlens.operators import budgets, comparables, valuation
+from flatlens.operators.joins import lookup
 from flatlens.operators.market import city_median_unit_price
-from flatlens.operators.staging import concurrently, lookup, stage
+from flatlens.operators.staging import concurrently, stage
 from flatlens.plans.preparation import clean_for_serving
 from flatlens.sources.bundle import read_model
 from flatlens.sources.output import Output
@@ -15,7 +16,11 @@ from flatlens.sources.tables import read_table
 APPROXIMATE_DISTANCE_TOLERANCE = 0.01
 
 _ESTIMATE = ["request_id", "estimate", "estimate_ppm2"]
-_DISPLAYED = {"estimate_text": "estimate", "ppm2_text": "estimate_ppm2", "median_text": "city_median"}
+_DISPLAYED = {
+    "estimate_text": "estimate",
+    "ppm2_text": "estimate_ppm2",
+    "median_text": "city_median",
+}
 
 
 def valuation_report(
@@ -87,9 +92,11 @@ def validate_requests(
 ) -> DataFrame:
     """Check valuation requests against the form's limits and the model's vocabularies."""
     checked = _checked_requests(spark, input_dir, read_table(spark, input_dir, "model_labels"))
-    Output(spark, output_dir).write("invalid_requests", valuation.only_invalid(checked))
     marked = valuation.mark_in_catalog(checked, read_table(spark, input_dir, "model_catalog"))
-    return marked.select("request_id", "status", "city_enc", "neighborhood_enc", "in_catalog")
+    output = Output(spark, output_dir)
+    stored = output.write("checked_requests", marked)
+    output.write("invalid_requests", valuation.only_invalid(stored).select(checked.columns))
+    return stored.select("request_id", "status", "city_enc", "neighborhood_enc", "in_catalog")
 
 
 def estimate_price(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -120,7 +127,8 @@ def neighborhood_benchmark(spark: SparkSession, input_dir: str) -> DataFrame:
 def price_sensitivity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how each estimate moves when the area, the room count or the floor changes."""
     model = read_model(spark, input_dir, with_catalog=False)
-    return valuation.price_sensitivity(_valid_requests(spark, input_dir, model.labels), model.forest)
+    valid = _valid_requests(spark, input_dir, model.labels)
+    return valuation.price_sensitivity(valid, model.forest)
 
 
 def comparable_listings(spark: SparkSession, input_dir: str) -> DataFrame:

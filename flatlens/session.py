@@ -20,7 +20,9 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start a session with the library's settings; entries of ``settings`` take precedence."""
     builder = SparkSession.builder.appName("flatlens").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flatlens.functions.numbers import nan_to_null, parse_whole
+from flatlens.functions.numbers import format_decimal, nan_to_null
+from flatlens.operators.joins import lookup
 from flatlens.operators.merging import union_batches
 from flatlens.operators.staging import concurrently
 from flatlens.schemas import RECORD, RECORD_COLUMNS
 from flatlens.sources.output import Output
-from flatlens.sources.versions import Versioned
+from flatlens.sources.versions import Folder, Versioned, current_or_itself
 
 DIALECT = {
     "escape": '"',
@@ -25,16 +26,32 @@ COMBINED_CSV, CITY_CSVS = "listings_csv", "listings_by_city"
 # Records may span lines, so a file cannot be split among readers and must stay moderate in size.
 RECORDS_PER_FILE = 1_000_000
 
+_ROWS_PER_TASK = 2**33
 
-def read_listings_csv(spark: SparkSession, paths: str | list[str], **options: str) -> DataFrame:
-    """Typed listings from CSV files, our own or those that pandas writes.
 
-    A byte-order mark, line breaks inside quotes and whole numbers written as ``3.0`` are fine.
-    A value that does not fit its column becomes null.
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """Anyone's CSV files as the table of lines that ``csv_lines.parse_lines`` checks and types.
+
+    A "line" is a whole record, even one with line breaks inside quotes. ``line_id`` follows the
+    order of the file names, and of the records within each file.
     """
-    files = spark.read.schema(TEXT_RECORD).options(**DIALECT, **options)
-    text = files.csv(paths, header=True, multiLine=True)
-    return text.withColumns({field.name: _from_text(field) for field in RECORD})
+    reader = spark.read.schema(f"{TEXT_RECORD}, _damaged string").options(**DIALECT)
+    source = current_or_itself(Folder(spark, path)).path
+    files = reader.csv(source, header=True, multiLine=True, columnNameOfCorruptRecord="_damaged")
+    names = sorted(files.inputFiles())
+    numbered = spark.createDataFrame(enumerate(names), "n long, file_name string")
+    # A file is read by one task, in order, and the low bits of this id count a task's rows.
+    position = F.monotonically_increasing_id() % _ROWS_PER_TASK
+    rewritten = F.to_csv(F.struct(*RECORD_COLUMNS), DIALECT)
+    return (
+        files.withColumns({"file_name": F.input_file_name(), "position": position})
+        .join(lookup(numbered), "file_name", "left")
+        .select(
+            (F.col("n") * _ROWS_PER_TASK + F.col("position")).alias("line_id"),
+            "file_name",
+            F.coalesce(F.rtrim("_damaged", F.lit("\r\n")), rewritten).alias("line_text"),
+        )
+    )
 
 
 def write_combined_csv(listings: DataFrame, target: Versioned, tag: str | None = None) -> None:
@@ -44,7 +61,8 @@ def write_combined_csv(listings: DataFrame, target: Versioned, tag: str | None =
 
 
 def read_combined_csv(source: Versioned) -> DataFrame:
-    return read_listings_csv(source.folder.spark, source.current().path, lineSep="\n")
+    version = source.current()
+    return _read_back(version, [version], TEXT_RECORD)
 
 
 def with_file_slug(listings: DataFrame, city_slugs: DataFrame) -> DataFrame:
@@ -74,11 +92,8 @@ def read_city_csvs(source: Versioned) -> DataFrame:
     for version in source.newest_first():
         cities = {name for name in version.folder.names() if name.startswith("file_slug=")} - seen
         if cities:
-            files = spark.read.schema(f"{TEXT_RECORD}, file_slug string")
-            files = files.options(**DIALECT, basePath=version.folder.path, lineSep="\n")
-            paths = [(version.folder / name).path for name in cities]
-            text = files.csv(paths, header=True, multiLine=True)
-            parts.append(text.withColumns({field.name: _from_text(field) for field in RECORD}))
+            folders = [version.folder / name for name in cities]
+            parts.append(_read_back(version.folder, folders, f"{TEXT_RECORD}, file_slug string"))
             seen |= cities
     return union_batches(*parts)
 
@@ -95,6 +110,13 @@ def export_csvs(
     return read_combined_csv(output[COMBINED_CSV])
 
 
+def _read_back(version: Folder, folders: list[Folder], schema: str) -> DataFrame:
+    reader = version.spark.read.schema(schema).options(**DIALECT, basePath=version.path)
+    paths = [folder.path for folder in folders]
+    text = reader.csv(paths, header=True, multiLine=True, lineSep="\n")
+    return text.withColumns({f.name: F.col(f.name).try_cast(f.dataType) for f in RECORD})
+
+
 def _writer(listings: DataFrame, *folders: str) -> DataFrameWriter:
     fields = listings.select(*(_to_text(field).alias(field.name) for field in RECORD), *folders)
     return fields.write.partitionBy(*folders).options(
@@ -105,14 +127,7 @@ def _writer(listings: DataFrame, *folders: str) -> DataFrameWriter:
 def _to_text(field: T.StructField) -> Column:
     value = F.col(field.name)
     if isinstance(field.dataType, T.DoubleType):
-        return nan_to_null(value)
+        return format_decimal(nan_to_null(value))
     if isinstance(field.dataType, T.BooleanType):
         return F.when(value, "True").when(~value, "False")
     return value
-
-
-def _from_text(field: T.StructField) -> Column:
-    text = F.nullif(F.col(field.name), F.lit(""))
-    if isinstance(field.dataType, T.IntegralType):
-        return parse_whole(text, field.dataType)
-    return text.try_cast(field.dataType)

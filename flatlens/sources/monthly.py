@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from flatlens.functions.utc import utc_month
 from flatlens.operators.merging import NEW, dedup_by_url, topup_merge
-from flatlens.operators.staging import concurrently
 from flatlens.schemas import TABLES
 from flatlens.sources.output import Output
 
@@ -63,10 +62,11 @@ class MonthlyTable:
         with self._additions.publish() as version:
             additions.write.partitionBy("month_start").parquet(version.path)
         written = self._spark.read.schema(additions.schema).parquet(version.path)
-        total, counts = concurrently(self._spark, stored.count, written.groupBy(month).count().collect)
+        added_in = dict(written.groupBy(month).count().collect())
 
+        total = stored.count()
         for start in sorted(rows_in):
-            added = dict(counts).get(start, 0)
+            added = added_in.get(start, 0)
             total += added
             entry = {
                 "month_start": str(start),

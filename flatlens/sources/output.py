@@ -33,11 +33,11 @@ class Output:
     def write_counted(
         self, name: str, rows: DataFrame, totals: Mapping[str, Column], counters: Sequence[str]
     ) -> DataFrame:
-        """``write`` the rows without their ``counters``, reporting ``totals`` from the same pass."""
+        """``write`` the rows without their ``counters``, and report ``totals`` on the way."""
         observation = Observation()
         observed = rows.observe(observation, *(total.alias(key) for key, total in totals.items()))
         written = self.write(name, observed.drop(*counters))
-        self.report("row_counts", **observation.get)
+        self.report(f"{name}_counts", **observation.get)
         return written
 
     def write_all(self, **tables: Callable[[], DataFrame]) -> dict[str, DataFrame]:

@@ -1,20 +1,22 @@
-"""The input tables: one Parquet file or folder, ``NAME.parquet``, per table."""
+"""The input tables: each a Parquet file or folder ``NAME.parquet``, or a job's output ``NAME``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flatlens.schemas import TABLES, require_columns
+from flatlens.sources.versions import Folder, current_or_itself
 
 
-def table_path(folder: str, name: str) -> str:
-    return f"{folder}/{name}.parquet"
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    plain, output = Folder(spark, folder) / f"{name}.parquet", Folder(spark, folder) / name
+    return (plain if plain.exists() or not output.exists() else current_or_itself(output)).path
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table with its declared schema. A missing table fails at once."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    return spark.read.schema(TABLES[name]).parquet(table_path(spark, folder, name))
 
 
 def read_checked_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Like ``read_table``, but first confirm that the stored columns and types are as declared."""
-    require_columns(spark.read.parquet(table_path(folder, name)), TABLES[name], name)
+    require_columns(spark.read.parquet(table_path(spark, folder, name)), TABLES[name], name)
     return read_table(spark, folder, name)

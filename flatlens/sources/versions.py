@@ -108,3 +108,8 @@ class Versioned:
         folder = self.folder / (f"v{number:06d}-{tag}" if tag else f"v{number:06d}")
         yield folder
         folder.write_text(COMPLETION_MARK, "")
+
+
+def current_or_itself(folder: Folder) -> Folder:
+    """The current version if the folder is a job's output, so that outputs can serve as inputs."""
+    return next((version.folder for version in Versioned(folder).newest_first()), folder)

@@ -13,8 +13,9 @@ from flatlens.functions.utc import utc_day, utc_hour
 from flatlens.operators import merging, valuation
 from flatlens.operators.cleaning import RULES, clean_for_serving, unit_price
 from flatlens.operators.extraction import distinct_fetches, extract_page_payload
+from flatlens.operators.joins import lookup
 from flatlens.operators.market import city_median_unit_price
-from flatlens.operators.staging import lookup, stage
+from flatlens.operators.staging import stage
 from flatlens.sources.bundle import read_model
 from flatlens.sources.output import Output
 from flatlens.sources.tables import read_table

@@ -19,8 +19,8 @@ from flatlens.operators.crawl import (
     attach_target_city,
     standing_fetches,
 )
+from flatlens.operators.joins import join_null_safe, lookup
 from flatlens.operators.merging import dedup_by_url
-from flatlens.operators.staging import join_null_safe, lookup
 from flatlens.schemas import RECORD
 from flatlens.sources.output import Output
 from flatlens.streaming.keyed_table import KeyedTable

@@ -29,7 +29,7 @@ def read_stream(
     A folder is streamed in place, and files added to it later arrive in later runs. A single file
     cannot be streamed, so it is first cut into smaller ones under the job's output.
     """
-    source = Folder(spark, table_path(input_dir, name))
+    source = Folder(spark, table_path(spark, input_dir, name))
     if source.is_file():
         table = read_table(spark, input_dir, name)
         landing, edition = output.folder / f"{name}_increments", f"_cut_{source.modified_at()}"
@@ -45,7 +45,7 @@ def read_stream(
 
 def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: Folder) -> None:
     """Process everything that has arrived since ``checkpoint`` was last advanced, then stop."""
-    defaults = {key: value for key, value in STATE_SETTINGS.items() if not spark.conf.get(key, None)}
+    defaults = {key: STATE_SETTINGS[key] for key in STATE_SETTINGS if not spark.conf.get(key, None)}
     for key, value in defaults.items():
         spark.conf.set(key, value)
     try:

@@ -70,9 +70,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         return row | {"html": draw.choice(broken + [row["html"]] * 30)}
 
     def line() -> str:
-        sound = f"Aster,{draw.randint(30, 900)}000.0,,50.5,2.0,0,Mill,,True,{b.URL}s{draw.randint(1, 40)}"
+        price, offer = draw.randint(30, 900) * 1000, draw.randint(1, 40)
+        sound = f"Aster,{price}.0,,50.5,2.0,0,Mill,,True,{b.URL}s{offer}"
         header = ",".join(RECORD_COLUMNS)
-        edits = [("Aster", ""), ("2.0", "2.5"), ("True", "true"), ("Mill", '"a,""b"""'), ("Mill", '"')]
+        edits = [("Aster", ""), ("2.0", "2.5"), ("True", "true")]
+        edits += [("Mill", '"a,""b"""'), ("Mill", '"')]
         odd_lines = ["", header, "\N{BOM}" + header, "a,b", sound + ","]
         return draw.choice([sound] * 9 + [sound.replace(*edit) for edit in edits] + odd_lines)
 

@@ -1,7 +1,5 @@
 """Comparing Spark results with those of DuckDB, whatever the row order."""
 
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -51,6 +49,4 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()

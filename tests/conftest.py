@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # A zone that is off by a fraction of an hour exposes any reliance on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.sql.maxMetadataStringLength": "10000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("local[*]", settings)

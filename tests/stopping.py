@@ -17,6 +17,7 @@ def stopping_before(*parts: str):
             raise InterruptedError("stopped for the test")
         write_text(folder, name, text)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "write_text", failing)
-        yield
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield

@@ -37,7 +37,8 @@ def test_the_area_is_rounded_before_it_is_checked_and_priced(spark):
 
 def test_the_search_never_returns_to_a_half_that_it_has_left(spark):
     trees = stairs((60, 500_000), (150, 900_000), beyond=1)
-    assert tuples(fits(spark, trees, {"Aster": ["Mill"]}, [b.budget(1, 600_000)]), "area_m2") == [(60,)]
+    found = fits(spark, trees, {"Aster": ["Mill"]}, [b.budget(1, 600_000)])
+    assert tuples(found, "area_m2") == [(60,)]
 
 
 def test_fits_are_those_of_halving_by_hand(spark):
@@ -51,8 +52,9 @@ def test_fits_are_those_of_halving_by_hand(spark):
         flat |= {"city_enc": cities.index(city), "neighborhood_enc": names.index(name)}
         bounds = [15, 200]
         for _ in range(20):
-            too_dear = math.expm1(b.walk(trees, flat | {"area_m2": sum(bounds) / 2})) > request["budget"]
-            bounds[too_dear] = sum(bounds) / 2
+            middle = sum(bounds) / 2
+            too_dear = math.expm1(b.walk(trees, flat | {"area_m2": middle})) > request["budget"]
+            bounds[too_dear] = middle
         area = round(bounds[0], 1)
         if area >= 18:
             price = pytest.approx(math.expm1(b.walk(trees, flat | {"area_m2": area})), abs=1)

@@ -14,6 +14,7 @@ from tests import builders as b
 from tests.comparing import tuples
 
 HEADER = ",".join(RECORD_COLUMNS)
+TEXT_COLUMNS = ["city", "neighborhood", "sub_neighborhood", "url"]
 PIECES = ["a", "ż", "🏠", " ", "\t", ",", '"', '""', "\\", "#", "'", "\0", "\N{BOM}", "null", "NaN"]
 
 
@@ -69,7 +70,7 @@ def test_text_in_lines_is_never_changed(spark):
     texts = [tuple(garble(draw, PIECES) for _ in range(4)) for _ in range(3000)]
     lines = ["{},1,,,,,{},{},,{}".format(*map(written, row)) for row in texts]
     accepted = csv_lines.accepted_lines(parsed(spark, lines))
-    found = tuples(accepted, "line_id", "city", "neighborhood", "sub_neighborhood", "url")
+    found = tuples(accepted, "line_id", *TEXT_COLUMNS)
     assert found == [(n, *row) for n, row in enumerate(texts)]
 
 
@@ -82,7 +83,7 @@ def test_files_read_back_without_loss(spark, out):
             price=draw.choice([None, -(2**63), 2**63 - 1, 0]),
             area_m2=draw.choice([None, 1e-300, 0.1 + 0.2, 1e22, float("inf")]),
             is_private_owner=draw.choice([None, True, False]),
-            **{n: garble(draw, pieces) for n in ("city", "neighborhood", "sub_neighborhood", "url")},
+            **{name: garble(draw, pieces) for name in TEXT_COLUMNS},
         )
         for seq in range(3000)
     ]
@@ -102,12 +103,27 @@ def test_files_are_plain_csv_with_empty_fields_for_missing_values(spark, out):
     assert file.read_text() == f'{HEADER}\nAster,500000,,,2,1,,"a ""b"", c",False,u1\n'
 
 
-def test_files_written_by_pandas_are_read(spark, tmp_path):
-    rows = [b.listing(1, rooms=None, sub_neighborhood='two\n"lines"'), b.listing(2, city="Łąka")]
-    frame = pd.DataFrame(rows, columns=RECORD_COLUMNS)
-    frame.to_csv(tmp_path / "export.csv", index=False, encoding="utf-8-sig")
-    found = tuples(csv_files.read_listings_csv(spark, str(tmp_path / "export.csv")))
-    assert found == [tuple(row.get(name) for name in RECORD_COLUMNS) for row in rows]
+def test_files_written_by_pandas_are_read_in_order(spark, tmp_path):
+    rows = [b.listing(n, rooms=n or None, sub_neighborhood='two\n"lines"') for n in range(6)]
+    for name, part in {"a ż.csv": rows[:1], "b.csv": rows[1:]}.items():
+        frame = pd.DataFrame(part, columns=RECORD_COLUMNS)
+        frame.to_csv(tmp_path / name, index=False, encoding="utf-8-sig")
+    (tmp_path / "c.csv").write_text(f"{HEADER}\r\nA,1,2\r\n\r\nA,ask,,,,,,,,\r\n")
+    lines = csv_lines.parse_lines(csv_files.read_csv_records(spark, str(tmp_path)))
+    found = [record for _, *record in tuples(csv_lines.accepted_lines(lines))]
+    assert found == [[row.get(name) for name in RECORD_COLUMNS] for row in rows]
+    rejected = tuples(csv_lines.rejected_lines(lines), "line_text", "reason")
+    assert rejected == [("A,1,2", "field_count"), ("A,ask,,,,,,,,", "bad_number")]
+
+
+def test_our_own_files_pass_the_strict_reader(spark, out):
+    areas = [5e-324, 1e-5, 0.0, 48.5, 1e7, 12_345_678.9, -1.5e300]
+    rows = [b.listing(n, area_m2=area, sub_neighborhood="a\rb\n") for n, area in enumerate(areas)]
+    target = Output(spark, out)["csv"]
+    csv_files.write_combined_csv(b.table(spark, "listings", rows), target)
+    lines = csv_lines.parse_lines(csv_files.read_csv_records(spark, target.folder.path))
+    found = tuples(csv_lines.accepted_lines(lines), "area_m2", "sub_neighborhood")
+    assert found == [(area, "a\rb\n") for area in sorted(areas)]
 
 
 def test_writing_some_cities_leaves_the_others_alone(spark, out):

@@ -102,7 +102,8 @@ def test_items_are_listed_in_page_order_whatever_their_shape(spark):
 
 def test_prices_truncate_or_parse(spark):
     cases = [(450000, 450000), (12.7, 12), (-12.7, -12), (2**40, 2**40), ("12", 12), ("-3", -3)]
-    cases += [(bad, None) for bad in ("12.0", "450 000", "", "1e3", True, None, [1], {}, 2**70, 1e30)]
+    unreadable = ("12.0", "450 000", "", "1e3", True, None, [1], {}, 2**70, 1e30)
+    cases += [(bad, None) for bad in unreadable]
     items = [b.flat("a", totalPrice={"value": value}) for value, _ in cases]
     items += [b.flat("a", totalPrice=shape) for shape in (None, "ask", [{"value": 1}], 5)]
     assert column_of(spark, "price", items) == [price for _, price in cases] + [None] * 4
@@ -119,7 +120,7 @@ def test_areas_accept_commas_and_spaces(spark):
 @pytest.mark.parametrize(
     ("field", "column", "values", "expected"),
     [
-        ("roomsNumber", "rooms", ["ONE", "SIX_OR_MORE", "SEVEN", "two", 2], [1, 6, None, None, None]),
+        ("roomsNumber", "rooms", ["ONE", "SIX_OR_MORE", "SEVEN", "two", 2], [1, 6] + [None] * 3),
         ("floorNumber", "floor", ["GROUND", "TENTH_OR_ABOVE", "CELLAR", None], [0, 10, None, None]),
         ("isPrivateOwner", "is_private_owner", [True, False, "true", 1], [True, False, None, None]),
         ("slug", "url", ["a-1", "", None, 7], [b.URL + "a-1", None, None, None]),

@@ -17,7 +17,7 @@ def test_nulls_take_the_city_median_if_there_is_one(spark):
 
 
 def test_a_name_has_one_code_in_all_cities(spark):
-    places = [("Łąka", "Włoki"), ("Łąka", "Wola"), ("Aster", "Wola"), ("Aster", None), ("Aster", "")]
+    places = [("Łąka", "Włoki"), ("Łąka", "Wola"), *(("Aster", n) for n in ("Wola", None, ""))]
     rows = [b.listing(n, city=city, neighborhood=name) for n, (city, name) in enumerate(places)]
     listings = b.table(spark, "listings", rows)
     assert tuples(features.fit_label_codes(listings)) == [

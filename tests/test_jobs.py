@@ -51,10 +51,10 @@ def test_ingestion_exports_and_reports(spark, tables, out, output):
     first = tuples(ingestion.ingest_listing_pages(spark, tables, out))
     assert tuples(ingestion.ingest_listing_pages(spark, tables, out)) == first != []
     assert tuples(read_city_csvs(output[CITY_CSVS]).drop("file_slug")) == first
-    counts = output.read_report("row_counts")
+    counts = output.read_report("ingest_counts")
     assert counts["before"] - counts["removed"] == counts["after"] == len(first) < counts["before"]
-    assert sum(n for _, n in tuples(output.read("rows_per_city"))) == len(first)
-    assert output.read("null_profile").count() == 10
+    assert sum(n for _, n in tuples(output.read("ingest_rows_per_city"))) == len(first)
+    assert output.read("ingest_null_profile").count() == 10
 
 
 @pytest.mark.parametrize(
@@ -76,7 +76,7 @@ def test_nothing_is_written_when_an_input_is_empty(spark, tables, out, job, empt
 
 def test_a_stopped_page_top_up_loses_no_row(spark, tables, out, output):
     merged = tuples(ingestion.topup_from_pages(spark, tables, out))
-    counts = output.read_report("row_counts")
+    counts = output.read_report("topup_counts")
     assert counts["existing"] + counts["new"] - counts["removed"] == counts["kept"] == len(merged)
     assert_matches_sql(output.read("csv_rejects"), ingestion_sql.CSV_REJECTS, tables)
     b.write_tables(Path(tables), **awkward_tables(seed=2))
@@ -85,11 +85,21 @@ def test_a_stopped_page_top_up_loses_no_row(spark, tables, out, output):
     assert tuples(read_combined_csv(output[COMBINED_CSV])) == merged
 
 
+def test_exported_csvs_can_be_topped_up_in_place_and_imported(spark, tables, out, output):
+    ingested = tuples(ingestion.ingest_listing_pages(spark, tables, out))
+    exported = output[COMBINED_CSV].folder.path
+    once, twice = (tuples(ingestion.topup_from_pages(spark, tables, out, exported)) for _ in "12")
+    assert set(ingested) < set(once) and twice == once
+    assert tuples(ingestion.read_listings_csv(spark, tables, out, exported)) == once
+    counts = tuples(reports.listings_per_city(spark, out), "n_raw")
+    assert sum(n for (n,) in counts) == len(once)
+
+
 def test_a_stopped_merge_leaves_the_earlier_table(spark, tables, out, output):
     merged = tuples(offers.topup_merge(spark, tables, out), "origin", "ingest_seq")
     kept = len(merged)
     expected = {"existing": 400, "new": 360, "kept": kept, "removed": 760 - kept}
-    assert output.read_report("row_counts") == expected
+    assert output.read_report("merged_listings_counts") == expected
     b.write_tables(Path(tables), **awkward_tables(seed=2))
     with stopping_before("merged_listings"):
         offers.topup_merge(spark, tables, out)
@@ -209,10 +219,12 @@ def test_a_bundle_that_lacks_a_piece_is_refused(spark, tables, out, output):
 
 def test_small_reports_and_json_outputs(spark, tables, out, output):
     kept = offers.dedup_by_url(spark, tables, out).count()
-    assert output.read_report("row_counts") == {"before": 360, "after": kept, "removed": 360 - kept}
+    counts = output.read_report("offers_counts")
+    assert counts == {"before": 360, "after": kept, "removed": 360 - kept}
 
     preparation.cleaning_rejects(spark, tables, out)
-    per_reason = f"SELECT reason, count(*) AS count FROM ({preparation_sql.CLEANING_REJECTS}) GROUP BY 1"
+    rejects = preparation_sql.CLEANING_REJECTS
+    per_reason = f"SELECT reason, count(*) AS count FROM ({rejects}) GROUP BY 1"
     assert_matches_sql(output.read("rejects_per_reason"), per_reason, tables)
 
     catalog = tuples(preparation.location_catalog(spark, tables, out))

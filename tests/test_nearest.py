@@ -34,7 +34,8 @@ def crowded_market() -> list[dict]:
 
 def asked_flats() -> list[tuple]:
     draw = random.Random(7)
-    flats = [("Aster", 50.0, 2, 500_000.0)] * 2 + [("Tiny", 55.0, 2, 4e5), ("Nowhere", 55.0, 2, 4e5)]
+    flats = [("Aster", 50.0, 2, 500_000.0)] * 2
+    flats += [("Tiny", 55.0, 2, 4e5), ("Nowhere", 55.0, 2, 4e5)]
     flats += [("Aster", 200.0, 5, 60_000.0), ("Aster", 15.0, 1, 4e6), ("Aster", 50.1, 2, 501_000.0)]
     flats += [
         ("Aster", float(draw.randint(15, 130)), draw.randint(1, 5), draw.uniform(2e5, 1.2e6))

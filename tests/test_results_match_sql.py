@@ -2,13 +2,16 @@
 
 import importlib
 import importlib.util
+import re
+from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
 
 import pytest
 
 from flatlens.cli import COMMANDS
 from tests.awkward_tables import awkward_tables
 from tests.builders import write_tables
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, physical_plan
 
 
 def sql_of(name: str) -> str | None:
@@ -32,11 +35,47 @@ def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **fixed)
 
 
-@pytest.mark.parametrize("tables", ["medium", "awkward", "empty"])
+@pytest.fixture(scope="module", autouse=True)
+def no_plan_that_cannot_scale(spark):
+    """Fail a test that stages, writes or returns rows through a cross join or a per-row UDF."""
+    frame = type(spark.range(0))
+
+    def checked(action):
+        def run(rows, *args):
+            unscalable = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+            assert not re.search(unscalable, physical_plan(rows))
+            return action(rows, *args)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "checkpoint", checked(frame.checkpoint))
+        patch.setattr(frame, "toArrow", checked(frame.toArrow))
+        patch.setattr(frame, "write", property(checked(frame.write.fget)))
+        yield
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request, no_plan_that_cannot_scale):
+    """The selected comparisons, run ahead in a few threads: each alone leaves most cores idle."""
+
+    def compare(name: str, folder: str) -> None:
+        assert_matches_sql(COMMANDS[name](spark, folder), sql_of(name), folder)
+
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, tables): pool.submit(compare, name, request.getfixturevalue(tables))
+        for item in request.session.items
+        if item.originalname == "test_result_matches_sql"
+        for name, tables in [itemgetter("name", "tables")(item.callspec.params)]
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_result_matches_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(COMMANDS[name](spark, folder), sql_of(name), folder)
+@pytest.mark.parametrize("tables", ["medium", "awkward", "empty"])
+def test_result_matches_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", [name for name in COMMANDS if name not in WITH_SQL])

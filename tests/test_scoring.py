@@ -29,6 +29,11 @@ def random_flats(spark, n: int):
     return spark.createDataFrame(rows + rows[:3], ",".join(map("{} {}".format, FEATURES, types)))
 
 
+def stored_forest(spark, trees) -> Forest:
+    rows = b.model_tables(trees, {})["model_trees"]
+    return Forest.from_table(b.table(spark, "model_trees", rows))
+
+
 def worth(trees, row: dict, known: tuple[str, ...]) -> float:
     """The expected output when only the known features are followed."""
 
@@ -58,7 +63,7 @@ def shapley_value(trees, row: dict, feature: str) -> float:
 @pytest.mark.parametrize("n_trees", [0, 5, 800])
 def test_outputs_are_those_of_walking_the_trees(spark, n_trees):
     trees = b.random_trees(seed=n_trees, n_trees=n_trees)
-    forest = Forest.from_table(b.table(spark, "model_trees", b.model_tables(trees, {})["model_trees"]))
+    forest = stored_forest(spark, trees)
     for row in random_flats(spark, 300).withColumn("output", forest.output()).collect():
         assert row.output == pytest.approx(b.walk(trees, row.asDict()), abs=1e-11)
 
@@ -66,7 +71,8 @@ def test_outputs_are_those_of_walking_the_trees(spark, n_trees):
 @pytest.mark.parametrize("used", [FEATURES, ("area_m2", "floor")])
 def test_shapley_values_are_those_of_trying_every_coalition(spark, used):
     trees = b.random_trees(seed=8, features=used)
-    explained = explanation.shap_values(random_flats(spark, 25), Forest(spark, trees)).collect()
+    flats = random_flats(spark, 25)
+    explained = explanation.shap_values(flats, Forest(spark, trees), key="area_m2").collect()
     assert len(explained) == 28
     for row in map(lambda found: found.asDict(), explained):
         assert row["base_value"] == pytest.approx(worth(trees, row, ()), abs=1e-12)
@@ -83,4 +89,4 @@ def test_oversized_and_empty_models_are_refused(spark, monkeypatch):
     monkeypatch.setattr(scoring, "MAX_TREES", 3)
     for trees, complaint in [([], "trees"), (b.random_trees(1), "trees"), ([deep], "leaves")]:
         with pytest.raises(ValueError, match=complaint):
-            Forest.from_table(b.table(spark, "model_trees", b.model_tables(trees, {})["model_trees"]))
+            stored_forest(spark, trees)

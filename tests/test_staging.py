@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatlens.operators import staging
-from tests.comparing import physical_plan
 
 
 def test_staging_measures_rows_while_writing_them(spark):
@@ -15,14 +14,6 @@ def test_staging_measures_rows_while_writing_them(spark):
     assert staging.stage(rows.limit(0)).size_bytes == 0
 
 
-def test_a_lookup_is_broadcast_only_below_the_size_limit(spark, monkeypatch, settings):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(staging, "BROADCAST_LIMIT_BYTES", 1000)
-    large = spark.range(10_000)
-    assert "BroadcastHashJoin" in physical_plan(large.join(staging.lookup(spark.range(10)), "id"))
-    assert "Broadcast" not in physical_plan(large.join(staging.lookup(spark.range(1000)), "id"))
-
-
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"

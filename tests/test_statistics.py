@@ -45,7 +45,8 @@ def test_neighborhoods_need_five_listings_and_a_name(spark):
 
 
 def test_regression_metrics(spark):
-    scored = spark.createDataFrame([(100, 110.0), (200, 190.0), (400, 360.0)], ["price", "predicted"])
+    rows = [(100, 110.0), (200, 190.0), (400, 360.0)]
+    scored = spark.createDataFrame(rows, ["price", "predicted"])
     found = evaluation.regression_metrics(scored).first()
     assert tuple(found) == pytest.approx((3, 20, 0.961429, 8.33333), rel=1e-6)
     assert evaluation.regression_metrics(scored.limit(1)).first().r2 is None
@@ -67,8 +68,9 @@ def test_estimated_quartiles_are_within_one_percent_in_rank(spark, medium):
         values = np.sort(groups[row[:3]].price_per_m2)
         assert row.n == len(values)
         for name, p in market.QUARTILES.items():
-            ends = np.clip([np.floor((p - 0.01) * row.n), np.ceil((p + 0.01) * row.n + 1)], 1, row.n)
-            assert values[int(ends[0]) - 1] <= row[name] <= values[int(ends[1]) - 1]
+            ends = [np.floor((p - 0.01) * row.n), np.ceil((p + 0.01) * row.n + 1)]
+            lowest, highest = values[np.clip(ends, 1, row.n).astype(int) - 1]
+            assert lowest <= row[name] <= highest
 
 
 def test_estimated_offer_counts_are_within_five_percent(spark, data_dir):
@@ -76,11 +78,10 @@ def test_estimated_offer_counts_are_within_five_percent(spark, data_dir):
     rows = read_table(spark, folder, "topup_listings").dropna(subset="url").toArrow().to_pandas()
     rows["period"] = rows.scraped_at.dt.strftime("%Y-%m")
     widened = {"city_month": [], "city": ["period"], "month": ["city"], "total": ["city", "period"]}
-    expected = {
-        (scope, *key): urls
-        for scope, columns in widened.items()
-        for key, urls in rows.assign(**dict.fromkeys(columns, "all")).groupby(["city", "period"]).url
-    }
+    expected = {}
+    for scope, columns in widened.items():
+        groups = rows.assign(**dict.fromkeys(columns, "all")).groupby(["city", "period"])
+        expected |= {(scope, *key): urls for key, urls in groups.url}
     found = offers.approx_distinct_offers(spark, folder).collect()
     assert sorted(row[:3] for row in found) == sorted(expected)
     for row in found:
