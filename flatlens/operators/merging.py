@@ -33,7 +33,7 @@ def distinct_deliveries(scraped: DataFrame) -> DataFrame:
 
 def _by_url(rows: DataFrame, *also: str) -> GroupedData:
     """Spark sorts by a key's first eight bytes, which all URLs share, so a hash goes in front."""
-    return rows.groupBy(F.xxhash64("url").alias("_url_hash"), "url", *also)
+    return rows.groupBy(F.hash("url").alias("_url_hash"), "url", *also)
 
 
 def dedup_by_url(

@@ -73,18 +73,18 @@ class Forest:
 
         @F.arrow_udf("array<double>")
         def tree_sums(*columns: pa.Array) -> pa.Array:
-            index, lists = LeafIndex(*shared.value), columns[-1]
-            lengths = np.diff(lists.offsets)
+            index = LeafIndex(*shared.value)
+            lengths = next(np.diff(x.offsets) for x in columns if pa.types.is_list(x.type))
             features = [
                 np.asarray(x.flatten()) if pa.types.is_list(x.type) else np.repeat(x, lengths)
-                for x in columns[:-1]
+                for x in columns
             ]
-            prices = np.expm1(index.outputs(index.cells(features)))
-            return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), prices)
+            sums = index.outputs(index.cells(features))
+            return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), sums)
 
         codes = {name: places[name] for name in ("city_enc", "neighborhood_enc")}
         inputs = dict(zip(FEATURES, feature_columns(**replaced))) | codes
-        return tree_sums(*inputs.values(), codes["city_enc"])
+        return F.transform(tree_sums(*inputs.values()), lambda output: F.expm1(output))
 
 
 @dataclass(frozen=True)

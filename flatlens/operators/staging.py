@@ -76,11 +76,10 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions), *keys)
 
 
-def fill_cores(table: DataFrame, *keys: str) -> DataFrame:
-    """``spread`` a freshly read or staged table if it has too few splits to keep the cores busy."""
-    if table.rdd.getNumPartitions() * 2 > table.sparkSession.sparkContext.defaultParallelism:
-        return table
-    return spread(table, *keys)
+def fill_cores(table: DataFrame) -> DataFrame:
+    """Deal out a freshly read or staged table if it has too few splits to keep the cores busy."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table if table.rdd.getNumPartitions() * 2 > cores else table.repartition(cores)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -16,7 +16,7 @@ def parsed_csv_lines(spark: SparkSession, input_dir: str, csv_path: str | None)
     """The records of the CSV files at ``csv_path`` if given, otherwise of the table of lines."""
     if csv_path:
         return parse_lines(read_csv_records(spark, csv_path))
-    return parse_lines(fill_cores(read_table(spark, input_dir, "listing_csv_lines"), "line_id"))
+    return parse_lines(fill_cores(read_table(spark, input_dir, "listing_csv_lines")))
 
 
 def full_crawl_offers(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -33,5 +33,5 @@ def topup_flats(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _crawled(spark: SparkSession, input_dir: str, run_kind: str, targets: DataFrame) -> DataFrame:
     pages = read_table(spark, input_dir, "listing_pages").where(F.col("run_kind") == run_kind)
-    flats = crawled_listings(fill_cores(pages, "fetch_id"), targets)
+    flats = crawled_listings(fill_cores(pages), targets)
     return flats.select(*CRAWL_ORDER, *RECORD_COLUMNS)

@@ -60,7 +60,7 @@ def target_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _pages(spark: SparkSession, input_dir: str) -> DataFrame:
-    return fill_cores(read_table(spark, input_dir, "listing_pages"), "fetch_id")
+    return fill_cores(read_table(spark, input_dir, "listing_pages"))
 
 
 def _fetches(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Listings and pages compress so well that even a small file is worth splitting among cores.
     "spark.sql.files.openCostInBytes": "256k",
+    # Sketches for a few thousand locations fit in memory; by default Spark sorts beyond 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.functions.utc import utc_month
-from flatlens.operators.merging import NEW, dedup_by_url, topup_merge
+from flatlens.operators.merging import dedup_by_url, unknown_offers
+from flatlens.operators.staging import stage
 from flatlens.schemas import TABLES
 from flatlens.sources.output import Output
 
@@ -19,6 +20,8 @@ _LISTING = TABLES["listings"]
 
 
 class MonthlyTable:
+    """The starting rows, the additions and the ledger in one output folder."""
+
     def __init__(self, output: Output):
         self._spark = output.spark
         self._start = output["starting_listings"]
@@ -45,7 +48,7 @@ class MonthlyTable:
     def top_up(self, scraped: DataFrame) -> None:
         """Apply the unfinished months of ``scraped``, oldest first.
 
-        An unknown offer belongs to the first month that shows it, so a single merge with the stored
+        An unknown offer belongs to the first month that shows it, so a single look at the stored
         URLs finds the additions of all those months. They are then entered one by one.
         """
         finished = [entry.month_start for entry in self._entries().collect()]
@@ -57,8 +60,8 @@ class MonthlyTable:
             return
 
         stored = self.listings()
-        merged = topup_merge(stored.select("url"), pending, [month, "ingest_seq"])
-        additions = merged.where(F.col("origin") == NEW).select(*_LISTING.names, month)
+        earliest = dedup_by_url(pending.select(*_LISTING.names, month), [month, "ingest_seq"])
+        additions = unknown_offers(stage(earliest), stored)
         with self._additions.publish() as version:
             additions.write.partitionBy("month_start").parquet(version.path)
         written = self._spark.read.schema(additions.schema).parquet(version.path)

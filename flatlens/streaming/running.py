@@ -34,7 +34,7 @@ def read_stream(
         table = read_table(spark, input_dir, name)
         landing, edition = output.folder / f"{name}_increments", f"_cut_{source.modified_at()}"
         if not (landing / edition).exists():
-            rows_per_file = ceil(table.count() / increments)
+            rows_per_file = ceil(table.count() / increments / spark.sparkContext.defaultParallelism)
             table.write.option("maxRecordsPerFile", rows_per_file).parquet(landing.path, "append")
             landing.write_text(edition, "")
         source = landing

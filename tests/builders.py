@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from flatlens.operators.scoring import PriceModel
 from flatlens.schemas import FEATURES, TABLES, TREE_NODE
 
 URL = "https://listings.example/offer/"
@@ -148,6 +149,10 @@ def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), TABLES[name])
 
 
+def price_model(spark: SparkSession, trees: list, catalog: dict[str, list[str]]) -> PriceModel:
+    return PriceModel(*(table(spark, *named) for named in model_tables(trees, catalog).items()))
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write an input folder. Tables that are neither given nor there yet are empty."""
     folder.mkdir(exist_ok=True)
@@ -156,3 +161,13 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
         if name in tables or not path.exists():
             pq.write_table(arrow_table(name, tables.get(name, [])), path)
     return str(folder)
+
+
+def write_split_tables(folder: Path, n_files: int, **tables: list[dict]) -> str:
+    """Write each table as several files, so that Spark reads it in several tasks."""
+    for name, rows in tables.items():
+        (folder / f"{name}.parquet").mkdir()
+        for n in range(n_files):
+            part = arrow_table(name, rows[n::n_files])
+            pq.write_table(part, folder / f"{name}.parquet" / f"{n}.parquet")
+    return str(folder)

@@ -3,15 +3,13 @@ import math
 import pytest
 
 from flatlens.operators import budgets
-from flatlens.operators.scoring import PriceModel
 from flatlens.operators.valuation import only_valid
 from tests import builders as b
 from tests.comparing import tuples
 
 
 def fits(spark, trees, catalog, asked: list[dict]):
-    tables = b.model_tables(trees, catalog)
-    model = PriceModel(*(b.table(spark, name, rows) for name, rows in tables.items()))
+    model = b.price_model(spark, trees, catalog)
     valid = only_valid(budgets.validate_budgets(b.table(spark, "budget_requests", asked)))
     found = budgets.max_affordable_area(budgets.distinct_questions(valid), model)
     return budgets.answer_requests(valid, found)

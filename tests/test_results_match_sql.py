@@ -10,7 +10,7 @@ import pytest
 
 from flatlens.cli import COMMANDS
 from tests.awkward_tables import awkward_tables
-from tests.builders import write_tables
+from tests.builders import write_split_tables, write_tables
 from tests.comparing import assert_matches_sql, physical_plan
 
 
@@ -26,7 +26,7 @@ WITH_SQL = [name for name in COMMANDS if sql_of(name)]
 
 @pytest.fixture(scope="module")
 def awkward(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+    return write_split_tables(tmp_path_factory.mktemp("awkward"), 3, **awkward_tables())
 
 
 @pytest.fixture(scope="module")

@@ -29,11 +29,6 @@ def random_flats(spark, n: int):
     return spark.createDataFrame(rows + rows[:3], ",".join(map("{} {}".format, FEATURES, types)))
 
 
-def stored_forest(spark, trees) -> Forest:
-    rows = b.model_tables(trees, {})["model_trees"]
-    return Forest.from_table(b.table(spark, "model_trees", rows))
-
-
 def worth(trees, row: dict, known: tuple[str, ...]) -> float:
     """The expected output when only the known features are followed."""
 
@@ -63,7 +58,7 @@ def shapley_value(trees, row: dict, feature: str) -> float:
 @pytest.mark.parametrize("n_trees", [0, 5, 800])
 def test_outputs_are_those_of_walking_the_trees(spark, n_trees):
     trees = b.random_trees(seed=n_trees, n_trees=n_trees)
-    forest = stored_forest(spark, trees)
+    forest = b.price_model(spark, trees, {}).forest
     for row in random_flats(spark, 300).withColumn("output", forest.output()).collect():
         assert row.output == pytest.approx(b.walk(trees, row.asDict()), abs=1e-11)
 
@@ -89,4 +84,4 @@ def test_oversized_and_empty_models_are_refused(spark, monkeypatch):
     monkeypatch.setattr(scoring, "MAX_TREES", 3)
     for trees, complaint in [([], "trees"), (b.random_trees(1), "trees"), ([deep], "leaves")]:
         with pytest.raises(ValueError, match=complaint):
-            stored_forest(spark, trees)
+            Forest.from_table(b.price_model(spark, trees, {}).trees)
