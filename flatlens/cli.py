@@ -55,6 +55,7 @@ def run(spark: SparkSession, name: str, input_dir: str, output_dir: str, **optio
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the query or job that the arguments name."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     given = {name: value for name, value in vars(arguments).items() if value is not None}

@@ -33,10 +33,12 @@ OFFER_URL_PREFIX = "https://listings.example/offer/"
 
 
 def json_string(value: Column) -> Column:
+    """A JSON string's text; null for any other type."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
 def json_boolean(value: Column) -> Column:
+    """A JSON boolean; null for any other type, the string ``"true"`` included."""
     return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
 
 
@@ -57,10 +59,12 @@ def _position(token: Column, tokens: tuple[str, ...]) -> Column:
 
 
 def decode_rooms(token: Column) -> Column:
+    """1 to 6, where 6 means six or more."""
     return _position(token, ROOM_TOKENS)
 
 
 def decode_floor(token: Column) -> Column:
+    """0 for the ground floor up to 10, which means ten or above."""
     return _position(token, FLOOR_TOKENS) - 1
 
 
@@ -72,10 +76,12 @@ def location_at_level(item: Column, level: str) -> Column:
 
 
 def listing_url(item: Column, prefix: str = OFFER_URL_PREFIX) -> Column:
+    """The offer's address, or null if the item has no slug."""
     return F.concat(F.lit(prefix), F.nullif(json_string(item["slug"]), F.lit("")))
 
 
 def is_flat(item: Column) -> Column:
+    """Whether the item is a single flat. Never null."""
     return item["estate"].try_cast("string").eqNullSafe("FLAT")
 
 

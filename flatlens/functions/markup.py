@@ -46,6 +46,7 @@ def parse_document(text: Column) -> Column:
 
 
 def is_valid_document(document: Column) -> Column:
+    """Whether the parsed text was exactly one JSON value."""
     return F.try_variant_get(document, "$[1]", "string").eqNullSafe(_END_MARK)
 
 

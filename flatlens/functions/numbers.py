@@ -28,6 +28,7 @@ def format_decimal(value: Column) -> Column:
 
 
 def nan_to_null(value: Column) -> Column:
+    """Null for NaN, which is how pandas writes a missing number."""
     return F.when(~F.isnan(value), value)
 
 

@@ -15,6 +15,7 @@ from flatlens.operators.leaf_index import LeafIndex
 from flatlens.operators.nearest import (
     CELL_LIMIT,
     PROBE_ID,
+    Difference,
     Search,
     candidate_pairs,
     gap_to,
@@ -23,7 +24,7 @@ from flatlens.operators.nearest import (
 from flatlens.operators.ranking import first_row, ranked
 from flatlens.operators.scoring import Forest, PriceModel, feature_columns
 from flatlens.operators.staging import spread, stage
-from flatlens.operators.valuation import FORM_LIMITS, distinct_requests
+from flatlens.operators.valuation import FORM_LIMITS, SELLER, distinct_requests
 
 BUDGET_LIMITS = {"budget": (100_000, 3_000_000), "rooms": FORM_LIMITS["rooms"]}
 SEARCH_FLOOR = 2
@@ -46,6 +47,7 @@ def validate_budgets(requests: DataFrame) -> DataFrame:
 
 
 def distinct_questions(valid: DataFrame) -> DataFrame:
+    """The different budgets and room counts that valid requests ask about."""
     return valid.select("budget", "rooms").toDF(*QUESTION).distinct()
 
 
@@ -59,7 +61,7 @@ def max_affordable_area(questions: DataFrame, model: PriceModel) -> DataFrame:
     """Per question and catalog location, the area that a bisection finds affordable, priced anew.
 
     The model is not monotone in the area, so this is not a true maximum, and the rounded area may
-    cost a little more than the budget. Areas below ``MIN_AREA`` are left out.
+    cost more than the budget. Areas below ``MIN_AREA`` are left out.
     """
     per_city = questions.withColumn("city_enc", F.explode(model.one_place_per_city()["city_enc"]))
     area, price = F.col("area_m2"), F.col("estimate")
@@ -90,6 +92,7 @@ def best_fit_per_city(fits: DataFrame) -> DataFrame:
 
 
 def top_affordable_cities(best_fits: DataFrame, k: int = 8) -> DataFrame:
+    """The ``k`` rows of ``best_fit_per_city`` with the most space. Rank 1 is the headline pick."""
     return best_fits.where(F.col("rank") <= k)
 
 
@@ -149,7 +152,7 @@ def _bisect_area(forest: Forest) -> Column:
         return pa.StructArray.from_arrays([area, price], ["area_m2", "estimate"])
 
     rooms = F.col("wanted_rooms")
-    flat = feature_columns(area_m2=0, rooms=rooms, floor=SEARCH_FLOOR, is_private_owner=0)
+    flat = feature_columns(area_m2=0, rooms=rooms, floor=SEARCH_FLOOR, **SELLER)
     return bisect_area("budget", *flat)
 
 
@@ -181,5 +184,5 @@ class _AffordableFlats(Search):
         return F.col("price_hi") <= F.col("budget")
 
     @staticmethod
-    def _rank(difference, arrival: Column) -> Column:
+    def _rank(difference: Difference, arrival: Column) -> Column:
         return F.struct(difference(F.col("fit_area"), "area_m2").alias("gap"), arrival.alias("seq"))

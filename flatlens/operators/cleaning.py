@@ -44,14 +44,17 @@ def unit_price() -> Column:
 
 
 def drop_incomplete(listings: DataFrame) -> DataFrame:
+    """Drop the rows that lack a price or an area."""
     return listings.where(RULES.checks()["incomplete"])
 
 
 def filter_price_range(listings: DataFrame, rules: CleaningRules = RULES) -> DataFrame:
+    """Drop rents, placeholders and other prices outside the limits."""
     return listings.where(rules.checks()["price_range"])
 
 
 def filter_area_range(listings: DataFrame, rules: CleaningRules = RULES) -> DataFrame:
+    """Drop the rows whose area is outside the limits."""
     return listings.where(rules.checks()["area_range"])
 
 
@@ -66,6 +69,7 @@ def fill_neighborhood(listings: DataFrame) -> DataFrame:
 
 
 def coerce_owner_flag(listings: DataFrame, unknown_is_private: bool = True) -> DataFrame:
+    """Give the rows with an unknown seller a flag, since the model takes no null there."""
     flag = F.coalesce("is_private_owner", F.lit(unknown_is_private))
     return listings.withColumn("is_private_owner", flag)
 

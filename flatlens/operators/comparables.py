@@ -9,12 +9,14 @@ from flatlens.operators.joins import join_lookup
 from flatlens.operators.nearest import (
     CELL_LIMIT,
     PROBE_ID,
+    Difference,
     Search,
     candidate_pairs,
     gap_to,
     reach_of,
 )
 from flatlens.operators.ranking import first_rows
+from flatlens.operators.staging import stage
 
 # How much a relative difference in each column adds to the distance.
 WEIGHTS = {"area_m2": 0.5, "rooms": 0.3, "price": 0.2}
@@ -37,13 +39,14 @@ def comparable_listings(
     null distance and comes last. With a ``tolerance`` the search ends sooner, and the distance at
     any rank may exceed the true one by that much.
     """
-    flats = estimates.select(
+    asked = estimates.select(
         "request_id",
         "city",
         F.col("area_m2").alias("wanted_area_m2"),
         F.col("rooms").cast("long").alias("wanted_rooms"),
         F.col("estimate").alias("wanted_price"),
     )
+    flats = stage(asked).rows.where(F.col("wanted_price") > 0)
     flat = flats.columns[1:]
     pairs = candidate_pairs(
         flats.select(flat).distinct(),
@@ -63,7 +66,7 @@ def comparable_listings(
     return answered.select("request_id", "rank", "ingest_seq", "distance", *_SHOWN)
 
 
-def _distance(difference) -> Column:
+def _distance(difference: Difference) -> Column:
     area, rooms, price = (
         weight * difference(F.col(f"wanted_{name}"), name) / F.col(f"wanted_{name}")
         for name, weight in WEIGHTS.items()
@@ -94,5 +97,5 @@ class _SimilarFlats(Search):
         return self.worst_case() <= self._bound(gap_to) + self.tolerance
 
     @staticmethod
-    def _bound(difference) -> Column:
+    def _bound(difference: Difference) -> Column:
         return F.when(F.col("rooms_lo").isNull(), float("inf")).otherwise(_distance(difference))

@@ -87,6 +87,7 @@ def nest_catalog(places: DataFrame) -> DataFrame:
 
 
 def flatten_catalog(catalog: DataFrame) -> DataFrame:
+    """A bundle's catalog as one row per city and neighborhood, with its ``list_pos``."""
     return catalog.select("city", F.posexplode("neighborhoods").alias("list_pos", "neighborhood"))
 
 

@@ -1,4 +1,4 @@
-"""The arithmetic that tasks apply to batches of flats: tree outputs and their Shapley values.
+"""A tree model arranged so that a task can score a whole batch of flats with array operations.
 
 The model's thresholds cut every feature into bins. For each bin and tree, one 64-bit word tells
 which leaves a flat in that bin can reach. The words of a flat's six bins have exactly one bit in
@@ -6,7 +6,7 @@ common, its leaf, so no tree is walked (after Lucchese et al., QuickScorer, 2015
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from math import comb, prod
+from math import prod
 from typing import NamedTuple
 
 import numpy as np
@@ -21,14 +21,18 @@ _BLOCK = 2**15
 
 
 class LeafIndex(NamedTuple):
+    """The leaves of all trees. Leaf ``n`` of tree ``t`` has the number ``t * MAX_LEAVES + n``."""
+
+    # Per feature: its distinct thresholds in ascending order, and a [bin, tree] array of leaf sets.
     thresholds: list[np.ndarray]
-    """Per feature, its distinct thresholds in ascending order."""
     reachable: list[np.ndarray]
-    """Per feature, a [bin, tree] array of leaf sets."""
+    # Per leaf: its output, or 0 if its tree has no such leaf.
     values: np.ndarray
-    """[tree, leaf] outputs, 0 where a tree has fewer leaves."""
+    # Per [feature, leaf]: the half-open range of bins that leads to the leaf, and the share of the
+    # training rows that follow its path's splits on the feature.
+    first_bin: np.ndarray
+    end_bin: np.ndarray
     shares: np.ndarray
-    """[tree, leaf, feature] shares of the training rows that follow the path's splits on it."""
 
     @property
     def shape(self) -> tuple[int, ...]:
@@ -49,11 +53,11 @@ class LeafIndex(NamedTuple):
         return lambda values: self.thresholds[0].searchsorted(values, "right") * stride + rest
 
     def leaves(self, cells: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        """Yield blocks of rows, each with its [row, tree] positions in the flattened ``values``."""
-        trees = len(self.values)
-        first_leaf = np.arange(trees) * MAX_LEAVES
+        """Yield blocks of rows, each with the [row, tree] numbers of the leaves reached."""
+        first_leaf = np.arange(0, len(self.values), MAX_LEAVES)
         bins = np.unravel_index(cells, self.shape)
-        for block in _blocks(len(cells), trees):
+        step = _BLOCK // len(first_leaf) + 1
+        for block in (slice(start, start + step) for start in range(0, len(cells), step)):
             leaf_bit = self.reachable[0][bins[0][block]]
             for sets, feature_bins in zip(self.reachable[1:], bins[1:]):
                 leaf_bit &= sets[feature_bins[block]]
@@ -69,32 +73,7 @@ class LeafIndex(NamedTuple):
 
     def base_value(self) -> float:
         """The output when no feature is known: the leaves' mean, weighted by training rows."""
-        return float((self.values * self.shares.prod(axis=2)).sum())
-
-    def shapley_values(self, cells: np.ndarray) -> np.ndarray:
-        """[row, feature] path-dependent Shapley values (Lundberg et al., Tree SHAP, 2018).
-
-        What a leaf contributes depends only on which features of the row agree with its path, so
-        it is tabulated for every such pattern and then looked up (Yang, Fast TreeSHAP, 2021).
-        """
-        n_features = len(self.thresholds)
-        known, weights = _coalitions(n_features)
-        bins = np.unravel_index(cells, self.shape)
-        result = np.zeros((len(cells), n_features))
-        for tree, values in enumerate(self.values):
-            leaves = np.flatnonzero(values)
-            unknown_share = np.where(known, 1.0, self.shares[tree, leaves, None]).prod(axis=2)
-            table = ((values[leaves, None] * unknown_share) @ weights).reshape(-1, n_features)
-            table *= (self.shares[tree, leaves] < 1).repeat(len(known), axis=0)
-            agrees = [
-                (sets[:, tree, None] >> leaves.astype(np.uint64) & 1).astype(np.uint8) << feature
-                for feature, sets in enumerate(self.reachable)
-            ]
-            first_pattern = np.arange(len(leaves))[:, None] * len(known)
-            for block in _blocks(len(cells), len(leaves)):
-                patterns = sum(flags[b[block]] for flags, b in zip(agrees, bins))
-                result[block] += table.take(first_pattern + patterns.T, axis=0).sum(axis=0)
-        return result
+        return float((self.values * self.shares.prod(axis=0)).sum())
 
 
 def index_trees(trees: pa.ListArray, features: Sequence[str]) -> LeafIndex:
@@ -109,20 +88,25 @@ def index_trees(trees: pa.ListArray, features: Sequence[str]) -> LeafIndex:
     n_bins = [len(cuts) + 1 for cuts in thresholds]
     if 8 * sum(n_bins) * len(trees) > MAX_INDEX_BYTES or prod(n_bins) >= 2**63:
         raise ValueError("The model has too many distinct thresholds to be broadcast")
+    first_bin = np.array([cuts.searchsorted(lo, "right") for cuts, lo in zip(thresholds, lower.T)])
+    end_bin = np.array([cuts.searchsorted(hi) + 1 for cuts, hi in zip(thresholds, upper.T)])
+    end_bin = np.maximum(first_bin, end_bin)
     reachable = []
-    for cuts, lo, hi in zip(thresholds, lower.T, upper.T):
+    for size, *edges in zip(n_bins, first_bin, end_bin):
         # A leaf's bit is switched on at its first bin and off again after its last.
-        first = cuts.searchsorted(lo, "right")
-        switches = np.zeros((len(cuts) + 2, len(trees)), np.uint64)
-        for edge in (first, np.maximum(first, cuts.searchsorted(hi) + 1)):
+        switches = np.zeros((size + 1, len(trees)), np.uint64)
+        for edge in edges:
             np.bitwise_xor.at(switches, (edge, tree_no), 1 << leaf_no.astype(np.uint64))
         reachable.append(np.bitwise_xor.accumulate(switches)[:-1])
 
-    values = np.zeros((len(trees), MAX_LEAVES))
-    values[tree_no, leaf_no] = np.asarray(trees.flatten().field("leaf_value"))[node]
-    shares = np.ones((len(trees), MAX_LEAVES, len(features)))
-    shares[tree_no, leaf_no] = share
-    return LeafIndex(thresholds, reachable, values, shares)
+    def by_leaf_number(found: np.ndarray) -> np.ndarray:
+        padded = np.zeros((*found.shape[:-1], len(trees) * MAX_LEAVES), found.dtype)
+        padded[..., tree_no * MAX_LEAVES + leaf_no] = found
+        return padded
+
+    values = np.asarray(trees.flatten().field("leaf_value"))[node]
+    per_leaf = (values, first_bin.astype(np.int32), end_bin.astype(np.int32), share.T)
+    return LeafIndex(thresholds, reachable, *map(by_leaf_number, per_leaf))
 
 
 def _leaf_paths(trees: pa.ListArray, features: Sequence[str]) -> list[np.ndarray]:
@@ -150,21 +134,3 @@ def _leaf_paths(trees: pa.ListArray, features: Sequence[str]) -> list[np.ndarray
         level = np.append(left[parent], right[parent])
     leaves = np.flatnonzero(~is_split)
     return [leaves, lower[leaves], upper[leaves], share[leaves]]
-
-
-def _blocks(n_rows: int, width: int) -> list[slice]:
-    step = max(1, _BLOCK // max(1, width))
-    return [slice(start, start + step) for start in range(0, n_rows, step)]
-
-
-def _coalitions(n_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which features each coalition knows, and its weight for each pattern and feature.
-
-    A coalition reaches a leaf only if all the features that it knows agree with the leaf's path.
-    """
-    subsets = np.arange(2**n_features)
-    known = (subsets[:, None] >> np.arange(n_features) & 1).astype(bool)
-    by_others = np.array([1 / (n_features * comb(n_features - 1, k)) for k in range(n_features)])
-    weight = np.where(known, 1, -1) * by_others[known.sum(axis=1, keepdims=True) - known]
-    reaches = subsets[:, None] & ~subsets == 0
-    return known, (reaches[:, :, None] * weight[:, None, :]).reshape(len(subsets), -1)

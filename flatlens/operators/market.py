@@ -42,6 +42,7 @@ def dataset_summary(serving: DataFrame) -> DataFrame:
 
 
 def city_median_unit_price(clean: DataFrame) -> DataFrame:
+    """Each city's median unit price, as ``city_median``."""
     return exact_median(clean, ["city"], UNIT_PRICE, "city_median").drop("n")
 
 

@@ -9,6 +9,7 @@ The depth grows with the logarithm of the table size, and every step is an equi-
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,9 +19,13 @@ from flatlens.operators.joins import lookup, salted_join
 from flatlens.operators.ranking import first_rows
 from flatlens.operators.staging import Staged, spread, stage
 
+# A cell with more listings than this is crowded, and is split further.
 CELL_LIMIT = 512
 PROBE_ID = "probe_id"
 
+# How far a probe's value lies from the named column of a listing or of a cell.
+Difference = Callable[[Column, str], Column]
+
 _CELL = ["city", "_rooms_cell", "_area_cell", "_price_cell"]
 _EXTENTS = ("rooms", "area_m2", "price", "ingest_seq")
 

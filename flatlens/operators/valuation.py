@@ -49,10 +49,12 @@ def validate_requests(requests: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def only_valid(checked: DataFrame) -> DataFrame:
+    """The validated requests that can be answered."""
     return checked.where(F.col("status") == "ok")
 
 
 def only_invalid(checked: DataFrame) -> DataFrame:
+    """The validated requests that must be set aside."""
     return checked.where(F.col("status") != "ok")
 
 

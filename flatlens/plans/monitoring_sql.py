@@ -29,6 +29,7 @@ SELECT paths.*, leaf_value, exact_value FROM paths JOIN nodes USING (tree_id, po
 
 
 def coded(rows: str) -> str:
+    """A query's rows with the stored codes of their city and neighborhood, null if unknown."""
     return f"""
     SELECT r.*, c.code AS city_enc, n.code AS neighborhood_enc
     FROM ({rows}) r

@@ -72,6 +72,7 @@ RECORD = """city, price, price_per_m2, area_m2, rooms, floor, neighborhood, sub_
 
 
 def accepted_pages_where(condition: str) -> str:
+    """The accepted pages among the fetches and targets that meet the condition."""
     return f"""
     WITH standing AS (
         SELECT * FROM ({FETCHES}) JOIN crawl_targets USING (slug)
@@ -87,6 +88,7 @@ def accepted_pages_where(condition: str) -> str:
 
 
 def crawled_where(condition: str) -> str:
+    """The flats on the pages of ``accepted_pages_where``."""
     return f"""
     SELECT flats.* EXCLUDE (item), city, target_ord
     FROM ({FLATS}) flats JOIN ({accepted_pages_where(condition)}) USING (fetch_id)

@@ -5,6 +5,7 @@ IS_CLEAN = """price BETWEEN 50000 AND 5000000 AND area_m2 BETWEEN 15 AND 250
 
 
 def clean_rows_of(source: str) -> str:
+    """A table's clean rows, each with a neighborhood and its unit price recomputed."""
     return f"""
     SELECT * REPLACE (price / area_m2 AS price_per_m2, coalesce(neighborhood, city) AS neighborhood)
     FROM {source} WHERE {IS_CLEAN}
@@ -12,6 +13,7 @@ def clean_rows_of(source: str) -> str:
 
 
 def filled_rows_of(source: str) -> str:
+    """A table's clean rows with rooms, floor and seller flag filled as for the model."""
     return f"""
     SELECT * REPLACE (
         coalesce(rooms, median(rooms) OVER (PARTITION BY city)) AS rooms,

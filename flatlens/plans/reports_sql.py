@@ -14,6 +14,7 @@ from flatlens.plans.preparation_sql import (
 
 
 def displayed(amount: str) -> str:
+    """An amount as text, truncated and with its digits grouped."""
     return f"replace(format('{{:,}}', trunc({amount})::BIGINT), ',', chr(8239))"
 
 

@@ -64,6 +64,7 @@ def load_model_bundle(source: Versioned) -> PriceModel:
 
 
 def load_feature_ranges(source: Versioned) -> DataFrame:
+    """The current bundle's feature order and training ranges; the ranges are null if unknown."""
     return _read_piece(source.current(), "features")
 
 

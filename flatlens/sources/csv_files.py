@@ -61,6 +61,7 @@ def write_combined_csv(listings: DataFrame, target: Versioned, tag: str | None =
 
 
 def read_combined_csv(source: Versioned) -> DataFrame:
+    """The listings of a combined CSV output. Empty fields come back as null."""
     version = source.current()
     return _read_back(version, [version], TEXT_RECORD)
 

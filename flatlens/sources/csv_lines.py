@@ -54,6 +54,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
+    """The records of the sound lines, with their ``line_id``."""
     return parsed.where(F.col("reason").isNull()).select("line_id", *RECORD_COLUMNS)
 
 
@@ -64,6 +65,7 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 
 def lines_per_file(parsed: DataFrame) -> DataFrame:
+    """How many lines of each file were accepted and rejected."""
     return parsed.groupBy("file_name").agg(
         F.count_if(F.col("reason").isNull()).alias("accepted"), F.count("reason").alias("rejected")
     )

@@ -7,6 +7,7 @@ from flatlens.sources.versions import Folder, current_or_itself
 
 
 def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a table's files are. ``NAME.parquet`` goes before a job's output of that name."""
     plain, output = Folder(spark, folder) / f"{name}.parquet", Folder(spark, folder) / name
     return (plain if plain.exists() or not output.exists() else current_or_itself(output)).path
 

@@ -64,6 +64,8 @@ class Folder:
 
 @dataclass(frozen=True)
 class Version:
+    """One attempt to write an output, finished or not."""
+
     number: int
     tag: str | None
     folder: Folder
