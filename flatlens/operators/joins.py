@@ -47,7 +47,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id:
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner or left equi-join in which null keys match each other."""
+    """An inner, left, semi or anti join in which null keys match each other."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -119,9 +119,10 @@ def _with_cell(listings: DataFrame, search: Search, depth: int) -> DataFrame:
 
 def _within(listings: DataFrame, frontier: Staged) -> DataFrame:
     """Drop the listings of cells that no probe keeps, if that takes no more than a broadcast."""
-    if not frontier.is_small:
+    kept = frontier if frontier.is_small else stage(frontier.rows.select(_CELL).distinct())
+    if not kept.is_small:
         return listings
-    return listings.join(frontier.for_join.select(_CELL), _CELL, "left_semi")
+    return listings.join(kept.for_join.select(_CELL), _CELL, "left_semi")
 
 
 def _summary() -> list[Column]:

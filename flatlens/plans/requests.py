@@ -138,7 +138,7 @@ def comparable_listings(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def approx_comparable_listings(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find six nearly nearest listings per request, with a search that stops at a fixed depth."""
+    """Find six nearly nearest listings per request, with a search that ends sooner."""
     valid = valuation.only_valid(_estimates(spark, input_dir))
     found = comparables.comparable_listings(
         valid, clean_for_serving(spark, input_dir), tolerance=APPROXIMATE_DISTANCE_TOLERANCE

@@ -2,23 +2,24 @@
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column expression slows planning severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # One city or URL can hold a third of a table, so splitting it is worth an extra shuffle.
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Listings and pages compress so well that even a small file is worth splitting among cores.
     "spark.sql.files.openCostInBytes": "256k",
     # Sketches for a few thousand locations fit in memory; by default Spark sorts beyond 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.checkpoint.compress": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression slows planning severalfold.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -26,5 +27,16 @@ def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start a session with the library's settings; entries of ``settings`` take precedence."""
-    builder = SparkSession.builder.appName("flatlens").config(map=SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("flatlens").config(map=STARTUP_SETTINGS)
+    builder = builder.config(map=settings or {})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_if_unset(spark, SQL_DEFAULTS)
+    return spark
+
+
+def set_if_unset(spark: SparkSession, defaults: dict[str, str]) -> list[str]:
+    """Apply the settings that neither the cluster nor the user has chosen, and name them."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flatlens.operators.joins import join_null_safe
 from flatlens.operators.ranking import first_row
 from flatlens.sources.versions import Version, Versioned
 
@@ -33,32 +34,34 @@ class KeyedTable:
         """
         if "removed" not in changes.columns:
             changes = changes.withColumn("removed", F.lit(False))
-        rows = changes.select(*self.schema.names, "removed", self._stamp(increment))
-        tag = f"increment-{increment}"
-        if len(self._live_versions()) >= self.compact_every:
-            rows, tag = self._newest(self._history().unionByName(rows)), tag + _WHOLE
+        stamp = F.lit(increment).cast("long").alias("increment")
+        rows, tag = changes.select(*self.schema.names, "removed", stamp), f"increment-{increment}"
+        whole, recent = self._live_versions()
+        if len(whole + recent) >= self.compact_every:
+            rows = self._merge(self._read(whole), self._read(recent).unionByName(rows))
+            tag += _WHOLE
         with self.versions.publish(tag) as version:
             rows.write.parquet(version.path)
 
     def read(self) -> DataFrame:
-        return self._newest(self._history()).select(self.schema.names)
+        """The table as of its last complete increment."""
+        return self._merge(*map(self._read, self._live_versions()))
 
-    def _live_versions(self) -> list[Version]:
-        live = []
+    def _live_versions(self) -> tuple[list[Version], list[Version]]:
+        """The last version that holds the whole table, if there is one, and those after it."""
+        recent = []
         for version in self.versions.newest_first():
-            live.append(version)
             if version.tag.endswith(_WHOLE):
-                break
-        return live
+                return [version], recent
+            recent.append(version)
+        return [], recent
 
-    def _history(self) -> DataFrame:
+    def _read(self, versions: list[Version]) -> DataFrame:
         stored = StructType(list(self.schema)).add("removed", "boolean").add("increment", "long")
-        paths = [version.folder.path for version in self._live_versions()]
-        return self.versions.folder.spark.read.schema(stored).parquet(*paths)
+        reader = self.versions.folder.spark.read.schema(stored)
+        return reader.parquet(*(version.folder.path for version in versions))
 
-    def _newest(self, history: DataFrame) -> DataFrame:
-        return first_row(history, self.keys, [F.desc("increment")]).where(~F.col("removed"))
-
-    @staticmethod
-    def _stamp(increment: int):
-        return F.lit(increment).cast("long").alias("increment")
+    def _merge(self, whole: DataFrame, changes: DataFrame) -> DataFrame:
+        unchanged = join_null_safe(whole, changes.select(*self.keys), self.keys, "left_anti")
+        newest = first_row(changes, self.keys, [F.desc("increment")]).where(~F.col("removed"))
+        return unchanged.unionByName(newest).select(self.schema.names)

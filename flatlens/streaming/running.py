@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from flatlens.schemas import TABLES
+from flatlens.session import set_if_unset
 from flatlens.sources.output import Output
 from flatlens.sources.tables import read_table, table_path
 from flatlens.sources.versions import Folder
@@ -45,12 +46,10 @@ def read_stream(
 
 def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: Folder) -> None:
     """Process everything that has arrived since ``checkpoint`` was last advanced, then stop."""
-    defaults = {key: STATE_SETTINGS[key] for key in STATE_SETTINGS if not spark.conf.get(key, None)}
-    for key, value in defaults.items():
-        spark.conf.set(key, value)
+    borrowed = set_if_unset(spark, STATE_SETTINGS)
     try:
         query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint.path)
     finally:
-        for key in defaults:
+        for key in borrowed:
             spark.conf.unset(key)
     query.awaitTermination()
