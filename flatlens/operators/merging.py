@@ -91,7 +91,8 @@ def unknown_offers(candidates: Staged, stored: DataFrame) -> DataFrame:
     known = stored.select("url")
     if candidates.is_small:
         known = join_null_safe(known, candidates.for_join.select("url"), ["url"], "left_semi")
-    return join_null_safe(candidates.rows, known.distinct(), ["url"], "left_anti")
+    merged = dedup_by_url(with_origin(known, candidates.rows), ["origin"])
+    return merged.where(F.col("origin") == NEW).select(candidates.rows.columns)
 
 
 def start_upserts(listings: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 The table is its starting rows plus one folder of additions per month. Additions count only once the
 ledger names them, so a month is applied wholly or not at all, and stored rows are never rewritten.
+Only ledger entries, one per month, are ever collected.
 """
 
 import json

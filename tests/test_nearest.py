@@ -13,6 +13,7 @@ from tests import builders as b
 from tests.comparing import tuples
 
 REQUEST = "request_id long, city string, area_m2 double, rooms int, estimate double"
+FIT = "budget long, wanted_rooms int, city string, area_m2 double"
 
 
 def crowded_market() -> list[dict]:
@@ -126,8 +127,18 @@ def test_the_closest_affordable_listing_is_the_closest_of_all(spark, cell_limit)
         ]
         return min(options)[1] if options else None
 
-    schema = "budget long, wanted_rooms int, city string, area_m2 double"
-    asked = spark.createDataFrame(list(fits), schema)
+    asked = spark.createDataFrame(list(fits), FIT)
     found = budgets.closest_affordable_listing(asked, b.table(spark, "listings", rows), cell_limit)
     expected = [(*fit, closest(*fit)) for fit in sorted(fits)]
     assert tuples(found, *asked.columns, "listing.ingest_seq") == expected
+
+
+def test_searches_end_even_if_listings_differ_only_in_the_last_bit(spark):
+    rows = [b.listing(-n, area_m2=50 + n % 4 * 2.0**-47, price=500_000 + n % 3) for n in range(120)]
+    request = (1, "Aster", 50.0, 2, 500_000.4)
+    expected = list(distances(request, rows).items())[:6]
+    assert search(spark, rows, [request], cell_limit=6) == {1: expected}
+
+    asked = spark.createDataFrame([(500_001, 2, "Aster", 50.0)], FIT)
+    found = budgets.closest_affordable_listing(asked, b.table(spark, "listings", rows), 2)
+    assert tuples(found, "listing.ingest_seq") == [(-112,)]
