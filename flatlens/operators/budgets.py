@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.functions.once import fields_once
+from flatlens.operators.block_search import BoxDistance
 from flatlens.operators.joins import join_lookup
 from flatlens.operators.leaf_index import LeafIndex
 from flatlens.operators.nearest import (
@@ -160,6 +161,17 @@ class _AffordableFlats(Search):
     """Listings rank by their difference in area, then by arrival."""
 
     k = 1
+    wanted = ("wanted_rooms", "fit_area", "budget")
+    weighs_price = False
+
+    def box_distance(self) -> BoxDistance:
+        def area_gap(wanted: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+            rooms, area, budget = wanted
+            (_, smallest, cheapest), (most_rooms, largest, _) = lo, hi
+            gap = np.maximum(smallest - area, area - largest).clip(0)
+            return np.where((most_rooms >= rooms) & (cheapest <= budget), gap, np.inf)
+
+        return area_gap
 
     def steps(self, depth: int) -> tuple[float, float]:
         # Prices only need telling apart once a crowded cell is down to a single area.

@@ -2,9 +2,11 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatlens.operators.block_search import BoxDistance
 from flatlens.operators.joins import join_lookup
 from flatlens.operators.nearest import (
     CELL_LIMIT,
@@ -36,8 +38,8 @@ def comparable_listings(
     """For each priced request, the ``k`` listings of its city nearest in area, rooms and price.
 
     Differences are relative to the request and its estimate. A listing without a room count has a
-    null distance and comes last. With a ``tolerance`` the search ends sooner, and the distance at
-    any rank may exceed the true one by that much.
+    null distance and comes last. With a ``tolerance`` the search for very many requests ends
+    sooner, and the distance at any rank may exceed the true one by that much.
     """
     asked = estimates.select(
         "request_id",
@@ -79,6 +81,22 @@ class _SimilarFlats(Search):
     k: int
     tolerance: float
 
+    wanted = ("wanted_rooms", "wanted_area_m2", "wanted_price")
+    weighs_price = True
+
+    def box_distance(self) -> BoxDistance:
+        weights = [WEIGHTS[name.removeprefix("wanted_")] for name in self.wanted]
+
+        def rounded_distance(wanted: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+            rooms, area, price = (
+                weight * np.maximum(least - value, value - most).clip(0) / value
+                for weight, value, least, most in zip(weights, wanted, lo, hi)
+            )
+            # Without a room count the sum is NaN. Such a listing qualifies, but comes last.
+            return np.fmin(np.floor((area + rooms + price) * 1e9 + 0.5), np.finfo(float).max)
+
+        return rounded_distance
+
     def steps(self, depth: int) -> tuple[float, float]:
         # For a typical flat, one square metre and 2^15 in price add about the same distance.
         area_step = 16 / 8**depth

@@ -1,24 +1,40 @@
-"""A nearest-neighbour join for two large tables, by branch and bound over nested grids.
+"""An exact nearest-neighbour join that never compares every probe with every listing of its city.
 
-Comparing every probe with every listing of its city would be quadratic. Instead listings are
-summarised per grid cell, as a count and a bounding box. A probe keeps only the cells that may
-still hold one of its nearest listings, and those are replaced by their finer sub-cells until all
-are small. Only then do probes meet single listings, a few cells' worth each.
+Few probes are broadcast. The listings are then scanned once and not shuffled: each task passes on
+only its own nearest ones.
 
-The depth grows with the logarithm of the table size, and every step is an equi-join.
+Many probes are handled by branch and bound over nested grids. Listings are summarised per grid
+cell, as a count and a bounding box. A probe keeps only the cells that may still hold one of its
+nearest listings, and those are replaced by their finer sub-cells until all are small. Only then do
+probes meet single listings, a few cells' worth each. The depth grows with the logarithm of the
+table size, and every step is an equi-join.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from flatlens.operators import block_search
+from flatlens.operators.block_search import BoxDistance, nearest_rows
 from flatlens.operators.joins import lookup, salted_join
 from flatlens.operators.ranking import first_rows
 from flatlens.operators.staging import Staged, spread, stage
 
+# The module travels with the tasks that use it, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(block_search)
+
+# Every task searches for every broadcast probe. Beyond this number the grids cost less.
+MAX_BROADCAST_PROBES = 100_000
+# Listings that a task holds in memory at a time while it searches for broadcast probes.
+CHUNK_BYTES = 64 * 2**20
 # A cell with more listings than this is crowded, and is split further.
 CELL_LIMIT = 512
 PROBE_ID = "probe_id"
@@ -38,6 +54,13 @@ class Search(ABC):
     """
 
     k: int
+    # The probe's numeric columns, and whether a difference in price adds to the distance.
+    wanted: tuple[str, ...]
+    weighs_price: bool
+
+    @abstractmethod
+    def box_distance(self) -> BoxDistance:
+        """What listings rank by, over arrays of the ``wanted`` columns and of bounding boxes."""
 
     @abstractmethod
     def steps(self, depth: int) -> tuple[float, float]:
@@ -68,8 +91,56 @@ def candidate_pairs(
     Probes should be distinct, and must share no column but ``city`` with the listings. Each gets a
     ``PROBE_ID`` by which its pairs can be ranked.
     """
-    limit = max(cell_limit, search.k)
-    frontier = stage(probes.withColumn(PROBE_ID, F.monotonically_increasing_id()))
+    numbered = stage(probes.withColumn(PROBE_ID, F.monotonically_increasing_id()))
+    if numbered.is_small and numbered.count <= MAX_BROADCAST_PROBES:
+        return _pairs_by_scan(numbered.rows, listings, search)
+    return _pairs_by_grids(numbered, listings, search, max(cell_limit, search.k))
+
+
+def gap_to(value: Column, extent: str) -> Column:
+    """The least distance between a probe's value and a cell's extent in one column."""
+    return F.greatest(F.col(f"{extent}_lo") - value, value - F.col(f"{extent}_hi"), F.lit(0))
+
+
+def reach_of(value: Column, extent: str) -> Column:
+    """The greatest distance between a probe's value and a cell's extent in one column."""
+    return F.greatest(F.col(f"{extent}_hi") - value, value - F.col(f"{extent}_lo"))
+
+
+def _pairs_by_scan(probes: DataFrame, listings: DataFrame, search: Search) -> DataFrame:
+    shared = probes.sparkSession.sparkContext.broadcast(probes.toArrow())
+    schema = StructType([*probes.schema, *listings.drop("city").schema]).toNullable()
+    wanted, names, chunk_bytes = search.wanted, schema.names, CHUNK_BYTES
+    rule = search.k, search.box_distance(), search.weighs_price
+
+    def numbers(table: pa.Table, columns: tuple[str, ...]) -> np.ndarray:
+        return np.array([table[name].to_numpy() for name in columns], float)
+
+    def pairs_in(chunk: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked, held = shared.value, pa.Table.from_batches(chunk).sort_by("ingest_seq")
+        cities = asked["city"].unique()
+        asked_in, held_in = (pc.index_in(t["city"], cities).to_numpy() for t in (asked, held))
+        values, points = numbers(asked, wanted), numbers(held, ("rooms", "area_m2", "price"))
+        for city in np.intersect1d(asked_in, held_in):
+            askers, offers = np.flatnonzero(asked_in == city), np.flatnonzero(held_in == city)
+            probe, point = nearest_rows(values[:, askers], points[:, offers], *rule)
+            left, right = asked.take(askers[probe]), held.drop_columns("city").take(offers[point])
+            yield from pa.table(left.columns + right.columns, names).to_batches()
+
+    def search_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(held.nbytes for held in chunk) >= chunk_bytes:
+                yield from pairs_in(chunk)
+                chunk = []
+        if chunk:
+            yield from pairs_in(chunk)
+
+    return listings.mapInArrow(search_task, schema)
+
+
+def _pairs_by_grids(frontier: Staged, listings: DataFrame, search: Search, limit: int) -> DataFrame:
     probe = frontier.rows.columns
     for depth in count():
         inside = _within(_with_cell(listings, search, depth - 1), frontier) if depth else listings
@@ -96,16 +167,6 @@ def candidate_pairs(
     return close.select(*probe, *listings.drop("city").columns)
 
 
-def gap_to(value: Column, extent: str) -> Column:
-    """The least distance between a probe's value and a cell's extent in one column."""
-    return F.greatest(F.col(f"{extent}_lo") - value, value - F.col(f"{extent}_hi"), F.lit(0))
-
-
-def reach_of(value: Column, extent: str) -> Column:
-    """The greatest distance between a probe's value and a cell's extent in one column."""
-    return F.greatest(F.col(f"{extent}_hi") - value, value - F.col(f"{extent}_lo"))
-
-
 def _with_cell(listings: DataFrame, search: Search, depth: int) -> DataFrame:
     area_step, price_step = search.steps(depth)
     return listings.withColumns(

@@ -1,11 +1,13 @@
-"""The grid searches against trying every listing. A low cell limit makes them descend far."""
+"""The searches against trying every listing. A low cell limit makes the grids descend far."""
 
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
-from flatlens.operators import budgets, staging
+from flatlens.operators import budgets, comparables, nearest, staging
+from flatlens.operators.block_search import nearest_rows
 from flatlens.operators.cleaning import clean_for_serving
 from flatlens.operators.comparables import comparable_listings
 from flatlens.plans import requests
@@ -16,6 +18,20 @@ REQUEST = "request_id long, city string, area_m2 double, rooms int, estimate dou
 FIT = "budget long, wanted_rooms int, city string, area_m2 double"
 
 
+@pytest.fixture
+def use(monkeypatch, settings):
+    """A function that makes the searches take one of their ways, however few the probes."""
+
+    def choose(way: str) -> None:
+        if way == "grids":
+            monkeypatch.setattr(nearest, "MAX_BROADCAST_PROBES", 0)
+        elif way == "chunked scan":
+            monkeypatch.setattr(nearest, "CHUNK_BYTES", 5000)
+            settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "40"})
+
+    return choose
+
+
 def crowded_market() -> list[dict]:
     """A third of the rows are copies of one flat, and many others share a round area."""
     draw = random.Random(6)
@@ -70,15 +86,23 @@ def search(spark, rows, asked, **options) -> dict[int, list[tuple]]:
     return answers
 
 
-def test_ties_go_to_the_earlier_listing_and_unknown_rooms_come_last(spark):
+@pytest.mark.parametrize("way", ["scan", "grids"])
+def test_ties_go_to_the_earlier_listing_and_unknown_rooms_come_last(spark, use, way):
+    use(way)
     changes = [{}, {"area_m2": 55.0}, {"rooms": 3}, {"price": 600_000}, {"rooms": None}]
     rows = [b.listing(n, **change) for n, change in enumerate([*changes, {"area_m2": 45.0}], 1)]
     found = search(spark, rows, [(1, "Aster", 50.0, 2, 500_000.0)])
     assert found == {1: [(1, 0.0), (4, 0.04), (2, 0.05), (6, 0.05), (3, 0.15), (5, None)]}
 
 
-@pytest.mark.parametrize(("cell_limit", "broadcast_limit"), [(6, 2**25), (40, 0)])
-def test_comparables_are_the_nearest_of_all(spark, monkeypatch, cell_limit, broadcast_limit):
+@pytest.mark.parametrize(
+    ("way", "cell_limit", "broadcast_limit"),
+    [("scan", 6, 2**25), ("chunked scan", 6, 2**25), ("grids", 6, 2**25), ("grids", 40, 0)],
+)
+def test_comparables_are_the_nearest_of_all(
+    spark, monkeypatch, use, way, cell_limit, broadcast_limit
+):
+    use(way)
     monkeypatch.setattr(staging, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     rows, asked = crowded_market(), asked_flats()
     found = search(spark, rows, asked, cell_limit=cell_limit)
@@ -86,7 +110,8 @@ def test_comparables_are_the_nearest_of_all(spark, monkeypatch, cell_limit, broa
         assert found[request[0]] == list(distances(request, rows).items())[:6]
 
 
-def test_approximate_comparables_keep_their_tolerance(spark):
+def test_approximate_comparables_keep_their_tolerance(spark, use):
+    use("grids")
     rows, asked = crowded_market(), asked_flats()
     found = search(spark, rows, asked, tolerance=0.05, cell_limit=6)
     for request in asked:
@@ -105,8 +130,9 @@ def test_approximate_comparables_on_the_sample_tables(spark, medium):
     assert [row[2] for row in near] == pytest.approx([row[2] for row in exact], abs=0.01)
 
 
-@pytest.mark.parametrize("cell_limit", [2, 128])
-def test_the_closest_affordable_listing_is_the_closest_of_all(spark, cell_limit):
+@pytest.mark.parametrize(("way", "cell_limit"), [("chunked scan", 2), ("grids", 2), ("grids", 128)])
+def test_the_closest_affordable_listing_is_the_closest_of_all(spark, use, way, cell_limit):
+    use(way)
     draw, rows = random.Random(9), crowded_market()
     fits = {
         (
@@ -133,7 +159,9 @@ def test_the_closest_affordable_listing_is_the_closest_of_all(spark, cell_limit)
     assert tuples(found, *asked.columns, "listing.ingest_seq") == expected
 
 
-def test_searches_end_even_if_listings_differ_only_in_the_last_bit(spark):
+@pytest.mark.parametrize("way", ["scan", "grids"])
+def test_searches_end_even_if_listings_differ_only_in_the_last_bit(spark, use, way):
+    use(way)
     rows = [b.listing(-n, area_m2=50 + n % 4 * 2.0**-47, price=500_000 + n % 3) for n in range(120)]
     request = (1, "Aster", 50.0, 2, 500_000.4)
     expected = list(distances(request, rows).items())[:6]
@@ -142,3 +170,29 @@ def test_searches_end_even_if_listings_differ_only_in_the_last_bit(spark):
     asked = spark.createDataFrame([(500_001, 2, "Aster", 50.0)], FIT)
     found = budgets.closest_affordable_listing(asked, b.table(spark, "listings", rows), 2)
     assert tuples(found, "listing.ingest_seq") == [(-112,)]
+
+
+@pytest.mark.parametrize("n_points", [1, 5, 65, 20_000])
+@pytest.mark.parametrize("rule", [comparables._SimilarFlats(6, 0.0), budgets._AffordableFlats()])
+def test_a_task_finds_its_nearest_rows_without_trying_all(rule, n_points):
+    draw = np.random.default_rng(n_points)
+
+    def flats(n: int, rooms: list) -> np.ndarray:
+        area = draw.integers(30, 240, n) / 2
+        price = (area * draw.uniform(6, 14, n)).round() * 1000
+        varied = np.array([draw.choice(rooms, n), area, price])
+        return np.where(draw.random(n) < 1 / 3, [[2], [50], [500_000]], varied)
+
+    distance, sizes = rule.box_distance(), []
+
+    def counted(*arrays: np.ndarray) -> np.ndarray:
+        found = distance(*arrays)
+        sizes.append(found.size)
+        return found
+
+    probes, points = flats(200, [1, 2, 5]), flats(n_points, [np.nan, 1, 2, 3])
+    probe, point = nearest_rows(probes, points, rule.k, counted, rule.weighs_price)
+    for number, to_all in enumerate(distance(probes[:, :, None], points, points)):
+        first = to_all.argsort(kind="stable")[: rule.k]
+        assert sorted(point[probe == number]) == sorted(first[np.isfinite(to_all[first])])
+    assert sum(sizes) / 200 < 500 + n_points / 20
