@@ -9,6 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from flatlens.plans import (
+    audits,
     experiments,
     ingestion,
     monitoring,
@@ -29,6 +30,7 @@ MODULES = (
     ingestion,
     offers,
     preparation,
+    audits,
     reports,
     training,
     experiments,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flatlens.functions.numbers import round_down
 from flatlens.functions.utc import utc_month
 from flatlens.operators.features import assemble_features
+from flatlens.operators.quantiles import exact_quantiles
 from flatlens.operators.ranking import ranked, top_k
 from flatlens.operators.scoring import PriceModel
 from flatlens.operators.staging import stage
@@ -85,6 +86,17 @@ def residuals_by_price_band(
     )
 
 
+def error_factors(scored: DataFrame, tail: float = 0.1, min_rows: int = 10) -> DataFrame:
+    """Per city with enough rows, the factors by which asking prices stray from their predictions.
+
+    A share of ``tail`` of the prices lies below ``low`` times the prediction, and as many lie above
+    ``high`` times it.
+    """
+    ratios = stage(scored.select("city", F.try_divide("price", "predicted").alias("ratio"))).rows
+    factors = exact_quantiles(ratios, ["city"], "ratio", {"low": tail, "high": 1 - tail})
+    return factors.where(F.col("n") >= min_rows).drop("n")
+
+
 def underpriced_listings(scored: DataFrame, k: int = 20) -> DataFrame:
     """Per city, the ``k`` linked listings priced furthest below their prediction."""
     columns = ["ingest_seq", "url", "area_m2", "price", "predicted"]

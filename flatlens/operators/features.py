@@ -9,6 +9,7 @@ from flatlens.functions.numbers import random_share
 from flatlens.operators.cleaning import coerce_owner_flag, fill_neighborhood
 from flatlens.operators.joins import lookup
 from flatlens.operators.ranking import sorted_positions
+from flatlens.operators.staging import stage
 from flatlens.schemas import FEATURES
 
 LABEL_KINDS = ("city", "neighborhood")
@@ -67,6 +68,26 @@ def assemble_features(clean: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def encode_by_price_level(rows: DataFrame, train: DataFrame, prior_rows: int = 10) -> DataFrame:
+    """Add ``city_level`` and ``neighborhood_level``: 100 times the mean log unit price there.
+
+    Only ``train`` decides the levels. A neighborhood's level is drawn towards its city's as if that
+    added ``prior_rows`` listings, so a rare name cannot give its own price away.
+    """
+    level = 100 * F.log(F.col("price") / F.col("area_m2"))
+    sums = stage(
+        train.groupBy(*LABEL_KINDS).agg(F.count("*").alias("n"), F.sum(level).alias("total"))
+    )
+    cities = sums.rows.groupBy("city").agg((F.sum("total") / F.sum("n")).alias("city_level"))
+    total, n = (F.coalesce(name, F.lit(0)) for name in ("total", "n"))
+    smoothed = (total + prior_rows * F.col("city_level")) / (n + prior_rows)
+    return (
+        rows.join(lookup(cities), "city", "left")
+        .join(sums.for_join, list(LABEL_KINDS), "left")
+        .select(*rows.columns, "city_level", smoothed.alias("neighborhood_level"))
+    )
+
+
 def split_train_test(
     rows: DataFrame, key: str = "ingest_seq", test_share: float = 0.2, seed: int = SEED
 ) -> DataFrame:

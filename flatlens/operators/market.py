@@ -214,3 +214,15 @@ def monthly_price_drift(scraped: DataFrame, rules: CleaningRules = RULES) -> Dat
             "ratio_to_first": median / F.first(median).over(history),
         }
     )
+
+
+def time_on_market(lifetimes: DataFrame) -> DataFrame:
+    """Per city, the offers that were seen again: their median days listed and their price moves."""
+    first, last = F.col("first_price"), F.col("last_price")
+    seen_again = stage(
+        lifetimes.where(F.col("days_listed") > 0).select("city", "days_listed", first, last)
+    ).rows
+    moves = seen_again.groupBy("city").agg(
+        F.count_if(last < first).alias("n_cut"), F.count_if(last > first).alias("n_raised")
+    )
+    return exact_median(seen_again, ["city"], "days_listed", "median_days").join(moves, "city")

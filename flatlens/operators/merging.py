@@ -180,3 +180,28 @@ def city_label_conflicts(existing: DataFrame, scraped: DataFrame) -> DataFrame:
         .where(F.col("n_cities") > 1)
         .drop("_url_hash")
     )
+
+
+def offer_lifetimes(scraped: DataFrame) -> DataFrame:
+    """Per linked offer: when it was first and last scraped, and its first and last stated price."""
+    moment = ("scraped_at", "ingest_seq")
+    stated = F.when(F.col("price").isNotNull(), F.struct(*moment, "price"))
+    seconds = F.unix_seconds("last_seen") - F.unix_seconds("first.scraped_at")
+    return (
+        _by_url(scraped.where(F.col("url").isNotNull()))
+        .agg(
+            F.min(F.struct(*moment, "city")).alias("first"),
+            F.max("scraped_at").alias("last_seen"),
+            F.min(stated)["price"].alias("first_price"),
+            F.max(stated)["price"].alias("last_price"),
+        )
+        .select(
+            "url",
+            "first.city",
+            F.col("first.scraped_at").alias("first_seen"),
+            "last_seen",
+            (seconds / 86_400).alias("days_listed"),
+            "first_price",
+            "last_price",
+        )
+    )

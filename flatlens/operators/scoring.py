@@ -91,7 +91,7 @@ class Forest:
 class PriceModel:
     """The tables that belong to one trained model: trees, label codes and location catalog."""
 
-    trees: DataFrame
+    trees: DataFrame | None
     labels: DataFrame
     catalog: DataFrame | None = None
 

@@ -80,6 +80,12 @@ def estimate_vs_city_median(estimates: DataFrame, medians: DataFrame) -> DataFra
     )
 
 
+def with_range(estimates: DataFrame, factors: DataFrame) -> DataFrame:
+    """Add ``low`` and ``high``: the estimate times its city's error factors, or null without."""
+    ends = {end: F.col("estimate") * F.col(end) for end in ("low", "high")}
+    return estimates.join(factors, "city", "left").withColumns(ends)
+
+
 def cross_city_benchmark(valid: DataFrame, model: PriceModel) -> DataFrame:
     """Each requested flat priced in every city's first catalog neighborhood, cheapest first."""
     flats = spread(valid).withColumn("places", model.one_place_per_city())

@@ -1,4 +1,7 @@
-"""How the stored model fares on today's listings, and why it predicts what it does."""
+"""How the stored model fares on today's listings, and why it predicts what it does.
+
+The stored model is the one among the input tables, or the bundle at ``bundle_dir``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,61 +17,75 @@ from flatlens.sources.output import Output
 from flatlens.sources.tables import read_table
 
 
-def actual_vs_predicted(spark: SparkSession, input_dir: str) -> DataFrame:
+def actual_vs_predicted(
+    spark: SparkSession, input_dir: str, bundle_dir: str | None = None
+) -> DataFrame:
     """Set the stored model's prediction beside the asking price of every clean listing."""
-    return evaluation.actual_vs_predicted(_scored(spark, input_dir))
+    return evaluation.actual_vs_predicted(_scored(spark, input_dir, bundle_dir))
 
 
-def regression_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
+def regression_metrics(
+    spark: SparkSession, input_dir: str, bundle_dir: str | None = None
+) -> DataFrame:
     """Measure the stored model's mean absolute error, R² and mean percentage error."""
-    return evaluation.regression_metrics(_scored(spark, input_dir))
+    return evaluation.regression_metrics(_scored(spark, input_dir, bundle_dir))
 
 
-def error_by_city(spark: SparkSession, input_dir: str) -> DataFrame:
+def error_by_city(spark: SparkSession, input_dir: str, bundle_dir: str | None = None) -> DataFrame:
     """Show in which cities the stored model errs most, with an overall line."""
-    return evaluation.error_by_city(_scored(spark, input_dir))
+    return evaluation.error_by_city(_scored(spark, input_dir, bundle_dir))
 
 
-def residuals_by_price_band(spark: SparkSession, input_dir: str) -> DataFrame:
+def residuals_by_price_band(
+    spark: SparkSession, input_dir: str, bundle_dir: str | None = None
+) -> DataFrame:
     """Show the stored model's bias and error spread by price level."""
-    return evaluation.residuals_by_price_band(_scored(spark, input_dir))
+    return evaluation.residuals_by_price_band(_scored(spark, input_dir, bundle_dir))
 
 
-def underpriced_listings(spark: SparkSession, input_dir: str) -> DataFrame:
+def underpriced_listings(
+    spark: SparkSession, input_dir: str, bundle_dir: str | None = None
+) -> DataFrame:
     """Find each city's twenty listings whose price lies furthest below the model's."""
-    return evaluation.underpriced_listings(_scored(spark, input_dir))
+    return evaluation.underpriced_listings(_scored(spark, input_dir, bundle_dir))
 
 
-def model_drift_by_month(spark: SparkSession, input_dir: str) -> DataFrame:
+def model_drift_by_month(
+    spark: SparkSession, input_dir: str, bundle_dir: str | None = None
+) -> DataFrame:
     """Track the stored model's error and coverage by month, to tell when it needs retraining."""
     scraped = distinct_deliveries(keep_clean(read_table(spark, input_dir, "topup_listings")))
-    return evaluation.drift_by_month(scraped, read_model(spark, input_dir, with_catalog=False))
+    model = read_model(spark, input_dir, bundle_dir, without=["catalog"])
+    return evaluation.drift_by_month(scraped, model)
 
 
-def unseen_locations(spark: SparkSession, input_dir: str) -> DataFrame:
+def unseen_locations(
+    spark: SparkSession, input_dir: str, bundle_dir: str | None = None
+) -> DataFrame:
     """List the locations that the stored model cannot price, and those without listings."""
-    return features.unseen_locations(
-        clean_for_serving(spark, input_dir),
-        read_table(spark, input_dir, "model_labels"),
-        read_table(spark, input_dir, "model_catalog"),
-    )
+    model = read_model(spark, input_dir, bundle_dir, without=["trees"])
+    clean = clean_for_serving(spark, input_dir)
+    return features.unseen_locations(clean, model.labels, model.catalog)
 
 
-def shap_values(spark: SparkSession, input_dir: str) -> DataFrame:
+def shap_values(spark: SparkSession, input_dir: str, bundle_dir: str | None = None) -> DataFrame:
     """Split the prediction for every listing into exact contributions of its six features."""
-    explained = explanation.shap_values(*_features_and_forest(spark, input_dir))
+    explained = explanation.shap_values(*_features_and_forest(spark, input_dir, bundle_dir))
     return explained.select("ingest_seq", *explanation.EXPLANATION_COLUMNS)
 
 
-def shap_importance(spark: SparkSession, input_dir: str) -> DataFrame:
+def shap_importance(
+    spark: SparkSession, input_dir: str, bundle_dir: str | None = None
+) -> DataFrame:
     """Rank the stored model's features by their mean absolute contribution."""
-    cells = explanation.explain_cells(*_features_and_forest(spark, input_dir))
+    cells = explanation.explain_cells(*_features_and_forest(spark, input_dir, bundle_dir))
     return explanation.shap_importance(cells, F.col("weight"))
 
 
-def shap_points(spark: SparkSession, input_dir: str) -> DataFrame:
+def shap_points(spark: SparkSession, input_dir: str, bundle_dir: str | None = None) -> DataFrame:
     """Set each contribution beside its feature's value, to show which way it moves the price."""
-    return explanation.shap_points(explanation.shap_values(*_features_and_forest(spark, input_dir)))
+    explained = explanation.shap_values(*_features_and_forest(spark, input_dir, bundle_dir))
+    return explanation.shap_points(explained)
 
 
 def model_bundle_round_trip(
@@ -83,12 +100,14 @@ def model_bundle_round_trip(
     )
 
 
-def _scored(spark: SparkSession, input_dir: str) -> DataFrame:
-    model = read_model(spark, input_dir, with_catalog=False)
+def _scored(spark: SparkSession, input_dir: str, bundle_dir: str | None) -> DataFrame:
+    model = read_model(spark, input_dir, bundle_dir, without=["catalog"])
     return evaluation.score_listings(clean_for_serving(spark, input_dir), model)
 
 
-def _features_and_forest(spark: SparkSession, input_dir: str) -> tuple[DataFrame, Forest]:
-    model = read_model(spark, input_dir, with_catalog=False)
+def _features_and_forest(
+    spark: SparkSession, input_dir: str, bundle_dir: str | None
+) -> tuple[DataFrame, Forest]:
+    model = read_model(spark, input_dir, bundle_dir, without=["catalog"])
     clean = clean_for_serving(spark, input_dir)
     return features.assemble_features(clean, model.labels), model.forest

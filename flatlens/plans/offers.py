@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatlens.operators import merging, profiling
+from flatlens.operators import market, merging, profiling
 from flatlens.sources.monthly import MonthlyTable
 from flatlens.sources.output import Output
 from flatlens.sources.tables import read_table
@@ -70,6 +70,16 @@ def city_label_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     return merging.city_label_conflicts(*_existing_and_scraped(spark, input_dir))
 
 
+def offer_lifetimes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Follow each offer through the re-scrapes: how long it stayed, and how its price moved."""
+    return merging.offer_lifetimes(read_table(spark, input_dir, "topup_listings"))
+
+
+def time_on_market(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show per city how long offers stay listed, and how many of them cut or raise their price."""
+    return market.time_on_market(offer_lifetimes(spark, input_dir))
+
+
 def row_accounting(spark: SparkSession, input_dir: str) -> DataFrame:
     """Account for every row through deduplication, the top-up and each cleaning rule."""
     return profiling.row_accounting(*_existing_and_scraped(spark, input_dir))

@@ -97,3 +97,19 @@ SELECT *, rows_in - rows_out AS removed FROM (VALUES
     (6, 'unit_price_cap', (SELECT count(*) FROM s5), (SELECT count(*) FROM s6))
 ) stages(stage_no, stage, rows_in, rows_out)
 """
+
+OFFER_LIFETIMES = """
+SELECT url, first(city ORDER BY scraped_at, ingest_seq) AS city, min(scraped_at) AS first_seen,
+    max(scraped_at) AS last_seen,
+    (epoch_us(last_seen) // 1000000 - epoch_us(first_seen) // 1000000) / 86400 AS days_listed,
+    first(price ORDER BY scraped_at, ingest_seq) FILTER (price IS NOT NULL) AS first_price,
+    last(price ORDER BY scraped_at, ingest_seq) FILTER (price IS NOT NULL) AS last_price
+FROM topup_listings WHERE url IS NOT NULL GROUP BY url
+"""
+
+TIME_ON_MARKET = f"""
+SELECT city, count(*) AS n, median(days_listed) AS median_days,
+    count(*) FILTER (last_price < first_price) AS n_cut,
+    count(*) FILTER (last_price > first_price) AS n_raised
+FROM ({OFFER_LIFETIMES}) WHERE days_listed > 0 GROUP BY city
+"""

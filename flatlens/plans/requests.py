@@ -1,10 +1,13 @@
-"""Answering tables of valuation and budget requests with the stored model."""
+"""Answering tables of valuation and budget requests with the stored model.
+
+The stored model is the one among the input tables, or the bundle at ``bundle_dir``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlens.functions.numbers import format_amount
-from flatlens.operators import budgets, comparables, valuation
+from flatlens.operators import budgets, comparables, evaluation, valuation
 from flatlens.operators.joins import lookup
 from flatlens.operators.market import city_median_unit_price
 from flatlens.operators.staging import concurrently, stage
@@ -88,86 +91,127 @@ def budget_search(
 
 
 def validate_requests(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    bundle_dir: str | None = None,
 ) -> DataFrame:
     """Check valuation requests against the form's limits and the model's vocabularies."""
-    checked = _checked_requests(spark, input_dir, read_table(spark, input_dir, "model_labels"))
-    marked = valuation.mark_in_catalog(checked, read_table(spark, input_dir, "model_catalog"))
+    model = read_model(spark, input_dir, bundle_dir, without=["trees"])
+    checked = _checked_requests(spark, input_dir, model.labels)
+    marked = valuation.mark_in_catalog(checked, model.catalog)
     output = Output(spark, output_dir)
     stored = output.write("checked_requests", marked)
     output.write("invalid_requests", valuation.only_invalid(stored).select(checked.columns))
     return stored.select("request_id", "status", "city_enc", "neighborhood_enc", "in_catalog")
 
 
-def estimate_price(spark: SparkSession, input_dir: str) -> DataFrame:
+def estimate_price(spark: SparkSession, input_dir: str, bundle_dir: str | None = None) -> DataFrame:
     """Price every requested flat. An invalid request gets null estimates."""
-    return _estimates(spark, input_dir).select(_ESTIMATE)
+    return _estimates(spark, input_dir, bundle_dir).select(_ESTIMATE)
 
 
-def estimate_vs_city_median(spark: SparkSession, input_dir: str) -> DataFrame:
+def estimate_vs_city_median(
+    spark: SparkSession, input_dir: str, bundle_dir: str | None = None
+) -> DataFrame:
     """Tell how far each valid request's estimated unit price lies from its city's median."""
     medians = lookup(city_median_unit_price(clean_for_serving(spark, input_dir)))
-    valid = valuation.only_valid(_estimates(spark, input_dir))
+    valid = valuation.only_valid(_estimates(spark, input_dir, bundle_dir))
     compared = valuation.estimate_vs_city_median(valid, medians)
     return compared.select(*_ESTIMATE, "city_median", "delta_pct")
 
 
-def cross_city_benchmark(spark: SparkSession, input_dir: str) -> DataFrame:
+def estimate_ranges(
+    spark: SparkSession, input_dir: str, bundle_dir: str | None = None
+) -> DataFrame:
+    """Give each estimate the range that holds four in five asking prices in its city.
+
+    The range comes from the model's errors on the listings, so it is too narrow if the model was
+    trained on those very listings.
+    """
+    model = read_model(spark, input_dir, bundle_dir, without=["catalog"])
+    scored = evaluation.score_listings(clean_for_serving(spark, input_dir), model)
+    valid = _valid_requests(spark, input_dir, model.labels)
+    estimates = valuation.estimate_price(valid, model.forest)
+    ranges = valuation.with_range(estimates, lookup(evaluation.error_factors(scored)))
+    return ranges.select("request_id", "estimate", "low", "high")
+
+
+def cross_city_benchmark(
+    spark: SparkSession, input_dir: str, bundle_dir: str | None = None
+) -> DataFrame:
     """Price each requested flat in every city, to show where it is cheaper or dearer."""
-    model = read_model(spark, input_dir)
+    model = read_model(spark, input_dir, bundle_dir)
     return valuation.cross_city_benchmark(_valid_requests(spark, input_dir, model.labels), model)
 
 
-def neighborhood_benchmark(spark: SparkSession, input_dir: str) -> DataFrame:
+def neighborhood_benchmark(
+    spark: SparkSession, input_dir: str, bundle_dir: str | None = None
+) -> DataFrame:
     """Price each requested flat in every neighborhood of its city."""
-    model = read_model(spark, input_dir)
+    model = read_model(spark, input_dir, bundle_dir)
     return valuation.neighborhood_benchmark(_valid_requests(spark, input_dir, model.labels), model)
 
 
-def price_sensitivity(spark: SparkSession, input_dir: str) -> DataFrame:
+def price_sensitivity(
+    spark: SparkSession, input_dir: str, bundle_dir: str | None = None
+) -> DataFrame:
     """Show how each estimate moves when the area, the room count or the floor changes."""
-    model = read_model(spark, input_dir, with_catalog=False)
+    model = read_model(spark, input_dir, bundle_dir, without=["catalog"])
     valid = _valid_requests(spark, input_dir, model.labels)
     return valuation.price_sensitivity(valid, model.forest)
 
 
-def comparable_listings(spark: SparkSession, input_dir: str) -> DataFrame:
+def comparable_listings(
+    spark: SparkSession, input_dir: str, bundle_dir: str | None = None
+) -> DataFrame:
     """Find the six listings in each request's city that are nearest in area, rooms and price."""
-    valid = valuation.only_valid(_estimates(spark, input_dir))
+    valid = valuation.only_valid(_estimates(spark, input_dir, bundle_dir))
     return comparables.comparable_listings(valid, clean_for_serving(spark, input_dir))
 
 
-def approx_comparable_listings(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_comparable_listings(
+    spark: SparkSession, input_dir: str, bundle_dir: str | None = None
+) -> DataFrame:
     """Find six nearly nearest listings per request, with a search that ends sooner."""
-    valid = valuation.only_valid(_estimates(spark, input_dir))
+    valid = valuation.only_valid(_estimates(spark, input_dir, bundle_dir))
     found = comparables.comparable_listings(
         valid, clean_for_serving(spark, input_dir), tolerance=APPROXIMATE_DISTANCE_TOLERANCE
     )
     return found.select("request_id", "rank", "ingest_seq", "distance")
 
 
-def neighborhood_vs_city_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
+def neighborhood_vs_city_histogram(
+    spark: SparkSession, input_dir: str, bundle_dir: str | None = None
+) -> DataFrame:
     """Give each request the unit-price distribution of its city and of its neighborhood."""
-    valid = _valid_requests(spark, input_dir, read_table(spark, input_dir, "model_labels"))
+    model = read_model(spark, input_dir, bundle_dir, without=["trees", "catalog"])
+    valid = _valid_requests(spark, input_dir, model.labels)
     serving = clean_for_serving(spark, input_dir)
     return valuation.neighborhood_vs_city_histogram(valid, serving, city_median_unit_price(serving))
 
 
-def max_affordable_area(spark: SparkSession, input_dir: str) -> DataFrame:
+def max_affordable_area(
+    spark: SparkSession, input_dir: str, bundle_dir: str | None = None
+) -> DataFrame:
     """Search every catalog location for the largest flat that each budget buys."""
-    valid, fits = _budgets_and_fits(spark, input_dir)
+    valid, fits = _budgets_and_fits(spark, input_dir, bundle_dir)
     return budgets.answer_requests(valid, fits)
 
 
-def best_fit_per_city(spark: SparkSession, input_dir: str) -> DataFrame:
+def best_fit_per_city(
+    spark: SparkSession, input_dir: str, bundle_dir: str | None = None
+) -> DataFrame:
     """Show for each budget and city the neighborhood where it buys the most space."""
-    valid, fits = _budgets_and_fits(spark, input_dir)
+    valid, fits = _budgets_and_fits(spark, input_dir, bundle_dir)
     return budgets.answer_requests(valid, budgets.best_fit_per_city(fits))
 
 
-def closest_affordable_listing(spark: SparkSession, input_dir: str) -> DataFrame:
+def closest_affordable_listing(
+    spark: SparkSession, input_dir: str, bundle_dir: str | None = None
+) -> DataFrame:
     """Match each budget's best fit per city with the affordable listing nearest in area."""
-    valid, fits = _budgets_and_fits(spark, input_dir)
+    valid, fits = _budgets_and_fits(spark, input_dir, bundle_dir)
     best = budgets.best_fit_per_city(fits).select(*budgets.QUESTION, "city", "area_m2")
     linked = budgets.closest_affordable_listing(best, clean_for_serving(spark, input_dir))
     return budgets.answer_requests(valid, linked).select(
@@ -183,13 +227,15 @@ def _valid_requests(spark: SparkSession, input_dir: str, labels: DataFrame) -> D
     return valuation.only_valid(_checked_requests(spark, input_dir, labels))
 
 
-def _estimates(spark: SparkSession, input_dir: str) -> DataFrame:
-    model = read_model(spark, input_dir, with_catalog=False)
+def _estimates(spark: SparkSession, input_dir: str, bundle_dir: str | None) -> DataFrame:
+    model = read_model(spark, input_dir, bundle_dir, without=["catalog"])
     return valuation.estimate_price(_checked_requests(spark, input_dir, model.labels), model.forest)
 
 
-def _budgets_and_fits(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+def _budgets_and_fits(
+    spark: SparkSession, input_dir: str, bundle_dir: str | None
+) -> tuple[DataFrame, DataFrame]:
     requests = read_table(spark, input_dir, "budget_requests")
     valid = valuation.only_valid(budgets.validate_budgets(requests))
     questions = budgets.distinct_questions(valid)
-    return valid, budgets.max_affordable_area(questions, read_model(spark, input_dir))
+    return valid, budgets.max_affordable_area(questions, read_model(spark, input_dir, bundle_dir))

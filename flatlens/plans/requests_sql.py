@@ -1,6 +1,6 @@
 """The answers to valuation and budget requests, in DuckDB SQL. Searches try every listing."""
 
-from flatlens.plans.monitoring_sql import LEAF_BOXES, PLACES, coded, predicted
+from flatlens.plans.monitoring_sql import LEAF_BOXES, PLACES, SCORED, coded, predicted
 from flatlens.plans.preparation_sql import CLEAN_FOR_SERVING
 from flatlens.plans.reports_sql import displayed, histograms_of
 
@@ -40,6 +40,14 @@ SELECT request_id, estimate, estimate_ppm2
 FROM ({CHECKED}) LEFT JOIN ({ESTIMATE_VS_CITY_MEDIAN}) USING (request_id)
 """
 
+ESTIMATE_RANGES = f"""
+SELECT request_id, predicted AS estimate, predicted * factors[1] AS low,
+    predicted * factors[2] AS high
+FROM ({predicted(VALID)}) LEFT JOIN (
+    SELECT city, quantile_cont(price / predicted, [0.1, 0.9]) AS factors
+    FROM ({SCORED}) GROUP BY city HAVING count(*) >= 10) USING (city)
+"""
+
 VALUATION_REPORT = f"""
 SELECT *, {displayed("estimate")} AS estimate_text, {displayed("estimate_ppm2")} AS ppm2_text,
     {displayed("city_median")} AS median_text

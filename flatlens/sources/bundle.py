@@ -1,5 +1,7 @@
 """Price models on storage: as three input tables, or as one bundle that is replaced as a whole."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,16 +23,22 @@ PIECES = {
 
 
 def read_model(
-    spark: SparkSession, input_dir: str, bundle_dir: str | None = None, with_catalog: bool = True
+    spark: SparkSession,
+    input_dir: str,
+    bundle_dir: str | None = None,
+    without: Collection[str] = (),
 ) -> PriceModel:
-    """The model of a bundle if one is named, otherwise the one among the input tables."""
+    """The model of a bundle if one is named, otherwise the one among the input tables.
+
+    The input folder need not hold the pieces that the caller can do ``without``.
+    """
     if bundle_dir:
         return load_model_bundle(Versioned(Folder(spark, bundle_dir)))
-    return PriceModel(
-        read_table(spark, input_dir, "model_trees"),
-        read_table(spark, input_dir, "model_labels"),
-        read_table(spark, input_dir, "model_catalog") if with_catalog else None,
+    trees, labels, catalog = (
+        None if piece in without else read_table(spark, input_dir, f"model_{piece}")
+        for piece in ("trees", "labels", "catalog")
     )
+    return PriceModel(trees, labels, catalog)
 
 
 def save_model_bundle(

@@ -62,7 +62,7 @@ def stream_valuations(
 ) -> DataFrame:
     """Answer each valuation request once, with its estimate and the gap to the city median."""
     output = Output(spark, output_dir)
-    model = read_model(spark, input_dir, bundle_dir, with_catalog=False)
+    model = read_model(spark, input_dir, bundle_dir, without=["catalog"])
     serving = clean_for_serving(read_table(spark, input_dir, "listings"))
     medians = lookup(city_median_unit_price(serving))
     requests = read_stream(spark, input_dir, "valuation_requests", output)

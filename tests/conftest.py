@@ -11,6 +11,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC",
         # A zone that is off by a fraction of an hour exposes any reliance on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.maxMetadataStringLength": "10000",

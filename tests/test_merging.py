@@ -57,3 +57,12 @@ def test_unknown_offers_with_and_without_a_broadcast(spark, monkeypatch):
     for limit in (staging.BROADCAST_LIMIT_BYTES, 0):
         monkeypatch.setattr(staging, "BROADCAST_LIMIT_BYTES", limit)
         assert tuples(merging.unknown_offers(candidates, stored), "url", "price") == [("b", 2)]
+
+
+def test_a_lifetime_follows_scraping_time_and_skips_missing_prices(spark):
+    sightings = [(3, b.at(1, 1), None), (2, b.at(1, 2), 500_000), (1, b.at(1, 4, 0), 450_000)]
+    rows = [b.scraped(seq, url="a", scraped_at=at, price=price) for seq, at, price in sightings]
+    scraped = b.table(spark, "topup_listings", [*rows, *rows, b.scraped(4, url=None)])
+    lifetimes = merging.offer_lifetimes(scraped)
+    shown = ["url", "days_listed", "first_price", "last_price"]
+    assert tuples(lifetimes, *shown) == [("a", 2.5, 500_000, 450_000)]

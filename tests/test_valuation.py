@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatlens.functions.numbers import format_amount
-from flatlens.operators import scoring, valuation
-from flatlens.plans import requests
+from flatlens.operators import evaluation, scoring, valuation
+from flatlens.operators.features import split_train_test
+from flatlens.plans import monitoring, requests
 from tests import builders as b
 from tests.comparing import tuples
 
@@ -71,3 +72,11 @@ def test_an_oversized_catalog_is_refused(spark, model, monkeypatch):
 def test_amounts_are_truncated_and_grouped(spark):
     texts = spark.range(1).select(*(format_amount(F.lit(x)) for x in (999.99, 1_234_567.9))).first()
     assert tuple(texts) == ("999", "1_234_567".replace("_", "\N{NARROW NO-BREAK SPACE}"))
+
+
+def test_ranges_hold_four_in_five_held_out_prices(spark, medium):
+    scored = split_train_test(monitoring.actual_vs_predicted(spark, medium))
+    held_out = scored.where("is_test").withColumnRenamed("predicted", "estimate")
+    ranges = valuation.with_range(held_out, evaluation.error_factors(scored.where("not is_test")))
+    inside = F.col("price").between(F.col("low"), F.col("high"))
+    assert ranges.agg(F.avg(inside.cast("int"))).first()[0] == pytest.approx(0.8, abs=0.03)
