@@ -40,24 +40,24 @@ def valuation_report(
     model = read_model(spark, input_dir, bundle_dir)
     serving = clean_for_serving(spark, input_dir)
     checked = _checked_requests(spark, input_dir, model.labels)
-    valid = valuation.only_valid(checked)
-    estimates, medians, _ = concurrently(
+    priced, medians, _ = concurrently(
         spark,
-        lambda: stage(valuation.estimate_price(valid, model.forest)).rows,
+        lambda: stage(valuation.estimate_price(checked, model.forest)).rows,
         lambda: lookup(city_median_unit_price(serving)),
         lambda: model.places,
     )
+    valid = valuation.only_valid(priced)
     answers = (
-        valuation.estimate_vs_city_median(estimates, medians)
+        valuation.estimate_vs_city_median(valid, medians)
         .select(*_ESTIMATE, "city_median", "delta_pct")
         .withColumns({text: format_amount(F.col(amount)) for text, amount in _DISPLAYED.items()})
     )
     written = Output(spark, output_dir).write_all(
         estimates=lambda: answers,
-        invalid_requests=lambda: valuation.only_invalid(checked),
+        invalid_requests=lambda: valuation.only_invalid(priced).select(checked.columns),
         cross_city_benchmark=lambda: valuation.cross_city_benchmark(valid, model),
         neighborhood_benchmark=lambda: valuation.neighborhood_benchmark(valid, model),
-        comparable_listings=lambda: comparables.comparable_listings(estimates, serving),
+        comparable_listings=lambda: comparables.comparable_listings(valid, serving),
         neighborhood_vs_city_histogram=lambda: valuation.neighborhood_vs_city_histogram(
             valid, serving, medians
         ),
@@ -77,7 +77,13 @@ def budget_search(
     Invalid requests, and valid ones for which nothing fits, are written to tables of their own.
     """
     model = read_model(spark, input_dir, bundle_dir)
-    checked = budgets.validate_budgets(read_table(spark, input_dir, "budget_requests"))
+    requests = read_table(spark, input_dir, "budget_requests")
+    checked, *_ = concurrently(
+        spark,
+        lambda: stage(budgets.validate_budgets(requests)).rows,
+        lambda: model.forest,
+        lambda: model.places,
+    )
     valid = valuation.only_valid(checked)
     output = Output(spark, output_dir)
     picks = budgets.budget_search(valid, model, clean_for_serving(spark, input_dir))

@@ -12,6 +12,8 @@ from flatlens.sources.tables import read_table, table_path
 from flatlens.sources.versions import Folder
 
 INCREMENTS = 3
+# A long backlog takes more increments, so that a stop loses little work.
+MAX_FILES_PER_INCREMENT = 10_000
 
 # Rows may be late by months, so no watermark ever frees state. It has to live on disk.
 STATE_SETTINGS = {
@@ -40,8 +42,9 @@ def read_stream(
             landing.write_text(edition, "")
         source = landing
     n_files = len(spark.read.schema(TABLES[name]).parquet(source.path).inputFiles())
-    reader = spark.readStream.schema(TABLES[name])
-    return reader.option("maxFilesPerTrigger", ceil(n_files / increments) or 1).parquet(source.path)
+    per_increment = min(ceil(n_files / increments) or 1, MAX_FILES_PER_INCREMENT)
+    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", per_increment)
+    return reader.parquet(source.path)
 
 
 def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: Folder) -> None:

@@ -52,13 +52,16 @@ def test_a_csv_line_is_split_once(spark, small):
         "price_sensitivity",
         "regression_metrics",
         "underpriced_listings",
-        "shap_values",
     ],
 )
 def test_rows_cross_into_python_once(plan_of, name):
     assert plan_of(name).count("ArrowEvalPython") == 1
 
 
+def test_listings_meet_their_explanations_without_leaving_the_jvm(plan_of):
+    assert "Python" not in plan_of("shap_values")
+
+
 @pytest.mark.parametrize("name", ["impute_city_median", "assemble_features", "shap_values"])
 def test_listings_are_not_shuffled_to_meet_their_lookups(plan_of, name):
     assert not re.search(r"\bExchange", plan_of(name))
