@@ -1,8 +1,6 @@
 """From clean listings to the price model's numeric features."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.functions.numbers import random_share
@@ -13,27 +11,42 @@ from flatlens.operators.staging import stage
 from flatlens.schemas import FEATURES
 
 LABEL_KINDS = ("city", "neighborhood")
+IMPUTED = ("rooms", "floor")
 SEED = 17
 
 
-def impute_city_median(clean: DataFrame, columns: Sequence[str] = ("rooms", "floor")) -> DataFrame:
-    """Fill nulls in small-integer columns with the city's median, flagging them in ``*_imputed``.
+def tally_listings(clean: DataFrame, **totals: Column) -> DataFrame:
+    """Per location, room count and floor: the ``count``, the extreme ``areas`` and the ``totals``.
+
+    Codes, medians, catalog and ranges can all be taken from this small table, and so share a scan.
+    """
+    return (
+        fill_neighborhood(clean)
+        .groupBy(*LABEL_KINDS, *IMPUTED)
+        .agg(
+            F.count("*").alias("count"),
+            F.array(F.min("area_m2"), F.max("area_m2")).alias("areas"),
+            *(total.alias(name) for name, total in totals.items()),
+        )
+    )
+
+
+def impute_city_median(clean: DataFrame, tally: DataFrame | None = None) -> DataFrame:
+    """Fill null room counts and floors with the city's median, flagging them in ``*_imputed``.
 
     A city without any value keeps its nulls. The medians are taken from a count per value, which
-    has a few rows per city however many listings there are.
+    has a few rows per city however many listings there are. A ``tally`` spares counting again.
     """
-    medians = (
-        clean.groupBy("city", *columns)
-        .count()
-        .groupBy("city")
-        .agg(*(F.percentile(name, 0.5, F.col("count")).alias(f"_{name}") for name in columns))
+    counts = clean.groupBy("city", *IMPUTED).count() if tally is None else tally
+    medians = counts.groupBy("city").agg(
+        *(F.percentile(name, 0.5, F.col("count")).alias(f"_{name}") for name in IMPUTED)
     )
     filled = {}
-    for name in columns:
+    for name in IMPUTED:
         filled[f"{name}_imputed"] = F.col(name).isNull() & F.col(f"_{name}").isNotNull()
         filled[name] = F.coalesce(F.col(name).cast("double"), f"_{name}")
     with_medians = clean.join(lookup(medians), "city", "left")
-    return with_medians.withColumns(filled).drop(*(f"_{name}" for name in columns))
+    return with_medians.withColumns(filled).drop(*(f"_{name}" for name in IMPUTED))
 
 
 def locations(clean: DataFrame) -> DataFrame:
@@ -42,7 +55,10 @@ def locations(clean: DataFrame) -> DataFrame:
 
 
 def fit_label_codes(clean: DataFrame) -> DataFrame:
-    """Number the cities, and the neighborhood names of all cities, from 0 in code-point order."""
+    """Number the cities, and the neighborhood names of all cities, from 0 in code-point order.
+
+    Only the names matter, so the listings' tally can stand in for them.
+    """
     names = locations(clean).unpivot([], list(LABEL_KINDS), "label_kind", "label_text").distinct()
     return sorted_positions(names, "label_kind", "label_text", "code")
 
@@ -57,9 +73,11 @@ def encode_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return rows
 
 
-def assemble_features(clean: DataFrame, labels: DataFrame) -> DataFrame:
+def assemble_features(
+    clean: DataFrame, labels: DataFrame, tally: DataFrame | None = None
+) -> DataFrame:
     """Add the model's features to every clean row whose city and neighborhood have a code."""
-    filled = impute_city_median(coerce_owner_flag(fill_neighborhood(clean)))
+    filled = impute_city_median(coerce_owner_flag(fill_neighborhood(clean)), tally)
     return (
         encode_labels(filled, labels)
         .dropna(subset=["city_enc", "neighborhood_enc"])

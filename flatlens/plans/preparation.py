@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatlens.operators import cleaning, features, profiling
 from flatlens.operators.joins import lookup
+from flatlens.operators.staging import stage
 from flatlens.schemas import FEATURES
 from flatlens.sources.output import Output
 from flatlens.sources.tables import read_table
@@ -51,7 +52,8 @@ def fit_label_codes(spark: SparkSession, input_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build the six features and the log-price target of every clean listing."""
     clean = clean_for_training(spark, input_dir)
-    assembled = features.assemble_features(clean, lookup(features.fit_label_codes(clean)))
+    tally = stage(features.tally_listings(clean)).rows
+    assembled = features.assemble_features(clean, lookup(features.fit_label_codes(tally)), tally)
     return assembled.select("ingest_seq", *FEATURES, "log_price")
 
 
