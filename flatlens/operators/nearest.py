@@ -33,8 +33,9 @@ cloudpickle.register_pickle_by_value(block_search)
 
 # Every task searches for every broadcast probe. Beyond this number the grids cost less.
 MAX_BROADCAST_PROBES = 100_000
-# Listings that a task holds in memory at a time while it searches for broadcast probes.
+# While it searches for them, a task holds this much of its listings and of its result at a time.
 CHUNK_BYTES = 64 * 2**20
+PAIRS_PER_BATCH = 10_000
 # A cell with more listings than this is crowded, and is split further.
 CELL_LIMIT = 512
 PROBE_ID = "probe_id"
@@ -110,7 +111,8 @@ def reach_of(value: Column, extent: str) -> Column:
 def _pairs_by_scan(probes: DataFrame, listings: DataFrame, search: Search) -> DataFrame:
     shared = probes.sparkSession.sparkContext.broadcast(probes.toArrow())
     schema = StructType([*probes.schema, *listings.drop("city").schema]).toNullable()
-    wanted, names, chunk_bytes = search.wanted, schema.names, CHUNK_BYTES
+    # Tasks get plain values, since they cannot import the classes of this package.
+    wanted, names = search.wanted, schema.names
     rule = search.k, search.box_distance(), search.weighs_price
 
     def numbers(table: pa.Table, columns: tuple[str, ...]) -> np.ndarray:
@@ -124,14 +126,17 @@ def _pairs_by_scan(probes: DataFrame, listings: DataFrame, search: Search) -> Da
         for city in np.intersect1d(asked_in, held_in):
             askers, offers = np.flatnonzero(asked_in == city), np.flatnonzero(held_in == city)
             probe, point = nearest_rows(values[:, askers], points[:, offers], *rule)
-            left, right = asked.take(askers[probe]), held.drop_columns("city").take(offers[point])
-            yield from pa.table(left.columns + right.columns, names).to_batches()
+            for start in range(0, len(probe), PAIRS_PER_BATCH):
+                part = slice(start, start + PAIRS_PER_BATCH)
+                left = asked.take(askers[probe[part]])
+                right = held.drop_columns("city").take(offers[point[part]])
+                yield from pa.table(left.columns + right.columns, names).to_batches()
 
     def search_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = []
         for batch in batches:
             chunk.append(batch)
-            if sum(held.nbytes for held in chunk) >= chunk_bytes:
+            if sum(held.nbytes for held in chunk) >= CHUNK_BYTES:
                 yield from pairs_in(chunk)
                 chunk = []
         if chunk:

@@ -27,6 +27,7 @@ def use(monkeypatch, settings):
             monkeypatch.setattr(nearest, "MAX_BROADCAST_PROBES", 0)
         elif way == "chunked scan":
             monkeypatch.setattr(nearest, "CHUNK_BYTES", 5000)
+            monkeypatch.setattr(nearest, "PAIRS_PER_BATCH", 50)
             settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "40"})
 
     return choose
