@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatlens.operators.staging import stage
+from flatlens.operators.staging import Staged, stage
 
 ROWS_PER_SALT = 10_000
 
@@ -19,31 +19,38 @@ def lookup(rows: DataFrame) -> DataFrame:
     return stage(rows).for_join
 
 
-def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """An inner join with a derived table: broadcast if it proves small, and salted otherwise."""
-    staged = stage(table)
+def join_lookup(
+    rows: DataFrame, table: DataFrame | Staged, keys: Sequence[str], row_id: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join with a derived table: broadcast if it proves small, else salted.
+
+    ``row_id`` is any column of ``rows`` whose values vary within a key.
+    """
+    staged = table if isinstance(table, Staged) else stage(table)
     if staged.is_small:
-        return rows.join(staged.for_join, list(keys))
-    return salted_join(rows, staged.rows, keys, row_id)
+        return rows.join(staged.for_join, list(keys), how)
+    return salted_join(rows, staged.rows, keys, row_id, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """An inner join that splits each frequent key of ``rows`` in proportion to its frequency.
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that splits each frequent key of ``rows`` by its frequency.
 
     Adaptive execution only splits by input bytes, which misses a key whose few, narrow rows each
     find hundreds of partners. Only the frequent keys' rows of ``table`` are replicated.
     """
-    frequent = rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_SALT)
-    hot = lookup(frequent.select(*keys, F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts")))
+    needed = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    hot = lookup(needed.where(F.col("_salts") > 1))
     salts = F.coalesce("_salts", F.lit(1))
     split, replicated = (
-        side.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_salts")
+        join_null_safe(side, hot, keys, "left").withColumn("_salt", salt).drop("_salts")
         for side, salt in (
             (rows, F.pmod(F.xxhash64(row_id), salts)),
             (table, F.explode(F.sequence(F.lit(0), salts - 1))),
         )
     )
-    return split.join(replicated, [*keys, "_salt"]).drop("_salt")
+    return split.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -29,6 +29,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and keep them in the shared folder."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @dataclass(frozen=True)
 class Staged:
     """Checkpointed rows, with what was measured while they were written."""
@@ -66,14 +72,18 @@ def stage(rows: DataFrame, **metrics: Column) -> Staged:
     return Staged(saved, measured.pop("_count"), measured.pop("_bytes") or 0, measured)
 
 
+def task_count(spark: SparkSession) -> int:
+    """The tasks of a costly step: one per shuffle partition, or one per core if that is more."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all cores, by ``keys`` if given, ahead of a step that multiplies their cost.
 
     Adaptive execution sizes tasks by bytes, and would give a whole fan-out to a single one.
     """
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def fill_cores(table: DataFrame) -> DataFrame:
