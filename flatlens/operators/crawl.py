@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.operators.extraction import extract_listings, extract_page_payload
+from flatlens.operators.joins import join_lookup
 from flatlens.operators.ranking import first_row, ranked
 from flatlens.operators.staging import stage
 
@@ -20,7 +21,13 @@ CRAWL_ORDER = ("batch_id", "target_ord", "page", "item_pos")
 def attach_target_city(fetches: DataFrame, targets: DataFrame) -> DataFrame:
     """Keep the fetches of known targets, adding the target's ``city`` and ``target_ord``."""
     by_slug = first_row(targets.select("slug", "city", "target_ord"), ["slug"], ["target_ord"])
-    return fetches.join(by_slug, "slug")
+    return join_lookup(fetches, by_slug, ["slug"], "batch_id")
+
+
+def decode_target_pages(pages: DataFrame, targets: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """Decode only the fetches that could stand for an accepted page of one of the targets."""
+    usable = pages.where(F.col("html").isNotNull() & F.col("page").between(1, max_pages))
+    return extract_page_payload(attach_target_city(usable, targets))
 
 
 def standing_fetches(fetches: DataFrame) -> DataFrame:
@@ -38,8 +45,9 @@ def accepted_page_prefix(fetches: DataFrame, max_pages: int = MAX_PAGES) -> Data
 
 def crawled_listings(pages: DataFrame, targets: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """The flats of all accepted pages, repeats included, with the columns of ``CRAWL_ORDER``."""
-    accepted = accepted_page_prefix(extract_page_payload(pages), max_pages)
-    return extract_listings(attach_target_city(accepted, targets))
+    # The decoded items are wide, so they are shuffled once, for both rankings of a crawl's pages.
+    by_crawl = decode_target_pages(pages, targets, max_pages).repartition(*CRAWL)
+    return extract_listings(accepted_page_prefix(by_crawl, max_pages))
 
 
 def crawl_stops(fetches: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:

@@ -1,12 +1,13 @@
 """From stored search pages to listing rows.
 
-Pages are decoded where they are read, so HTML never takes part in a grouping or a join.
+Pages are decoded where they are read, so HTML is never shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.functions import items, markup
+from flatlens.session import PAGE_DECODING, require_settings
 
 # Where a search page keeps its results: the id of a script element, and a path in its JSON.
 PAYLOAD_ELEMENT_ID = "__NEXT_DATA__"
@@ -18,9 +19,9 @@ def extract_page_payload(pages: DataFrame) -> DataFrame:
 
     The status is the first of ``failed``, ``no_payload``, ``bad_json``, ``no_path`` and
     ``no_flats`` that applies, otherwise ``ok``. No page, however broken, raises an error.
+    The session must have the settings of ``session.PAGE_DECODING``.
     """
-    # JSON may repeat a key, the last one winning. By default Spark would reject the whole page.
-    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    require_settings(pages.sparkSession, PAGE_DECODING, "Decoding pages")
     payload, document, found = F.col("_payload"), F.col("_document"), F.col("items")
     status = (
         F.when(payload.isNull(), "failed")

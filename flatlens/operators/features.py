@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from flatlens.functions.numbers import random_share
 from flatlens.operators.cleaning import coerce_owner_flag, fill_neighborhood
-from flatlens.operators.joins import lookup
+from flatlens.operators.joins import join_lookup
 from flatlens.operators.ranking import sorted_positions
-from flatlens.operators.staging import stage
+from flatlens.operators.staging import Staged, stage
 from flatlens.schemas import FEATURES
 
 LABEL_KINDS = ("city", "neighborhood")
@@ -45,7 +45,7 @@ def impute_city_median(clean: DataFrame, tally: DataFrame | None = None) -> Data
     for name in IMPUTED:
         filled[f"{name}_imputed"] = F.col(name).isNull() & F.col(f"_{name}").isNotNull()
         filled[name] = F.coalesce(F.col(name).cast("double"), f"_{name}")
-    with_medians = clean.join(lookup(medians), "city", "left")
+    with_medians = join_lookup(clean, medians, ["city"], _row_id(clean), "left")
     return with_medians.withColumns(filled).drop(*(f"_{name}" for name in IMPUTED))
 
 
@@ -63,18 +63,25 @@ def fit_label_codes(clean: DataFrame) -> DataFrame:
     return sorted_positions(names, "label_kind", "label_text", "code")
 
 
-def encode_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``city_enc`` and ``neighborhood_enc``; a name that ``labels`` lacks gets null."""
+def encode_labels(rows: DataFrame, labels: DataFrame | Staged) -> DataFrame:
+    """Add ``city_enc`` and ``neighborhood_enc``; a name that ``labels`` lacks gets null.
+
+    If the vocabularies are too large to broadcast together, each is measured on its own.
+    """
+    staged = labels if isinstance(labels, Staged) else stage(labels)
     for kind in LABEL_KINDS:
-        codes = labels.where(F.col("label_kind") == kind).select(
+        codes = staged.for_join.where(F.col("label_kind") == kind).select(
             F.col("label_text").alias(kind), F.col("code").alias(f"{kind}_enc")
         )
-        rows = rows.join(codes, kind, "left")
+        if staged.is_small:
+            rows = rows.join(codes, kind, "left")
+        else:
+            rows = join_lookup(rows, codes, [kind], _row_id(rows), "left")
     return rows
 
 
 def assemble_features(
-    clean: DataFrame, labels: DataFrame, tally: DataFrame | None = None
+    clean: DataFrame, labels: DataFrame | Staged, tally: DataFrame | None = None
 ) -> DataFrame:
     """Add the model's features to every clean row whose city and neighborhood have a code."""
     filled = impute_city_median(coerce_owner_flag(fill_neighborhood(clean)), tally)
@@ -86,24 +93,30 @@ def assemble_features(
     )
 
 
-def encode_by_price_level(rows: DataFrame, train: DataFrame, prior_rows: int = 10) -> DataFrame:
+def encode_by_price_level(rows: DataFrame, fold: Column, prior_rows: int = 10) -> DataFrame:
     """Add ``city_level`` and ``neighborhood_level``: 100 times the mean log unit price there.
 
-    Only ``train`` decides the levels. A neighborhood's level is drawn towards its city's as if that
-    added ``prior_rows`` listings, so a rare name cannot give its own price away.
+    ``fold`` deals the training rows into a few folds, and is null for all other rows. A row's levels
+    come from the folds but its own, so no price enters its own features. A neighborhood's level is
+    drawn towards its city's as if that added ``prior_rows`` listings.
     """
     level = 100 * F.log(F.col("price") / F.col("area_m2"))
-    sums = stage(
-        train.groupBy(*LABEL_KINDS).agg(F.count("*").alias("n"), F.sum(level).alias("total"))
-    )
-    cities = sums.rows.groupBy("city").agg((F.sum("total") / F.sum("n")).alias("city_level"))
-    total, n = (F.coalesce(name, F.lit(0)) for name in ("total", "n"))
-    smoothed = (total + prior_rows * F.col("city_level")) / (n + prior_rows)
-    return (
-        rows.join(lookup(cities), "city", "left")
-        .join(sums.for_join, list(LABEL_KINDS), "left")
-        .select(*rows.columns, "city_level", smoothed.alias("neighborhood_level"))
-    )
+    encoded = rows.withColumn("fold", fold)
+    by_place = encoded.dropna(subset="fold").groupBy(*LABEL_KINDS, "fold")
+    sums = stage(by_place.agg(F.count("*").alias("n"), F.sum(level).alias("total"))).rows
+    for name, keys in {"in_city": ["city"], "in_neighborhood": LABEL_KINDS}.items():
+        per_fold = sums.groupBy(*keys, "fold").agg(*(F.sum(x).alias(x) for x in ("n", "total")))
+        folds = per_fold.groupBy(*keys).agg(F.collect_list(F.struct("fold", "n", "total")).alias(name))
+        encoded = join_lookup(encoded, folds, keys, _row_id(rows), "left")
+
+    def elsewhere(folds: str, field: str) -> Column:
+        others = F.filter(F.sort_array(folds), lambda part: ~part["fold"].eqNullSafe(F.col("fold")))
+        return F.coalesce(F.aggregate(others[field], F.lit(0.0), lambda a, b: a + b), F.lit(0.0))
+
+    city = F.try_divide(elsewhere("in_city", "total"), elsewhere("in_city", "n"))
+    total, n = (elsewhere("in_neighborhood", field) for field in ("total", "n"))
+    smoothed = (total + prior_rows * city) / (n + prior_rows)
+    return encoded.select(*rows.columns, city.alias("city_level"), smoothed.alias("neighborhood_level"))
 
 
 def split_train_test(
@@ -157,3 +170,9 @@ def unseen_locations(clean: DataFrame, labels: DataFrame, catalog: DataFrame) ->
     return encode_labels(one_sided, labels).select(
         *LABEL_KINDS, status.alias("status"), F.coalesce("listings", F.lit(0)).alias("listings")
     )
+
+
+def _row_id(rows: DataFrame) -> Column:
+    """What tells apart the rows of one city: their key, or else all their columns."""
+    keys = [name for name in ("ingest_seq", "request_id") if name in rows.columns]
+    return F.struct(*(keys or rows.columns))

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatlens.operators.joins import join_lookup
 from flatlens.operators.staging import stage
 
 
@@ -30,7 +31,7 @@ def histograms(
             ((end - start) / n_bins).alias("_width"),
         )
     )
-    binned = _with_bin(values.join(axes.for_join, keys), max(bins.values()))
+    binned = _with_bin(join_lookup(values, axes, keys, "value"), max(bins.values()))
     counts = binned.groupBy(*keys, "bin").count()
     every_bin = axes.rows.withColumn("bin", F.explode(F.sequence(F.lit(0), F.col("_bins") - 1)))
     return every_bin.join(counts, [*keys, "bin"], "left").select(

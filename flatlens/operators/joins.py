@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.operators.staging import Staged, stage
 
 ROWS_PER_SALT = 10_000
+SALT = "_salt"
 
 
 def lookup(rows: DataFrame) -> DataFrame:
@@ -20,37 +21,49 @@ def lookup(rows: DataFrame) -> DataFrame:
 
 
 def join_lookup(
-    rows: DataFrame, table: DataFrame | Staged, keys: Sequence[str], row_id: str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame | Staged,
+    keys: Sequence[str],
+    row_id: Column | str,
+    how: str = "inner",
 ) -> DataFrame:
     """An inner or left join with a derived table: broadcast if it proves small, else salted.
 
-    ``row_id`` is any column of ``rows`` whose values vary within a key.
+    ``row_id`` is any value of ``rows`` that varies within a key. A stream cannot be counted ahead,
+    so it is not salted; its increments are bounded.
     """
     staged = table if isinstance(table, Staged) else stage(table)
-    if staged.is_small:
+    if staged.is_small or rows.isStreaming:
         return rows.join(staged.for_join, list(keys), how)
     return salted_join(rows, staged.rows, keys, row_id, how)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Column | str, how: str = "inner"
 ) -> DataFrame:
     """An inner or left join that splits each frequent key of ``rows`` by its frequency.
 
     Adaptive execution only splits by input bytes, which misses a key whose few, narrow rows each
-    find hundreds of partners. Only the frequent keys' rows of ``table`` are replicated.
+    find hundreds of partners.
     """
-    needed = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    split, replicated = with_salts(rows, table, keys, row_id, ROWS_PER_SALT)
+    return split.join(replicated, [*keys, SALT], how).drop(SALT)
+
+
+def with_salts(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Column | str, rows_per_salt: int
+) -> list[DataFrame]:
+    """Add a ``SALT`` to both sides. Only the frequent keys' rows of ``table`` are replicated."""
+    needed = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
     hot = lookup(needed.where(F.col("_salts") > 1))
     salts = F.coalesce("_salts", F.lit(1))
-    split, replicated = (
-        join_null_safe(side, hot, keys, "left").withColumn("_salt", salt).drop("_salts")
+    return [
+        join_null_safe(side, hot, keys, "left").withColumn(SALT, salt).drop("_salts")
         for side, salt in (
             (rows, F.pmod(F.xxhash64(row_id), salts)),
             (table, F.explode(F.sequence(F.lit(0), salts - 1))),
         )
-    )
-    return split.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    ]
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

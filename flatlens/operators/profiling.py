@@ -13,6 +13,7 @@ from flatlens.operators.cleaning import RULES, CleaningRules
 from flatlens.operators.merging import topup_merge, union_batches
 from flatlens.operators.quantiles import QUARTILES, exact_quantiles
 from flatlens.operators.ranking import ranked
+from flatlens.operators.staging import checkpointed
 
 # 2^14 registers give a distinct count a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -112,10 +113,12 @@ def describe_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         for name in features
     )
     values = numbers.unpivot([], list(features), "feature", "value")
+    counts = checkpointed(values.groupBy("feature", "value").count())
+    quartiles = exact_quantiles(counts, ["feature"], "value", QUARTILES, weight="count")
     return (
         numbers.agg(F.array(*moments).alias("moments"))
         .select(F.inline("moments"))
-        .join(exact_quantiles(values, ["feature"], "value", QUARTILES).drop("n"), "feature", "left")
+        .join(quartiles.drop("n"), "feature", "left")
         .select("feature", "n", "mean", "std", "min_value", *QUARTILES, "max_value")
     )
 
@@ -125,28 +128,20 @@ def correlations(rows: DataFrame, variables: Mapping[str, str]) -> DataFrame:
 
     ``variables`` maps the names to report to their columns. A constant variable gives null.
     """
-    pairs = list(combinations(variables, 2))
-    value = {name: F.col(column).cast("double") for name, column in variables.items()}
-    points = (
-        F.struct(F.lit(pair).alias("pair"), value[a].alias("a"), value[b].alias("b"))
-        for pair, (a, b) in enumerate(pairs)
-    )
-    pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    measured = (
-        rows.select(F.inline(F.array(*points)))
-        .dropna()
-        .groupBy("pair")
-        .agg(F.count("*").alias("n"), F.when(_varies("a") & _varies("b"), pearson).alias("r"))
-    )
-    every_pair = rows.sparkSession.range(1).select(
-        F.posexplode(F.lit([list(pair) for pair in pairs])).alias("pair", "names")
-    )
-    return every_pair.join(measured, "pair", "left").select(
-        F.col("names")[0].alias("variable_a"),
-        F.col("names")[1].alias("variable_b"),
-        F.coalesce("n", F.lit(0)).alias("n"),
-        F.col("r").alias("correlation"),
-    )
+
+    def measured(one: str, other: str) -> Column:
+        x, y = (F.col(variables[name]).cast("double") for name in (one, other))
+        a, b = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+        pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+        return F.struct(
+            F.lit(one).alias("variable_a"),
+            F.lit(other).alias("variable_b"),
+            F.count(a).alias("n"),
+            F.when(_varies(a) & _varies(b), pearson).alias("correlation"),
+        )
+
+    pairs = F.array(*(measured(*pair) for pair in combinations(variables, 2)))
+    return rows.agg(pairs.alias("pairs")).select(F.inline("pairs"))
 
 
 def approx_distinct_offers(scraped: DataFrame) -> DataFrame:
@@ -178,6 +173,6 @@ def approx_distinct_offers(scraped: DataFrame) -> DataFrame:
     )
 
 
-def _varies(column: str) -> Column:
+def _varies(column: Column | str) -> Column:
     """Rounding leaves a constant column with a tiny variance, so its extremes must decide."""
     return F.min(column) < F.max(column)

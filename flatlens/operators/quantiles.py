@@ -13,8 +13,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatlens.operators.joins import join_null_safe
-from flatlens.operators.staging import stage
+from flatlens.operators.joins import ROWS_PER_SALT, SALT, join_null_safe, with_salts
+from flatlens.operators.staging import Staged, stage
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
@@ -29,16 +29,18 @@ def exact_quantiles(
     column: str,
     quantiles: Mapping[str, float],
     sort_limit: int = SORT_LIMIT,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group, the count ``n`` and the named, linearly interpolated quantiles of ``column``.
 
     Only finite values count; a group without any has no row. No task sorts more than
-    ``sort_limit`` values of one span.
+    ``sort_limit`` values of one span. A row counts as often as its ``weight`` says, by default once.
     """
     value = F.col("_value")
     bucket = F.floor(F.signum(value) * F.log1p(F.abs(value)) * BUCKETS_PER_LOG_UNIT)
+    times = (F.col(weight) if weight else F.lit(1)).alias("_times")
     values = (
-        rows.select(*by, F.col(column).cast("double").alias("_value"))
+        rows.select(*by, F.col(column).cast("double").alias("_value"), times)
         .where(F.abs(value) < float("inf"))
         .withColumn("_bucket", bucket)
     )
@@ -52,7 +54,7 @@ def exact_quantiles(
         if staged.metrics["largest"] is None:
             spans = staged.rows
             break
-        spans = _split_spans(values, staged.for_join, by, sort_limit).where(is_wanted)
+        spans = _split_spans(values, staged, by, sort_limit).where(is_wanted)
         if staged.metrics["largest"] <= sort_limit:
             break
     return spans.groupBy(*by, "n").agg(*(_value_at(p).alias(name) for name, p in positions.items()))
@@ -64,7 +66,8 @@ def exact_median(rows: DataFrame, by: Sequence[str], column: str, name: str) ->
 
 
 def _span_extent() -> list[Column]:
-    return [F.count("*").alias("_size"), F.min("_value").alias("_lo"), F.max("_value").alias("_hi")]
+    size = F.sum("_times").alias("_size")
+    return [size, F.min("_value").alias("_lo"), F.max("_value").alias("_hi")]
 
 
 def _first_spans(values: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -78,16 +81,17 @@ def _first_spans(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return values.groupBy(*by, "_bucket").agg(*_span_extent()).withColumns(totals)
 
 
-def _split_spans(
-    values: DataFrame, spans: DataFrame, by: Sequence[str], sort_limit: int
-) -> DataFrame:
+def _split_spans(values: DataFrame, spans: Staged, by: Sequence[str], sort_limit: int) -> DataFrame:
     """Cut each small span into its distinct values, and each large one into equal slices."""
     value, lo, hi = F.col("_value"), F.col("_lo"), F.col("_hi")
     slice_no = F.floor(F.try_divide(value - lo, hi - lo) * SLICES_PER_SPAN)
     part = F.when(F.col("_size") <= sort_limit, value).otherwise(slice_no)
     within = F.sum("_size").over(Window.partitionBy(*by, "_start").orderBy("_lo"))
+    sides, keys = (values, spans.for_join), [*by, "_bucket"]
+    if not spans.is_small:
+        sides, keys = with_salts(*sides, keys, "_value", ROWS_PER_SALT), [*keys, SALT]
     return (
-        join_null_safe(values, spans, [*by, "_bucket"], "inner")
+        join_null_safe(*sides, keys, "inner")
         .where(value.between(lo, hi))
         .groupBy(*by, "_bucket", "n", "_start", part.alias("_part"))
         .agg(*_span_extent())

@@ -20,10 +20,9 @@ from flatlens.schemas import FEATURES, TREE_NODE
 # The module travels with the tasks that use it, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(leaf_index)
 
-# A model's size is set by its training settings, not by the data. These limits keep a wrong table
+# A model's size is set by its training settings, not by the data. This limit keeps a wrong table
 # from being collected and broadcast.
 MAX_TREES = 10_000
-MAX_CATALOG_PLACES = 1_000_000
 
 Tree = Sequence[dict]
 
@@ -102,10 +101,7 @@ class PriceModel:
     @cached_property
     def places(self) -> Staged:
         """One row per catalog location, with its ``list_pos`` and both codes."""
-        places = stage(encode_labels(flatten_catalog(self.catalog), self.labels))
-        if places.count > MAX_CATALOG_PLACES:
-            raise ValueError(f"A catalog may list at most {MAX_CATALOG_PLACES} locations")
-        return places
+        return stage(encode_labels(flatten_catalog(self.catalog), self.labels))
 
     def one_place_per_city(self) -> Column:
         """An array with the first of the ``places`` of each city."""

@@ -7,9 +7,10 @@ So the many result rows are never shuffled, and no popular city or flat forms a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatlens.operators.features import encode_labels, flatten_catalog
+from flatlens.operators.features import LABEL_KINDS, encode_labels, flatten_catalog
 from flatlens.operators.histogram import histograms
-from flatlens.operators.joins import join_lookup, lookup
+from flatlens.operators.joins import join_lookup, lookup, salted_join
+from flatlens.operators.ranking import ranked
 from flatlens.operators.scoring import Forest, PriceModel
 from flatlens.operators.staging import spread
 
@@ -93,10 +94,32 @@ def cross_city_benchmark(valid: DataFrame, model: PriceModel) -> DataFrame:
 
 
 def neighborhood_benchmark(valid: DataFrame, model: PriceModel) -> DataFrame:
-    """Each requested flat priced in every catalog neighborhood of its city, cheapest first."""
-    place = F.struct("neighborhood", "city_enc", "neighborhood_enc")
-    per_city = model.places.rows.groupBy("city").agg(F.collect_list(place).alias("places"))
-    return _rank_places(spread(valid).join(lookup(per_city), "city"), model.forest, "neighborhood")
+    """Each requested flat priced in every catalog neighborhood of its city, cheapest first.
+
+    A city that the catalog lacks has its own name as its only neighborhood, if that name has a code.
+    A catalog that is too large to broadcast is joined place by place instead of as arrays.
+    """
+    cities = model.labels.where(F.col("label_kind") == "city").select(
+        *(F.col("label_text").alias(kind) for kind in LABEL_KINDS)
+    )
+    unlisted = encode_labels(cities.join(model.catalog, "city", "left_anti"), model.labels)
+    listed = model.places.rows.drop("list_pos")
+    places = listed.unionByName(unlisted.dropna(subset="neighborhood_enc"))
+    if model.places.is_small:
+        place = F.struct("neighborhood", "city_enc", "neighborhood_enc")
+        per_city = lookup(places.groupBy("city").agg(F.collect_list(place).alias("places")))
+        return _rank_places(spread(valid).join(per_city, "city"), model.forest, "neighborhood")
+
+    flats = valid.select("request_id", "city", *FORM_LIMITS, F.col("neighborhood").alias("own"))
+    priced = (
+        salted_join(flats, places, ["city"], "request_id")
+        .withColumn("estimate", estimate(model.forest))
+        .withColumn("estimate_ppm2", F.col("estimate") / F.col("area_m2"))
+        .withColumn("is_requested", F.col("neighborhood") == F.col("own"))
+    )
+    return ranked(priced, ["request_id"], ["estimate_ppm2", "neighborhood"]).select(
+        "request_id", "neighborhood", "estimate", "estimate_ppm2", "rank", "is_requested"
+    )
 
 
 def _rank_places(flats: DataFrame, forest: Forest, varied: str, *also: str) -> DataFrame:

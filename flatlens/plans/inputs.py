@@ -7,11 +7,18 @@ from flatlens.operators.crawl import CRAWL_ORDER, crawled_listings
 from flatlens.operators.merging import dedup_by_url
 from flatlens.operators.staging import fill_cores
 from flatlens.schemas import RECORD_COLUMNS
+from flatlens.session import PAGE_DECODING, set_if_unset
 from flatlens.sources.csv_files import read_csv_records
 from flatlens.sources.csv_lines import parse_lines
 from flatlens.sources.tables import read_table
 
 
+def read_pages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The stored pages. A session that has made no choice gets the settings for decoding them."""
+    set_if_unset(spark, PAGE_DECODING)
+    return fill_cores(read_table(spark, input_dir, "listing_pages"))
+
+
 def parsed_csv_lines(spark: SparkSession, input_dir: str, csv_path: str | None) -> DataFrame:
     """The records of the CSV files at ``csv_path`` if given, otherwise of the table of lines."""
     if csv_path:
@@ -32,6 +39,6 @@ def topup_flats(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _crawled(spark: SparkSession, input_dir: str, run_kind: str, targets: DataFrame) -> DataFrame:
-    pages = read_table(spark, input_dir, "listing_pages").where(F.col("run_kind") == run_kind)
-    flats = crawled_listings(fill_cores(pages), targets)
+    pages = read_pages(spark, input_dir).where(F.col("run_kind") == run_kind)
+    flats = crawled_listings(pages, targets)
     return flats.select(*CRAWL_ORDER, *RECORD_COLUMNS)

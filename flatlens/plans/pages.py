@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flatlens.operators import crawl, extraction
-from flatlens.operators.staging import fill_cores
+from flatlens.plans.inputs import read_pages
 from flatlens.schemas import RECORD_COLUMNS
 from flatlens.sources.tables import read_table
 
@@ -49,22 +49,19 @@ def crawl_stop_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def district_crawl_gain(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure how many more offers a city's district targets find than its city-wide search."""
-    crawled = crawl.crawled_listings(_pages(spark, input_dir), _targets(spark, input_dir))
+    crawled = crawl.crawled_listings(read_pages(spark, input_dir), _targets(spark, input_dir))
     return crawl.district_gain(crawled)
 
 
 def target_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the crawl targets that return the same offers."""
     targets = _targets(spark, input_dir)
-    return crawl.target_overlap(crawl.crawled_listings(_pages(spark, input_dir), targets), targets)
-
-
-def _pages(spark: SparkSession, input_dir: str) -> DataFrame:
-    return fill_cores(read_table(spark, input_dir, "listing_pages"))
+    crawled = crawl.crawled_listings(read_pages(spark, input_dir), targets)
+    return crawl.target_overlap(crawled, targets)
 
 
 def _fetches(spark: SparkSession, input_dir: str) -> DataFrame:
-    return extraction.extract_page_payload(_pages(spark, input_dir))
+    return extraction.extract_page_payload(read_pages(spark, input_dir))
 
 
 def _targets(spark: SparkSession, input_dir: str) -> DataFrame:

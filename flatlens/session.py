@@ -12,7 +12,11 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A page's JSON may repeat a key, the last one winning. Spark offers this only for a whole session.
+PAGE_DECODING = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 SQL_DEFAULTS = {
+    **PAGE_DECODING,
     "spark.sql.session.timeZone": "UTC",
     # One city or URL can hold a third of a table, so splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -40,3 +44,10 @@ def set_if_unset(spark: SparkSession, defaults: dict[str, str]) -> list[str]:
     for key in unset:
         spark.conf.set(key, defaults[key])
     return unset
+
+
+def require_settings(spark: SparkSession, required: dict[str, str], purpose: str) -> None:
+    """Refuse to go on in a session whose settings would silently change the result."""
+    for key, value in required.items():
+        if spark.conf.get(key).lower() != value:
+            raise RuntimeError(f"{purpose} needs the session setting {key}={value}")

@@ -60,3 +60,10 @@ def test_overlap_and_district_gain(spark):
         ("aster", "north/aster/mill", 2, 3, 1, 1 / 3),
         ("north/aster/mill", "lake", 3, 2, 2, 1.0),
     ]
+
+
+def test_decoding_refuses_a_session_that_would_reject_repeated_keys(spark, settings):
+    settings({"spark.sql.variant.allowDuplicateKeys": "false"})
+    with pytest.raises(RuntimeError, match="allowDuplicateKeys=true"):
+        extract_page_payload(b.table(spark, "listing_pages", []))
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"

@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from flatlens.operators import features
 from flatlens.plans import preparation
@@ -46,14 +47,15 @@ def test_the_split_holds_out_a_fifth_of_any_group_whatever_the_layout(spark, med
             assert abs(is_test.sum() - 0.2 * len(is_test)) <= 2 * len(is_test) ** 0.5 + 1
 
 
-def test_price_levels_come_from_the_training_rows_alone(spark):
+def test_price_levels_come_from_the_training_rows_of_other_folds_alone(spark):
     given = [("A", "Mill", 1), ("A", "Zoo", 4), ("A", "Mill", 9), ("A", "New", 9), ("B", "Zoo", 9)]
     listings = [
         b.listing(seq, city=city, neighborhood=name, price=unit_price * 50)
         for seq, (city, name, unit_price) in enumerate(given)
     ]
     rows = b.table(spark, "listings", listings)
-    encoded = features.encode_by_price_level(rows, rows.where("ingest_seq < 2"), prior_rows=1)
+    fold = F.when(F.col("ingest_seq") < 2, F.col("ingest_seq"))
+    encoded = features.encode_by_price_level(rows, fold, prior_rows=1)
     levels = [level for _, level in tuples(encoded, "ingest_seq", "neighborhood_level")]
     city = 100 * math.log(2)
-    assert levels == pytest.approx([city / 2, city * 3 / 2, city / 2, city, None])
+    assert levels == pytest.approx([2 * city, 0, city / 2, city, None])

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from flatlens.cli import COMMANDS
-from flatlens.plans.inputs import parsed_csv_lines
+from flatlens.plans.inputs import parsed_csv_lines, topup_flats
 from flatlens.sources.csv_lines import accepted_lines
 from tests.comparing import physical_plan
 
@@ -38,6 +38,16 @@ def test_a_page_is_searched_and_parsed_once(plan_of, name):
     assert plan.count("regexp_extract(") == plan.count("parseJson(") == 1
 
 
+def test_only_the_targets_pages_are_decoded_and_their_items_are_shuffled_once(spark, small):
+    after_decoding, _, before = physical_plan(topup_flats(spark, small)).partition("regexp_extract(")
+    assert "BroadcastHashJoin" in before and "Join" not in after_decoding
+    assert after_decoding.count("Exchange hashpartitioning") == 1
+
+
+def test_correlations_take_one_aggregation_of_unmultiplied_rows(plan_of):
+    assert "Generate" not in plan_of("feature_correlations").partition("Exchange")[2]
+
+
 def test_a_csv_line_is_split_once(spark, small):
     lines = accepted_lines(parsed_csv_lines(spark, small, None)).where("price > 0")
     assert physical_plan(lines).count("from_csv(") == 1

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatlens.functions.numbers import format_amount
-from flatlens.operators import evaluation, scoring, valuation
+from flatlens.operators import budgets, evaluation, scoring, staging, valuation
 from flatlens.operators.features import split_train_test
 from flatlens.plans import monitoring, requests
 from tests import builders as b
@@ -63,10 +63,25 @@ def test_a_benchmark_shows_the_very_same_estimate_for_the_requested_place(spark,
     assert set() < set(tuples(own, *estimates.columns)) <= set(tuples(estimates))
 
 
-def test_an_oversized_catalog_is_refused(spark, model, monkeypatch):
-    monkeypatch.setattr(scoring, "MAX_CATALOG_PLACES", 3)
-    with pytest.raises(ValueError, match="at most 3 locations"):
-        valuation.cross_city_benchmark(checked(spark, model, b.request(1)), model)
+@pytest.mark.parametrize("broadcast_limit", [0, 2**20])
+def test_a_catalog_of_any_size_serves_and_a_city_outside_it_stands_for_itself(
+    spark, model, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(staging, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    coded = b.model_tables([], CATALOG | {"Cedar": ["Cedar"], "Dune": ["Mill"]})["model_labels"]
+    model = scoring.PriceModel(model.trees, b.table(spark, "model_labels", coded), model.catalog)
+    asked = [b.request(n, city=city) for n, city in enumerate(["Aster", "Cedar", "Dune"])]
+    near = valuation.neighborhood_benchmark(checked(spark, model, *asked), model)
+    price = pytest.approx(400_000), pytest.approx(8000)
+    assert tuples(near) == [
+        (0, "Mill", *price, 1, True),
+        (0, "Zoo", *price, 2, False),
+        (0, "Żuraw", *price, 3, False),
+        (1, "Cedar", *price, 1, False),
+    ]
+    question = spark.createDataFrame([(500_000, 2)], "budget long, wanted_rooms int")
+    fits = tuples(budgets.max_affordable_area(question, model), "neighborhood", "area_m2")
+    assert fits == [(name, 55.0) for name in ("Mill", "Pier", "Zoo", "Żuraw")]
 
 
 def test_amounts_are_truncated_and_grouped(spark):
