@@ -1,10 +1,14 @@
-"""The nearest listings among those that one task holds, for many probes at once.
+"""The nearest items among those that one task holds, for many probes at once.
 
-Neighbouring listings are packed into small blocks. Each probe opens the blocks in the order of
-their least possible distance, and stops at the first that cannot improve on what it has found.
+An item is a listing, or the bounding box of many. Neighbouring items are packed into small blocks.
+Each probe opens the blocks in the order of their least possible distance, and stops at the first
+that cannot improve on what it has found.
+
+A rank is a complex number. Those order by real and then by imaginary part: here by distance, and
+then by the item's number.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from math import ceil, sqrt
 
 import numpy as np
@@ -18,34 +22,54 @@ _BATCH = 2**18
 BoxDistance = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
-def nearest_rows(
-    probes: np.ndarray, points: np.ndarray, k: int, distance: BoxDistance, by_price: bool
-) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of each probe and of its ``k`` nearest points, the earlier point winning a tie.
+class Blocks:
+    """Items with the lowest and highest rooms, area and price ``lo`` and ``hi``, along axis 0.
 
-    ``points`` holds rooms, area and price along axis 0. ``by_price`` tells whether the price adds
-    to the distance, so that blocks should be narrow in price as well as in area.
+    ``by_price`` tells whether blocks should be narrow in price as well as in area.
     """
-    blocks, is_filler = _pack(points, by_price)
-    members = points[:, blocks]
-    lo, hi, earliest = members.min(axis=2), members.max(axis=2), blocks.min(axis=1)
-    # Complex numbers order by real and then by imaginary part: here by distance, then by arrival.
-    best = np.full((probes.shape[1], k), complex(np.inf))
-    step = _BATCH // len(blocks) + 1
-    for start in range(0, len(best), step):
-        wanted, kept = probes[:, start : start + step, None], best[start : start + step]
-        unopened, searching = distance(wanted, lo, hi), np.arange(len(kept))
-        while len(searching):
-            block = unopened[searching].argmin(axis=1)
-            improves = unopened[searching, block] + 1j * earliest[block] < kept[searching, -1]
-            searching, block = searching[improves], block[improves]
-            unopened[searching, block] = np.inf
-            inside = members[:, block]
-            found = distance(wanted[:, searching], inside, inside) + 1j * blocks[block]
-            found[is_filler[block]] = np.inf
-            kept[searching] = np.partition(np.hstack([kept[searching], found]), k - 1)[:, :k]
-    probe, place = np.isfinite(best).nonzero()
-    return probe, best.imag[probe, place].astype(np.int64)
+
+    def __init__(self, lo: np.ndarray, hi: np.ndarray, distance: BoxDistance, by_price: bool):
+        self.distance = distance
+        self.items, self.is_filler = _pack(lo, by_price)
+        self.lo, self.hi = lo[:, self.items], hi[:, self.items]
+        self.earliest = self.items.min(axis=1)
+
+    def nearest(self, probes: np.ndarray, bounds: np.ndarray, k: int) -> np.ndarray:
+        """[probe, place] ranks of the ``k`` best items. The probe's bound fills the places left."""
+        best = np.repeat(bounds[:, None], k, axis=1)
+        for part, unopened in self._block_distances(probes):
+            wanted, kept, searching = probes[:, part], best[part], np.arange(len(unopened))
+            while len(searching):
+                block = unopened[searching].argmin(axis=1)
+                least = unopened[searching, block] + 1j * self.earliest[block]
+                improves = least < kept[searching, -1]
+                searching, block = searching[improves], block[improves]
+                unopened[searching, block] = np.inf
+                found = self._ranks(wanted[:, searching], block)
+                kept[searching] = np.partition(np.hstack([kept[searching], found]), k - 1)[:, :k]
+        return np.sort(best)
+
+    def within(self, probes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The numbers of probes and of the items that rank better than their bounds, as two rows."""
+        pairs = []
+        for part, distances in self._block_distances(probes):
+            probe, block = np.nonzero(distances + 1j * self.earliest < bounds[part, None])
+            for first in range(0, len(probe), _BATCH // BLOCK_ROWS):
+                some = slice(first, first + _BATCH // BLOCK_ROWS)
+                asking, opened = probe[some] + part.start, block[some]
+                row, place = np.nonzero(self._ranks(probes[:, asking], opened) < bounds[asking, None])
+                pairs.append([asking[row], self.items[opened[row], place]])
+        return np.hstack([np.zeros((2, 0), int), *pairs])
+
+    def _block_distances(self, probes: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        lo, hi, step = self.lo.min(axis=2), self.hi.max(axis=2), _BATCH // len(self.items) + 1
+        for start in range(0, probes.shape[1], step):
+            part = slice(start, start + step)
+            yield part, self.distance(probes[:, part, None], lo, hi)
+
+    def _ranks(self, probes: np.ndarray, block: np.ndarray) -> np.ndarray:
+        distances = self.distance(probes[:, :, None], self.lo[:, block], self.hi[:, block])
+        return np.where(self.is_filler[block], np.inf, distances) + 1j * self.items[block]
 
 
 def _pack(points: np.ndarray, by_price: bool) -> tuple[np.ndarray, np.ndarray]:

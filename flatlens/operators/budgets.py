@@ -10,21 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.functions.once import fields_once
-from flatlens.operators.block_search import BoxDistance
 from flatlens.operators.joins import join_lookup
 from flatlens.operators.leaf_index import LeafIndex
-from flatlens.operators.nearest import (
-    CELL_LIMIT,
-    PROBE_ID,
-    Difference,
-    Search,
-    candidate_pairs,
-    gap_to,
-    reach_of,
-)
+from flatlens.operators.nearest import nearest_listings
 from flatlens.operators.ranking import first_row, ranked
 from flatlens.operators.scoring import Forest, PriceModel, feature_columns
 from flatlens.operators.staging import spread, stage
+from flatlens.operators.tiles import Search
 from flatlens.operators.valuation import FORM_LIMITS, SELLER, distinct_requests
 
 BUDGET_LIMITS = {"budget": (100_000, 3_000_000), "rooms": FORM_LIMITS["rooms"]}
@@ -66,11 +58,10 @@ def max_affordable_area(questions: DataFrame, model: PriceModel) -> DataFrame:
     """
     per_city = questions.withColumn("city_enc", F.explode(model.one_place_per_city()["city_enc"]))
     area, price = F.col("area_m2"), F.col("estimate")
+    # Neighbouring rows then probe the same cells of the model, which are priced only once.
+    in_order = spread(per_city).sortWithinPartitions("city_enc", "wanted_rooms", "budget")
     return (
-        spread(per_city)
-        # Neighbouring rows then probe the same cells of the model, which are priced only once.
-        .sortWithinPartitions("city_enc", "wanted_rooms", "budget")
-        .join(model.places.for_join, "city_enc")
+        join_lookup(in_order, model.places, ["city_enc"], "budget")
         .select("*", fields_once(_bisect_area(model.forest)))
         .where(area >= MIN_AREA)
         .select(
@@ -97,9 +88,7 @@ def top_affordable_cities(best_fits: DataFrame, k: int = 8) -> DataFrame:
     return best_fits.where(F.col("rank") <= k)
 
 
-def closest_affordable_listing(
-    fits: DataFrame, clean: DataFrame, cell_limit: int = CELL_LIMIT
-) -> DataFrame:
+def closest_affordable_listing(fits: DataFrame, clean: DataFrame) -> DataFrame:
     """Add ``listing``: the city's linked listing nearest in area to the fit, or null.
 
     Only listings within the budget and with at least the wanted rooms qualify.
@@ -107,19 +96,29 @@ def closest_affordable_listing(
     fits = stage(fits).rows
     fit = [*QUESTION, "city", "fit_area"]
     shown = ["ingest_seq", "url", "area_m2", "rooms", "price"]
-    pairs = candidate_pairs(
+    pairs = nearest_listings(
         fits.withColumnRenamed("area_m2", "fit_area").select(fit).distinct(),
         clean.where(F.col("url").isNotNull() & F.col("rooms").isNotNull()).select("city", *shown),
-        _AffordableFlats(),
-        cell_limit,
+        affordable_flats(),
     )
-    order = [F.abs(F.col("area_m2") - F.col("fit_area")), "ingest_seq"]
-    closest = first_row(pairs, [PROBE_ID], order).select(
+    closest = pairs.select(
         *QUESTION, "city", F.col("fit_area").alias("area_m2"), F.struct(*shown).alias("listing")
     )
     return fits.join(closest, [*QUESTION, "city", "area_m2"], "left")
 
 
+def affordable_flats() -> Search:
+    """Listings within the budget and with enough rooms rank by their difference in area."""
+
+    def area_gap(wanted: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+        rooms, area, budget = wanted
+        (_, smallest, cheapest), (most_rooms, largest, _) = lo, hi
+        gap = np.maximum(smallest - area, area - largest).clip(0)
+        return np.where((most_rooms >= rooms) & (cheapest <= budget), gap, np.inf)
+
+    return Search(1, ("wanted_rooms", "fit_area", "budget"), area_gap, weighs_price=False)
+
+
 def budget_search(valid: DataFrame, model: PriceModel, clean: DataFrame, k: int = 8) -> DataFrame:
     """Per request, the ``k`` cities where it buys the most space, each with a listing's URL."""
     best = best_fit_per_city(max_affordable_area(distinct_questions(valid), model))
@@ -155,46 +154,3 @@ def _bisect_area(forest: Forest) -> Column:
     rooms = F.col("wanted_rooms")
     flat = feature_columns(area_m2=0, rooms=rooms, floor=SEARCH_FLOOR, **SELLER)
     return bisect_area("budget", *flat)
-
-
-class _AffordableFlats(Search):
-    """Listings rank by their difference in area, then by arrival."""
-
-    k = 1
-    wanted = ("wanted_rooms", "fit_area", "budget")
-    weighs_price = False
-
-    def box_distance(self) -> BoxDistance:
-        def area_gap(wanted: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
-            rooms, area, budget = wanted
-            (_, smallest, cheapest), (most_rooms, largest, _) = lo, hi
-            gap = np.maximum(smallest - area, area - largest).clip(0)
-            return np.where((most_rooms >= rooms) & (cheapest <= budget), gap, np.inf)
-
-        return area_gap
-
-    def steps(self, depth: int) -> tuple[float, float]:
-        # Prices only need telling apart once a crowded cell is down to a single area.
-        return 8 / 32**depth, 2**24 / 32 ** max(0, depth - 2)
-
-    def guaranteed(self) -> Column:
-        has_rooms = F.col("rooms_lo") >= F.col("wanted_rooms")
-        return (has_rooms & (F.col("price_lo") <= F.col("budget"))).cast("int")
-
-    def best_case(self) -> Column:
-        return self._rank(gap_to, F.col("ingest_seq_lo"))
-
-    def worst_case(self) -> Column:
-        first, last = F.col("ingest_seq_lo"), F.col("ingest_seq_hi")
-        return self._rank(reach_of, F.when(self._all_affordable(), first).otherwise(last))
-
-    def is_uniform(self) -> Column:
-        return (F.col("area_m2_lo") == F.col("area_m2_hi")) & self._all_affordable()
-
-    @staticmethod
-    def _all_affordable() -> Column:
-        return F.col("price_hi") <= F.col("budget")
-
-    @staticmethod
-    def _rank(difference: Difference, arrival: Column) -> Column:
-        return F.struct(difference(F.col("fit_area"), "area_m2").alias("gap"), arrival.alias("seq"))

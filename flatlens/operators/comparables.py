@@ -1,119 +1,96 @@
 """The real listings that most resemble a requested flat."""
 
-from dataclasses import dataclass
-
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatlens.operators.block_search import BoxDistance
+from flatlens.operators.cleaning import RULES
 from flatlens.operators.joins import join_lookup
-from flatlens.operators.nearest import (
-    CELL_LIMIT,
-    PROBE_ID,
-    Difference,
-    Search,
-    candidate_pairs,
-    gap_to,
-    reach_of,
-)
+from flatlens.operators.nearest import nearest_listings
 from flatlens.operators.ranking import first_rows
-from flatlens.operators.staging import stage
+from flatlens.operators.staging import checkpointed, stage
+from flatlens.operators.tiles import EXTENTS, Search
 
 # How much a relative difference in each column adds to the distance.
 WEIGHTS = {"area_m2": 0.5, "rooms": 0.3, "price": 0.2}
-# Distances that agree to nine decimals are ties.
-RESOLUTION = 1e-9
 
+_PICK = ["request_id", "rank", "ingest_seq", "distance"]
 _SHOWN = ["neighborhood", "area_m2", "rooms", "floor", "price", "price_per_m2", "url"]
 
 
-def comparable_listings(
-    estimates: DataFrame,
-    serving: DataFrame,
-    k: int = 6,
-    tolerance: float = 0.0,
-    cell_limit: int = CELL_LIMIT,
-) -> DataFrame:
+def comparable_listings(estimates: DataFrame, serving: DataFrame, k: int = 6) -> DataFrame:
     """For each priced request, the ``k`` listings of its city nearest in area, rooms and price.
 
-    Differences are relative to the request and its estimate. A listing without a room count has a
-    null distance and comes last. With a ``tolerance`` the search for very many requests ends
-    sooner, and the distance at any rank may exceed the true one by that much.
+    Differences are relative to the request and its estimate, whatever that estimate's sign. A
+    listing without a room count has a null distance and comes last; with an estimate of 0, all do.
     """
-    asked = estimates.select(
-        "request_id",
-        "city",
-        F.col("area_m2").alias("wanted_area_m2"),
-        F.col("rooms").cast("long").alias("wanted_rooms"),
-        F.col("estimate").alias("wanted_price"),
-    )
-    flats = stage(asked).rows.where(F.col("wanted_price") > 0)
-    flat = flats.columns[1:]
-    pairs = candidate_pairs(
-        flats.select(flat).distinct(),
-        serving.select("city", "ingest_seq", *_SHOWN),
-        _SimilarFlats(k, tolerance),
-        cell_limit,
-    )
-    distance = _distance(lambda wanted, name: F.abs(F.col(name) - wanted))
-    order = [F.floor(F.col("distance") * 1e9 + 0.5).asc_nulls_last(), "ingest_seq"]
-    nearest = (
-        first_rows(pairs.withColumn("distance", distance), [PROBE_ID], order, k)
-        .drop(PROBE_ID)
+    listings = serving.select("city", "ingest_seq", *_SHOWN)
+    return (
+        _answer(checkpointed(_flats(estimates)), listings, k)
         .fillna({"rooms": 0, "floor": 0})
         .withColumn("price_per_m2", F.rint("price_per_m2").cast("long"))
+        .select(*_PICK, *_SHOWN)
     )
-    answered = join_lookup(flats, nearest, flat, "request_id")
-    return answered.select("request_id", "rank", "ingest_seq", "distance", *_SHOWN)
-
-
-def _distance(difference: Difference) -> Column:
-    area, rooms, price = (
-        weight * difference(F.col(f"wanted_{name}"), name) / F.col(f"wanted_{name}")
-        for name, weight in WEIGHTS.items()
-    )
-    return area + rooms + price
 
 
-@dataclass(frozen=True)
-class _SimilarFlats(Search):
-    k: int
-    tolerance: float
+def approx_comparable_listings(
+    estimates: DataFrame, serving: DataFrame, tolerance: float, k: int = 6
+) -> DataFrame:
+    """Listings whose distance at each rank exceeds that of the nearest by at most ``tolerance``.
 
-    wanted = ("wanted_rooms", "wanted_area_m2", "wanted_price")
-    weighs_price = True
+    The search sees only the first ``k`` listings of each cell of a fixed grid, so its index stops
+    growing with the table. The cells are fine enough for any request whose area and estimate are
+    not below those of a clean listing. Other requests search all listings.
+    """
+    least = {"area_m2": RULES.area_m2[0], "price": RULES.price[0]}
+    cell = F.array(
+        *(F.floor(F.col(name) / (tolerance / 2 * x / WEIGHTS[name])) for name, x in least.items())
+    )
+    listings = serving.select("city", "ingest_seq", *EXTENTS)
+    firsts = first_rows(listings.withColumn("cell", cell), ["city", "rooms", "cell"], ["ingest_seq"], k)
+    is_plausible = (F.col("wanted_area_m2") >= least["area_m2"]) & (
+        F.col("wanted_price") >= least["price"]
+    )
+    flats = stage(_flats(estimates), others=F.count_if(~is_plausible))
+    picks = _answer(flats.rows.where(is_plausible), checkpointed(firsts.select(listings.columns)), k)
+    if flats.metrics["others"]:
+        picks = picks.unionByName(_answer(flats.rows.where(~is_plausible), listings, k))
+    return picks.select(_PICK)
 
-    def box_distance(self) -> BoxDistance:
-        weights = [WEIGHTS[name.removeprefix("wanted_")] for name in self.wanted]
 
-        def rounded_distance(wanted: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
-            rooms, area, price = (
-                weight * np.maximum(least - value, value - most).clip(0) / value
-                for weight, value, least, most in zip(weights, wanted, lo, hi)
-            )
-            # Without a room count the sum is NaN. Such a listing qualifies, but comes last.
-            return np.fmin(np.floor((area + rooms + price) * 1e9 + 0.5), np.finfo(float).max)
+def similar_flats(k: int) -> Search:
+    """Listings rank by their distance, and distances that agree to nine decimals are ties."""
+    weights = [WEIGHTS[name] for name in EXTENTS]
 
-        return rounded_distance
+    def least(weight: float, value: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+        gap = np.maximum(lo - value, value - hi).clip(0)
+        return weight * (np.where(value < 0, hi - value, gap) if (value < 0).any() else gap) / value
 
-    def steps(self, depth: int) -> tuple[float, float]:
-        # For a typical flat, one square metre and 2^15 in price add about the same distance.
-        area_step = 16 / 8**depth
-        return area_step, area_step * 2**15
+    def rounded_distance(wanted: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+        with np.errstate(divide="ignore", invalid="ignore"):
+            rooms, area, price = map(least, weights, wanted, lo, hi)
+        # A listing whose distance is no number qualifies, but comes last.
+        return np.fmin(np.floor((area + rooms + price) * 1e9 + 0.5), np.finfo(float).max)
 
-    def guaranteed(self) -> Column:
-        return F.col("n")
+    return Search(k, tuple(f"wanted_{name}" for name in EXTENTS), rounded_distance, True)
 
-    def best_case(self) -> Column:
-        return F.least(self._bound(gap_to) + (self.tolerance - 2 * RESOLUTION), self.worst_case())
 
-    def worst_case(self) -> Column:
-        return self._bound(reach_of)
+def _flats(estimates: DataFrame) -> DataFrame:
+    return estimates.select(
+        "request_id",
+        "city",
+        F.col("area_m2").alias("wanted_area_m2"),
+        F.col("rooms").cast("long").alias("wanted_rooms"),
+        F.col("estimate").alias("wanted_price"),
+    )
 
-    def is_uniform(self) -> Column:
-        return self.worst_case() <= self._bound(gap_to) + self.tolerance
 
-    @staticmethod
-    def _bound(difference: Difference) -> Column:
-        return F.when(F.col("rooms_lo").isNull(), float("inf")).otherwise(_distance(difference))
+def _answer(flats: DataFrame, listings: DataFrame, k: int) -> DataFrame:
+    """Search once per distinct flat, and hand the listings found to all who asked for it."""
+    flat = flats.columns[1:]
+    area, rooms, price = (
+        F.try_divide(weight * F.abs(F.col(name) - F.col(f"wanted_{name}")), f"wanted_{name}")
+        for name, weight in WEIGHTS.items()
+    )
+    nearest = nearest_listings(flats.select(flat).distinct(), listings, similar_flats(k))
+    return join_lookup(flats, nearest.withColumn("distance", area + rooms + price), flat, "request_id")

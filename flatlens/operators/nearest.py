@@ -1,224 +1,91 @@
 """An exact nearest-neighbour join that never compares every probe with every listing of its city.
 
-Few probes are broadcast. The listings are then scanned once and not shuffled: each task passes on
-only its own nearest ones.
-
-Many probes are handled by branch and bound over nested grids. Listings are summarised per grid
-cell, as a count and a bounding box. A probe keeps only the cells that may still hold one of its
-nearest listings, and those are replaced by their finer sub-cells until all are small. Only then do
-probes meet single listings, a few cells' worth each. The depth grows with the logarithm of the
-table size, and every step is an equi-join.
+Five narrow columns of the listings are sorted once and cut into tiles of bounded size, so a large
+city or a crowd of equal flats simply fills more tiles. Each probe visits its likeliest tile, and
+what it finds there bounds the rest of its search. Most probes are settled by that; the others visit
+the few tiles whose bounding boxes could still do better. The steps are the same at every size.
 """
 
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from itertools import count
+from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from flatlens.operators import block_search
-from flatlens.operators.block_search import BoxDistance, nearest_rows
-from flatlens.operators.joins import lookup, salted_join
+from flatlens.operators import block_search, tiles
+from flatlens.operators.joins import SALT, salted_join, with_salts
 from flatlens.operators.ranking import first_rows
-from flatlens.operators.staging import Staged, spread, stage
+from flatlens.operators.staging import checkpointed, concurrently, spread, stage
+from flatlens.operators.tiles import EXTENTS, Search
 
-# The module travels with the tasks that use it, so executors need no copy of the package.
+# The modules travel with the tasks that use them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(block_search)
+cloudpickle.register_pickle_by_value(tiles)
 
-# Every task searches for every broadcast probe. Beyond this number the grids cost less.
-MAX_BROADCAST_PROBES = 100_000
-# While it searches for them, a task holds this much of its listings and of its result at a time.
-CHUNK_BYTES = 64 * 2**20
-PAIRS_PER_BATCH = 10_000
-# A cell with more listings than this is crowded, and is split further.
-CELL_LIMIT = 512
-PROBE_ID = "probe_id"
+# A city or tile with more probes than this is served by several tasks.
+PROBES_PER_TASK = 100_000
 
-# How far a probe's value lies from the named column of a listing or of a cell.
-Difference = Callable[[Column, str], Column]
 
-_CELL = ["city", "_rooms_cell", "_area_cell", "_price_cell"]
-_EXTENTS = ("rooms", "area_m2", "price", "ingest_seq")
+def nearest_listings(probes: DataFrame, listings: DataFrame, search: Search) -> DataFrame:
+    """Each probe beside its ``search.k`` nearest listings of the same city, with their ``rank``.
 
-
-class Search(ABC):
-    """What "nearest" means. Of equally near listings, the lower ``ingest_seq`` must win.
-
-    The bounds are expressions over a probe's columns and a cell's summary: ``n``, and the
-    extremes ``NAME_lo`` and ``NAME_hi`` of rooms, area_m2, price and ingest_seq.
+    Probes should be distinct, and must share no column but ``city`` with the listings, whose
+    ``ingest_seq`` is unique. The listings' other columns are fetched for the winners only.
     """
-
-    k: int
-    # The probe's numeric columns, and whether a difference in price adds to the distance.
-    wanted: tuple[str, ...]
-    weighs_price: bool
-
-    @abstractmethod
-    def box_distance(self) -> BoxDistance:
-        """What listings rank by, over arrays of the ``wanted`` columns and of bounding boxes."""
-
-    @abstractmethod
-    def steps(self, depth: int) -> tuple[float, float]:
-        """A cell's extent in area and in price: shrinking powers of two, so that cells nest."""
-
-    @abstractmethod
-    def guaranteed(self) -> Column:
-        """How many of the cell's listings surely qualify. 0 must mean that none does."""
-
-    @abstractmethod
-    def best_case(self) -> Column:
-        """No listing of the cell ranks better than this."""
-
-    @abstractmethod
-    def worst_case(self) -> Column:
-        """The guaranteed listings rank no worse than this."""
-
-    @abstractmethod
-    def is_uniform(self) -> Column:
-        """Whether the cell's listings serve the probe alike, so that its earliest ones will do."""
-
-
-def candidate_pairs(
-    probes: DataFrame, listings: DataFrame, search: Search, cell_limit: int = CELL_LIMIT
-) -> DataFrame:
-    """Pair each probe with a few listings of its city, among which are its ``search.k`` nearest.
-
-    Probes should be distinct, and must share no column but ``city`` with the listings. Each gets a
-    ``PROBE_ID`` by which its pairs can be ranked.
-    """
-    numbered = stage(probes.withColumn(PROBE_ID, F.monotonically_increasing_id()))
-    if numbered.is_small and numbered.count <= MAX_BROADCAST_PROBES:
-        return _pairs_by_scan(numbered.rows, listings, search)
-    return _pairs_by_grids(numbered, listings, search, max(cell_limit, search.k))
-
-
-def gap_to(value: Column, extent: str) -> Column:
-    """The least distance between a probe's value and a cell's extent in one column."""
-    return F.greatest(F.col(f"{extent}_lo") - value, value - F.col(f"{extent}_hi"), F.lit(0))
-
-
-def reach_of(value: Column, extent: str) -> Column:
-    """The greatest distance between a probe's value and a cell's extent in one column."""
-    return F.greatest(F.col(f"{extent}_hi") - value, value - F.col(f"{extent}_lo"))
-
-
-def _pairs_by_scan(probes: DataFrame, listings: DataFrame, search: Search) -> DataFrame:
-    shared = probes.sparkSession.sparkContext.broadcast(probes.toArrow())
-    schema = StructType([*probes.schema, *listings.drop("city").schema]).toNullable()
-    # Tasks get plain values, since they cannot import the classes of this package.
-    wanted, names = search.wanted, schema.names
-    rule = search.k, search.box_distance(), search.weighs_price
-
-    def numbers(table: pa.Table, columns: tuple[str, ...]) -> np.ndarray:
-        return np.array([table[name].to_numpy() for name in columns], float)
-
-    def pairs_in(chunk: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked, held = shared.value, pa.Table.from_batches(chunk).sort_by("ingest_seq")
-        cities = asked["city"].unique()
-        asked_in, held_in = (pc.index_in(t["city"], cities).to_numpy() for t in (asked, held))
-        values, points = numbers(asked, wanted), numbers(held, ("rooms", "area_m2", "price"))
-        for city in np.intersect1d(asked_in, held_in):
-            askers, offers = np.flatnonzero(asked_in == city), np.flatnonzero(held_in == city)
-            probe, point = nearest_rows(values[:, askers], points[:, offers], *rule)
-            for start in range(0, len(probe), PAIRS_PER_BATCH):
-                part = slice(start, start + PAIRS_PER_BATCH)
-                left = asked.take(askers[probe[part]])
-                right = held.drop_columns("city").take(offers[point[part]])
-                yield from pa.table(left.columns + right.columns, names).to_batches()
-
-    def search_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = []
-        for batch in batches:
-            chunk.append(batch)
-            if sum(held.nbytes for held in chunk) >= CHUNK_BYTES:
-                yield from pairs_in(chunk)
-                chunk = []
-        if chunk:
-            yield from pairs_in(chunk)
-
-    return listings.mapInArrow(search_task, schema)
-
-
-def _pairs_by_grids(frontier: Staged, listings: DataFrame, search: Search, limit: int) -> DataFrame:
-    probe = frontier.rows.columns
-    for depth in count():
-        inside = _within(_with_cell(listings, search, depth - 1), frontier) if depth else listings
-        cells = _with_cell(inside, search, depth).groupBy(_CELL).agg(*_summary())
-        kept = _prune(_descend(spread(frontier.rows, PROBE_ID), cells, search, depth), search)
-        frontier = stage(
-            kept.select(*probe, *_CELL[1:], "n", "_bound", search.is_uniform().alias("_uniform")),
-            crowded=F.count_if(F.col("n") > limit),
-            unsettled=F.count_if((F.col("n") > limit) & ~F.col("_uniform")),
-        )
-        if not frontier.metrics["unsettled"]:
-            break
-
-    members = _with_cell(listings, search, depth)
-    if frontier.metrics["crowded"]:
-        # The crowded cells are uniform by now, so their first rows include their nearest ones.
-        members = first_rows(_within(members, frontier), _CELL, ["ingest_seq"], limit)
-    as_cell = {f"{name}_{end}": F.col(name) for name in _EXTENTS for end in ("lo", "hi")}
-    if frontier.is_small:
-        pairs = members.join(frontier.for_join, _CELL)
-    else:
-        pairs = salted_join(frontier.rows, members, _CELL, PROBE_ID)
-    close = pairs.withColumns(as_cell).where(_may_matter(search))
-    return close.select(*probe, *listings.drop("city").columns)
-
-
-def _with_cell(listings: DataFrame, search: Search, depth: int) -> DataFrame:
-    area_step, price_step = search.steps(depth)
-    return listings.withColumns(
-        {
-            "_rooms_cell": F.coalesce(F.col("rooms").cast("long"), F.lit(2**32)),
-            "_area_cell": F.floor(F.col("area_m2") / area_step),
-            "_price_cell": F.floor(F.col("price") / price_step),
-        }
+    numbered, index = concurrently(
+        probes.sparkSession,
+        lambda: stage(probes.withColumn("probe_id", F.monotonically_increasing_id())),
+        lambda: tile_index(listings),
     )
-
-
-def _within(listings: DataFrame, frontier: Staged) -> DataFrame:
-    """Drop the listings of cells that no probe keeps, if that takes no more than a broadcast."""
-    kept = frontier if frontier.is_small else stage(frontier.rows.select(_CELL).distinct())
-    if not kept.is_small:
-        return listings
-    return listings.join(kept.for_join.select(_CELL), _CELL, "left_semi")
-
-
-def _summary() -> list[Column]:
-    return [
-        F.count("*").alias("n"),
-        *(F.min(name).alias(f"{name}_lo") for name in _EXTENTS),
-        *(F.max(name).alias(f"{name}_hi") for name in _EXTENTS),
-    ]
-
-
-def _descend(frontier: DataFrame, cells: DataFrame, search: Search, depth: int) -> DataFrame:
-    """Pair each probe with the sub-cells of the cells that it kept; at first, with its city's."""
-    if depth == 0:
-        return frontier.join(lookup(cells), "city").withColumn("_bound", F.lit(None))
-    area_step, price_step = search.steps(depth - 1)
-    parent = {
-        "_area_parent": F.floor(F.col("area_m2_lo") / area_step),
-        "_price_parent": F.floor(F.col("price_lo") / price_step),
-    }
-    kept = frontier.drop("n").withColumnsRenamed(dict(zip(_CELL[2:], parent)))
-    return kept.join(lookup(cells.withColumns(parent)), [*_CELL[:2], *parent])
-
-
-def _prune(pairs: DataFrame, search: Search) -> DataFrame:
-    """Tighten each probe's bound to the best worst case of a cell with ``k`` listings to offer."""
-    assured = F.when(search.guaranteed() >= search.k, search.worst_case())
-    bound = F.least("_bound", F.min(assured).over(Window.partitionBy(PROBE_ID)))
-    return pairs.where(_may_matter(search)).withColumn("_bound", bound).where(_may_matter(search))
-
-
-def _may_matter(search: Search) -> Column:
-    bound = F.col("_bound")
-    return (search.guaranteed() > 0) & (bound.isNull() | (search.best_case() <= bound))
+    found = candidates(numbered.rows, numbered.count, index, search)
+    best = first_rows(found, ["probe_id"], ["distance", "ingest_seq"], search.k).drop("distance")
+    winners = stage(best.join(numbered.for_join, "probe_id").drop("probe_id"))
+    if winners.is_small:
+        return listings.drop("city").join(winners.for_join, "ingest_seq")
+    return salted_join(winners.rows, listings.drop("city"), ["ingest_seq"], F.struct(*search.wanted))
+
+
+def tile_index(listings: DataFrame) -> DataFrame:
+    """The listings' tiles, one per row."""
+    order = ["city", *EXTENTS, "ingest_seq"]
+    narrow = listings.where(F.col("city").isNotNull()).select(order)
+    in_order = narrow.repartitionByRange(*order).sortWithinPartitions(order)
+    return checkpointed(in_order.mapInArrow(tiles.cut_tiles, tiles.TILE))
+
+
+def candidates(probes: DataFrame, n_probes: int, index: DataFrame, search: Search) -> DataFrame:
+    """A few listings per ``probe_id``, with their ``distance``, among which are its nearest."""
+
+    def meet(rows: DataFrame, held: DataFrame, key: str, step: Callable, schema: str) -> DataFrame:
+        sides = [side.toDF(*side.columns).withColumn(SALT, F.lit(0)) for side in (rows, held)]
+        if n_probes > PROBES_PER_TASK:
+            sides = with_salts(*sides, [key], "probe_id", PROBES_PER_TASK)
+        nothing, salt = to_arrow_schema(StructType.fromDDL(schema)).empty_table(), SALT
+
+        def apply(asking: pa.Table, offered: pa.Table) -> pa.Table:
+            if not len(asking) or not len(offered):
+                return nothing
+            return step(search, asking.drop_columns(salt), offered).cast(nothing.schema)
+
+        left, right = (spread(side, key, SALT).groupBy(key, SALT) for side in sides)
+        return left.cogroup(right).applyInArrow(apply, schema)
+
+    def visit(asking: DataFrame, route: Callable) -> DataFrame:
+        routed = meet(asking, index.drop("members"), "city", route, tiles.PROBE)
+        members = index.select("tile", "members")
+        return meet(routed, members, "tile", tiles.search_tile, tiles.ANSWERED_PROBE)
+
+    no_bound = F.struct(F.lit(float("inf")).alias("distance"), F.lit(-(2**63)).alias("ingest_seq"))
+
+    def bounded(rows: DataFrame, bound) -> DataFrame:
+        return rows.withColumn("bound", bound).select("city", "probe_id", "wanted", "bound.*", "tile")
+
+    wanted = F.array(*(F.col(name).cast("double") for name in search.wanted))
+    fresh = probes.withColumns({"wanted": wanted, "tile": F.lit(0).cast("long")})
+    first = checkpointed(visit(bounded(fresh, no_bound), tiles.to_likeliest_tile))
+    last_place = F.coalesce(F.get("found", search.k - 1), no_bound)
+    rest = visit(bounded(first, last_place), tiles.to_remaining_tiles)
+    return first.union(rest).select("probe_id", F.inline("found"))

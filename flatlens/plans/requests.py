@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlens.functions.numbers import format_amount
-from flatlens.operators import budgets, comparables, evaluation, valuation
+from flatlens.operators import budgets, comparables, evaluation, supply, valuation
 from flatlens.operators.joins import lookup
 from flatlens.operators.market import city_median_unit_price
 from flatlens.operators.staging import concurrently, stage
@@ -179,12 +179,10 @@ def comparable_listings(
 def approx_comparable_listings(
     spark: SparkSession, input_dir: str, bundle_dir: str | None = None
 ) -> DataFrame:
-    """Find six nearly nearest listings per request, with a search that ends sooner."""
+    """Find six nearly nearest listings per request, among a bounded number of each city's."""
     valid = valuation.only_valid(_estimates(spark, input_dir, bundle_dir))
-    found = comparables.comparable_listings(
-        valid, clean_for_serving(spark, input_dir), tolerance=APPROXIMATE_DISTANCE_TOLERANCE
-    )
-    return found.select("request_id", "rank", "ingest_seq", "distance")
+    serving = clean_for_serving(spark, input_dir)
+    return comparables.approx_comparable_listings(valid, serving, APPROXIMATE_DISTANCE_TOLERANCE)
 
 
 def neighborhood_vs_city_histogram(
@@ -225,6 +223,14 @@ def closest_affordable_listing(
     )
 
 
+def affordable_supply(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show how many listings each budget can buy in every city, and how large they are."""
+    requests = read_table(spark, input_dir, "budget_requests")
+    valid = valuation.only_valid(budgets.validate_budgets(requests))
+    questions, clean = budgets.distinct_questions(valid), clean_for_serving(spark, input_dir)
+    return budgets.answer_requests(valid, supply.affordable_supply(questions, clean))
+
+
 def _checked_requests(spark: SparkSession, input_dir: str, labels: DataFrame) -> DataFrame:
     return valuation.validate_requests(read_table(spark, input_dir, "valuation_requests"), labels)
 

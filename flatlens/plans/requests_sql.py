@@ -55,11 +55,11 @@ FROM ({ESTIMATE_VS_CITY_MEDIAN})
 """
 
 
-def _benchmark(varied: str, shown: str, condition: str) -> str:
+def _benchmark(varied: str, shown: str, places: str, condition: str) -> str:
     flats = f"""
     SELECT request_id, area_m2, rooms, floor, is_private_owner, p.*,
         p.{varied} = r.{varied} AS is_requested
-    FROM ({VALID}) r JOIN ({PLACES}) p ON {condition}
+    FROM ({VALID}) r JOIN ({places}) p ON {condition}
     """
     return f"""
     SELECT request_id, {shown}, predicted AS estimate, predicted / area_m2 AS estimate_ppm2,
@@ -69,9 +69,16 @@ def _benchmark(varied: str, shown: str, condition: str) -> str:
     """
 
 
-CROSS_CITY_BENCHMARK = _benchmark("city", "city, neighborhood", "p.list_pos = 0")
+CROSS_CITY_BENCHMARK = _benchmark("city", "city, neighborhood", PLACES, "p.list_pos = 0")
 
-NEIGHBORHOOD_BENCHMARK = _benchmark("neighborhood", "neighborhood", "p.city = r.city")
+_UNLISTED_CITIES = coded("""
+SELECT label_text AS city, label_text AS neighborhood, 0 AS list_pos FROM model_labels
+WHERE label_kind = 'city' AND label_text NOT IN (SELECT city FROM model_catalog)
+""")
+
+NEIGHBORHOOD_BENCHMARK = _benchmark(
+    "neighborhood", "neighborhood", f"{PLACES} UNION ALL {_UNLISTED_CITIES}", "p.city = r.city"
+)
 
 _SCENARIOS = f"""
 SELECT request_id, city_enc, neighborhood_enc, is_private_owner, feature, move,
@@ -126,6 +133,16 @@ SELECT DISTINCT request_id, budget, rooms FROM budget_requests
 WHERE budget BETWEEN 100000 AND 3000000 AND rooms BETWEEN 1 AND 5
 """
 
+AFFORDABLE_SUPPLY = f"""
+WITH pairs AS (
+    SELECT request_id, city,
+        CASE WHEN url IS NOT NULL AND price <= budget AND l.rooms >= r.rooms THEN area_m2 END AS area
+    FROM ({BUDGETS}) r, ({CLEAN_FOR_SERVING}) l)
+SELECT request_id, city, count(area) AS n_affordable, count(area) / count(*) AS share,
+    median(area) AS median_area, max(area) AS max_area
+FROM pairs GROUP BY ALL
+"""
+
 # For one location and room count, the price is a step function of the area: each leaf on the way
 # adds its value where its area range begins and takes it away where that range ends.
 MAX_AFFORDABLE_AREA = f"""

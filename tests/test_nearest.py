@@ -1,4 +1,4 @@
-"""The searches against trying every listing. A low cell limit makes the grids descend far."""
+"""The searches against trying every listing. Small tiles make a probe visit many of them."""
 
 import random
 from collections import defaultdict
@@ -6,10 +6,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from flatlens.operators import budgets, comparables, nearest, staging
-from flatlens.operators.block_search import nearest_rows
+from flatlens.operators import budgets, comparables, nearest, staging, tiles
+from flatlens.operators.block_search import Blocks
 from flatlens.operators.cleaning import clean_for_serving
-from flatlens.operators.comparables import comparable_listings
+from flatlens.operators.comparables import approx_comparable_listings, comparable_listings
 from flatlens.plans import requests
 from tests import builders as b
 from tests.comparing import tuples
@@ -20,15 +20,15 @@ FIT = "budget long, wanted_rooms int, city string, area_m2 double"
 
 @pytest.fixture
 def use(monkeypatch, settings):
-    """A function that makes the searches take one of their ways, however few the probes."""
-
-    def choose(way: str) -> None:
-        if way == "grids":
-            monkeypatch.setattr(nearest, "MAX_BROADCAST_PROBES", 0)
-        elif way == "chunked scan":
-            monkeypatch.setattr(nearest, "CHUNK_BYTES", 5000)
-            monkeypatch.setattr(nearest, "PAIRS_PER_BATCH", 50)
+    """A function that makes a few rows take the tiles, salts and joins of a larger table."""
+
+    def choose(size: str) -> None:
+        if size != "small":
+            monkeypatch.setattr(tiles, "TILE_ROWS", 70 if size == "large" else 5)
             settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "40"})
+        if size == "huge":
+            monkeypatch.setattr(nearest, "PROBES_PER_TASK", 10)
+            monkeypatch.setattr(staging, "BROADCAST_LIMIT_BYTES", 0)
 
     return choose
 
@@ -55,6 +55,7 @@ def asked_flats() -> list[tuple]:
     flats = [("Aster", 50.0, 2, 500_000.0)] * 2
     flats += [("Tiny", 55.0, 2, 4e5), ("Nowhere", 55.0, 2, 4e5)]
     flats += [("Aster", 200.0, 5, 60_000.0), ("Aster", 15.0, 1, 4e6), ("Aster", 50.1, 2, 501_000.0)]
+    flats += [("Aster", 50.0, 2, -0.5), ("Aster", 50.0, 2, 0.0)]
     flats += [
         ("Aster", float(draw.randint(15, 130)), draw.randint(1, 5), draw.uniform(2e5, 1.2e6))
         for _ in range(60)
@@ -67,7 +68,7 @@ def distances(request: tuple, rows: list[dict]) -> dict[int, float | None]:
     _, city, area, rooms, price = request
 
     def distance(row: dict) -> float | None:
-        if row["rooms"] is not None:
+        if row["rooms"] is not None and price:
             return (
                 0.5 * abs(row["area_m2"] - area) / area
                 + 0.3 * abs(row["rooms"] - rooms) / rooms
@@ -78,49 +79,64 @@ def distances(request: tuple, rows: list[dict]) -> dict[int, float | None]:
     return dict(sorted(found, key=lambda pair: (pair[1] is None, round(pair[1] or 0, 9), pair[0])))
 
 
-def search(spark, rows, asked, **options) -> dict[int, list[tuple]]:
+def search(spark, rows, asked, method=comparable_listings, **options) -> dict[int, list[tuple]]:
     serving = clean_for_serving(b.table(spark, "listings", rows))
-    found = comparable_listings(spark.createDataFrame(asked, REQUEST), serving, **options)
+    found = method(spark.createDataFrame(asked, REQUEST), serving, **options)
     answers = defaultdict(list)
     for request_id, _, *pick in tuples(found, "request_id", "rank", "ingest_seq", "distance"):
         answers[request_id].append(tuple(pick))
     return answers
 
 
-@pytest.mark.parametrize("way", ["scan", "grids"])
-def test_ties_go_to_the_earlier_listing_and_unknown_rooms_come_last(spark, use, way):
-    use(way)
+@pytest.mark.parametrize("size", ["small", "tiled"])
+def test_ties_go_to_the_earlier_listing_and_unknown_rooms_come_last(spark, use, size):
+    use(size)
     changes = [{}, {"area_m2": 55.0}, {"rooms": 3}, {"price": 600_000}, {"rooms": None}]
     rows = [b.listing(n, **change) for n, change in enumerate([*changes, {"area_m2": 45.0}], 1)]
     found = search(spark, rows, [(1, "Aster", 50.0, 2, 500_000.0)])
     assert found == {1: [(1, 0.0), (4, 0.04), (2, 0.05), (6, 0.05), (3, 0.15), (5, None)]}
 
 
-@pytest.mark.parametrize(
-    ("way", "cell_limit", "broadcast_limit"),
-    [("scan", 6, 2**25), ("chunked scan", 6, 2**25), ("grids", 6, 2**25), ("grids", 40, 0)],
-)
-def test_comparables_are_the_nearest_of_all(
-    spark, monkeypatch, use, way, cell_limit, broadcast_limit
-):
-    use(way)
-    monkeypatch.setattr(staging, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+@pytest.mark.parametrize("size", ["small", "large", "huge"])
+def test_comparables_are_the_nearest_of_all(spark, use, size):
+    use(size)
     rows, asked = crowded_market(), asked_flats()
-    found = search(spark, rows, asked, cell_limit=cell_limit)
+    found = search(spark, rows, asked)
     for request in asked:
         assert found[request[0]] == list(distances(request, rows).items())[:6]
 
 
-def test_approximate_comparables_keep_their_tolerance(spark, use):
-    use("grids")
-    rows, asked = crowded_market(), asked_flats()
-    found = search(spark, rows, asked, tolerance=0.05, cell_limit=6)
+def test_candidates_stay_few_however_the_listings_are_split(spark, use):
+    use("large")
+    asked = spark.createDataFrame(asked_flats(), REQUEST)
+    probes = asked.toDF("probe_id", "city", "wanted_area_m2", "wanted_rooms", "wanted_price")
+    for splits in (1, 32):
+        index = nearest.tile_index(b.table(spark, "listings", crowded_market()).repartition(splits))
+        found = nearest.candidates(probes, asked.count(), index, comparables.similar_flats(6))
+        assert found.count() < 2 * 6 * asked.count()
+
+
+def test_approximate_comparables_keep_their_tolerance_whoever_else_asks(spark, use):
+    draw = random.Random(8)
+    crowd = [
+        b.listing(seq, area_m2=draw.uniform(50, 50.3), price=draw.randint(500_000, 502_000))
+        for seq in range(30_000, 30_300)
+    ]
+    rows, asked = crowded_market() + crowd, asked_flats()
+    found = search(spark, rows, asked, approx_comparable_listings, tolerance=0.01)
+    inexact = []
     for request in asked:
         exact, picks = distances(request, rows), found[request[0]]
         assert len(set(picks)) == len(picks) == min(6, len(exact))
         for (seq, distance), best in zip(picks, exact.values()):
             assert distance == exact[seq]
-            assert distance is None if best is None else distance <= best + 0.05
+            assert distance is None if best is None else distance <= best + 0.01
+        if picks != list(exact.items())[:6]:
+            inexact.append(request)
+    assert inexact
+    use("large")
+    alone = search(spark, rows, inexact[:1], approx_comparable_listings, tolerance=0.01)
+    assert alone == {inexact[0][0]: found[inexact[0][0]]}
 
 
 def test_approximate_comparables_on_the_sample_tables(spark, medium):
@@ -131,9 +147,9 @@ def test_approximate_comparables_on_the_sample_tables(spark, medium):
     assert [row[2] for row in near] == pytest.approx([row[2] for row in exact], abs=0.01)
 
 
-@pytest.mark.parametrize(("way", "cell_limit"), [("chunked scan", 2), ("grids", 2), ("grids", 128)])
-def test_the_closest_affordable_listing_is_the_closest_of_all(spark, use, way, cell_limit):
-    use(way)
+@pytest.mark.parametrize("size", ["small", "large", "huge"])
+def test_the_closest_affordable_listing_is_the_closest_of_all(spark, use, size):
+    use(size)
     draw, rows = random.Random(9), crowded_market()
     fits = {
         (
@@ -155,26 +171,26 @@ def test_the_closest_affordable_listing_is_the_closest_of_all(spark, use, way, c
         return min(options)[1] if options else None
 
     asked = spark.createDataFrame(list(fits), FIT)
-    found = budgets.closest_affordable_listing(asked, b.table(spark, "listings", rows), cell_limit)
+    found = budgets.closest_affordable_listing(asked, b.table(spark, "listings", rows))
     expected = [(*fit, closest(*fit)) for fit in sorted(fits)]
     assert tuples(found, *asked.columns, "listing.ingest_seq") == expected
 
 
-@pytest.mark.parametrize("way", ["scan", "grids"])
-def test_searches_end_even_if_listings_differ_only_in_the_last_bit(spark, use, way):
-    use(way)
+@pytest.mark.parametrize("size", ["small", "tiled"])
+def test_searches_end_even_if_listings_differ_only_in_the_last_bit(spark, use, size):
+    use(size)
     rows = [b.listing(-n, area_m2=50 + n % 4 * 2.0**-47, price=500_000 + n % 3) for n in range(120)]
     request = (1, "Aster", 50.0, 2, 500_000.4)
     expected = list(distances(request, rows).items())[:6]
-    assert search(spark, rows, [request], cell_limit=6) == {1: expected}
+    assert search(spark, rows, [request]) == {1: expected}
 
     asked = spark.createDataFrame([(500_001, 2, "Aster", 50.0)], FIT)
-    found = budgets.closest_affordable_listing(asked, b.table(spark, "listings", rows), 2)
+    found = budgets.closest_affordable_listing(asked, b.table(spark, "listings", rows))
     assert tuples(found, "listing.ingest_seq") == [(-112,)]
 
 
 @pytest.mark.parametrize("n_points", [1, 5, 65, 20_000])
-@pytest.mark.parametrize("rule", [comparables._SimilarFlats(6, 0.0), budgets._AffordableFlats()])
+@pytest.mark.parametrize("rule", [comparables.similar_flats(6), budgets.affordable_flats()])
 def test_a_task_finds_its_nearest_rows_without_trying_all(rule, n_points):
     draw = np.random.default_rng(n_points)
 
@@ -184,7 +200,7 @@ def test_a_task_finds_its_nearest_rows_without_trying_all(rule, n_points):
         varied = np.array([draw.choice(rooms, n), area, price])
         return np.where(draw.random(n) < 1 / 3, [[2], [50], [500_000]], varied)
 
-    distance, sizes = rule.box_distance(), []
+    distance, sizes = rule.distance, []
 
     def counted(*arrays: np.ndarray) -> np.ndarray:
         found = distance(*arrays)
@@ -192,7 +208,9 @@ def test_a_task_finds_its_nearest_rows_without_trying_all(rule, n_points):
         return found
 
     probes, points = flats(200, [1, 2, 5]), flats(n_points, [np.nan, 1, 2, 3])
-    probe, point = nearest_rows(probes, points, rule.k, counted, rule.weighs_price)
+    blocks = Blocks(points, points, counted, rule.weighs_price)
+    best = blocks.nearest(probes, np.full(200, complex(np.inf)), rule.k)
+    probe, point = np.isfinite(best).nonzero()[0], best.imag[np.isfinite(best)]
     for number, to_all in enumerate(distance(probes[:, :, None], points, points)):
         first = to_all.argsort(kind="stable")[: rule.k]
         assert sorted(point[probe == number]) == sorted(first[np.isfinite(to_all[first])])
