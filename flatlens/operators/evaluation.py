@@ -1,17 +1,21 @@
 """How far predictions lie from asking prices. All errors are in currency units unless noted."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.functions.numbers import round_down
 from flatlens.functions.utc import utc_month
 from flatlens.operators.features import assemble_features
+from flatlens.operators.leaf_index import LeafIndex
 from flatlens.operators.quantiles import exact_quantiles
 from flatlens.operators.ranking import ranked, top_k
-from flatlens.operators.scoring import PriceModel
+from flatlens.operators.scoring import PriceModel, feature_columns
 from flatlens.operators.staging import stage
+from flatlens.schemas import FEATURES
 
 
 def score_listings(clean: DataFrame, model: PriceModel) -> DataFrame:
@@ -29,16 +33,52 @@ def actual_vs_predicted(scored: DataFrame) -> DataFrame:
 
 
 def regression_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Row count, mean absolute error, R² and mean absolute percentage error."""
-    unexplained = F.try_divide(F.avg(_error() * _error()), F.var_pop("price"))
+    """The rows with a prediction: their number, mean absolute error, R² and percentage error."""
+    price = F.when(F.col("predicted").isNotNull(), F.col("price"))
+    unexplained = F.try_divide(F.avg(_error() * _error()), F.var_pop(price))
     return scored.groupBy(*by).agg(
-        F.count("*").alias("n"),
+        F.count(price).alias("n"),
         _mae().alias("mae"),
-        F.when(F.min("price") < F.max("price"), 1 - unexplained).alias("r2"),
+        F.when(F.min(price) < F.max(price), 1 - unexplained).alias("r2"),
         _mape().alias("mape_pct"),
     )
 
 
+def error_by_tree_count(rows: DataFrame, model: PriceModel) -> DataFrame:
+    """Per tree, the errors on rows with features if the model ended there, all from one scan."""
+    shared = model.forest.shared
+
+    def error_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = LeafIndex(*shared.value)
+        sums = np.zeros((4, index.reachable[0].shape[1]))
+        for batch in batches:
+            prices, *features = map(np.asarray, batch.columns)
+            for block, leaves in index.leaves(index.cells(features)):
+                outputs, price = index.values.take(leaves).cumsum(axis=1), prices[block, None]
+                misses = np.abs(np.expm1(outputs) - price)
+                sums[0] += len(price)
+                sums[1:] += np.sum([(outputs - np.log1p(price)) ** 2, misses, misses / price], axis=1)
+        n_trees = np.arange(1, sums.shape[1] + 1, dtype=np.int32)
+        yield pa.record_batch([n_trees, *sums], ["n_trees", "n", "squares", "misses", "shares"])
+
+    per_task = (
+        rows.select("price", *feature_columns())
+        .toDF("price", *FEATURES)
+        .mapInArrow(error_sums, "n_trees int, n double, squares double, misses double, shares double")
+    )
+    squares, misses, shares = (
+        F.try_divide(F.sum(name), F.sum("n")) for name in ("squares", "misses", "shares")
+    )
+    errors = per_task.groupBy("n_trees").agg(
+        F.sum("n").cast("long").alias("n"),
+        F.sqrt(squares).alias("rmse_log"),
+        misses.alias("mae"),
+        (100 * shares).alias("mape_pct"),
+    )
+    trees = ranked(model.trees.select("tree_id"), [], ["tree_id"], "n_trees")
+    return trees.join(errors, "n_trees", "left").fillna({"n": 0}).select("tree_id", *errors.columns)
+
+
 def per_city_and_overall(scored: DataFrame, **errors: Column) -> DataFrame:
     """The mean absolute value of each error per city, and over all rows even if there are none."""
     sums = scored.groupBy("city").agg(

@@ -217,12 +217,19 @@ def monthly_price_drift(scraped: DataFrame, rules: CleaningRules = RULES) -> Dat
 
 
 def time_on_market(lifetimes: DataFrame) -> DataFrame:
-    """Per city, the offers that were seen again: their median days listed and their price moves."""
-    first, last = F.col("first_price"), F.col("last_price")
-    seen_again = stage(
-        lifetimes.where(F.col("days_listed") > 0).select("city", "days_listed", first, last)
-    ).rows
-    moves = seen_again.groupBy("city").agg(
-        F.count_if(last < first).alias("n_cut"), F.count_if(last > first).alias("n_raised")
+    """Per city: all offers, those seen only once, and how long the others stayed and were repriced.
+
+    One sighting tells nothing about duration, so the median is that of the offers seen again, and
+    null if there are none.
+    """
+    first, last, days = F.col("first_price"), F.col("last_price"), F.col("days_listed")
+    was_seen_again = (F.col("last_seen") > F.col("first_seen")).alias("seen_again")
+    offers = stage(lifetimes.select("city", was_seen_again, days, first, last)).rows
+    counts = offers.groupBy("city").agg(
+        F.count("*").alias("n_offers"),
+        F.count_if(~F.col("seen_again")).alias("n_seen_once"),
+        F.count_if(last < first).alias("n_cut"),
+        F.count_if(last > first).alias("n_raised"),
     )
-    return exact_median(seen_again, ["city"], "days_listed", "median_days").join(moves, "city")
+    medians = exact_median(offers.where("seen_again"), ["city"], "days_listed", "median")
+    return counts.join(medians.select("city", F.col("median").alias("median_days_seen_again")), "city", "left")

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from flatlens.operators.joins import join_null_safe
+from flatlens.operators.joins import join_lookup, join_null_safe
 from flatlens.operators.ranking import Order
 from flatlens.operators.staging import Staged
 from flatlens.schemas import RECORD_COLUMNS
@@ -56,6 +56,18 @@ def dedup_by_url(
     )
 
 
+def first_sightings(scraped: DataFrame) -> DataFrame:
+    """The first row per URL, with the numbers of its distinct ``sightings`` and of ``deliveries``.
+
+    Repeated deliveries are found by their keys alone, and share the weight of one sighting. That
+    spares the wide rows the second shuffle that a distinct count would take.
+    """
+    copies = scraped.groupBy("ingest_seq").agg(F.count("*").alias("_copies"))
+    weighed = join_lookup(scraped, copies.where("_copies > 1"), ARRIVAL, "url", "left")
+    sightings = F.round(F.sum(1 / F.coalesce("_copies", F.lit(1)))).cast("long")
+    return dedup_by_url(weighed, sightings=sightings, deliveries=F.count("*")).drop("_copies")
+
+
 def with_origin(existing: DataFrame, new: DataFrame) -> DataFrame:
     """The rows of both tables, told apart by ``origin``. Existing rows sort first."""
     return union_batches(

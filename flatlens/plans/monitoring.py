@@ -36,6 +36,15 @@ def error_by_city(spark: SparkSession, input_dir: str, bundle_dir: str | None =
     return evaluation.error_by_city(_scored(spark, input_dir, bundle_dir))
 
 
+def error_by_tree_count(
+    spark: SparkSession, input_dir: str, bundle_dir: str | None = None
+) -> DataFrame:
+    """Trace the stored model's error tree by tree, to show how many trees are worth having."""
+    model = read_model(spark, input_dir, bundle_dir, without=["catalog"])
+    rows = features.assemble_features(clean_for_serving(spark, input_dir), model.labels)
+    return evaluation.error_by_tree_count(rows, model)
+
+
 def residuals_by_price_band(
     spark: SparkSession, input_dir: str, bundle_dir: str | None = None
 ) -> DataFrame:

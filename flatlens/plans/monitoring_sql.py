@@ -71,6 +71,25 @@ SELECT ingest_seq, city, price, predicted, max(greatest(price, predicted)) OVER
 FROM ({SCORED})
 """
 
+ERROR_BY_TREE_COUNT = f"""
+WITH RECURSIVE nodes AS ({NODES}),
+inputs AS MATERIALIZED (
+    FROM ({coded(filled_rows_of("listings"))})
+    WHERE city_enc IS NOT NULL AND neighborhood_enc IS NOT NULL),
+walk AS (
+    SELECT ingest_seq, tree_id, 0 AS pos FROM inputs, model_trees
+    UNION ALL
+    SELECT ingest_seq, tree_id, if([{", ".join(FEATURES)}][f] < threshold, left_pos, right_pos)
+    FROM walk JOIN nodes USING (tree_id, pos) JOIN inputs USING (ingest_seq) WHERE f IS NOT NULL),
+outputs AS (
+    SELECT tree_id, price, sum(leaf_value) OVER (PARTITION BY ingest_seq ORDER BY tree_id) AS output
+    FROM walk JOIN nodes USING (tree_id, pos) JOIN inputs USING (ingest_seq) WHERE f IS NULL)
+SELECT tree_id, (row_number() OVER (ORDER BY tree_id))::INT AS n_trees, count(price) AS n,
+    sqrt(avg((output - ln(1 + price)) ** 2)) AS rmse_log, avg(abs(exp(output) - 1 - price)) AS mae,
+    avg(100 * abs(exp(output) - 1 - price) / price) AS mape_pct
+FROM model_trees LEFT JOIN outputs USING (tree_id) GROUP BY tree_id
+"""
+
 REGRESSION_METRICS = f"""
 SELECT count(*) AS n, avg(abs(predicted - price)) AS mae,
     1 - sum((predicted - price) ** 2) / nullif(sum((price - mean) ** 2), 0) AS r2,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatlens.operators import market, merging, profiling
+from flatlens.operators import market, merging, price_history, profiling
 from flatlens.sources.monthly import MonthlyTable
 from flatlens.sources.output import Output
 from flatlens.sources.tables import read_table
@@ -12,9 +12,7 @@ from flatlens.sources.tables import read_table
 def dedup_by_url(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Combine all crawl batches and keep each offer's first sighting, with their number."""
     scraped = read_table(spark, input_dir, "topup_listings").drop("scraped_at")
-    offers = merging.dedup_by_url(
-        scraped, sightings=F.count_distinct("ingest_seq"), deliveries=F.count("*")
-    )
+    offers = merging.first_sightings(scraped)
     before, after = F.coalesce(F.sum("deliveries"), F.lit(0)), F.count("*")
     totals = {"before": before, "after": after, "removed": before - after}
     return Output(spark, output_dir).write_counted("offers", offers, totals, ["deliveries"])
@@ -80,6 +78,27 @@ def time_on_market(spark: SparkSession, input_dir: str) -> DataFrame:
     return market.time_on_market(offer_lifetimes(spark, input_dir))
 
 
+def offer_price_history(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep every offer's asking prices with their periods of validity, to look up past prices.
+
+    The sightings behind the history are stored too, so a later run need only bring new deliveries,
+    and a late one can split a stored period.
+    """
+    output, log = Output(spark, output_dir), "price_sightings"
+    scraped = read_table(spark, input_dir, "topup_listings")
+    if output[log].has("stored"):
+        scraped = merging.union_batches(scraped, output.read(log))
+    sightings = output.write(log, price_history.price_sightings(scraped), tag="stored")
+    return output.write("price_history", price_history.price_periods(sightings))
+
+
+def repeat_offer_price_index(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Follow each city's price level by the offers seen in two months running, free of mix effects."""
+    return price_history.repeat_offer_index(read_table(spark, input_dir, "topup_listings"))
+
+
 def row_accounting(spark: SparkSession, input_dir: str) -> DataFrame:
     """Account for every row through deduplication, the top-up and each cleaning rule."""
     return profiling.row_accounting(*_existing_and_scraped(spark, input_dir))

@@ -1,6 +1,7 @@
 """The results of the offer jobs and queries, in DuckDB SQL."""
 
 from flatlens.plans.pages_sql import RECORD
+from flatlens.plans.preparation_sql import IS_CLEAN
 
 MONTH = "date_trunc('month', make_timestamp(epoch_us(scraped_at)))::DATE"
 
@@ -108,8 +109,41 @@ FROM topup_listings WHERE url IS NOT NULL GROUP BY url
 """
 
 TIME_ON_MARKET = f"""
-SELECT city, count(*) AS n, median(days_listed) AS median_days,
+SELECT city, count(*) AS n_offers, count(*) FILTER (last_seen = first_seen) AS n_seen_once,
     count(*) FILTER (last_price < first_price) AS n_cut,
-    count(*) FILTER (last_price > first_price) AS n_raised
-FROM ({OFFER_LIFETIMES}) WHERE days_listed > 0 GROUP BY city
+    count(*) FILTER (last_price > first_price) AS n_raised,
+    median(days_listed) FILTER (last_seen > first_seen) AS median_days_seen_again
+FROM ({OFFER_LIFETIMES}) GROUP BY city
+"""
+
+OFFER_PRICE_HISTORY = """
+WITH sightings AS (
+    FROM topup_listings WHERE url IS NOT NULL AND price IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY url, scraped_at ORDER BY ingest_seq DESC) = 1),
+marked AS (
+    SELECT *, price IS DISTINCT FROM lag(price) OVER (PARTITION BY url ORDER BY scraped_at) AS starts
+    FROM sightings),
+numbered AS (
+    SELECT *, (sum(starts::INT) OVER (PARTITION BY url ORDER BY scraped_at))::INT AS period_no
+    FROM marked)
+SELECT url, period_no, arg_min(city, scraped_at) AS city, price, min(scraped_at) AS valid_from,
+    lead(min(scraped_at)) OVER (PARTITION BY url ORDER BY period_no) AS valid_to,
+    max(scraped_at) AS last_seen, count(*) AS sightings
+FROM numbered GROUP BY url, period_no, price
+"""
+
+REPEAT_OFFER_PRICE_INDEX = f"""
+WITH firsts AS (
+    SELECT *, {MONTH} AS month_start FROM topup_listings WHERE url IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY month_start, url ORDER BY ingest_seq) = 1),
+kept AS (FROM firsts WHERE {IS_CLEAN}),
+months AS (
+    SELECT k.city, k.month_start, count(*) AS n_offers, count(p.url) AS n_pairs,
+        geomean(k.price / p.price) AS ratio_to_previous
+    FROM kept k LEFT JOIN kept p
+        ON p.url = k.url AND p.city = k.city AND p.month_start + INTERVAL 1 MONTH = k.month_start
+    GROUP BY ALL)
+SELECT *, 100 * product(coalesce(ratio_to_previous, 1)) OVER (PARTITION BY city ORDER BY month_start)
+    AS price_index
+FROM months
 """
