@@ -3,12 +3,12 @@
 Jobs that read CSV exports take them from the input's table of lines, or from files at ``csv_path``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlens.operators import merging, profiling
 from flatlens.operators.crawl import CRAWL_ORDER
-from flatlens.operators.staging import concurrently, stage
+from flatlens.operators.staging import checkpointed, concurrently, stage
 from flatlens.plans.inputs import full_crawl_offers, parsed_csv_lines, topup_flats
 from flatlens.schemas import RECORD_COLUMNS
 from flatlens.sources import csv_files, csv_lines
@@ -31,7 +31,7 @@ def ingest_listing_pages(
         return listings
     output = Output(spark, output_dir)
     city_slugs = read_table(spark, input_dir, "city_slugs")
-    exported, *_ = concurrently(
+    (exported, _), *_ = concurrently(
         spark,
         lambda: csv_files.export_csvs(listings, city_slugs, output),
         lambda: output.write("ingest_null_profile", profiling.null_profile(listings)),
@@ -59,11 +59,9 @@ def topup_from_pages(
         return listings.where(F.lit(False))
     output = Output(spark, output_dir)
     city_slugs = read_table(spark, input_dir, "city_slugs")
-    exported, _ = concurrently(
-        spark,
-        lambda: csv_files.export_csvs(listings, city_slugs, output),
-        lambda: output.write("csv_rejects", csv_lines.rejected_lines(lines)),
-    )
+    # The export may replace the very files that hold the damaged lines.
+    output.write("csv_rejects", csv_lines.rejected_lines(lines))
+    exported, _ = csv_files.export_csvs(listings, city_slugs, output)
     output.report("topup_counts", **merged.metrics)
     return exported
 
@@ -96,25 +94,49 @@ def write_listings_csv(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export all listings as one CSV output, and return the rows read back from it."""
-    target = Output(spark, output_dir)[COMBINED_CSV]
-    csv_files.write_combined_csv(read_table(spark, input_dir, "listings"), target)
-    return csv_files.read_combined_csv(target)
+    target = Output(spark, output_dir).export(COMBINED_CSV)
+    return csv_files.write_combined_csv(read_table(spark, input_dir, "listings"), target)
 
 
 def write_listings_by_city(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export one CSV output per city, and account for what each holds when read back."""
-    target = Output(spark, output_dir)[CITY_CSVS]
-    listings = read_table(spark, input_dir, "listings")
-    csv_files.write_city_csvs(listings, read_table(spark, input_dir, "city_slugs"), target)
-    return (
-        csv_files.read_city_csvs(target)
-        .groupBy("city", "file_slug")
-        .agg(
-            F.count("*").alias("n"),
-            F.count("price").alias("n_priced"),
-            F.count_distinct("url").alias("n_urls"),
-            F.max("price").alias("max_price"),
-        )
+    target = Output(spark, output_dir).export(CITY_CSVS)
+    listings, city_slugs = (read_table(spark, input_dir, x) for x in ("listings", "city_slugs"))
+    written = csv_files.write_city_csvs(listings, city_slugs, target, keep_others=True)
+    return written.groupBy("city", "file_slug").agg(*_counts(), F.max("price").alias("max_price"))
+
+
+def publish_csv_exports(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the offers as CSV at fixed paths, before and after the top-up, and count each export.
+
+    The paths are ``listings_csv`` and ``listings_by_city/file_slug=NAME`` in the output folder. Each
+    release is counted by reading them back. An empty release is skipped.
+    """
+    existing, scraped, city_slugs = (
+        read_table(spark, input_dir, name) for name in ("listings", "topup_listings", "city_slugs")
     )
+    output = Output(spark, output_dir)
+    merged = stage(merging.topup_merge(existing, scraped), **merging.merge_totals())
+    releases = [merged.rows.where(F.col("origin") == merging.EXISTING), merged.rows]
+    n_releases = bool(merged.metrics["existing"]) * (1 + bool(merged.metrics["new"]))
+
+    schema = "release_no int, scope string, file_slug string, n long, n_priced long, n_urls long"
+    ledger = spark.createDataFrame([], schema)
+    for number, offers in enumerate(releases[:n_releases], start=1):
+        combined, cities = csv_files.export_csvs(offers, city_slugs, output)
+        exports = merging.union_batches(
+            combined.withColumns({"scope": F.lit("combined"), "file_slug": F.lit("all")}),
+            cities.withColumn("scope", F.lit("city")),
+        )
+        counted = exports.groupBy("scope", "file_slug").agg(*_counts())
+        ledger = ledger.unionByName(checkpointed(counted.withColumn("release_no", F.lit(number))))
+    return ledger
+
+
+def _counts() -> list[Column]:
+    urls = F.count_distinct("url").alias("n_urls")
+    return [F.count("*").alias("n"), F.count("price").alias("n_priced"), urls]

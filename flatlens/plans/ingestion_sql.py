@@ -1,5 +1,6 @@
 """The results of the ingestion jobs, in DuckDB SQL."""
 
+from flatlens.plans.offers_sql import FIRST_LISTINGS, TOPUP_MERGE
 from flatlens.plans.pages_sql import RECORD, crawled_where
 
 AS_READ_BACK = """city, price,
@@ -64,3 +65,17 @@ SELECT city, coalesce(file_slug, lower(city)) AS file_slug, count(*) AS n, count
 FROM listings LEFT JOIN city_slugs USING (city)
 GROUP BY ALL
 """
+
+PUBLISH_CSV_EXPORTS = f"""
+WITH releases AS (
+    SELECT 1 AS release_no, city, price, url FROM ({FIRST_LISTINGS})
+    UNION ALL
+    SELECT 2, city, price, url FROM ({TOPUP_MERGE})),
+exports AS (
+    SELECT release_no, unnest(['combined', 'city']) AS scope,
+        unnest(['all', coalesce(file_slug, lower(city))]) AS file_slug, price, url
+    FROM releases LEFT JOIN city_slugs USING (city))
+SELECT release_no, scope, file_slug, count(*) AS n, count(price) AS n_priced,
+    count(DISTINCT nullif(url, '')) AS n_urls
+FROM exports GROUP BY ALL
+"""

@@ -41,6 +41,7 @@ def full_refresh(
     """
     output = Output(spark, output_dir)
     tag = f"refresh-{int((output[PRICES].current_tag() or '0').removeprefix('refresh-')) + 1}"
+    combined, cities = output.export(COMBINED_CSV), output.export(CITY_CSVS)
 
     def ingest() -> None:
         output.write(INGESTED, full_crawl_offers(spark, input_dir).select(*RECORD_COLUMNS), tag)
@@ -50,11 +51,11 @@ def full_refresh(
         output.write(MERGED, merged.select(*RECORD_COLUMNS), tag)
 
     def export_combined() -> None:
-        csv_files.write_combined_csv(output.read(MERGED), output[COMBINED_CSV], tag)
+        csv_files.write_combined_csv(output.read(MERGED), combined, tag)
 
     def export_cities() -> None:
         city_slugs = read_table(spark, input_dir, "city_slugs")
-        csv_files.write_city_csvs(output.read(MERGED), city_slugs, output[CITY_CSVS], tag)
+        csv_files.write_city_csvs(output.read(MERGED), city_slugs, cities, tag)
 
     def clean() -> None:
         # URLs are unique by now, so they can key the split. The CSVs know no empty names either.
@@ -78,18 +79,18 @@ def full_refresh(
         columns = [*LOCATION, F.col("n").alias("listings"), "median_ppm2", "estimate"]
         output.write(PRICES, priced.select(columns), tag)
 
-    stages = {
-        INGESTED: ingest,
-        MERGED: top_up,
-        COMBINED_CSV: export_combined,
-        CITY_CSVS: export_cities,
-        CLEAN: clean,
-        BUNDLE: train,
-        PRICES: price,
-    }
-    for name, run in stages.items():
-        if output[name].current_tag() == tag:
-            log.info("%s: %s is already done", tag, name)
+    stages = [
+        (output[INGESTED], ingest),
+        (output[MERGED], top_up),
+        (combined, export_combined),
+        (cities, export_cities),
+        (output[CLEAN], clean),
+        (output[BUNDLE], train),
+        (output[PRICES], price),
+    ]
+    for result, run in stages:
+        if result.current_tag() == tag:
+            log.info("%s: %s is already done", tag, result.folder.name)
         else:
             run()
     return output.read(PRICES)

@@ -29,7 +29,7 @@ def exploration_report(
 ) -> DataFrame:
     """Clean the listings once, write the seven reports that precede training, and list them."""
     listings = read_checked_table(spark, input_dir, "listings")
-    output = Output(spark, output_dir)
+    output = Output(spark, output_dir, in_place=True)
     clean = output.write("explored_listings", clean_for_training(listings))
     reports = output.write_all(
         null_profile=lambda: profiling.null_profiles(raw=listings, clean=clean),

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flatlens.functions.numbers import format_decimal, nan_to_null
-from flatlens.operators.joins import lookup
-from flatlens.operators.merging import union_batches
+from flatlens.operators.joins import join_lookup
+from flatlens.operators.ranking import sorted_positions
 from flatlens.operators.staging import concurrently
 from flatlens.schemas import RECORD, RECORD_COLUMNS
+from flatlens.sources.exports import Export
 from flatlens.sources.output import Output
-from flatlens.sources.versions import Folder, Versioned, current_or_itself
+from flatlens.sources.versions import Folder
 
 DIALECT = {
     "escape": '"',
@@ -27,6 +28,7 @@ COMBINED_CSV, CITY_CSVS = "listings_csv", "listings_by_city"
 RECORDS_PER_FILE = 1_000_000
 
 _ROWS_PER_TASK = 2**33
+_HEADER = f"{','.join(RECORD_COLUMNS)}\n".encode()
 
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
@@ -36,34 +38,31 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     order of the file names, and of the records within each file.
     """
     reader = spark.read.schema(f"{TEXT_RECORD}, _damaged string").options(**DIALECT)
-    source = current_or_itself(Folder(spark, path)).path
+    source = Export(Folder(spark, path)).complete().path
     files = reader.csv(source, header=True, multiLine=True, columnNameOfCorruptRecord="_damaged")
-    names = sorted(files.inputFiles())
-    numbered = spark.createDataFrame(enumerate(names), "n long, file_name string")
+    file_name = F.col("_metadata.file_path").alias("file_name")
+    names = spark.read.load(source, "binaryFile").select(F.lit(0).alias("all"), file_name)
+    numbered = sorted_positions(names, "all", "file_name", "n").drop("all")
     # A file is read by one task, in order, and the low bits of this id count a task's rows.
     position = F.monotonically_increasing_id() % _ROWS_PER_TASK
     rewritten = F.to_csv(F.struct(*RECORD_COLUMNS), DIALECT)
-    return (
-        files.withColumns({"file_name": F.input_file_name(), "position": position})
-        .join(lookup(numbered), "file_name", "left")
-        .select(
-            (F.col("n") * _ROWS_PER_TASK + F.col("position")).alias("line_id"),
-            "file_name",
-            F.coalesce(F.rtrim("_damaged", F.lit("\r\n")), rewritten).alias("line_text"),
-        )
+    records = files.select("*", file_name, position.alias("position"))
+    return join_lookup(records, numbered, ["file_name"], "position", "left").select(
+        (F.col("n") * _ROWS_PER_TASK + F.col("position")).alias("line_id"),
+        "file_name",
+        F.coalesce(F.rtrim("_damaged", F.lit("\r\n")), rewritten).alias("line_text"),
     )
 
 
-def write_combined_csv(listings: DataFrame, target: Versioned, tag: str | None = None) -> None:
-    """Replace the CSV output that holds all listings."""
-    with target.publish(tag) as version:
-        _writer(listings).csv(version.path)
+def write_combined_csv(listings: DataFrame, target: Export, tag: str | None = None) -> DataFrame:
+    """Replace the CSV export that holds all listings, and return it as read back."""
+    target.replace(_writer(listings).csv, "csv", _HEADER, tag)
+    return read_combined_csv(target)
 
 
-def read_combined_csv(source: Versioned) -> DataFrame:
-    """The listings of a combined CSV output. Empty fields come back as null."""
-    version = source.current()
-    return _read_back(version, [version], TEXT_RECORD)
+def read_combined_csv(source: Export) -> DataFrame:
+    """The listings of a combined CSV export. Empty fields come back as null."""
+    return _read_back(source, [source.complete()], TEXT_RECORD)
 
 
 def with_file_slug(listings: DataFrame, city_slugs: DataFrame) -> DataFrame:
@@ -73,46 +72,38 @@ def with_file_slug(listings: DataFrame, city_slugs: DataFrame) -> DataFrame:
 
 
 def write_city_csvs(
-    listings: DataFrame, city_slugs: DataFrame, target: Versioned, tag: str | None = None
-) -> None:
-    """Replace the outputs of the cities in ``listings``. Other cities keep theirs.
+    listings: DataFrame,
+    city_slugs: DataFrame,
+    target: Export,
+    tag: str | None = None,
+    keep_others: bool = False,
+) -> DataFrame:
+    """Replace the exports of the cities in ``listings``, and return just those as read back.
 
-    Every task writes its own files for each city, so nothing is shuffled and a large city is
-    written by many tasks.
+    Other cities' exports are emptied, unless ``keep_others``. Every task writes its own files for
+    each city, so nothing is shuffled and a large city is written by many tasks.
     """
-    with target.publish(tag) as version:
-        _writer(with_file_slug(listings, city_slugs), "file_slug").csv(version.path)
-
-
-def read_city_csvs(source: Versioned) -> DataFrame:
-    """All cities' listings with their ``file_slug``, each from the newest version that has it."""
-    spark = source.folder.spark
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in RECORD)
-    parts = [spark.range(0).select(*nulls, F.lit("").alias("file_slug"))]
-    seen: set[str] = set()
-    for version in source.newest_first():
-        cities = {name for name in version.folder.names() if name.startswith("file_slug=")} - seen
-        if cities:
-            folders = [version.folder / name for name in cities]
-            parts.append(_read_back(version.folder, folders, f"{TEXT_RECORD}, file_slug string"))
-            seen |= cities
-    return union_batches(*parts)
-
-
-def export_csvs(
-    listings: DataFrame, city_slugs: DataFrame, output: Output, tag: str | None = None
-) -> DataFrame:
-    """Write the combined CSV and the per-city CSVs, and return the combined one as read back."""
-    concurrently(
+    writer = _writer(with_file_slug(listings, city_slugs), "file_slug")
+    return read_city_csvs(target, target.replace(writer.csv, "csv", _HEADER, tag, keep_others))
+
+
+def read_city_csvs(source: Export, cities: list[Folder] | None = None) -> DataFrame:
+    """The listings in the given city folders, by default in all, with their ``file_slug``."""
+    folders = [source.complete()] if cities is None else cities
+    return _read_back(source, folders, f"{TEXT_RECORD}, file_slug string")
+
+
+def export_csvs(listings: DataFrame, city_slugs: DataFrame, output: Output) -> list[DataFrame]:
+    """Replace the combined CSV and all per-city CSVs, and return both as read back."""
+    return concurrently(
         output.spark,
-        lambda: write_combined_csv(listings, output[COMBINED_CSV], tag),
-        lambda: write_city_csvs(listings, city_slugs, output[CITY_CSVS], tag),
+        lambda: write_combined_csv(listings, output.export(COMBINED_CSV)),
+        lambda: write_city_csvs(listings, city_slugs, output.export(CITY_CSVS)),
     )
-    return read_combined_csv(output[COMBINED_CSV])
 
 
-def _read_back(version: Folder, folders: list[Folder], schema: str) -> DataFrame:
-    reader = version.spark.read.schema(schema).options(**DIALECT, basePath=version.path)
+def _read_back(source: Export, folders: list[Folder], schema: str) -> DataFrame:
+    reader = source.folder.spark.read.schema(schema).options(**DIALECT, basePath=source.folder.path)
     paths = [folder.path for folder in folders]
     text = reader.csv(paths, header=True, multiLine=True, lineSep="\n")
     return text.withColumns({f.name: F.col(f.name).try_cast(f.dataType) for f in RECORD})

@@ -1,31 +1,47 @@
 """A job's output folder: named tables and reports, each replaced as a whole."""
 
+import io
 import json
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from flatlens.operators.staging import concurrently, shared_folder
-from flatlens.sources.versions import Folder, Versioned
+from flatlens.sources.exports import Export
+from flatlens.sources.versions import Folder, Versioned, current_or_itself
 
 log = logging.getLogger(__name__)
 
 
 class Output:
-    """The outputs under ``path``. Without a path, a new folder on shared storage is used."""
+    """The outputs under ``path``. Without a path, a new folder on shared storage is used.
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
-        self.spark = spark
+    Tables are replaced by new versions, so that a stop never harms them. Reports that can always be
+    made again may be replaced ``in_place`` instead, as exports that leave a single copy.
+    """
+
+    def __init__(self, spark: SparkSession, path: str | None = None, in_place: bool = False):
+        self.spark, self.in_place = spark, in_place
         self.folder = Folder(spark, path or f"{shared_folder(spark)}/flatlens-{uuid.uuid4().hex}")
 
     def __getitem__(self, name: str) -> Versioned:
         return Versioned(self.folder / name)
 
+    def export(self, name: str) -> Export:
+        return Export(self.folder / name)
+
     def write(self, name: str, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Replace a Parquet table and return it as read back."""
+        if self.in_place:
+            no_rows, target = io.BytesIO(), self.export(name)
+            pq.write_table(to_arrow_schema(rows.schema.toNullable()).empty_table(), no_rows)
+            target.replace(rows.write.parquet, "parquet", no_rows.getvalue(), tag)
+            return self.spark.read.schema(rows.schema).parquet(target.folder.path)
         with self[name].publish(tag) as version:
             rows.write.parquet(version.path)
         return self.spark.read.schema(rows.schema).parquet(version.path)
@@ -57,7 +73,7 @@ class Output:
 
     def read(self, name: str) -> DataFrame:
         """The current version of a Parquet table."""
-        return self.spark.read.parquet(self[name].current().path)
+        return self.spark.read.parquet(current_or_itself(self.export(name).complete()).path)
 
     def report(self, name: str, **figures: int) -> None:
         """Log a few figures and keep them as a one-line JSON table."""

@@ -2,7 +2,7 @@
 
 An output is a folder of numbered versions. A version counts once its completion mark exists, and
 readers take the newest that counts. A job that stops midway therefore leaves the earlier version
-in force, and a job may read the output that it replaces. Nothing is renamed or deleted.
+in force, and a job may read the output that it replaces. No version is renamed or deleted.
 """
 
 import re
@@ -53,14 +53,40 @@ class Folder:
         return [entry.getPath().getName() for entry in entries]
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file here. An existing file is an error, not overwritten."""
         file_system, path = (self / name)._resolve()
         stream = file_system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def read_text(self, name: str) -> str:
+        file_system, path = (self / name)._resolve()
+        stream = file_system.open(path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def move_to(self, target: "Folder") -> None:
+        """Give this file the path ``target``. A file there gets the new content in one step."""
+        (file_system, source), (_, destination) = self._resolve(), target._resolve()
+        if file_system.exists(destination):
+            hadoop = self.spark._jvm.org.apache.hadoop.fs
+            options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            files = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+            files.rename(source, destination, options)
+            return
+        if not file_system.exists(destination.getParent()):
+            file_system.mkdirs(destination.getParent())
+        if not file_system.rename(source, destination):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
 
 @dataclass(frozen=True)
 class Version:

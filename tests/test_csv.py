@@ -6,10 +6,13 @@ from collections import Counter
 from pathlib import Path
 
 import pandas as pd
+import pytest
 
+from flatlens.plans import ingestion
 from flatlens.schemas import RECORD_COLUMNS
 from flatlens.sources import csv_files, csv_lines
 from flatlens.sources.output import Output
+from flatlens.sources.versions import Folder
 from tests import builders as b
 from tests.comparing import tuples
 
@@ -88,7 +91,7 @@ def test_files_read_back_without_loss(spark, out):
         for seq in range(3000)
     ]
     rows.append(b.listing(-1, sub_neighborhood="x" * 100_000))
-    target = Output(spark, out)["csv"]
+    target = Output(spark, out).export("csv")
     for _ in range(2):
         csv_files.write_combined_csv(b.table(spark, "listings", rows), target)
     expected = Counter(tuple(row.get(name) for name in RECORD_COLUMNS) for row in rows)
@@ -97,9 +100,9 @@ def test_files_read_back_without_loss(spark, out):
 
 def test_files_are_plain_csv_with_empty_fields_for_missing_values(spark, out):
     row = b.listing(1, area_m2=float("nan"), neighborhood="", sub_neighborhood='a "b", c')
-    target = Output(spark, out)["csv"]
+    target = Output(spark, out).export("csv")
     csv_files.write_combined_csv(b.table(spark, "listings", [row]).coalesce(1), target)
-    (file,) = Path(target.current().path).glob("*.csv")
+    (file,) = Path(target.folder.path).glob("*.csv")
     assert file.read_text() == f'{HEADER}\nAster,500000,,,2,1,,"a ""b"", c",False,u1\n'
 
 
@@ -119,7 +122,7 @@ def test_files_written_by_pandas_are_read_in_order(spark, tmp_path):
 def test_our_own_files_pass_the_strict_reader(spark, out):
     areas = [5e-324, 1e-5, 0.0, 48.5, 1e7, 12_345_678.9, -1.5e300]
     rows = [b.listing(n, area_m2=area, sub_neighborhood="a\rb\n") for n, area in enumerate(areas)]
-    target = Output(spark, out)["csv"]
+    target = Output(spark, out).export("csv")
     csv_files.write_combined_csv(b.table(spark, "listings", rows), target)
     lines = csv_lines.parse_lines(csv_files.read_csv_records(spark, target.folder.path))
     found = tuples(csv_lines.accepted_lines(lines), "area_m2", "sub_neighborhood")
@@ -128,16 +131,76 @@ def test_our_own_files_pass_the_strict_reader(spark, out):
 
 def test_writing_some_cities_leaves_the_others_alone(spark, out):
     slugs = b.table(spark, "city_slugs", [{"city": c, "file_slug": "007"} for c in ("A", "B")])
-    target = Output(spark, out)["cities"]
+    target = Output(spark, out).export("cities")
     for price, cities in [(1, ["A", "B", "Łąka Dolna", "X/Y*[z]"]), (2, ["Łąka Dolna"])]:
         rows = b.table(spark, "listings", [b.listing(1, city=c, price=price) for c in cities])
-        csv_files.write_city_csvs(rows, slugs, target)
+        csv_files.write_city_csvs(rows, slugs, target, keep_others=True)
     assert tuples(csv_files.read_city_csvs(target), "city", "file_slug", "price") == [
         ("A", "007", 1),
         ("B", "007", 1),
         ("X/Y*[z]", "x/y*[z]", 1),
         ("Łąka Dolna", "łąka dolna", 2),
     ]
-    (file,) = Path(target.current().path).glob("file_slug=łąka dolna/*.csv")
+    (file,) = Path(target.folder.path).glob("file_slug=łąka dolna/*.csv")
     (record,) = csv.DictReader(file.read_text().splitlines())
     assert (tuple(record), record["city"]) == (RECORD_COLUMNS, "Łąka Dolna")
+
+
+def urls_in_files(folder: str) -> list[str]:
+    """What any tool finds in all CSV files below a folder."""
+    return sorted(url for file in Path(folder).rglob("*.csv") for url in pd.read_csv(file).url)
+
+
+def test_a_smaller_release_leaves_one_copy_and_spares_other_files(spark, out):
+    target = Output(spark, out).export("csv")
+    large = b.table(spark, "listings", [b.listing(n) for n in range(9)]).repartition(4)
+    csv_files.write_combined_csv(large, target)
+    notes = Path(target.folder.path) / "_notes.txt"
+    notes.write_text("mine")
+    assert csv_files.write_combined_csv(large.where("ingest_seq = 3").coalesce(1), target).count() == 1
+    assert urls_in_files(out) == ["u3"] and notes.read_text() == "mine"
+
+
+def test_a_publication_that_stops_between_two_files_is_completed_by_the_next_reader(spark, out):
+    target = Output(spark, out).export("csv")
+    rows = b.table(spark, "listings", [b.listing(n) for n in range(9)])
+    csv_files.write_combined_csv(rows.where("ingest_seq < 7").repartition(4), target)
+    move, moved = Folder.move_to, []
+
+    def move_one(source: Folder, destination: Folder) -> None:
+        if moved:
+            raise InterruptedError
+        moved.append(move(source, destination))
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move_to", move_one)
+        csv_files.write_combined_csv(rows.repartition(3), target)
+    assert csv_files.read_csv_records(spark, f"{target.folder.path}/").count() == 9
+    assert urls_in_files(out) == [f"u{n}" for n in range(9)]
+
+
+def test_rewriting_one_city_reports_only_it_and_loses_no_other(spark, tmp_path, out):
+    rows = [b.listing(n, city=city) for n, city in enumerate(["Aster", "Aster", "Birch"])]
+    ingestion.write_listings_by_city(spark, b.write_tables(tmp_path, listings=rows), out)
+    folder = b.write_tables(tmp_path, listings=[b.listing(7, city="Birch")])
+    assert tuples(ingestion.write_listings_by_city(spark, folder, out), "city", "n") == [("Birch", 1)]
+    assert urls_in_files(out) == ["u0", "u1", "u7"]
+    imported = ingestion.read_listings_csv(spark, folder, out, f"{out}/{csv_files.CITY_CSVS}")
+    assert tuples(imported, "url") == [("u0",), ("u1",), ("u7",)]
+
+
+def test_publishing_again_counts_the_same_releases(spark, tmp_path, out):
+    folder = b.write_tables(
+        tmp_path,
+        listings=[b.listing(1), b.listing(2, url="u1"), b.listing(3, price=None)],
+        topup_listings=[b.scraped(1), b.scraped(4, city="Birch")],
+    )
+    for _ in range(2):
+        assert tuples(ingestion.publish_csv_exports(spark, folder, out)) == [
+            (1, "city", "aster", 2, 1, 2),
+            (1, "combined", "all", 2, 1, 2),
+            (2, "city", "aster", 2, 1, 2),
+            (2, "city", "birch", 1, 1, 1),
+            (2, "combined", "all", 3, 2, 3),
+        ]
+    assert urls_in_files(out) == sorted(["u1", "u3", "u4"] * 2)
