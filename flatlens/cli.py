@@ -47,6 +47,17 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
 }
 
+JOB_OPTIONS = ("bundle_dir", "csv_path", "candidates")
+TRAINING_OPTIONS = {
+    "trees": (int, "number of trees to train"),
+    "learning_rate": (float, "share of each tree that is added to the model"),
+    "depth": (int, "splits from a tree's root to its deepest leaf"),
+    "row_share": (float, "share of the rows that each tree sees"),
+    "feature_share": (float, "share of the features that each split may choose from"),
+    "min_leaf_rows": (int, "fewest rows in a leaf"),
+    "seed": (int, "seed of the sampling"),
+}
+
 
 def run(spark: SparkSession, name: str, input_dir: str, output_dir: str, **options) -> DataFrame:
     """Run a query or job. Its result becomes the table ``name`` unless it stores that itself."""
@@ -61,8 +72,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
     given = {name: value for name, value in vars(arguments).items() if value is not None}
-    options = {name: given[name] for name in ("bundle_dir", "csv_path") if name in given}
-    tuned = {name: given[name] for name in ("trees", "trees_per_pass") if name in given}
+    options = {name: given[name] for name in JOB_OPTIONS if name in given}
+    tuned = {name: given[name] for name in TRAINING_OPTIONS if name in given}
     accepted = inspect.signature(COMMANDS[arguments.name]).parameters
     if not options.keys() <= accepted.keys() or (tuned and "settings" not in accepted):
         parser.error(f"{arguments.name} does not take all of these options")
@@ -88,7 +99,16 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--output", required=True, help="folder for results, reports and state")
     parser.add_argument("--bundle", dest="bundle_dir", help="bundle in place of the model tables")
     parser.add_argument("--csv", dest="csv_path", help="CSV files in place of the table of lines")
-    parser.add_argument("--trees", type=int, help="number of trees to train")
-    parser.add_argument("--trees-per-pass", type=int, help="number of trees to grow side by side")
+    for name, (kind, purpose) in TRAINING_OPTIONS.items():
+        parser.add_argument(f"--{name.replace('_', '-')}", type=kind, help=purpose)
+    parser.add_argument(
+        "--candidate",
+        dest="candidates",
+        action="append",
+        nargs=3,
+        type=float,
+        metavar=("RATE", "DEPTH", "SAMPLING"),
+        help="settings for tune_price_model to try; repeat it for each candidate",
+    )
     parser.add_argument("--show", type=int, default=10, help="result rows to print (default 10)")
     return parser

@@ -50,7 +50,7 @@ def output(spark, out) -> Output:
 def test_ingestion_exports_and_reports(spark, tables, out, output):
     first = tuples(ingestion.ingest_listing_pages(spark, tables, out))
     assert tuples(ingestion.ingest_listing_pages(spark, tables, out)) == first != []
-    assert tuples(read_city_csvs(output[CITY_CSVS]).drop("file_slug")) == first
+    assert tuples(read_city_csvs(output.export(CITY_CSVS)).drop("file_slug")) == first
     counts = output.read_report("ingest_counts")
     assert counts["before"] - counts["removed"] == counts["after"] == len(first) < counts["before"]
     assert sum(n for _, n in tuples(output.read("ingest_rows_per_city"))) == len(first)
@@ -82,12 +82,12 @@ def test_a_stopped_page_top_up_loses_no_row(spark, tables, out, output):
     b.write_tables(Path(tables), **awkward_tables(seed=2))
     with stopping_before(COMBINED_CSV):
         ingestion.topup_from_pages(spark, tables, out)
-    assert tuples(read_combined_csv(output[COMBINED_CSV])) == merged
+    assert tuples(read_combined_csv(output.export(COMBINED_CSV))) == merged
 
 
 def test_exported_csvs_can_be_topped_up_in_place_and_imported(spark, tables, out, output):
     ingested = tuples(ingestion.ingest_listing_pages(spark, tables, out))
-    exported = output[COMBINED_CSV].folder.path
+    exported = output.export(COMBINED_CSV).folder.path
     once, twice = (tuples(ingestion.topup_from_pages(spark, tables, out, exported)) for _ in "12")
     assert set(ingested) < set(once) and twice == once
     assert tuples(ingestion.read_listings_csv(spark, tables, out, exported)) == once
@@ -157,6 +157,8 @@ def test_exploration_writes_each_report(spark, tables, out, output):
     assert tuples(reports.exploration_report(spark, tables, out)) == summary
     for name, *_ in summary:
         assert_matches_sql(output.read(name), getattr(reports_sql, name.upper()), tables)
+    for name, n_rows, *_ in summary:
+        assert pq.read_table(Path(out) / name).num_rows == n_rows
 
 
 @pytest.mark.parametrize("job", [reports.exploration_report, training.train_price_model])
@@ -240,7 +242,9 @@ def test_the_command_line_runs_queries_and_jobs(spark, tables, out, output, monk
     cli.main(["city_summary", *folders])
     assert "Aster" in capsys.readouterr().out
     assert_matches_sql(output.read("city_summary"), reports_sql.CITY_SUMMARY, tables)
-    cli.main(["train_price_model", *folders, "--trees", "2"])
-    assert load_model_bundle(output[BUNDLE]).trees.count() == 3
+    cli.main(["train_price_model", *folders, "--trees", "2", "--learning-rate", "0.3", "--depth", "1"])
+    assert [len(nodes) for _, nodes in sorted(load_model_bundle(output[BUNDLE]).trees.collect())] == [1, 3, 3]
+    cli.main(["tune_price_model", *folders, "--trees", "2", "--candidate", "0.2", "3", "1"])
+    assert output.read("tuning_metrics").first()[:4] == (1, 0.2, 3, 1.0)
     with pytest.raises(SystemExit):
         cli.main(["city_summary", *folders, "--trees", "2"])
