@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from flatlens.functions.utc import utc_day, utc_hour
 from flatlens.operators import merging, valuation
 from flatlens.operators.cleaning import RULES, clean_for_serving, unit_price
+from flatlens.operators.crawl import decode_target_pages
 from flatlens.operators.extraction import distinct_fetches, extract_page_payload
 from flatlens.operators.joins import lookup
 from flatlens.operators.market import city_median_unit_price
-from flatlens.operators.staging import stage
+from flatlens.session import PAGE_DECODING, set_if_unset
 from flatlens.sources.bundle import read_model
 from flatlens.sources.output import Output
 from flatlens.sources.tables import read_table
 from flatlens.streaming.keyed_table import KeyedTable
-from flatlens.streaming.page_ingest import LiveListings, decode_arrivals
-from flatlens.streaming.running import read_stream, run_available
+from flatlens.streaming.page_ingest import LiveListings
+from flatlens.streaming.running import read_as_first_increment, read_stream, run_available
 
 
 def stream_page_ingest(
@@ -29,27 +30,31 @@ def stream_page_ingest(
 ) -> DataFrame:
     """Keep the deduplicated listing table up to date as search pages arrive."""
     output = Output(spark, output_dir)
-    pages = read_stream(spark, input_dir, "listing_pages", output)
-    arrivals = decode_arrivals(pages, read_table(spark, input_dir, "crawl_targets"))
+    pages = _page_stream(spark, input_dir, output)
+    arrivals = decode_target_pages(pages, read_table(spark, input_dir, "crawl_targets"))
     listings = LiveListings(output)
     writer = arrivals.writeStream.foreachBatch(listings.apply)
     run_available(spark, writer, output.folder / "live_listings_checkpoint")
-    return listings.table.read()
+    return listings.read()
 
 
 def stream_topup_merge(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add each offer that the listings lack, once, as scraped rows arrive."""
+    """Add each offer that the listings lack, once, as scraped rows arrive.
+
+    The listings' URLs enter the stream's state once, where they are indexed by hash. From then on an
+    increment only looks up its own URLs.
+    """
     output = Output(spark, output_dir)
-    listings = read_table(spark, input_dir, "listings")
+    known = read_as_first_increment(spark, input_dir, "listings").select("url")
     scraped = read_stream(spark, input_dir, "topup_listings", output).drop("batch_id")
     additions = KeyedTable(output["additions"], scraped.schema, ["url"])
 
     def add_unknown(first_sightings: DataFrame, increment: int) -> None:
-        additions.apply(merging.unknown_offers(stage(first_sightings), listings), increment)
+        additions.apply(first_sightings.where(F.col("origin") == merging.NEW), increment)
 
-    writer = merging.dedup_by_url(scraped).writeStream.outputMode("update")
+    writer = merging.topup_merge(known, scraped).writeStream.outputMode("update")
     run_available(spark, writer.foreachBatch(add_unknown), output.folder / "additions_checkpoint")
     return additions.read()
 
@@ -114,7 +119,7 @@ def stream_crawl_health(
 ) -> DataFrame:
     """Watch crawls hour by hour for failed fetches, robot checks and changes of the page format."""
     output = Output(spark, output_dir)
-    pages = read_stream(spark, input_dir, "listing_pages", output)
+    pages = _page_stream(spark, input_dir, output)
     fetches = extract_page_payload(pages).select(
         "fetch_id", utc_hour("fetched_at").alias("hour_start"), "status", "n_flats"
     )
@@ -128,6 +133,12 @@ def stream_crawl_health(
     return _keep_current(hourly, keys, output, "crawl_health").withColumn("share", share)
 
 
+def _page_stream(spark: SparkSession, input_dir: str, output: Output) -> DataFrame:
+    """The arriving pages. A session that has made no choice gets the settings for decoding them."""
+    set_if_unset(spark, PAGE_DECODING)
+    return read_stream(spark, input_dir, "listing_pages", output)
+
+
 def _keep_current(totals: DataFrame, keys: Sequence[str], output: Output, name: str) -> DataFrame:
     """Store the groups of a streaming aggregation whenever they change."""
     table = KeyedTable(output[name], totals.schema, keys)

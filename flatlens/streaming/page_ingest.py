@@ -1,8 +1,10 @@
 """Keeping the listing table current as pages arrive in any order.
 
 A late fetch can close a gap, take the place of a page's standing fetch or end a crawl early, so a
-stored listing may have to be replaced or withdrawn. Each page is decoded once and its flats are
-logged. An increment then decides afresh only the offers that occur in the crawls it touches.
+stored listing may have to be replaced or withdrawn. Each page is decoded once. Its fetch and its
+flats go to two logs that are partitioned by crawler run. An increment ranks only the crawls that it
+touches, and sets the flats of newly accepted pages against the stored rows. The flats of other runs
+are read only to find a successor for a stored row whose page is no longer accepted.
 """
 
 from pyspark.sql import DataFrame
@@ -11,54 +13,87 @@ from pyspark.sql.types import StructType
 
 from flatlens.functions.items import is_flat
 from flatlens.operators import extraction
-from flatlens.operators.crawl import (
-    CRAWL,
-    CRAWL_ORDER,
-    MAX_PAGES,
-    accepted_page_prefix,
-    attach_target_city,
-    standing_fetches,
-)
+from flatlens.operators.crawl import CRAWL, CRAWL_ORDER, accepted_page_prefix, standing_fetches
 from flatlens.operators.joins import join_null_safe, lookup
-from flatlens.operators.merging import dedup_by_url
-from flatlens.schemas import RECORD
+from flatlens.operators.merging import dedup_by_url, union_batches
+from flatlens.operators.staging import Staged, concurrently, stage
+from flatlens.schemas import RECORD, RECORD_COLUMNS
 from flatlens.sources.output import Output
 from flatlens.streaming.keyed_table import KeyedTable
 
 _FETCH = ["fetch_id", *CRAWL, "page", "status", "n_flats"]
-_ROW = StructType([*StructType().add("fetch_id", "long").add("item_pos", "integer"), *RECORD])
-
-
-def decode_arrivals(pages: DataFrame, targets: DataFrame) -> DataFrame:
-    """The decoded fetches that could stand for an accepted page, with their target."""
-    usable = pages.where(F.col("html").isNotNull() & F.col("page").between(1, MAX_PAGES))
-    return attach_target_city(extraction.extract_page_payload(usable), targets)
+_ORIGIN = "fetch_id long, batch_id long, target_ord long, page int, item_pos int"
 
 
 class LiveListings:
-    """The stored listing table, and the log of fetches and flats behind it."""
+    """The stored listing table, the accepted fetches, and the logs behind both."""
 
     def __init__(self, output: Output):
-        self._log = output["fetch_log"]
-        self.table = KeyedTable(output["live_listings"], _ROW, ["url"])
+        self._output = output
+        row = StructType([*StructType.fromDDL(_ORIGIN), *RECORD])
+        self._table = KeyedTable(output["live_listings"], row, ["url"])
+        self._accepted = KeyedTable(output["accepted_fetches"], row[:1], ["fetch_id"])
+
+    def read(self) -> DataFrame:
+        return self._table.read().select("fetch_id", "item_pos", *RECORD_COLUMNS)
 
     def apply(self, arrivals: DataFrame, increment: int) -> None:
-        entries = _log_entries(standing_fetches(arrivals))
-        with self._log.publish(f"increment-{increment}") as version:
-            entries.write.parquet(version.path)
-        reader = arrivals.sparkSession.read.schema(entries.schema)
-        log = reader.parquet(*(logged.folder.path for logged in self._log.newest_first()))
-        flats = log.where(F.col("item_pos").isNotNull())
-        crawls = lookup(reader.parquet(version.path).select(*CRAWL).distinct())
-        urls = lookup(flats.join(crawls, list(CRAWL)).select("url").distinct())
-
-        accepted = accepted_page_prefix(log.select(_FETCH).distinct())
-        sightings = (
-            join_null_safe(flats, urls, ["url"], "left_semi")
-            .join(accepted.select("fetch_id", F.lit(False).alias("removed")), "fetch_id", "left")
-            .fillna({"removed": True})
+        """Take in decoded fetches. Repeating an increment only repeats rows in the logs."""
+        entries = stage(
+            _log_entries(standing_fetches(arrivals)), first=F.min("batch_id"), last=F.max("batch_id")
+        )
+        if not entries.count:
+            return
+        new_fetches = entries.rows.select(*_FETCH, F.lit(increment).alias("increment")).distinct()
+        new_flats = entries.rows.dropna(subset="item_pos").select(self._table.schema.names)
+        fetches, flats, crawls = concurrently(
+            arrivals.sparkSession,
+            lambda: self._logged("fetch_log", new_fetches),
+            lambda: self._logged("flat_log", new_flats),
+            lambda: lookup(entries.rows.select(*CRAWL).distinct()),
+        )
+        in_reach = F.col("batch_id").between(entries.metrics["first"], entries.metrics["last"])
+        turned = _turned(fetches.where(in_reach).join(crawls, list(CRAWL), "left_semi"), increment)
+        if not turned.count:
+            return
+        self._accepted.apply(turned.rows, increment)
+
+        changed = flats.where(in_reach).join(turned.for_join, "fetch_id")
+        offers = stage(_first_sightings(changed))
+        known = join_null_safe(self._table.read(), offers.for_join.select("url"), ["url"], "left_semi")
+        stored = stage(
+            known.join(turned.for_join, "fetch_id", "left").fillna({"removed": False}),
+            withdrawn=F.count_if("removed"),
         )
-        self.table.apply(dedup_by_url(sightings, ["removed", *CRAWL_ORDER]), increment)
+        rivals = [offers.rows, stored.rows]
+        if stored.metrics["withdrawn"]:
+            orphans = stored.for_join.where("removed").select("url")
+            others = join_null_safe(flats, orphans, ["url"], "left_semi")
+            successors = others.join(self._accepted.read(), "fetch_id", "left_semi")
+            rivals.append(successors.withColumn("removed", F.lit(False)))
+        self._table.apply(_first_sightings(union_batches(*rivals)), increment)
+
+    def _logged(self, name: str, rows: DataFrame) -> DataFrame:
+        """Append rows to a log, and return all of it."""
+        path = (self._output.folder / name).path
+        rows.write.partitionBy("batch_id").parquet(path, "append")
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _turned(fetches: DataFrame, increment: int) -> Staged:
+    """The fetches that this increment makes accepted, and those that it has ``removed``."""
+    now, before = (
+        accepted_page_prefix(known).select("fetch_id", F.lit(removed).alias("removed"))
+        for known, removed in [(fetches, False), (fetches.where(F.col("increment") < increment), True)]
+    )
+    verdicts = now.union(before).groupBy("fetch_id").agg(F.collect_set("removed").alias("both"))
+    one_sided = verdicts.where(F.size("both") == 1)
+    return stage(one_sided.select("fetch_id", F.col("both")[0].alias("removed")))
+
+
+def _first_sightings(flats: DataFrame) -> DataFrame:
+    """Per URL the first flat of an accepted page, or else a ``removed`` one."""
+    return dedup_by_url(flats, ["removed", *CRAWL_ORDER])
 
 
 def _log_entries(fetches: DataFrame) -> DataFrame:

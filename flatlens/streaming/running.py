@@ -41,12 +41,20 @@ def read_stream(
             table.write.option("maxRecordsPerFile", rows_per_file).parquet(landing.path, "append")
             landing.write_text(edition, "")
         source = landing
-    n_files = len(spark.read.schema(TABLES[name]).parquet(source.path).inputFiles())
+    n_files = spark.read.load(source.path, "binaryFile").count()
     per_increment = min(ceil(n_files / increments) or 1, MAX_FILES_PER_INCREMENT)
     reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", per_increment)
     return reader.parquet(source.path)
 
 
+def read_as_first_increment(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """A table that never changes as a stream which brings all of it at once, and only once."""
+    source = Folder(spark, table_path(spark, input_dir, name))
+    # A single file can be streamed only as the match of a pattern.
+    pattern = f"{source.path.removesuffix(source.name)}{{{source.name}}}"
+    return spark.readStream.schema(TABLES[name]).parquet(pattern if source.is_file() else source.path)
+
+
 def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: Folder) -> None:
     """Process everything that has arrived since ``checkpoint`` was last advanced, then stop."""
     borrowed = set_if_unset(spark, STATE_SETTINGS)
