@@ -1,12 +1,14 @@
 """A SentencePiece vocabulary as an Aho-Corasick automaton that drives a Viterbi search."""
 
+from collections.abc import Iterator
 from functools import cached_property
+from io import BytesIO
 from math import inf
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
+from sentencepiece import SentencePieceProcessor
 
 from flatlens.llm.arrays import binaries, flat_bytes
 
@@ -18,6 +20,11 @@ Cell = tuple[int, float, int, int, int]
 NO_PIECE = -1
 START: Cell = (0, 0.0, NO_PIECE, 0, 0)
 
+# From the model file format: three field numbers, two model types and three piece types.
+_PIECES, _TRAINER, _TYPE = 1, 2, 3
+_UNIGRAM, _BPE = 1, 2
+_NORMAL, _USER_DEFINED, _BYTE = 1, 4, 6
+
 
 class PieceModel:
     """The pieces and scores of a unigram or BPE model file.
@@ -30,26 +37,29 @@ class PieceModel:
 
     def __init__(self, path: str, follow_merges: bool = True):
         self.serialized = Path(path).read_bytes()
-        model = sentencepiece_model_pb2.ModelProto.FromString(self.serialized)
-        kinds, settings = model.SentencePiece, model.trainer_spec
-        if settings.model_type not in (settings.UNIGRAM, settings.BPE):
+        processor = SentencePieceProcessor(model_proto=self.serialized)
+        fields = list(_fields(self.serialized))
+        kinds = [dict(_fields(piece)).get(_TYPE, _NORMAL) for at, piece in fields if at == _PIECES]
+        model_type = dict(_fields(dict(fields)[_TRAINER])).get(_TYPE, _UNIGRAM)
+        if model_type not in (_UNIGRAM, _BPE):
             raise ValueError(f"{path} is neither a unigram nor a BPE model")
-        if any(piece.type == kinds.USER_DEFINED for piece in model.pieces):
+        if _USER_DEFINED in kinds:
             raise ValueError(f"{path} has user-defined pieces, which are not supported")
 
-        self.follows_merges = follow_merges and settings.model_type == settings.BPE
-        self.adds_space = model.normalizer_spec.add_dummy_prefix
-        self.unknown_id = settings.unk_id
+        self.follows_merges = follow_merges and model_type == _BPE
+        self.adds_space = processor.normalize("a").startswith(WORD_START)
+        self.unknown_id = processor.unk_id()
         self.pieces: dict[str, tuple[int, float]] = {}
         self.byte_ids: dict[int, int] = {}
-        self.surfaces = [b""] * len(model.pieces)
-        self.surfaces[self.unknown_id] = settings.unk_surface.encode()
-        for number, piece in enumerate(model.pieces):
-            if piece.type == kinds.NORMAL:
-                text = piece.piece.replace(WORD_START, " ")
-                self.pieces[text], self.surfaces[number] = (number, piece.score), text.encode()
-            elif piece.type == kinds.BYTE:
-                value = int(piece.piece.strip("<>"), 16)
+        self.surfaces = [b""] * len(kinds)
+        self.surfaces[self.unknown_id] = processor.decode([self.unknown_id]).encode()
+        for number, kind in enumerate(kinds):
+            text = processor.id_to_piece(number).replace(WORD_START, " ")
+            if kind == _NORMAL:
+                self.pieces[text] = number, processor.get_score(number)
+                self.surfaces[number] = text.encode()
+            elif kind == _BYTE:
+                value = int(text.strip("<>"), 16)
                 self.byte_ids[value], self.surfaces[number] = number, bytes([value])
         self.unknown_score = min(score for _, score in self.pieces.values()) - 10
         self._may_follow: dict[int, bool] = {}
@@ -137,7 +147,7 @@ class PieceModel:
 
     def _judge_pair(self, previous: int, piece: int) -> bool:
         """Whether merging the characters of two pieces, best rank first, ends in just those two."""
-        pair = [self.surfaces[number].decode() for number in (previous, piece) if number != NO_PIECE]
+        pair = [self.surfaces[one].decode() for one in (previous, piece) if one != NO_PIECE]
         parts = list("".join(pair))
         while merges := [
             (self.pieces[joined][1], -at)
@@ -150,3 +160,16 @@ class PieceModel:
             self._may_follow.clear()
         self._may_follow[previous * len(self.surfaces) + piece] = parts == pair
         return parts == pair
+
+
+def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
+    """The numbered fields of a protocol-buffer message, for the types that the library hides."""
+    stream = BytesIO(message)
+
+    def number() -> int:
+        (first,) = stream.read(1)
+        return first if first < 128 else first - 128 + (number() << 7)
+
+    while stream.tell() < len(message):
+        field, encoding = divmod(number(), 8)
+        yield field, stream.read({1: 8, 5: 4}.get(encoding) or number()) if encoding else number()

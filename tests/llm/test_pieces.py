@@ -1,9 +1,10 @@
+import struct
 from functools import cache
 
 import pytest
-from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
+from sentencepiece import SentencePieceProcessor
 
-from flatlens.llm import piece_coding, token_counts, word_cache
+from flatlens.llm import piece_coding, pieces, token_counts, word_cache
 from flatlens.llm.pieces import START, PieceModel
 from flatlens.llm.queries import PIECE_MODEL
 from tests.comparing import tuples
@@ -16,12 +17,18 @@ def model_file(request, tmp_path_factory) -> str:
     path = word_cache.tokenizer_file(PIECE_MODEL)
     if request.param == "bpe":
         return path
-    model = sentencepiece_model_pb2.ModelProto.FromString(PieceModel(path).serialized)
-    model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
-    for number, piece in enumerate(model.pieces):
-        piece.score = -number.bit_length() * (piece.type == piece.NORMAL)
+    library, fields = SentencePieceProcessor(model_file=path), []
+    for field, message in pieces._fields(PieceModel(path).serialized):
+        # A field that is appended to a message overrides the earlier one: the score, the type.
+        if field == 1 and library.get_score(len(fields)):
+            message += b"\x15" + struct.pack("<f", -len(fields).bit_length())
+        elif field == 2:
+            message += b"\x18\x01"
+        fields.append(
+            bytes([field << 3 | 2, len(message) % 128 | 128, len(message) >> 7]) + message
+        )
     changed = tmp_path_factory.mktemp("vocabulary") / "unigram.model"
-    changed.write_bytes(model.SerializeToString())
+    changed.write_bytes(b"".join(fields))
     return str(changed)
 
 
@@ -46,7 +53,9 @@ def test_counts_equal_the_library_even_if_the_trie_and_cache_overflow(
     monkeypatch.setattr(word_cache, "CACHE_BYTES", 50_000)
     monkeypatch.setattr("flatlens.llm.arrays.SLICE_BYTES", 20_000)
     library = SentencePieceProcessor(model_file=model_file)
-    counted = token_counts.count_tokens(texts_table(spark, rows, "n_tokens"), PieceModel(model_file))
+    counted = token_counts.count_tokens(
+        texts_table(spark, rows, "n_tokens"), PieceModel(model_file)
+    )
     expected = [(doc_id, len(library.encode(text or ""))) for doc_id, text in rows]
     assert counted.select("doc_id", "n_tokens").collect() == expected
 
@@ -87,4 +96,5 @@ def test_totals_and_empty_tables(spark):
     counted = token_counts.count_tokens(texts_table(spark, [(1, "a b"), (2, "c")], "source"), model)
     assert tuples(token_counts.token_totals(counted, ["source"])) == [("extra", 2, 3, 2)]
     assert token_counts.count_tokens(texts_table(spark, []), model).collect() == []
-    assert piece_coding.decode(piece_coding.encode(texts_table(spark, []), model), model).collect() == []
+    encoded = piece_coding.encode(texts_table(spark, []), model)
+    assert piece_coding.decode(encoded, model).collect() == []
