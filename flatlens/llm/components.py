@@ -16,7 +16,7 @@ LINK_SCHEMA = "node bigint, parent bigint"
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Merge the sets of ``left[i]`` and ``right[i]``; ``roots`` names each set's smallest member."""
+    """Merge the sets of ``left[i]`` and ``right[i]``. ``roots`` has each set's smallest member."""
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
@@ -48,10 +48,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def component_leaders(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add to each class (``node``, ``first``) the ``leader``, its component's smallest ``first``."""
+    """Give each class (``node``, ``first``) its component's smallest ``first`` as ``leader``."""
     rooted = classes.join(connected_components(links), "node", "left")
     rooted = stage(rooted.withColumn("root", F.coalesce("parent", "node"))).rows
-    leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"), F.count("parent").alias("n"))
+    leader = F.min("first").alias("leader")
+    leaders = rooted.groupBy("root").agg(leader, F.count("parent").alias("n"))
     linked = leaders.where(F.col("n") > 0).drop("n")
     led = join_lookup(rooted, linked, ["root"], "node", "left")
     return led.select(*classes.columns, F.coalesce("leader", "first").alias("leader"))

@@ -127,7 +127,8 @@ def _weighted(zeros: np.ndarray, ones: np.ndarray, log_split: np.ndarray) -> tup
 
 def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """The Krichevsky-Trofimov log probability of any sequence with these counts."""
-    values, position = distinct(pa.array(np.concatenate([zeros + 0.5, ones + 0.5, zeros + ones + 1])))
+    arguments = np.concatenate([zeros + 0.5, ones + 0.5, zeros + ones + 1])
+    values, position = distinct(pa.array(arguments))
     gammas = np.array([lgamma(x) for x in values.to_numpy().tolist()])[position].reshape(3, -1)
     return gammas[0] + gammas[1] - gammas[2] - log(pi)
 

@@ -25,13 +25,17 @@ SAMPLE_PER_CENTER = 8
 
 
 def near_duplicates(
-    vectors: DataFrame, threshold: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding"
+    vectors: DataFrame,
+    threshold: float = 0.95,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
 ) -> DataFrame:
     """Link all vectors whose cosine, in double precision, is at least ``threshold``.
 
-    Per row: the id, ``n_links`` (other rows linked directly), ``component_id`` (the smallest id that
-    links reach) and ``kept`` (whether that is its own). Links are counted, never listed, so a huge
-    group of copies costs no more than its size. The sample behind the centers only shapes the tree.
+    Per row: the id, ``n_links`` (other rows linked directly), ``component_id`` (the smallest id
+    that links reach) and ``kept`` (whether that is its own). Links are counted, never listed, so a
+    huge group of copies costs no more than its size. The sample behind the centers only shapes the
+    tree.
 
     Vectors that are null, empty or zero, or hold null or non-finite components, link with nothing.
     A shorter vector reads as padded with zeros. Repeated rows link with each other. A null id names
@@ -47,7 +51,9 @@ def near_duplicates(
     copies = rows.dropna(subset="digest").groupBy("digest")
     classes = checkpointed(
         copies.agg(
-            F.min("id").alias("first"), F.count("*").alias("copies"), F.first("vector").alias("vector")
+            F.min("id").alias("first"),
+            F.count("*").alias("copies"),
+            F.first("vector").alias("vector"),
         ).withColumn("node", F.monotonically_increasing_id())
     )
 

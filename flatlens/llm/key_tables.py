@@ -48,7 +48,7 @@ class KeyTable:
 
 
 def count_keys(rows: DataFrame, text: Column, keys: Keys, **subsets: Column) -> DataFrame:
-    """Each ``key`` with its ``uses`` in all texts, and its uses in each named subset of the rows."""
+    """Each ``key`` with its ``uses`` in all texts, and in each named subset of the rows."""
     names = ["uses", *subsets]
 
     def counted(batch: pa.RecordBatch) -> pa.Table:
@@ -95,13 +95,13 @@ def add_up(rows: DataFrame, text: Column, carry: Sequence[Column], *tables: KeyT
         for batch in batches:
             for part in text_slices(batch["text"]):
                 columns = {"carried": batch["carried"][part]}
-                for number, ((keys, names), (index, values)) in enumerate(zip(layouts, shared.value)):
-                    sums, rare = _head_sums(batch["text"][part], keys, index, values)
+                for number, ((keys, names), head) in enumerate(zip(layouts, shared.value)):
+                    sums, rare = _head_sums(batch["text"][part], keys, *head)
                     columns |= {**dict(zip(names, sums)), f"rare_{number}": rare}
                 yield pa.record_batch(columns)
 
     given = rows.select(F.struct(*carry).alias("carried"), text.alias("text"))
-    fields = [given.schema["carried"].name]
+    fields = [F.col("carried")]
     for number, (keys, names) in enumerate(layouts):
         fields += [F.lit(None).cast("double").alias(name) for name in names]
         fields.append(F.lit(None).cast(f"array<{keys.sql_type}>").alias(f"rare_{number}"))

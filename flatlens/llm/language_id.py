@@ -42,7 +42,8 @@ def train(docs: DataFrame, label_col: str = "lang", text_col: str = "text") -> L
 
     The model has a fixed size per language. More than ``MAX_LANGUAGES`` labels are refused.
     """
-    labelled = docs.select(F.col(label_col).cast("string").alias("label"), utf8(text_col).alias("text"))
+    label = F.col(label_col).cast("string").alias("label")
+    labelled = docs.select(label, utf8(text_col).alias("text"))
     labelled = labelled.where(~F.col("label").isin("", UNDETERMINED))
     labels = sorted(row[0] for row in labelled.select("label").distinct().take(MAX_LANGUAGES + 1))
     if len(labels) > MAX_LANGUAGES:
@@ -60,7 +61,7 @@ def train(docs: DataFrame, label_col: str = "lang", text_col: str = "text") -> L
         yield pa.record_batch({"cell": cells, "n": counts[cells]})
 
     partial = labelled.mapInArrow(count_partition, "cell bigint, n bigint")
-    cells, sums = (column.to_numpy() for column in partial.groupBy("cell").sum("n").toArrow().columns)
+    cells, sums = map(np.asarray, partial.groupBy("cell").sum("n").toArrow().columns)
     counts = np.bincount(cells, sums, len(labels) * FEATURES).reshape(-1, FEATURES)
     counts[:, 0] = 0
     taught = counts.any(axis=1)
@@ -164,10 +165,11 @@ def fuse_evidence(
 
     def likeliest(values: str) -> Column:
         best = F.array_position(values, F.array_max(values)).cast("int")
-        return F.when(has_letters, F.element_at(F.lit(model.languages), best)).otherwise(UNDETERMINED)
+        language = F.element_at(F.lit(model.languages), best)
+        return F.when(has_letters, language).otherwise(UNDETERMINED)
 
     confidence = F.when(has_letters, F.array_max("posterior")).otherwise(0.0)
-    is_wanted = likeliest("posterior").isin(list(model.languages[:-1] if wanted is None else wanted))
+    is_wanted = likeliest("posterior").isin(model.languages[:-1] if wanted is None else [*wanted])
     results = likeliest("posterior"), confidence, likeliest("vote")
     results = (*results, is_wanted & (confidence >= min_confidence))
     named = (result.alias(name) for result, name in zip(results, _RESULTS))
@@ -182,7 +184,8 @@ def visible_text(html: Column) -> Column:
 
 def declared_language(html: Column) -> Column:
     """The primary language tag of the ``html`` element, or an empty text."""
-    return F.lower(F.regexp_extract(html, r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]+)""", 1))
+    attribute = r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]+)"""
+    return F.lower(F.regexp_extract(html, attribute, 1))
 
 
 def url_host(url: Column) -> Column:

@@ -18,7 +18,11 @@ END_BYTE = ord("\n")
 
 
 def score_texts(
-    docs: DataFrame, held_out: Column, depth: int = 4, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    held_out: Column,
+    depth: int = 4,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Learn from all rows that are not ``held_out``, and score every whole text.
 
@@ -55,7 +59,8 @@ def score_texts(
         F.log10((F.col("trained") + 1) / mass).alias("base_score"),
     )
     gram_counts = stage(count_keys(docs, text, grams, trained=~held_out))
-    gram_values = checkpointed(gram_code_lengths(gram_counts, depth)).withColumn("n_bytes", F.lit(1))
+    code_lengths = checkpointed(gram_code_lengths(gram_counts, depth))
+    gram_values = code_lengths.withColumn("n_bytes", F.lit(1))
 
     sums = add_up(
         docs,
@@ -85,7 +90,7 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _grams(texts: pa.Array, depth: int) -> tuple[pa.Array, np.ndarray]:
-    """Each coded byte with the ``depth`` bytes before it. Zeros stand before the start of a text."""
+    """Each coded byte with the ``depth`` bytes before it. Zeros stand before a text's start."""
     data, words, first_words = spaced_words(texts)
     data = np.insert(data, words[first_words[1:]], END_BYTE)
     offsets = words[first_words] + np.arange(len(first_words))

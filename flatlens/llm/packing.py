@@ -33,14 +33,15 @@ def pack(
     """Tokenize documents and lay every id into exactly one piece of a sequence.
 
     A document is cut into chunks of the longest tier, and each chunk goes to the shortest tier that
-    holds it. Tiers are packed by best fit, longest first, and their gaps are filled from the shorter
-    tiers. All this happens in pools of a few megabytes drawn by hash, of which each leaves at most
-    one sequence short. The result does not depend on how the input is partitioned.
+    holds it. Tiers are packed by best fit, longest first, and their gaps are filled from the
+    shorter tiers. All this happens in pools of a few megabytes drawn by hash, of which each leaves
+    at most one sequence short. The result does not depend on how the input is partitioned.
 
-    A piece has its document's id, ``start``, ``length``, ``doc_tokens``, ``sequence_id``, ``offset``
-    there and ``ids`` (little-endian 32-bit). It also has its sequence's ``tier``, ``step_id`` and
-    ``device``. A step holds ``step_tokens`` of one tier, fewer at the end of a pool. Its sequences
-    have similar attention costs and are dealt to the devices so that none waits for another.
+    A piece has its document's id, ``start``, ``length``, ``doc_tokens``, ``sequence_id``,
+    ``offset`` there and ``ids`` (little-endian 32-bit). It also has its sequence's ``tier``,
+    ``step_id`` and ``device``. A step holds ``step_tokens`` of one tier, fewer at the end of a
+    pool. Its sequences have similar attention costs and are dealt to the devices so that none waits
+    for another.
 
     A null or empty text is the end id alone. Null ids and repeated rows are packed like any others.
     Equal lengths go in the order of the ids. Other columns are ignored, and an empty table gives an
@@ -48,7 +49,7 @@ def pack(
     """
     tiers = sorted(set(tiers))
     if not tiers or tiers[0] < 1 or step_tokens < tiers[-1] or devices < 1:
-        raise ValueError("Tiers and devices must be positive, and a step must hold the longest tier")
+        raise ValueError("Tiers and devices must be positive, and a step must hold any tier")
     longest, pools = tiers[-1], parts_needed(docs, text_col, POOL_BYTES)
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     doc_tokens = (F.octet_length("ids") / ID_BYTES).cast("long")
@@ -86,7 +87,9 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def plan_sequences(lengths: Sequence[int], tiers: Sequence[int]) -> Iterator[tuple[int, list[Piece]]]:
+def plan_sequences(
+    lengths: Sequence[int], tiers: Sequence[int]
+) -> Iterator[tuple[int, list[Piece]]]:
     """The tier and the pieces of each sequence. Only the last sequence can be short.
 
     A gap takes the longest waiting piece that fits. If none does, the shortest one is cut, so that

@@ -106,7 +106,7 @@ def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def simhash_near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Group the documents whose fingerprints of three-word shingles are at most three bits apart."""
+    """Group documents whose fingerprints of three-word shingles are at most three bits apart."""
     documents = _read(spark, input_dir, "documents")
     grouped = simhash.near_duplicates(documents, shingle_words=3, max_distance=3)
     return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

@@ -5,7 +5,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -187,10 +187,10 @@ def _finer_masks(mask: int, parts: int) -> list[int]:
     return [mask + sum(weights[part::parts]) for part in range(parts)]
 
 
-def _row_key(id_col: str, text_col: str):
+def _row_key(id_col: str, text_col: str) -> Column:
     """Orders rows by id, nulls last, and tells apart different texts under one id."""
-    doc_id = F.col(id_col)
-    fields = doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(text_col).alias("text")
+    doc_id, digest = F.col(id_col), F.xxhash64(text_col)
+    fields = doc_id.isNull().alias("unnamed"), doc_id.alias("id"), digest.alias("text")
     return F.struct(*fields).alias("key")
 
 

@@ -52,9 +52,10 @@ def remove_repeats(
     """Cut each byte covered by ``width`` bytes that also occur in a document with a smaller id.
 
     The text column gives way to ``n_bytes``, ``removed`` (the maximal runs of cut bytes, each with
-    ``start`` and ``length``) and ``kept`` (the remaining bytes). Other columns are passed on, unless
-    they have one of these names. Matches are judged on the input and never cross documents. With
-    ``whole_characters``, a character that loses a byte is cut entirely, so ``kept`` is valid UTF-8.
+    ``start`` and ``length``) and ``kept`` (the remaining bytes). Other columns are passed on,
+    unless they have one of these names. Matches are judged on the input and never cross documents.
+    With ``whole_characters``, a character that loses a byte is cut entirely, so ``kept`` is valid
+    UTF-8.
 
     A null text is empty. Rows with equal ids never cut each other, and repeats within a text stay.
     A null id counts as the largest. Every row has one result row, so an empty table has none. A

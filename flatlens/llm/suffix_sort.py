@@ -45,9 +45,9 @@ def first_occurrences(
 ):
     """For runs of windows, where each window occurs in the run with the lowest rank.
 
-    Run i has ``windows[i]`` windows from ``starts[i]`` on. Equal windows have equal ``lanes``, which
-    lets the sort work on portions that fit the processor's cache. Per portion, this yields the
-    windows' positions, those of their first occurrences, and whether these have a lower rank.
+    Run i has ``windows[i]`` windows from ``starts[i]`` on. Equal windows have equal ``lanes``,
+    which lets the sort work on portions that fit the processor's cache. Per portion, this yields
+    the windows' positions, those of their first occurrences, and whether these have a lower rank.
     """
     words = eight_bytes(data, ">u8")
     by_lane = np.argsort(lanes, kind="stable")

@@ -61,7 +61,8 @@ def search(
 
     def usable(rows: DataFrame) -> DataFrame:
         named = rows.select(
-            F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<long>").alias("vector")
+            F.col(id_col).cast("long").alias("id"),
+            F.col(vector_col).cast("array<long>").alias("vector"),
         )
         return named.where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
@@ -76,11 +77,12 @@ def search(
         return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "id", "score"])
 
     n_ranges = vectors.count() // SEGMENT_VECTORS + 1
-    in_order = usable(vectors).distinct().repartitionByRange(n_ranges, "id").sortWithinPartitions("id")
+    by_range = usable(vectors).distinct().repartitionByRange(n_ranges, "id")
+    in_order = by_range.sortWithinPartitions("id")
     segments = in_order.mapInArrow(index_partition, "segment binary")
     index = checkpointed(segments.withColumn("range", F.spark_partition_id()))
     asked = checkpointed(usable(queries).distinct())
-    n_batches = asked.count() // BATCH_QUERIES + 1
+    n_batches, ranges_made = asked.count() // BATCH_QUERIES + 1, index.rdd.getNumPartitions()
 
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(max(count - 1, 0))))
@@ -90,7 +92,7 @@ def search(
         spread(side, "range", "batch").groupBy("range", "batch")
         for side in (
             index.withColumn("batch", every(n_batches)),
-            asked.withColumn("batch", batch).withColumn("range", every(index.rdd.getNumPartitions())),
+            asked.withColumn("batch", batch).withColumn("range", every(ranges_made)),
         )
     )
     winners = left.cogroup(right).applyInArrow(search_cell, "query_id long, id long, score long")

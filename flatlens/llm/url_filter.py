@@ -87,7 +87,8 @@ def filter_urls(
     counts = stage(count_keys(ruled, text, grams, **trains), **{x: F.sum(x) for x in trains})
     has_both = all(counts.metrics.values())
 
-    ratios = _gram_ratios(counts.rows, order) if has_both else counts.rows.withColumn("ratio", F.lit(0))
+    neutral = counts.rows.withColumn("ratio", F.lit(0))
+    ratios = _gram_ratios(counts.rows, order) if has_both else neutral
     values = checkpointed(ratios.select("key", "uses", "ratio", F.lit(1).alias("length")))
     carry = [F.col(name) for name in ruled.drop("url").columns]
     sums = add_up(ruled, text, carry, KeyTable(grams, values, {"ratio": 0.0, "length": 1}))

@@ -3,7 +3,6 @@
 import random
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +25,7 @@ ODD_TEXTS = [
 
 def texts_table(spark: SparkSession, rows: list[tuple], *clashing: str) -> DataFrame:
     """Rows of (doc_id, text), with a useless extra column under each of the ``clashing`` names."""
-    schema = pa.schema([("doc_id", pa.int64()), ("text", pa.string())])
-    table = pa.table([[row[0] for row in rows], [row[1] for row in rows]], schema=schema)
-    docs = spark.createDataFrame(table) if rows else spark.createDataFrame([], "doc_id long, text string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
     return docs.withColumns({name: F.lit("extra") for name in clashing})
 
 

@@ -24,7 +24,9 @@ def test_held_out_documents_get_their_label(spark, medium):
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 2**20])
-def test_markup_suffix_domain_and_host_decide_what_the_text_cannot(spark, monkeypatch, broadcast_limit):
+def test_markup_suffix_domain_and_host_decide_what_the_text_cannot(
+    spark, monkeypatch, broadcast_limit
+):
     monkeypatch.setattr(staging, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     known = [
         *[("one.xa", "aa", AA)] * 900,
@@ -51,7 +53,9 @@ def test_markup_suffix_domain_and_host_decide_what_the_text_cannot(spark, monkey
 
 
 def test_texts_without_a_known_language_are_rejected(spark):
-    labelled = [(prose(1, 900, "abcd"), "aa"), (prose(2, 900, "wxyz"), "bb"), ("", "cc"), ("qq", None)]
+    labelled = [
+        (prose(1, 900, "abcd"), "aa"), (prose(2, 900, "wxyz"), "bb"), ("", "cc"), ("qq", None)
+    ]
     model = language_id.train(spark.createDataFrame(labelled, "text string, lang string"))
     texts = [prose(3, 90_000, "ABCD"), prose(4, 9, "wxyz"), None, "", "12 + 3", "漢字のテキスト"]
     docs = texts_table(spark, list(enumerate(texts)), "kept", "host", "vote", "others")
@@ -68,12 +72,15 @@ def test_an_empty_table_trains_nothing_and_stays_empty(spark):
     docs = texts_table(spark, [], "lang")
     model = language_id.train(docs)
     assert model.languages == ["und"]
-    assert language_id.fuse_evidence(language_id.with_likelihoods(docs, model), model).collect() == []
+    scored = language_id.with_likelihoods(docs, model)
+    assert language_id.fuse_evidence(scored, model).collect() == []
 
 
 def test_pages_give_their_text_tag_and_host(spark):
     html = "<HTML data-lang=x LANG='de-AT'><script>a='</p>'</script><!-- b --><p>c&amp;d <style>e"
-    page = spark.createDataFrame([(html, "http://me@a.b:80/c"), (None, None)], "html string, url string")
+    page = spark.createDataFrame(
+        [(html, "http://me@a.b:80/c"), (None, None)], "html string, url string"
+    )
     found = page.select(
         F.split(F.trim(language_id.visible_text(F.col("html"))), " +"),
         language_id.declared_language(F.col("html")),

@@ -21,7 +21,9 @@ def decisions(text: str | None, depth: int):
 def weighted(seen: Counter) -> Fraction:
     """The probability that a context tree gives to bits after contexts, from its definition."""
     counts = [sum(n for (_, bit), n in seen.items() if bit == value) for value in "01"]
-    own = Fraction(prod(prod(range(1, 2 * n, 2)) for n in counts), prod(range(2, 2 * sum(counts) + 1, 2)))
+    own = Fraction(
+        prod(prod(range(1, 2 * n, 2)) for n in counts), prod(range(2, 2 * sum(counts) + 1, 2))
+    )
     children = defaultdict(Counter)
     for (context, bit), n in seen.items():
         if context:
@@ -32,7 +34,9 @@ def weighted(seen: Counter) -> Fraction:
 @pytest.mark.parametrize(("depth", "broadcast_keys"), [(2, 500_000), (4, 6)])
 def test_the_score_is_the_exact_weighted_probability(spark, monkeypatch, depth, broadcast_keys):
     monkeypatch.setattr(key_tables, "BROADCAST_KEYS", broadcast_keys)
-    training = [(1, "abra cadabra ABRA"), (2, "bar abra é"), (2, "bar abra é"), (None, "a"), (3, None)]
+    training = [
+        (1, "abra cadabra ABRA"), (2, "bar abra é"), (2, "bar abra é"), (None, "a"), (3, None)
+    ]
     rows = [*training, (10, "abra zebra\té"), (11, "")]
     trees = defaultdict(Counter)
     for _, text in training:

@@ -35,7 +35,9 @@ def test_ids_equal_those_of_whole_texts(spark, name):
     marks = [*"asTK'.,!?-<|>1 \n\x1c\x85\u0301\u0338ΣİÉ", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
     draw = np.random.default_rng(0)
     texts = [*ODD_TEXTS, *("".join(draw.choice(marks, 40)) for _ in range(300))]
-    docs = token_ids.with_token_ids(texts_table(spark, list(enumerate(texts))), tokenizer_file(name), 1)
+    docs = token_ids.with_token_ids(
+        texts_table(spark, list(enumerate(texts))), tokenizer_file(name), 1
+    )
     assert [numbers(ids) for _, ids in tuples(docs, "doc_id", "ids")] == library_ids(name, texts)
 
 
@@ -51,7 +53,8 @@ def test_every_id_lies_in_one_piece_of_a_full_sequence(spark, small, monkeypatch
     for (doc_id, _), ids in zip(rows, expected):
         own = by_doc[doc_id]
         assert [x for piece in own for x in numbers(piece.ids)] == ids
-        assert [0, *accumulate(piece.length for piece in own)] == [*(x.start for x in own), len(ids)]
+        ends = list(accumulate(piece.length for piece in own))
+        assert [0, *ends] == [*(piece.start for piece in own), len(ids)]
         assert {piece.doc_tokens for piece in own} == {len(ids)}
 
     sequences = grouped(pieces, "sequence_id", "offset")
@@ -80,7 +83,9 @@ def test_only_the_last_sequence_of_a_plan_is_short(lengths):
     plan = list(packing.plan_sequences(lengths, [8, 16, 32]))
     filled = [tier - sum(length for length, _, _ in pieces) for tier, pieces in plan]
     assert not any(filled[:-1]) and min(filled, default=0) >= 0
-    tokens = [(chunk, start + at) for _, held in plan for n, chunk, start in held for at in range(n)]
+    tokens = [
+        (chunk, start + at) for _, held in plan for n, chunk, start in held for at in range(n)
+    ]
     assert sorted(tokens) == [(chunk, at) for chunk, n in enumerate(lengths) for at in range(n)]
 
 

@@ -20,12 +20,16 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, out):
         8: passage,
         None: prose(4, 100),
     }
-    rows = [(doc_id, text, "aa" if doc_id == 1 else None, None, None) for doc_id, text in texts.items()]
+    rows = [
+        (doc_id, text, "aa" if doc_id == 1 else None, None, None) for doc_id, text in texts.items()
+    ]
     documents = spark.createDataFrame(rows + rows[:1], TABLES["documents"])
     documents.withColumn("kept", F.lit(0)).write.parquet(str(tmp_path / "documents.parquet"))
 
     pieces = corpus_pipeline.run(spark, str(tmp_path), out)
-    languages, distinct, cut = (Output(spark, out).read(name) for name, _ in corpus_pipeline.STAGES[:3])
+    languages, distinct, cut = (
+        Output(spark, out).read(name) for name, _ in corpus_pipeline.STAGES[:3]
+    )
     assert languages.schema == distinct.schema == cut.schema == documents.schema
     assert [doc_id for (doc_id,) in tuples(languages, "doc_id")] == [None, 1, 1, 2, 3, 4, 8]
     assert [doc_id for (doc_id,) in tuples(distinct, "doc_id")] == [None, 1, 4, 8]
@@ -36,5 +40,6 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, out):
 
 
 def test_an_empty_table_passes_all_stages(spark, tmp_path, out):
-    spark.createDataFrame([], TABLES["documents"]).write.parquet(str(tmp_path / "documents.parquet"))
+    nothing = spark.createDataFrame([], TABLES["documents"])
+    nothing.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path), out).collect() == []

@@ -27,7 +27,8 @@ def fingerprint(text: str | None) -> int:
 def clustered_prints(count: int) -> list[int]:
     draw = random.Random(2)
     seeds = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(4))]
-    flips = (sum(1 << bit for bit in draw.sample(range(0, 64, 3), draw.randint(0, 6))) for _ in range(count))
+    bits = (draw.sample(range(0, 64, 3), draw.randint(0, 6)) for _ in range(count))
+    flips = (sum(1 << bit for bit in chosen) for chosen in bits)
     return sorted({draw.choice(seeds) ^ flip for flip in flips})
 
 
@@ -70,7 +71,8 @@ def test_splitting_crowded_subtrees_loses_no_link(spark, monkeypatch):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     a, b, c, d = (prose(seed, 50) for seed in range(4))
-    rows = [(2, a), (1, a), (1, a), (None, a), (None, b), (None, b), (5, c), (5, d), (7, None), (6, "")]
+    rows = [(2, a), (1, a), (1, a), (None, a), (None, b), (None, b), (5, c), (5, d)]
+    rows += [(7, None), (6, "")]
     kept = simhash.drop_near_duplicates(texts_table(spark, rows, "key", "row", "_rank"))
     assert kept.columns == ["doc_id", "text", "key", "row", "_rank"]
     assert tuples(kept, "doc_id", "text") == [(None, b), (1, a), *sorted([(5, c), (5, d)]), (6, "")]

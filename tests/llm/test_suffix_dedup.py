@@ -11,7 +11,7 @@ from tests.llm.samples import ODD_TEXTS, prose, stored_texts, texts_table
 
 
 def brute_force(rows: list[tuple], width: int) -> list[tuple]:
-    docs = [(doc_id, 2**63 if doc_id is None else doc_id, (text or "").encode()) for doc_id, text in rows]
+    docs = [(key, 2**63 if key is None else key, (text or "").encode()) for key, text in rows]
     first = {}
     for _, rank, data in sorted(docs, key=lambda doc: doc[1]):
         for at in range(len(data) - width + 1):
@@ -23,7 +23,9 @@ def brute_force(rows: list[tuple], width: int) -> list[tuple]:
             if first[data[at : at + width]] < rank:
                 cut[at : at + width] = b"\1" * width
         spans = [(run.start(), len(run[0])) for run in re.finditer(b"\1+", cut)]
-        results.append((doc_id, len(data), spans, bytes(x for x, gone in zip(data, cut) if not gone)))
+        results.append(
+            (doc_id, len(data), spans, bytes(x for x, gone in zip(data, cut) if not gone))
+        )
     return sorted(results, key=repr)
 
 
@@ -47,7 +49,9 @@ def test_stored_and_odd_documents_equal_brute_force(spark, small):
 
 
 @pytest.mark.parametrize(("width", "crowded_load"), [(1, 4096), (7, 2), (16, 4096), (50, 2)])
-def test_small_blocks_and_crowded_signatures_change_nothing(spark, monkeypatch, width, crowded_load):
+def test_small_blocks_and_crowded_signatures_change_nothing(
+    spark, monkeypatch, width, crowded_load
+):
     monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", 1500)
     monkeypatch.setattr(suffix_dedup, "CROWDED_LOAD", crowded_load)
     monkeypatch.setattr(suffix_sort, "SORT_WINDOWS", 200)
@@ -70,10 +74,14 @@ def test_the_radix_sort_orders_suffixes_through_the_depth(depth):
 
 
 def test_whole_characters_leave_valid_text_and_other_columns_pass(spark):
-    docs = texts_table(spark, [(1, "ĩ-shared-é"), (2, "aé-shared-èz")], "part", "rank", "kept", "others")
+    docs = texts_table(
+        spark, [(1, "ĩ-shared-é"), (2, "aé-shared-èz")], "part", "rank", "kept", "others"
+    )
     cut = suffix_dedup.remove_repeats(docs, 8, whole_characters=True)
     assert cut.columns == ["doc_id", "part", "rank", "others", "n_bytes", "removed", "kept"]
-    assert tuples(cut, "doc_id", "rank", "kept") == [(1, "extra", "ĩ-shared-é".encode()), (2, "extra", b"az")]
+    assert tuples(cut, "doc_id", "rank", "kept") == [
+        (1, "extra", "ĩ-shared-é".encode()), (2, "extra", b"az")
+    ]
 
 
 def test_an_empty_table_stays_empty(spark):
@@ -84,4 +92,4 @@ def test_the_texts_are_shuffled_once(spark, small):
     cut = suffix_dedup.remove_repeats(spark.read.parquet(f"{small}/documents.parquet"))
     cut.collect()
     plan = physical_plan(cut).partition("== Initial Plan ==")[0]
-    assert (plan.count("FileScan"), plan.count("ReusedExchange"), plan.count("- Exchange")) == (1, 2, 5)
+    assert [plan.count(node) for node in ("FileScan", "ReusedExchange", "- Exchange")] == [1, 2, 5]

@@ -18,8 +18,8 @@ SCHEMA = "page_id long, url string"
 
 def test_the_longest_fitting_rule_wins(spark):
     cases = [
-        ("http://Shop.Example.COM/en/A?x=/y#z", "shop.example.com", "/en/A", "example.com/en/", BLOCK),
-        ("https://a.www.example.com/en/", "a.www.example.com", "/en/", "www.example.com/en/", ALLOW),
+        ("x://S.Example.COM/en/A?x=/y#z", "s.example.com", "/en/A", "example.com/en/", BLOCK),
+        ("x://a.www.example.com/en/", "a.www.example.com", "/en/", "www.example.com/en/", ALLOW),
         ("https://awww.example.com/en/", "awww.example.com", "/en/", "example.com/en/", BLOCK),
         ("http://myexample.com/en/1", "myexample.com", "/en/1", "com/", ALLOW),
         ("http://example.com/EN/1", "example.com", "/EN/1", "com/", ALLOW),
@@ -36,7 +36,9 @@ def test_the_longest_fitting_rule_wins(spark):
 
 def test_the_models_equal_their_definition_and_judge_unruled_urls(spark):
     draw, order = random.Random(0), 3
-    topics = {ALLOW: ["garden", "recipe", "bücher", "science"], BLOCK: ["casino", "jackpot", "xxbets"]}
+    topics = {
+        ALLOW: ["garden", "recipe", "bücher", "science"], BLOCK: ["casino", "jackpot", "xxbets"]
+    }
 
     def address(verdict: str, suffix: str) -> str:
         name, page = draw.choices(topics[verdict], k=2)
@@ -63,7 +65,8 @@ def test_the_models_equal_their_definition_and_judge_unruled_urls(spark):
                 chance = (seen[gram[-1]] + len(seen) * chance) / (seen.total() + len(seen))
         return chance
 
-    urls = [url for _, url in unruled + ruled + ruled[:20]] + [None, "", "http://a.cc/" + "é" * 50_000]
+    urls = [url for _, url in unruled + ruled + ruled[:20]]
+    urls += [None, "", "http://a.cc/" + "é" * 50_000]
     pages = spark.createDataFrame(enumerate(urls), SCHEMA).withColumn("verdict", F.lit(3))
     rules = [Rule(ALLOW, "aa"), Rule(BLOCK, "bb")]
     found = sorted(url_filter.filter_urls(pages, rules, order).collect())
