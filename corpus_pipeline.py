@@ -2,14 +2,19 @@
 
 Each stage reads what the one before it kept, and its result is written as Parquet, so that a lost
 executor never costs more than the stage at hand.
+
+Run it with ``python corpus_pipeline.py --input FOLDER --output FOLDER``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlens.llm import language_id, packing, simhash, suffix_dedup
 from flatlens.llm.queries import END_ID, PACKING_TOKENIZER
 from flatlens.llm.word_cache import tokenizer_file
+from flatlens.session import build_session
 from flatlens.sources.output import Output
 from flatlens.sources.tables import table_path
 
@@ -74,3 +79,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, apply in STAGES:
         docs = output.write(name, apply(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.input, arguments.output)
