@@ -50,14 +50,15 @@ class Blocks:
         return np.sort(best)
 
     def within(self, probes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The numbers of probes and of the items that rank better than their bounds, as two rows."""
+        """Two rows: the numbers of probes, and of the items that beat their bounds."""
         pairs = []
         for part, distances in self._block_distances(probes):
             probe, block = np.nonzero(distances + 1j * self.earliest < bounds[part, None])
             for first in range(0, len(probe), _BATCH // BLOCK_ROWS):
                 some = slice(first, first + _BATCH // BLOCK_ROWS)
                 asking, opened = probe[some] + part.start, block[some]
-                row, place = np.nonzero(self._ranks(probes[:, asking], opened) < bounds[asking, None])
+                ranks = self._ranks(probes[:, asking], opened)
+                row, place = np.nonzero(ranks < bounds[asking, None])
                 pairs.append([asking[row], self.items[opened[row], place]])
         return np.hstack([np.zeros((2, 0), int), *pairs])
 

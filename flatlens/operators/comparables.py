@@ -47,12 +47,13 @@ def approx_comparable_listings(
         *(F.floor(F.col(name) / (tolerance / 2 * x / WEIGHTS[name])) for name, x in least.items())
     )
     listings = serving.select("city", "ingest_seq", *EXTENTS)
-    firsts = first_rows(listings.withColumn("cell", cell), ["city", "rooms", "cell"], ["ingest_seq"], k)
+    in_cells = listings.withColumn("cell", cell)
+    firsts = first_rows(in_cells, ["city", "rooms", "cell"], ["ingest_seq"], k).drop("cell")
     is_plausible = (F.col("wanted_area_m2") >= least["area_m2"]) & (
         F.col("wanted_price") >= least["price"]
     )
     flats = stage(_flats(estimates), others=F.count_if(~is_plausible))
-    picks = _answer(flats.rows.where(is_plausible), checkpointed(firsts.select(listings.columns)), k)
+    picks = _answer(flats.rows.where(is_plausible), checkpointed(firsts), k)
     if flats.metrics["others"]:
         picks = picks.unionByName(_answer(flats.rows.where(~is_plausible), listings, k))
     return picks.select(_PICK)
@@ -93,4 +94,5 @@ def _answer(flats: DataFrame, listings: DataFrame, k: int) -> DataFrame:
         for name, weight in WEIGHTS.items()
     )
     nearest = nearest_listings(flats.select(flat).distinct(), listings, similar_flats(k))
-    return join_lookup(flats, nearest.withColumn("distance", area + rooms + price), flat, "request_id")
+    measured = nearest.withColumn("distance", area + rooms + price)
+    return join_lookup(flats, measured, flat, "request_id")

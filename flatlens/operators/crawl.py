@@ -24,7 +24,9 @@ def attach_target_city(fetches: DataFrame, targets: DataFrame) -> DataFrame:
     return join_lookup(fetches, by_slug, ["slug"], "batch_id")
 
 
-def decode_target_pages(pages: DataFrame, targets: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+def decode_target_pages(
+    pages: DataFrame, targets: DataFrame, max_pages: int = MAX_PAGES
+) -> DataFrame:
     """Decode only the fetches that could stand for an accepted page of one of the targets."""
     usable = pages.where(F.col("html").isNotNull() & F.col("page").between(1, max_pages))
     return extract_page_payload(attach_target_city(usable, targets))

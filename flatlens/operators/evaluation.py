@@ -57,14 +57,17 @@ def error_by_tree_count(rows: DataFrame, model: PriceModel) -> DataFrame:
                 outputs, price = index.values.take(leaves).cumsum(axis=1), prices[block, None]
                 misses = np.abs(np.expm1(outputs) - price)
                 sums[0] += len(price)
-                sums[1:] += np.sum([(outputs - np.log1p(price)) ** 2, misses, misses / price], axis=1)
+                squares = (outputs - np.log1p(price)) ** 2
+                sums[1:] += np.sum([squares, misses, misses / price], axis=1)
         n_trees = np.arange(1, sums.shape[1] + 1, dtype=np.int32)
         yield pa.record_batch([n_trees, *sums], ["n_trees", "n", "squares", "misses", "shares"])
 
     per_task = (
         rows.select("price", *feature_columns())
         .toDF("price", *FEATURES)
-        .mapInArrow(error_sums, "n_trees int, n double, squares double, misses double, shares double")
+        .mapInArrow(
+            error_sums, "n_trees int, n double, squares double, misses double, shares double"
+        )
     )
     squares, misses, shares = (
         F.try_divide(F.sum(name), F.sum("n")) for name in ("squares", "misses", "shares")

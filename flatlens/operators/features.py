@@ -96,9 +96,9 @@ def assemble_features(
 def encode_by_price_level(rows: DataFrame, fold: Column, prior_rows: int = 10) -> DataFrame:
     """Add ``city_level`` and ``neighborhood_level``: 100 times the mean log unit price there.
 
-    ``fold`` deals the training rows into a few folds, and is null for all other rows. A row's levels
-    come from the folds but its own, so no price enters its own features. A neighborhood's level is
-    drawn towards its city's as if that added ``prior_rows`` listings.
+    ``fold`` deals the training rows into a few folds, and is null for all other rows. A row's
+    levels come from the folds but its own, so no price enters its own features. A neighborhood's
+    level is drawn towards its city's as if that added ``prior_rows`` listings.
     """
     level = 100 * F.log(F.col("price") / F.col("area_m2"))
     encoded = rows.withColumn("fold", fold)
@@ -106,7 +106,9 @@ def encode_by_price_level(rows: DataFrame, fold: Column, prior_rows: int = 10) -
     sums = stage(by_place.agg(F.count("*").alias("n"), F.sum(level).alias("total"))).rows
     for name, keys in {"in_city": ["city"], "in_neighborhood": LABEL_KINDS}.items():
         per_fold = sums.groupBy(*keys, "fold").agg(*(F.sum(x).alias(x) for x in ("n", "total")))
-        folds = per_fold.groupBy(*keys).agg(F.collect_list(F.struct("fold", "n", "total")).alias(name))
+        folds = per_fold.groupBy(*keys).agg(
+            F.collect_list(F.struct("fold", "n", "total")).alias(name)
+        )
         encoded = join_lookup(encoded, folds, keys, _row_id(rows), "left")
 
     def elsewhere(folds: str, field: str) -> Column:
@@ -116,7 +118,9 @@ def encode_by_price_level(rows: DataFrame, fold: Column, prior_rows: int = 10) -
     city = F.try_divide(elsewhere("in_city", "total"), elsewhere("in_city", "n"))
     total, n = (elsewhere("in_neighborhood", field) for field in ("total", "n"))
     smoothed = (total + prior_rows * city) / (n + prior_rows)
-    return encoded.select(*rows.columns, city.alias("city_level"), smoothed.alias("neighborhood_level"))
+    return encoded.select(
+        *rows.columns, city.alias("city_level"), smoothed.alias("neighborhood_level")
+    )
 
 
 def split_train_test(

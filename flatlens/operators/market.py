@@ -231,5 +231,6 @@ def time_on_market(lifetimes: DataFrame) -> DataFrame:
         F.count_if(last < first).alias("n_cut"),
         F.count_if(last > first).alias("n_raised"),
     )
-    medians = exact_median(offers.where("seen_again"), ["city"], "days_listed", "median")
-    return counts.join(medians.select("city", F.col("median").alias("median_days_seen_again")), "city", "left")
+    seen_again = offers.where("seen_again")
+    medians = exact_median(seen_again, ["city"], "days_listed", "median_days_seen_again")
+    return counts.join(medians.drop("n"), "city", "left")

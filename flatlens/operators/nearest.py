@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -45,7 +45,8 @@ def nearest_listings(probes: DataFrame, listings: DataFrame, search: Search) ->
     winners = stage(best.join(numbered.for_join, "probe_id").drop("probe_id"))
     if winners.is_small:
         return listings.drop("city").join(winners.for_join, "ingest_seq")
-    return salted_join(winners.rows, listings.drop("city"), ["ingest_seq"], F.struct(*search.wanted))
+    probe = F.struct(*search.wanted)
+    return salted_join(winners.rows, listings.drop("city"), ["ingest_seq"], probe)
 
 
 def tile_index(listings: DataFrame) -> DataFrame:
@@ -80,8 +81,9 @@ def candidates(probes: DataFrame, n_probes: int, index: DataFrame, search: Searc
 
     no_bound = F.struct(F.lit(float("inf")).alias("distance"), F.lit(-(2**63)).alias("ingest_seq"))
 
-    def bounded(rows: DataFrame, bound) -> DataFrame:
-        return rows.withColumn("bound", bound).select("city", "probe_id", "wanted", "bound.*", "tile")
+    def bounded(rows: DataFrame, bound: Column) -> DataFrame:
+        marked = rows.withColumn("bound", bound)
+        return marked.select("city", "probe_id", "wanted", "bound.*", "tile")
 
     wanted = F.array(*(F.col(name).cast("double") for name in search.wanted))
     fresh = probes.withColumns({"wanted": wanted, "tile": F.lit(0).cast("long")})

@@ -87,9 +87,9 @@ def repeat_offer_index(scraped: DataFrame) -> DataFrame:
     ``ratio_to_previous`` is the geometric mean of their price ratios, and ``price_index`` chains
     those from 100. An offer has one row per month before it is compared with itself.
     """
-    month = F.col("month_start")
+    month, needed = F.col("month_start"), ["url", "ingest_seq", "city", "price", "area_m2"]
     sightings = scraped.where(F.col("url").isNotNull()).select(
-        utc_month("scraped_at").alias("month_start"), "url", "ingest_seq", "city", "price", "area_m2"
+        utc_month("scraped_at").alias("month_start"), *needed
     )
     offers = keep_clean(dedup_by_url(sightings, within=["month_start"]))
     before = F.lag(F.struct(month, "city", "price")).over(Window.partitionBy("url").orderBy(month))

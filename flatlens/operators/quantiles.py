@@ -33,8 +33,8 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per group, the count ``n`` and the named, linearly interpolated quantiles of ``column``.
 
-    Only finite values count; a group without any has no row. No task sorts more than
-    ``sort_limit`` values of one span. A row counts as often as its ``weight`` says, by default once.
+    Only finite values count; a group without any has no row. No task sorts more than ``sort_limit``
+    values of one span. A row counts as often as its ``weight`` says, by default once.
     """
     value = F.col("_value")
     bucket = F.floor(F.signum(value) * F.log1p(F.abs(value)) * BUCKETS_PER_LOG_UNIT)

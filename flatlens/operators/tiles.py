@@ -17,7 +17,9 @@ TILE_ROWS = 32_768
 
 EXTENTS = ("rooms", "area_m2", "price")
 TILE = "city string, tile long, n long, lo array<double>, hi array<double>, members binary"
-PROBE = "city string, probe_id long, wanted array<double>, distance double, ingest_seq long, tile long"
+PROBE = (
+    "city string, probe_id long, wanted array<double>, distance double, ingest_seq long, tile long"
+)
 ANSWERED_PROBE = f"{PROBE}, found array<struct<distance: double, ingest_seq: long>>"
 
 _MEMBER = np.dtype([("ingest_seq", "<i8"), ("point", "<f8", len(EXTENTS))])
@@ -105,7 +107,8 @@ def _box_blocks(search: Search, boxes: pa.Table) -> tuple[np.ndarray, Blocks]:
 
 def _bounds(probes: pa.Table, arrivals: np.ndarray) -> np.ndarray:
     """The probes' bounds as ranks among items that are numbered in the order of ``arrivals``."""
-    return probes["distance"].to_numpy() + 1j * arrivals.searchsorted(probes["ingest_seq"].to_numpy())
+    earlier = arrivals.searchsorted(probes["ingest_seq"].to_numpy())
+    return probes["distance"].to_numpy() + 1j * earlier
 
 
 def _visits(probes: pa.Table, sent: np.ndarray, tiles: np.ndarray) -> pa.Table:

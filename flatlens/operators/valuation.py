@@ -96,8 +96,8 @@ def cross_city_benchmark(valid: DataFrame, model: PriceModel) -> DataFrame:
 def neighborhood_benchmark(valid: DataFrame, model: PriceModel) -> DataFrame:
     """Each requested flat priced in every catalog neighborhood of its city, cheapest first.
 
-    A city that the catalog lacks has its own name as its only neighborhood, if that name has a code.
-    A catalog that is too large to broadcast is joined place by place instead of as arrays.
+    A city that the catalog lacks has its own name as its only neighborhood, if that name has a
+    code. A catalog that is too large to broadcast is joined place by place instead of as arrays.
     """
     cities = model.labels.where(F.col("label_kind") == "city").select(
         *(F.col("label_text").alias(kind) for kind in LABEL_KINDS)

@@ -113,8 +113,8 @@ def publish_csv_exports(
 ) -> DataFrame:
     """Publish the offers as CSV at fixed paths, before and after the top-up, and count each export.
 
-    The paths are ``listings_csv`` and ``listings_by_city/file_slug=NAME`` in the output folder. Each
-    release is counted by reading them back. An empty release is skipped.
+    The paths are ``listings_csv`` and ``listings_by_city/file_slug=NAME`` in the output folder.
+    Each release is counted by reading them back. An empty release is skipped.
     """
     existing, scraped, city_slugs = (
         read_table(spark, input_dir, name) for name in ("listings", "topup_listings", "city_slugs")

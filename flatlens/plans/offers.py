@@ -95,7 +95,7 @@ def offer_price_history(
 
 
 def repeat_offer_price_index(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Follow each city's price level by the offers seen in two months running, free of mix effects."""
+    """Follow each city's price level by offers seen two months running, whatever the mix."""
     return price_history.repeat_offer_index(read_table(spark, input_dir, "topup_listings"))
 
 

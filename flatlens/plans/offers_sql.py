@@ -121,7 +121,8 @@ WITH sightings AS (
     FROM topup_listings WHERE url IS NOT NULL AND price IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY url, scraped_at ORDER BY ingest_seq DESC) = 1),
 marked AS (
-    SELECT *, price IS DISTINCT FROM lag(price) OVER (PARTITION BY url ORDER BY scraped_at) AS starts
+    SELECT *,
+        price IS DISTINCT FROM lag(price) OVER (PARTITION BY url ORDER BY scraped_at) AS starts
     FROM sightings),
 numbered AS (
     SELECT *, (sum(starts::INT) OVER (PARTITION BY url ORDER BY scraped_at))::INT AS period_no
@@ -143,7 +144,8 @@ months AS (
     FROM kept k LEFT JOIN kept p
         ON p.url = k.url AND p.city = k.city AND p.month_start + INTERVAL 1 MONTH = k.month_start
     GROUP BY ALL)
-SELECT *, 100 * product(coalesce(ratio_to_previous, 1)) OVER (PARTITION BY city ORDER BY month_start)
+SELECT *,
+    100 * product(coalesce(ratio_to_previous, 1)) OVER (PARTITION BY city ORDER BY month_start)
     AS price_index
 FROM months
 """

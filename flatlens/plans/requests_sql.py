@@ -136,7 +136,7 @@ WHERE budget BETWEEN 100000 AND 3000000 AND rooms BETWEEN 1 AND 5
 AFFORDABLE_SUPPLY = f"""
 WITH pairs AS (
     SELECT request_id, city,
-        CASE WHEN url IS NOT NULL AND price <= budget AND l.rooms >= r.rooms THEN area_m2 END AS area
+        if(url IS NOT NULL AND price <= budget AND l.rooms >= r.rooms, area_m2, NULL) AS area
     FROM ({BUDGETS}) r, ({CLEAN_FOR_SERVING}) l)
 SELECT request_id, city, count(area) AS n_affordable, count(area) / count(*) AS share,
     median(area) AS median_area, max(area) AS max_area

@@ -43,8 +43,8 @@ def stream_topup_merge(
 ) -> DataFrame:
     """Add each offer that the listings lack, once, as scraped rows arrive.
 
-    The listings' URLs enter the stream's state once, where they are indexed by hash. From then on an
-    increment only looks up its own URLs.
+    The listings' URLs enter the stream's state once, where they are indexed by hash. From then on
+    an increment only looks up its own URLs.
     """
     output = Output(spark, output_dir)
     known = read_as_first_increment(spark, input_dir, "listings").select("url")

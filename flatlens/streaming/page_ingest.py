@@ -40,7 +40,9 @@ class LiveListings:
     def apply(self, arrivals: DataFrame, increment: int) -> None:
         """Take in decoded fetches. Repeating an increment only repeats rows in the logs."""
         entries = stage(
-            _log_entries(standing_fetches(arrivals)), first=F.min("batch_id"), last=F.max("batch_id")
+            _log_entries(standing_fetches(arrivals)),
+            first=F.min("batch_id"),
+            last=F.max("batch_id"),
         )
         if not entries.count:
             return
@@ -60,7 +62,8 @@ class LiveListings:
 
         changed = flats.where(in_reach).join(turned.for_join, "fetch_id")
         offers = stage(_first_sightings(changed))
-        known = join_null_safe(self._table.read(), offers.for_join.select("url"), ["url"], "left_semi")
+        urls = offers.for_join.select("url")
+        known = join_null_safe(self._table.read(), urls, ["url"], "left_semi")
         stored = stage(
             known.join(turned.for_join, "fetch_id", "left").fillna({"removed": False}),
             withdrawn=F.count_if("removed"),
@@ -82,9 +85,10 @@ class LiveListings:
 
 def _turned(fetches: DataFrame, increment: int) -> Staged:
     """The fetches that this increment makes accepted, and those that it has ``removed``."""
+    earlier = fetches.where(F.col("increment") < increment)
     now, before = (
         accepted_page_prefix(known).select("fetch_id", F.lit(removed).alias("removed"))
-        for known, removed in [(fetches, False), (fetches.where(F.col("increment") < increment), True)]
+        for known, removed in [(fetches, False), (earlier, True)]
     )
     verdicts = now.union(before).groupBy("fetch_id").agg(F.collect_set("removed").alias("both"))
     one_sided = verdicts.where(F.size("both") == 1)

@@ -52,7 +52,8 @@ def read_as_first_increment(spark: SparkSession, input_dir: str, name: str) -> D
     source = Folder(spark, table_path(spark, input_dir, name))
     # A single file can be streamed only as the match of a pattern.
     pattern = f"{source.path.removesuffix(source.name)}{{{source.name}}}"
-    return spark.readStream.schema(TABLES[name]).parquet(pattern if source.is_file() else source.path)
+    path = pattern if source.is_file() else source.path
+    return spark.readStream.schema(TABLES[name]).parquet(path)
 
 
 def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: Folder) -> None:

@@ -157,7 +157,8 @@ def test_a_smaller_release_leaves_one_copy_and_spares_other_files(spark, out):
     csv_files.write_combined_csv(large, target)
     notes = Path(target.folder.path) / "_notes.txt"
     notes.write_text("mine")
-    assert csv_files.write_combined_csv(large.where("ingest_seq = 3").coalesce(1), target).count() == 1
+    one_row = large.where("ingest_seq = 3").coalesce(1)
+    assert csv_files.write_combined_csv(one_row, target).count() == 1
     assert urls_in_files(out) == ["u3"] and notes.read_text() == "mine"
 
 
@@ -183,7 +184,8 @@ def test_rewriting_one_city_reports_only_it_and_loses_no_other(spark, tmp_path,
     rows = [b.listing(n, city=city) for n, city in enumerate(["Aster", "Aster", "Birch"])]
     ingestion.write_listings_by_city(spark, b.write_tables(tmp_path, listings=rows), out)
     folder = b.write_tables(tmp_path, listings=[b.listing(7, city="Birch")])
-    assert tuples(ingestion.write_listings_by_city(spark, folder, out), "city", "n") == [("Birch", 1)]
+    written = ingestion.write_listings_by_city(spark, folder, out)
+    assert tuples(written, "city", "n") == [("Birch", 1)]
     assert urls_in_files(out) == ["u0", "u1", "u7"]
     imported = ingestion.read_listings_csv(spark, folder, out, f"{out}/{csv_files.CITY_CSVS}")
     assert tuples(imported, "url") == [("u0",), ("u1",), ("u7",)]

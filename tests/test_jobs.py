@@ -242,8 +242,11 @@ def test_the_command_line_runs_queries_and_jobs(spark, tables, out, output, monk
     cli.main(["city_summary", *folders])
     assert "Aster" in capsys.readouterr().out
     assert_matches_sql(output.read("city_summary"), reports_sql.CITY_SUMMARY, tables)
-    cli.main(["train_price_model", *folders, "--trees", "2", "--learning-rate", "0.3", "--depth", "1"])
-    assert [len(nodes) for _, nodes in sorted(load_model_bundle(output[BUNDLE]).trees.collect())] == [1, 3, 3]
+    cli.main(
+        ["train_price_model", *folders, "--trees", "2", "--learning-rate", "0.3", "--depth", "1"]
+    )
+    trees = sorted(load_model_bundle(output[BUNDLE]).trees.collect())
+    assert [len(nodes) for _, nodes in trees] == [1, 3, 3]
     cli.main(["tune_price_model", *folders, "--trees", "2", "--candidate", "0.2", "3", "1"])
     assert output.read("tuning_metrics").first()[:4] == (1, 0.2, 3, 1.0)
     with pytest.raises(SystemExit):

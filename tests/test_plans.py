@@ -39,7 +39,8 @@ def test_a_page_is_searched_and_parsed_once(plan_of, name):
 
 
 def test_only_the_targets_pages_are_decoded_and_their_items_are_shuffled_once(spark, small):
-    after_decoding, _, before = physical_plan(topup_flats(spark, small)).partition("regexp_extract(")
+    plan = physical_plan(topup_flats(spark, small))
+    after_decoding, _, before = plan.partition("regexp_extract(")
     assert "BroadcastHashJoin" in before and "Join" not in after_decoding
     assert after_decoding.count("Exchange hashpartitioning") == 1
 

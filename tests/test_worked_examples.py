@@ -17,13 +17,17 @@ from tests.comparing import tuples
 from tests.stopping import stopping_before
 
 # Every flat costs 400,000, in the only places that have codes.
-FLAT_RATE = b.model_tables([[b.leaf(log1p(400_000))]], {"Aster": ["Mill", "Zoo"], "Birch": ["Pier"]})
+FLAT_RATE = b.model_tables(
+    [[b.leaf(log1p(400_000))]], {"Aster": ["Mill", "Zoo"], "Birch": ["Pier"]}
+)
 
 
 @pytest.fixture
 def run(spark, tmp_path):
     """A function that runs a query over the given tables."""
-    return lambda name, **tables: COMMANDS[name](spark, b.write_tables(tmp_path / "input", **tables))
+    return lambda name, **tables: COMMANDS[name](
+        spark, b.write_tables(tmp_path / "input", **tables)
+    )
 
 
 def listings(*changes: dict, make=b.listing) -> list[dict]:
@@ -86,7 +90,9 @@ def test_ignored_price_changes(run):
 def test_city_label_conflicts(run):
     existing = [b.listing(9, url="x", city="Cedar"), b.listing(8, url=None), b.listing(7, url="y")]
     cities = ["Łąka", "Łąka", "Zielna", "Zielna"]
-    new = scraped(*({"url": "x", "city": c} for c in cities), {"url": None, "city": "B"}, {"url": "y"})
+    new = scraped(
+        *({"url": "x", "city": c} for c in cities), {"url": None, "city": "B"}, {"url": "y"}
+    )
     conflicts = run("city_label_conflicts", listings=existing, topup_listings=new + new[:1])
     assert tuples(conflicts) == [("x", 3, 5, "Cedar", "Zielna", 2)]
 
@@ -131,7 +137,9 @@ def test_dataset_summary(run):
 
 def test_top_neighborhoods(run):
     cheap = [(f"n{n:02}", 5, 5000 - n) for n in range(11)]
-    rows = neighborhoods(("Żuraw", 6, 9000), ("Zoo", 5, 9000), ("Few", 4, 9999), (None, 9, 9999), *cheap)
+    rows = neighborhoods(
+        ("Żuraw", 6, 9000), ("Zoo", 5, 9000), ("Few", 4, 9999), (None, 9, 9999), *cheap
+    )
     assert [row[1:] for row in tuples(run("top_neighborhoods", listings=rows))] == [
         (1, "Zoo", 5, 9000),
         (2, "Żuraw", 6, 9000),
@@ -178,7 +186,9 @@ def test_monthly_price_drift(run):
 
 
 def test_repeat_offer_price_index(run):
-    seen = [("a", 1, 100), ("b", 1, 100), ("a", 2, 400), ("b", 2, 100), ("c", 2, 900), ("a", 4, 200)]
+    seen = [
+        ("a", 1, 100), ("b", 1, 100), ("a", 2, 400), ("b", 2, 100), ("c", 2, 900), ("a", 4, 200)
+    ]
     new = scraped(
         *({"url": url, "scraped_at": b.at(month), "price": 1000 * k} for url, month, k in seen),
         {"url": "a", "scraped_at": b.at(2), "price": 70_000},
@@ -194,8 +204,12 @@ def test_repeat_offer_price_index(run):
 
 def test_a_late_sighting_splits_a_stored_price_period(spark, tmp_path, out):
     def after(*rows: tuple[int, int, int | None]) -> list[tuple]:
-        new = [b.scraped(n, url="a", scraped_at=b.at(1, day), price=price) for n, day, price in rows]
-        history = COMMANDS["offer_price_history"](spark, b.write_tables(tmp_path, topup_listings=new), out)
+        new = [
+            b.scraped(n, url="a", scraped_at=b.at(1, day), price=price) for n, day, price in rows
+        ]
+        history = COMMANDS["offer_price_history"](
+            spark, b.write_tables(tmp_path, topup_listings=new), out
+        )
         days = map(F.day, ("valid_from", "valid_to", "last_seen"))
         return tuples(history, "period_no", "price", *days, "sightings")
 
@@ -220,9 +234,13 @@ def test_a_flat_leaks_only_under_different_urls_on_both_sides(spark):
         None: [("g", True), ("g", False), ("h", False)],
     }
     given = [{"floor": n, "url": u, "is_private_owner": t} for n in flats for u, t in flats[n]]
-    rows = b.table(spark, "listings", listings(*given)).withColumn("is_test", F.col("is_private_owner"))
+    rows = b.table(spark, "listings", listings(*given)).withColumn(
+        "is_test", F.col("is_private_owner")
+    )
     marked = audits.mark_leaked_flats(rows).groupBy("flat_id", "is_leaked").count()
-    assert tuples(marked) == [(1, True, 3), (4, False, 2), (6, False, 2), (8, False, 2), (10, True, 3)]
+    assert tuples(marked) == [
+        (1, True, 3), (4, False, 2), (6, False, 2), (8, False, 2), (10, True, 3)
+    ]
 
 
 def test_affordable_supply(run):
@@ -233,7 +251,9 @@ def test_affordable_supply(run):
         {"price": 100_000, "url": None},
         {"price": 100_000, "rooms": None, "city": "Birch"},
     )
-    asked = [b.budget(1, 400_000), b.budget(1, 400_000), b.budget(2, 400_000, 5), b.budget(3, 99_999)]
+    asked = [
+        b.budget(1, 400_000), b.budget(1, 400_000), b.budget(2, 400_000, 5), b.budget(3, 99_999)
+    ]
     assert tuples(run("affordable_supply", listings=rows, budget_requests=asked)) == [
         (1, "Aster", 2, 0.5, 37.5, 45),
         (1, "Birch", 0, 0, None, None),
@@ -246,14 +266,18 @@ def test_estimate_vs_city_median(run):
     asked = [b.request(1), b.request(2, city="Birch"), b.request(3, floor=11)]
     rows = listings({"price": 400_000}, {"price": 600_000})
     found = run("estimate_vs_city_median", listings=rows, valuation_requests=asked, **FLAT_RATE)
-    assert tuples(found) == [approx((1, 400_000, 8000, 10_000, -20)), approx((2, 400_000, 8000, 8000, 0))]
+    assert tuples(found) == [
+        approx((1, 400_000, 8000, 10_000, -20)), approx((2, 400_000, 8000, 8000, 0))
+    ]
 
 
 def test_best_fit_per_city(run):
     def dear_from(area: float) -> list[dict]:
         return b.split("area_m2", area, b.leaf(log1p(400_000)), b.leaf(log1p(9_000_000)))
 
-    tree = b.split("city_enc", 3, b.split("city_enc", 2, dear_from(18.0), dear_from(60.0)), dear_from(17.9))
+    tree = b.split(
+        "city_enc", 3, b.split("city_enc", 2, dear_from(18.0), dear_from(60.0)), dear_from(17.9)
+    )
     catalog = {"Aster": ["Zoo", "Żuraw"], "Birch": ["Mill"], "Cedar": ["Mill"], "Dune": ["Mill"]}
     asked = [b.budget(1, 500_000), b.budget(2, 3_000_001)]
     fits = run("best_fit_per_city", budget_requests=asked, **b.model_tables([tree], catalog))
@@ -274,7 +298,9 @@ def test_residuals_by_price_band(run):
 
 def test_error_by_tree_count(run):
     trees = [[b.leaf(log1p(400_000))], [b.leaf(log(500_001 / 400_001))]]
-    found = run("error_by_tree_count", listings=listings({}), **b.model_tables(trees, {"Aster": ["Mill"]}))
+    found = run(
+        "error_by_tree_count", listings=listings({}), **b.model_tables(trees, {"Aster": ["Mill"]})
+    )
     assert tuples(found) == [
         approx((0, 1, 1, log(500_001 / 400_001), 100_000, 20)),
         approx((1, 2, 1, 0, 0, 0), abs=1e-6),
@@ -282,7 +308,9 @@ def test_error_by_tree_count(run):
 
 
 def test_model_drift_by_month(run):
-    new = scraped({}, {"price": 200_000, "url": "u1"}, {"city": "X"}, {"city": "X", "scraped_at": b.at(2)})
+    new = scraped(
+        {}, {"price": 200_000, "url": "u1"}, {"city": "X"}, {"city": "X", "scraped_at": b.at(2)}
+    )
     assert tuples(run("model_drift_by_month", topup_listings=new + new[:1], **FLAT_RATE)) == [
         (date(2025, 1, 1), 3, 2, approx(150_000), approx(60), approx(0.875)),
         (date(2025, 2, 1), 1, 0, None, None, None),
@@ -291,7 +319,9 @@ def test_model_drift_by_month(run):
 
 def test_unseen_locations(run):
     places = [("Aster", "Mill"), ("Aster", "Pier"), ("Aster", "Pier"), ("Aster", None), ("X", "?")]
-    rows = listings(*({"city": c, "neighborhood": n} for c, n in places), {"neighborhood": "Zoo", "price": 1})
+    rows = listings(
+        *({"city": c, "neighborhood": n} for c, n in places), {"neighborhood": "Zoo", "price": 1}
+    )
     assert tuples(run("unseen_locations", listings=rows, **FLAT_RATE)) == [
         ("Aster", "Aster", "unknown_neighborhood", 1),
         ("Aster", "Pier", "not_in_catalog", 2),
