@@ -63,15 +63,16 @@ def decode(rows: DataFrame, model: PieceModel, ids_col: str = "ids") -> DataFram
 def _best_ids(model: PieceModel, pre_tokens: list[bytes]) -> list[bytes]:
     results = []
     for pre_token in pre_tokens:
-        text, path, ids = pre_token.decode(), [START], array("i")
-        model.extend(path, text)
+        text, last_pieces, ids = pre_token.decode(), array("i"), array("i")
+        for cells in model.walk([START], text):
+            last_pieces.fromlist([piece for _, _, piece, _ in cells])
         end = len(text)
         while end:
-            _, _, piece, length, _ = path[end]
-            end -= length
-            if piece == NO_PIECE:
+            if (piece := last_pieces[end - 1]) == NO_PIECE:
+                end -= 1
                 ids.extend(reversed(model.fallback_ids(text[end])))
             else:
+                end -= len(model.surfaces[piece].decode())
                 ids.append(piece)
         results.append(ids[::-1].tobytes())
     return results

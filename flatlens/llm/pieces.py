@@ -14,11 +14,12 @@ from flatlens.llm.arrays import binaries, flat_bytes
 
 WORD_START = "▁"
 REMEMBERED_PAIRS = 500_000
+STRIDE = 4096
 
-# The best way to reach a position: automaton state, score, last piece, its length, ids so far.
-Cell = tuple[int, float, int, int, int]
+# The best way to reach a position: automaton state, score, last piece and number of ids.
+Cell = tuple[int, float, int, int]
 NO_PIECE = -1
-START: Cell = (0, 0.0, NO_PIECE, 0, 0)
+START: Cell = (0, 0.0, NO_PIECE, 0)
 
 # From the model file format: three field numbers, two model types and three piece types.
 _PIECES, _TRAINER, _TYPE = 1, 2, 3
@@ -62,6 +63,7 @@ class PieceModel:
                 value = int(text.strip("<>"), 16)
                 self.byte_ids[value], self.surfaces[number] = number, bytes([value])
         self.unknown_score = min(score for _, score in self.pieces.values()) - 10
+        self._longest = max(map(len, self.pieces))
         self._may_follow: dict[int, bool] = {}
 
     def pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -78,6 +80,14 @@ class PieceModel:
         edges = np.flatnonzero(is_edge)
         return binaries(data, edges), np.searchsorted(edges, offsets)
 
+    def walk(self, path: list[Cell], characters: str) -> Iterator[list[Cell]]:
+        """The cells that ``extend`` adds, in strides. ``path`` forgets what no piece can reach."""
+        for at in range(0, len(characters), STRIDE):
+            del path[: -self._longest]
+            known = len(path)
+            self.extend(path, characters[at : at + STRIDE])
+            yield path[known:]
+
     def extend(self, path: list[Cell], characters: str) -> None:
         """Append a cell to ``path`` for each character, in one pass of the automaton.
 
@@ -94,16 +104,16 @@ class PieceModel:
             best, cell, link = -inf, None, outputs[state]
             while link:
                 piece, length, gain, link = link
-                _, score, previous, _, count = path[-length]
+                _, score, previous, count = path[-length]
                 if score + gain > best:
                     allowed = free or verdicts.get(previous * size + piece)
                     if allowed or allowed is None and self._judge_pair(previous, piece):
                         best = score + gain
-                        cell = (state, best, piece, length, count + 1)
+                        cell = (state, best, piece, count + 1)
             if cell is None:
-                _, score, _, _, count = path[-1]
+                _, score, _, count = path[-1]
                 count += len(self.fallback_ids(character))
-                cell = (state, score + self.unknown_score, NO_PIECE, 1, count)
+                cell = (state, score + self.unknown_score, NO_PIECE, count)
             path.append(cell)
 
     def fallback_ids(self, character: str) -> list[int]:

@@ -1,6 +1,7 @@
 """Token counts by dynamic programming over a trie of pre-tokens, without making any ids."""
 
 import struct
+from collections import deque
 from collections.abc import Sequence
 
 import numpy as np
@@ -71,9 +72,11 @@ class ScoreTrie:
             node = child
             path.append(cells[node])
         shared = len(path) - 1
-        self.model.extend(path, pre_token[shared:])
-        for child, character in enumerate(pre_token[shared:], len(cells)):
-            children[node, character] = child
-            node = child
-        cells += path[shared + 1 :]
-        return cells[node][-1]
+        strides = self.model.walk(path, pre_token[shared:])
+        # Of an extremely long pre-token, only the first stride is worth keeping for others.
+        for character, cell in zip(pre_token[shared:], next(strides, ())):
+            children[node, character] = len(cells)
+            node = len(cells)
+            cells.append(cell)
+        deque(strides, maxlen=0)
+        return path[-1][-1]
