@@ -17,8 +17,21 @@ from flatlens.llm.word_cache import WordCache
 
 ID_BYTES = 4
 
-# The split pattern of tokenizers that drop white space and keep runs of letters to themselves.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# The settings of tokenizers that lower-case, drop white space and keep runs of letters apart.
+_WORD_PATTERN = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": _WORD_PATTERN, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+_WORD_WISE = {
+    "normalizer": {"type": "Sequence", "normalizers": _NORMALIZERS},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": _PRE_TOKENIZERS},
+}
 
 _OTHER, _BLANK, _LETTER, _STOP = range(4)
 _KINDS = {_BLANK: " \t\n\v\f\r", _LETTER: ascii_letters, _STOP: "!\"#$%&()*,.:;?"}
@@ -38,7 +51,7 @@ def with_token_ids(
     """
     encoder = _Encoder(Path(tokenizer_path).read_text(encoding="utf-8"))
     shared = per_worker(docs.sparkSession, WordCache(encoder.ids))
-    by_word = encoder.works_by_word()
+    by_word = encoder.works_by_word
 
     def encoded(texts: pa.Array) -> dict:
         units, first = _words(texts) if by_word else (texts, np.arange(len(texts) + 1))
@@ -54,6 +67,7 @@ def with_token_ids(
 class _Encoder:
     def __init__(self, definition: str):
         self.definition = definition
+        self.works_by_word = _works_by_word(json.loads(definition))
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -62,27 +76,26 @@ class _Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def ids(self, texts: list[bytes]) -> list[bytes]:
-        encode = self.tokenizer.encode
-        return [
-            array("I", encode(text.decode(errors="replace"), add_special_tokens=False).ids).tobytes()
-            for text in texts
-        ]
-
-    def works_by_word(self) -> bool:
-        """Whether a text's ids are those of its ``_words``, one after the other."""
-        settings = json.loads(self.definition)
-        splits = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
-        word_split = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}}
-        steps = (settings["normalizer"] or {}).get("normalizers", [settings["normalizer"]])
-        harmless = [None, {"type": "NFC"}, {"type": "Lowercase"}]
-        harmless.append({"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "})
-        added = [token["content"].encode() for token in settings["added_tokens"]]
-        return (
-            splits[:1] == [word_split | {"behavior": "Removed", "invert": True}]
-            and all(step in harmless for step in steps)
-            and _words(pa.array(added, pa.binary()))[0].to_pylist() == added
-        )
+    def ids(self, units: list[bytes]) -> list[bytes]:
+        """A word of ASCII letters only needs lower-casing, and then goes straight to the model."""
+        encode, tokenize, results = self.tokenizer.encode, self.tokenizer.model.tokenize, []
+        for unit in units:
+            if self.works_by_word and unit.isalpha():
+                ids = [token.id for token in tokenize(unit.lower().decode())]
+            else:
+                ids = encode(unit.decode(errors="replace"), add_special_tokens=False).ids
+            results.append(array("I", ids).tobytes())
+        return results
+
+
+def _works_by_word(settings: dict) -> bool:
+    """Whether a text's ids are those of its ``_words``, one after the other."""
+    added = [token["content"].encode() for token in settings["added_tokens"]]
+    return (
+        all(settings[part] == steps for part, steps in _WORD_WISE.items())
+        and not any(token.isalpha() for token in added)
+        and _words(pa.array(added, pa.binary()))[0].to_pylist() == added
+    )
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -10,7 +10,7 @@ from flatlens.llm.arrays import distinct, flat_bytes
 
 CACHE_BYTES = 160 * 2**20
 
-_ENTRY_BYTES = 130
+_ENTRY_BYTES = 110
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -31,12 +31,15 @@ class WordCache:
         if self.size > CACHE_BYTES:
             self.known, self.size = {}, 0
         unique, position = distinct(words)
-        wanted = unique.to_numpy(zero_copy_only=False).tolist()
-        results = list(map(self.known.get, wanted))
-        gaps = [at for at, result in enumerate(results) if result is None]
-        new = [wanted[at] for at in gaps]
-        for at, word, result in zip(gaps, new, self.compute(new)):
-            results[at] = self.known[word] = result
-            self.size += _ENTRY_BYTES + len(word) + len(result)
-        data, offsets = flat_bytes(pa.array(results, pa.large_binary()).take(position))
+        wanted = unique.to_numpy(zero_copy_only=False)
+        results = pa.array(list(map(self.known.get, wanted.tolist())), pa.large_binary())
+        gaps = np.flatnonzero(results.is_null())
+        new_words = wanted[gaps].tolist()
+        computed = self.compute(new_words)
+        self.known.update(zip(new_words, computed))
+        fresh = pa.array(computed, pa.large_binary())
+        self.size += _ENTRY_BYTES * len(gaps) + unique.take(gaps).nbytes + fresh.nbytes
+        slots = np.arange(len(unique))
+        slots[gaps] = len(unique) + np.arange(len(gaps))
+        data, offsets = flat_bytes(pa.concat_arrays([results, fresh]).take(slots[position]))
         return data.view(dtype), offsets // np.dtype(dtype).itemsize
