@@ -93,12 +93,15 @@ def assemble_features(
     )
 
 
-def encode_by_price_level(rows: DataFrame, fold: Column, prior_rows: int = 10) -> DataFrame:
+def encode_by_price_level(
+    rows: DataFrame, fold: Column, prior_rows: int = 10, out_of_fold: bool = True
+) -> DataFrame:
     """Add ``city_level`` and ``neighborhood_level``: 100 times the mean log unit price there.
 
-    ``fold`` deals the training rows into a few folds, and is null for all other rows. A row's
-    levels come from the folds but its own, so no price enters its own features. A neighborhood's
-    level is drawn towards its city's as if that added ``prior_rows`` listings.
+    ``fold`` deals the training rows into a few folds, and is null for all other rows. For training,
+    levels are taken ``out_of_fold``, so that no price enters its own features; for predicting, from
+    all folds. A neighborhood's level is drawn towards its city's as if that added ``prior_rows``
+    listings.
     """
     level = 100 * F.log(F.col("price") / F.col("area_m2"))
     encoded = rows.withColumn("fold", fold)
@@ -111,8 +114,10 @@ def encode_by_price_level(rows: DataFrame, fold: Column, prior_rows: int = 10) -
         )
         encoded = join_lookup(encoded, folds, keys, _row_id(rows), "left")
 
+    own = F.col("fold") if out_of_fold else F.lit(None)
+
     def elsewhere(folds: str, field: str) -> Column:
-        others = F.filter(F.sort_array(folds), lambda part: ~part["fold"].eqNullSafe(F.col("fold")))
+        others = F.filter(F.sort_array(folds), lambda part: ~part["fold"].eqNullSafe(own))
         return F.coalesce(F.aggregate(others[field], F.lit(0.0), lambda a, b: a + b), F.lit(0.0))
 
     city = F.try_divide(elsewhere("in_city", "total"), elsewhere("in_city", "n"))
