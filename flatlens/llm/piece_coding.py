@@ -3,19 +3,15 @@
 from array import array
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatlens.llm.arrays import binaries, flat_bytes, lists, offsets_of, slices
+from flatlens.llm.arrays import lists
 from flatlens.llm.frames import map_texts, per_worker
 from flatlens.llm.pieces import NO_PIECE, START, PieceModel
 from flatlens.llm.word_cache import WordCache
 
-SLICE_IDS = 1_000_000
-
 
 def encode(docs: DataFrame, model: PieceModel, text_col: str = "text") -> DataFrame:
     """Add ``ids``, the best segmentation of each whole text, in place of any column of that name.
@@ -42,22 +38,16 @@ def decode(rows: DataFrame, model: PieceModel, ids_col: str = "ids") -> DataFram
     comes back as a space. A null list is an empty text. Null ids and ids outside the vocabulary
     read as the unknown piece, and byte pieces that form no character as U+FFFD.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(_surfaces(model))
-    size, unknown = len(model.surfaces), model.unknown_id
-
-    def decoded(id_lists: pa.Array) -> pa.Array:
-        lengths, texts = pc.list_value_length(id_lists).fill_null(0).to_numpy(), []
-        for part in slices(lengths, SLICE_IDS):
-            ids = pc.list_flatten(id_lists[part]).fill_null(unknown).to_numpy()
-            ids = np.where((ids >= 0) & (ids < size), ids, unknown).astype(np.int32)
-            first = offsets_of(lengths[part])
-            _mark_openers(ids, first, shared.value, size)
-            data, offsets = flat_bytes(shared.value.take(ids))
-            texts.append(binaries(data, offsets[first]).cast(pa.binary()))
-        return pa.concat_arrays(texts)
-
-    content = F.arrow_udf(decoded, "binary")(ids_col)
-    return rows.withColumn("decoded", F.make_valid_utf8(content.cast("string")))
+    # One text literal, which Spark folds into a constant array, carries the whole vocabulary.
+    spellings = [surface.hex() for surface in model.surfaces]
+    by_id, unknown = F.split(F.lit(",".join(spellings)), ","), F.lit(spellings[model.unknown_id])
+    spelled = F.transform(
+        ids_col, lambda one: F.coalesce(F.get(by_id, one.try_cast("int")), unknown)
+    )
+    text = F.make_valid_utf8(F.unhex(F.concat_ws("", spelled)).cast("string"))
+    return rows.withColumn(
+        "decoded", F.regexp_replace(text, r"\A ", "") if model.adds_space else text
+    )
 
 
 def _best_ids(model: PieceModel, pre_tokens: list[bytes]) -> list[bytes]:
@@ -76,19 +66,3 @@ def _best_ids(model: PieceModel, pre_tokens: list[bytes]) -> list[bytes]:
                 ids.append(piece)
         results.append(ids[::-1].tobytes())
     return results
-
-
-def _surfaces(model: PieceModel) -> pa.Array:
-    """The bytes of each id, followed by its bytes at the start of a text."""
-    opening = list(model.surfaces)
-    if model.adds_space:
-        for text, (number, _) in model.pieces.items():
-            opening[number] = text.removeprefix(" ").encode()
-    return pa.array(model.surfaces + opening, pa.large_binary())
-
-
-def _mark_openers(ids: np.ndarray, first: np.ndarray, surfaces: pa.Array, size: int) -> None:
-    """Move each text's first id that is not a control piece to the second half of ``surfaces``."""
-    visible = np.append(np.flatnonzero(pc.binary_length(surfaces).to_numpy()[ids]), len(ids))
-    openers = visible[np.searchsorted(visible, first[:-1])]
-    ids[openers[openers < first[1:]]] += size
