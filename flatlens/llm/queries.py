@@ -20,6 +20,7 @@ from flatlens.llm.url_filter import ALLOW, BLOCK, Rule
 from flatlens.llm.word_cache import tokenizer_file
 from flatlens.operators.staging import checkpointed, fill_cores
 from flatlens.sources.tables import table_path
+from flatlens.sources.versions import Folder
 
 TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -142,4 +143,10 @@ def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    return fill_cores(spark.read.schema(TABLES[name]).parquet(table_path(spark, input_dir, name)))
+    """A table that keeps all cores busy. A single small file may be a single row group."""
+    source = Folder(spark, table_path(spark, input_dir, name))
+    table = spark.read.schema(TABLES[name]).parquet(source.path)
+    cores = spark.sparkContext.defaultParallelism
+    if source.is_file() and table.rdd.getNumPartitions() <= cores:
+        return table.repartition(cores)
+    return fill_cores(table)
