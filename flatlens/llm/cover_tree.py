@@ -12,6 +12,7 @@ SLACK = 1e-6
 FINEST_RADIUS = 1e-5
 PAIRS_AT_ONCE = 2**19
 DENSE_PAIRS = 256
+BASE_CASE_POINTS = 16
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
@@ -42,6 +43,17 @@ class CoverTree:
     first_child: np.ndarray
     n_children: np.ndarray
 
+    def parts(self, node: int) -> np.ndarray:
+        """A node's children, with the leaves of a tiny child in its place.
+
+        In a matrix product a few points cost less than their loose common bound would let through.
+        """
+        children = self.first_child[node] + np.arange(self.n_children[node])
+        is_tiny = self.size[children] <= BASE_CASE_POINTS
+        leaves = np.flatnonzero(self.size == 1)
+        points = ranges(self.start[children[is_tiny]], self.size[children[is_tiny]])
+        return np.append(children[~is_tiny], leaves[np.argsort(self.start[leaves])][points])
+
 
 def build_tree(points: np.ndarray) -> tuple[CoverTree, np.ndarray]:
     """The tree of some unit vectors, and the order in which it holds them."""
@@ -127,16 +139,17 @@ def _unpruned_children(
 
     With p = reach + one radius and q = the other, distance <= p + q means that
     cosine + pq + p²/2 + q²/2 >= 1, which is an inner product of the centers with three more terms.
+    Single precision with a margin is enough to prune; what remains is measured in double precision.
     """
-    rows = left.first_child[a] + np.arange(left.n_children[a])
-    columns = right.first_child[b] + np.arange(right.n_children[b])
+    rows, columns = left.parts(a), right.parts(b)
     p, q = left.radius[rows] + reach, right.radius[columns]
     ones, others = left.points[left.start[rows]], right.points[right.start[columns]]
-    extended = np.column_stack([ones, p, p**2 / 2, np.ones_like(p)])
-    opposite = np.column_stack([others, q, np.ones_like(q), q**2 / 2]).T
+    extended = np.column_stack([ones, p, p**2 / 2, np.ones_like(p)]).astype(np.float32)
+    opposite = np.column_stack([others, q, np.ones_like(q), q**2 / 2]).astype(np.float32).T
+    least = 1 - 1e-6 * (len(opposite) + 16)
     step = PAIRS_AT_ONCE // len(columns) + 1
     for first in range(0, len(rows), step):
-        found = np.flatnonzero(extended[first : first + step] @ opposite >= 1)
+        found = np.flatnonzero(extended[first : first + step] @ opposite >= least)
         for part in slices(np.full(len(found), ones.shape[1]), PAIRS_AT_ONCE):
             row, column = np.divmod(found[part], len(columns))
             cosine = np.einsum("ij,ij->i", ones[first + row], others[column])
