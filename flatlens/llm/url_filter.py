@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flatlens.llm.arrays import binaries, flat_bytes, offsets_of, ranges
 from flatlens.llm.key_tables import Keys, KeyTable, add_up, count_keys
-from flatlens.operators.joins import join_lookup
+from flatlens.operators.joins import salted_join
 from flatlens.operators.staging import checkpointed, stage
 
 ALLOW, BLOCK = "allow", "block"
@@ -150,7 +150,7 @@ def _gram_ratios(counts: DataFrame, order: int) -> DataFrame:
     weights = cells.select("ending", *(smoothing(name).alias(name) for name in (ALLOW, BLOCK)))
     levels = F.sort_array(F.collect_list(F.struct("size", ALLOW, BLOCK)))
     return (
-        join_lookup(endings.drop(ALLOW, BLOCK), weights, ["ending"], "key")
+        salted_join(endings.drop(ALLOW, BLOCK), weights, ["ending"], "key")
         .groupBy("key", "uses")
         .agg(levels.alias("levels"))
         .withColumn("ratio", log_probability(BLOCK) - log_probability(ALLOW))
