@@ -48,12 +48,13 @@ def approx_comparable_listings(
     )
     listings = serving.select("city", "ingest_seq", *EXTENTS)
     in_cells = listings.withColumn("cell", cell)
-    firsts = first_rows(in_cells, ["city", "rooms", "cell"], ["ingest_seq"], k).drop("cell")
+    firsts = first_rows(in_cells, ["city", "rooms", "cell"], ["ingest_seq"], k)
+    thinned = checkpointed(firsts.select(listings.columns))
     is_plausible = (F.col("wanted_area_m2") >= least["area_m2"]) & (
         F.col("wanted_price") >= least["price"]
     )
     flats = stage(_flats(estimates), others=F.count_if(~is_plausible))
-    picks = _answer(flats.rows.where(is_plausible), checkpointed(firsts), k)
+    picks = _answer(flats.rows.where(is_plausible), thinned, k)
     if flats.metrics["others"]:
         picks = picks.unionByName(_answer(flats.rows.where(~is_plausible), listings, k))
     return picks.select(_PICK)

@@ -103,8 +103,9 @@ def export_csvs(listings: DataFrame, city_slugs: DataFrame, output: Output) -> l
 
 
 def _read_back(source: Export, folders: list[Folder], schema: str) -> DataFrame:
-    reader = source.folder.spark.read.schema(schema).options(**DIALECT, basePath=source.folder.path)
-    paths = [folder.path for folder in folders]
+    reader = source.folder.spark.read.schema(schema).options(**DIALECT)
+    if paths := [folder.path for folder in folders]:
+        reader = reader.option("basePath", source.folder.path)
     text = reader.csv(paths, header=True, multiLine=True, lineSep="\n")
     return text.withColumns({f.name: F.col(f.name).try_cast(f.dataType) for f in RECORD})
 
