@@ -37,7 +37,8 @@ def map_texts(
     """
 
     def in_slices(texts: pa.Array) -> pa.Array:
-        parts = (pa.record_batch(compute(texts[part])) for part in text_slices(texts))
+        parts = [pa.record_batch(compute(texts[part])) for part in text_slices(texts)]
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     # Spark would otherwise copy the call into every filter on its results.
