@@ -10,7 +10,11 @@ from flatlens.operators.staging import stage
 
 
 def histograms(
-    values: DataFrame, kind: str, bins: Mapping[str, int], by: Sequence[str] = ()
+    values: DataFrame,
+    kind: str,
+    bins: Mapping[str, int],
+    by: Sequence[str] = (),
+    coarse: DataFrame | None = None,
 ) -> DataFrame:
     """Bin the column ``value`` from its minimum to its maximum, per ``kind`` and ``by``.
 
@@ -18,14 +22,20 @@ def histograms(
     per group and ``bin``, empty ones included, with the edges ``lo`` and ``hi``, the count ``n``
     and the group's ``total``. A bin holds lo <= value < hi, the last one also the maximum, and
     constant data spans its value +- 0.5. Keys and values must not be null.
+
+    If ``coarse`` has the ``total``, ``low`` and ``high`` of parts of each group, one scan is
+    enough.
     """
     keys = [kind, *by]
     n_bins = F.create_map(*(F.lit(part) for entry in bins.items() for part in entry))[F.col(kind)]
-    margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
-    start, end = F.min("value") - margin, F.max("value") + margin
+    if coarse is None:
+        value = F.col("value")
+        coarse = values.withColumns({"total": F.lit(1), "low": value, "high": value})
+    margin = F.when(F.min("low") == F.max("high"), 0.5).otherwise(0.0)
+    start, end = F.min("low") - margin, F.max("high") + margin
     axes = stage(
-        values.groupBy(*keys).agg(
-            F.count("*").alias("total"),
+        coarse.groupBy(*keys).agg(
+            F.sum("total").alias("total"),
             n_bins.alias("_bins"),
             start.alias("_start"),
             ((end - start) / n_bins).alias("_width"),

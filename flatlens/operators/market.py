@@ -11,9 +11,9 @@ from flatlens.operators.cleaning import RULES, CleaningRules, keep_clean
 from flatlens.operators.histogram import histograms
 from flatlens.operators.joins import join_lookup
 from flatlens.operators.merging import dedup_by_url
-from flatlens.operators.quantiles import QUARTILES, exact_median, exact_quantiles
+from flatlens.operators.quantiles import QUARTILES, coarse_counts, exact_median, exact_quantiles
 from flatlens.operators.ranking import first_rows, ranked, top_k
-from flatlens.operators.staging import stage
+from flatlens.operators.staging import checkpointed, stage
 
 UNIT_PRICE = "price_per_m2"
 LOCATION = ("city", "neighborhood")
@@ -41,9 +41,14 @@ def dataset_summary(serving: DataFrame) -> DataFrame:
     )
 
 
-def city_median_unit_price(clean: DataFrame) -> DataFrame:
+def coarse_unit_prices(serving: DataFrame) -> DataFrame:
+    """Each location's unit prices in narrow buckets: the first scan of medians and histograms."""
+    return checkpointed(coarse_counts(serving, LOCATION, UNIT_PRICE))
+
+
+def city_median_unit_price(clean: DataFrame, coarse: DataFrame | None = None) -> DataFrame:
     """Each city's median unit price, as ``city_median``."""
-    return exact_median(clean, ["city"], UNIT_PRICE, "city_median").drop("n")
+    return exact_median(clean, ["city"], UNIT_PRICE, "city_median", coarse).drop("n")
 
 
 def city_summary(clean: DataFrame) -> DataFrame:

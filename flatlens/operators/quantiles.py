@@ -30,25 +30,21 @@ def exact_quantiles(
     quantiles: Mapping[str, float],
     sort_limit: int = SORT_LIMIT,
     weight: str | None = None,
+    coarse: DataFrame | None = None,
 ) -> DataFrame:
     """Per group, the count ``n`` and the named, linearly interpolated quantiles of ``column``.
 
     Only finite values count; a group without any has no row. No task sorts more than ``sort_limit``
-    values of one span. A row counts as often as its ``weight`` says, by default once.
+    values of one span. A row counts as often as its ``weight`` says, by default once. Given
+    ``coarse_counts`` of the same or finer groups, the first scan is spared.
     """
-    value = F.col("_value")
-    bucket = F.floor(F.signum(value) * F.log1p(F.abs(value)) * BUCKETS_PER_LOG_UNIT)
-    times = (F.col(weight) if weight else F.lit(1)).alias("_times")
-    values = (
-        rows.select(*by, F.col(column).cast("double").alias("_value"), times)
-        .where(F.abs(value) < float("inf"))
-        .withColumn("_bucket", bucket)
-    )
+    values = _bucketed(rows, by, column, weight)
+    coarse = coarse_counts(rows, by, column, weight) if coarse is None else coarse
     positions = {name: (F.col("n") - 1) * float(p) for name, p in quantiles.items()}
     is_wanted = reduce(or_, (_holds(F.floor(p)) | _holds(F.ceil(p)) for p in positions.values()))
     largest_open = F.max(F.when(F.col("_lo") < F.col("_hi"), F.col("_size")))
 
-    spans = _first_spans(values, by).where(is_wanted)
+    spans = _first_spans(coarse, by).where(is_wanted)
     while True:
         staged = stage(spans, largest=largest_open)
         if staged.metrics["largest"] is None:
@@ -60,9 +56,30 @@ def exact_quantiles(
     return spans.groupBy(*by, "n").agg(*(_value_at(p).alias(name) for name, p in positions.items()))
 
 
-def exact_median(rows: DataFrame, by: Sequence[str], column: str, name: str) -> DataFrame:
+def exact_median(
+    rows: DataFrame, by: Sequence[str], column: str, name: str, coarse: DataFrame | None = None
+) -> DataFrame:
     """Per group, the count ``n`` and the median of ``column``, as column ``name``."""
-    return exact_quantiles(rows, by, column, {name: 0.5})
+    return exact_quantiles(rows, by, column, {name: 0.5}, coarse=coarse)
+
+
+def coarse_counts(
+    rows: DataFrame, by: Sequence[str], column: str, weight: str | None = None
+) -> DataFrame:
+    """Per group and narrow ``bucket`` of finite values, their ``total``, ``low`` and ``high``."""
+    counted = _bucketed(rows, by, column, weight).groupBy(*by, "_bucket").agg(*_span_extent())
+    return counted.toDF(*by, "bucket", "total", "low", "high")
+
+
+def _bucketed(rows: DataFrame, by: Sequence[str], column: str, weight: str | None) -> DataFrame:
+    value = F.col("_value")
+    bucket = F.floor(F.signum(value) * F.log1p(F.abs(value)) * BUCKETS_PER_LOG_UNIT)
+    times = (F.col(weight) if weight else F.lit(1)).alias("_times")
+    return (
+        rows.select(*by, F.col(column).cast("double").alias("_value"), times)
+        .where(F.abs(value) < float("inf"))
+        .withColumn("_bucket", bucket)
+    )
 
 
 def _span_extent() -> list[Column]:
@@ -70,7 +87,7 @@ def _span_extent() -> list[Column]:
     return [size, F.min("_value").alias("_lo"), F.max("_value").alias("_hi")]
 
 
-def _first_spans(values: DataFrame, by: Sequence[str]) -> DataFrame:
+def _first_spans(coarse: DataFrame, by: Sequence[str]) -> DataFrame:
     """One span per logarithmic bucket; ``_start`` is the number of the group's values below it."""
     in_order = Window.partitionBy(*by).orderBy("_bucket")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -78,7 +95,8 @@ def _first_spans(values: DataFrame, by: Sequence[str]) -> DataFrame:
         "_start": F.sum("_size").over(in_order) - F.col("_size"),
         "n": F.sum("_size").over(whole),
     }
-    return values.groupBy(*by, "_bucket").agg(*_span_extent()).withColumns(totals)
+    extent = F.sum("total").alias("_size"), F.min("low").alias("_lo"), F.max("high").alias("_hi")
+    return coarse.groupBy(*by, F.col("bucket").alias("_bucket")).agg(*extent).withColumns(totals)
 
 
 def _split_spans(values: DataFrame, spans: Staged, by: Sequence[str], sort_limit: int) -> DataFrame:

@@ -172,11 +172,12 @@ def price_sensitivity(valid: DataFrame, forest: Forest) -> DataFrame:
 
 
 def neighborhood_vs_city_histogram(
-    valid: DataFrame, serving: DataFrame, medians: DataFrame
+    valid: DataFrame, serving: DataFrame, medians: DataFrame, coarse: DataFrame
 ) -> DataFrame:
     """Per request, the unit-price histograms of its city and, given enough data, its neighborhood.
 
-    Each place's histogram is built once, however many requests ask for it.
+    Each place's histogram is built once, however many requests ask for it. Its edges come from
+    ``coarse``, the result of ``market.coarse_unit_prices``.
     """
     place = ["scope", "city", "district"]
     scopes = F.inline(
@@ -186,8 +187,9 @@ def neighborhood_vs_city_histogram(
         )
     )
     values = serving.select("city", scopes, F.col("price_per_m2").alias("value"))
+    extents = coarse.select("city", scopes, "total", "low", "high")
     bins = (
-        histograms(values, "scope", HISTOGRAM_BINS, ["city", "district"])
+        histograms(values, "scope", HISTOGRAM_BINS, ["city", "district"], extents)
         .where((F.col("scope") == "city") | (F.col("total") >= MIN_NEIGHBORHOOD_LISTINGS))
         .join(medians, "city")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flatlens.functions.numbers import format_amount
 from flatlens.operators import budgets, comparables, evaluation, supply, valuation
 from flatlens.operators.joins import lookup
-from flatlens.operators.market import city_median_unit_price
+from flatlens.operators.market import city_median_unit_price, coarse_unit_prices
 from flatlens.operators.staging import concurrently, stage
 from flatlens.plans.preparation import clean_for_serving
 from flatlens.sources.bundle import read_model
@@ -40,10 +40,10 @@ def valuation_report(
     model = read_model(spark, input_dir, bundle_dir)
     serving = clean_for_serving(spark, input_dir)
     checked = _checked_requests(spark, input_dir, model.labels)
-    priced, medians, _ = concurrently(
+    priced, (medians, coarse), _ = concurrently(
         spark,
         lambda: stage(valuation.estimate_price(checked, model.forest)).rows,
-        lambda: lookup(city_median_unit_price(serving)),
+        lambda: _medians_and_buckets(serving),
         lambda: model.places,
     )
     valid = valuation.only_valid(priced)
@@ -59,7 +59,7 @@ def valuation_report(
         neighborhood_benchmark=lambda: valuation.neighborhood_benchmark(valid, model),
         comparable_listings=lambda: comparables.comparable_listings(valid, serving),
         neighborhood_vs_city_histogram=lambda: valuation.neighborhood_vs_city_histogram(
-            valid, serving, medians
+            valid, serving, medians, coarse
         ),
         price_sensitivity=lambda: valuation.price_sensitivity(valid, model.forest),
     )
@@ -192,7 +192,7 @@ def neighborhood_vs_city_histogram(
     model = read_model(spark, input_dir, bundle_dir, without=["trees", "catalog"])
     valid = _valid_requests(spark, input_dir, model.labels)
     serving = clean_for_serving(spark, input_dir)
-    return valuation.neighborhood_vs_city_histogram(valid, serving, city_median_unit_price(serving))
+    return valuation.neighborhood_vs_city_histogram(valid, serving, *_medians_and_buckets(serving))
 
 
 def max_affordable_area(
@@ -231,6 +231,11 @@ def affordable_supply(spark: SparkSession, input_dir: str) -> DataFrame:
     return budgets.answer_requests(valid, supply.affordable_supply(questions, clean))
 
 
+def _medians_and_buckets(serving: DataFrame) -> tuple[DataFrame, DataFrame]:
+    coarse = coarse_unit_prices(serving)
+    return lookup(city_median_unit_price(serving, coarse)), coarse
+
+
 def _checked_requests(spark: SparkSession, input_dir: str, labels: DataFrame) -> DataFrame:
     return valuation.validate_requests(read_table(spark, input_dir, "valuation_requests"), labels)
 
