@@ -2,10 +2,12 @@
 
 The top level of the tree is shared: a bounded set of centers, each with the radius of the vectors
 nearest to it. Pairs of centers are pruned by those radii. Below each center, the vectors form
-subtrees of bounded size, and the pairs of subtrees that remain are walked in separate tasks.
+subtrees of bounded size. Consecutive subtrees make up a grove, and a task walks the remaining pairs
+of subtrees of two groves. So a subtree travels once per grove that it may link with.
 """
 
 from collections.abc import Iterator
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +17,12 @@ from pyspark.sql import functions as F
 from flatlens.llm.arrays import matrix, offsets_of
 from flatlens.llm.components import component_leaders, unite
 from flatlens.llm.cover_tree import SLACK, CoverTree, build_tree, chord, linked_nodes, unit_vectors
-from flatlens.llm.frames import from_blob, is_finite_vector, to_blob
+from flatlens.llm.frames import by_number, from_blob, is_finite_vector, to_blob
 from flatlens.operators.joins import join_lookup
-from flatlens.operators.staging import checkpointed, spread
+from flatlens.operators.staging import checkpointed, task_count
 
 SUBTREE_VECTORS = 4096
+GROVE_BYTES = 32 * 2**20
 MAX_CENTERS = 1024
 SAMPLE_PER_CENTER = 8
 
@@ -71,7 +74,7 @@ def near_duplicates(
 
 
 def _walk_subtrees(classes: DataFrame, threshold: float) -> DataFrame:
-    """Per pair of subtrees and ``node``: the rows ``reached``, its own included, and a link."""
+    """Per pair of groves and ``node``: the rows ``reached``, its own included, and a link."""
     spark, schema = classes.sparkSession, "node bigint, parent bigint, reached bigint"
     count, width = classes.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not count:
@@ -89,33 +92,37 @@ def _walk_subtrees(classes: DataFrame, threshold: float) -> DataFrame:
         assign, "node bigint, copies bigint, vector array<double>, center bigint, distance double"
     )
     cells = placed.groupBy("center").agg(F.count("*"), F.max("distance")).toArrow()
-    used, sizes, radii = (column.to_numpy() for column in cells.columns)
-    shards = (sizes - 1) // SUBTREE_VECTORS + 1
+    used, sizes, radii = (column.to_numpy() for column in cells.sort_by("center").columns)
     gaps = chord(centers[used] @ centers[used].T) - radii - radii[:, None]
-    one, other = np.nonzero(np.minimum(gaps, gaps.T) <= chord(threshold) + SLACK)
-    shards_of = spark.createDataFrame(pa.table({"center": used, "shards": shards}))
-    neighbors = pa.table({"center": used[one], "other": used[other], "shards": shards[other]})
-
-    def build(members: pa.Table) -> pa.Table:
-        members = members.sort_by("node")
-        tree, order = build_tree(unit_vectors(matrix(members["vector"], width)))
-        labels = {name: members[name].to_numpy()[order] for name in ("node", "copies")}
-        blob = pa.array([to_blob(vars(tree) | labels)])
-        return members.select(["center", "shard"]).slice(0, 1).append_column("tree", blob)
-
-    sharded = placed.join(F.broadcast(shards_of), "center").select(
-        "node", "copies", "vector", "center", F.pmod(F.xxhash64("node"), "shards").alias("shard")
+    near = np.minimum(gaps, gaps.T) <= chord(threshold) + SLACK
+    shards = (sizes - 1) // SUBTREE_VECTORS + 1
+    firsts = offsets_of(shards)
+    layout = {"center": used, "cell": np.arange(len(used)), "first": firsts[:-1], "shards": shards}
+
+    subtree = (F.col("first") + F.pmod(F.xxhash64("node"), "shards")).cast("int")
+    sharded = placed.join(F.broadcast(spark.createDataFrame(pa.table(layout))), "center").select(
+        "node", "copies", "vector", "cell", subtree.alias("subtree")
     )
-    subtrees = spread(sharded, "center", "shard").groupBy("center", "shard")
-    trees = subtrees.applyInArrow(build, "center bigint, shard bigint, tree binary")
-    pair = F.sort_array(F.array(F.array("center", "shard"), F.array("other", "other_shard")))
+    trees = by_number(sharded, "subtree").applyInArrow(
+        lambda members: _build_subtree(members, width), "cell bigint, subtree int, tree binary"
+    )
+
+    tasks = task_count(spark)
+    per_grove = _subtrees_per_grove(int(firsts[-1]), width, tasks)
+    partners = spark.createDataFrame(_partner_groves(near, firsts, per_grove))
+    low, high = F.least("grove", "partner"), F.greatest("grove", "partner")
     paired = (
-        trees.join(F.broadcast(spark.createDataFrame(neighbors)), "center")
-        .withColumn("other_shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        .select(pair.alias("pair"), "tree")
+        trees.join(F.broadcast(partners), "cell")
+        .withColumn("grove", F.floor(F.col("subtree") / per_grove))
+        .withColumn("partner", F.explode(F.sequence("first", "last")))
+        .withColumn("pair", F.shiftright(high * (high + 1), 1) + low)
+        .withColumn("task", (F.col("pair") % tasks).cast("int"))
+        .drop("subtree", "first", "last")
+    )
+    near_cells = spark.sparkContext.broadcast(near)
+    return by_number(paired, "task", "pair").applyInArrow(
+        lambda met: _walk_groves(met, near_cells.value, threshold), schema
     )
-    meetings = spread(paired, "pair").groupBy("pair")
-    return meetings.applyInArrow(lambda trees: _walk_pair(trees, threshold), schema)
 
 
 def _choose_centers(classes: DataFrame, count: int, width: int) -> np.ndarray:
@@ -132,27 +139,58 @@ def _choose_centers(classes: DataFrame, count: int, width: int) -> np.ndarray:
     return points[chosen]
 
 
-def _walk_pair(trees: pa.Table, threshold: float) -> pa.Table:
-    """Count the links between two subtrees, or within one, and reduce them to a spanning forest."""
-    stored = [from_blob(blob) for blob in trees["tree"].to_pylist()]
+def _build_subtree(members: pa.Table, width: int) -> pa.Table:
+    """One row with the members' tree. It stores single precision where that loses nothing."""
+    members = members.sort_by("node")
+    vectors = matrix(members["vector"], width)
+    tree, order = build_tree(unit_vectors(vectors))
+    with np.errstate(over="ignore"):
+        narrow = vectors.astype(np.float32)
+    stored = {name: members[name].to_numpy()[order] for name in ("node", "copies")}
+    stored["points"] = (narrow if np.array_equal(narrow, vectors) else vectors)[order]
+    blob = pa.array([to_blob(vars(tree) | stored)])
+    return members.select(["cell", "subtree"]).slice(0, 1).append_column("tree", blob)
+
+
+def _subtrees_per_grove(subtrees: int, width: int, tasks: int) -> int:
+    """As many as fit ``GROVE_BYTES``, but so few that every task gets a pair of groves."""
+    fitting = GROVE_BYTES // (8 * width * SUBTREE_VECTORS)
+    return max(min(fitting, ceil(subtrees / sqrt(2 * tasks))), 1)
+
+
+def _partner_groves(near: np.ndarray, first_subtrees: np.ndarray, per_grove: int) -> pa.Table:
+    """Per ``cell``, disjoint ranges ``first`` to ``last`` of the groves that hold a near cell."""
+    cell, other = np.nonzero(near)
+    first, last = first_subtrees[other] // per_grove, (first_subtrees[other + 1] - 1) // per_grove
+    follows = np.flatnonzero(cell[1:] == cell[:-1]) + 1
+    first[follows] = np.maximum(first[follows], last[follows - 1] + 1)
+    return pa.table({"cell": cell, "first": first, "last": last}).filter(first <= last)
+
+
+def _walk_groves(met: pa.Table, near: np.ndarray, threshold: float) -> pa.Table:
+    """Count the links between two groves, or within one, and reduce them to a spanning forest."""
+    stored = [from_blob(blob.as_py()) for blob in met["tree"]]
     nodes, copies = (np.concatenate([x.pop(name) for x in stored]) for name in ("node", "copies"))
-    left, right = CoverTree(**stored[0]), CoverTree(**stored[-1])
-    one, other = trees["pair"][0].as_py()
-    has_partner = len(stored) == 2 or one == other
+    trees = [CoverTree(unit_vectors(x.pop("points").astype(float)), **x) for x in stored]
+    first_points = offsets_of([len(tree.points) for tree in trees])
+    cell, grove, partner = (met[name].to_numpy() for name in ("cell", "grove", "partner"))
+    meets = near[np.ix_(cell, cell)] & (partner[:, None] == grove)
 
     rows_before, roots = offsets_of(copies), np.arange(len(nodes))
     # Both hold changes from one point to the next, so that a whole node is updated at its ends.
     reached, chained = np.zeros((2, len(nodes) + 1), np.int64)
-    for a, b in linked_nodes(left, right, threshold) if has_partner else ():
-        starts = left.start[a], right.start[b] + len(nodes) - len(right.points)
-        stops = starts[0] + left.size[a], starts[1] + right.size[b]
-        unite(roots, *starts)
-        for side in range(len(stored)):
-            partners = rows_before[stops[1 - side]] - rows_before[starts[1 - side]]
-            np.add.at(reached, starts[side], partners)
-            np.subtract.at(reached, stops[side], partners)
-            np.add.at(chained, starts[side], 1)
-            np.subtract.at(chained, stops[side] - 1, 1)
+    for one, other in np.argwhere(np.triu(meets)):
+        left, right = trees[one], trees[other]
+        for a, b in linked_nodes(left, right, threshold):
+            starts = left.start[a] + first_points[one], right.start[b] + first_points[other]
+            stops = starts[0] + left.size[a], starts[1] + right.size[b]
+            unite(roots, *starts)
+            for side in range(1 if one == other else 2):
+                partners = rows_before[stops[1 - side]] - rows_before[starts[1 - side]]
+                np.add.at(reached, starts[side], partners)
+                np.subtract.at(reached, stops[side], partners)
+                np.add.at(chained, starts[side], 1)
+                np.subtract.at(chained, stops[side] - 1, 1)
     with_next = np.flatnonzero(np.cumsum(chained))
     unite(roots, with_next, with_next + 1)
     found = np.cumsum(reached[:-1])

@@ -62,9 +62,9 @@ def parts_needed(docs: DataFrame, text_col: str, part_bytes: int) -> int:
     return (total or 0) // part_bytes + 1
 
 
-def by_number(rows: DataFrame, column: str) -> GroupedData:
+def by_number(rows: DataFrame, column: str, *finer: str) -> GroupedData:
     """Group rows by evenly filled, consecutive numbers, which are dealt to the tasks in turn."""
-    return rows.repartitionById(task_count(rows.sparkSession), column).groupBy(column)
+    return rows.repartitionById(task_count(rows.sparkSession), column).groupBy(column, *finer)
 
 
 def is_finite_vector(vector: Column) -> Column:
