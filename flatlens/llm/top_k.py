@@ -4,7 +4,7 @@ The method is that of Mallia, Suel and Tonellotto, "Faster Learned Sparse Retrie
 Pruning" (2024). Each dimension gives two terms, one for either sign.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.llm.arrays import matrix, run_offsets
-from flatlens.llm.frames import from_blob, is_finite_vector, to_blob
+from flatlens.llm.frames import by_number, from_blob, is_finite_vector, to_blob
 from flatlens.operators.ranking import first_rows
-from flatlens.operators.staging import checkpointed, spread
+from flatlens.operators.staging import stage, task_count
 
 SEGMENT_VECTORS = 8192
-BATCH_QUERIES = 2048
+SHARD_BYTES = 16 * 2**20
+BATCH_BYTES = 16 * 2**20
 VALUES_AT_ONCE = 2**20
 
 _NO_SCORE = np.iinfo(np.int64).min
@@ -48,8 +49,9 @@ def search(
     """Each query's ``k`` highest scores: ``query_id``, ``rank`` from 1, the id found and ``score``.
 
     Both tables hold ids and arrays of integers, as from ``quantized``. Id ranges of the vectors are
-    indexed once as segments. Every batch of queries meets every segment in a task of bounded size,
-    and the segments' winners are merged; nothing is broadcast.
+    indexed once as segments, which are dealt into shards. Every batch of queries meets every shard
+    in a task, and the shards' winners are merged. Shards and batches are sized by their measured
+    bytes, and nothing is broadcast.
 
     Ties go to the smaller id, and a query with fewer candidates gets them all. Rows with a null id,
     vector or component take no part, and repeated rows count once. Different vectors under one
@@ -70,29 +72,32 @@ def search(
         for batch in batches:
             yield pa.record_batch({"segment": [to_blob(build_segment(batch, block_size))]})
 
-    def search_cell(segments: pa.Table, asked: pa.Table) -> pa.Table:
-        found = [np.zeros((3, 0), np.int64)]
-        for blob in segments["segment"].to_pylist() if len(asked) else ():
-            found.append(search_segment(from_blob(blob), asked, k, skip_own_id)[0])
-        return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "id", "score"])
+    def search_cell(shard: pa.Table, asked: pa.Table) -> pa.Table:
+        segments = (from_blob(blob.as_py()) for blob in shard["segment"])
+        found, _ = search_segments(segments, asked, k, skip_own_id)
+        return pa.table(list(found), ["query_id", "id", "score"])
 
     n_ranges = vectors.count() // SEGMENT_VECTORS + 1
     by_range = usable(vectors).distinct().repartitionByRange(n_ranges, "id")
     in_order = by_range.sortWithinPartitions("id")
     segments = in_order.mapInArrow(index_partition, "segment binary")
-    index = checkpointed(segments.withColumn("range", F.spark_partition_id()))
-    asked = checkpointed(usable(queries).distinct())
-    n_batches, ranges_made = asked.count() // BATCH_QUERIES + 1, index.rdd.getNumPartitions()
+    index = stage(segments.withColumn("range", F.spark_partition_id()))
+    asked = stage(usable(queries).distinct(), values=F.sum(F.size("vector") + 3 * k))
+    n_batches = 8 * (asked.metrics["values"] or 0) // BATCH_BYTES + 1
+    to_fill_tasks = min(-(-task_count(vectors.sparkSession) // n_batches), n_ranges)
+    n_shards = max(index.size_bytes // SHARD_BYTES + 1, to_fill_tasks)
 
     def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(max(count - 1, 0))))
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
-    batch = F.pmod(F.xxhash64("id"), F.lit(n_batches)).cast("int")
+    shards = index.rows.withColumn("shard", F.col("range") % n_shards)
+    batches = asked.rows.withColumn("batch", F.pmod(F.xxhash64("id", "vector"), F.lit(n_batches)))
+    cell = (F.col("shard") * n_batches + F.col("batch")).cast("int")
     left, right = (
-        spread(side, "range", "batch").groupBy("range", "batch")
+        by_number(side.withColumn("cell", cell), "cell")
         for side in (
-            index.withColumn("batch", every(n_batches)),
-            asked.withColumn("batch", batch).withColumn("range", every(ranges_made)),
+            shards.withColumn("batch", every(n_batches)),
+            batches.withColumn("shard", every(n_shards)),
         )
     )
     winners = left.cogroup(right).applyInArrow(search_cell, "query_id long, id long, score long")
@@ -116,50 +121,89 @@ def build_segment(rows: pa.RecordBatch, block_size: int) -> dict[str, np.ndarray
     }
 
 
-def search_segment(
-    segment: dict[str, np.ndarray], asked: pa.Table, k: int, skip_own_id: bool
+def search_segments(
+    segments: Iterable[dict[str, np.ndarray]], asked: pa.Table, k: int, skip_own_id: bool
 ) -> tuple[np.ndarray, int]:
-    """Query ids, ids and scores of one segment's winners, and the number of blocks scored.
+    """Query ids, ids and scores of the segments' winners, and the number of blocks scored.
+
+    A query keeps its list from segment to segment, so each starts from the k-th score so far.
+    """
+    best_scores = np.full((len(asked), k), _NO_SCORE)
+    best_ids, scored = np.zeros((len(asked), k), np.int64), 0
+    for segment in segments:
+        step = VALUES_AT_ONCE // max(segment["forward"].shape) + 1
+        for first in range(0, len(asked), step):
+            part = slice(first, first + step)
+            scored += _scan(segment, asked[part], best_scores[part], best_ids[part], skip_own_id)
+    query, place = np.nonzero(best_scores != _NO_SCORE)
+    found = asked["id"].to_numpy()[query], best_ids[query, place], best_scores[query, place]
+    return np.array(found, np.int64), scored
+
+
+def _scan(
+    segment: dict[str, np.ndarray],
+    asked: pa.Table,
+    best_scores: np.ndarray,
+    best_ids: np.ndarray,
+    skip_own_id: bool,
+) -> int:
+    """Enter a segment's vectors into the queries' lists, and count the blocks scored.
 
     Each query takes the blocks in the order of its bounds, and stops at the first bound below its
-    k-th score. The queries advance side by side, each through its own order.
+    k-th score. The queries advance side by side, each through its own order. Their lists are
+    renewed after 1, 2, 4, ... blocks, so none scores over twice as many blocks as it needs.
     """
-    ids, forward = segment["ids"], segment["forward"]
-    n_blocks, block_size, width = forward.shape
-    query_ids = asked["id"].to_numpy()
+    ids, (n_blocks, block_size, width) = segment["ids"], segment["forward"].shape
     weights = matrix(pc.list_slice(asked["vector"], 0, width), width)
     terms = np.hstack([weights.clip(min=0), (-weights).clip(min=0)]).astype(float)
     maxima = segment["maxima"].astype(float)
     largest = terms.sum(axis=1, keepdims=True) * np.abs(maxima).max()
     bounds = terms @ maxima.T + largest * 1e-12
     order = np.argsort(-bounds, axis=1)
-    weights = weights.astype(np.int32 if max(largest.max(), terms.max()) < 2**30 else np.int64)
-
-    best_scores = np.full((len(asked), k), _NO_SCORE)
-    best_ids = np.zeros((len(asked), k), np.int64)
-    scored, step = 0, VALUES_AT_ONCE // (block_size * width) + 1
-    for first in range(0, len(asked), step):
-        active = np.arange(first, min(first + step, len(asked)))
-        for turn in range(n_blocks):
-            active = active[bounds[active, order[active, turn]] >= best_scores[active, -1]]
-            if not len(active):
-                break
-            blocks, scored = order[active, turn], scored + len(active)
-            scores = np.einsum("qdt,qt->qd", forward[blocks].astype(weights.dtype), weights[active])
-            enters = (scores >= best_scores[active, -1:]) & segment["is_real"][blocks]
-            if skip_own_id:
-                enters &= ids[blocks] != query_ids[active, None]
-            row, slot = np.nonzero(enters)
-            _merge(best_scores, best_ids, active[row], scores[row, slot], ids[blocks[row], slot])
-    query, place = np.nonzero(best_scores != _NO_SCORE)
-    return np.array([query_ids[query], best_ids[query, place], best_scores[query, place]]), scored
+    exact = _exact_type(largest.max())
+    weights, forward = weights.astype(exact), segment["forward"].astype(exact)
+
+    done, scored, longest = 0, 0, VALUES_AT_ONCE // (len(asked) * block_size) + 1
+    while done < n_blocks:
+        ahead = order[:, done : done + min(done or 1, longest)]
+        query, place = np.nonzero(np.take_along_axis(bounds, ahead, 1) >= best_scores[:, -1:])
+        if not len(query):
+            break
+        done, scored = done + ahead.shape[1], scored + len(query)
+        query, blocks, scores = _score_blocks(forward, weights, query, ahead[query, place])
+        row, slot = np.divmod(np.flatnonzero(scores >= best_scores[query, -1:]), block_size)
+        query, blocks, scores = query[row], blocks[row], scores[row, slot].astype(np.int64)
+        found = ids[blocks, slot]
+        enters = (scores > best_scores[query, -1]) | (found < best_ids[query, -1])
+        enters &= segment["is_real"][blocks, slot]
+        if skip_own_id:
+            enters &= found != asked["id"].to_numpy()[query]
+        _merge(best_scores, best_ids, query[enters], scores[enters], found[enters])
+    return scored
+
+
+def _exact_type(largest: float) -> type:
+    """The fastest type in which sums of integers up to this size are exact."""
+    return np.float32 if largest < 2**23 else np.float64 if largest < 2**52 else np.int64
+
+
+def _score_blocks(
+    forward: np.ndarray, weights: np.ndarray, query: np.ndarray, blocks: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Order the pairs by block, and read each forward index once for all queries that want it."""
+    order = np.argsort(blocks.astype(np.min_scalar_type(len(forward))), kind="stable")
+    query, blocks = query[order], blocks[order]
+    scores, edges = np.empty((len(query), forward.shape[1]), forward.dtype), run_offsets(blocks)
+    for run in map(slice, edges.tolist(), edges[1:].tolist()):
+        np.matmul(weights.take(query[run], 0), forward[blocks[run.start]].T, out=scores[run])
+    return query, blocks, scores
 
 
 def _merge(
     best_scores: np.ndarray, best_ids: np.ndarray, query: np.ndarray, scores, ids: np.ndarray
 ) -> None:
-    """Enter candidates, which come in the order of their queries, into the lists of the best."""
-    k, changed = best_ids.shape[1], query[run_offsets(query)[:-1]]
+    """Enter candidates into their queries' lists of the best."""
+    k, changed = best_ids.shape[1], np.unique(query)
     query = np.append(query, np.repeat(changed, k))
     scores, ids = np.append(scores, best_scores[changed]), np.append(ids, best_ids[changed])
     order = np.lexsort((ids, ~scores, query))
