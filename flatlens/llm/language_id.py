@@ -145,8 +145,10 @@ def fuse_evidence(
         hosts = join_lookup(hosts, totals, [level], "host", "left")
     hosts = hosts.where(F.col("host") != "").drop("suffix", "domain")
     tags = stage(tags.rows.withColumnRenamed("vote", "tag_votes"))
-    rows = join_lookup(rows, hosts, ["host"], "log_likelihoods", "left")
-    rows = join_lookup(rows, tags, ["declared"], "log_likelihoods", "left")
+    # Copies of a text have equal likelihoods, so their other columns have to spread them.
+    row_id = F.struct("log_likelihoods", F.col("others").cast("string"))
+    rows = join_lookup(rows, hosts, ["host"], row_id, "left")
+    rows = join_lookup(rows, tags, ["declared"], row_id, "left")
 
     def of_others(votes: Column) -> Column:
         return F.zip_with(votes, "vote", lambda total, own: F.greatest(total - own, F.lit(0.0)))
