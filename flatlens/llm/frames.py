@@ -56,12 +56,6 @@ def per_worker(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(WithCode())
 
 
-def parts_needed(docs: DataFrame, text_col: str, part_bytes: int) -> int:
-    """Into how many parts of about ``part_bytes`` the documents fall. An empty text weighs too."""
-    (total,) = docs.agg(F.sum(F.octet_length(utf8(text_col)) + 32)).first()
-    return (total or 0) // part_bytes + 1
-
-
 def by_number(rows: DataFrame, column: str, *finer: str) -> GroupedData:
     """Group rows by evenly filled, consecutive numbers, which are dealt to the tasks in turn."""
     return rows.repartitionById(task_count(rows.sparkSession), column).groupBy(column, *finer)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.llm.arrays import flat_bytes, offsets_of, ranges, run_offsets, run_sums
-from flatlens.llm.frames import by_number, parts_needed
+from flatlens.llm.frames import by_number
+from flatlens.llm.lots import draw_lots
 from flatlens.llm.token_ids import ID_BYTES, with_token_ids
 
 TIERS = (256, 512, 1024, 2048)
@@ -50,8 +51,8 @@ def pack(
     tiers = sorted(set(tiers))
     if not tiers or tiers[0] < 1 or step_tokens < tiers[-1] or devices < 1:
         raise ValueError("Tiers and devices must be positive, and a step must hold any tier")
-    longest, pools = tiers[-1], parts_needed(docs, text_col, POOL_BYTES)
-    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    named = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    longest, (texts, pools) = tiers[-1], draw_lots(named, POOL_BYTES)
     doc_tokens = (F.octet_length("ids") / ID_BYTES).cast("long")
     chunks = (
         with_token_ids(texts, tokenizer_path, end_id)
@@ -59,17 +60,17 @@ def pack(
         .select(
             "doc",
             "start",
+            F.pmod(F.xxhash64("lot", "start"), F.lit(pools)).cast("int").alias("pool"),
             doc_tokens.alias("doc_tokens"),
             F.substring("ids", F.col("start") * ID_BYTES + 1, longest * ID_BYTES).alias("ids"),
         )
     )
-    pool = F.pmod(F.xxhash64("doc", "start", "ids"), F.lit(pools)).cast("int")
     schema = (
         f"doc {texts.schema['doc'].dataType.simpleString()}, start bigint, length bigint,"
         " doc_tokens bigint, sequence_id bigint, offset bigint, tier bigint, step_id bigint,"
         " device bigint, ids binary"
     )
-    pieces = by_number(chunks.withColumn("pool", pool), "pool").applyInArrow(
+    pieces = by_number(chunks, "pool").applyInArrow(
         lambda rows: _pack_pool(rows, tiers, step_tokens, devices), schema
     )
     return pieces.withColumnRenamed("doc", id_col)

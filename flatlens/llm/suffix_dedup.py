@@ -31,7 +31,8 @@ from flatlens.llm.arrays import (
     run_sums,
     slices,
 )
-from flatlens.llm.frames import by_number, parts_needed, utf8
+from flatlens.llm.frames import by_number, utf8
+from flatlens.llm.lots import draw_lots
 from flatlens.llm.suffix_sort import first_occurrences, signature_runs
 from flatlens.operators.staging import task_count
 
@@ -63,14 +64,15 @@ def remove_repeats(
     """
     if width < 1:
         raise ValueError("A window has at least one byte")
-    parts = max(parts_needed(docs, text_col, BLOCK_BYTES), task_count(docs.sparkSession))
     others = docs.drop(text_col, "n_bytes", "removed", "kept").columns
-    numbered = docs.select(
-        F.pmod(F.xxhash64(id_col, text_col), F.lit(parts)).cast("int").alias("part"),
+    ranked = docs.select(
         F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)).alias("rank"),
         utf8(text_col).alias("text"),
         F.struct(*(docs[f"`{name}`"] for name in others)).alias("others"),
     )
+    drawn, needed = draw_lots(ranked, BLOCK_BYTES)
+    parts = max(needed, task_count(docs.sparkSession))
+    numbered = drawn.select(F.pmod("lot", F.lit(parts)).cast("int").alias("part"), *ranked.columns)
 
     def blocks():
         return by_number(numbered.toDF(*numbered.columns), "part")
