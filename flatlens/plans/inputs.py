@@ -9,7 +9,7 @@ from flatlens.operators.staging import fill_cores
 from flatlens.schemas import RECORD_COLUMNS
 from flatlens.session import PAGE_DECODING, set_if_unset
 from flatlens.sources.csv_files import read_csv_records
-from flatlens.sources.csv_lines import parse_lines
+from flatlens.sources.csv_lines import parse_lines, parse_records
 from flatlens.sources.tables import read_table
 
 
@@ -22,7 +22,7 @@ def read_pages(spark: SparkSession, input_dir: str) -> DataFrame:
 def parsed_csv_lines(spark: SparkSession, input_dir: str, csv_path: str | None) -> DataFrame:
     """The records of the CSV files at ``csv_path`` if given, otherwise of the table of lines."""
     if csv_path:
-        return parse_lines(read_csv_records(spark, csv_path))
+        return parse_records(read_csv_records(spark, csv_path))
     return parse_lines(fill_cores(read_table(spark, input_dir, "listing_csv_lines")))
 
 

@@ -32,10 +32,10 @@ _HEADER = f"{','.join(RECORD_COLUMNS)}\n".encode()
 
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """Anyone's CSV files as the table of lines that ``csv_lines.parse_lines`` checks and types.
+    """Anyone's CSV files as text fields, which ``csv_lines.parse_records`` checks and types.
 
-    A "line" is a whole record, even one with line breaks inside quotes. ``line_id`` follows the
-    order of the file names, and of the records within each file.
+    A record may have line breaks inside quotes. One without exactly ten fields has its whole text
+    in ``damaged``. ``line_id`` follows the order of the file names, and of each file's records.
     """
     reader = spark.read.schema(f"{TEXT_RECORD}, _damaged string").options(**DIALECT)
     source = Export(Folder(spark, path)).complete().path
@@ -45,12 +45,12 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     numbered = sorted_positions(names, "all", "file_name", "n").drop("all")
     # A file is read by one task, in order, and the low bits of this id count a task's rows.
     position = F.monotonically_increasing_id() % _ROWS_PER_TASK
-    rewritten = F.to_csv(F.struct(*RECORD_COLUMNS), DIALECT)
     records = files.select("*", file_name, position.alias("position"))
     return join_lookup(records, numbered, ["file_name"], "position", "left").select(
         (F.col("n") * _ROWS_PER_TASK + F.col("position")).alias("line_id"),
         "file_name",
-        F.coalesce(F.rtrim("_damaged", F.lit("\r\n")), rewritten).alias("line_text"),
+        *RECORD_COLUMNS,
+        F.rtrim("_damaged", F.lit("\r\n")).alias("damaged"),
     )
 
 

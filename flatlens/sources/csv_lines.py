@@ -1,4 +1,4 @@
-"""Listing CSV exports that are stored as a table of lines, some of them damaged."""
+"""Checking and typing listing CSV exports, given as lines or as the records of files."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +24,31 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The reason is the first of ``field_count``, ``no_city``, ``bad_number`` and ``bad_flag`` that
     applies, and null for a sound line.
     """
-    line, flag = F.col("line_text"), F.col("is_private_owner")
+    line = F.col("line_text")
     # A leading marker field keeps the parser from taking a city's start for a byte-order mark.
     marked = F.when(line.rlike(_WHOLE_RECORD), F.concat(F.lit("whole,"), line))
     fields = F.from_csv(marked, f"_marker string, {TEXT_RECORD}", DIALECT)
+    split = lines.where((line != "") & ~line.rlike(_HEADER)).select("*", fields_once(fields))
+    checked = _checked(split, F.col("_marker").isNotNull())
+    return checked.select(*lines.columns, "_record.*", "reason")
+
+
+def parse_records(records: DataFrame) -> DataFrame:
+    """``parse_lines`` for what ``csv_files.read_csv_records`` has already split into fields.
+
+    Only a rejected record gets a ``line_text``.
+    """
+    damaged, joined = F.col("damaged"), F.concat_ws(",", *RECORD_COLUMNS)
+    is_header = F.col("price").eqNullSafe("price") & joined.rlike(_HEADER)
+    checked = _checked(records.where(F.coalesce(damaged != "", ~is_header)), damaged.isNull())
+    text = F.coalesce(damaged, F.to_csv(F.struct(*RECORD_COLUMNS), DIALECT))
+    line_text = F.when(F.col("reason").isNotNull(), text).alias("line_text")
+    return checked.select("line_id", "file_name", line_text, "_record.*", "reason")
+
+
+def _checked(split: DataFrame, is_whole: Column) -> DataFrame:
+    """Add the typed ``_record`` and the ``reason`` to rows that have the ten fields as text."""
+    flag = F.col("is_private_owner")
     numbers = {
         **{n: parse_whole(F.col(n), RECORD[n].dataType) for n in ("price", "rooms", "floor")},
         **{n: parse_decimal(F.col(n)) for n in ("price_per_m2", "area_m2")},
@@ -38,19 +59,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         return F.col(name).isNotNull() & F.col(f"_{name}").isNull()
 
     reason = F.coalesce(
-        F.when(F.col("_marker").isNull(), "field_count"),
+        F.when(~is_whole, "field_count"),
         F.when(F.col("city").isNull(), "no_city"),
         *(F.when(unreadable(name), "bad_number") for name in numbers),
         F.when(unreadable("is_private_owner"), "bad_flag"),
     )
     record = (F.col(f"_{name}" if name in typed else name).alias(name) for name in RECORD_COLUMNS)
     converted = F.struct(*(value.alias(f"_{name}") for name, value in typed.items()))
-    return (
-        lines.where((line != "") & ~line.rlike(_HEADER))
-        .select("*", fields_once(fields))
-        .select("*", fields_once(converted))
-        .select(*lines.columns, *record, reason.alias("reason"))
-    )
+    results = {"_record": F.struct(*record), "reason": reason}
+    return split.select("*", fields_once(converted)).withColumns(results)
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:

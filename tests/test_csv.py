@@ -14,7 +14,7 @@ from flatlens.sources import csv_files, csv_lines
 from flatlens.sources.output import Output
 from flatlens.sources.versions import Folder
 from tests import builders as b
-from tests.comparing import tuples
+from tests.comparing import physical_plan, tuples
 
 HEADER = ",".join(RECORD_COLUMNS)
 TEXT_COLUMNS = ["city", "neighborhood", "sub_neighborhood", "url"]
@@ -112,19 +112,37 @@ def test_files_written_by_pandas_are_read_in_order(spark, tmp_path):
         frame = pd.DataFrame(part, columns=RECORD_COLUMNS)
         frame.to_csv(tmp_path / name, index=False, encoding="utf-8-sig")
     (tmp_path / "c.csv").write_text(f"{HEADER}\r\nA,1,2\r\n\r\nA,ask,,,,,,,,\r\n")
-    lines = csv_lines.parse_lines(csv_files.read_csv_records(spark, str(tmp_path)))
+    lines = csv_lines.parse_records(csv_files.read_csv_records(spark, str(tmp_path)))
     found = [record for _, *record in tuples(csv_lines.accepted_lines(lines))]
     assert found == [[row.get(name) for name in RECORD_COLUMNS] for row in rows]
     rejected = tuples(csv_lines.rejected_lines(lines), "line_text", "reason")
     assert rejected == [("A,1,2", "field_count"), ("A,ask,,,,,,,,", "bad_number")]
 
 
+def test_files_are_split_once_and_judged_like_their_lines(spark, tmp_path):
+    lines = [
+        *(HEADER, "A,3.0,1.5,2,1,0,n,s,True,u", f"\N{BOM}{HEADER}", HEADER, f"{HEADER},more"),
+        *(",,,,,,,,,", 'A,price,,,,,"a,b",,,', "A,,,,,,,,yes,", "A,,,,,,,,,,", "A", "A,,,,,,,,,"),
+    ]
+    (tmp_path / "joined.csv").write_text("\n".join(lines), encoding="utf-8")
+    records = csv_lines.parse_records(csv_files.read_csv_records(spark, str(tmp_path)))
+    for report, columns in [
+        (csv_lines.accepted_lines, RECORD_COLUMNS),
+        (csv_lines.rejected_lines, ["line_text", "reason"]),
+        (csv_lines.lines_per_file, ["accepted", "rejected"]),
+    ]:
+        assert tuples(report(records), *columns) == tuples(report(parsed(spark, lines)), *columns)
+    assert tuples(csv_lines.lines_per_file(records), "accepted", "rejected") == [(2, 6)]
+    plan = physical_plan(csv_lines.accepted_lines(records))
+    assert "from_csv" not in plan and "to_csv" not in plan
+
+
 def test_our_own_files_pass_the_strict_reader(spark, out):
     areas = [5e-324, 1e-5, 0.0, 48.5, 1e7, 12_345_678.9, -1.5e300]
     rows = [b.listing(n, area_m2=area, sub_neighborhood="a\rb\n") for n, area in enumerate(areas)]
     target = Output(spark, out).export("csv")
     csv_files.write_combined_csv(b.table(spark, "listings", rows), target)
-    lines = csv_lines.parse_lines(csv_files.read_csv_records(spark, target.folder.path))
+    lines = csv_lines.parse_records(csv_files.read_csv_records(spark, target.folder.path))
     found = tuples(csv_lines.accepted_lines(lines), "area_m2", "sub_neighborhood")
     assert found == [(area, "a\rb\n") for area in sorted(areas)]
 
