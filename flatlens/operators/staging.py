@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 
+_CLEAN_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 
 
@@ -30,9 +31,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once and keep them in the shared folder while anything refers to them.
+
+    Spark frees unused checkpoints only in a session that was started with a setting for it. If the
+    session has made no choice, it is asked to free this one; the caller's own are left alone.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    saved = rows.checkpoint()
+    if spark.conf.get(_CLEAN_CHECKPOINTS, None) is None:
+        cleaner, written = spark._jsc.sc().cleaner(), saved._jdf.logicalPlan().rdd()
+        if cleaner.isDefined():
+            cleaner.get().registerRDDCheckpointDataForCleanup(written, written.id())
+    return saved
 
 
 @dataclass(frozen=True)
@@ -56,18 +67,18 @@ class Staged:
 
 def stage(rows: DataFrame, **metrics: Column) -> Staged:
     """Checkpoint ``rows``, taking their size and the given aggregates in the same pass."""
-    shared_folder(rows.sparkSession)
     row_bytes = F.lit(8 + 8 * len(rows.columns))
     for field in rows.schema:
         if not isinstance(field.dataType, _FIXED_WIDTH):
             row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
     observation = Observation()
-    saved = rows.observe(
+    observed = rows.observe(
         observation,
         F.count("*").alias("_count"),
         F.sum(row_bytes).alias("_bytes"),
         *(metric.alias(name) for name, metric in metrics.items()),
-    ).checkpoint()
+    )
+    saved = checkpointed(observed)
     measured = observation.get
     return Staged(saved, measured.pop("_count"), measured.pop("_bytes") or 0, measured)
 
