@@ -51,12 +51,15 @@ def drop_near_duplicates(
     """Keep exactly one row of each component of ``near_duplicates``, with all its columns.
 
     It is the row with the smallest id, null counting as the largest. Equal ids go by a hash of the
-    text, and of rows that agree in both, any one stays.
+    text, and then by the other columns read as text, so the order of the rows makes no difference.
     """
     led = _with_leaders(docs, shingle_words, max_distance, id_col, text_col)
     leaders = led.where(F.col("key") == F.col("leader")).select("key").distinct()
-    keyed = docs.select(_row_key(id_col, text_col), F.struct("*").alias("row"))
-    return first_row(keyed, ["key"], ["key"]).join(leaders, "key", "left_semi").select("row.*")
+    others = F.struct(*(docs[f"`{name}`"] for name in docs.drop(text_col).columns))
+    keyed = docs.select(
+        _row_key(id_col, text_col), others.cast("string").alias("tie"), F.struct("*").alias("row")
+    )
+    return first_row(keyed, ["key"], ["tie"]).join(leaders, "key", "left_semi").select("row.*")
 
 
 def with_fingerprint(docs: DataFrame, shingle_words: int = 3, text_col: str = "text") -> DataFrame:

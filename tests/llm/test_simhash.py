@@ -80,3 +80,11 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table_has_no_components(spark):
     assert simhash.near_duplicates(texts_table(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("sources", ["abc", "cba"])
+def test_of_rows_with_one_id_and_text_the_other_columns_choose(spark, sources):
+    rows = [(1, "one and the same text", source, {"seen": 1}) for source in sources]
+    schema = "doc_id long, text string, `meta.source` string, tie map<string, int>"
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, schema).coalesce(1))
+    assert [tuple(row) for row in kept.collect()] == [rows[sources.index("a")]]
