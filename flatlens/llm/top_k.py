@@ -23,18 +23,24 @@ BATCH_BYTES = 16 * 2**20
 VALUES_AT_ONCE = 2**20
 
 _NO_SCORE = np.iinfo(np.int64).min
+# Stands for every score of this size or more, with its sign, until the winners are known.
+_TOO_LARGE = np.iinfo(np.int64).max
 
 
 def quantized(vector: Column, scale: int = 256) -> Column:
     """Each component x as floor(scale * x).
 
-    The result is null if the vector is null, holds null or non-finite components, or is so long
-    that its scores might not fit 64 bits.
+    The result is null if the vector is null or holds null or non-finite components. A component
+    that does not fit 64 bits once it is scaled is an error.
     """
-    scaled = F.transform(vector.cast("array<double>"), lambda x: x * scale)
-    square = F.aggregate(scaled, F.lit(0.0), lambda done, x: done + F.pow(F.abs(x) + 1, 2))
-    fits = is_finite_vector(scaled) & (square < 0.999 * 2**63)
-    return F.when(fits, F.transform(scaled, lambda x: F.floor(x)))
+    doubles = vector.cast("array<double>")
+
+    def whole(x: Column) -> Column:
+        refusal = F.format_string(f"The component %s times {scale} does not fit 64 bits", x)
+        fits = F.abs(x * scale) < 2.0**63
+        return F.when(fits, F.floor(x * scale)).otherwise(F.raise_error(refusal))
+
+    return F.when(is_finite_vector(doubles), F.transform(doubles, whole))
 
 
 def search(
@@ -56,7 +62,8 @@ def search(
     Ties go to the smaller id, and a query with fewer candidates gets them all. Rows with a null id,
     vector or component take no part, and repeated rows count once. Different vectors under one
     query id share one list. A shorter vector reads as padded with zeros. Other columns are ignored,
-    and an empty table gives an empty result.
+    and an empty table gives an empty result. Scores are exact at any size; one that wins a place
+    but does not fit 64 bits is an error.
     """
     if k < 1 or block_size < 1:
         raise ValueError("k and the block size must be positive")
@@ -92,9 +99,10 @@ def search(
 
     shards = index.rows.withColumn("shard", F.col("range") % n_shards)
     batches = asked.rows.withColumn("batch", F.pmod(F.xxhash64("id", "vector"), F.lit(n_batches)))
-    cell = (F.col("shard") * n_batches + F.col("batch")).cast("int")
+    cell = F.col("shard").cast("long") * n_batches + F.col("batch")
+    task = (cell % task_count(vectors.sparkSession)).cast("int")
     left, right = (
-        by_number(side.withColumn("cell", cell), "cell")
+        by_number(side.withColumns({"task": task, "cell": cell}), "task", "cell")
         for side in (
             shards.withColumn("batch", every(n_batches)),
             batches.withColumn("shard", every(n_shards)),
@@ -102,7 +110,9 @@ def search(
     )
     winners = left.cogroup(right).applyInArrow(search_cell, "query_id long, id long, score long")
     best = first_rows(winners, ["query_id"], [F.desc("score"), "id"], k)
-    return best.select("query_id", "rank", F.col("id").alias(id_col), "score")
+    refusal = F.format_string("The score of %d and %d does not fit 64 bits", "query_id", "id")
+    score = F.when(F.abs("score") < _TOO_LARGE, F.col("score")).otherwise(F.raise_error(refusal))
+    return best.select("query_id", "rank", F.col("id").alias(id_col), score.alias("score"))
 
 
 def build_segment(rows: pa.RecordBatch, block_size: int) -> dict[str, np.ndarray]:
@@ -158,7 +168,7 @@ def _scan(
     terms = np.hstack([weights.clip(min=0), (-weights).clip(min=0)]).astype(float)
     maxima = segment["maxima"].astype(float)
     largest = terms.sum(axis=1, keepdims=True) * np.abs(maxima).max()
-    bounds = terms @ maxima.T + largest * 1e-12
+    bounds = (terms @ maxima.T + largest * 1e-12).clip(min=-_TOO_LARGE)
     order = np.argsort(-bounds, axis=1)
     exact = _exact_type(largest.max())
     weights, forward = weights.astype(exact), segment["forward"].astype(exact)
@@ -171,6 +181,8 @@ def _scan(
             break
         done, scored = done + ahead.shape[1], scored + len(query)
         query, blocks, scores = _score_blocks(forward, weights, query, ahead[query, place])
+        if exact is object:
+            scores = scores.clip(-_TOO_LARGE, _TOO_LARGE)
         row, slot = np.divmod(np.flatnonzero(scores >= best_scores[query, -1:]), block_size)
         query, blocks, scores = query[row], blocks[row], scores[row, slot].astype(np.int64)
         found = ids[blocks, slot]
@@ -184,7 +196,8 @@ def _scan(
 
 def _exact_type(largest: float) -> type:
     """The fastest type in which sums of integers up to this size are exact."""
-    return np.float32 if largest < 2**23 else np.float64 if largest < 2**52 else np.int64
+    limits = {np.float32: 2**23, np.float64: 2**52, np.int64: 2**62}
+    return next((kind for kind, limit in limits.items() if largest < limit), object)
 
 
 def _score_blocks(
