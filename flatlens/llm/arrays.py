@@ -1,6 +1,8 @@
 """Columns of texts and vectors as flat NumPy arrays, for use inside tasks."""
 
+import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -77,8 +79,42 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Slices of whole texts that are small enough to expand to several numbers per byte."""
-    return slices(pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES)
+    """Slices of whole texts that are small enough to expand to several numbers per byte.
+
+    A struct is as long as its binary fields together.
+    """
+    fields = texts.flatten() if pa.types.is_struct(texts.type) else [texts]
+    sizes = (pc.binary_length(field) for field in fields if not pa.types.is_primitive(field.type))
+    return slices(sum(size.fill_null(0).to_numpy() for size in sizes), SLICE_BYTES)
+
+
+class Stride(NamedTuple):
+    """The whole ``texts`` of some ``rows``, or one section of a single row's long text."""
+
+    rows: slice
+    texts: pa.Array
+    # The bytes that a section shares with the one before it, and whether another follows.
+    overlap: int = 0
+    goes_on: bool = False
+
+
+def strides(texts: pa.Array, border: re.Pattern) -> Iterator[Stride]:
+    """``text_slices`` that also cut long texts, at the first ``border`` after each slice's length.
+
+    What the pattern matches belongs to the sections on both sides.
+    """
+    for part in text_slices(texts):
+        others, last = slice(part.start, part.stop - 1), slice(part.stop - 1, part.stop)
+        data, start, overlap = flat_bytes(texts[last])[0], 0, 0
+        if len(data) <= SLICE_BYTES:
+            yield Stride(part, texts[part])
+            continue
+        if others.start < others.stop:
+            yield Stride(others, texts[others])
+        while found := border.search(data, start + SLICE_BYTES):
+            yield Stride(last, binaries(data, np.array([start, found.end()])), overlap, True)
+            start, overlap = found.start(), found.end() - found.start()
+        yield Stride(last, binaries(data, np.array([start, len(data)])), overlap)
 
 
 def eight_bytes(data: np.ndarray, dtype: str = "<u8", before: int = 0) -> np.ndarray:

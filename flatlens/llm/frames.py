@@ -3,13 +3,14 @@
 import io
 import pickle
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flatlens.llm.arrays import text_slices
 from flatlens.operators.staging import task_count
@@ -46,6 +47,26 @@ def map_texts(
     return with_fields(rows, once(utf8(text_col)))
 
 
+def replace_texts(
+    rows: DataFrame, text_col: str, compute: Callable[[pa.Array], dict], schema: str
+) -> DataFrame:
+    """``map_texts`` for results that outgrow the texts: they take their place, slice by slice."""
+    added = StructType.fromDDL(schema)
+    others = rows.drop(text_col, *added.names).columns
+    numbered = (rows[f"`{name}`"].alias(f"_{at}") for at, name in enumerate(others))
+    given = rows.select(*numbered, utf8(text_col).alias("text"))
+
+    def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch["text"]):
+                columns = dict(zip(batch.schema.names[:-1], batch[part].columns))
+                yield pa.record_batch(columns | compute(batch["text"][part]))
+            pa.default_memory_pool().release_unused()
+
+    result = StructType([*given.schema[:-1], *added])
+    return given.mapInArrow(in_slices, result).toDF(*others, *added.names)
+
+
 def per_worker(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object with its code. Each Python worker keeps its copy from task to task."""
 

@@ -5,16 +5,18 @@ combined inside each task before they are shuffled. For lookups, a bounded numbe
 keys is broadcast, and only the occurrences of the others are joined.
 """
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatlens.llm.arrays import distinct, lists, run_sums, text_slices
+from flatlens.llm.arrays import distinct, lists, offsets_of, run_sums, strides, text_slices
 from flatlens.operators.joins import salted_join
 from flatlens.operators.staging import checkpointed
 
@@ -25,15 +27,33 @@ BROADCAST_KEY_BYTES = 40
 
 @dataclass(frozen=True)
 class Keys:
-    """How texts turn into keys: ``of`` gives all keys in order, and the texts' offsets in them."""
+    """How texts turn into keys: ``of`` gives all keys in order, and the texts' offsets in them.
+
+    If a text's keys look back no further than what ``context`` matches, and its end adds one key,
+    then long texts are cut there.
+    """
 
     of: Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
     sql_type: str
+    context: re.Pattern | None = None
 
     @property
     def arrow_type(self) -> pa.DataType:
         return {"binary": pa.binary(), "bigint": pa.int64()}[self.sql_type]
 
+    def in_strides(self, texts: pa.Array) -> Iterator[tuple[slice, pa.Array, np.ndarray]]:
+        """Rows with their keys and offsets, some megabytes at a time. A long text recurs."""
+        if self.context is None:
+            yield from ((part, *self.of(texts[part])) for part in text_slices(texts))
+            return
+        for rows, section, overlap, goes_on in strides(texts, self.context):
+            found, offsets = self.of(section)
+            if overlap or goes_on:
+                repeated = len(self.of(pc.binary_slice(section, 0, overlap))[0]) - 1
+                found = found[repeated : len(found) - goes_on]
+                offsets = np.array([0, len(found)])
+            yield rows, found, offsets
+
 
 @dataclass(frozen=True)
 class KeyTable:
@@ -45,14 +65,14 @@ class KeyTable:
     keys: Keys
     rows: DataFrame
     unseen: dict[str, float]
+    sql_type: str = "double"
 
 
 def count_keys(rows: DataFrame, text: Column, keys: Keys, **subsets: Column) -> DataFrame:
     """Each ``key`` with its ``uses`` in all texts, and in each named subset of the rows."""
     names = ["uses", *subsets]
 
-    def counted(batch: pa.RecordBatch) -> pa.Table:
-        found, offsets = keys.of(batch["text"])
+    def counted(batch: pa.RecordBatch, found: pa.Array, offsets: np.ndarray) -> pa.Table:
         unique, position = distinct(found)
         counts = {"uses": np.bincount(position, minlength=len(unique))}
         for name in names[1:]:
@@ -68,8 +88,8 @@ def count_keys(rows: DataFrame, text: Column, keys: Keys, **subsets: Column) ->
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
         for batch in batches:
-            for part in text_slices(batch["text"]):
-                pending.append(counted(batch[part]))
+            for part, found, offsets in keys.in_strides(batch["text"]):
+                pending.append(counted(batch[part], found, offsets))
                 if sum(map(len, pending)) > COMBINED_KEYS:
                     yield from combined(pending)
                     pending = []
@@ -103,7 +123,7 @@ def add_up(rows: DataFrame, text: Column, carry: Sequence[Column], *tables: KeyT
     given = rows.select(F.struct(*carry).alias("carried"), text.alias("text"))
     fields = [F.col("carried")]
     for number, (keys, names) in enumerate(layouts):
-        fields += [F.lit(None).cast("double").alias(name) for name in names]
+        fields += [F.lit(None).cast(tables[number].sql_type).alias(name) for name in names]
         fields.append(F.lit(None).cast(f"array<{keys.sql_type}>").alias(f"rare_{number}"))
     looked_up = given.mapInArrow(look_up, given.select(*fields).schema)
     partial = checkpointed(looked_up.withColumn("row", F.monotonically_increasing_id()))
@@ -128,9 +148,10 @@ def _split_by_use(table: KeyTable) -> tuple[tuple[pd.Index, np.ndarray], DataFra
     reached = np.cumsum([size for _, size in sizes])
     grades = [grade for (grade, _), total in zip(sizes, reached) if total <= BROADCAST_KEYS]
     in_head = F.coalesce(F.col("grade") >= min(grades, default=2**31), F.lit(False))
-    head = graded.where(in_head).select("key", *table.unseen).toArrow()
+    numbers = (F.col(name).cast(table.sql_type) for name in table.unseen)
+    head = graded.where(in_head).select("key", *numbers).toArrow()
     # The position -1 of a missing key leads to a final zero.
-    values = np.array([np.append(head[name].to_numpy(), 0.0) for name in table.unseen])
+    values = np.array([np.append(head[name].to_numpy(), 0) for name in table.unseen])
     return (pd.Index(head["key"].to_numpy()), values), graded.where(~in_head).drop("grade", "uses")
 
 
@@ -138,9 +159,13 @@ def _head_sums(
     texts: pa.Array, keys: Keys, index: pd.Index, values: np.ndarray
 ) -> tuple[list[np.ndarray], pa.Array]:
     """Each text's sums over the keys in ``index``, and the list of its other keys."""
-    found, offsets = keys.of(texts)
-    unique, position = distinct(found)
-    slot = index.get_indexer(unique.to_numpy(zero_copy_only=False))
-    missing = np.flatnonzero((slot < 0)[position])
-    rare = lists(found.take(missing).cast(keys.arrow_type), np.searchsorted(missing, offsets))
-    return [run_sums(column[slot][position], offsets) for column in values], rare
+    sums, rare = np.zeros((len(values), len(texts)), values.dtype), []
+    n_rare = np.zeros(len(texts), np.int64)
+    for rows, found, offsets in keys.in_strides(texts):
+        unique, position = distinct(found)
+        slot = index.get_indexer(unique.to_numpy(zero_copy_only=False))
+        missing = np.flatnonzero((slot < 0)[position])
+        rare.append(found.take(missing).cast(keys.arrow_type))
+        n_rare[rows] += np.diff(np.searchsorted(missing, offsets))
+        sums[:, rows] += [run_sums(column[slot][position], offsets) for column in values]
+    return list(sums), lists(pa.concat_arrays(rare), offsets_of(n_rare))

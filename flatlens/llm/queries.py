@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlens.llm import (
+    bpe,
     embedding_dedup,
     language_id,
     lm_scoring,
@@ -14,8 +15,11 @@ from flatlens.llm import (
     token_counts,
     top_k,
     url_filter,
+    whitening,
 )
+from flatlens.llm.alignment import Alignment
 from flatlens.llm.pieces import PieceModel
+from flatlens.llm.token_chunks import PieceTokenizer
 from flatlens.llm.url_filter import ALLOW, BLOCK, Rule
 from flatlens.llm.word_cache import tokenizer_file
 from flatlens.operators.staging import checkpointed, fill_cores
@@ -29,9 +33,13 @@ TABLES = {
 }
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
+# Vectors are whitened in fixed point: 64 steps to the unit, with zero at a million.
+WHITENING_SCALE, WHITENING_ZERO = 64, 1_000_000
+
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
     Rule(BLOCK, "example.com", "/en/"),
@@ -142,6 +150,59 @@ def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     return lm_scoring.score_texts(_read(spark, input_dir, "documents"), held_out)
 
 
+def whitened_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Project every vector on the 32 leading principal components, each scaled to variance 1.
+
+    ``deviation`` grows with the square of the row count. Where it outgrows 64 bits it is null, and
+    ``wide_deviation`` alone has its digits.
+    """
+    steps = top_k.quantized(F.col("embedding"), WHITENING_SCALE)
+    fixed_point = F.transform(steps, lambda x: x + WHITENING_ZERO)
+    vectors = _read(spark, input_dir, "embeddings").withColumn("embedding", fixed_point)
+    model = whitening.fit(vectors, components=32, padding=WHITENING_ZERO)
+    rows = whitening.whiten(vectors, model).select(
+        "vec_id",
+        F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("deviation").cast("string").alias("wide_deviation"),
+        "whitened",
+    )
+    return rows.select("*", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.center.n).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained).cast("array<double>"), "pos").alias("explained"),
+        F.lit(whitening.identity_error(vectors, model)).alias("identity_error"),
+        "wide_deviation",
+    )
+
+
+def aligned_tokenizers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Align each document's byte-level and SentencePiece tokens, and score their links."""
+    alignment = Alignment(
+        _read(spark, input_dir, "documents"),
+        bpe.BpeModel(tokenizer_file(BYTE_TOKENIZER), match_special=False),
+        PieceTokenizer(tokenizer_file(PIECE_MODEL)),
+    )
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    groups = alignment.groups().withColumn("groups_sha256", digest)
+    return groups.join(alignment.link_scores(), "row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def bpe_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Encode every document by byte-pair merges and decode it again, with a digest of each step."""
+    documents = _read(spark, input_dir, "documents").select("doc_id", "text")
+    return bpe.round_trip(documents, bpe.BpeModel(tokenizer_file(PACKING_TOKENIZER))).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def _read(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """A table that keeps all cores busy. A single small file may be a single row group."""
     source = Folder(spark, table_path(spark, input_dir, name))

@@ -28,7 +28,7 @@ _PRE_TOKENIZERS = [
     {"type": "Split", "pattern": _WORD_PATTERN, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-_WORD_WISE = {
+WORD_WISE = {
     "normalizer": {"type": "Sequence", "normalizers": _NORMALIZERS},
     "pre_tokenizer": {"type": "Sequence", "pretokenizers": _PRE_TOKENIZERS},
 }
@@ -92,7 +92,7 @@ def _works_by_word(settings: dict) -> bool:
     """Whether a text's ids are those of its ``_words``, one after the other."""
     added = [token["content"].encode() for token in settings["added_tokens"]]
     return (
-        all(settings[part] == steps for part, steps in _WORD_WISE.items())
+        all(settings[part] == steps for part, steps in WORD_WISE.items())
         and not any(token.isalpha() for token in added)
         and _words(pa.array(added, pa.binary()))[0].to_pylist() == added
     )

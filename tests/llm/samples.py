@@ -39,6 +39,15 @@ def prose(seed: int, words: int, letters: str = "abcdefghijklmnop") -> str:
     return " ".join("".join(draw.choices(letters, k=draw.randint(2, 7))) for _ in range(words))
 
 
+def garbled_texts(seed: int, count: int) -> list[str]:
+    """Short texts in which everything that a tokenizer treats specially meets everything else."""
+    blanks = [*"    \n\n\t\r\v\f\x1c\x85\xa0\u1680\u2003\u2028\u3000\u200b"]
+    marks = [*".,!?'\"<>|-$\0\u0301\u0338€—", "'s", "'ll", "'RE", "<|endoftext|>", "<s>", "</w>"]
+    words = [*"asT7éİßΣжあ漢😀²", "the", "Word", "42", "<0x41>"]
+    draw, parts = random.Random(seed), blanks + marks + words * 2
+    return ["".join(draw.choices(parts, k=draw.randint(1, 16))) for _ in range(count)]
+
+
 def ascii_words(text: str | None) -> list[bytes]:
     """The words between ASCII white space, with A-Z lower-cased."""
     return (text or "").encode().lower().split()
