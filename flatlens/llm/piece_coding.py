@@ -18,7 +18,8 @@ def encode(docs: DataFrame, model: PieceModel, text_col: str = "text") -> DataFr
 
     One pass of an Aho-Corasick automaton finds and scores all pieces, and the path is then traced
     back. Of equally good last pieces the longer wins. Null and empty texts have no ids. Rows are
-    coded on their own, so repeated rows stay repeated and an empty table stays empty.
+    coded on their own, so repeated rows stay repeated and an empty table stays empty. A very long
+    text is coded whole by one task, whose memory grows with its length.
     """
     shared = per_worker(docs.sparkSession, (model, WordCache(partial(_best_ids, model))))
 

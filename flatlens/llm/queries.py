@@ -50,8 +50,8 @@ URL_RULES = (
 
 
 def document_token_counts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count the SentencePiece tokens of every document, to size training budgets and mixtures."""
-    model = PieceModel(tokenizer_file(PIECE_MODEL))
+    """Count the pieces of every document's best-scoring segmentation, to size training budgets."""
+    model = PieceModel(tokenizer_file(PIECE_MODEL), follow_merges=False)
     counted = token_counts.count_tokens(_read(spark, input_dir, "documents"), model)
     return counted.select("doc_id", "n_pre_tokens", "n_tokens")
 
@@ -69,8 +69,8 @@ def best_matches(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def sentencepiece_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Encode every document as SentencePiece ids, and confirm that decoding restores it."""
-    model = PieceModel(tokenizer_file(PIECE_MODEL))
+    """Encode every document as its best-scoring pieces, and confirm that decoding restores it."""
+    model = PieceModel(tokenizer_file(PIECE_MODEL), follow_merges=False)
     encoded = piece_coding.encode(_read(spark, input_dir, "documents"), model)
     return piece_coding.decode(encoded, model).select(
         "doc_id",

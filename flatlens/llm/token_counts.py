@@ -22,7 +22,8 @@ def count_tokens(docs: DataFrame, model: PieceModel, text_col: str = "text") ->
 
     ``n_tokens`` is the number of ids that encoding gives, ties and byte fallback included. Null and
     empty texts count 0. Rows are counted on their own and nothing is shuffled, so repeated rows
-    stay repeated and an empty table stays empty.
+    stay repeated and an empty table stays empty. A very long text is counted whole by one task,
+    whose memory grows with its length.
     """
     shared = per_worker(docs.sparkSession, (model, WordCache(ScoreTrie(model).counts)))
 

@@ -4,7 +4,7 @@ from functools import cache
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from flatlens.llm import piece_coding, pieces, token_counts, word_cache
+from flatlens.llm import piece_coding, pieces, queries, token_counts, word_cache
 from flatlens.llm.pieces import START, PieceModel
 from flatlens.llm.queries import PIECE_MODEL
 from tests.comparing import tuples
@@ -74,6 +74,49 @@ def test_without_the_merge_rule_the_score_is_the_best_of_all_segmentations():
         assert path[-1][1] == best(word)
 
 
+def exhaustive_ids(model: PieceModel, text: str | None) -> list[int]:
+    """Try every piece at every position of the whole text. Of equals, the longer last one wins."""
+    text = f" {text}" if text else ""
+    best = [(0.0, 0, [])]
+    for end in range(1, len(text) + 1):
+        options = [
+            (best[start][0] + found[1], start, [found[0]])
+            for start in range(max(end - 20, 0), end)
+            if (found := model.pieces.get(text[start:end]))
+        ]
+        spelled = best[-1][0] + model.unknown_score, end - 1, model.fallback_ids(text[end - 1])
+        best.append(max(options or [spelled], key=lambda option: option[0]))
+    ids, end = [], len(text)
+    while end:
+        _, end, last = best[end]
+        ids += reversed(last)
+    return ids[::-1]
+
+
+def test_the_queries_give_the_best_segmentation_of_each_whole_text(spark, rows, tmp_path):
+    model = PieceModel(word_cache.tokenizer_file(PIECE_MODEL), follow_merges=False)
+    texts = [text for _, text in rows]
+    texts_table(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [exhaustive_ids(model, text) for text in texts]
+    encoded = tuples(queries.sentencepiece_round_trip(spark, str(tmp_path)))
+    assert encoded == [(at, ids, len(ids), True) for at, ids in enumerate(expected)]
+    counted = tuples(queries.document_token_counts(spark, str(tmp_path)), "doc_id", "n_tokens")
+    assert counted == list(enumerate(map(len, expected)))
+
+
+def test_changing_a_score_changes_the_ids_and_the_count(spark):
+    model = PieceModel(word_cache.tokenizer_file(PIECE_MODEL), follow_merges=False)
+    docs, (whole, _) = texts_table(spark, [(1, "the")]), model.pieces[" the"]
+
+    def results() -> tuple:
+        counted = token_counts.count_tokens(docs, model)
+        return piece_coding.encode(docs, model).first().ids, counted.first().n_tokens
+
+    assert results() == ([model.pieces[" t"][0], model.pieces["he"][0]], 2)
+    model.pieces[" the"] = whole, -1.0
+    assert results() == ([whole], 1)
+
+
 def test_a_shared_prefix_is_scored_once():
     trie = token_counts.ScoreTrie(PieceModel(word_cache.tokenizer_file(PIECE_MODEL)))
     counts = [trie.insert(word) for word in (" walk", " walking", " walked", " wal", " walking")]
