@@ -117,6 +117,11 @@ def strides(texts: pa.Array, border: re.Pattern) -> Iterator[Stride]:
         yield Stride(last, binaries(data, np.array([start, len(data)])), overlap)
 
 
+def shared_words(count: int) -> re.Pattern:
+    """A border for ``strides``: this many whole words, with another word on either side."""
+    return re.compile(rb"(?<=\S)(?:\s++\S++){%d}(?=\s++\S)" % count)
+
+
 def eight_bytes(data: np.ndarray, dtype: str = "<u8", before: int = 0) -> np.ndarray:
     """For each position, the 8 bytes that start ``before`` it as a number; zeros lie outside."""
     padded = np.concatenate([np.zeros(before, np.uint8), data, np.zeros(8, np.uint8)])

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatlens.llm.arrays import binaries, eight_bytes, spaced_words
+from flatlens.llm.arrays import binaries, eight_bytes, shared_words, spaced_words
 from flatlens.llm.context_tree import gram_code_lengths
 from flatlens.llm.frames import utf8
 from flatlens.llm.key_tables import Keys, KeyTable, add_up, count_keys
@@ -37,11 +37,13 @@ def score_texts(
     A null or empty text is the end token alone. A null ``held_out`` is false. Null ids are passed
     on, and repeated rows count and are scored as often as they come. Without training rows every
     byte costs eight bits. Other columns are ignored, and an empty table gives an empty result.
+    A very long text is counted and scored in strides of whole words, with the same result.
     """
     if not 2 <= depth <= 6:
         raise ValueError("The context depth must be 2 to 6 bytes")
     text, held_out = utf8(text_col), F.coalesce(held_out, F.lit(False))
-    words, grams = Keys(_tokens, "binary"), Keys(partial(_grams, depth=depth), "bigint")
+    words = Keys(_tokens, "binary", shared_words(0))
+    grams = Keys(partial(_grams, depth=depth), "bigint", shared_words(depth))
 
     is_known = F.col("trained") > 0
     word_counts = stage(

@@ -9,7 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from flatlens.llm.arrays import offsets_of, ranges, run_offsets, run_sums, spaced_words
+from flatlens.llm.arrays import (
+    offsets_of,
+    ranges,
+    run_offsets,
+    run_sums,
+    shared_words,
+    spaced_words,
+    strides,
+)
 from flatlens.llm.components import LINK_SCHEMA, component_leaders, unite
 from flatlens.llm.frames import by_number, map_texts
 from flatlens.operators.joins import join_lookup
@@ -33,7 +41,7 @@ def near_duplicates(
     Fingerprints link if at most ``max_distance`` bits differ; no link is missed. Null, empty and
     blank texts have the fingerprint 0 and link like any other. Repeated rows stay repeated. A null
     id names a component only if that has no other id. Other columns are ignored, and an empty table
-    gives an empty result.
+    gives an empty result. A very long text is hashed whole, in strides.
     """
     led = _with_leaders(docs, shingle_words, max_distance, id_col, text_col)
     return led.select(
@@ -52,14 +60,21 @@ def drop_near_duplicates(
 
     It is the row with the smallest id, null counting as the largest. Equal ids go by a hash of the
     text, and then by the other columns read as text, so the order of the rows makes no difference.
+    Who goes is decided without the texts, and only rows that repeat an id and a text are ranked.
     """
     led = _with_leaders(docs, shingle_words, max_distance, id_col, text_col)
-    leaders = led.where(F.col("key") == F.col("leader")).select("key").distinct()
+    leads = F.col("leads")
+    per_key = led.groupBy("key", (F.col("key") == F.col("leader")).alias("leads")).count()
+    contested = stage(per_key.where(~leads | (F.col("count") > 1)), repeated=F.count_if(leads))
     others = F.struct(*(docs[f"`{name}`"] for name in docs.drop(text_col).columns))
     keyed = docs.select(
         _row_key(id_col, text_col), others.cast("string").alias("tie"), F.struct("*").alias("row")
     )
-    return first_row(keyed, ["key"], ["tie"]).join(leaders, "key", "left_semi").select("row.*")
+    marked = join_lookup(keyed, contested, ["key"], F.spark_partition_id(), "left")
+    kept = marked.where(leads.isNull())
+    if contested.metrics["repeated"]:
+        kept = kept.union(first_row(marked.where(leads), ["key"], ["tie"]))
+    return kept.select("row.*")
 
 
 def with_fingerprint(docs: DataFrame, shingle_words: int = 3, text_col: str = "text") -> DataFrame:
@@ -72,20 +87,15 @@ def with_fingerprint(docs: DataFrame, shingle_words: int = 3, text_col: str = "t
         raise ValueError("A shingle has at least one word")
 
     def fingerprints(texts: pa.Array) -> dict:
-        data, words, first_words = spaced_words(texts)
-        n_words = np.diff(first_words)
-        width = np.minimum(n_words, shingle_words)
-        n_shingles = np.where(n_words > 0, n_words - width + 1, 0)
-        first = ranges(first_words[:-1], n_shingles)
-        starts, ends = words[first], words[first + np.repeat(width, n_shingles)] - 1
-        shingles = map(data.tobytes().__getitem__, map(slice, starts.tolist(), ends.tolist()))
-        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), "<u8", len(first))
-        planes = np.ascontiguousarray(hashes.view(np.uint8).reshape(-1, 8).T)
-        offsets, prints = offsets_of(n_shingles), np.zeros(len(texts), np.int64)
-        for bit in range(64):
-            votes = run_sums(planes[bit // 8] >> bit % 8 & 1, offsets, np.uint32)
-            prints |= (votes > n_shingles // 2).astype(np.int64) << bit
-        return {"fingerprint": prints}
+        votes, n_shingles = np.zeros((64, len(texts)), np.int64), np.zeros(len(texts), np.int64)
+        for rows, section, *_ in strides(texts, shared_words(shingle_words - 1)):
+            hashes, offsets = _shingle_hashes(section, shingle_words)
+            planes = np.ascontiguousarray(hashes.view(np.uint8).reshape(-1, 8).T)
+            n_shingles[rows] += np.diff(offsets)
+            for bit in range(64):
+                votes[bit, rows] += run_sums(planes[bit // 8] >> bit % 8 & 1, offsets, np.uint32)
+        bits = (votes > n_shingles // 2).astype(np.int64) << np.arange(64)[:, None]
+        return {"fingerprint": np.bitwise_or.reduce(bits)}
 
     return map_texts(docs, text_col, fingerprints, "fingerprint bigint")
 
@@ -158,6 +168,19 @@ def close_pairs(
             frontier.append((np.concatenate([zero[wider], one[wider]]), np.tile(other, 2)))
 
 
+def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles in order, and the offsets of the texts in them."""
+    data, words, first_words = spaced_words(texts)
+    n_words = np.diff(first_words)
+    width = np.minimum(n_words, shingle_words)
+    n_shingles = np.where(n_words > 0, n_words - width + 1, 0)
+    first = ranges(first_words[:-1], n_shingles)
+    starts, ends = words[first], words[first + np.repeat(width, n_shingles)] - 1
+    shingles = map(data.tobytes().__getitem__, map(slice, starts.tolist(), ends.tolist()))
+    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), "<u8", len(first))
+    return hashes, offsets_of(n_shingles)
+
+
 def _build_trie(prints: np.ndarray, trees: np.ndarray) -> list[np.ndarray]:
     """Path-compressed tries, leaves first: a fingerprint below each node, its open bits, children.
 

@@ -5,7 +5,7 @@ from math import log10, prod
 import pytest
 from pyspark.sql import functions as F
 
-from flatlens.llm import key_tables, lm_scoring
+from flatlens.llm import arrays, key_tables, lm_scoring
 from tests.comparing import tuples
 from tests.llm.samples import ODD_TEXTS, ascii_words, prose, stored_texts, texts_table
 
@@ -80,6 +80,17 @@ def test_word_counts_are_exact_and_unseen_prose_beats_noise(spark, small, monkey
     assert unseen[len(unseen) // 2] < 3 < 6 < scored[0].bits_per_byte
 
 
+@pytest.mark.parametrize(("slice_bytes", "copies"), [(9, 1), (arrays.SLICE_BYTES, 5000)])
+def test_long_texts_score_in_strides_as_they_do_whole(spark, monkeypatch, slice_bytes, copies):
+    monkeypatch.setattr(key_tables, "BROADCAST_KEYS", 600)
+    texts = [*ODD_TEXTS[:-1], "a b c d e f g h i j k l m", prose(1, 100) * copies, prose(2, 100)]
+    docs, results = texts_table(spark, list(enumerate(texts))), []
+    for size in (2**30, slice_bytes):
+        monkeypatch.setattr(arrays, "SLICE_BYTES", size)
+        results.append(tuples(lm_scoring.score_texts(docs, F.col("doc_id") % 2 == 1)))
+    assert results[1] == [pytest.approx(row, rel=1e-9) for row in results[0]]
+
+
 def test_without_training_rows_every_byte_costs_eight_bits(spark):
     (row,) = lm_scoring.score_texts(texts_table(spark, [(1, "a b")]), F.lit(True)).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (3, 0, 0, 0)

@@ -5,8 +5,8 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from flatlens.llm import components, simhash
-from tests.comparing import tuples
+from flatlens.llm import arrays, components, simhash
+from tests.comparing import physical_plan, tuples
 from tests.llm.samples import (
     ODD_TEXTS,
     ascii_words,
@@ -45,6 +45,15 @@ def test_fingerprints_and_components_equal_brute_force(spark, small):
     assert found == [(doc_id, prints[doc_id], component[doc_id]) for doc_id in sorted(prints)]
 
 
+@pytest.mark.parametrize("slice_bytes", [3, arrays.SLICE_BYTES])
+def test_long_texts_get_the_fingerprint_of_all_their_shingles(spark, monkeypatch, slice_bytes):
+    monkeypatch.setattr(arrays, "SLICE_BYTES", slice_bytes)
+    texts = [*ODD_TEXTS, "three short words", prose(1, 300) + prose(2, 500) * (slice_bytes // 2000)]
+    printed = simhash.with_fingerprint(texts_table(spark, list(enumerate(texts))))
+    found = [value % 2**64 for _, value in tuples(printed, "doc_id", "fingerprint")]
+    assert found == list(map(fingerprint, texts))
+
+
 @pytest.mark.parametrize("budget", [0, 1, 3, 5])
 def test_the_trie_join_finds_each_close_pair_of_a_tree_once(monkeypatch, budget):
     monkeypatch.setattr(simhash, "FRONTIER_PAIRS", 100)
@@ -78,6 +87,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert tuples(kept, "doc_id", "text") == [(None, b), (1, a), *sorted([(5, c), (5, d)]), (6, "")]
 
 
+def test_few_losers_are_dropped_without_moving_the_texts(spark):
+    kept = simhash.drop_near_duplicates(texts_table(spark, [(1, "a"), (2, "a"), (3, "b")]))
+    assert "hashpartitioning" not in physical_plan(kept)
+    assert tuples(kept, "doc_id") == [(1,), (3,)]
+
+
 def test_an_empty_table_has_no_components(spark):
     assert simhash.near_duplicates(texts_table(spark, [])).collect() == []
 
