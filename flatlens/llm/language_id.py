@@ -10,10 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.functions.once import fields_once
-from flatlens.llm.arrays import SPACE, flat_bytes, lists, run_sums, text_slices, translated
+from flatlens.llm.arrays import (
+    SPACE,
+    flat_bytes,
+    lists,
+    run_sums,
+    shared_words,
+    strides,
+    translated,
+)
 from flatlens.llm.frames import map_texts, utf8
 from flatlens.operators.joins import join_lookup
-from flatlens.operators.staging import stage
+from flatlens.operators.staging import checkpointed, stage
 
 UNDETERMINED = "und"
 FEATURES = 2**16
@@ -23,6 +31,9 @@ MAX_LANGUAGES = 256
 BACKGROUND_SHARE = 0.1
 # Each letter lies in three trigrams, which naive Bayes would take for three witnesses.
 TRIGRAM_WEIGHT = 1 / 3
+# A text is unlike a language if its average trigram lies this many standard deviations below the
+# log probabilities of the trigrams in that language's held-out texts.
+FOREIGN_DEVIATIONS = 2.0
 
 _LETTERS = bytes(x if x > 127 or chr(x).isalpha() else SPACE for x in range(256)).lower()
 _LEVELS = ("suffix", "domain", "host")
@@ -31,16 +42,22 @@ _RESULTS = ("language", "confidence", "text_language", "kept")
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log probabilities of hashed byte trigrams. The last language is "und", which favors none."""
+    """Log probabilities of hashed byte trigrams. The last language is "und", which favors none.
+
+    A language's entry in ``floors`` is the log probability per trigram of an unknown relative.
+    """
 
     languages: list[str]
     log_probabilities: np.ndarray
+    floors: np.ndarray
 
 
 def train(docs: DataFrame, label_col: str = "lang", text_col: str = "text") -> LanguageModel:
     """Count the trigrams of all labelled texts. Rows without a label or letters teach nothing.
 
-    The model has a fixed size per language. More than ``MAX_LANGUAGES`` labels are refused.
+    A hash deals the texts into two halves. Each is held out against the other, to learn how likely
+    a language finds texts of its own that it has never seen. The model has a fixed size per
+    language. More than ``MAX_LANGUAGES`` labels are refused.
     """
     label = F.col(label_col).cast("string").alias("label")
     labelled = docs.select(label, utf8(text_col).alias("text"))
@@ -50,42 +67,74 @@ def train(docs: DataFrame, label_col: str = "lang", text_col: str = "text") -> L
         raise ValueError(f"{label_col} holds more than {MAX_LANGUAGES} languages")
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(labels) * FEATURES, np.int64)
+        counts = np.zeros(len(labels) * 2 * FEATURES, np.int64)
         for batch in batches:
-            first_cells = pc.index_in(batch["label"], pa.array(labels)).to_numpy() * FEATURES
-            for part in text_slices(batch["text"]):
-                features, offsets = _trigrams(batch["text"][part])
-                cells = np.repeat(first_cells[part], np.diff(offsets)) + features
-                counts += np.bincount(cells, minlength=len(counts))
+            language = pc.index_in(batch["label"], pa.array(labels)).to_numpy()
+            first_cells = (2 * language + batch["half"].to_numpy()) * FEATURES
+            for rows, section, *_ in strides(batch["text"], shared_words(0)):
+                features, offsets = _trigrams(section)
+                np.add.at(counts, np.repeat(first_cells[rows], np.diff(offsets)) + features, 1)
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts[cells]})
 
-    partial = labelled.mapInArrow(count_partition, "cell bigint, n bigint")
+    halved = labelled.withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)))
+    partial = halved.mapInArrow(count_partition, "cell bigint, n bigint")
     cells, sums = map(np.asarray, partial.groupBy("cell").sum("n").toArrow().columns)
-    counts = np.bincount(cells, sums, len(labels) * FEATURES).reshape(-1, FEATURES)
-    counts[:, 0] = 0
-    taught = counts.any(axis=1)
-    shares = counts[taught] / counts[taught].sum(axis=1, keepdims=True)
-    shares = np.vstack([shares, np.full(FEATURES, 1 / FEATURES)])
-    logs = np.log((1 - BACKGROUND_SHARE) * shares + BACKGROUND_SHARE / FEATURES)
+    counts = np.bincount(cells, sums, len(labels) * 2 * FEATURES).reshape(-1, 2, FEATURES)
+    counts[:, :, 0] = 0
+    taught = counts.any(axis=(1, 2))
+    logs = _smoothed_logs(np.vstack([counts[taught].sum(axis=1), np.ones(FEATURES)]))
     logs[:, 0] = 0
+    floors = np.array([*map(_floor, counts[taught]), -np.inf]).clip(min=-np.log(FEATURES))
     known = [label for label, has_text in zip(labels, taught) if has_text]
-    return LanguageModel([*known, UNDETERMINED], logs.astype(np.float32))
+    return LanguageModel([*known, UNDETERMINED], logs.astype(np.float32), floors)
 
 
 def with_likelihoods(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``log_likelihoods`` of each whole text by language; all 0 if it has no letters."""
-    shared = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
+    """Add ``log_likelihoods`` of each whole text by language; all 0 if it has no letters.
+
+    "und" gets the floor of the text's likeliest language, and so wins where that fits poorly. A
+    very long text is scored in strides of whole words, with the same result.
+    """
+    shared, floors = docs.sparkSession.sparkContext.broadcast(model.log_probabilities), model.floors
 
     def likelihoods(texts: pa.Array) -> dict:
-        features, offsets = _trigrams(texts)
-        sums = np.array([run_sums(logs.take(features), offsets, float) for logs in shared.value])
+        sums, n_trigrams = np.zeros((len(floors), len(texts))), np.zeros(len(texts))
+        for rows, section, *_ in strides(texts, shared_words(0)):
+            features, offsets = _trigrams(section)
+            n_trigrams[rows] += run_sums(features > 0, offsets, float)
+            sums[:, rows] += [run_sums(x.take(features), offsets, float) for x in shared.value]
+        sums[-1] = n_trigrams * floors[sums.argmax(axis=0)]
         bounds = np.arange(len(texts) + 1) * len(sums)
         return {"log_likelihoods": lists(TRIGRAM_WEIGHT * sums.T.ravel(), bounds)}
 
     return map_texts(docs, text_col, likelihoods, "log_likelihoods array<double>")
 
 
+def keep_languages(
+    docs: DataFrame,
+    model: LanguageModel,
+    host: Column,
+    declared: Column,
+    wanted: Sequence[str] | None = None,
+    text_col: str = "text",
+) -> DataFrame:
+    """The rows that ``fuse_evidence`` keeps, unchanged. Each text is scored once.
+
+    Only the scores are stored, under a digest of all that decides a row's fate.
+    """
+    text = utf8(text_col)
+    digest = F.xxhash64(text).alias("digest"), F.octet_length(text).alias("size")
+    case = F.struct(*digest, host.alias("host"), declared.alias("declared")).alias("case")
+    scored = with_likelihoods(docs.select(case, text.alias("text")), model).drop("text")
+    evidence = F.col("case.host"), F.col("case.declared")
+    judged = fuse_evidence(checkpointed(scored), model, *evidence, wanted)
+    rejected = judged.where(~F.col("kept")).select("case", "kept").distinct()
+    rows = docs.select(case, F.struct("*").alias("row"))
+    marked = join_lookup(rows, rejected, ["case"], F.spark_partition_id(), "left")
+    return marked.where(F.col("kept").isNull()).select("row.*")
+
+
 def fuse_evidence(
     scored: DataFrame,
     model: LanguageModel,
@@ -195,6 +244,21 @@ def url_host(url: Column) -> Column:
     return F.regexp_extract(url, "://(?:[^/?#@]*@)?([^/?#:]*)", 1)
 
 
+def _smoothed_logs(counts: np.ndarray) -> np.ndarray:
+    shares = counts / counts.sum(axis=1, keepdims=True)
+    return np.log((1 - BACKGROUND_SHARE) * shares + BACKGROUND_SHARE / FEATURES)
+
+
+def _floor(halves: np.ndarray) -> float:
+    """A language's floor from the trigram counts of its two halves. It needs texts in both."""
+    if not halves.any(axis=1).all():
+        return -np.inf
+    by_other_half = _smoothed_logs(halves[::-1])
+    mean = np.average(by_other_half, weights=halves)
+    deviation = np.sqrt(np.average((by_other_half - mean) ** 2, weights=halves))
+    return mean - FOREIGN_DEVIATIONS * deviation
+
+
 def _with_shares(rows: DataFrame, logs: str, name: str) -> DataFrame:
     """Add the probabilities that are proportional to the exponentials of the array ``logs``."""
     weights = F.transform(logs, lambda x: F.exp(x - F.col("top")))

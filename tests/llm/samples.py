@@ -22,6 +22,14 @@ ODD_TEXTS = [
     "again and " * 700,
 ]
 
+# Italian, Portuguese, Dutch and filler Latin: relatives of the sample corpus's languages.
+FOREIGN_TEXTS = [
+    "Ieri sera siamo andati a cena con alcuni amici in un piccolo ristorante vicino alla stazione.",
+    "Ontem à noite fomos jantar com alguns amigos num pequeno restaurante perto da estação.",
+    "Gisteravond zijn we met een paar vrienden gaan eten in een klein restaurant bij het station.",
+    "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor incididunt.",
+]
+
 
 def texts_table(spark: SparkSession, rows: list[tuple], *clashing: str) -> DataFrame:
     """Rows of (doc_id, text), with a useless extra column under each of the ``clashing`` names."""

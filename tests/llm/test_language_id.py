@@ -1,15 +1,17 @@
 """The languages "aa" and "bb", and all hosts, are made up."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flatlens.llm import language_id
+from flatlens.llm import arrays, language_id
 from flatlens.operators import staging
 from tests.comparing import tuples
-from tests.llm.samples import prose, texts_table
+from tests.llm.samples import FOREIGN_TEXTS, prose, texts_table
 
-MODEL = language_id.LanguageModel(["aa", "bb", "und"], np.zeros((3, 0)))
+MODEL = language_id.LanguageModel(["aa", "bb", "und"], np.zeros((3, 0)), np.zeros(3))
 SCHEMA = "doc_id long, site string, tag string, log_likelihoods array<double>"
 AA, BB, EITHER = [-10.0, -90.0, -99.0], [-90.0, -10.0, -99.0], [-10.0, -10.0, -99.0]
 
@@ -68,6 +70,68 @@ def test_texts_without_a_known_language_are_rejected(spark):
     ]
 
 
+def test_unknown_languages_in_a_known_script_are_rejected(spark, medium):
+    docs = spark.read.parquet(f"{medium}/documents.parquet")
+    foreign = texts_table(spark, [(-1, text) for text in FOREIGN_TEXTS])
+    disguised = foreign.withColumns({"lang": F.lit("es"), "source": F.lit("src0")})
+    held_out = docs.where("doc_id % 2 = 1").select(disguised.columns)
+    model = language_id.train(docs.where("doc_id % 2 = 0"))
+    kept = language_id.keep_languages(
+        held_out.union(disguised), model, F.col("source"), F.col("lang")
+    )
+    doc_ids = [doc_id for (doc_id,) in tuples(kept, "doc_id")]
+    assert -1 not in doc_ids and len(doc_ids) >= 0.99 * held_out.count()
+
+
+def test_every_posterior_equals_counting_the_other_rows_one_by_one(spark):
+    draw = random.Random(1)
+    sites = [None, "", "plain", "a.xa", "b.xa", "www.b.xa", "WWW.B.XA", "a.xb"]
+    tags = [None, "", "aa", "BB", "cc"]
+    rows = [
+        (at, draw.choice(sites), draw.choice(tags), [draw.uniform(-9, -5) for _ in range(3)])
+        for at in range(80)
+    ]
+
+    def places(site: str | None) -> list[str]:
+        parts = (site or "").lower().split(".")
+        wider = [parts[-1], ".".join(parts[-2:])] if len(parts) > 1 else ["", ""]
+        return ["corpus", *wider, ".".join(parts)]
+
+    def shares(weights: np.ndarray) -> np.ndarray:
+        return weights / weights.sum()
+
+    def votes(voters) -> np.ndarray:
+        return sum((shares(np.exp(row[3])) for row in voters), np.zeros(3))
+
+    expected = []
+    for at, site, tag, likelihoods in rows:
+        others, prior = rows[:at] + rows[at + 1 :], np.full(3, 1 / 3)
+        for level, place in enumerate(places(site)):
+            if place:
+                there = votes(row for row in others if places(row[1])[level] == place)
+                prior = shares(there + 10 * prior)
+        if tag:
+            alike = votes(row for row in others if row[2] == tag)
+            prior *= (alike + 1) / (votes(row for row in others if row[2]) + 3)
+        posterior = shares(np.exp(likelihoods) * prior)
+        expected.append((at, MODEL.languages[posterior.argmax()], pytest.approx(posterior.max())))
+    scored = spark.createDataFrame(rows, SCHEMA)
+    fused = language_id.fuse_evidence(scored, MODEL, F.col("site"), F.col("tag"))
+    assert tuples(fused, "doc_id", "language", "confidence") == expected
+
+
+def test_strides_change_no_likelihood(spark, monkeypatch):
+    docs = texts_table(spark, [(seed, prose(seed, 200)) for seed in range(6)], "lang")
+
+    def likelihoods() -> np.ndarray:
+        scored = language_id.with_likelihoods(docs, language_id.train(docs))
+        return np.array([row.log_likelihoods for row in scored.collect()])
+
+    whole = likelihoods()
+    monkeypatch.setattr(arrays, "SLICE_BYTES", 50)
+    assert likelihoods() == pytest.approx(whole)
+
+
 def test_an_empty_table_trains_nothing_and_stays_empty(spark):
     docs = texts_table(spark, [], "lang")
     model = language_id.train(docs)
