@@ -88,9 +88,9 @@ def _walk_subtrees(classes: DataFrame, threshold: float) -> DataFrame:
             with_center = batch.append_column("center", pa.array(cosines.argmax(axis=1)))
             yield with_center.append_column("distance", pa.array(chord(cosines.max(axis=1))))
 
-    placed = classes.select("node", "copies", "vector").mapInArrow(
-        assign, "node bigint, copies bigint, vector array<double>, center bigint, distance double"
-    )
+    # The radii hold only for this very assignment; a near-tie might fall the other way in a second.
+    placement = "node bigint, copies bigint, vector array<double>, center bigint, distance double"
+    placed = checkpointed(classes.select("node", "copies", "vector").mapInArrow(assign, placement))
     cells = placed.groupBy("center").agg(F.count("*"), F.max("distance")).toArrow()
     used, sizes, radii = (column.to_numpy() for column in cells.sort_by("center").columns)
     gaps = chord(centers[used] @ centers[used].T) - radii - radii[:, None]
