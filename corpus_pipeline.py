@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage reads what the one before it kept, and its result is written as Parquet, so that a lost
-executor never costs more than the stage at hand.
+executor never costs more than the stage at hand. Every stage ignores columns other than those of
+``COLUMNS``, whatever their names, and gives an empty result for an empty table.
 
 Run it with ``python corpus_pipeline.py --input FOLDER --output FOLDER``.
 """
@@ -24,21 +25,26 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the labelled languages, or have no letters at all.
 
-    A document's source stands for its host. If no document has both a label and letters, there is
-    nothing to judge by, and all stay. Null and repeated ids make no difference.
+    A document declares the language of its markup, or else that of its label. Its source stands for
+    its host, with a domain and suffix if it has dots. Null and empty texts go, and a very long one
+    is scored whole. A tie between two languages keeps a document only if no third has any chance.
+    If no document has both a label and letters, there is nothing to judge by, and all stay. Other
+    nulls are no evidence, and repeated rows share one fate.
     """
     docs = docs.select(COLUMNS)
     model = language_id.train(docs)
     if model.languages == [language_id.UNDETERMINED]:
         return docs
-    scored = language_id.with_likelihoods(docs, model)
-    return language_id.fuse_evidence(scored, model, F.col("source")).where("kept").select(COLUMNS)
+    markup = language_id.declared_language(F.when(F.col("text").contains("<"), F.col("text")))
+    declared = F.coalesce(F.nullif(markup, F.lit("")), "lang")
+    return language_id.keep_languages(docs, model, F.col("source"), declared)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of near-duplicate documents.
 
-    Null and empty texts form a group too, and so do repeated rows. A null id counts as the largest.
+    Null and empty texts form a group too, and so do repeated rows. A null id counts as the largest,
+    and equal ids go by the rest of the row. A very long text is fingerprinted whole.
     """
     return simhash.drop_near_duplicates(docs.select(COLUMNS), shingle_words=3, max_distance=3)
 
@@ -47,7 +53,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut out passages of 50 bytes or more that a document with a smaller id holds too.
 
     Only whole characters are cut, and ``n_chars`` is counted anew. A document goes if nothing of it
-    is left, or if its text was null or empty. Rows with equal ids do not cut each other.
+    is left, or if its text was null or empty. A null id counts as the largest, and rows with equal
+    ids, repeated ones included, do not cut each other. A very long text is searched whole.
     """
     cut = suffix_dedup.remove_repeats(docs.select(COLUMNS), width=50, whole_characters=True)
     text = F.col("kept").cast("string")
@@ -56,7 +63,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, a null text as empty, and return the sequences' pieces with their ids."""
+    """Tokenize every row, and return the pieces of the packed sequences with their ids.
+
+    A null or empty text is the end id alone, and a very long one fills many sequences. Null ids and
+    repeated rows are packed like any others. Pieces of equal length go in the order of their ids.
+    """
     pieces = packing.pack(docs, tokenizer_file(PACKING_TOKENIZER), END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
