@@ -41,12 +41,12 @@ def pack(
     A piece has its document's id, ``start``, ``length``, ``doc_tokens``, ``sequence_id``,
     ``offset`` there and ``ids`` (little-endian 32-bit). It also has its sequence's ``tier``,
     ``step_id`` and ``device``. A step holds ``step_tokens`` of one tier, fewer at the end of a
-    pool. Its sequences have similar attention costs and are dealt to the devices so that none waits
-    for another.
+    pool, where it may leave devices idle. Its sequences have similar attention costs and are dealt
+    to the devices back and forth, so no device has over one sequence's cost more than another.
 
     A null or empty text is the end id alone. Null ids and repeated rows are packed like any others.
     Equal lengths go in the order of the ids. Other columns are ignored, and an empty table gives an
-    empty result.
+    empty result. A very long text is tokenized whole by one task, and its chunks go to many pools.
     """
     tiers = sorted(set(tiers))
     if not tiers or tiers[0] < 1 or step_tokens < tiers[-1] or devices < 1:

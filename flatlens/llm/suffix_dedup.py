@@ -60,7 +60,8 @@ def remove_repeats(
 
     A null text is empty. Rows with equal ids never cut each other, and repeats within a text stay.
     A null id counts as the largest. Every row has one result row, so an empty table has none. A
-    task's memory is bounded by the block size and the longest text.
+    task holds a block with its longest text, or a sorter's share and, of each window that many
+    blocks have, one copy per block.
     """
     if width < 1:
         raise ValueError("A window has at least one byte")

@@ -74,7 +74,8 @@ def filter_urls(
     Per row: the id, the columns of ``match_rules`` and those two. A null URL is scored as an empty
     one. Unless both verdicts have training URLs, the ratio is 0, the chance 0.5 and the default is
     to allow. Null ids are passed on, and repeated rows count as often as they come. Other columns
-    are ignored, and an empty table gives an empty result.
+    are ignored, and an empty table gives an empty result. A very long URL is scored whole by one
+    task, whose memory grows with its length.
     """
     urls = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"))
     ruled = match_rules(urls, rules).withColumn(

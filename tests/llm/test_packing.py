@@ -89,6 +89,59 @@ def test_only_the_last_sequence_of_a_plan_is_short(lengths):
     assert sorted(tokens) == [(chunk, at) for chunk, n in enumerate(lengths) for at in range(n)]
 
 
+def naive_plan(lengths: list[int], tiers: list[int]) -> list[tuple]:
+    """The packing rules with every choice made by looking through all candidates."""
+
+    def size(pieces: list[tuple]) -> int:
+        return sum(length for length, _, _ in pieces)
+
+    waiting, plan = [(length, chunk, 0) for chunk, length in enumerate(lengths)], []
+    while waiting:
+        homes = {piece: min(tier for tier in tiers if tier >= piece[0]) for piece in waiting}
+        tier, sequences = max(homes.values()), []
+        for piece in sorted((x for x in homes if homes[x] == tier), reverse=True):
+            waiting.remove(piece)
+            if roomy := [held for held in sequences if size(held) + piece[0] <= tier]:
+                min(roomy, key=lambda held: (-size(held), held)).append(piece)
+            else:
+                sequences.append([piece])
+        sequences.sort(key=lambda held: (-size(held), held))
+        while sequences:
+            held = sequences.pop(0)
+            while (gap := tier - size(held)) and (waiting or sequences):
+                waiting = waiting or sequences.pop()
+                piece = max((x for x in waiting if x[0] <= gap), default=min(waiting))
+                waiting.remove(piece)
+                held.append((min(piece[0], gap), *piece[1:]))
+                if piece[0] > gap:
+                    waiting.append((piece[0] - gap, piece[1], piece[2] + gap))
+            plan.append((tier, held))
+    return plan
+
+
+@settings(database=None, deadline=None)
+@given(st.lists(st.integers(1, 32), max_size=60))
+def test_plans_equal_those_of_a_naive_packer(lengths):
+    assert list(packing.plan_sequences(lengths, [8, 16, 32])) == naive_plan(lengths, [8, 16, 32])
+
+
+def test_a_very_long_text_is_packed_whole_and_devices_get_even_costs(spark, small):
+    long = prose(1, 500) * 900
+    docs = texts_table(spark, [(-1, long), *stored_texts(small)])
+    packed = packing.pack(docs, tokenizer_file(PACKING_TOKENIZER), 1, devices=4)
+    pieces = packed.collect()
+    own = [x for piece in grouped(pieces, "doc_id", "start")[-1] for x in numbers(piece.ids)]
+    assert [own] == library_ids(PACKING_TOKENIZER, [long])
+    for step in grouped(pieces, "step_id", "offset").values():
+        by_device, by_sequence = Counter(dict.fromkeys(range(4), 0)), Counter()
+        for piece in step:
+            by_device[piece.device] += piece.length**2
+            by_sequence[piece.sequence_id] += piece.length**2
+        cheapest = min(by_sequence.values()) if len(by_sequence) % 4 == 0 else 0
+        spread = max(by_device.values()) - min(by_device.values())
+        assert spread <= max(by_sequence.values()) - cheapest
+
+
 def test_a_long_gap_takes_a_whole_short_document_before_it_cuts_one():
     assert list(packing.plan_sequences([25, 6, 8, 3], [8, 32])) == [
         (32, [(25, 0, 0), (6, 1, 0), (1, 3, 0)]),

@@ -1,10 +1,11 @@
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from flatlens.llm.queries import TABLES
 from flatlens.sources.output import Output
 from tests.comparing import tuples
-from tests.llm.samples import prose
+from tests.llm.samples import FOREIGN_TEXTS, prose
 
 
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, out):
@@ -43,3 +44,51 @@ def test_an_empty_table_passes_all_stages(spark, tmp_path, out):
     nothing = spark.createDataFrame([], TABLES["documents"])
     nothing.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path), out).collect() == []
+
+
+LONG = prose(5, 500) * 900
+ODD_ROWS = [
+    (1, None, "aa", "one", 0),
+    (2, "", "aa", "one", 0),
+    (3, LONG, "aa", "one", len(LONG)),
+    *[(4, prose(6, 80), "aa", "two.example", 1)] * 2,
+    (5, prose(7, 80), "aa", "b", 1),
+    (5, prose(7, 80), "aa", "a", 1),
+    (6, f"ab|{LONG[-200:]}", "aa", "one", 1),
+    (None, prose(8, 80), None, None, None),
+]
+CLASHING = ["case", "row", "kept", "key", "leads", "count", "tie", "removed", "lot", "ids", "start"]
+
+
+@pytest.fixture
+def odd_docs(spark):
+    docs = spark.createDataFrame(ODD_ROWS, TABLES["documents"]).coalesce(2)
+    return docs.withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
+
+
+def test_the_language_stage_on_odd_rows(spark, odd_docs):
+    foreign = spark.createDataFrame([(9, FOREIGN_TEXTS[0])], "doc_id long, text string")
+    docs = odd_docs.unionByName(foreign, allowMissingColumns=True)
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").collect() == ODD_ROWS[2:]
+
+
+def test_the_near_duplicate_stage_on_odd_rows(spark, odd_docs):
+    kept = corpus_pipeline.drop_near_duplicates(spark, odd_docs, "")
+    assert tuples(kept) == [ODD_ROWS[at] for at in (8, 0, 2, 3, 6, 7)]
+
+
+def test_the_passage_stage_on_odd_rows(spark, odd_docs):
+    left = [ODD_ROWS[at] for at in (8, 2, 3, 4, 6, 5)] + [(6, "ab|", "aa", "one", 1)]
+    cut = corpus_pipeline.cut_repeated_passages(spark, odd_docs, "")
+    assert tuples(cut) == [(*row[:4], len(row[1])) for row in left]
+
+
+def test_the_packing_stage_on_odd_rows(spark, odd_docs):
+    pieces = corpus_pipeline.pack_sequences(spark, odd_docs, "")
+    copies = pieces.groupBy("doc_id").agg(F.sum("length") / F.max("doc_tokens"))
+    assert dict(tuples(copies)) == {None: 1, 1: 1, 2: 1, 3: 1, 4: 2, 5: 2, 6: 1}
+
+
+@pytest.mark.parametrize(("name", "apply"), corpus_pipeline.STAGES)
+def test_each_stage_takes_an_empty_table(spark, odd_docs, name, apply):
+    assert apply(spark, odd_docs.limit(0), "").collect() == []
