@@ -1,8 +1,10 @@
 """Intermediate results that are computed once, survive lost executors and know their size."""
 
 import tempfile
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -30,6 +32,17 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path on shared storage. Whatever the block writes there is removed when it ends."""
+    folder = f"{shared_folder(spark)}/flatlens-scratch-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder while anything refers to them.
 

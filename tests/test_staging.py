@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatlens.operators import staging
+from flatlens.sources.versions import Folder
 
 
 def test_staging_measures_rows_while_writing_them(spark):
@@ -30,3 +31,10 @@ def test_a_failure_among_concurrent_actions_is_raised(spark):
     assert staging.concurrently(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
     with pytest.raises(ZeroDivisionError):
         staging.concurrently(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_a_scratch_folder_is_gone_after_its_block(spark):
+    with staging.scratch_folder(spark) as path:
+        Folder(spark, path).write_text("note", "")
+        assert Folder(spark, path).exists()
+    assert not Folder(spark, path).exists()
