@@ -22,6 +22,24 @@ def test_skewness_is_bias_corrected(spark, prices, skew):
     assert profiling.price_skewness(training_rows(spark, rows)).first().price_skew == skew
 
 
+def test_city_quartiles_interpolate_and_tied_medians_rank_by_name(spark):
+    thousands = {"Birch": [1, 2, 4, 10], "Aster": [3], "Cedar": [5, 9], "Dune": [0, 41]}
+    rows = [b.listing(x, city=c, price=50_000 * x) for c in thousands for x in thousands[c]]
+    found = market.city_quartiles(training_rows(spark, rows))
+    assert tuples(found, "rank", "city", "n", "q25", "median", "q75", "iqr") == [
+        (1, "Cedar", 2, 6000, 7000, 8000, 2000),
+        (2, "Aster", 1, 3000, 3000, 3000, 0),
+        (3, "Birch", 4, 1750, 3000, 5500, 3750),
+    ]
+
+
+def test_unit_prices_by_rooms_skip_unknown_rooms_and_halve_an_even_count(spark):
+    thousands = {None: [30, 31], 1: [7], 2: [1, 2, 5, 10], 6: [4, 4, 9]}
+    rows = [b.listing(x, rooms=n, price=50_000 * x) for n in thousands for x in thousands[n]]
+    found = market.unit_price_by_rooms(training_rows(spark, rows))
+    assert tuples(found, "rooms", "n", "median_ppm2") == [(1, 1, 7000), (2, 4, 3500), (6, 3, 4000)]
+
+
 def test_constant_and_absent_variables_have_no_correlation(spark):
     rows = [b.listing(n, area_m2=20.1 + n, rooms=n, floor=None, price=333_333) for n in range(30)]
     found = profiling.correlations(training_rows(spark, rows), reports.CORRELATED)
