@@ -49,6 +49,9 @@ def topup_from_pages(
 
     Without existing rows or without new ones, all output is left as it is.
     """
+    output = Output(spark, output_dir)
+    # The CSV listings may be this job's own export, left half replaced by an earlier run.
+    csv_files.complete_csvs(output)
     lines = parsed_csv_lines(spark, input_dir, csv_path)
     existing, new = csv_lines.accepted_lines(lines), topup_flats(spark, input_dir)
     merged = stage(
@@ -57,7 +60,6 @@ def topup_from_pages(
     listings = merged.rows.select(*RECORD_COLUMNS)
     if not (merged.metrics["existing"] and merged.metrics["new"]):
         return listings.where(F.lit(False))
-    output = Output(spark, output_dir)
     city_slugs = read_table(spark, input_dir, "city_slugs")
     # The export may replace the very files that hold the damaged lines.
     output.write("csv_rejects", csv_lines.rejected_lines(lines))

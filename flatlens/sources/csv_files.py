@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flatlens.functions.numbers import format_decimal, nan_to_null
-from flatlens.operators.joins import join_lookup
-from flatlens.operators.ranking import sorted_positions
+from flatlens.functions.once import fields_once
 from flatlens.operators.staging import concurrently
 from flatlens.schemas import RECORD, RECORD_COLUMNS
+from flatlens.sources.csv_splits import read_record_texts
 from flatlens.sources.exports import Export
 from flatlens.sources.output import Output
 from flatlens.sources.versions import Folder
@@ -22,12 +22,17 @@ DIALECT = {
 }
 TEXT_RECORD = ", ".join(f"{name} string" for name in RECORD_COLUMNS)
 
+FIELD = r'(?>"(?:[^"]+|"")*+"|(?!")[^,]*)'
+WHOLE_RECORD = rf"\A{FIELD}(?:,{FIELD}){{{len(RECORD_COLUMNS) - 1}}}\z"
+
 COMBINED_CSV, CITY_CSVS = "listings_csv", "listings_by_city"
 
-# Records may span lines, so a file cannot be split among readers and must stay moderate in size.
+# Records may span lines, so most readers cannot split a file, and it must stay moderate in size.
 RECORDS_PER_FILE = 1_000_000
 
-_ROWS_PER_TASK = 2**33
+# So many that a small city rarely shares one with a large city, whose pieces it would follow.
+# Spark merges the empty ones away.
+_CITY_PARTITIONS = 1024
 _HEADER = f"{','.join(RECORD_COLUMNS)}\n".encode()
 
 
@@ -35,22 +40,19 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     """Anyone's CSV files as text fields, which ``csv_lines.parse_records`` checks and types.
 
     A record may have line breaks inside quotes. One without exactly ten fields has its whole text
-    in ``damaged``. ``line_id`` follows the order of the file names, and of each file's records.
+    in ``damaged``. ``line_id`` counts all records from 0, headers included, in the order of the
+    file names. A large file is read by many tasks, and an export that is being replaced is refused.
     """
-    reader = spark.read.schema(f"{TEXT_RECORD}, _damaged string").options(**DIALECT)
-    source = Export(Folder(spark, path)).complete().path
-    files = reader.csv(source, header=True, multiLine=True, columnNameOfCorruptRecord="_damaged")
-    file_name = F.col("_metadata.file_path").alias("file_name")
-    names = spark.read.load(source, "binaryFile").select(F.lit(0).alias("all"), file_name)
-    numbered = sorted_positions(names, "all", "file_name", "n").drop("all")
-    # A file is read by one task, in order, and the low bits of this id count a task's rows.
-    position = F.monotonically_increasing_id() % _ROWS_PER_TASK
-    records = files.select("*", file_name, position.alias("position"))
-    return join_lookup(records, numbered, ["file_name"], "position", "left").select(
-        (F.col("n") * _ROWS_PER_TASK + F.col("position")).alias("line_id"),
-        "file_name",
-        *RECORD_COLUMNS,
-        F.rtrim("_damaged", F.lit("\r\n")).alias("damaged"),
+    text = F.col("text")
+    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({FIELD}),"))
+    found = F.when(~text.contains('"'), F.split(text, ",")).when(text.rlike(WHOLE_RECORD), quoted)
+    is_whole = F.size("fields").eqNullSafe(len(RECORD_COLUMNS))
+    fields = (F.when(is_whole, _unquoted(F.get("fields", at))) for at in range(len(RECORD_COLUMNS)))
+    return (
+        read_record_texts(spark, Export(Folder(spark, path)).finished().path)
+        .select("*", fields_once(F.struct(found.alias("fields"))))
+        .select("line_id", "file_name", *fields, F.when(~is_whole, text))
+        .toDF("line_id", "file_name", *RECORD_COLUMNS, "damaged")
     )
 
 
@@ -62,7 +64,7 @@ def write_combined_csv(listings: DataFrame, target: Export, tag: str | None = No
 
 def read_combined_csv(source: Export) -> DataFrame:
     """The listings of a combined CSV export. Empty fields come back as null."""
-    return _read_back(source, [source.complete()], TEXT_RECORD)
+    return _read_back(source, [source.finished()], TEXT_RECORD)
 
 
 def with_file_slug(listings: DataFrame, city_slugs: DataFrame) -> DataFrame:
@@ -80,16 +82,24 @@ def write_city_csvs(
 ) -> DataFrame:
     """Replace the exports of the cities in ``listings``, and return just those as read back.
 
-    Other cities' exports are emptied, unless ``keep_others``. Every task writes its own files for
-    each city, so nothing is shuffled and a large city is written by many tasks.
+    Other cities' exports are emptied, unless ``keep_others``. The rows are rebalanced by city into
+    tasks of Spark's advisory partition size, so a small city gets one file, and a large one as many
+    tasks and files as its bytes call for.
     """
-    writer = _writer(with_file_slug(listings, city_slugs), "file_slug")
-    return read_city_csvs(target, target.replace(writer.csv, "csv", _HEADER, tag, keep_others))
+    by_city = with_file_slug(listings, city_slugs).hint("rebalance", _CITY_PARTITIONS, "file_slug")
+    cities = []
+
+    def write(path: str) -> None:
+        _writer(by_city, "file_slug").csv(path)
+        cities.extend(name for name in Folder(listings.sparkSession, path).names() if "=" in name)
+
+    target.replace(write, "csv", _HEADER, tag, keep_others)
+    return read_city_csvs(target, [target.folder / name for name in cities])
 
 
 def read_city_csvs(source: Export, cities: list[Folder] | None = None) -> DataFrame:
     """The listings in the given city folders, by default in all, with their ``file_slug``."""
-    folders = [source.complete()] if cities is None else cities
+    folders = [source.finished()] if cities is None else cities
     return _read_back(source, folders, f"{TEXT_RECORD}, file_slug string")
 
 
@@ -102,6 +112,17 @@ def export_csvs(listings: DataFrame, city_slugs: DataFrame, output: Output) -> l
     )
 
 
+def complete_csvs(output: Output) -> None:
+    """Finish the publications of ``export_csvs`` that a stop has interrupted."""
+    for name in (COMBINED_CSV, CITY_CSVS):
+        output.export(name).complete()
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
+
+
 def _read_back(source: Export, folders: list[Folder], schema: str) -> DataFrame:
     reader = source.folder.spark.read.schema(schema).options(**DIALECT)
     if paths := [folder.path for folder in folders]:

@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from flatlens.functions.numbers import parse_decimal, parse_whole
 from flatlens.functions.once import fields_once
 from flatlens.schemas import RECORD, RECORD_COLUMNS
-from flatlens.sources.csv_files import DIALECT, TEXT_RECORD
+from flatlens.sources.csv_files import DIALECT, TEXT_RECORD, WHOLE_RECORD
 
-_FIELD = r'(?>"(?:[^"]+|"")*+"|(?!")[^,]*)'
-_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(RECORD_COLUMNS) - 1}}}\z"
 _HEADER = r"\A\x{FEFF}?" + ",".join(f'(?:{name}|"{name}")' for name in RECORD_COLUMNS) + r"\z"
 # Nearly all lines look like this: no quotes, and numbers too short to overflow.
 _PLAINLY_SOUND = (
@@ -26,32 +24,37 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line_text")
     # A leading marker field keeps the parser from taking a city's start for a byte-order mark.
-    marked = F.when(line.rlike(_WHOLE_RECORD), F.concat(F.lit("whole,"), line))
+    marked = F.when(line.rlike(WHOLE_RECORD), F.concat(F.lit("whole,"), line))
     fields = F.from_csv(marked, f"_marker string, {TEXT_RECORD}", DIALECT)
     split = lines.where((line != "") & ~line.rlike(_HEADER)).select("*", fields_once(fields))
     checked = _checked(split, F.col("_marker").isNotNull())
     return checked.select(*lines.columns, "_record.*", "reason")
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame, any_double: bool = False) -> DataFrame:
     """``parse_lines`` for what ``csv_files.read_csv_records`` has already split into fields.
 
-    Only a rejected record gets a ``line_text``.
+    Only a rejected record gets a ``line_text``. With ``any_double``, the unit price and the area
+    may also be written like ``1e-05`` or ``inf``, as pandas does.
     """
     damaged, joined = F.col("damaged"), F.concat_ws(",", *RECORD_COLUMNS)
     is_header = F.col("price").eqNullSafe("price") & joined.rlike(_HEADER)
-    checked = _checked(records.where(F.coalesce(damaged != "", ~is_header)), damaged.isNull())
+    filled = records.where(F.coalesce(damaged != "", ~is_header))
+    checked = _checked(filled, damaged.isNull(), any_double)
     text = F.coalesce(damaged, F.to_csv(F.struct(*RECORD_COLUMNS), DIALECT))
     line_text = F.when(F.col("reason").isNotNull(), text).alias("line_text")
     return checked.select("line_id", "file_name", line_text, "_record.*", "reason")
 
 
-def _checked(split: DataFrame, is_whole: Column) -> DataFrame:
+def _checked(split: DataFrame, is_whole: Column, any_double: bool = False) -> DataFrame:
     """Add the typed ``_record`` and the ``reason`` to rows that have the ten fields as text."""
     flag = F.col("is_private_owner")
     numbers = {
         **{n: parse_whole(F.col(n), RECORD[n].dataType) for n in ("price", "rooms", "floor")},
-        **{n: parse_decimal(F.col(n)) for n in ("price_per_m2", "area_m2")},
+        **{
+            n: F.col(n).try_cast("double") if any_double else parse_decimal(F.col(n))
+            for n in ("price_per_m2", "area_m2")
+        },
     }
     typed = numbers | {"is_private_owner": F.when(flag.isin("True", "False"), flag == "True")}
 

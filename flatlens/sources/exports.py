@@ -1,19 +1,32 @@
 """Outputs at fixed paths, for readers that know nothing about versions.
 
-A release is first written in full beside the export. Its files then take the fixed names
-``part-00000``, ``part-00001`` and so on, each in one atomic step, in place of the earlier content.
+A release is first written in full beside the export. The first one is then renamed as a whole. A
+later one's files take the place of the earlier ``part-*`` files, side by side and each in one step.
 No path is ever removed and no file of another name is touched: a part that a smaller release does
-not need stays as a file without rows. A publication that stops midway is completed by whichever job
-next reads or writes the export.
+not need stays as a file without rows.
+
+While files are swapped, the export's ``_STATUS`` reads "unfinished". Readers refuse such an export
+and change nothing. After a stop, the next job that writes the export completes the swap.
 """
 
-import json
-import re
 from collections.abc import Callable
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flatlens.operators.ranking import ranked
+from flatlens.sources.file_moves import MOVE, move_files
 from flatlens.sources.versions import Folder, Versioned
 
-_MOVES, _PUBLISHED = "_MOVES", "_PUBLISHED"
+STATUS, UNFINISHED, FINISHED = "_STATUS", "unfinished\n", "finished\n"
+
+_FILES, _MOVES, _NO_ROWS, _PUBLISHED = "files", "moves", "no_rows", "_PUBLISHED"
+# Object stores rename a folder by copying file after file, and may stop halfway.
+_ATOMIC_RENAMES = ("file:", "hdfs:")
+
+
+class UnfinishedExport(RuntimeError):
+    """An export holds files of two releases."""
 
 
 class Export:
@@ -22,9 +35,20 @@ class Export:
     def __init__(self, folder: Folder):
         self.folder = Folder(folder.spark, folder.path.rstrip("/"))
         parent, slash, name = self.folder.path.rpartition("/")
+        self._parent = Folder(folder.spark, f"{parent}{slash}" or ".")
         self._releases = Versioned(Folder(folder.spark, f"{parent}{slash}_{name}_releases"))
 
+    def finished(self) -> Folder:
+        """The folder to read, which may also be one partition of an export or anyone's files."""
+        root = self._parent if "=" in self.folder.name else self.folder
+        if root.is_folder() and (root / STATUS).exists() and root.read_text(STATUS) != FINISHED:
+            raise UnfinishedExport(
+                f"{root.path} is being replaced. If the job that writes it stopped, run it again."
+            )
+        return self.folder
+
     def current_tag(self) -> str | None:
+        """For the job that writes the export: the tag of the release that is in place."""
         self.complete()
         return self._releases.current_tag()
 
@@ -35,42 +59,52 @@ class Export:
         no_rows: bytes,
         tag: str | None = None,
         keep_others: bool = False,
-    ) -> list[Folder]:
-        """Publish what ``write`` puts at a new path, and return the folders that got files.
+    ) -> None:
+        """Publish what ``write`` puts at a new path.
 
         ``no_rows`` is the content of a file without rows. With ``keep_others``, the subfolders that
         the release lacks stay as they are.
         """
         self.complete()
         with self._releases.publish(tag) as release:
-            write(release.path)
-            new = _files(release, rf"part-.*\.{suffix}")
-            old = _files(self.folder, rf"part-\d+\.{suffix}")
-            moves = {}
-            for place in new if keep_others else new | old:
-                names = [f"part-{n:05d}.{suffix}" for n in range(len(new.get(place, [])))]
-                moves |= {place + a: place + b for a, b in zip(new.get(place, []), names)}
-                for spare in set(old.get(place, [])) - set(names):
-                    release.write_bytes(place + spare, no_rows)
-                    moves[place + spare] = place + spare
-            release.write_text(_MOVES, json.dumps(moves))
+            write((release / _FILES).path)
+            if self.folder.exists() or not self.folder.qualified.startswith(_ATOMIC_RENAMES):
+                moves = _plan_moves(release / _FILES, self.folder, suffix, keep_others)
+                moves.write.parquet((release / _MOVES).path)
+                (release / _FILES).write_bytes(_NO_ROWS, no_rows)
         self.complete()
-        return [self.folder / place for place in new]
 
-    def complete(self) -> Folder:
-        """Move whatever is left of the last finished release into place."""
+    def complete(self) -> None:
+        """Move whatever is left of the last fully written release into place."""
         release = next((version.folder for version in self._releases.newest_first()), None)
-        if release and not (release / _PUBLISHED).exists():
-            for source, target in json.loads(release.read_text(_MOVES)).items():
-                if (release / source).exists():
-                    (release / source).move_to(self.folder / target)
-            release.write_text(_PUBLISHED, "")
-        return self.folder
+        if release is None or (release / _PUBLISHED).exists():
+            return
+        if (release / _MOVES).exists():
+            moves = self.folder.spark.read.schema(MOVE).parquet((release / _MOVES).path)
+            self.folder.write_bytes(STATUS, UNFINISHED.encode(), renew=True)
+            move_files(moves, release / _FILES, self.folder, _NO_ROWS)
+            self.folder.write_bytes(STATUS, FINISHED.encode(), renew=True)
+        elif (release / _FILES).exists():
+            (release / _FILES).move_to(self.folder)
+        release.write_text(_PUBLISHED, "")
+
+
+def _plan_moves(release: Folder, export: Folder, suffix: str, keep_others: bool) -> DataFrame:
+    """Pair the new and the old parts of each subfolder. A further new part keeps its own name."""
+    new = _parts(release, suffix, "source")
+    if not export.exists():
+        return new.select("source", F.col("source").alias("target"))
+    old = _parts(export, suffix, "target")
+    if keep_others:
+        old = old.join(new.where(F.col("rank") == 1), "place", "left_semi")
+    paired = new.join(old, ["place", "rank"], "full")
+    return paired.select("source", F.coalesce("target", "source").alias("target"))
 
 
-def _files(folder: Folder, pattern: str) -> dict[str, list[str]]:
-    """The matching file names by the prefix of their place: the folder or a partition in it."""
-    places = ["", *(f"{name}/" for name in folder.names() if "=" in name)]
-    matches = re.compile(pattern).fullmatch
-    found = {place: sorted(filter(matches, (folder / place).names())) for place in places}
-    return {place: names for place, names in found.items() if names}
+def _parts(folder: Folder, suffix: str, name: str) -> DataFrame:
+    """The relative path of each part, its ``place`` (a partition or none) and ``rank`` there."""
+    relative = F.substr("path", F.lit(len(folder.qualified) + 2))
+    pattern = rf"\A((?:[^/]*=[^/]*/)?)part-[^/]*\.{suffix}\z"
+    place = F.regexp_extract(relative, pattern, 1).alias("place")
+    parts = folder.files().where(relative.rlike(pattern)).select(place, relative.alias(name))
+    return ranked(parts, ["place"], [name])

@@ -73,7 +73,7 @@ class Output:
 
     def read(self, name: str) -> DataFrame:
         """The current version of a Parquet table."""
-        return self.spark.read.parquet(current_or_itself(self.export(name).complete()).path)
+        return self.spark.read.parquet(current_or_itself(self.export(name).finished()).path)
 
     def report(self, name: str, **figures: int) -> None:
         """Log a few figures and keep them as a one-line JSON table."""

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 COMPLETION_MARK = "_COMPLETE"
 
@@ -35,6 +35,12 @@ class Folder:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark's file listings show it."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
@@ -43,6 +49,9 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.getFileStatus(path).isFile()
 
+    def is_folder(self) -> bool:
+        return self.exists() and not self.is_file()
+
     def modified_at(self) -> int:
         file_system, path = self._resolve()
         return file_system.getFileStatus(path).getModificationTime()
@@ -52,28 +61,36 @@ class Folder:
         entries = file_system.listStatus(path) if file_system.exists(path) else []
         return [entry.getPath().getName() for entry in entries]
 
+    def files(self) -> DataFrame:
+        """The ``path``, ``length`` and ``modificationTime`` of all data files here and below."""
+        listed = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return listed.drop("content")
+
     def write_text(self, name: str, text: str) -> None:
         self.write_bytes(name, text.encode())
 
-    def write_bytes(self, name: str, content: bytes) -> None:
-        """Create a small file here. An existing file is an error, not overwritten."""
+    def write_bytes(self, name: str, content: bytes, renew: bool = False) -> None:
+        """Create a small file here. Unless its content is to ``renew``, it must not exist yet."""
         file_system, path = (self / name)._resolve()
-        stream = file_system.create(path, False)
+        stream = file_system.create(path, renew)
         try:
             stream.write(content)
         finally:
             stream.close()
 
     def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
+    def read_bytes(self, name: str) -> bytes:
         file_system, path = (self / name)._resolve()
         stream = file_system.open(path)
         try:
-            return stream.readAllBytes().decode()
+            return stream.readAllBytes()
         finally:
             stream.close()
 
     def move_to(self, target: "Folder") -> None:
-        """Give this file the path ``target``. A file there gets the new content in one step."""
+        """Give this file or folder the path ``target``. A file there gets the new content."""
         (file_system, source), (_, destination) = self._resolve(), target._resolve()
         if file_system.exists(destination):
             hadoop = self.spark._jvm.org.apache.hadoop.fs

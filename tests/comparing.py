@@ -1,11 +1,14 @@
 """Comparing Spark results with those of DuckDB, whatever the row order."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from flatlens.schemas import TABLES
 
@@ -50,3 +53,43 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """Run a query, and return the rows that each of its shuffles wrote, the last shuffle first."""
+    rows.collect()
+    nodes, counts = [rows._jdf.queryExecution().executedPlan()], []
+    for node in nodes:
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        else:
+            nodes.extend(node.children().apply(at) for at in range(node.children().size()))
+    return counts
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The physical plans of everything that is checkpointed or written inside the block."""
+    frame, plans = type(spark.range(0)), []
+
+    def recording(action):
+        def run(rows, *args):
+            plans.append(physical_plan(rows))
+            return action(rows, *args)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "checkpoint", recording(frame.checkpoint))
+        patch.setattr(frame, "write", property(recording(frame.write.fget)))
+        yield plans
+
+
+def files_below(folder: str | Path) -> dict[Path, int]:
+    """Every file with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

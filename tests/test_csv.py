@@ -6,13 +6,11 @@ from collections import Counter
 from pathlib import Path
 
 import pandas as pd
-import pytest
 
 from flatlens.plans import ingestion
 from flatlens.schemas import RECORD_COLUMNS
 from flatlens.sources import csv_files, csv_lines
 from flatlens.sources.output import Output
-from flatlens.sources.versions import Folder
 from tests import builders as b
 from tests.comparing import physical_plan, tuples
 
@@ -180,24 +178,6 @@ def test_a_smaller_release_leaves_one_copy_and_spares_other_files(spark, out):
     assert urls_in_files(out) == ["u3"] and notes.read_text() == "mine"
 
 
-def test_a_publication_that_stops_between_two_files_is_completed_by_the_next_reader(spark, out):
-    target = Output(spark, out).export("csv")
-    rows = b.table(spark, "listings", [b.listing(n) for n in range(9)])
-    csv_files.write_combined_csv(rows.where("ingest_seq < 7").repartition(4), target)
-    move, moved = Folder.move_to, []
-
-    def move_one(source: Folder, destination: Folder) -> None:
-        if moved:
-            raise InterruptedError
-        moved.append(move(source, destination))
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "move_to", move_one)
-        csv_files.write_combined_csv(rows.repartition(3), target)
-    assert csv_files.read_csv_records(spark, f"{target.folder.path}/").count() == 9
-    assert urls_in_files(out) == [f"u{n}" for n in range(9)]
-
-
 def test_rewriting_one_city_reports_only_it_and_loses_no_other(spark, tmp_path, out):
     rows = [b.listing(n, city=city) for n, city in enumerate(["Aster", "Aster", "Birch"])]
     ingestion.write_listings_by_city(spark, b.write_tables(tmp_path, listings=rows), out)
