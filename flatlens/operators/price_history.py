@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatlens.functions.utc import utc_hour, utc_month
+from flatlens.operators.as_of import as_of_join
 from flatlens.operators.cleaning import keep_clean
 from flatlens.operators.merging import dedup_by_url
+from flatlens.operators.staging import stage
 
 SIGHTING = ["url", "scraped_at", "ingest_seq", "city", "price"]
 
@@ -81,6 +83,32 @@ def price_periods(sightings: DataFrame) -> DataFrame:
     )
 
 
+def prices_on_dates(lookups: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each distinct lookup with its offer's period at the moment ``as_of``, and a ``status``.
+
+    That is ``missing_field``, ``unknown_offer``, ``not_yet_seen`` or ``found``. At the instant of a
+    change the new price holds, and the last price never ends. Few lookups first sift the history.
+    """
+    asked = stage(lookups.select("lookup_id", "url", "as_of").dropDuplicates(["lookup_id"]))
+    if asked.is_small:
+        periods = periods.join(asked.for_join, "url", "left_semi")
+    # An offer's first period also stands, without a moment, for all the time before it.
+    start = F.col("valid_from")
+    moments = F.when(F.col("period_no") == 1, F.array(F.lit(None), start)).otherwise(F.array(start))
+    period = F.when(F.col("as_of").isNotNull(), F.struct("period_no", "price", start, "valid_to"))
+    entries = periods.withColumn("as_of", F.explode(moments)).select(
+        "url", "as_of", period.alias("period"), F.lit(True).alias("is_known")
+    )
+    status = (
+        F.when(F.col("url").isNull() | F.col("as_of").isNull(), "missing_field")
+        .when(F.col("is_known").isNull(), "unknown_offer")
+        .when(F.col("period").isNull(), "not_yet_seen")
+        .otherwise("found")
+    )
+    found = as_of_join(asked.rows, entries, "url", "as_of", "lookup_id")
+    return found.select(*asked.rows.columns, status.alias("status"), "period.*")
+
+
 def repeat_offer_index(scraped: DataFrame) -> DataFrame:
     """Per city and month, the price level of the offers also seen there the month before.
 

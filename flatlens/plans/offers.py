@@ -1,12 +1,20 @@
 """Jobs that keep one row per offer as new crawls come in, and queries about what that hides."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flatlens.operators import market, merging, price_history, profiling
+from flatlens.operators.staging import concurrently, stage
+from flatlens.schemas import MERGED_LISTING
 from flatlens.sources.monthly import MonthlyTable
+from flatlens.sources.offer_table import OfferTable
 from flatlens.sources.output import Output
-from flatlens.sources.tables import read_table
+from flatlens.sources.tables import TableState, read_table, table_path, table_state
+from flatlens.sources.versions import Folder, current_or_itself
+
+MERGED, HISTORY, SIGHTINGS = "merged_listings", "price_history", "price_sightings"
 
 
 def dedup_by_url(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -19,28 +27,53 @@ def dedup_by_url(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
 
 def topup_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add the unknown offers of later crawls to the listings. If either is empty, do nothing."""
+    """Add the unknown offers of later crawls to the listings. If either is empty, do nothing.
+
+    The first run stores the merged table, bucketed by URL. As long as the listings stay the same,
+    later runs only append what their top-up adds to it. Other listings start a new table.
+    """
     existing, scraped = _existing_and_scraped(spark, input_dir)
-    merged = merging.topup_merge(existing, scraped.select(existing.columns))
-    merged = merged.select("origin", *existing.columns, *merging.MERGE_COUNTERS)
-    if existing.isEmpty() or scraped.isEmpty():
-        return merged.drop(*merging.MERGE_COUNTERS).where(F.lit(False))
-    return Output(spark, output_dir).write_counted(
-        "merged_listings", merged, merging.merge_totals(), merging.MERGE_COUNTERS
+    scraped = scraped.select(existing.columns)
+    merged = merging.topup_merge(existing, scraped)
+    listed, delivered, is_empty = concurrently(
+        spark,
+        lambda: _state(spark, input_dir, "listings"),
+        lambda: _state(spark, input_dir, "topup_listings"),
+        lambda: existing.isEmpty() or scraped.isEmpty(),
     )
+    if is_empty:
+        return merged.select(MERGED_LISTING.names).where(F.lit(False))
+    output = Output(spark, output_dir)
+    table = OfferTable(output[MERGED], MERGED_LISTING)
+    if output[MERGED].current_tag() == listed.tag:
+        before, new = table.read().count(), scraped.count()
+        table.add_unknown(merging.dedup_by_url(scraped).withColumn("origin", F.lit(merging.NEW)))
+        kept = table.read().count()
+        counts = {"existing": before, "new": new, "kept": kept, "removed": before + new - kept}
+    else:
+        observation = Observation()
+        totals = (total.alias(name) for name, total in merging.merge_totals().items())
+        size_bytes = listed.size_bytes + delivered.size_bytes
+        table.start(merged.observe(observation, *totals), size_bytes, listed.tag)
+        counts = observation.get
+    output.report(f"{MERGED}_counts", **counts)
+    return table.read()
 
 
 def upsert_latest_listings(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored offers up to their newest sightings. The first run stores the listings."""
+    """Bring the stored offers up to their newest sightings. The first run stores the listings.
+
+    The table is bucketed by URL, and only the offers that were sighted again are shuffled.
+    """
     existing, scraped = _existing_and_scraped(spark, input_dir)
-    output, table = Output(spark, output_dir), "latest_listings"
-    if output[table].has("start"):
-        stored = output.read(table)
-    else:
-        stored = output.write(table, merging.start_upserts(existing), tag="start")
-    return output.write(table, merging.upsert_latest(stored, scraped)).drop("last_seq")
+    versions, first = Output(spark, output_dir)["latest_listings"], merging.start_upserts(existing)
+    table = OfferTable(versions, first.schema)
+    if not versions.has("start"):
+        table.start(first, _state(spark, input_dir, "listings").size_bytes, "start")
+    table.revise(scraped, merging.upsert_latest)
+    return table.read().drop("last_seq")
 
 
 def resumable_monthly_topup(
@@ -84,14 +117,49 @@ def offer_price_history(
     """Keep every offer's asking prices with their periods of validity, to look up past prices.
 
     The sightings behind the history are stored too, so a later run need only bring new deliveries,
-    and a late one can split a stored period.
+    and a late one can split a stored period. If a delivery names few enough offers to broadcast
+    them, the others' sightings and periods are copied without a shuffle.
     """
-    output, log = Output(spark, output_dir), "price_sightings"
+    output, tag = Output(spark, output_dir), _state(spark, input_dir, "topup_listings").tag
     scraped = read_table(spark, input_dir, "topup_listings")
-    if output[log].has("stored"):
-        scraped = merging.union_batches(scraped, output.read(log))
-    sightings = output.write(log, price_history.price_sightings(scraped), tag="stored")
-    return output.write("price_history", price_history.price_periods(sightings))
+    logged = output[SIGHTINGS].current_tag()
+    # After a stop between the two tables, the history lags behind and is derived anew as a whole.
+    is_in_step = logged is not None and logged == output[HISTORY].current_tag()
+    urls = stage(scraped.select("url").distinct()) if is_in_step else None
+
+    def renew(name: str, source: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if urls is None or not urls.is_small:
+            return output.write(name, derive(source), tag)
+        touched = derive(source.join(urls.for_join, "url", "left_semi"))
+        others = output.read(name).join(urls.for_join, "url", "left_anti")
+        return output.write(name, touched.unionByName(others), tag)
+
+    if logged is not None:
+        scraped = merging.union_batches(scraped, output.read(SIGHTINGS))
+    sightings = renew(SIGHTINGS, scraped, price_history.price_sightings)
+    return renew(HISTORY, sightings, price_history.price_periods)
+
+
+def price_on_date(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    history_dir: str | None = None,
+) -> DataFrame:
+    """Look up what each offer cost at given past moments in the stored price history.
+
+    That is the table at ``history_dir``; the input then needs only the lookups. Otherwise it is the
+    output's own history, which first takes in the input's re-scrapes unless it has them already.
+    """
+    output = Output(spark, output_dir)
+    if history_dir:
+        periods = spark.read.parquet(current_or_itself(Folder(spark, history_dir)).path)
+    elif output[HISTORY].current_tag() == _state(spark, input_dir, "topup_listings").tag:
+        periods = output.read(HISTORY)
+    else:
+        periods = offer_price_history(spark, input_dir, output.folder.path)
+    lookups = read_table(spark, input_dir, "price_lookups")
+    return output.write("prices_on_dates", price_history.prices_on_dates(lookups, periods))
 
 
 def repeat_offer_price_index(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -109,5 +177,9 @@ def approx_distinct_offers(spark: SparkSession, input_dir: str) -> DataFrame:
     return profiling.approx_distinct_offers(read_table(spark, input_dir, "topup_listings"))
 
 
+def _state(spark: SparkSession, input_dir: str, name: str) -> TableState:
+    return table_state(spark, table_path(spark, input_dir, name))
+
+
 def _existing_and_scraped(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, input_dir, "listings"), read_table(spark, input_dir, "topup_listings")

@@ -133,6 +133,17 @@ SELECT url, period_no, arg_min(city, scraped_at) AS city, price, min(scraped_at)
 FROM numbered GROUP BY url, period_no, price
 """
 
+PRICE_ON_DATE = f"""
+WITH history AS MATERIALIZED ({OFFER_PRICE_HISTORY})
+SELECT lookup_id, l.url, as_of,
+    CASE WHEN l.url IS NULL OR as_of IS NULL THEN 'missing_field'
+         WHEN l.url NOT IN (SELECT url FROM history) THEN 'unknown_offer'
+         WHEN period_no IS NULL THEN 'not_yet_seen' ELSE 'found' END AS status,
+    period_no, price, valid_from, valid_to
+FROM (SELECT DISTINCT * FROM price_lookups) l LEFT JOIN history h
+    ON h.url = l.url AND valid_from <= as_of AND (valid_to IS NULL OR as_of < valid_to)
+"""
+
 REPEAT_OFFER_PRICE_INDEX = f"""
 WITH firsts AS (
     SELECT *, {MONTH} AS month_start FROM topup_listings WHERE url IS NOT NULL

@@ -25,6 +25,7 @@ _RECORD_TYPES = {
 }
 RECORD = _struct(**_RECORD_TYPES)
 RECORD_COLUMNS = tuple(_RECORD_TYPES)
+MERGED_LISTING = _struct(origin=STRING, ingest_seq=LONG, **_RECORD_TYPES)
 
 # The price model's inputs, in the order in which it takes them.
 FEATURES = ("area_m2", "rooms", "floor", "city_enc", "neighborhood_enc", "is_private_owner")
@@ -67,6 +68,7 @@ TABLES = {
         floor=INT,
     ),
     "budget_requests": _struct(request_id=LONG, requested_at=TIMESTAMP, budget=LONG, rooms=INT),
+    "price_lookups": _struct(lookup_id=LONG, url=STRING, as_of=TIMESTAMP),
     "crawl_targets": _struct(target_ord=LONG, slug=STRING, city=STRING, in_topup=BOOLEAN),
     "city_slugs": _struct(city=STRING, file_slug=STRING),
     "model_catalog": _struct(city=STRING, neighborhoods=T.ArrayType(STRING)),

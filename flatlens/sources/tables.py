@@ -1,11 +1,29 @@
 """The input tables: each a Parquet file or folder ``NAME.parquet``, or a job's output ``NAME``."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flatlens.schemas import TABLES, require_columns
 from flatlens.sources.versions import Folder, current_or_itself
 
 
+class TableState(NamedTuple):
+    """What a table's files look like. ``tag`` changes if one is added, removed or rewritten."""
+
+    tag: str
+    n_files: int
+    size_bytes: int
+
+
+def table_state(spark: SparkSession, path: str) -> TableState:
+    """The state of the table at ``path``, from its file listing alone."""
+    files = Folder(spark, path).files()
+    digest = F.hex(F.coalesce(F.bit_xor(F.xxhash64(*files.columns)), F.lit(0)))
+    return TableState(*files.agg(digest, F.count("*"), F.zeroifnull(F.sum("length"))).first())
+
+
 def table_path(spark: SparkSession, folder: str, name: str) -> str:
     """Where a table's files are. ``NAME.parquet`` goes before a job's output of that name."""
     plain, output = Folder(spark, folder) / f"{name}.parquet", Folder(spark, folder) / name

@@ -1,6 +1,7 @@
 """A complete set of input tables in which awkward rows are the rule. All of it is made up."""
 
 import random
+from datetime import timedelta
 
 from flatlens.schemas import RECORD_COLUMNS
 from tests import builders as b
@@ -78,9 +79,13 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         odd_lines = ["", header, "\N{BOM}" + header, "a,b", sound + ","]
         return draw.choice([sound] * 9 + [sound.replace(*edit) for edit in edits] + odd_lines)
 
+    def asked_at(request_id: int):
+        return [b.at(1), b.at(6, 30, 23, 59), b.at(7, 1, 0)][request_id % 3]
+
     def request(request_id: int) -> dict:
         return b.request(
             request_id,
+            requested_at=asked_at(request_id),
             city=draw.choice([*CITIES, "Vanished", None]),
             neighborhood=draw.choice(NEIGHBORHOODS),
             area_m2=draw.choice([None, NAN, 0.0, 200.1] + [15.0, 50.0, 71.3, 200.0] * 3),
@@ -90,7 +95,12 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
 
     def budget(request_id: int) -> dict:
         amount = draw.choice([None, 99_999, 100_000, 400_000, 500_000, 650_001, 3_000_000, 2**40])
-        return b.budget(request_id, amount, draw.choice([None, 0, 1, 2, 2, 5]))
+        asked = b.budget(request_id, amount, draw.choice([None, 0, 1, 2, 2, 5]))
+        return asked | {"requested_at": asked_at(request_id)}
+
+    def price_lookup(lookup_id: int) -> dict:
+        as_of = draw.choice([None, *(moment() + timedelta(microseconds=n) for n in (-1, 0, 0, 1))])
+        return {"lookup_id": lookup_id, "url": record()["url"], "as_of": as_of}
 
     def with_repeats(rows: list[dict]) -> list[dict]:
         rows = rows + draw.sample(rows, len(rows) // 5)
@@ -109,5 +119,6 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "budget_requests": with_repeats([budget(n) for n in range(60)]),
         "crawl_targets": b.TARGETS,
         "city_slugs": [{"city": "Aster", "file_slug": "007"}, {"city": "all", "file_slug": "007"}],
+        "price_lookups": with_repeats([price_lookup(n) for n in range(300)]),
         **b.model_tables(b.random_trees(seed), CATALOG),
     }
