@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flatlens.plans import (
     audits,
     experiments,
+    imports,
     ingestion,
     monitoring,
     offers,
@@ -19,6 +20,7 @@ from flatlens.plans import (
     refresh,
     reports,
     requests,
+    serving,
     training,
 )
 from flatlens.session import build_session
@@ -37,6 +39,7 @@ MODULES = (
     refresh,
     monitoring,
     requests,
+    serving,
     jobs,
 )
 
@@ -47,7 +50,17 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
 }
 
-JOB_OPTIONS = ("bundle_dir", "csv_path", "candidates")
+# These take a file where the others take a folder of tables.
+FILE_COMMANDS = {"import_combined_csv": imports.import_combined_csv}
+ALL_COMMANDS = FILE_COMMANDS | COMMANDS
+
+PATH_OPTIONS = {
+    "bundle_dir": ("--bundle", "bundle in place of the model tables"),
+    "csv_path": ("--csv", "CSV files in place of the table of lines"),
+    "prepared_dir": ("--prepared", "output folder of prepare_listings, to search in"),
+    "history_dir": ("--history", "stored price history in place of the re-scrapes"),
+}
+JOB_OPTIONS = (*PATH_OPTIONS, "candidates")
 TRAINING_OPTIONS = {
     "trees": (int, "number of trees to train"),
     "learning_rate": (float, "share of each tree that is added to the model"),
@@ -61,7 +74,7 @@ TRAINING_OPTIONS = {
 
 def run(spark: SparkSession, name: str, input_dir: str, output_dir: str, **options) -> DataFrame:
     """Run a query or job. Its result becomes the table ``name`` unless it stores that itself."""
-    command = COMMANDS[name]
+    command = ALL_COMMANDS[name]
     if "output_dir" in inspect.signature(command).parameters:
         return command(spark, input_dir, output_dir, **options)
     return Output(spark, output_dir).write(name, command(spark, input_dir, **options))
@@ -74,7 +87,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     given = {name: value for name, value in vars(arguments).items() if value is not None}
     options = {name: given[name] for name in JOB_OPTIONS if name in given}
     tuned = {name: given[name] for name in TRAINING_OPTIONS if name in given}
-    accepted = inspect.signature(COMMANDS[arguments.name]).parameters
+    accepted = inspect.signature(ALL_COMMANDS[arguments.name]).parameters
     if not options.keys() <= accepted.keys() or (tuned and "settings" not in accepted):
         parser.error(f"{arguments.name} does not take all of these options")
     if tuned:
@@ -88,17 +101,17 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    purposes = (f"  {name:32}{job.__doc__.splitlines()[0]}" for name, job in COMMANDS.items())
+    purposes = (f"  {name:32}{job.__doc__.splitlines()[0]}" for name, job in ALL_COMMANDS.items())
     parser = argparse.ArgumentParser(
         prog="flatlens",
         epilog="queries and jobs:\n" + "\n".join(purposes),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("name", choices=COMMANDS, metavar="NAME", help="the query or job to run")
-    parser.add_argument("--input", required=True, help="folder of the input tables")
+    parser.add_argument("name", choices=ALL_COMMANDS, metavar="NAME", help="query or job to run")
+    parser.add_argument("--input", required=True, help="folder of the input tables, or CSV file")
     parser.add_argument("--output", required=True, help="folder for results, reports and state")
-    parser.add_argument("--bundle", dest="bundle_dir", help="bundle in place of the model tables")
-    parser.add_argument("--csv", dest="csv_path", help="CSV files in place of the table of lines")
+    for name, (flag, purpose) in PATH_OPTIONS.items():
+        parser.add_argument(flag, dest=name, help=purpose)
     for name, (kind, purpose) in TRAINING_OPTIONS.items():
         parser.add_argument(f"--{name.replace('_', '-')}", type=kind, help=purpose)
     parser.add_argument(

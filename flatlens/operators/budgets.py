@@ -4,6 +4,8 @@ An answer depends only on the budget and the room count, and most users ask the
 everything here works on distinct questions, and ``answer_requests`` hands the answers out.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,10 +14,10 @@ from pyspark.sql import functions as F
 from flatlens.functions.once import fields_once
 from flatlens.operators.joins import join_lookup
 from flatlens.operators.leaf_index import LeafIndex
-from flatlens.operators.nearest import nearest_listings
+from flatlens.operators.nearest import TileIndex, nearest_listings
 from flatlens.operators.ranking import first_row, ranked
 from flatlens.operators.scoring import Forest, PriceModel, feature_columns
-from flatlens.operators.staging import spread, stage
+from flatlens.operators.staging import Staged, spread, stage
 from flatlens.operators.tiles import Search
 from flatlens.operators.valuation import FORM_LIMITS, SELLER, distinct_requests
 
@@ -88,19 +90,24 @@ def top_affordable_cities(best_fits: DataFrame, k: int = 8) -> DataFrame:
     return best_fits.where(F.col("rank") <= k)
 
 
-def closest_affordable_listing(fits: DataFrame, clean: DataFrame) -> DataFrame:
+def picks(valid: DataFrame, model: PriceModel, k: int = 8) -> DataFrame:
+    """For each question of the valid requests, its best fits in the ``k`` roomiest cities."""
+    fits = max_affordable_area(distinct_questions(valid), model)
+    return top_affordable_cities(best_fit_per_city(fits), k)
+
+
+def closest_affordable_listing(
+    fits: DataFrame | Staged,
+    clean: DataFrame | TileIndex,
+    shown: Sequence[str] = ("ingest_seq", "url", "area_m2", "rooms", "price"),
+) -> DataFrame:
     """Add ``listing``: the city's linked listing nearest in area to the fit, or null.
 
     Only listings within the budget and with at least the wanted rooms qualify.
     """
-    fits = stage(fits).rows
-    fit = [*QUESTION, "city", "fit_area"]
-    shown = ["ingest_seq", "url", "area_m2", "rooms", "price"]
-    pairs = nearest_listings(
-        fits.withColumnRenamed("area_m2", "fit_area").select(fit).distinct(),
-        clean.where(F.col("url").isNotNull() & F.col("rooms").isNotNull()).select("city", *shown),
-        affordable_flats(),
-    )
+    fits = (fits if isinstance(fits, Staged) else stage(fits)).rows
+    probes = fits.select(*QUESTION, "city", F.col("area_m2").alias("fit_area")).distinct()
+    pairs = nearest_listings(probes, clean, affordable_flats(), shown)
     closest = pairs.select(
         *QUESTION, "city", F.col("fit_area").alias("area_m2"), F.struct(*shown).alias("listing")
     )
@@ -116,13 +123,15 @@ def affordable_flats() -> Search:
         gap = np.maximum(smallest - area, area - largest).clip(0)
         return np.where((most_rooms >= rooms) & (cheapest <= budget), gap, np.inf)
 
-    return Search(1, ("wanted_rooms", "fit_area", "budget"), area_gap, weighs_price=False)
+    wanted = ("wanted_rooms", "fit_area", "budget")
+    return Search(1, wanted, area_gap, weighs_price=False, linked_only=True)
 
 
-def budget_search(valid: DataFrame, model: PriceModel, clean: DataFrame, k: int = 8) -> DataFrame:
-    """Per request, the ``k`` cities where it buys the most space, each with a listing's URL."""
-    best = best_fit_per_city(max_affordable_area(distinct_questions(valid), model))
-    linked = closest_affordable_listing(top_affordable_cities(best, k), clean)
+def budget_search(
+    valid: DataFrame, picked: DataFrame | Staged, clean: DataFrame | TileIndex
+) -> DataFrame:
+    """Give each request the ``picks`` for its question, each with the URL of a listing like it."""
+    linked = closest_affordable_listing(picked, clean, ["url"])
     answers = linked.select(*QUESTION, "rank", "city", *FIT_COLUMNS, "listing.url")
     return answer_requests(valid, answers)
 

@@ -1,14 +1,16 @@
 """The real listings that most resemble a requested flat."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.operators.cleaning import RULES
 from flatlens.operators.joins import join_lookup
-from flatlens.operators.nearest import nearest_listings
+from flatlens.operators.nearest import TileIndex, nearest_listings
 from flatlens.operators.ranking import first_rows
-from flatlens.operators.staging import checkpointed, stage
+from flatlens.operators.staging import Staged, checkpointed, stage
 from flatlens.operators.tiles import EXTENTS, Search
 
 # How much a relative difference in each column adds to the distance.
@@ -16,23 +18,56 @@ WEIGHTS = {"area_m2": 0.5, "rooms": 0.3, "price": 0.2}
 
 _PICK = ["request_id", "rank", "ingest_seq", "distance"]
 _SHOWN = ["neighborhood", "area_m2", "rooms", "floor", "price", "price_per_m2", "url"]
+_FLAT = ["city", "wanted_area_m2", "wanted_rooms", "wanted_price"]
+
+# Priced requests and clean listings. Either may have been staged or indexed ahead.
+Estimates, Listings = DataFrame | Staged, DataFrame | TileIndex
 
 
-def comparable_listings(estimates: DataFrame, serving: DataFrame, k: int = 6) -> DataFrame:
+def comparable_listings(estimates: Estimates, serving: Listings, k: int = 6) -> DataFrame:
     """For each priced request, the ``k`` listings of its city nearest in area, rooms and price.
 
     Differences are relative to the request and its estimate, whatever that estimate's sign. A
     listing without a room count has a null distance and comes last; with an estimate of 0, all do.
     """
-    listings = serving.select("city", "ingest_seq", *_SHOWN)
     return (
-        _answer(checkpointed(_flats(estimates)), listings, k)
+        nearest_flats(estimates, serving, _SHOWN, k)
         .fillna({"rooms": 0, "floor": 0})
         .withColumn("price_per_m2", F.rint("price_per_m2").cast("long"))
         .select(*_PICK, *_SHOWN)
     )
 
 
+def nearest_flats(
+    estimates: Estimates, serving: Listings, shown: Sequence[str], k: int = 6
+) -> DataFrame:
+    """The picks of ``comparable_listings`` with their city and their ``shown`` columns as is."""
+    return _answer(_stored_flats(estimates), serving, k, shown)
+
+
+def comparable_based_estimates(estimates: Estimates, serving: Listings, k: int = 6) -> DataFrame:
+    """Price each request at the median unit price of its comparables, beside the model's price.
+
+    ``gap_pct`` is positive where the model is dearer. Without comparables, the figures are null.
+    """
+    flats = _stored_flats(estimates)
+    found = nearest_listings(
+        flats.select(_FLAT).distinct(), serving, similar_flats(k), ["price_per_m2"]
+    )
+    medians = found.groupBy(_FLAT).agg(
+        F.count("*").cast("int").alias("n"), F.median("price_per_m2").alias("median_ppm2")
+    )
+    by_comparables, by_model = F.col("median_ppm2") * F.col("wanted_area_m2"), F.col("wanted_price")
+    return join_lookup(flats, medians, _FLAT, "request_id", "left").select(
+        "request_id",
+        F.zeroifnull("n").alias("n_comparables"),
+        "median_ppm2",
+        by_comparables.alias("comparable_estimate"),
+        by_model.alias("model_estimate"),
+        (100 * (by_model - by_comparables) / by_comparables).alias("gap_pct"),
+    )
+
+
 def approx_comparable_listings(
     estimates: DataFrame, serving: DataFrame, tolerance: float, k: int = 6
 ) -> DataFrame:
@@ -87,13 +122,19 @@ def _flats(estimates: DataFrame) -> DataFrame:
     )
 
 
-def _answer(flats: DataFrame, listings: DataFrame, k: int) -> DataFrame:
+def _stored_flats(estimates: Estimates) -> DataFrame:
+    if isinstance(estimates, Staged):
+        return _flats(estimates.rows)
+    return checkpointed(_flats(estimates))
+
+
+def _answer(flats: DataFrame, listings: Listings, k: int, shown: Sequence[str] = ()) -> DataFrame:
     """Search once per distinct flat, and hand the listings found to all who asked for it."""
-    flat = flats.columns[1:]
+    fetched = list(dict.fromkeys(["ingest_seq", *EXTENTS, *shown]))
     area, rooms, price = (
         F.try_divide(weight * F.abs(F.col(name) - F.col(f"wanted_{name}")), f"wanted_{name}")
         for name, weight in WEIGHTS.items()
     )
-    nearest = nearest_listings(flats.select(flat).distinct(), listings, similar_flats(k))
+    nearest = nearest_listings(flats.select(_FLAT).distinct(), listings, similar_flats(k), fetched)
     measured = nearest.withColumn("distance", area + rooms + price)
-    return join_lookup(flats, measured, flat, "request_id")
+    return join_lookup(flats, measured, _FLAT, "request_id")

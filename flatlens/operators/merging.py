@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flatlens.operators.joins import join_lookup, join_null_safe
 from flatlens.operators.ranking import Order
-from flatlens.operators.staging import Staged
+from flatlens.operators.staging import Staged, checkpointed
 from flatlens.schemas import RECORD_COLUMNS
 
 EXISTING, NEW = "existing", "new"
@@ -75,6 +75,24 @@ def with_origin(existing: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def with_arrival(merged: DataFrame) -> DataFrame:
+    """Add ``arrival``, one number that orders rows by ``origin`` and then by ``ingest_seq``.
+
+    The new rows' counter is shifted past the existing rows'. Only if the two together outgrow 64
+    bits are the rows sorted and numbered.
+    """
+    seq, is_new = F.col("ingest_seq"), F.col("origin") == NEW
+    ends = F.max(F.when(~is_new, seq)), F.min(F.when(is_new, seq)), F.max(F.when(is_new, seq))
+    last_existing, first_new, last_new = found = merged.agg(*ends).first()
+    if None in tuple(found):
+        return merged.withColumn("arrival", seq)
+    shift = max(last_existing + 1 - first_new, 0)
+    if max(last_new, 0) + shift < 2**63:
+        return merged.withColumn("arrival", seq + F.when(is_new, shift).otherwise(0))
+    in_order = merged.orderBy("origin", seq)
+    return checkpointed(in_order.withColumn("arrival", F.monotonically_increasing_id()))
+
+
 def topup_merge(existing: DataFrame, new: DataFrame, order: Order = ARRIVAL) -> DataFrame:
     """One row per URL of either table. An existing row wins, even over a newer price.
 

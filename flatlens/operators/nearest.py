@@ -1,16 +1,21 @@
 """An exact nearest-neighbour join that never compares every probe with every listing of its city.
 
-Five narrow columns of the listings are sorted once and cut into tiles of bounded size, so a large
+A few narrow columns of the listings are sorted once and cut into tiles of bounded size, so a large
 city or a crowd of equal flats simply fills more tiles. Each probe visits its likeliest tile, and
 what it finds there bounds the rest of its search. Most probes are settled by that; the others visit
 the few tiles whose bounding boxes could still do better. The steps are the same at every size.
+
+An index can be stored, with a folder per city and *shelf*: a range of the sorted listings. A search
+then sorts nothing. It reads the boxes of its cities, and tiles and listings only from the shelves
+that its probes visit.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,38 +32,95 @@ cloudpickle.register_pickle_by_value(tiles)
 
 # A city or tile with more probes than this is served by several tasks.
 PROBES_PER_TASK = 100_000
+# Cities are stored under a hash of their name, which any file system can spell.
+CITY_KEYS = 2**16
+
+_ORDER = ["city", *EXTENTS, "arrival"]
+_FOLDERS = ["city_key", "shelf"]
+
+
+@dataclass(frozen=True)
+class TileIndex:
+    """Tiles, one per row, and the listings that they name by ``arrival``."""
+
+    tiles: DataFrame
+    listings: DataFrame
+    is_stored: bool = False
+
+    def only(self, folder: str, numbers: Sequence[int]) -> "TileIndex":
+        """Leave the other folders of a stored index unread."""
+        if not self.is_stored:
+            return self
+        chosen = _is_among(folder, numbers)
+        return replace(self, tiles=self.tiles.where(chosen), listings=self.listings.where(chosen))
+
+
+def tile_index(listings: DataFrame) -> TileIndex:
+    """An index for one job, of listings whose ``ingest_seq`` is unique. Only narrow rows move."""
+    arrived = listings.withColumn("arrival", F.col("ingest_seq"))
+    narrow = _narrow(arrived.withColumn("shelf", F.lit(0)))
+    in_order = narrow.repartitionByRange(*_ORDER).sortWithinPartitions(_ORDER)
+    return TileIndex(checkpointed(in_order.mapInArrow(tiles.cut_tiles, tiles.TILE)), arrived)
+
+
+def in_cities_of(listings: DataFrame, requests: DataFrame) -> DataFrame:
+    """The listings whose city key some request has, since others need no place in its index."""
+    keys = requests.agg(F.collect_set(_city_key())).first()[0]
+    keyed = listings.withColumn("city_key", _city_key())
+    return keyed.where(_is_among("city_key", keys)).drop("city_key")
+
+
+def write_index(listings: DataFrame, path: str) -> None:
+    """Store an index of listings with a unique ``arrival``, the lower of which wins a tie."""
+    folders = {"city_key": _city_key(), "shelf": F.spark_partition_id()}
+    shelved = listings.repartitionByRange(*_ORDER).withColumns(folders)
+    in_order = shelved.sortWithinPartitions(*_FOLDERS, *_ORDER)
+    in_order.write.partitionBy(_FOLDERS).parquet(f"{path}/listings")
+    stored = listings.sparkSession.read.schema(shelved.schema).parquet(f"{path}/listings")
+    cut = _narrow(stored).mapInArrow(tiles.cut_tiles, tiles.TILE)
+    cut.withColumn("city_key", _city_key()).write.partitionBy(_FOLDERS).parquet(f"{path}/tiles")
+
+
+def read_index(spark: SparkSession, path: str, schema: StructType) -> TileIndex:
+    """The index that ``write_index`` stored, for listings with these columns and ``arrival``."""
+    listing = f"{schema.toDDL()}, arrival long, city_key int, shelf int"
+    return TileIndex(
+        spark.read.schema(f"{tiles.TILE}, city_key int").parquet(f"{path}/tiles"),
+        spark.read.schema(listing).parquet(f"{path}/listings"),
+        is_stored=True,
+    )
 
 
-def nearest_listings(probes: DataFrame, listings: DataFrame, search: Search) -> DataFrame:
+def nearest_listings(
+    probes: DataFrame, listings: DataFrame | TileIndex, search: Search, shown: Sequence[str]
+) -> DataFrame:
     """Each probe beside its ``search.k`` nearest listings of the same city, with their ``rank``.
 
-    Probes should be distinct, and must share no column but ``city`` with the listings, whose
-    ``ingest_seq`` is unique. The listings' other columns are fetched for the winners only.
+    Probes should be distinct. The listings' columns ``shown``, which probes must not have, are
+    fetched for the winners only.
     """
+    with_id = probes.withColumn("probe_id", F.monotonically_increasing_id())
     numbered, index = concurrently(
         probes.sparkSession,
-        lambda: stage(probes.withColumn("probe_id", F.monotonically_increasing_id())),
-        lambda: tile_index(listings),
+        lambda: stage(with_id, cities=F.collect_set(_city_key())),
+        lambda: listings if isinstance(listings, TileIndex) else tile_index(listings),
     )
+    index = index.only("city_key", numbered.metrics["cities"])
     found = candidates(numbered.rows, numbered.count, index, search)
-    best = first_rows(found, ["probe_id"], ["distance", "ingest_seq"], search.k).drop("distance")
-    winners = stage(best.join(numbered.for_join, "probe_id").drop("probe_id"))
+    best = first_rows(found, ["probe_id"], ["distance", "arrival"], search.k).drop("distance")
+    winners = stage(best.join(numbered.for_join, "probe_id"), shelves=F.collect_set("shelf"))
+    details = index.only("shelf", winners.metrics["shelves"]).listings.select("arrival", *shown)
     if winners.is_small:
-        return listings.drop("city").join(winners.for_join, "ingest_seq")
-    probe = F.struct(*search.wanted)
-    return salted_join(winners.rows, listings.drop("city"), ["ingest_seq"], probe)
-
+        joined = details.join(winners.for_join, "arrival")
+    else:
+        joined = salted_join(winners.rows, details, ["arrival"], "probe_id")
+    return joined.select(*probes.columns, "rank", *shown)
 
-def tile_index(listings: DataFrame) -> DataFrame:
-    """The listings' tiles, one per row."""
-    order = ["city", *EXTENTS, "ingest_seq"]
-    narrow = listings.where(F.col("city").isNotNull()).select(order)
-    in_order = narrow.repartitionByRange(*order).sortWithinPartitions(order)
-    return checkpointed(in_order.mapInArrow(tiles.cut_tiles, tiles.TILE))
 
-
-def candidates(probes: DataFrame, n_probes: int, index: DataFrame, search: Search) -> DataFrame:
+def candidates(probes: DataFrame, n_probes: int, index: TileIndex, search: Search) -> DataFrame:
     """A few listings per ``probe_id``, with their ``distance``, among which are its nearest."""
+    size = F.col("n_linked" if search.linked_only else "n")
+    boxes = index.tiles.where(size > 0).select("city", "shelf", "tile", size.alias("n"), "lo", "hi")
 
     def meet(rows: DataFrame, held: DataFrame, key: str, step: Callable, schema: str) -> DataFrame:
         sides = [side.toDF(*side.columns).withColumn(SALT, F.lit(0)) for side in (rows, held)]
@@ -75,11 +137,16 @@ def candidates(probes: DataFrame, n_probes: int, index: DataFrame, search: Searc
         return left.cogroup(right).applyInArrow(apply, schema)
 
     def visit(asking: DataFrame, route: Callable) -> DataFrame:
-        routed = meet(asking, index.drop("members"), "city", route, tiles.PROBE)
-        members = index.select("tile", "members")
+        routed, visited = meet(asking, boxes, "city", route, tiles.PROBE), index.tiles
+        if index.is_stored:
+            staged = stage(routed, shelves=F.collect_set("shelf"))
+            routed, visited = staged.rows, index.only("shelf", staged.metrics["shelves"]).tiles
+            if staged.is_small:
+                visited = visited.join(staged.for_join, "tile", "left_semi")
+        members = visited.select("tile", "members")
         return meet(routed, members, "tile", tiles.search_tile, tiles.ANSWERED_PROBE)
 
-    no_bound = F.struct(F.lit(float("inf")).alias("distance"), F.lit(-(2**63)).alias("ingest_seq"))
+    no_bound = F.struct(F.lit(float("inf")).alias("distance"), F.lit(-(2**63)).alias("arrival"))
 
     def bounded(rows: DataFrame, bound: Column) -> DataFrame:
         marked = rows.withColumn("bound", bound)
@@ -90,4 +157,19 @@ def candidates(probes: DataFrame, n_probes: int, index: DataFrame, search: Searc
     first = checkpointed(visit(bounded(fresh, no_bound), tiles.to_likeliest_tile))
     last_place = F.coalesce(F.get("found", search.k - 1), no_bound)
     rest = visit(bounded(first, last_place), tiles.to_remaining_tiles)
-    return first.union(rest).select("probe_id", F.inline("found"))
+    return first.union(rest).select("probe_id", "shelf", F.inline("found"))
+
+
+def _city_key() -> Column:
+    return F.pmod(F.hash("city"), F.lit(CITY_KEYS))
+
+
+def _is_among(column: str, numbers: Sequence[int]) -> Column:
+    """``isin`` as one text, which spares a long list a call into the JVM for each number."""
+    return F.expr(f"{column} IN ({', '.join(map(str, sorted(numbers)))})" if numbers else "false")
+
+
+def _narrow(listings: DataFrame) -> DataFrame:
+    linked = F.col("url").isNotNull() if "url" in listings.columns else F.lit(False)
+    placed = listings.where(F.col("city").isNotNull())
+    return placed.select(*_ORDER, "shelf", linked.alias("linked"))

@@ -1,12 +1,13 @@
 """What a task does for the nearest-listing join: cut tiles, route probes to them, search them.
 
 A tile is one row that holds neighbouring listings of one city and room count, and their bounding
-box. It is named by its earliest ``ingest_seq``. A probe row carries its ``wanted`` values, and the
-``distance`` and ``ingest_seq`` that a listing must beat.
+box. It is named by its earliest ``arrival``. A probe row carries its ``wanted`` values, and the
+``distance`` and ``arrival`` that a listing must beat.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,28 +17,34 @@ from flatlens.operators.block_search import Blocks, BoxDistance
 TILE_ROWS = 32_768
 
 EXTENTS = ("rooms", "area_m2", "price")
-TILE = "city string, tile long, n long, lo array<double>, hi array<double>, members binary"
+TILE = (
+    "city string, shelf int, tile long, n long, n_linked long,"
+    " lo array<double>, hi array<double>, members binary"
+)
 PROBE = (
-    "city string, probe_id long, wanted array<double>, distance double, ingest_seq long, tile long"
+    "city string, probe_id long, wanted array<double>, distance double, arrival long,"
+    " tile long, shelf int"
 )
-ANSWERED_PROBE = f"{PROBE}, found array<struct<distance: double, ingest_seq: long>>"
+ANSWERED_PROBE = f"{PROBE}, found array<struct<distance: double, arrival: long>>"
 
-_MEMBER = np.dtype([("ingest_seq", "<i8"), ("point", "<f8", len(EXTENTS))])
+_MEMBER = np.dtype([("arrival", "<i8"), ("point", "<f8", len(EXTENTS)), ("linked", "?")])
 
 
 @dataclass(frozen=True)
 class Search:
-    """What "nearest" means. Of equally near listings, the lower ``ingest_seq`` wins."""
+    """What "nearest" means. Of equally near listings, the lower ``arrival`` wins."""
 
     k: int
     # The probe's columns that the distance sets against a listing's rooms, area and price.
     wanted: tuple[str, str, str]
     distance: BoxDistance
     weighs_price: bool
+    # Whether listings without a URL are passed over.
+    linked_only: bool = False
 
 
 def cut_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut listings that are sorted by city and ``EXTENTS`` into tiles."""
+    """Cut listings that are sorted by city and ``EXTENTS``, shelf by shelf, into tiles."""
     held = []
     for batch in batches:
         held.append(batch)
@@ -52,29 +59,33 @@ def cut_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def to_likeliest_tile(search: Search, probes: pa.Table, boxes: pa.Table) -> pa.Table:
     """Send each probe to the nearest of its city's tiles that can fill all its places."""
     sizes = boxes["n"].to_numpy()
-    names, blocks = _box_blocks(search, boxes.filter(sizes >= min(search.k, sizes.max())))
+    boxes = boxes.filter(sizes >= min(search.k, sizes.max())).sort_by("tile")
+    names, blocks = _box_blocks(search, boxes)
     best = blocks.nearest(_columns(probes["wanted"]), _bounds(probes, names), 1)[:, 0]
     sent = np.flatnonzero(np.isfinite(best))
-    return _visits(probes, sent, names[best.imag[sent].astype(int)])
+    return _visits(probes, sent, boxes.take(best.imag[sent].astype(int)))
 
 
 def to_remaining_tiles(search: Search, probes: pa.Table, boxes: pa.Table) -> pa.Table:
     """Send each probe to all other tiles whose box leaves room for a better listing."""
+    boxes = boxes.sort_by("tile")
     names, blocks = _box_blocks(search, boxes)
     sent, box = blocks.within(_columns(probes["wanted"]), _bounds(probes, names))
     is_new = probes["tile"].to_numpy()[sent] != names[box]
-    return _visits(probes, sent[is_new], names[box[is_new]])
+    return _visits(probes, sent[is_new], boxes.select(["tile", "shelf"]).take(box[is_new]))
 
 
 def search_tile(search: Search, probes: pa.Table, tile: pa.Table) -> pa.Table:
     """Add ``found``: the tile's best listings that beat the probe's bound, best first."""
     members = np.frombuffer(tile["members"][0].as_py(), _MEMBER)
-    points, arrivals = members["point"].T, members["ingest_seq"]
+    if search.linked_only:
+        members = members[members["linked"]]
+    points, arrivals = members["point"].T, members["arrival"]
     bounds = _bounds(probes, arrivals)
     blocks = Blocks(points, points, search.distance, search.weighs_price)
     best = blocks.nearest(_columns(probes["wanted"]), bounds, search.k)
     beats = best < bounds[:, None]
-    fields = {"distance": best.real[beats], "ingest_seq": arrivals[best.imag[beats].astype(int)]}
+    fields = {"distance": best.real[beats], "arrival": arrivals[best.imag[beats].astype(int)]}
     offsets = np.append(0, beats.sum(axis=1).cumsum())
     found = pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
     return probes.append_column("found", found)
@@ -82,17 +93,21 @@ def search_tile(search: Search, probes: pa.Table, tile: pa.Table) -> pa.Table:
 
 def _tiles(rows: pa.Table) -> pa.RecordBatch:
     members = np.empty(len(rows), _MEMBER)
-    members["ingest_seq"] = rows["ingest_seq"].to_numpy()
+    members["arrival"], members["linked"] = rows["arrival"], rows["linked"]
     members["point"] = np.column_stack([rows[name].to_numpy() for name in EXTENTS])
-    numbered = rows.append_column("row", pa.array(np.arange(len(rows))))
-    tiles = []
-    for group in numbered.group_by(["city", "rooms"]).aggregate([("row", "min_max")]).to_pylist():
-        held = members[group["row_min_max"]["min"] : group["row_min_max"]["max"] + 1]
-        held = held[held["ingest_seq"].argsort()]
+    kinds = [
+        rows[name].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        for name in ("city", "rooms", "shelf")
+    ]
+    starts, tiles = np.flatnonzero(np.diff(kinds, prepend=-1).any(axis=0)), []
+    for start, stop in pairwise([*starts, len(rows)]):
+        held = members[start:stop][members["arrival"][start:stop].argsort()]
         box = {"lo": held["point"].min(axis=0).tolist(), "hi": held["point"].max(axis=0).tolist()}
-        name = {"city": group["city"], "tile": int(held["ingest_seq"][0]), "n": len(held)}
-        tiles.append(name | box | {"members": held.tobytes()})
-    return pa.RecordBatch.from_pylist(tiles)
+        sizes = {"n": len(held), "n_linked": int(held["linked"].sum())}
+        tiles.append({"tile": int(held["arrival"][0]), **sizes, **box, "members": held.tobytes()})
+    places = {name: rows[name].take(starts).combine_chunks() for name in ("city", "shelf")}
+    contents = pa.RecordBatch.from_pylist(tiles)
+    return pa.record_batch(places | dict(zip(contents.schema.names, contents.columns)))
 
 
 def _columns(triples: pa.ChunkedArray) -> np.ndarray:
@@ -100,16 +115,16 @@ def _columns(triples: pa.ChunkedArray) -> np.ndarray:
 
 
 def _box_blocks(search: Search, boxes: pa.Table) -> tuple[np.ndarray, Blocks]:
-    boxes = boxes.sort_by("tile")
     lo, hi = _columns(boxes["lo"]), _columns(boxes["hi"])
     return boxes["tile"].to_numpy(), Blocks(lo, hi, search.distance, by_price=False)
 
 
 def _bounds(probes: pa.Table, arrivals: np.ndarray) -> np.ndarray:
     """The probes' bounds as ranks among items that are numbered in the order of ``arrivals``."""
-    earlier = arrivals.searchsorted(probes["ingest_seq"].to_numpy())
+    earlier = arrivals.searchsorted(probes["arrival"].to_numpy())
     return probes["distance"].to_numpy() + 1j * earlier
 
 
-def _visits(probes: pa.Table, sent: np.ndarray, tiles: np.ndarray) -> pa.Table:
-    return probes.drop_columns("tile").take(sent).append_column("tile", pa.array(tiles))
+def _visits(probes: pa.Table, sent: np.ndarray, boxes: pa.Table) -> pa.Table:
+    visitors = probes.drop_columns("tile").take(sent)
+    return visitors.append_column("tile", boxes["tile"]).append_column("shelf", boxes["shelf"])

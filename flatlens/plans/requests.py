@@ -1,6 +1,8 @@
 """Answering tables of valuation and budget requests with the stored model.
 
-The stored model is the one among the input tables, or the bundle at ``bundle_dir``.
+The stored model is the one among the input tables, or the bundle at ``bundle_dir``. Queries that
+search for real listings index them for the occasion, or use those that ``prepare_listings`` stored
+in the output folder ``prepared_dir``. They refuse these if the listing table has changed since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +12,13 @@ from flatlens.functions.numbers import format_amount
 from flatlens.operators import budgets, comparables, evaluation, supply, valuation
 from flatlens.operators.joins import lookup
 from flatlens.operators.market import city_median_unit_price, coarse_unit_prices
-from flatlens.operators.staging import concurrently, stage
+from flatlens.operators.nearest import TileIndex, in_cities_of, tile_index
+from flatlens.operators.staging import Staged, checkpointed, concurrently, stage
 from flatlens.plans.preparation import clean_for_serving
 from flatlens.sources.bundle import read_model
 from flatlens.sources.output import Output
-from flatlens.sources.tables import read_table
+from flatlens.sources.prepared import PreparedListings
+from flatlens.sources.tables import read_table, table_path
 
 APPROXIMATE_DISTANCE_TOLERANCE = 0.01
 
@@ -31,6 +35,7 @@ def valuation_report(
     input_dir: str,
     output_dir: str | None = None,
     bundle_dir: str | None = None,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
     """Answer valuation requests in full, and return the estimates with their gap to the market.
 
@@ -40,10 +45,11 @@ def valuation_report(
     model = read_model(spark, input_dir, bundle_dir)
     serving = clean_for_serving(spark, input_dir)
     checked = _checked_requests(spark, input_dir, model.labels)
-    priced, (medians, coarse), _ = concurrently(
+    priced, (medians, coarse), index, _ = concurrently(
         spark,
         lambda: stage(valuation.estimate_price(checked, model.forest)).rows,
         lambda: _medians_and_buckets(serving),
+        lambda: _index_of_requested_cities(spark, input_dir, prepared_dir),
         lambda: model.places,
     )
     valid = valuation.only_valid(priced)
@@ -57,7 +63,7 @@ def valuation_report(
         invalid_requests=lambda: valuation.only_invalid(priced).select(checked.columns),
         cross_city_benchmark=lambda: valuation.cross_city_benchmark(valid, model),
         neighborhood_benchmark=lambda: valuation.neighborhood_benchmark(valid, model),
-        comparable_listings=lambda: comparables.comparable_listings(valid, serving),
+        comparable_listings=lambda: comparables.comparable_listings(valid, index),
         neighborhood_vs_city_histogram=lambda: valuation.neighborhood_vs_city_histogram(
             valid, serving, medians, coarse
         ),
@@ -71,6 +77,7 @@ def budget_search(
     input_dir: str,
     output_dir: str | None = None,
     bundle_dir: str | None = None,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
     """Find the eight cities where each budget buys the largest flat, each with a real listing.
 
@@ -78,16 +85,21 @@ def budget_search(
     """
     model = read_model(spark, input_dir, bundle_dir)
     requests = read_table(spark, input_dir, "budget_requests")
-    checked, *_ = concurrently(
-        spark,
-        lambda: stage(budgets.validate_budgets(requests)).rows,
-        lambda: model.forest,
-        lambda: model.places,
+
+    def check_and_pick() -> tuple[DataFrame, Staged]:
+        checked, *_ = concurrently(
+            spark,
+            lambda: checkpointed(budgets.validate_budgets(requests)),
+            lambda: model.forest,
+            lambda: model.places,
+        )
+        return checked, stage(budgets.picks(valuation.only_valid(checked), model))
+
+    (checked, picks), index = concurrently(
+        spark, check_and_pick, lambda: _index(spark, input_dir, prepared_dir)
     )
-    valid = valuation.only_valid(checked)
-    output = Output(spark, output_dir)
-    picks = budgets.budget_search(valid, model, clean_for_serving(spark, input_dir))
-    results = output.write("budget_search", picks)
+    valid, output = valuation.only_valid(checked), Output(spark, output_dir)
+    results = output.write("budget_search", budgets.budget_search(valid, picks, index))
     answered = results.where(F.col("rank") == 1)
     output.write_all(
         invalid_budget_requests=lambda: valuation.only_invalid(checked),
@@ -169,11 +181,25 @@ def price_sensitivity(
 
 
 def comparable_listings(
-    spark: SparkSession, input_dir: str, bundle_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    bundle_dir: str | None = None,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
     """Find the six listings in each request's city that are nearest in area, rooms and price."""
-    valid = valuation.only_valid(_estimates(spark, input_dir, bundle_dir))
-    return comparables.comparable_listings(valid, clean_for_serving(spark, input_dir))
+    valid, index = _estimates_and_index(spark, input_dir, bundle_dir, prepared_dir)
+    return comparables.comparable_listings(valid, index)
+
+
+def comparable_based_estimate(
+    spark: SparkSession,
+    input_dir: str,
+    bundle_dir: str | None = None,
+    prepared_dir: str | None = None,
+) -> DataFrame:
+    """Price each request from the unit prices of its comparables, as a check on the model."""
+    valid, index = _estimates_and_index(spark, input_dir, bundle_dir, prepared_dir)
+    return comparables.comparable_based_estimates(valid, index)
 
 
 def approx_comparable_listings(
@@ -212,12 +238,19 @@ def best_fit_per_city(
 
 
 def closest_affordable_listing(
-    spark: SparkSession, input_dir: str, bundle_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    bundle_dir: str | None = None,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
     """Match each budget's best fit per city with the affordable listing nearest in area."""
     valid, fits = _budgets_and_fits(spark, input_dir, bundle_dir)
-    best = budgets.best_fit_per_city(fits).select(*budgets.QUESTION, "city", "area_m2")
-    linked = budgets.closest_affordable_listing(best, clean_for_serving(spark, input_dir))
+    best, index = concurrently(
+        spark,
+        lambda: stage(budgets.best_fit_per_city(fits).select(*budgets.QUESTION, "city", "area_m2")),
+        lambda: _index(spark, input_dir, prepared_dir),
+    )
+    linked = budgets.closest_affordable_listing(best, index)
     return budgets.answer_requests(valid, linked).select(
         "request_id", "city", F.col("area_m2").alias("fit_area"), "listing.*"
     )
@@ -231,6 +264,32 @@ def affordable_supply(spark: SparkSession, input_dir: str) -> DataFrame:
     return budgets.answer_requests(valid, supply.affordable_supply(questions, clean))
 
 
+def _index(spark: SparkSession, input_dir: str, prepared_dir: str | None) -> TileIndex:
+    if prepared_dir:
+        prepared = PreparedListings(Output(spark, prepared_dir))
+        return prepared.load(table_path(spark, input_dir, "listings"))
+    return tile_index(clean_for_serving(spark, input_dir))
+
+
+def _index_of_requested_cities(
+    spark: SparkSession, input_dir: str, prepared_dir: str | None
+) -> TileIndex:
+    if prepared_dir:
+        return _index(spark, input_dir, prepared_dir)
+    cities = read_table(spark, input_dir, "valuation_requests").select("city")
+    return tile_index(in_cities_of(clean_for_serving(spark, input_dir), cities))
+
+
+def _estimates_and_index(
+    spark: SparkSession, input_dir: str, bundle_dir: str | None, prepared_dir: str | None
+) -> tuple[Staged, TileIndex]:
+    return concurrently(
+        spark,
+        lambda: stage(valuation.only_valid(_estimates(spark, input_dir, bundle_dir))),
+        lambda: _index_of_requested_cities(spark, input_dir, prepared_dir),
+    )
+
+
 def _medians_and_buckets(serving: DataFrame) -> tuple[DataFrame, DataFrame]:
     coarse = coarse_unit_prices(serving)
     return lookup(city_median_unit_price(serving, coarse)), coarse

@@ -97,12 +97,13 @@ FROM (
     FROM ({predicted(_SCENARIOS)}) GROUP BY ALL)
 """
 
+DISTANCE = """0.5 * abs(l.area_m2 - r.area_m2) / r.area_m2
+    + 0.3::DOUBLE * abs(l.rooms - r.rooms) / r.rooms
+    + 0.2 * abs(price - predicted) / predicted"""
+
 COMPARABLE_LISTINGS = f"""
 WITH clean AS ({CLEAN_FOR_SERVING}), nearest AS (
-    SELECT request_id, ingest_seq,
-        0.5 * abs(l.area_m2 - r.area_m2) / r.area_m2
-            + 0.3::DOUBLE * abs(l.rooms - r.rooms) / r.rooms
-            + 0.2 * abs(price - predicted) / predicted AS distance,
+    SELECT request_id, ingest_seq, {DISTANCE} AS distance,
         row_number() OVER (
             PARTITION BY request_id ORDER BY round(distance, 9) NULLS LAST, ingest_seq) AS place
     FROM ({predicted(VALID)}) r JOIN clean l USING (city)
@@ -113,6 +114,15 @@ SELECT request_id, place::INT AS rank, ingest_seq, distance, neighborhood, area_
 FROM nearest JOIN clean USING (ingest_seq)
 """
 
+COMPARABLE_BASED_ESTIMATE = f"""
+SELECT request_id, coalesce(n, 0)::INT AS n_comparables, median_ppm2,
+    median_ppm2 * area_m2 AS comparable_estimate, predicted AS model_estimate,
+    100 * (predicted - comparable_estimate) / comparable_estimate AS gap_pct
+FROM ({predicted(VALID)}) LEFT JOIN (
+    SELECT request_id, count(*) AS n, median(price / area_m2) AS median_ppm2
+    FROM ({COMPARABLE_LISTINGS}) GROUP BY request_id) USING (request_id)
+"""
+
 _PLACE_SERIES = f"""
 SELECT unnest([[city], [city, neighborhood]]) AS name, unnest([35, 20]) AS bins, price_per_m2 AS x
 FROM ({CLEAN_FOR_SERVING})
