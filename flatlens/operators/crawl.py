@@ -45,11 +45,31 @@ def accepted_page_prefix(fetches: DataFrame, max_pages: int = MAX_PAGES) -> Data
     return ranked(good, CRAWL, ["page"]).where(F.col("rank") == F.col("page")).drop("rank")
 
 
+def accepted_wide_pages(successful: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """``accepted_page_prefix`` in a single shuffle, for successful fetches that carry their items.
+
+    A crawl is aggregated into one slot per page. So a task ships at most one fetch of a page,
+    however often that was fetched or delivered.
+    """
+    fetch = F.struct(*successful.drop(*CRAWL).columns)
+    slots = (
+        F.min_by("fetch", F.when(F.col("page") == page, F.col("fetch_id")))
+        for page in range(1, max_pages + 1)
+    )
+    is_good = F.transform("pages", lambda page: F.coalesce(page["n_flats"] > 0, F.lit(False)))
+    n_accepted = F.array_position(F.array_append(is_good, False), False).cast("int") - 1
+    return (
+        successful.withColumn("fetch", fetch)
+        .groupBy(*CRAWL)
+        .agg(F.array(*slots).alias("pages"))
+        .select(*CRAWL, F.inline(F.slice("pages", 1, n_accepted)))
+    )
+
+
 def crawled_listings(pages: DataFrame, targets: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """The flats of all accepted pages, repeats included, with the columns of ``CRAWL_ORDER``."""
-    # The decoded items are wide, so they are shuffled once, for both rankings of a crawl's pages.
-    by_crawl = decode_target_pages(pages, targets, max_pages).repartition(*CRAWL)
-    return extract_listings(accepted_page_prefix(by_crawl, max_pages))
+    decoded = decode_target_pages(pages, targets, max_pages)
+    return extract_listings(accepted_wide_pages(decoded, max_pages))
 
 
 def crawl_stops(fetches: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
@@ -92,19 +112,24 @@ def district_gain(crawled: DataFrame) -> DataFrame:
     )
 
 
+def offers_by_target_set(crawled: DataFrame) -> DataFrame:
+    """Each sorted list of ``targets``, with the ``count`` of offers that exactly those show."""
+    return (
+        crawled.where(F.col("url").isNotNull())
+        .groupBy("url")
+        .agg(F.sort_array(F.collect_set("target_ord")).alias("targets"))
+        .groupBy("targets")
+        .count()
+    )
+
+
 def target_overlap(crawled: DataFrame, targets: DataFrame) -> DataFrame:
     """For each two targets that share offers, how many they share and how many each has.
 
     Offers are first counted by the set of targets that show them. Pairs are formed once per
     distinct set, not once per offer, and a set is never longer than the target list.
     """
-    target_sets = stage(
-        crawled.where(F.col("url").isNotNull())
-        .groupBy("url")
-        .agg(F.sort_array(F.collect_set("target_ord")).alias("targets"))
-        .groupBy("targets")
-        .count()
-    ).rows
+    target_sets = stage(offers_by_target_set(crawled)).rows
     members = target_sets.withColumn("a", F.explode("targets"))
     sizes = (
         members.groupBy(F.col("a").alias("target_ord"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatlens.operators import crawl, extraction
+from flatlens.operators import crawl, crawl_plan, extraction
 from flatlens.plans.inputs import read_pages
 from flatlens.schemas import RECORD_COLUMNS
 from flatlens.sources.tables import read_table
@@ -60,6 +60,13 @@ def target_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
     return crawl.target_overlap(crawled, targets)
 
 
+def plan_crawl_targets(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Order the targets by the new offers they bring per page, and show what coverage costs."""
+    targets = _targets(spark, input_dir)
+    crawled = crawl.crawled_listings(read_pages(spark, input_dir), targets)
+    return crawl_plan.plan_targets(crawled, targets)
+
+
 def _fetches(spark: SparkSession, input_dir: str) -> DataFrame:
     return extraction.extract_page_payload(read_pages(spark, input_dir))
 

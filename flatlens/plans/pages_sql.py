@@ -164,3 +164,28 @@ SELECT a.slug AS slug_a, b.slug AS slug_b, a.urls AS urls_a, b.urls AS urls_b,
 FROM offers a JOIN offers b ON a.url = b.url AND a.target_ord < b.target_ord
 GROUP BY a.slug, b.slug, a.urls, b.urls
 """
+
+PLAN_CRAWL_TARGETS = f"""
+WITH RECURSIVE shown AS MATERIALIZED (
+    SELECT target_ord, fetch_id, url FROM ({crawled_where("true")})),
+sizes AS MATERIALIZED (
+    SELECT target_ord, count(DISTINCT fetch_id) AS n_pages, count(DISTINCT url) AS n_offers
+    FROM crawl_targets LEFT JOIN shown USING (target_ord) GROUP BY target_ord),
+showings AS MATERIALIZED (
+    SELECT unnest(shown_by) AS target_ord, shown_by FROM (
+        SELECT list(DISTINCT target_ord) AS shown_by
+        FROM shown WHERE url IS NOT NULL GROUP BY url)),
+picks AS (
+    SELECT []::BIGINT[] AS picked, 0::BIGINT AS gain
+    UNION ALL
+    (SELECT list_append(picked, target_ord), count(*)
+     FROM picks, showings JOIN sizes USING (target_ord) WHERE NOT list_has_any(shown_by, picked)
+     GROUP BY picked, target_ord, n_pages
+     QUALIFY row_number() OVER (ORDER BY count(*) / n_pages DESC, target_ord) = 1))
+SELECT target_ord, slug, city, n_pages, n_offers, len(picked)::INT AS pick_no,
+    coalesce(gain, 0) AS new_offers,
+    if(gain > 0, sum(n_pages) OVER so_far, NULL)::BIGINT AS pages_so_far,
+    if(gain > 0, sum(gain) OVER so_far / sum(gain) OVER (), NULL) AS covered_share
+FROM crawl_targets JOIN sizes USING (target_ord) LEFT JOIN picks ON picked[-1] = target_ord
+WINDOW so_far AS (ORDER BY len(picked) NULLS LAST)
+"""

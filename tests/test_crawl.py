@@ -1,9 +1,13 @@
+import random
+from fractions import Fraction
+
 import pytest
 
-from flatlens.operators import crawl
+from flatlens.operators import crawl, crawl_plan, staging
 from flatlens.operators.extraction import extract_page_payload
+from flatlens.sources.tables import read_table
 from tests import builders as b
-from tests.comparing import tuples
+from tests.comparing import shuffled_rows, tuples
 
 FLATS, HOUSES, FAILED = [b.flat("a"), b.flat("b")], [b.flat("h", estate="HOUSE")], None
 
@@ -31,6 +35,55 @@ def test_a_crawl_is_accepted_up_to_its_first_bad_page(fetches):
     assert tuples(crawl.accepted_page_prefix(fetches), "slug", "page") == expected
 
 
+def test_wide_pages_are_accepted_by_the_same_rule(fetches):
+    columns = ["slug", "page", "fetch_id", "n_flats"]
+    wide = crawl.accepted_wide_pages(fetches.where("status <> 'failed'"))
+    assert tuples(wide, *columns) == tuples(crawl.accepted_page_prefix(fetches), *columns)
+
+
+def test_a_task_ships_one_copy_of_a_page_that_fills_a_third_of_the_rows(spark, tmp_path):
+    hot = [b.fetch(1000 + n % 7, 1, [b.flat(f"try{n % 7}")], batch_id=0) for n in range(60)]
+    others = [b.fetch(n, 1, FLATS, batch_id=n) for n in range(1, 121)]
+    folder = b.write_split_tables(tmp_path, 3, listing_pages=hot + others)
+    pages, targets = read_table(spark, folder, "listing_pages"), b.TARGETS
+    crawled = crawl.crawled_listings(pages, b.table(spark, "crawl_targets", targets))
+    assert shuffled_rows(crawled) == [120 + pages.rdd.getNumPartitions()]
+    assert tuples(crawled.where("batch_id = 0"), "fetch_id", "url") == [(1000, f"{b.URL}try0")]
+
+
+def planned(spark, shown: dict[int, list[list]]) -> list[tuple]:
+    """The plan for targets that show these URLs on each of their pages."""
+    rows = [(x, 1, page, url) for x in shown for page, urls in enumerate(shown[x]) for url in urls]
+    crawled = spark.createDataFrame(rows, "target_ord long, batch_id long, page int, url string")
+    targets = b.table(spark, "crawl_targets", [{"target_ord": x} for x in shown])
+    return tuples(crawl_plan.plan_targets(crawled, targets).drop("slug", "city"))
+
+
+def test_a_crawl_plan_takes_the_most_new_offers_per_page(spark):
+    shown = {1: ["ab", "cd"], 2: ["abe"], 3: ["eab"], 4: ["f"], 5: [[None]], 6: []}
+    assert planned(spark, shown) == [
+        (1, 2, 4, 2, 2, 3, 5 / 6),
+        (2, 1, 3, 1, 3, 1, 3 / 6),
+        (3, 1, 3, None, 0, None, None),
+        (4, 1, 1, 3, 1, 4, 1.0),
+        (5, 1, 0, None, 0, None, None),
+        (6, 0, 0, None, 0, None, None),
+    ]
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 2**20])
+def test_a_crawl_plan_equals_covering_offer_by_offer(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(staging, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    draw, urls = random.Random(3), list(map(str, range(40)))
+    shown = {x: [draw.sample(urls, 4) for _ in range(draw.randint(1, 4))] for x in range(12)}
+    left, expected = {x: set().union(*shown[x]) for x in shown}, []
+    while any(left.values()):
+        best = max(shown, key=lambda x: Fraction(len(left[x]), len(shown[x])))
+        expected.append((len(expected) + 1, len(left[best]), best))
+        left = {x: left[x] - left[best] for x in shown}
+    assert sorted((*row[3:5], row[0]) for row in planned(spark, shown) if row[3]) == expected
+
+
 def test_stop_reasons(fetches):
     columns = ["slug", "pages_accepted", "stop_reason", "pages_ignored", "flats"]
     expected = [(slug, *stop, 2 * stop[0]) for slug, (_, stop) in sorted(CRAWLS.items())]
