@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatlens.operators import market, profiling
+from flatlens.operators import market, profiling, regression
 from flatlens.operators.cleaning import clean_for_serving, clean_for_training
 from flatlens.operators.merging import union_batches
 from flatlens.operators.ranking import ordered_report
@@ -166,6 +166,11 @@ def floor_and_seller_premiums(spark: SparkSession, input_dir: str) -> DataFrame:
     return market.floor_and_seller_premiums(preparation.clean_for_serving(spark, input_dir))
 
 
+def hedonic_price_regression(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Estimate what area, rooms, floor and seller each add to the price, all else held equal."""
+    return regression.hedonic_regression(preparation.assemble_features(spark, input_dir))
+
+
 def monthly_price_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     """Follow each city's median unit price from one monthly re-scrape to the next."""
     return market.monthly_price_drift(read_table(spark, input_dir, "topup_listings"))

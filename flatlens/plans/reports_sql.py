@@ -5,6 +5,7 @@ from itertools import combinations
 from flatlens.plans.ingestion_sql import CSV_LISTINGS
 from flatlens.plans.offers_sql import MONTH
 from flatlens.plans.preparation_sql import (
+    ASSEMBLE_FEATURES,
     CLEAN_FOR_SERVING,
     CLEAN_FOR_TRAINING,
     IS_CLEAN,
@@ -179,3 +180,53 @@ FROM (VALUES
     ('top_neighborhoods', (SELECT count(*) FROM ({TOP_NEIGHBORHOODS})))
 ) reports(report, n_rows)
 """
+
+_TERMS = {
+    "log_area": "ln(area_m2)",
+    "rooms": "rooms",
+    "ground_floor": "floor = 0",
+    "top_floor": "floor >= 10",
+    "is_private_owner": "is_private_owner",
+}
+
+# Sweeping a term out of the sums of products leaves its slope in the target's column, 6, and the
+# negated inverse on the diagonal. A pivot that has all but vanished turns every cell null.
+_SWEEPS = ",".join(
+    f"""
+    swept_{k} AS MATERIALIZED (
+        SELECT a.i, a.j, a.original, CASE
+            WHEN p.v < 1e-11 * p.original THEN NULL
+            WHEN a.i = {k} AND a.j = {k} THEN -1 / p.v
+            WHEN {k} IN (a.i, a.j) THEN a.v / p.v
+            ELSE a.v - r.v * c.v / p.v END AS v
+        FROM swept_{k - 1} a, swept_{k - 1} p, swept_{k - 1} r, swept_{k - 1} c
+        WHERE p.i = {k} AND p.j = {k} AND r.i = a.i AND r.j = {k} AND c.i = {k} AND c.j = a.j)"""
+    for k in range(1, len(_TERMS) + 1)
+)
+
+HEDONIC_PRICE_REGRESSION = f"""
+WITH flats AS MATERIALIZED (
+    SELECT *, [city_enc, neighborhood_enc] AS place FROM ({ASSEMBLE_FEATURES})
+    WHERE rooms IS NOT NULL AND floor IS NOT NULL),
+centered AS MATERIALIZED (
+    SELECT ingest_seq, i, if(min(x) OVER there < max(x) OVER there, x - avg(x) OVER there, 0) AS x
+    FROM (SELECT ingest_seq, place, unnest(range(1, 7)) AS i,
+              unnest([{", ".join(f"({x})::DOUBLE" for x in _TERMS.values())}, log_price]) AS x
+          FROM flats)
+    WINDOW there AS (PARTITION BY place, i)),
+swept_0 AS MATERIALIZED (
+    SELECT a.i, b.i AS j, sum(a.x * b.x) AS original,
+        if(a.i = b.i AND a.i < 6 AND original = 0, 1, original) AS v
+    FROM centered a JOIN centered b USING (ingest_seq) GROUP BY a.i, b.i),
+{_SWEEPS},
+sizes AS (
+    SELECT count(*) AS n, count(DISTINCT place) AS n_locations,
+        (SELECT count(*) FROM swept_0 WHERE i = j AND i < 6 AND original > 0) AS n_fitted,
+        (SELECT if(v < 0, 0, v) FROM swept_5 WHERE i = 6 AND j = 6) AS unexplained
+    FROM flats)
+SELECT term, slope.v AS coefficient,
+    sqrt(-own.v * unexplained / nullif(n - n_locations - n_fitted, 0)) AS std_error, n, n_locations
+FROM (SELECT unnest({list(_TERMS)}) AS term, unnest(range(1, 6)) AS k) CROSS JOIN sizes
+LEFT JOIN swept_5 own ON own.i = k AND own.j = k AND own.original > 0
+LEFT JOIN swept_5 slope ON slope.i = own.i AND slope.j = 6
+"""
