@@ -12,11 +12,20 @@ windows. Sending every suffix to a sorter would move fifty times the corpus. Ins
 4. Sorters report the windows that lost to a smaller id, and the blocks cut them out.
 
 Hashes only choose where windows meet. Equality is always decided on the bytes.
+
+A block sends one parcel to each sorter. With very many blocks, those parcels would be mostly
+wrapping, and a passage in every block would swamp its sorter. The blocks then form districts. Each
+writes only to the relays of its own district, which reduce what they get as a block does, consult
+one sorter per district, and pass the answers back.
 """
 
+from collections.abc import Callable
+from math import isqrt
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from flatlens.llm.arrays import (
@@ -37,6 +46,8 @@ from flatlens.llm.suffix_sort import first_occurrences, signature_runs
 from flatlens.operators.staging import task_count
 
 BLOCK_BYTES = 4 * 2**20
+# Relays take over once a parcel would stand for less text than this.
+PARCEL_BYTES = 256
 WINDOWS_PER_LOAD = 64
 CROWDED_LOAD = 4096
 
@@ -60,8 +71,7 @@ def remove_repeats(
 
     A null text is empty. Rows with equal ids never cut each other, and repeats within a text stay.
     A null id counts as the largest. Every row has one result row, so an empty table has none. A
-    task holds a block with its longest text, or a sorter's share and, of each window that many
-    blocks have, one copy per block.
+    task holds about a block of text, and so its memory grows with the longest single text.
     """
     if width < 1:
         raise ValueError("A window has at least one byte")
@@ -72,41 +82,81 @@ def remove_repeats(
         F.struct(*(docs[f"`{name}`"] for name in others)).alias("others"),
     )
     drawn, needed = draw_lots(ranked, BLOCK_BYTES)
-    parts = max(needed, task_count(docs.sparkSession))
-    numbered = drawn.select(F.pmod("lot", F.lit(parts)).cast("int").alias("part"), *ranked.columns)
-
-    def blocks():
-        return by_number(numbered.toDF(*numbered.columns), "part")
-
-    def delivered(parcels: DataFrame):
-        return by_number(parcels, "part")
-
-    def schema(*fields: str) -> str:
-        return ", ".join(["part int", "sender int", *(f"{name} binary" for name in fields)])
-
-    result = numbered.select(
+    grid = _Grid.of(max(needed, task_count(docs.sparkSession)))
+    part = F.pmod("lot", F.lit(grid.districts * grid.seats)).cast("int").alias("part")
+    blocks = drawn.select(part, *ranked.columns)
+    routing = ["home"] if grid.districts > 1 else []
+
+    def consult(
+        parcels: DataFrame, answer: Callable, pass_on: Callable, pass_back: Callable, *fields: str
+    ) -> DataFrame:
+        """The sorters' answers to the blocks' parcels, by way of the relays if there are any."""
+        if not routing:
+            return _delivered(parcels).applyInArrow(answer, _schema(*fields))
+        reduced = _delivered(parcels).applyInArrow(pass_on, parcels.drop(*routing).schema)
+        answers = _delivered(reduced).applyInArrow(answer, _schema(*fields))
+        at_relays = _delivered(parcels).cogroup(_delivered(answers))
+        return at_relays.applyInArrow(pass_back, _schema(*fields))
+
+    announced = _delivered(blocks).applyInArrow(
+        lambda rows: _announce(_Block(rows, width), grid), _schema("key", "load", *routing)
+    )
+    verdicts = consult(
+        announced,
+        _tally,
+        lambda parcels: _Announcements(parcels).pass_on(grid),
+        lambda parcels, replies: _Announcements(parcels).pass_back(replies),
+        "kind",
+    )
+    runs = (_delivered(blocks).cogroup(_delivered(verdicts))).applyInArrow(
+        lambda rows, replies: _send_runs(_Block(rows, width), replies, grid),
+        _schema("start", "windows", "rank", "lane", *routing, "bytes"),
+    )
+    losers = consult(
+        runs,
+        lambda parcels: _Runs(parcels, width).losers(parcels[:0]),
+        lambda parcels: _Runs(parcels, width).pass_on(grid),
+        lambda parcels, replies: _Runs(parcels, width).losers(replies),
+        "start",
+        "windows",
+    )
+    result = blocks.select(
         "others",
         F.lit(None).cast("bigint").alias("n_bytes"),
         F.lit(None).cast("array<struct<start: bigint, length: bigint>>").alias("removed"),
         F.lit(None).cast("binary").alias("kept"),
     ).schema
-    announced = blocks().applyInArrow(
-        lambda rows: _announce(_Block(rows, width), parts), schema("key", "load")
-    )
-    verdicts = delivered(announced).applyInArrow(_tally, schema("kind"))
-    runs = (blocks().cogroup(delivered(verdicts))).applyInArrow(
-        lambda rows, replies: _send_runs(_Block(rows, width), replies, parts),
-        schema("start", "windows", "rank", "lane", "bytes"),
-    )
-    losers = delivered(runs).applyInArrow(
-        lambda parcels: _sort_runs(parcels, width), schema("start", "windows")
-    )
-    cut = (blocks().cogroup(delivered(losers))).applyInArrow(
+    cut = (_delivered(blocks).cogroup(_delivered(losers))).applyInArrow(
         lambda rows, replies: _cut(_Block(rows, width), replies, whole_characters), result
     )
     return cut.select("others.*", "n_bytes", "removed", "kept")
 
 
+class _Grid(NamedTuple):
+    """Blocks, relays and sorters are numbered district by district, and have a seat in theirs."""
+
+    districts: int
+    seats: int
+
+    @classmethod
+    def of(cls, blocks: int) -> "_Grid":
+        side = isqrt(blocks - 1) + 1
+        return cls(1, blocks) if blocks * PARCEL_BYTES <= BLOCK_BYTES else cls(side, side)
+
+    def address(self, hashes: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """The seat of each hash's sorter and, for relays, its district as the field ``home``."""
+        parts = self.districts * self.seats
+        sorters = ((hashes >> 32) * parts >> 32).astype(np.min_scalar_type(parts))
+        homes, seats = np.divmod(sorters, self.seats)
+        return seats, {"home": homes.astype(np.uint16)} if self.districts > 1 else {}
+
+    def same_district(self, part: int) -> range:
+        return range(part - part % self.seats, part - part % self.seats + self.seats)
+
+    def same_seat(self, part: int) -> range:
+        return range(part % self.seats, self.districts * self.seats, self.seats)
+
+
 class _Block:
     """A block's texts in a fixed order, and their windows as runs with one signature each."""
 
@@ -130,28 +180,100 @@ class _Block:
         return first_occurrences(self.data, starts, self.windows[chosen], ranks, lanes, self.width)
 
 
-def _announce(block: _Block, parts: int) -> pa.Table:
+class _Announcements:
+    """A relay's parcels. It passes a signature on once, or twice if several blocks have it."""
+
+    def __init__(self, parcels: pa.Table):
+        self.parcels = parcels.sort_by("sender")
+        homes = _opened(self.parcels, "home", np.uint16).astype(np.uint64)
+        named = homes << 32 | _opened(self.parcels, "key", np.uint32)
+        names, number, counts = np.unique(named, return_inverse=True, return_counts=True)
+        copies = np.minimum(counts, 2)
+        self.names, self.places = names.repeat(copies), offsets_of(copies)[number]
+
+    def pass_on(self, grid: _Grid) -> pa.Table:
+        loads = np.bincount(self.places, _opened(self.parcels, "load", np.uint16), len(self.names))
+        relay = self.parcels["part"][0].as_py()
+        fields = {"key": self.names.astype(np.uint32), "load": _capped(loads)}
+        return _parcels(relay, grid.same_seat(relay), self.names >> 32, **fields)
+
+    def pass_back(self, replies: pa.Table) -> pa.Table:
+        kinds = _opened(replies.sort_by("sender"), "kind", np.uint8)
+        return _verdicts(self.parcels, kinds[self.places])
+
+
+class _Runs:
+    """The runs of windows that a sorter or a relay has received, in a fixed order."""
+
+    def __init__(self, parcels: pa.Table, width: int):
+        self.parcels = parcels = parcels.sort_by("sender")
+        self.number, self.width = parcels["part"][0].as_py(), width
+        self.lanes, self.first_runs = flat_bytes(parcels["lane"])
+        self.windows = _opened(parcels, "windows", np.uint32).astype(np.int64)
+        self.ranks = _opened(parcels, "rank", np.int64)
+        # A spare byte between the runs keeps their windows apart even if a window is a single byte.
+        self.starts = offsets_of(self.windows + width)[:-1]
+        gaps = self.starts[1:] - np.arange(1, len(self.starts))
+        self.data = np.insert(_opened(parcels, "bytes", np.uint8), gaps, 0)
+
+    def pass_on(self, grid: _Grid) -> pa.Table:
+        """Send the district's first occurrence of each window to its sorter."""
+        is_first = np.zeros(len(self.data), bool)
+        for _, firsts, _ in self._first_occurrences():
+            is_first[firsts] = True
+        starts, windows, run = self._runs_of(is_first)
+        homes, sorters = _opened(self.parcels, "home", np.uint16)[run], grid.same_seat(self.number)
+        fields = {"rank": self.ranks[run], "lane": self.lanes[run]}
+        return _run_parcels(self, sorters, homes, starts, windows, **fields)
+
+    def losers(self, replies: pa.Table) -> pa.Table:
+        """Tell the senders which of their windows occur under a lower rank, here or further on."""
+        lost = _lost_windows(len(self.data), replies)
+        for positions, firsts, is_later in self._first_occurrences():
+            lost[positions] = lost[firsts] | is_later
+        found, lengths, run = self._runs_of(lost)
+        starts = _opened(self.parcels, "start", np.uint32)[run] + found - self.starts[run]
+        senders = np.repeat(self.parcels["sender"].to_numpy(), np.diff(self.first_runs))[run]
+        fields = {"start": starts.astype(np.uint32), "windows": lengths.astype(np.uint32)}
+        return _parcels(self.number, range(2**31), senders, **fields)
+
+    def _first_occurrences(self):
+        runs = self.starts, self.windows, self.ranks, self.lanes
+        return first_occurrences(self.data, *runs, self.width)
+
+    def _runs_of(self, flags: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Start and length of each run of flagged windows, and the received run that holds it."""
+        starts, lengths = _true_runs(flags)
+        return starts, lengths, np.searchsorted(self.starts, starts, "right") - 1
+
+
+def _announce(block: _Block, grid: _Grid) -> pa.Table:
     """Tell each signature's sorter that this block has it, and roughly in how many windows."""
     windows = np.bincount(block.signature_of_run, block.windows)
-    load = np.minimum(np.ceil(windows / WINDOWS_PER_LOAD), 2**16 - 1).astype(np.uint16)
-    keys = (block.signatures >> 8).astype(np.uint32)
-    return _parcels(block.number, _sorter_of(block.signatures, parts), key=keys, load=load)
+    load = _capped(np.ceil(windows / WINDOWS_PER_LOAD))
+    keys, (seats, home) = (block.signatures >> 8).astype(np.uint32), grid.address(block.signatures)
+    district = grid.same_district(block.number)
+    return _parcels(block.number, district, seats, key=keys, load=load, **home)
 
 
 def _tally(parcels: pa.Table) -> pa.Table:
     """Answer each announcement with the kind of each of its signatures."""
-    keys, offsets = flat_bytes(parcels["key"])
-    _, number = distinct(pa.array(keys.view(np.uint32)))
+    _, number = distinct(pa.array(_opened(parcels, "key", np.uint32)))
     is_crowded = np.bincount(number, _opened(parcels, "load", np.uint16)) > CROWDED_LOAD
     kinds = np.where(np.bincount(number) > 1, np.where(is_crowded, _CROWDED, _SHARED), _UNIQUE)
-    answers = binaries(kinds.astype(np.uint8)[number], offsets // 4).cast(pa.binary())
-    return pa.table({"part": parcels["sender"], "sender": parcels["part"], "kind": answers})
+    return _verdicts(parcels, kinds.astype(np.uint8)[number])
+
+
+def _verdicts(announcements: pa.Table, kinds: np.ndarray) -> pa.Table:
+    answers = binaries(kinds, flat_bytes(announcements["key"])[1] // 4).cast(pa.binary())
+    addresses = {"part": announcements["sender"], "sender": announcements["part"]}
+    return pa.table({**addresses, "kind": answers})
 
 
-def _send_runs(block: _Block, replies: pa.Table, parts: int) -> pa.Table:
+def _send_runs(block: _Block, replies: pa.Table, grid: _Grid) -> pa.Table:
     """Send the block's first occurrence of each window that other blocks may have to its sorter."""
     kinds = np.empty(len(block.signatures), np.uint8)
-    announced = np.argsort(_sorter_of(block.signatures, parts), kind="stable")
+    announced = np.argsort(grid.address(block.signatures)[0], kind="stable")
     kinds[announced] = _opened(replies.sort_by("sender"), "kind", np.uint8)
     kind_of_run = kinds[block.signature_of_run]
     chosen = kind_of_run != _UNIQUE
@@ -172,46 +294,14 @@ def _send_runs(block: _Block, replies: pa.Table, parts: int) -> pa.Table:
     run = np.searchsorted(block.starts, starts, "right") - 1
     hashes = np.append(block.signatures[block.signature_of_run[run]], _hashes(block, singles))
     starts, windows = np.append(starts, singles), np.append(windows, np.ones_like(singles))
-    sorters = _sorter_of(hashes, parts)
-    parcels = _parcels(
-        block.number,
-        sorters,
-        start=starts.astype(np.uint32),
-        windows=windows.astype(np.uint32),
-        rank=block.ranks_at(starts),
-        lane=(hashes >> 24).astype(np.uint8),
-    )
-    order = np.argsort(sorters, kind="stable")
-    starts, lengths = starts[order], windows[order] + block.width - 1
-    pieces = [block.data[ranges(starts[part], lengths[part])] for part in slices(lengths, 2**18)]
-    bounds = offsets_of(lengths)[run_offsets(sorters[order])]
-    content = binaries(np.concatenate([block.data[:0], *pieces]), bounds)
-    return parcels.append_column("bytes", content.cast(pa.binary()))
-
-
-def _sort_runs(parcels: pa.Table, width: int) -> pa.Table:
-    """Tell the blocks which of their windows also occur under a lower rank."""
-    lanes, offsets = flat_bytes(parcels["lane"])
-    windows = _opened(parcels, "windows", np.uint32).astype(np.int64)
-    data, ranks = _opened(parcels, "bytes", np.uint8), _opened(parcels, "rank", np.int64)
-    # A spare byte between the runs keeps their windows apart even if a window is a single byte.
-    starts = offsets_of(windows + width)[:-1]
-    data = np.insert(data, starts[1:] - np.arange(1, len(starts)), 0)
-    lost = np.zeros(len(data), bool)
-    for positions, _, is_later in first_occurrences(data, starts, windows, ranks, lanes, width):
-        lost[positions] = is_later
-    found, lengths = _true_runs(lost)
-    run = np.searchsorted(starts, found, "right") - 1
-    in_block = _opened(parcels, "start", np.uint32)[run] + (found - starts[run]).astype(np.uint32)
-    senders = np.repeat(parcels["sender"].to_numpy(), np.diff(offsets))[run]
-    number = parcels["part"][0].as_py()
-    return _parcels(number, senders, start=in_block, windows=lengths.astype(np.uint32))
+    (seats, home), district = grid.address(hashes), grid.same_district(block.number)
+    fields = {"rank": block.ranks_at(starts), "lane": (hashes >> 24).astype(np.uint8), **home}
+    return _run_parcels(block, district, seats, starts, windows, **fields)
 
 
 def _cut(block: _Block, replies: pa.Table, whole_characters: bool) -> pa.Table:
     """Remove the bytes of the windows that lost, here or at a sorter."""
-    starts = _opened(replies, "start", np.uint32)
-    lost = _covered(len(block.data), starts, starts + _opened(replies, "windows", np.uint32))
+    lost = _lost_windows(len(block.data), replies)
     for positions, firsts, is_later in block.inner_repeats():
         lost[positions] = lost[firsts] | is_later
     starts, windows = _true_runs(lost, block.offsets)
@@ -243,21 +333,55 @@ def _cut(block: _Block, replies: pa.Table, whole_characters: bool) -> pa.Table:
     )
 
 
-def _parcels(sender: int, addressees: np.ndarray, **fields: np.ndarray) -> pa.Table:
-    """One row per addressee, holding the values of each field that are meant for it, in order."""
-    order = np.argsort(addressees, kind="stable")
-    edges = run_offsets(addressees[order])
+def _schema(*fields: str) -> str:
+    return ", ".join(["part int", "sender int", *(f"{name} binary" for name in fields)])
+
+
+def _delivered(rows: DataFrame) -> GroupedData:
+    """Rows by ``part``, under fresh column ids so that they can meet what was derived from them."""
+    return by_number(rows.toDF(*rows.columns), "part")
+
+
+def _parcels(sender: int, addressees: range, picks: np.ndarray, **fields: np.ndarray) -> pa.Table:
+    """One row per addressee picked, with the values of each field meant for it, in order."""
+    order = np.argsort(picks, kind="stable")
+    edges = run_offsets(picks[order])
     columns = {name: binaries(x[order], edges).cast(pa.binary()) for name, x in fields.items()}
-    part = addressees[order[edges[:-1]]].astype(np.int32)
+    part = addressees.start + addressees.step * picks[order[edges[:-1]]].astype(np.int32)
     return pa.table({"part": part, "sender": np.full_like(part, sender), **columns})
 
 
+def _run_parcels(
+    source: _Block | _Runs,
+    addressees: range,
+    picks: np.ndarray,
+    starts: np.ndarray,
+    windows: np.ndarray,
+    **fields: np.ndarray,
+) -> pa.Table:
+    """``_parcels`` of runs of the source's windows, with the bytes that they cover."""
+    runs = {"start": starts.astype(np.uint32), "windows": windows.astype(np.uint32)}
+    parcels = _parcels(source.number, addressees, picks, **runs, **fields)
+    order = np.argsort(picks, kind="stable")
+    starts, lengths = starts[order], windows[order] + source.width - 1
+    pieces = [source.data[ranges(starts[part], lengths[part])] for part in slices(lengths, 2**18)]
+    bounds = offsets_of(lengths)[run_offsets(picks[order])]
+    content = binaries(np.concatenate([source.data[:0], *pieces]), bounds)
+    return parcels.append_column("bytes", content.cast(pa.binary()))
+
+
 def _opened(parcels: pa.Table, field: str, dtype: type) -> np.ndarray:
     return flat_bytes(parcels[field])[0].view(dtype)
 
 
-def _sorter_of(hashes: np.ndarray, parts: int) -> np.ndarray:
-    return ((hashes >> 32) * parts >> 32).astype(np.min_scalar_type(parts))
+def _capped(loads: np.ndarray) -> np.ndarray:
+    """Loads in 16 bits, which is far more than it takes to call a signature crowded."""
+    return np.minimum(loads, 2**16 - 1).astype(np.uint16)
+
+
+def _lost_windows(size: int, replies: pa.Table) -> np.ndarray:
+    starts = _opened(replies, "start", np.uint32)
+    return _covered(size, starts, starts + _opened(replies, "windows", np.uint32))
 
 
 def _hashes(block: _Block, positions: np.ndarray) -> np.ndarray:

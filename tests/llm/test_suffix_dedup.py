@@ -6,7 +6,7 @@ import pytest
 
 from flatlens.llm import suffix_dedup, suffix_sort
 from flatlens.llm.arrays import eight_bytes
-from tests.comparing import physical_plan, tuples
+from tests.comparing import physical_plan, shuffled_rows, tuples
 from tests.llm.samples import ODD_TEXTS, prose, stored_texts, texts_table
 
 
@@ -48,10 +48,12 @@ def test_stored_and_odd_documents_equal_brute_force(spark, small):
     assert removed(spark, rows, 50) == brute_force(rows, 50)
 
 
+@pytest.mark.parametrize("parcel_bytes", [0, 1500], ids=["direct", "relayed"])
 @pytest.mark.parametrize(("width", "crowded_load"), [(1, 4096), (7, 2), (16, 4096), (50, 2)])
 def test_small_blocks_and_crowded_signatures_change_nothing(
-    spark, monkeypatch, width, crowded_load
+    spark, monkeypatch, width, crowded_load, parcel_bytes
 ):
+    monkeypatch.setattr(suffix_dedup, "PARCEL_BYTES", parcel_bytes)
     monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", 1500)
     monkeypatch.setattr(suffix_dedup, "CROWDED_LOAD", crowded_load)
     monkeypatch.setattr(suffix_sort, "SORT_WINDOWS", 200)
@@ -63,6 +65,22 @@ def test_small_blocks_and_crowded_signatures_change_nothing(
     assert removed(spark, rows, width) == brute_force(rows, width)
 
 
+def test_relays_keep_the_parcels_few_and_reduce_a_passage_that_every_block_has(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", 3000)
+    rows = [(seed, f"{prose(0, 30)}|{prose(seed, 20)}") for seed in range(1, 900)]
+    receive = suffix_dedup._Runs.__init__
+
+    def from_one_district_or_seat(runs, parcels, width) -> None:
+        if len(parcels) > 10:
+            raise AssertionError("A task heard from more than ten of the hundred blocks")
+        receive(runs, parcels, width)
+
+    monkeypatch.setattr(suffix_dedup._Runs, "__init__", from_one_district_or_seat)
+    assert removed(spark, rows, 50) == brute_force(rows, 50)
+    shuffles = shuffled_rows(suffix_dedup.remove_repeats(texts_table(spark, rows)))
+    assert len(shuffles) == 9 and max(shuffles) <= 100 * 10
+
+
 @pytest.mark.parametrize("depth", [1, 6, 13, 50])
 def test_the_radix_sort_orders_suffixes_through_the_depth(depth):
     data = np.random.default_rng(depth).choice(np.uint8([0, 255]), 3000, p=[0.97, 0.03])
