@@ -57,6 +57,7 @@ ALL_COMMANDS = FILE_COMMANDS | COMMANDS
 PATH_OPTIONS = {
     "bundle_dir": ("--bundle", "bundle in place of the model tables"),
     "csv_path": ("--csv", "CSV files in place of the table of lines"),
+    "listings_dir": ("--listings", "listing table to prepare in place of the input's"),
     "prepared_dir": ("--prepared", "output folder of prepare_listings, to search in"),
     "history_dir": ("--history", "stored price history in place of the re-scrapes"),
 }

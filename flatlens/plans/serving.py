@@ -1,7 +1,8 @@
 """Finding real listings for batch after batch of requests, in listings that are prepared once.
 
 The prepared listings lie in the output folder. Every job here first checks them against the files
-of the listing table, and renews them if that has changed.
+of the listing table, and renews them if that has changed. That table is the input's, or the one at
+``listings_dir``, such as the ``merged_listings`` that top-ups keep growing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,17 +19,21 @@ from flatlens.sources.bundle import read_model
 from flatlens.sources.output import Output
 from flatlens.sources.prepared import PreparedListings
 from flatlens.sources.tables import read_table, table_path
+from flatlens.sources.versions import Folder, current_or_itself
 
 _REQUESTS = ("valuation_requests", "budget_requests")
 _LISTING = ["origin", "ingest_seq", "url", "area_m2", "price"]
 
 
 def prepare_listings(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    listings_dir: str | None = None,
 ) -> DataFrame:
     """Store the clean listings ready for search, unless they are, and count them per city."""
     prepared = PreparedListings(Output(spark, output_dir))
-    tiles = prepared.renewed(table_path(spark, input_dir, "listings")).tiles
+    tiles = prepared.renewed(_source(spark, input_dir, listings_dir)).tiles
     return tiles.groupBy("city").agg(F.sum("n").alias("n"), F.sum("n_linked").alias("n_linked"))
 
 
@@ -37,10 +42,11 @@ def answer_request_batch(
     input_dir: str,
     output_dir: str | None = None,
     bundle_dir: str | None = None,
+    listings_dir: str | None = None,
 ) -> DataFrame:
     """Find real listings for the input's valuation and budget requests in the prepared listings."""
     output, model = Output(spark, output_dir), read_model(spark, input_dir, bundle_dir)
-    index = PreparedListings(output).renewed(table_path(spark, input_dir, "listings"))
+    index = PreparedListings(output).renewed(_source(spark, input_dir, listings_dir))
     batch = (read_table(spark, input_dir, name) for name in _REQUESTS)
     return output.write("answers", _answers(*batch, model, index))
 
@@ -69,6 +75,12 @@ def serve_prepared_listings(
     return union_batches(*answered)
 
 
+def _source(spark: SparkSession, input_dir: str, listings_dir: str | None) -> str:
+    if listings_dir:
+        return current_or_itself(Folder(spark, listings_dir)).path
+    return table_path(spark, input_dir, "listings")
+
+
 def _answers(
     flats: DataFrame, amounts: DataFrame, model: PriceModel, index: TileIndex
 ) -> DataFrame:

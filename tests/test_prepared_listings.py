@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from flatlens.operators import budgets, comparables, merging, tiles
-from flatlens.plans import requests, requests_sql, serving, serving_sql
+from flatlens.plans import offers, requests, requests_sql, serving, serving_sql
 from flatlens.sources.output import Output
 from flatlens.sources.prepared import PREPARED, OutdatedListings, PreparedListings
 from tests import builders as b
@@ -114,6 +114,15 @@ def test_a_top_up_shows_from_the_third_quarter_on_also_in_a_second_run(spark, ta
     assert Output(spark, out).read("answers_of_quarter_3").count() == 3
 
 
+def test_rows_appended_to_a_merged_table_are_noticed(spark, tmp_path, out):
+    b.write_tables(tmp_path / "input", listings=[b.listing(0)])
+    for count in (1, 2):
+        tables = b.write_tables(tmp_path / "input", topup_listings=[b.scraped(count)])
+        offers.topup_merge(spark, tables, out)
+        prepared = serving.prepare_listings(spark, tables, out, f"{out}/{offers.MERGED}")
+        assert tuples(prepared) == [("Aster", 1 + count, 1 + count)]
+
+
 @pytest.mark.parametrize("counters", [[5, -3, 9], [2**63 - 1, 0, 1], [2**63 - 1, -(2**63), 7]])
 def test_existing_rows_arrive_before_new_ones_whatever_their_counters(spark, counters):
     rows = sorted((origin, seq) for origin in ("existing", "new") for seq in counters)
