@@ -120,24 +120,21 @@ def offer_price_history(
     and a late one can split a stored period. If a delivery names few enough offers to broadcast
     them, the others' sightings and periods are copied without a shuffle.
     """
-    output, tag = Output(spark, output_dir), _state(spark, input_dir, "topup_listings").tag
-    scraped = read_table(spark, input_dir, "topup_listings")
-    logged = output[SIGHTINGS].current_tag()
-    # After a stop between the two tables, the history lags behind and is derived anew as a whole.
-    is_in_step = logged is not None and logged == output[HISTORY].current_tag()
-    urls = stage(scraped.select("url").distinct()) if is_in_step else None
-
-    def renew(name: str, source: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    output, scraped = Output(spark, output_dir), read_table(spark, input_dir, "topup_listings")
+    urls = stage(scraped.select("url").distinct()) if _last_delivery_in_history(output) else None
+
+    def renew(name: str, source: DataFrame, derive: Callable, tag: str) -> DataFrame:
         if urls is None or not urls.is_small:
             return output.write(name, derive(source), tag)
         touched = derive(source.join(urls.for_join, "url", "left_semi"))
         others = output.read(name).join(urls.for_join, "url", "left_anti")
         return output.write(name, touched.unionByName(others), tag)
 
-    if logged is not None:
+    if output[SIGHTINGS].current_tag():
         scraped = merging.union_batches(scraped, output.read(SIGHTINGS))
-    sightings = renew(SIGHTINGS, scraped, price_history.price_sightings)
-    return renew(HISTORY, sightings, price_history.price_periods)
+    delivery = _state(spark, input_dir, "topup_listings").tag
+    sightings = renew(SIGHTINGS, scraped, price_history.price_sightings, delivery)
+    return renew(HISTORY, sightings, price_history.price_periods, output[SIGHTINGS].current().name)
 
 
 def price_on_date(
@@ -154,7 +151,7 @@ def price_on_date(
     output = Output(spark, output_dir)
     if history_dir:
         periods = spark.read.parquet(current_or_itself(Folder(spark, history_dir)).path)
-    elif output[HISTORY].current_tag() == _state(spark, input_dir, "topup_listings").tag:
+    elif _last_delivery_in_history(output) == _state(spark, input_dir, "topup_listings").tag:
         periods = output.read(HISTORY)
     else:
         periods = offer_price_history(spark, input_dir, output.folder.path)
@@ -177,6 +174,12 @@ def approx_distinct_offers(spark: SparkSession, input_dir: str) -> DataFrame:
     return profiling.approx_distinct_offers(read_table(spark, input_dir, "topup_listings"))
 
 
+def _last_delivery_in_history(output: Output) -> str | None:
+    """Its tag, unless there is no history or a stop has left that behind the stored sightings."""
+    logged = next(output[SIGHTINGS].newest_first(), None)
+    return logged.tag if logged and output[HISTORY].current_tag() == logged.folder.name else None
+
+
 def _state(spark: SparkSession, input_dir: str, name: str) -> TableState:
     return table_state(spark, table_path(spark, input_dir, name))
 

@@ -64,7 +64,8 @@ class Folder:
     def files(self) -> DataFrame:
         """The ``path``, ``length`` and ``modificationTime`` of all data files here and below."""
         listed = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
-        return listed.drop("content")
+        # Spark plans a task for every large file, although none of them is opened here.
+        return listed.drop("content").coalesce(self.spark.sparkContext.defaultParallelism)
 
     def write_text(self, name: str, text: str) -> None:
         self.write_bytes(name, text.encode())
