@@ -37,9 +37,6 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
-# Vectors are whitened in fixed point: 64 steps to the unit, with zero at a million.
-WHITENING_SCALE, WHITENING_ZERO = 64, 1_000_000
-
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
     Rule(BLOCK, "example.com", "/en/"),
@@ -153,18 +150,14 @@ def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Project every vector on the 32 leading principal components, each scaled to variance 1.
 
-    ``deviation`` grows with the square of the row count. Where it outgrows 64 bits it is null, and
-    ``wide_deviation`` alone has its digits.
+    Components are read in 64ths, with zero at a million. ``deviation`` grows with the square of the
+    row count. Where it outgrows 64 bits it is null, and its digits are in ``wide_deviation``.
     """
-    steps = top_k.quantized(F.col("embedding"), WHITENING_SCALE)
-    fixed_point = F.transform(steps, lambda x: x + WHITENING_ZERO)
-    vectors = _read(spark, input_dir, "embeddings").withColumn("embedding", fixed_point)
-    model = whitening.fit(vectors, components=32, padding=WHITENING_ZERO)
-    rows = whitening.whiten(vectors, model).select(
-        "vec_id",
-        F.col("deviation").try_cast("long").alias("deviation"),
-        F.col("deviation").cast("string").alias("wide_deviation"),
-        "whitened",
+    vectors = _read(spark, input_dir, "embeddings")
+    model = whitening.fit(vectors, 32, whitening.FixedPoint(scale=64, zero=1_000_000))
+    exact, narrow = F.col("deviation"), F.col("deviation").try_cast("long")
+    rows = whitening.whiten(vectors, model).withColumns(
+        {"deviation": narrow, "wide_deviation": F.when(narrow.isNull(), exact.cast("string"))}
     )
     return rows.select("*", F.posexplode("whitened")).select(
         "vec_id",

@@ -1,4 +1,4 @@
-"""Whitening integer vectors, with a covariance that is exact until it is handed to ``eigh``.
+"""Whitening vectors in fixed point, with a covariance that is exact until it is handed to ``eigh``.
 
 No two dimensions are ever multiplied. Tasks add up the squared centered values of every dimension
 and of every sum of two, and the polarization identity gives the rest:
@@ -18,9 +18,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from flatlens.functions.once import fields_once
-from flatlens.llm.arrays import lists, matrix
+from flatlens.llm.arrays import lists, matrix, offsets_of, run_sums
 from flatlens.llm.frames import per_worker
 
 BLOCK_ROWS = 1024
@@ -30,6 +30,25 @@ _SMALL = 2**24
 _WIDE = pa.decimal128(38, 0)
 
 
+@dataclass(frozen=True)
+class FixedPoint:
+    """A fractional component c is read as the integer floor(``scale`` * c) + ``zero``."""
+
+    scale: int = 2**16
+    zero: int = 0
+
+    def points(self, vectors: pa.Array, width: int) -> np.ndarray:
+        """One row of integers per vector. Vectors of integers are taken as they are."""
+        if pc.max(pc.list_value_length(vectors)).as_py() > width:
+            raise ValueError(f"A vector has more than the {width} dimensions that were fitted")
+        values = matrix(vectors, width)
+        if values.dtype.kind == "i":
+            return values
+        if np.abs(values).max(initial=0) >= (2**63 - abs(self.zero) - 2048) / self.scale:
+            raise ValueError(f"A component times {self.scale} does not fit 64 bits")
+        return np.floor(values * self.scale).astype(np.int64) + self.zero
+
+
 @dataclass(frozen=True)
 class Center:
     """The mean of ``n`` vectors as ``whole + remainder / n``, so that centering stays exact."""
@@ -37,14 +56,11 @@ class Center:
     n: int
     whole: np.ndarray
     remainder: np.ndarray
-    padding: int
+    reading: FixedPoint
 
     def offsets(self, vectors: pa.Array, small: float = _SMALL) -> np.ndarray:
         """The vectors minus ``whole``, in 64 bits if all differences are below ``small``."""
-        width, lengths = len(self.whole), pc.list_value_length(vectors).to_numpy()
-        if lengths.max() > width:
-            raise ValueError(f"A vector has more than the {width} dimensions that were fitted")
-        points = np.where(np.arange(width) < lengths[:, None], matrix(vectors, width), self.padding)
+        points = self.reading.points(vectors, len(self.whole))
         if np.abs(points.astype(float) - self.whole).max(initial=0) + 2048 < small:
             return points - self.whole
         return points.astype(object) - self.whole.astype(object)
@@ -70,27 +86,31 @@ class Whitening:
 
 
 def fit(
-    vectors: DataFrame, components: int, padding: int = 0, vector_col: str = "embedding"
+    vectors: DataFrame,
+    components: int,
+    reading: FixedPoint = FixedPoint(),
+    vector_col: str = "embedding",
 ) -> Whitening:
     """The leading principal components of all vectors, in two passes; the divisor is their number.
 
-    Vectors that are null or hold a null take no part. Repeated rows all count, and a shorter vector
-    reads as filled up with ``padding``. Directions without variance cannot be whitened and are left
-    out, so one vector or an empty table has no components. A direction's largest entry is positive,
-    and directions of equal variance are any orthogonal ones. Only a number per pair of dimensions
-    leaves a task.
+    Vectors that are null or hold null or non-finite components take no part, and a component that
+    does not fit 64 bits is an error. Repeated rows all count, and a shorter vector reads as filled
+    up with zeros. Directions without variance cannot be whitened and are left out, so one vector or
+    an empty table has no components. A direction's largest entry is positive, and directions of
+    equal variance are any orthogonal ones. Only a number per pair of dimensions leaves a task.
     """
     if components < 1:
         raise ValueError("At least one component is needed")
-    rows = _usable(vectors, vector_col)
+    rows = _vectors(vectors, vector_col)
+    zero = 0 if dict(rows.dtypes)["vector"] == "array<bigint>" else reading.zero
 
     def count_and_sums(block: pa.Array) -> list[int]:
-        origin = np.full(pc.max(pc.list_value_length(block)).as_py(), padding)
-        return [len(block), *Center(1, origin, 0 * origin, padding).offsets(block).sum(0).tolist()]
+        origin = np.full(pc.max(pc.list_value_length(block)).as_py(), zero)
+        return [len(block), *Center(1, origin, 0 * origin, reading).offsets(block).sum(0).tolist()]
 
     n, *sums = _exact_totals(rows, count_and_sums) or [0]
-    whole = np.array([total // n + padding for total in sums], np.int64)
-    center = Center(n, whole, np.array([total % n for total in sums], np.int64), padding)
+    whole = np.array([total // n + zero for total in sums], np.int64)
+    center = Center(n, whole, np.array([total % n for total in sums], np.int64), reading)
     if not sums:
         return Whitening(center, np.zeros((0, 0)), np.zeros(0), 0.0)
     spread = covariance(rows, center)
@@ -130,7 +150,7 @@ def whiten(
     digits, and null if it has more. Null ids are passed on, and repeated rows stay repeated. Other
     columns are ignored, and an empty table stays empty.
     """
-    rows = _usable(vectors, vector_col, F.col(id_col).alias("id"))
+    rows = _vectors(vectors, vector_col, F.col(id_col).alias("id"))
     shared = per_worker(vectors.sparkSession, model)
 
     def transform(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +184,7 @@ def identity_error(vectors: DataFrame, model: Whitening, vector_col: str = "embe
             sums += points.T @ points
         yield pa.record_batch({"cell": np.arange(sums.size), "total": sums.ravel()})
 
-    partial = _usable(vectors, vector_col).mapInArrow(moments, "cell bigint, total double")
+    partial = _vectors(vectors, vector_col).mapInArrow(moments, "cell bigint, total double")
     cells, totals = map(np.asarray, partial.groupBy("cell").sum("total").toArrow().columns)
     sums = np.bincount(cells, totals, size * size).reshape(size, size)
     if not sums[0, 0]:
@@ -173,15 +193,19 @@ def identity_error(vectors: DataFrame, model: Whitening, vector_col: str = "embe
     return float(np.abs(products - np.outer(mean, mean) - np.eye(size - 1)).max(initial=0))
 
 
-def _usable(vectors: DataFrame, vector_col: str, *others: Column) -> DataFrame:
-    vector = F.col(vector_col).cast("array<long>").alias("vector")
-    rows = vectors.select(fields_once(F.struct(*others, vector)))
-    return rows.where(F.forall("vector", lambda x: x.isNotNull()))
+def _vectors(vectors: DataFrame, vector_col: str, *others: Column) -> DataFrame:
+    is_whole = isinstance(vectors.select(vector_col).schema[0].dataType.elementType, IntegralType)
+    vector = F.col(vector_col).cast("array<long>" if is_whole else "array<double>")
+    return vectors.select(*others, vector.alias("vector")).where(F.col("vector").isNotNull())
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows whose vectors hold only finite numbers, a block at a time."""
     for batch in batches:
-        yield from (batch[at : at + BLOCK_ROWS] for at in range(0, len(batch), BLOCK_ROWS))
+        is_finite = pc.is_finite(pc.list_flatten(batch["vector"])).fill_null(False)
+        offsets = offsets_of(pc.list_value_length(batch["vector"]).to_numpy())
+        usable = batch.filter(run_sums(~np.asarray(is_finite), offsets, np.int64) == 0)
+        yield from (usable[at : at + BLOCK_ROWS] for at in range(0, len(usable), BLOCK_ROWS))
 
 
 def _exact_totals(rows: DataFrame, terms: Callable[[pa.Array], list[int]]) -> list[int]:

@@ -54,11 +54,13 @@ def test_the_identity_error_is_measured_on_the_given_rows(spark):
     assert whitening.identity_error(vectors.where("vec_id >= 2"), model) == 8
 
 
-def test_odd_rows_and_directions_without_variance(spark):
-    usable = [(None, [9, 7, 7]), (2, [5]), (3, [7, 9]), (4, [7, 5, 7]), (5, []), (5, [])]
+@pytest.mark.parametrize("kind", ["array<int>", "array<float>"])
+def test_odd_rows_and_directions_without_variance(spark, kind):
+    usable = [(None, [2, 0, 0]), (2, [-2]), (3, [0, 2]), (4, [0, -2, 0]), (5, []), (5, [])]
     vectors = spark.createDataFrame([*usable, (6, None), (7, [1, None])], SCHEMA)
     vectors = vectors.withColumns(dict.fromkeys(["id", "vector", "whitened"], F.lit("extra")))
-    model = whitening.fit(vectors, components=32, padding=7)
+    vectors = vectors.withColumn("embedding", F.col("embedding").cast(kind))
+    model = whitening.fit(vectors, 32, whitening.FixedPoint(scale=1, zero=7))
     assert (model.center.n, model.explained) == (6, [0.5, 0.5])
     found = tuples(whitening.whiten(vectors, model))
     assert [row[:2] for row in found] == [(None, 144), (2, 144), (3, 144), (4, 144), (5, 0), (5, 0)]
@@ -71,6 +73,12 @@ def test_the_extremes_of_64_bits_do_not_overflow(spark):
     assert found == [(1, None, [-1.0]), (2, None, [1.0])]
 
 
+def test_a_component_beyond_64_bits_is_refused(spark):
+    vectors = spark.createDataFrame([(1, [0.5]), (2, [1e30])], queries.TABLES["embeddings"])
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        whitening.fit(vectors, components=1)
+
+
 @pytest.mark.parametrize("points", [[], [[]], [[3, 4]], [[3, 4], [3, 4]]])
 def test_without_variance_there_are_no_components(spark, points):
     vectors = spark.createDataFrame(list(enumerate(points)), SCHEMA)
