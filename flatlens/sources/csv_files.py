@@ -44,10 +44,12 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     file names. A large file is read by many tasks, and an export that is being replaced is refused.
     """
     text = F.col("text")
-    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({FIELD}),"))
+    as_written = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({FIELD}),"))
+    quoted = F.transform(as_written, _unquoted)
     found = F.when(~text.contains('"'), F.split(text, ",")).when(text.rlike(WHOLE_RECORD), quoted)
     is_whole = F.size("fields").eqNullSafe(len(RECORD_COLUMNS))
-    fields = (F.when(is_whole, _unquoted(F.get("fields", at))) for at in range(len(RECORD_COLUMNS)))
+    values = (F.get("fields", at) for at in range(len(RECORD_COLUMNS)))
+    fields = (F.when(is_whole & (value != ""), value) for value in values)
     return (
         read_record_texts(spark, Export(Folder(spark, path)).finished().path)
         .select("*", fields_once(F.struct(found.alias("fields"))))
@@ -120,7 +122,7 @@ def complete_csvs(output: Output) -> None:
 
 def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def _read_back(source: Export, folders: list[Folder], schema: str) -> DataFrame:
