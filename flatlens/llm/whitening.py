@@ -6,28 +6,32 @@ and of every sum of two, and the polarization identity gives the rest:
     cov(x, y) = (var(x + y) - var(x) - var(y)) / 2
 
 That difference would cancel most digits of a float, so all sums are integers of any size. The fit
-is therefore the same on every cluster and for every order of the rows.
+is therefore the same on every cluster and for every order of the rows. The ``Moments`` of two tables
+add up to exactly those of their union, so a growing corpus is refitted by reading only its new rows.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import asdict, dataclass
 from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from flatlens.llm.arrays import lists, matrix, offsets_of, run_sums
 from flatlens.llm.frames import per_worker
+from flatlens.sources.versions import Folder, Versioned
 
 BLOCK_ROWS = 1024
 
 # Below this size, a block's sums of squares fit 64 bits. Larger values become Python integers.
 _SMALL = 2**24
 _WIDE = pa.decimal128(38, 0)
+_MOMENTS_FILE = "moments.json"
 
 
 @dataclass(frozen=True)
@@ -58,6 +62,16 @@ class Center:
     remainder: np.ndarray
     reading: FixedPoint
 
+    @classmethod
+    def of(cls, n: int, sums: Sequence[int], reading: FixedPoint) -> "Center":
+        """The mean of ``n`` vectors whose dimensions add up to ``sums``."""
+        whole = np.array([total // n for total in sums], np.int64)
+        return cls(n, whole, np.array([total % n for total in sums], np.int64), reading)
+
+    @property
+    def sums(self) -> np.ndarray:
+        return self.n * self.whole.astype(object) + self.remainder.astype(object)
+
     def offsets(self, vectors: pa.Array, small: float = _SMALL) -> np.ndarray:
         """The vectors minus ``whole``, in 64 bits if all differences are below ``small``."""
         points = self.reading.points(vectors, len(self.whole))
@@ -85,6 +99,53 @@ class Whitening:
         return centered @ self.directions / np.sqrt(self.variances)
 
 
+@dataclass(frozen=True)
+class Moments:
+    """All that a fit needs to know of a table.
+
+    ``spreads`` holds n² times the variance of each dimension, and then of each sum of two.
+    """
+
+    center: Center
+    spreads: np.ndarray
+
+    def __add__(self, other: "Moments") -> "Moments":
+        """The moments of both tables' rows. Unless one is empty, they must be read alike."""
+        mine, theirs = self.center, other.center
+        if not mine.n or not theirs.n:
+            return self if mine.n else other
+        if (len(mine.whole), mine.reading) != (len(theirs.whole), theirs.reading):
+            raise ValueError("Only moments of the same dimensions and fixed point add up")
+        both = Center.of(mine.n + theirs.n, mine.sums + theirs.sums, mine.reading)
+        squares = sum(
+            (part.spreads + _with_pair_sums(part.center.sums) ** 2) // part.center.n
+            for part in (self, other)
+        )
+        return Moments(both, both.n * squares - _with_pair_sums(both.sums) ** 2)
+
+    def covariance(self) -> np.ndarray:
+        """The covariance matrix, each entry rounded once."""
+        width = len(self.center.whole)
+        left, right = np.triu_indices(width, 1)
+        of_one, of_sum = self.spreads[:width], self.spreads[width:]
+        doubled = np.diag(2 * of_one)
+        doubled[left, right] = doubled[right, left] = of_sum - of_one[left] - of_one[right]
+        return (doubled / (2 * self.center.n**2)).astype(float)
+
+    def whitening(self, components: int) -> Whitening:
+        """The leading principal components, as ``fit`` describes them."""
+        if components < 1:
+            raise ValueError("At least one component is needed")
+        if not len(self.spreads):
+            return Whitening(self.center, np.zeros((0, 0)), np.zeros(0), 0.0)
+        spread = self.covariance()
+        variances, directions = (values[..., ::-1] for values in np.linalg.eigh(spread))
+        rank = np.sum(variances > variances[0] * len(variances) * np.finfo(float).eps)
+        kept = np.arange(min(components, rank, self.center.n - 1))
+        signs = np.sign(directions[np.abs(directions[:, kept]).argmax(axis=0), kept])
+        return Whitening(self.center, directions[:, kept] * signs, variances[kept], spread.trace())
+
+
 def fit(
     vectors: DataFrame,
     components: int,
@@ -99,8 +160,13 @@ def fit(
     an empty table has no components. A direction's largest entry is positive, and directions of
     equal variance are any orthogonal ones. Only a number per pair of dimensions leaves a task.
     """
-    if components < 1:
-        raise ValueError("At least one component is needed")
+    return measure(vectors, reading, vector_col).whitening(components)
+
+
+def measure(
+    vectors: DataFrame, reading: FixedPoint = FixedPoint(), vector_col: str = "embedding"
+) -> Moments:
+    """A table's exact moments: a pass for the mean, and one for the squares. Rows as in ``fit``."""
     rows = _vectors(vectors, vector_col)
     zero = 0 if dict(rows.dtypes)["vector"] == "array<bigint>" else reading.zero
 
@@ -109,22 +175,7 @@ def fit(
         return [len(block), *Center(1, origin, 0 * origin, reading).offsets(block).sum(0).tolist()]
 
     n, *sums = _exact_totals(rows, count_and_sums) or [0]
-    whole = np.array([total // n + zero for total in sums], np.int64)
-    center = Center(n, whole, np.array([total % n for total in sums], np.int64), reading)
-    if not sums:
-        return Whitening(center, np.zeros((0, 0)), np.zeros(0), 0.0)
-    spread = covariance(rows, center)
-    variances, directions = (values[..., ::-1] for values in np.linalg.eigh(spread))
-    rank = np.sum(variances > variances[0] * len(variances) * np.finfo(float).eps)
-    kept = np.arange(min(components, rank, n - 1))
-    signs = np.sign(directions[np.abs(directions[:, kept]).argmax(axis=0), kept])
-    return Whitening(center, directions[:, kept] * signs, variances[kept], spread.trace())
-
-
-def covariance(rows: DataFrame, center: Center) -> np.ndarray:
-    """The covariance matrix of the column ``vector``, each entry rounded once."""
-    width, n = len(center.whole), center.n
-    left, right = np.triu_indices(width, 1)
+    width, center = len(sums), Center.of(n, [total + n * zero for total in sums], reading)
 
     def squares(block: pa.Array) -> list[int]:
         single = np.ascontiguousarray(center.offsets(block).T)
@@ -132,13 +183,23 @@ def covariance(rows: DataFrame, center: Center) -> np.ndarray:
         return np.concatenate([(single**2).sum(1), *paired]).tolist()
 
     # The squares are taken around the mean's whole part; the remainders make up for the rest.
-    rest = center.remainder.astype(object)
-    totals = np.array(_exact_totals(rows, squares), object)
-    scaled = n * totals - np.append(rest, rest[left] + rest[right]) ** 2
-    of_one, of_sum = scaled[:width], scaled[width:]
-    doubled = np.diag(2 * of_one)
-    doubled[left, right] = doubled[right, left] = of_sum - of_one[left] - of_one[right]
-    return (doubled / (2 * n * n)).astype(float)
+    totals = np.array(_exact_totals(rows, squares) if width else [], object)
+    return Moments(center, n * totals - _with_pair_sums(center.remainder.astype(object)) ** 2)
+
+
+def save_moments(spark: SparkSession, moments: Moments, path: str) -> None:
+    """Store moments, with every digit, as a new version. A stop leaves the earlier one in force."""
+    center = moments.center
+    numbers = {"n": center.n, "sums": center.sums.tolist(), "spreads": moments.spreads.tolist()}
+    with Versioned(Folder(spark, path)).publish() as version:
+        version.write_text(_MOMENTS_FILE, json.dumps(numbers | {"reading": asdict(center.reading)}))
+
+
+def load_moments(spark: SparkSession, path: str) -> Moments:
+    """The moments that were last saved at ``path``."""
+    saved = json.loads(Versioned(Folder(spark, path)).current().read_text(_MOMENTS_FILE))
+    center = Center.of(saved["n"], saved["sums"], FixedPoint(**saved["reading"]))
+    return Moments(center, np.array(saved["spreads"], object))
 
 
 def whiten(
@@ -193,6 +254,11 @@ def identity_error(vectors: DataFrame, model: Whitening, vector_col: str = "embe
     return float(np.abs(products - np.outer(mean, mean) - np.eye(size - 1)).max(initial=0))
 
 
+def _with_pair_sums(values: np.ndarray) -> np.ndarray:
+    left, right = np.triu_indices(len(values), 1)
+    return np.append(values, values[left] + values[right])
+
+
 def _vectors(vectors: DataFrame, vector_col: str, *others: Column) -> DataFrame:
     is_whole = isinstance(vectors.select(vector_col).schema[0].dataType.elementType, IntegralType)
     vector = F.col(vector_col).cast("array<long>" if is_whole else "array<double>")

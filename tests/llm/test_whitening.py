@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flatlens.llm import queries, whitening
 from tests.comparing import tuples
+from tests.stopping import stopping_before
 
 SCHEMA = "vec_id long, embedding array<long>"
 
@@ -35,8 +36,7 @@ def test_the_covariance_is_exact_however_large_the_numbers(spark, monkeypatch, s
     vectors = spark.createDataFrame(enumerate(points), SCHEMA).repartition(3)
     deviations, centered, covariance = brute_force(points)
     model = whitening.fit(vectors, components=4)
-    rows = vectors.select(F.col("embedding").alias("vector"))
-    assert whitening.covariance(rows, model.center).tolist() == covariance.tolist()
+    assert whitening.measure(vectors).covariance().tolist() == covariance.tolist()
 
     variances = np.linalg.eigvalsh(covariance)[:1:-1]
     assert model.explained == pytest.approx(variances / covariance.trace())
@@ -48,6 +48,31 @@ def test_the_covariance_is_exact_however_large_the_numbers(spark, monkeypatch, s
     assert whitening.identity_error(vectors, model) < 1e-9
 
 
+@pytest.mark.parametrize(("size", "zero"), [(9, -(2**62)), (10**13, 5)])
+def test_moments_of_deliveries_add_up_to_those_of_all_rows(spark, out, size, zero):
+    points = correlated(60, 5, size, zero)
+    vectors = spark.createDataFrame(enumerate(points), SCHEMA).coalesce(2)
+    whitening.save_moments(spark, whitening.measure(vectors.limit(0)), out)
+    for delivery in ("vec_id = 0", "vec_id BETWEEN 1 AND 22", "vec_id < 0", "vec_id > 22"):
+        grown = whitening.load_moments(spark, out) + whitening.measure(vectors.where(delivery))
+        whitening.save_moments(spark, grown, out)
+    with stopping_before(out):
+        whitening.save_moments(spark, grown + grown, out)
+
+    moments = whitening.load_moments(spark, out)
+    assert moments.covariance().tolist() == brute_force(points)[2].tolist()
+    in_steps, at_once = moments.whitening(3), whitening.fit(vectors, 3)
+    assert tuples(whitening.whiten(vectors, in_steps)) == tuples(whitening.whiten(vectors, at_once))
+
+
+def test_moments_that_were_read_differently_do_not_add_up(spark):
+    narrow, wide = (spark.range(1).select(F.lit(x).alias("embedding")) for x in ([0.5], [0.5, 1.0]))
+    moments = whitening.measure(narrow)
+    for other in (whitening.measure(wide), whitening.measure(narrow, whitening.FixedPoint(2))):
+        with pytest.raises(ValueError, match="same dimensions and fixed point"):
+            moments + other
+
+
 def test_the_identity_error_is_measured_on_the_given_rows(spark):
     vectors = spark.createDataFrame(enumerate([[-1], [1], [7], [13]]), SCHEMA)
     model = whitening.fit(vectors.where("vec_id < 2"), components=1)
