@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from functools import cached_property, partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatlens.llm import token_chunks
@@ -26,6 +26,8 @@ _FRAGMENT = (
     " n_a: bigint, prefix_a: array<int>, suffix_a: array<int>,"
     " n_b: bigint, prefix_b: array<int>, suffix_b: array<int>>"
 )
+_AXES = ("byte", *SIDES)
+_POSITION = "struct<byte: bigint, a: bigint, b: bigint>"
 _SCORES = ("n_links", "n_best", "count_sum")
 
 
@@ -105,6 +107,31 @@ class Alignment:
             )
         )
 
+    def spans(self) -> DataFrame:
+        """One row per ``row`` and ``group`` (from 0), with the id and the group's half-open ranges.
+
+        ``byte_start`` and ``byte_end`` count the text's bytes, its leading space included.
+        ``a_start``, ``a_end``, ``b_start`` and ``b_end`` count each side's tokens, so per-token
+        values such as log probabilities can be pooled and compared by group. A text without tokens
+        has no rows. No text is put together: only a few totals per range meet in one task.
+        """
+        whole, parted = (self._chunks.where(f"n_chunks {test}") for test in ("= 1", "> 1"))
+        parted = self._cuts(spread(parted, "row", "place"))
+        placed = parted.join(_range_origins(parted), ["row", "place"])
+        ranges = self._cuts(whole).unionByName(placed, allowMissingColumns=True)
+        earlier = F.slice(F.array_prepend("cuts", F.lit(None).cast(_POSITION)), 1, F.size("cuts"))
+        neighbors = F.arrays_zip(earlier.alias("opening"), F.col("cuts").alias("closing"))
+        bounds = []
+        for axis in _AXES:
+            origin = F.coalesce(f"origin.{axis}", F.lit(0))
+            start = F.coalesce(origin + F.col(f"col.opening.{axis}"), f"last_cut.{axis}", F.lit(0))
+            end = origin + F.col(f"col.closing.{axis}")
+            bounds += [start.alias(f"{axis}_start"), end.alias(f"{axis}_end")]
+        number = F.coalesce("cuts_before", F.lit(0)) + F.col("pos")
+        return ranges.select("*", F.posexplode(neighbors)).select(
+            "row", F.col("id").alias(self._id_col), number.alias("group"), *bounds
+        )
+
     def pair_counts(self) -> DataFrame:
         """Each ``a_id`` and ``b_id`` whose tokens overlap somewhere, and their ``count`` of links.
 
@@ -130,6 +157,20 @@ class Alignment:
         joined = join_lookup(counts, highest, ["b_id"], "key")
         return joined.withColumn("is_best", F.col("uses") == F.col("highest"))
 
+    def _cuts(self, chunks: DataFrame) -> DataFrame:
+        lengths = self._lengths
+
+        def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in text_slices(batch["tokens"]):
+                    names = {name: batch[name][part] for name in ("row", "id", "place")}
+                    found = token_chunks.group_ends(lengths, batch["tokens"][part])
+                    yield pa.record_batch(names | found)
+
+        given = chunks.select("row", "id", "place", F.struct(*TOKENS).alias("tokens"))
+        made = {"cuts": F.lit(None).cast(f"array<{_POSITION}>"), "end": F.lit(None).cast(_POSITION)}
+        return given.mapInArrow(locate, given.drop("tokens").withColumns(made).schema)
+
     def _fragments(self, chunks: DataFrame) -> DataFrame:
         lengths = self._lengths
 
@@ -184,5 +225,21 @@ def parse_groups(groups: Column) -> Column:
     return F.transform(F.array_remove(F.split(groups, ";"), ""), sides)
 
 
+def _range_origins(ranges: DataFrame) -> DataFrame:
+    """Where in its text each range starts, and the number and the last of the cuts before it."""
+    last = F.try_element_at("cuts", F.lit(-1)).alias("last")
+    totals = ranges.select("row", "place", "end", last, F.size("cuts").alias("n_cuts"))
+    before = Window.partitionBy("row").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    origin = (F.coalesce(F.sum(f"end.{x}").over(before), F.lit(0)).alias(x) for x in _AXES)
+    in_text = F.struct(*((F.col(f"origin.{x}") + F.col(f"last.{x}")).alias(x) for x in _AXES))
+    return totals.withColumn("origin", F.struct(*origin)).select(
+        "row",
+        "place",
+        "origin",
+        F.sum("n_cuts").over(before).alias("cuts_before"),
+        F.max(F.when(F.col("n_cuts") > 0, in_text)).over(before).alias("last_cut"),
+    )
+
+
 def _group_text(*sides: Column) -> Column:
     return F.concat_ws("|", *(F.array_join(ids.cast("array<string>"), ",") for ids in sides))

@@ -124,6 +124,27 @@ def links(lengths: Sequence[np.ndarray], chunks: pa.StructArray) -> tuple[pa.Arr
     return pa.array(np.delete(pairs, offsets[1:][goes_on] - 1)), offsets - offsets_of(goes_on)
 
 
+def group_ends(lengths: Sequence[np.ndarray], chunks: pa.StructArray) -> dict:
+    """Each chunk's ``cuts`` and its ``end``, as the bytes and each side's tokens that end by then.
+
+    All are counted from the start of the chunk.
+    """
+    (a, b), marks, edges = _lay_out(lengths, chunks)
+    marks[edges[1:][a.is_clipped | b.is_clipped]] = 0
+    places = np.flatnonzero(marks == _BOTH_END)
+    offsets = places.searchsorted(edges, "right")
+    chunk = np.arange(len(chunks)).repeat(np.diff(offsets))
+    cuts, end = {"byte": places - edges[chunk]}, {"byte": np.diff(edges)}
+    for name, side in zip(SIDES, (a, b)):
+        cuts[name] = side.ends.searchsorted(places, "right") - side.offsets[chunk]
+        end[name] = np.diff(side.offsets) - side.is_clipped
+    cuts, end = (
+        pa.record_batch({name: x.astype(np.int64) for name, x in fields.items()}).to_struct_array()
+        for fields in (cuts, end)
+    )
+    return {"cuts": pa.ListArray.from_arrays(offsets, cuts), "end": end}
+
+
 def group_labels(n_ids: int) -> pa.Array:
     """Every id as text: after a comma, as the first of a group, and as its first of side B."""
     labels = [f"{mark}{number}" for mark in ",;|" for number in range(n_ids)]

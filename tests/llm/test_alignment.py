@@ -5,7 +5,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from functools import cache
 from hashlib import sha256
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,9 +116,33 @@ def test_groups_spell_the_same_bytes_and_tied_pairs_are_all_best(spark):
     assert scores == [(0, 0, 0), (7, 7, 9)]
 
 
+def brute_force_spans(rows: list[tuple]) -> Counter:
+    """The rows of ``Alignment.spans``, by counting through each text's groups."""
+    surfaces, spans = tokenizers()[1].surfaces, Counter()
+    for doc_id, *_, groups in brute_force(rows)[0]:
+        starts = 0, 0, 0
+        for number, group in enumerate(filter(None, groups.split(";"))):
+            a, b = (side.split(",") for side in group.split("|"))
+            sizes = sum(len(surfaces[int(x)]) for x in b), len(a), len(b)
+            ends = [start + size for start, size in zip(starts, sizes)]
+            spans[doc_id, number, *chain(*zip(starts, ends))] += 1
+            starts = ends
+    return spans
+
+
+@pytest.mark.parametrize("chunk_bytes", [3, 64])
+def test_spans_do_not_depend_on_the_cut_into_ranges(spark, chunk_bytes):
+    texts = [*ODD_TEXTS, "a", "a ▁ is read as a space", *garbled_texts(6, 60), prose(1, 600)]
+    rows = [*enumerate(texts), (None, "no id"), *[(900, "a row twice")] * 2]
+    docs = texts_table(spark, rows, "group", "cuts", "origin", "a_start").coalesce(2)
+    spans = Alignment(docs, *tokenizers(), chunk_bytes).spans().drop("row")
+    assert Counter(map(tuple, spans.collect())) == brute_force_spans(rows)
+
+
 def test_an_empty_table_gives_empty_results(spark):
     alignment = Alignment(texts_table(spark, []), *tokenizers())
     assert not results_of(alignment) and alignment.pair_counts().isEmpty()
+    assert alignment.spans().isEmpty()
 
 
 def test_the_query_gives_the_digest_of_each_documents_groups(spark, small):
