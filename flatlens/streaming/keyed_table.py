@@ -2,15 +2,22 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flatlens.operators.joins import join_null_safe
 from flatlens.operators.ranking import first_row
+from flatlens.operators.staging import Staged
 from flatlens.sources.versions import Version, Versioned
 
+# Few enough for Parquet to list a row group's slots in its dictionary, and skip the group by it.
+SLOTS = 2**16
+# More keys than this leave hardly a row group out.
+MAX_SOUGHT_KEYS = 4096
+
 _WHOLE = "-whole"
 
 
@@ -19,13 +26,15 @@ class KeyedTable:
     """An increment writes only the rows that it changes; readers take each key's newest row.
 
     Every ``compact_every`` increments the whole table is written, so that readers never have to
-    merge more versions than that.
+    merge more versions than that. A table that ``is_searched`` keeps rows together by a hash of
+    their keys, their slot, so that ``find`` can leave most of it unread.
     """
 
     versions: Versioned
     schema: StructType
     keys: Sequence[str]
     compact_every: int = 16
+    is_searched: bool = False
 
     def apply(self, changes: DataFrame, increment: int) -> None:
         """Insert or replace rows, and remove those whose optional column ``removed`` is true.
@@ -40,6 +49,9 @@ class KeyedTable:
         if len(whole + recent) >= self.compact_every:
             rows = self._merge(self._read(whole), self._read(recent).unionByName(rows))
             tag += _WHOLE
+        if self.is_searched:
+            slotted = rows.withColumn("slot", self._slot)
+            rows = slotted.hint("rebalance", "slot").sortWithinPartitions("slot")
         with self.versions.publish(tag) as version:
             rows.write.parquet(version.path)
 
@@ -47,6 +59,26 @@ class KeyedTable:
         """The table as of its last complete increment."""
         return self._merge(*map(self._read, self._live_versions()))
 
+    def find(self, wanted: Staged) -> DataFrame:
+        """The current rows whose keys are among those of ``wanted``. No others are merged.
+
+        For a few keys, only the row groups that hold their slots are read, and those without slots.
+        """
+        rows = self._read([*chain(*self._live_versions())], "slot int")
+        if 0 < wanted.count <= MAX_SOUGHT_KEYS:
+            slots = wanted.rows.agg(F.collect_set(self._slot)).first()[0]
+            is_sought = f"slot IN ({', '.join(map(str, slots))})"
+            # Parquet can skip by each of these conditions, but not by the two joined with OR.
+            rows = rows.where(is_sought).union(rows.where("slot IS NULL"))
+        sought = join_null_safe(rows, wanted.for_join.select(*self.keys), self.keys, "left_semi")
+        # The rows of a whole version have no increment and no ``removed``.
+        newest = first_row(sought, self.keys, [F.desc_nulls_last("increment")])
+        return newest.where("removed IS NOT TRUE").select(self.schema.names)
+
+    @property
+    def _slot(self) -> Column:
+        return F.pmod(F.hash(*self.keys), F.lit(SLOTS))
+
     def _live_versions(self) -> tuple[list[Version], list[Version]]:
         """The last version that holds the whole table, if there is one, and those after it."""
         recent = []
@@ -56,9 +88,9 @@ class KeyedTable:
             recent.append(version)
         return [], recent
 
-    def _read(self, versions: list[Version]) -> DataFrame:
-        stored = StructType(list(self.schema)).add("removed", "boolean").add("increment", "long")
-        reader = self.versions.folder.spark.read.schema(stored)
+    def _read(self, versions: list[Version], *more_fields: str) -> DataFrame:
+        stored = [self.schema.toDDL(), "removed boolean", "increment long", *more_fields]
+        reader = self.versions.folder.spark.read.schema(", ".join(stored))
         return reader.parquet(*(version.folder.path for version in versions))
 
     def _merge(self, whole: DataFrame, changes: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 A late fetch can close a gap, take the place of a page's standing fetch or end a crawl early, so a
 stored listing may have to be replaced or withdrawn. Each page is decoded once. Its fetch and its
 flats go to two logs that are partitioned by crawler run. An increment ranks only the crawls that it
-touches, and sets the flats of newly accepted pages against the stored rows. The flats of other runs
-are read only to find a successor for a stored row whose page is no longer accepted.
+touches. It looks up where the stored rows of its URLs came from, and writes just the rows that beat
+them. The flats of later runs are read only to find a successor for a stored row whose page is no
+longer accepted.
 """
 
 from pyspark.sql import DataFrame
@@ -31,7 +32,7 @@ class LiveListings:
     def __init__(self, output: Output):
         self._output = output
         row = StructType([*StructType.fromDDL(_ORIGIN), *RECORD])
-        self._table = KeyedTable(output["live_listings"], row, ["url"])
+        self._table = KeyedTable(output["live_listings"], row, ["url"], is_searched=True)
         self._accepted = KeyedTable(output["accepted_fetches"], row[:1], ["fetch_id"])
 
     def read(self) -> DataFrame:
@@ -62,19 +63,21 @@ class LiveListings:
 
         changed = flats.where(in_reach).join(turned.for_join, "fetch_id")
         offers = stage(_first_sightings(changed))
-        urls = offers.for_join.select("url")
-        known = join_null_safe(self._table.read(), urls, ["url"], "left_semi")
+        known = self._table.find(offers).select("url", "fetch_id", *CRAWL_ORDER)
         stored = stage(
             known.join(turned.for_join, "fetch_id", "left").fillna({"removed": False}),
-            withdrawn=F.count_if("removed"),
+            first_withdrawn=F.min(F.when(F.col("removed"), F.col("batch_id"))),
         )
-        rivals = [offers.rows, stored.rows]
-        if stored.metrics["withdrawn"]:
+        rivals = [offers.rows, stored.rows.withColumn("stays", ~F.col("removed"))]
+        if (first_run := stored.metrics["first_withdrawn"]) is not None:
             orphans = stored.for_join.where("removed").select("url")
-            others = join_null_safe(flats, orphans, ["url"], "left_semi")
+            # A stored row was its URL's first flat, so no earlier run can hold its successor.
+            later = flats.where(F.col("batch_id") >= first_run)
+            others = join_null_safe(later, orphans, ["url"], "left_semi")
             successors = others.join(self._accepted.read(), "fetch_id", "left_semi")
             rivals.append(successors.withColumn("removed", F.lit(False)))
-        self._table.apply(_first_sightings(union_batches(*rivals)), increment)
+        winners = _first_sightings(union_batches(*rivals))
+        self._table.apply(winners.where("stays IS NOT TRUE"), increment)
 
     def _logged(self, name: str, rows: DataFrame) -> DataFrame:
         """Append rows to a log, and return all of it."""
