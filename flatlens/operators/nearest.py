@@ -54,6 +54,11 @@ class TileIndex:
         chosen = _is_among(folder, numbers)
         return replace(self, tiles=self.tiles.where(chosen), listings=self.listings.where(chosen))
 
+    def union(self, other: "TileIndex") -> "TileIndex":
+        """One index of both indexes' listings, which must not share an ``arrival``."""
+        listings = self.listings.unionByName(other.listings)
+        return replace(self, tiles=self.tiles.unionByName(other.tiles), listings=listings)
+
 
 def tile_index(listings: DataFrame) -> TileIndex:
     """An index for one job, of listings whose ``ingest_seq`` is unique. Only narrow rows move."""

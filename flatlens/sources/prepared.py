@@ -2,25 +2,47 @@
 
 Each version is tagged with the state of the listing table's files and with the cleaning rules. So
 it is prepared once per state, serves any later session, and is never mistaken for another state's.
+
+If the table has only gained files with later rows, as it does by a top-up, the new version is a
+*layer* of just those rows, and is searched together with the versions below it. The search is exact
+however tiles overlap, so the answers are those of preparing the whole table again.
 """
 
+import json
+from functools import reduce
+from typing import NamedTuple
 from zlib import crc32
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.operators import cleaning, merging, nearest
 from flatlens.operators.nearest import TileIndex
 from flatlens.schemas import MERGED_LISTING
 from flatlens.sources.output import Output
-from flatlens.sources.tables import table_state
+from flatlens.sources.tables import TableState, table_state
+from flatlens.sources.versions import Folder
 
 PREPARED = "prepared_listings"
+# Each layer gives a search more tiles to visit, so after this many the table is prepared whole.
+MAX_LAYERS = 8
+
+_CONTENTS = "_CONTENTS"
 
 
 class OutdatedListings(RuntimeError):
     """No listings were prepared from the listing table as it is now."""
 
 
+class _Layer(NamedTuple):
+    """Clean rows, and the ``origin``, ``ingest_seq`` and ``arrival`` of the first and the last."""
+
+    rows: DataFrame
+    first: list | None
+    last: list | None
+    below: tuple[str, ...] = ()
+
+
 class PreparedListings:
     """The prepared listings in an output folder. A source is the path of a listing table.
 
@@ -32,7 +54,7 @@ class PreparedListings:
 
     def load(self, source: str) -> TileIndex:
         """The index of the table's present state, for readers. They write nothing."""
-        index = self._find(self._tag(source))
+        index = self._find(_tag(table_state(self._spark, source)))
         if index is None:
             raise OutdatedListings(
                 f"{self._versions.folder.path} was not prepared from {source} as it is now."
@@ -42,20 +64,58 @@ class PreparedListings:
 
     def renewed(self, source: str) -> TileIndex:
         """The index of the table's present state, which is prepared first if it is not there."""
-        tag = self._tag(source)
-        if not self._versions.has(tag):
-            rows = self._spark.read.schema(MERGED_LISTING).parquet(source)
-            rows = rows.withColumn("origin", F.coalesce("origin", F.lit(merging.EXISTING)))
-            clean = merging.with_arrival(cleaning.clean_for_serving(rows))
-            with self._versions.publish(tag) as version:
-                nearest.write_index(clean, version.path)
-        return self._find(tag)
-
-    def _tag(self, source: str) -> str:
-        return f"{table_state(self._spark, source).tag}-{crc32(repr(cleaning.RULES).encode()):X}"
+        state = table_state(self._spark, source)
+        if not self._versions.has(_tag(state)):
+            layer = self._added(source, state) or self._read(source, -(2**63), state.newest)
+            contents = {"below": layer.below, "last": layer.last, "newest": state.newest}
+            with self._versions.publish(_tag(state)) as version:
+                nearest.write_index(layer.rows, version.path)
+                version.write_text(_CONTENTS, json.dumps(contents))
+        return self._find(_tag(state))
+
+    def _added(self, source: str, state: TableState) -> _Layer | None:
+        """The rows that the current version lacks, if they can be laid on top of it."""
+        current = next(self._versions.newest_first(), None)
+        held = _contents(current.folder) if current else {}
+        if not held.get("last") or len(held["below"]) + 1 >= MAX_LAYERS:
+            return None
+        if _tag(table_state(self._spark, source, until=held["newest"])) != current.tag:
+            return None
+        rows, first, last, _ = self._read(source, held["newest"] + 1, state.newest)
+        below = (*held["below"], current.folder.name)
+        if first is None:
+            return _Layer(rows, None, held["last"], below)
+        shift = max(held["last"][2] + 1 - first[2], 0)
+        # Ties go by arrival, and a layer's rows can only arrive after all the others.
+        if first[:2] <= held["last"][:2] or max(last[2], 0) + shift >= 2**63:
+            return None
+        first, last = ([origin, seq, arrival + shift] for origin, seq, arrival in (first, last))
+        return _Layer(rows.withColumn("arrival", F.col("arrival") + shift), first, last, below)
+
+    def _read(self, source: str, since: int, until: int) -> _Layer:
+        """The clean rows of the files that were written in a period. No other file is opened."""
+        written = F.unix_micros("_metadata.file_modification_time").between(since, until)
+        rows = self._spark.read.schema(MERGED_LISTING).parquet(source).where(written)
+        rows = rows.withColumn("origin", F.coalesce("origin", F.lit(merging.EXISTING)))
+        clean = merging.with_arrival(cleaning.clean_for_serving(rows))
+        place = F.struct("origin", "ingest_seq", "arrival")
+        ends = clean.agg(F.min(place), F.max(place)).first()
+        return _Layer(clean, *(end and list(end) for end in ends))
 
     def _find(self, tag: str) -> TileIndex | None:
         for version in self._versions.newest_first():
             if version.tag == tag:
-                return nearest.read_index(self._spark, version.folder.path, MERGED_LISTING)
+                names = [*_contents(version.folder).get("below", []), version.folder.name]
+                paths = ((self._versions.folder / name).path for name in names)
+                layers = (nearest.read_index(self._spark, path, MERGED_LISTING) for path in paths)
+                return reduce(TileIndex.union, layers)
         return None
+
+
+def _tag(state: TableState) -> str:
+    return f"{state.tag}-{crc32(repr(cleaning.RULES).encode()):X}"
+
+
+def _contents(version: Folder) -> dict:
+    """The versions ``below`` this one, its ``last`` row, and the time of its ``newest`` file."""
+    return json.loads(version.read_text(_CONTENTS)) if (version / _CONTENTS).exists() else {}

@@ -15,13 +15,17 @@ class TableState(NamedTuple):
     tag: str
     n_files: int
     size_bytes: int
+    # When the last file was written, in microseconds since the epoch.
+    newest: int
 
 
-def table_state(spark: SparkSession, path: str) -> TableState:
-    """The state of the table at ``path``, from its file listing alone."""
-    files = Folder(spark, path).files()
+def table_state(spark: SparkSession, path: str, until: int = 2**63 - 1) -> TableState:
+    """The state of the table at ``path`` by its file listing alone, up to the time ``until``."""
+    written = F.unix_micros("modificationTime")
+    files = Folder(spark, path).files().where(written <= until)
     digest = F.hex(F.coalesce(F.bit_xor(F.xxhash64(*files.columns)), F.lit(0)))
-    return TableState(*files.agg(digest, F.count("*"), F.zeroifnull(F.sum("length"))).first())
+    size, newest = F.zeroifnull(F.sum("length")), F.zeroifnull(F.max(written))
+    return TableState(*files.agg(digest, F.count("*"), size, newest).first())
 
 
 def table_path(spark: SparkSession, folder: str, name: str) -> str:

@@ -1,8 +1,10 @@
 """The stored index: what it finds, what a search reads of it, and when it is renewed."""
 
+import os
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from flatlens.operators import budgets, comparables, merging, tiles
@@ -123,6 +125,54 @@ def test_rows_appended_to_a_merged_table_are_noticed(spark, tmp_path, out):
         assert tuples(prepared) == [("Aster", 1 + count, 1 + count)]
 
 
+def deliver(source: Path, second: int, rows: list[dict]) -> Path:
+    """Write a file of a listing table, dated so many seconds after the epoch."""
+    file = source / f"{second}.parquet"
+    pq.write_table(b.arrow_table("listings", rows), file)
+    os.utime(file, (second, second))
+    return file
+
+
+def test_added_files_are_prepared_alone_and_searched_with_the_rest(spark, tmp_path, out):
+    (source := tmp_path / "listings").mkdir()
+    rows, asked = sorted(crowded_market(), key=lambda row: row["ingest_seq"]), asked_flats()
+    prepared, half = PreparedListings(Output(spark, out)), len(rows) // 2
+    for second, delivery in enumerate([rows[:half], [], rows[half:]], 1):
+        file = deliver(source, second, delivery)
+        prepared.renewed(str(source))
+        # A prepared file is made unreadable, in a way that its listing does not show.
+        file.write_bytes(b"\0" * file.stat().st_size)
+        os.utime(file, (second, second))
+
+    index = prepared.load(str(source))
+    found = comparables.comparable_listings(spark.createDataFrame(asked, REQUEST), index)
+    assert tuples(found, "request_id", "rank", "ingest_seq") == [
+        (request[0], rank, seq)
+        for request in asked
+        for rank, seq in zip(range(1, 7), distances(request, rows))
+    ]
+
+
+def test_earlier_rows_changed_files_and_many_layers_prepare_the_whole_table(
+    spark, tmp_path, out, monkeypatch
+):
+    monkeypatch.setattr("flatlens.sources.prepared.MAX_LAYERS", 2)
+    (source := tmp_path / "listings").mkdir()
+    output = Output(spark, out)
+
+    def prepared_after(second: int, *counters: int) -> list[int]:
+        deliver(source, second, [b.listing(seq) for seq in counters])
+        PreparedListings(output).renewed(str(source))
+        newest = pq.read_table((output[PREPARED].current() / "listings").path)
+        return newest.sort_by("arrival")["ingest_seq"].to_pylist()
+
+    assert prepared_after(1, 10) == [10]
+    assert prepared_after(2, 5, 20) == [5, 10, 20]
+    assert prepared_after(2, 21) == [10, 21]
+    assert prepared_after(3, 30) == [30]
+    assert prepared_after(4, 40) == [10, 21, 30, 40]
+
+
 @pytest.mark.parametrize("counters", [[5, -3, 9], [2**63 - 1, 0, 1], [2**63 - 1, -(2**63), 7]])
 def test_existing_rows_arrive_before_new_ones_whatever_their_counters(spark, counters):
     rows = sorted((origin, seq) for origin in ("existing", "new") for seq in counters)
