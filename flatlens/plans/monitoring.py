@@ -6,7 +6,7 @@ The stored model is the one among the input tables, or the bundle at ``bundle_di
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatlens.operators import evaluation, explanation, features
+from flatlens.operators import audits, evaluation, explanation, features
 from flatlens.operators.cleaning import keep_clean
 from flatlens.operators.merging import distinct_deliveries
 from flatlens.operators.scoring import Forest
@@ -77,6 +77,14 @@ def unseen_locations(
     return features.unseen_locations(clean, model.labels, model.catalog)
 
 
+def indistinct_neighborhoods(
+    spark: SparkSession, input_dir: str, bundle_dir: str | None = None
+) -> DataFrame:
+    """List the neighborhoods that the stored model prices alike, and how their prices differ."""
+    model = read_model(spark, input_dir, bundle_dir, without=["catalog"])
+    return audits.indistinct_neighborhoods(clean_for_serving(spark, input_dir), model)
+
+
 def shap_values(spark: SparkSession, input_dir: str, bundle_dir: str | None = None) -> DataFrame:
     """Split the prediction for every listing into exact contributions of its six features."""
     explained = explanation.shap_values(*_features_and_forest(spark, input_dir, bundle_dir))

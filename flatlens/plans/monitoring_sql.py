@@ -143,6 +143,20 @@ SELECT city, neighborhood, 'no_listings', 0
 FROM ({PLACES}) ANTI JOIN today USING (city, neighborhood)
 """
 
+INDISTINCT_NEIGHBORHOODS = f"""
+WITH today AS (
+    SELECT city, neighborhood, count(*) AS n, sum(price_per_m2) AS total
+    FROM ({CLEAN_FOR_SERVING}) GROUP BY ALL),
+splits AS (SELECT threshold FROM ({NODES}) WHERE feature = 'neighborhood_enc'),
+placed AS (
+    SELECT *, (SELECT count(*) FROM splits WHERE threshold <= neighborhood_enc) AS splits_below
+    FROM ({coded("FROM today")}) WHERE city_enc IS NOT NULL AND neighborhood_enc IS NOT NULL)
+SELECT city, neighborhood, min(neighborhood) OVER alike AS priced_like,
+    count(*) OVER alike AS group_size, n AS listings, total / n AS mean_ppm2,
+    total / n / (sum(total) OVER alike / sum(n) OVER alike) AS price_ratio
+FROM placed WINDOW alike AS (PARTITION BY city, splits_below) QUALIFY group_size > 1
+"""
+
 
 def _each_feature(template: str, separator: str = ", ") -> str:
     """Fill in the template with each feature's ``name``, position ``j`` and ``bit``."""
