@@ -6,16 +6,19 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatlens.llm.arrays import flat_bytes, offsets_of, ranges, run_offsets, run_sums
 from flatlens.llm.frames import by_number
 from flatlens.llm.lots import draw_lots
 from flatlens.llm.token_ids import ID_BYTES, with_token_ids
+from flatlens.operators.joins import lookup
+from flatlens.operators.ranking import sorted_positions
 
 TIERS = (256, 512, 1024, 2048)
 POOL_BYTES = 4 * 2**20
+STEP_TOKENS, DEVICES = 32_768, 8
 
 # A run of ids: its length, the chunk that it comes from, and its start there.
 Piece = tuple[int, int, int]
@@ -26,8 +29,8 @@ def pack(
     tokenizer_path: str,
     end_id: int,
     tiers: Sequence[int] = TIERS,
-    step_tokens: int = 32_768,
-    devices: int = 8,
+    step_tokens: int = STEP_TOKENS,
+    devices: int = DEVICES,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -41,7 +44,7 @@ def pack(
     A piece has its document's id, ``start``, ``length``, ``doc_tokens``, ``sequence_id``,
     ``offset`` there and ``ids`` (little-endian 32-bit). It also has its sequence's ``tier``,
     ``step_id`` and ``device``. A step holds ``step_tokens`` of one tier, fewer at the end of a
-    pool, where it may leave devices idle. Its sequences have similar attention costs and are dealt
+    pool, which ``fill_steps`` evens out. Its sequences have similar attention costs and are dealt
     to the devices back and forth, so no device has over one sequence's cost more than another.
 
     A null or empty text is the end id alone. Null ids and repeated rows are packed like any others.
@@ -76,6 +79,35 @@ def pack(
     return pieces.withColumnRenamed("doc", id_col)
 
 
+def fill_steps(
+    pieces: DataFrame, step_tokens: int = STEP_TOKENS, devices: int = DEVICES
+) -> DataFrame:
+    """Regroup the sequences of all pools' short steps, so that each tier has at most one left.
+
+    They are sorted by attention cost across all pools and dealt out as in ``pack``, into steps with
+    negative ids. Only ``step_id`` and ``device`` change, and an empty table stays empty. The pieces
+    are read twice, so pass them as stored, with the settings that they were packed with.
+    """
+    sequences = pieces.groupBy("sequence_id", "tier", "step_id").agg(
+        F.struct(-F.sum(F.col("length") * F.col("length")), "sequence_id").alias("dearest_first")
+    )
+    per_step = F.expr(f"{step_tokens} DIV tier")
+    sized = sequences.withColumn("held", F.count("*").over(Window.partitionBy("step_id")))
+    left_over = sized.where(F.col("held") < per_step)
+    step, seat = F.floor(F.col("at") / per_step), F.col("at") % per_step % (2 * devices)
+    moved = lookup(
+        sorted_positions(left_over, "tier", "dearest_first", "at").select(
+            F.col("sequence_id").alias("moved"),
+            (-(step * step_tokens + F.col("tier"))).alias("new_step"),
+            F.least(seat, 2 * devices - 1 - seat).alias("new_device"),
+        )
+    )
+    new = {"step_id": moved["new_step"], "device": moved["new_device"]}
+    columns = (F.coalesce(new[x], pieces[x]) if x in new else pieces[x] for x in pieces.columns)
+    joined = pieces.join(moved, pieces["sequence_id"] == moved["moved"], "left")
+    return joined.select(*columns).toDF(*pieces.columns)
+
+
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """One row per sequence, with its ``ids`` and the ``lengths`` of its pieces for masking."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))

@@ -92,7 +92,7 @@ def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, input_dir: str) -> DataFrame:
     """Pack all documents into sequences of up to 2,048 tokens, with a checksum for each piece."""
     documents = _read(spark, input_dir, "documents")
-    return packing.pack(documents, tokenizer_file(PACKING_TOKENIZER), END_ID).select(
+    pieces = packing.pack(documents, tokenizer_file(PACKING_TOKENIZER), END_ID).select(
         "doc_id",
         "start",
         "length",
@@ -104,6 +104,7 @@ def packed_pieces(spark: SparkSession, input_dir: str) -> DataFrame:
         "step_id",
         "device",
     )
+    return packing.fill_steps(checkpointed(pieces))
 
 
 def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ and of every sum of two, and the polarization identity gives the rest:
     cov(x, y) = (var(x + y) - var(x) - var(y)) / 2
 
 That difference would cancel most digits of a float, so all sums are integers of any size. The fit
-is therefore the same on every cluster and for every order of the rows. The ``Moments`` of two tables
-add up to exactly those of their union, so a growing corpus is refitted by reading only its new rows.
+is therefore the same on every cluster and for every order of the rows. The ``Moments`` of two
+tables add up to exactly those of their union, so a growing corpus is refitted from its new rows.
 """
 
 import json

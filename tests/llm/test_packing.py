@@ -1,5 +1,5 @@
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, batched, cycle
 
 import numpy as np
 import pytest
@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 from flatlens.llm import packing, token_ids
 from flatlens.llm.queries import PACKING_TOKENIZER
 from flatlens.llm.word_cache import tokenizer_file
+from flatlens.operators import staging
 from tests.comparing import tuples
 from tests.llm.samples import ODD_TEXTS, prose, stored_texts, texts_table
 
@@ -142,6 +143,33 @@ def test_a_very_long_text_is_packed_whole_and_devices_get_even_costs(spark, smal
         assert spread <= max(by_sequence.values()) - cheapest
 
 
+def test_the_short_steps_of_all_pools_are_filled_up(spark, small, monkeypatch):
+    monkeypatch.setattr(packing, "POOL_BYTES", 40_000)
+    docs = texts_table(spark, stored_texts(small))
+    packed = packing.pack(docs, tokenizer_file(PACKING_TOKENIZER), 1, step_tokens=8192, devices=2)
+    packed = staging.checkpointed(packed.withColumn("moved", packed["start"]))
+    before = packed.collect()
+    expected, left_over = {}, defaultdict(list)
+    for step in grouped(before, "step_id", "offset").values():
+        sequences = grouped(step, "sequence_id", "offset")
+        for key, own in sequences.items():
+            expected[key] = own[0].step_id, own[0].device
+            if len(sequences) * own[0].tier < 8192:
+                left_over[own[0].tier].append((-sum(x.length**2 for x in own), key))
+    assert any(len(waiting) * tier > 8192 for tier, waiting in left_over.items())
+    for tier, waiting in left_over.items():
+        for number, step in enumerate(batched(sorted(waiting), 8192 // tier)):
+            for (_, key), device in zip(step, cycle([0, 1, 1, 0])):
+                expected[key] = -(number * 8192 + tier), device
+
+    for broadcast_limit in (staging.BROADCAST_LIMIT_BYTES, 0):
+        monkeypatch.setattr(staging, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+        filled = packing.fill_steps(packed, step_tokens=8192, devices=2)
+        assert {x.sequence_id: (x.step_id, x.device) for x in filled.collect()} == expected
+    assert tuples(filled.drop("step_id", "device")) == tuples(packed.drop("step_id", "device"))
+    assert packing.fill_steps(packed.limit(0)).collect() == []
+
+
 def test_a_long_gap_takes_a_whole_short_document_before_it_cuts_one():
     assert list(packing.plan_sequences([25, 6, 8, 3], [8, 32])) == [
         (32, [(25, 0, 0), (6, 1, 0), (1, 3, 0)]),
