@@ -1,4 +1,4 @@
-"""Byte-pair encoding and decoding of whole tables, by a vocabulary file of ``tokenizers``.
+"""Byte-pair encoding and decoding of whole tables, by a file of ``tokenizers`` or ``tiktoken``.
 
 A short word is merged in one contiguous array that holds the ranks of its adjacent parts: find the
 least, delete that boundary, and look up the two ranks beside it again. The ``tokenizers`` library
@@ -9,6 +9,7 @@ apply.
 import json
 import re
 from array import array
+from base64 import b64decode
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -152,6 +153,24 @@ class Merges:
         return parts, bounds
 
 
+class RankedTokens(Merges):
+    """The merges that a rank file implies: any two parts that spell a token, ranked by its id."""
+
+    def __init__(self, vocabulary: dict[str, int]):
+        super().__init__(vocabulary, [])
+        halves = ((token[:at], token[at:]) for token in vocabulary for at in range(1, len(token)))
+        self.ranks = {
+            (vocabulary[a], vocabulary[b]): vocabulary[a + b]
+            for a, b in halves
+            if a in vocabulary and b in vocabulary
+        }
+        self.results = range(max(vocabulary.values()) + 1)
+
+    def ids(self, word: str) -> list[int] | array:
+        """A word that is a token stands for it, even if no merges lead there."""
+        return [self.vocabulary[word]] if word in self.vocabulary else super().ids(word)
+
+
 class BpeModel:
     """A byte-level BPE vocabulary file. Its truncation and padding are ignored.
 
@@ -160,12 +179,10 @@ class BpeModel:
     """
 
     def __init__(self, path: str, match_special: bool = True):
-        settings = json.loads(Path(path).read_text(encoding="utf-8"))
+        settings = self._settings(Path(path))
         if reason := _unsupported(settings):
             raise ValueError(f"{path} is not supported: {reason}")
-        model, added = settings["model"], settings["added_tokens"]
-        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self.merges = Merges(model["vocab"], pairs, model.get("end_of_word_suffix") or "")
+        self.merges, added = self._merges(settings["model"]), settings["added_tokens"]
         self._added = {token["content"]: token["id"] for token in added}
         self._decodes_bytes = settings["decoder"] is not None
         no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
@@ -182,14 +199,19 @@ class BpeModel:
             token.isalpha() or re.search(r"\s", token) or len(_words(pa.array([token]))[0]) > 1
             for token in matched
         )
+        # Blanks before an added token end a text as far as the pre-tokenizer knows, and stay whole.
+        openers = sorted({token.encode()[0] for token in matched})
+        self._kinds = bytes(_UNSURE if x in openers else _KIND_OF_BYTE[x] for x in range(256))
+        not_before = b"".join(rb"(?! \x%02x)" % value for value in openers)
+        self._border = re.compile(WORD_BORDER.pattern + not_before)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of the texts in them."""
         if not self._by_word:
             return self._cache.values(binaries(*flat_bytes(texts)), "u4")
         found, counts = [np.zeros(0, "u4")], np.zeros(len(texts), np.int64)
-        for stride in strides(texts, WORD_BORDER):
-            words, first = _words(stride.texts)
+        for stride in strides(texts, self._border):
+            words, first = _words(stride.texts, self._kinds)
             ids, offsets = self._cache.values(words, "u4")
             found.append(ids)
             counts[stride.rows] += np.diff(offsets[first])
@@ -211,6 +233,13 @@ class BpeModel:
             for token in self._tokens()
         ]
 
+    def _settings(self, file: Path) -> dict:
+        return json.loads(file.read_text(encoding="utf-8"))
+
+    def _merges(self, model: dict) -> Merges:
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        return Merges(model["vocab"], pairs, model.get("end_of_word_suffix") or "")
+
     def _tokens(self) -> list[str]:
         by_id = {number: token for token, number in (self.merges.vocabulary | self._added).items()}
         return [by_id.get(number, "") for number in range(max(by_id) + 1)]
@@ -247,6 +276,38 @@ class BpeModel:
         return ids
 
 
+class RankFileModel(BpeModel):
+    """A rank file of ``tiktoken``: on each line a token's bytes in Base64, and its id.
+
+    Such a file names neither its split pattern nor its special tokens. Texts are split by the
+    pattern of byte-level BPE: contractions, letters, digits, other marks and white space. The
+    strings in ``special`` stand for the ids given there; without it, all text is plain.
+    """
+
+    def __init__(self, path: str, special: dict[str, int] | None = None):
+        self._special = special or {}
+        super().__init__(path)
+
+    def _settings(self, file: Path) -> dict:
+        entries = filter(None, map(bytes.split, file.read_bytes().splitlines()))
+        vocabulary = {
+            "".join(_SYMBOLS[value] for value in b64decode(token)): int(rank)
+            for token, rank in entries
+        }
+        ids = [*vocabulary.values(), *self._special.values()]
+        if len(set(ids)) < len(ids):
+            raise ValueError(f"{file} and its special tokens use an id twice")
+        added = [{"content": x, "id": self._special[x], "special": True} for x in self._special]
+        return _SPACE_FIRST | {
+            "model": {"type": "BPE", "vocab": vocabulary},
+            "decoder": _SPACE_FIRST["pre_tokenizer"],
+            "added_tokens": added,
+        }
+
+    def _merges(self, model: dict) -> Merges:
+        return RankedTokens(model["vocab"])
+
+
 def _unsupported(settings: dict) -> str | None:
     """Why a tokenizer's ids or texts could not be reproduced, if they could not."""
     model = settings["model"]
@@ -259,18 +320,18 @@ def _unsupported(settings: dict) -> str | None:
         return f"its decoder is {settings['decoder']['type']}"
     flags = ["single_word", "lstrip", "rstrip", *(["normalized"] if settings["normalizer"] else [])]
     used = [name for name in _UNSUPPORTED if model.get(name)]
-    used += [name for name in flags if any(token[name] for token in settings["added_tokens"])]
+    used += [name for name in flags if any(token.get(name) for token in settings["added_tokens"])]
     return f"it uses {', '.join(used)}" if used else None
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _words(texts: pa.Array, kind_of_byte: bytes = _KIND_OF_BYTE) -> tuple[pa.Array, np.ndarray]:
     """Cut texts where the pre-tokenizer surely does, so that each distinct piece is merged once.
 
     That is before the last blank of a run, also after it unless it is a space, and between a letter
     and a punctuation mark. Returns all pieces in order, and the offsets of the texts in them.
     """
     data, offsets = flat_bytes(texts)
-    kinds = translated(data, _KIND_OF_BYTE)
+    kinds = translated(data, kind_of_byte)
     is_edge = np.zeros(len(data) + 1, bool)
     is_edge[offsets] = True
     last_blank = (kinds[:-1] == _BLANK) & (kinds[1:] >= _VISIBLE) & ~is_edge[1:-1]

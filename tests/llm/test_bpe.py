@@ -57,6 +57,15 @@ def test_long_words_get_the_ids_of_merging_them_whole(monkeypatch, name, short_w
     assert by_model(bpe.BpeModel(path), words) == by_library(path, words)
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_blanks_before_a_special_token_stay_together(monkeypatch, name):
+    monkeypatch.setattr(arrays, "SLICE_BYTES", 1)
+    runs = map("".join, product(["", " ", "\n", "\xa0"], repeat=3))
+    texts = [f"end{run}{token}{run}next" for run in runs for token in ("<|endoftext|>", "<b>")]
+    path = tokenizer_file(name)
+    assert by_model(bpe.BpeModel(path), texts) == by_library(path, texts)
+
+
 def test_the_lowest_rank_merges_first_and_ties_go_to_the_left(monkeypatch):
     merges = [["c", "c"], ["b", "c"], ["a", "b"], ["a", "a"], ["aa", "ab"], ["ab", "cc"]]
     tokens = ["a", "b", "c", *map("".join, merges)]
