@@ -6,7 +6,7 @@ open suffix. Neighboring fragments compose, and composing is associative. So the
 text are aligned in different tasks, and a tree of aggregations puts them together.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property, partial, reduce
 
 import pyarrow as pa
@@ -28,6 +28,10 @@ _FRAGMENT = (
 )
 _AXES = ("byte", *SIDES)
 _POSITION = "struct<byte: bigint, a: bigint, b: bigint>"
+_LINK = (
+    "struct<byte_start: bigint, byte_end: bigint, a_position: bigint, a_id: int, a_share: double,"
+    " b_position: bigint, b_id: int, b_share: double>"
+)
 _SCORES = ("n_links", "n_best", "count_sum")
 
 
@@ -132,6 +136,50 @@ class Alignment:
             "row", F.col("id").alias(self._id_col), number.alias("group"), *bounds
         )
 
+    def links(self) -> DataFrame:
+        """One row per ``row`` and pair of overlapping tokens, with the id.
+
+        ``byte_start`` and ``byte_end`` bound the shared bytes, counted as in ``spans``. Each side
+        has its token's position (from 0), its id, and the share of its bytes that lie there:
+        ``a_position``, ``a_id``, ``a_share`` and the same for B. A text without tokens has no rows.
+        """
+        whole, parted = (self._chunks.where(f"n_chunks {test}") for test in ("= 1", "> 1"))
+        origins = _range_origins(self._cuts(spread(parted, "row", "place")))
+        placed = parted.join(origins.select("row", "place", "origin"), ["row", "place"])
+        ranges = spread(placed, "row", "place").unionByName(whole, allowMissingColumns=True)
+        found = self._per_chunk(ranges, token_chunks.overlaps, links=f"array<{_LINK}>")
+        axes = {"byte_start": "byte", "byte_end": "byte", "a_position": "a", "b_position": "b"}
+        return (
+            found.select("row", "id", "origin", F.inline("links"))
+            .withColumns({x: F.col(x) + F.zeroifnull(f"origin.{axes[x]}") for x in axes})
+            .drop("origin")
+            .withColumnRenamed("id", self._id_col)
+        )
+
+    def carry(self, values: DataFrame, source: str = "b") -> DataFrame:
+        """Hand per-token numbers, such as log probabilities, from one side to the other.
+
+        ``values`` has the id, and the ``position`` and ``value`` of tokens of the side ``source``.
+        Each is divided among the other side's tokens by the bytes they share, which keeps the sum
+        of every group. The result has ``row``, the id, ``position`` and ``value`` for each token of
+        that side. Values given twice add up. Null values, null ids and unknown positions match
+        nothing, and a token that receives nothing has null.
+        """
+        if source not in SIDES:
+            raise ValueError(f"The source is one of the sides {SIDES}")
+        (target,) = set(SIDES) - {source}
+        keys = ["id", f"{source}_position"]
+        given = values.select(self._id_col, "position", "value").toDF(*keys, "value")
+        summed = given.groupBy(keys).agg(F.sum("value").alias("value"))
+        return (
+            self.links()
+            .withColumnRenamed(self._id_col, "id")
+            .transform(join_lookup, summed, keys, "row", "left")
+            .groupBy("row", "id", F.col(f"{target}_position").alias("position"))
+            .agg(F.sum(F.col("value") * F.col(f"{source}_share")).alias("value"))
+            .withColumnRenamed("id", self._id_col)
+        )
+
     def pair_counts(self) -> DataFrame:
         """Each ``a_id`` and ``b_id`` whose tokens overlap somewhere, and their ``count`` of links.
 
@@ -158,18 +206,22 @@ class Alignment:
         return joined.withColumn("is_best", F.col("uses") == F.col("highest"))
 
     def _cuts(self, chunks: DataFrame) -> DataFrame:
-        lengths = self._lengths
+        made = {"cuts": f"array<{_POSITION}>", "end": _POSITION}
+        return self._per_chunk(chunks, token_chunks.group_ends, **made)
+
+    def _per_chunk(self, chunks: DataFrame, find: Callable[..., dict], **made: str) -> DataFrame:
+        """The chunks' tokens give way to the columns that ``find`` derives, of the types given."""
+        lengths, others = self._lengths, chunks.drop("n_chunks", *TOKENS).columns
 
         def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in text_slices(batch["tokens"]):
-                    names = {name: batch[name][part] for name in ("row", "id", "place")}
-                    found = token_chunks.group_ends(lengths, batch["tokens"][part])
-                    yield pa.record_batch(names | found)
+                    names = {name: batch[name][part] for name in others}
+                    yield pa.record_batch(names | find(lengths, batch["tokens"][part]))
 
-        given = chunks.select("row", "id", "place", F.struct(*TOKENS).alias("tokens"))
-        made = {"cuts": F.lit(None).cast(f"array<{_POSITION}>"), "end": F.lit(None).cast(_POSITION)}
-        return given.mapInArrow(locate, given.drop("tokens").withColumns(made).schema)
+        given = chunks.select(*others, F.struct(*TOKENS).alias("tokens"))
+        typed = {name: F.lit(None).cast(kind) for name, kind in made.items()}
+        return given.mapInArrow(locate, given.drop("tokens").withColumns(typed).schema)
 
     def _fragments(self, chunks: DataFrame) -> DataFrame:
         lengths = self._lengths

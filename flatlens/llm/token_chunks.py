@@ -145,6 +145,29 @@ def group_ends(lengths: Sequence[np.ndarray], chunks: pa.StructArray) -> dict:
     return {"cuts": pa.ListArray.from_arrays(offsets, cuts), "end": end}
 
 
+def overlaps(lengths: Sequence[np.ndarray], chunks: pa.StructArray) -> dict:
+    """Each chunk's ``links``: the shared bytes, and each side's token with the share they have.
+
+    Places are counted from the start of the chunk in which the link ends, so one may be negative.
+    """
+    (a, b), marks, edges = _lay_out(lengths, chunks)
+    ends = np.flatnonzero(marks)
+    starts, offsets = np.append(0, ends)[:-1], ends.searchsorted(edges, "right")
+    lead = np.minimum(*(chunks.field(f"{name}_lead").to_numpy() for name in SIDES))
+    filled = np.diff(offsets) > 0
+    starts[offsets[:-1][filled]] -= lead[filled]
+    chunk = np.arange(len(chunks)).repeat(np.diff(offsets))
+    fields = {"byte_start": starts - edges[chunk], "byte_end": ends - edges[chunk]}
+    for name, side, table in zip(SIDES, (a, b), lengths):
+        token = side.ends.searchsorted(ends)
+        fields[f"{name}_position"] = token - side.offsets[chunk]
+        fields[f"{name}_id"] = side.ids[token].astype(np.int32)
+        fields[f"{name}_share"] = (ends - starts) / table[side.ids[token]]
+    goes_on = a.is_clipped & b.is_clipped
+    ended = {name: np.delete(x, offsets[1:][goes_on] - 1) for name, x in fields.items()}
+    return {"links": lists(pa.record_batch(ended).to_struct_array(), offsets - offsets_of(goes_on))}
+
+
 def group_labels(n_ids: int) -> pa.Array:
     """Every id as text: after a comma, as the first of a group, and as its first of side B."""
     labels = [f"{mark}{number}" for mark in ",;|" for number in range(n_ids)]
