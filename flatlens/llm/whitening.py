@@ -7,7 +7,8 @@ and of every sum of two, and the polarization identity gives the rest:
 
 That difference would cancel most digits of a float, so all sums are integers of any size. The fit
 is therefore the same on every cluster and for every order of the rows. The ``Moments`` of two
-tables add up to exactly those of their union, so a growing corpus is refitted from its new rows.
+tables add up to exactly those of their union, and subtract as exactly. So a changing corpus is
+refitted from the rows that came and went.
 """
 
 import json
@@ -32,6 +33,7 @@ BLOCK_ROWS = 1024
 _SMALL = 2**24
 _WIDE = pa.decimal128(38, 0)
 _MOMENTS_FILE = "moments.json"
+_NO_PART = "Only the moments of rows that were counted can be taken away"
 
 
 @dataclass(frozen=True)
@@ -111,17 +113,17 @@ class Moments:
 
     def __add__(self, other: "Moments") -> "Moments":
         """The moments of both tables' rows. Unless one is empty, they must be read alike."""
-        mine, theirs = self.center, other.center
-        if not mine.n or not theirs.n:
-            return self if mine.n else other
-        if (len(mine.whole), mine.reading) != (len(theirs.whole), theirs.reading):
-            raise ValueError("Only moments of the same dimensions and fixed point add up")
-        both = Center.of(mine.n + theirs.n, mine.sums + theirs.sums, mine.reading)
-        squares = sum(
-            (part.spreads + _with_pair_sums(part.center.sums) ** 2) // part.center.n
-            for part in (self, other)
-        )
-        return Moments(both, both.n * squares - _with_pair_sums(both.sums) ** 2)
+        return self._changed_by(other, 1) if self.center.n else other
+
+    def __sub__(self, other: "Moments") -> "Moments":
+        """The moments without some of the rows, such as those that deduplication has dropped.
+
+        However far out those rows lay, they leave no trace. Moments that cannot be a part of these
+        are refused, but not every row that was never counted can be told from one that was.
+        """
+        if other.center.n > self.center.n:
+            raise ValueError(_NO_PART)
+        return self._changed_by(other, -1)
 
     def covariance(self) -> np.ndarray:
         """The covariance matrix, each entry rounded once."""
@@ -145,6 +147,24 @@ class Moments:
         signs = np.sign(directions[np.abs(directions[:, kept]).argmax(axis=0), kept])
         return Whitening(self.center, directions[:, kept] * signs, variances[kept], spread.trace())
 
+    def _changed_by(self, other: "Moments", sign: int) -> "Moments":
+        mine, theirs = self.center, other.center
+        if not theirs.n:
+            return self
+        if (len(mine.whole), mine.reading) != (len(theirs.whole), theirs.reading):
+            raise ValueError("Only moments of the same dimensions and fixed point add up")
+        n, sums = mine.n + sign * theirs.n, mine.sums + sign * theirs.sums
+        squares = self._squares() + sign * other._squares()
+        spreads = n * squares - _with_pair_sums(sums) ** 2
+        if (spreads < 0).any() or (not n and squares.any()):
+            raise ValueError(_NO_PART)
+        kept = slice(None if n else 0)
+        return Moments(Center.of(n, sums[kept], mine.reading), spreads[kept])
+
+    def _squares(self) -> np.ndarray:
+        """The sums of squares around zero, which add up whatever the means are."""
+        return (self.spreads + _with_pair_sums(self.center.sums) ** 2) // self.center.n
+
 
 def fit(
     vectors: DataFrame,

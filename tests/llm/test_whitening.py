@@ -134,3 +134,21 @@ def test_the_query_whitens_all_finite_vectors(spark, small, tmp_path):
 
     table.limit(0).write.parquet(str(tmp_path / "empty" / "embeddings.parquet"))
     assert queries.whitened_embeddings(spark, str(tmp_path / "empty")).collect() == []
+
+
+def test_dropped_rows_leave_no_trace_in_the_moments(spark):
+    def moments(vectors: list) -> whitening.Moments:
+        rows = spark.createDataFrame([(x,) for x in vectors], "embedding array<double>")
+        return whitening.measure(rows.coalesce(2))
+
+    kept = np.random.default_rng(7).normal(size=(40, 3)).tolist()
+    dropped = [kept[0], [1e12, -1e12, 3.0], None]
+    everything, gone, expected, nothing = map(moments, (kept + dropped, dropped, kept, []))
+    left = everything - gone - nothing
+    assert (left.center.n, left.center.sums.tolist()) == (40, expected.center.sums.tolist())
+    assert left.spreads.tolist() == expected.spreads.tolist()
+    assert (gone - gone).whitening(2).explained == []
+    assert (gone - gone + expected).spreads.tolist() == expected.spreads.tolist()
+    for whole, part in [(gone, everything), (expected, gone), (nothing, gone)]:
+        with pytest.raises(ValueError, match="were counted"):
+            whole - part
