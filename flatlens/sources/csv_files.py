@@ -1,14 +1,17 @@
 """Listing CSV files: UTF-8, a header in each file, and quotes doubled inside quoted fields."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flatlens.functions.numbers import format_decimal, nan_to_null
 from flatlens.functions.once import fields_once
+from flatlens.operators.joins import join_lookup
 from flatlens.operators.staging import concurrently
 from flatlens.schemas import RECORD, RECORD_COLUMNS
-from flatlens.sources.csv_splits import read_record_texts
+from flatlens.sources.csv_splits import Header, read_headed_texts
 from flatlens.sources.exports import Export
 from flatlens.sources.output import Output
 from flatlens.sources.versions import Folder
@@ -34,6 +37,10 @@ RECORDS_PER_FILE = 1_000_000
 # Spark merges the empty ones away.
 _CITY_PARTITIONS = 1024
 _HEADER = f"{','.join(RECORD_COLUMNS)}\n".encode()
+_ANY_RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
+# A file's first line is a header if it names these columns, without which no listing is of use.
+_NEEDED = ("area_m2", "city", "price")
+_LAYOUT = "file_name string, header_id long, width int, places array<int>"
 
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
@@ -42,17 +49,29 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     A record may have line breaks inside quotes. One without exactly ten fields has its whole text
     in ``damaged``. ``line_id`` counts all records from 0, headers included, in the order of the
     file names. A large file is read by many tasks, and an export that is being replaced is refused.
+
+    Each file's header may put the columns in an order of its own, add others such as an index, and
+    leave out any but the city, price and area. Its records then need as many fields as it has.
+    Absent columns are null, and of two with one name the first counts.
     """
+    source = Export(Folder(spark, path)).finished().path
+    records, headers = read_headed_texts(spark, source, _NEEDED[0].encode())
+    width, places = len(RECORD_COLUMNS), range(len(RECORD_COLUMNS))
+    if layouts := list(filter(None, map(_own_layout, headers))):
+        table = spark.createDataFrame(layouts, _LAYOUT)
+        records = join_lookup(records, table, ["file_name"], "line_id", "left")
+        records = records.where(~F.col("line_id").eqNullSafe(F.col("header_id")))
+        places = [F.coalesce(F.get("places", at), F.lit(at)) for at in places]
+        width = F.coalesce("width", F.lit(width))
     text = F.col("text")
     as_written = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({FIELD}),"))
     quoted = F.transform(as_written, _unquoted)
-    found = F.when(~text.contains('"'), F.split(text, ",")).when(text.rlike(WHOLE_RECORD), quoted)
-    is_whole = F.size("fields").eqNullSafe(len(RECORD_COLUMNS))
-    values = (F.get("fields", at) for at in range(len(RECORD_COLUMNS)))
+    found = F.when(~text.contains('"'), F.split(text, ",")).when(text.rlike(_ANY_RECORD), quoted)
+    is_whole = F.size("fields").eqNullSafe(width)
+    values = (F.get("fields", at) for at in places)
     fields = (F.when(is_whole & (value != ""), value) for value in values)
     return (
-        read_record_texts(spark, Export(Folder(spark, path)).finished().path)
-        .select("*", fields_once(F.struct(found.alias("fields"))))
+        records.select("*", fields_once(F.struct(found.alias("fields"))))
         .select("line_id", "file_name", *fields, F.when(~is_whole, text))
         .toDF("line_id", "file_name", *RECORD_COLUMNS, "damaged")
     )
@@ -120,6 +139,15 @@ def complete_csvs(output: Output) -> None:
         output.export(name).complete()
 
 
+def _own_layout(header: Header) -> tuple | None:
+    """The row of ``_LAYOUT`` for a header other than the usual one. An absent column is at -1."""
+    names = [name.strip('"') for name in re.findall(f"({FIELD}),", f"{header.text.rstrip()},")]
+    if tuple(names) == RECORD_COLUMNS or not set(_NEEDED) <= set(names):
+        return None
+    places = [names.index(name) if name in names else -1 for name in RECORD_COLUMNS]
+    return header.file_name, header.line_id, len(names), places
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)

@@ -13,7 +13,10 @@ import pyarrow.compute as pc
 
 SPLIT = ("file_name", "start", "length")
 # Each array has one entry for a split that starts outside quotes, and one for inside.
-SUMMARY = "file_name string, start long, length long, ended array<long>, inside array<boolean>"
+SUMMARY = (
+    "file_name string, start long, length long, ended array<long>, inside array<boolean>,"
+    " header binary"
+)
 PIECE = "line_id long, file_name string, start long, text binary, is_whole boolean"
 
 Split = tuple[str, int, int]
@@ -21,14 +24,18 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def summarize(batches: Batches) -> Batches:
-    """Per split, the number of records that have ``ended`` in it and whether it ends ``inside``."""
+    """Per split, the number of records that have ``ended`` in it and whether it ends ``inside``.
+
+    ``header`` is that of its first line.
+    """
     for split, runs in _by_split(batches):
-        ended, inside = [0, 0], [False, True]
+        ended, inside, header = [0, 0], [False, True], None
         for lines in runs:
+            header = lines["header"][0].as_py() if header is None else header
             for case in range(2):
                 states = _ends_inside(lines, inside[case])
                 ended[case], inside[case] = ended[case] + int((~states).sum()), bool(states[-1])
-        summary = dict(zip(SPLIT, split), ended=ended, inside=inside)
+        summary = dict(zip(SPLIT, split), ended=ended, inside=inside, header=header)
         yield pa.RecordBatch.from_pylist([summary])
 
 

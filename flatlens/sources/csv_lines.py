@@ -20,7 +20,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the typed record to every line but empty ones and headers, or a ``reason`` to reject it.
 
     The reason is the first of ``field_count``, ``no_city``, ``bad_number`` and ``bad_flag`` that
-    applies, and null for a sound line.
+    applies, and null for a sound line. ``is_suspect`` is a cheap test that no damaged line escapes.
     """
     line = F.col("line_text")
     # A leading marker field keeps the parser from taking a city's start for a byte-order mark.
@@ -28,7 +28,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     fields = F.from_csv(marked, f"_marker string, {TEXT_RECORD}", DIALECT)
     split = lines.where((line != "") & ~line.rlike(_HEADER)).select("*", fields_once(fields))
     checked = _checked(split, F.col("_marker").isNotNull())
-    return checked.select(*lines.columns, "_record.*", "reason")
+    is_suspect = (~line.rlike(_PLAINLY_SOUND)).alias("is_suspect")
+    return checked.select(*lines.columns, "_record.*", "reason", is_suspect)
 
 
 def parse_records(records: DataFrame, any_double: bool = False) -> DataFrame:
@@ -42,8 +43,10 @@ def parse_records(records: DataFrame, any_double: bool = False) -> DataFrame:
     filled = records.where(F.coalesce(damaged != "", ~is_header))
     checked = _checked(filled, damaged.isNull(), any_double)
     text = F.coalesce(damaged, F.to_csv(F.struct(*RECORD_COLUMNS), DIALECT))
-    line_text = F.when(F.col("reason").isNotNull(), text).alias("line_text")
-    return checked.select("line_id", "file_name", line_text, "_record.*", "reason")
+    is_suspect = F.col("reason").isNotNull()
+    line_text = F.when(is_suspect, text).alias("line_text")
+    parsed = checked.select("line_id", "file_name", line_text, "_record.*", "reason")
+    return parsed.withColumn("is_suspect", is_suspect)
 
 
 def _checked(split: DataFrame, is_whole: Column, any_double: bool = False) -> DataFrame:
@@ -80,7 +83,7 @@ def accepted_lines(parsed: DataFrame) -> DataFrame:
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The damaged lines. One pattern clears the ordinary lines before any is split."""
-    damaged = parsed.where(~F.col("line_text").rlike(_PLAINLY_SOUND) & F.col("reason").isNotNull())
+    damaged = parsed.where(F.col("is_suspect") & F.col("reason").isNotNull())
     return damaged.select("line_id", "file_name", "line_text", "reason")
 
 

@@ -9,6 +9,7 @@ those are shuffled.
 
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -27,16 +28,39 @@ _QUOTED = '"(?:[^"]++|"")*+'
 _ENDS_INSIDE = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 
 
+class Header(NamedTuple):
+    """The first line of a file."""
+
+    file_name: str
+    line_id: int
+    text: str
+
+
 def read_record_texts(spark: SparkSession, path: str) -> DataFrame:
     """Each record's ``text`` without its line end, its ``file_name`` and its ``line_id``.
 
     The ids count from 0 without gaps, through the files in the order of their names. A quote that
     is never closed ends with its file. The files are only read, and nothing is stored in between.
     """
-    lines = _read_lines(spark, path)
+    return read_headed_texts(spark, path)[0]
+
+
+def read_headed_texts(
+    spark: SparkSession, path: str, header_word: bytes | None = None
+) -> tuple[DataFrame, list[Header]]:
+    """``read_record_texts``, and those first lines of files that contain ``header_word``."""
+    lines, line = _read_lines(spark, path), F.col("line")
+    may_be_header = (F.col("start") == 0) & F.contains(line, F.lit(header_word).cast("binary"))
+    narrow = lines.withColumn("header", F.when(may_be_header, line).otherwise(b"")).drop("line")
     # One row per split, of which Spark's own list of tasks holds as many.
-    summaries = lines.drop("line").mapInArrow(csv_lexing.summarize, SUMMARY).toArrow()
+    summaries = narrow.mapInArrow(csv_lexing.summarize, SUMMARY).toArrow()
     entries, cut = _chain(summaries)
+    headers = [
+        Header(split[0], entries[split][0], row["header"].decode("utf-8-sig", "replace"))
+        for row in summaries.to_pylist()
+        if row["header"]
+        for split in [itemgetter(*SPLIT)(row)]
+    ]
     shared = spark.sparkContext.broadcast(entries)
 
     def pieces(some: DataFrame) -> DataFrame:
@@ -50,7 +74,7 @@ def read_record_texts(spark: SparkSession, path: str) -> DataFrame:
         mended = pieces(at_borders).where(~F.col("is_whole")).groupBy("line_id", "file_name")
         records = records.union(mended.agg(joined))
     text = F.rtrim(F.make_valid_utf8(F.col("text").cast("string")), F.lit("\r"))
-    return records.withColumn("text", text)
+    return records.withColumn("text", text), headers
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
