@@ -71,3 +71,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def is_among(column: str, numbers: Sequence[int]) -> Column:
+    """``isin`` as one text, which spares a long list a call into the JVM for each number."""
+    return F.expr(f"{column} IN ({', '.join(map(str, sorted(numbers)))})" if numbers else "false")

@@ -5,16 +5,18 @@ a union and an aggregation rather than a join: every task first reduces its own
 URL, so a promoted offer with millions of sightings weighs no more than any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
+from flatlens.functions.numbers import nan_to_null
 from flatlens.operators.joins import join_lookup, join_null_safe
 from flatlens.operators.ranking import Order
 from flatlens.operators.staging import Staged, checkpointed
-from flatlens.schemas import RECORD_COLUMNS
+from flatlens.schemas import RECORD, RECORD_COLUMNS
 
 EXISTING, NEW = "existing", "new"
 ARRIVAL = ("ingest_seq",)
@@ -78,18 +80,18 @@ def with_origin(existing: DataFrame, new: DataFrame) -> DataFrame:
 def with_arrival(merged: DataFrame) -> DataFrame:
     """Add ``arrival``, one number that orders rows by ``origin`` and then by ``ingest_seq``.
 
-    The new rows' counter is shifted past the existing rows'. Only if the two together outgrow 64
-    bits are the rows sorted and numbered.
+    The new rows' counter is shifted past the existing rows'. The rows are sorted and numbered only
+    if the two together outgrow 64 bits, or if deliveries have used a counter value twice. Such rows
+    go in the order of their URLs.
     """
     seq, is_new = F.col("ingest_seq"), F.col("origin") == NEW
     ends = F.max(F.when(~is_new, seq)), F.min(F.when(is_new, seq)), F.max(F.when(is_new, seq))
-    last_existing, first_new, last_new = found = merged.agg(*ends).first()
-    if None in tuple(found):
-        return merged.withColumn("arrival", seq)
-    shift = max(last_existing + 1 - first_new, 0)
-    if max(last_new, 0) + shift < 2**63:
+    repeats = F.count("*") - F.count_distinct("origin", seq)
+    last_existing, first_new, last_new, n_repeats = merged.agg(*ends, repeats).first()
+    shift = 0 if None in (last_existing, first_new) else max(last_existing + 1 - first_new, 0)
+    if not n_repeats and max(last_new or 0, 0) + shift < 2**63:
         return merged.withColumn("arrival", seq + F.when(is_new, shift).otherwise(0))
-    in_order = merged.orderBy("origin", seq)
+    in_order = merged.orderBy("origin", seq, *({"url"} & set(merged.columns)))
     return checkpointed(in_order.withColumn("arrival", F.monotonically_increasing_id()))
 
 
@@ -163,6 +165,39 @@ def upsert_latest(stored: DataFrame, scraped: DataFrame) -> DataFrame:
     )
 
 
+def newest_sightings(scraped: DataFrame) -> DataFrame:
+    """The last row of each linked offer, by ``scraped_at`` and then by ``ingest_seq``."""
+    latest_first = (F.bitwise_not(x) for x in (F.unix_micros("scraped_at"), "ingest_seq"))
+    return dedup_by_url(scraped.where(F.col("url").isNotNull()), list(latest_first))
+
+
+def offer_changes(sighted: DataFrame) -> DataFrame:
+    """How each sighting differs from the row in its struct ``stored``, which may be null.
+
+    ``status`` is ``new``, ``unchanged`` or ``changed``. Three columns name the fields that differ,
+    separated by commas: ``revised`` have another value, ``filled`` were missing and are stated now,
+    and ``cleared`` the reverse. NaN counts as missing, and texts are compared exactly.
+    """
+    is_known = F.col("stored").isNotNull()
+
+    def value(name: str, holder: str = "") -> Column:
+        is_double = isinstance(RECORD[name].dataType, DoubleType)
+        return nan_to_null(F.col(holder + name)) if is_double else F.col(holder + name)
+
+    def fields_where(differs: Callable[[Column, Column], Column]) -> Column:
+        tests = {name: differs(value(name, "stored."), value(name)) for name in RECORD_COLUMNS}
+        return F.concat_ws(",", *(F.when(is_known & test, name) for name, test in tests.items()))
+
+    changes = {
+        "revised": fields_where(lambda old, new: old != new),
+        "filled": fields_where(lambda old, new: old.isNull() & new.isNotNull()),
+        "cleared": fields_where(lambda old, new: old.isNotNull() & new.isNull()),
+    }
+    status = F.when(~is_known, NEW).when(F.concat(*changes) == "", "unchanged").otherwise("changed")
+    last_seen = F.col("scraped_at").alias("last_seen")
+    return sighted.withColumns(changes).select("url", last_seen, status.alias("status"), *changes)
+
+
 def ignored_price_changes(existing: DataFrame, scraped: DataFrame) -> DataFrame:
     """Offers whose newest asking price is not the one that ``topup_merge`` keeps."""
     stored_price, latest_price = F.col("stored.price"), F.col("newest.price")

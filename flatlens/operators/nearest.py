@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flatlens.operators import block_search, tiles
-from flatlens.operators.joins import SALT, salted_join, with_salts
+from flatlens.operators.joins import SALT, is_among, salted_join, with_salts
 from flatlens.operators.ranking import first_rows
 from flatlens.operators.staging import checkpointed, concurrently, spread, stage
 from flatlens.operators.tiles import EXTENTS, Search
@@ -51,7 +51,7 @@ class TileIndex:
         """Leave the other folders of a stored index unread."""
         if not self.is_stored:
             return self
-        chosen = _is_among(folder, numbers)
+        chosen = is_among(folder, numbers)
         return replace(self, tiles=self.tiles.where(chosen), listings=self.listings.where(chosen))
 
     def union(self, other: "TileIndex") -> "TileIndex":
@@ -72,7 +72,7 @@ def in_cities_of(listings: DataFrame, requests: DataFrame) -> DataFrame:
     """The listings whose city key some request has, since others need no place in its index."""
     keys = requests.agg(F.collect_set(_city_key())).first()[0]
     keyed = listings.withColumn("city_key", _city_key())
-    return keyed.where(_is_among("city_key", keys)).drop("city_key")
+    return keyed.where(is_among("city_key", keys)).drop("city_key")
 
 
 def write_index(listings: DataFrame, path: str) -> None:
@@ -169,11 +169,6 @@ def _city_key() -> Column:
     return F.pmod(F.hash("city"), F.lit(CITY_KEYS))
 
 
-def _is_among(column: str, numbers: Sequence[int]) -> Column:
-    """``isin`` as one text, which spares a long list a call into the JVM for each number."""
-    return F.expr(f"{column} IN ({', '.join(map(str, sorted(numbers)))})" if numbers else "false")
-
-
 def _narrow(listings: DataFrame) -> DataFrame:
     linked = F.col("url").isNotNull() if "url" in listings.columns else F.lit(False)
     placed = listings.where(F.col("city").isNotNull())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flatlens.operators import market, merging, price_history, profiling
+from flatlens.operators.joins import join_lookup
 from flatlens.operators.staging import concurrently, stage
 from flatlens.schemas import MERGED_LISTING
 from flatlens.sources.monthly import MonthlyTable
@@ -60,6 +61,34 @@ def topup_merge(spark: SparkSession, input_dir: str, output_dir: str | None = No
     return table.read()
 
 
+def preview_topup(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check a delivery before merging it: which offers are new, and how the others have changed.
+
+    Each linked offer's newest sighting is set against the table that ``topup_merge`` keeps in the
+    output folder, which stays as it is. Many ``cleared`` fields point to a changed page format.
+    The numbers of new, changed and unchanged offers are reported too.
+    """
+    output = Output(spark, output_dir)
+    sighted = merging.newest_sightings(read_table(spark, input_dir, "topup_listings"))
+    changes = merging.offer_changes(_stored_offers(input_dir, output).with_stored(sighted))
+    totals = {x: F.count_if(F.col("status") == x) for x in (merging.NEW, "changed", "unchanged")}
+    return output.write_counted("topup_preview", changes, totals, [])
+
+
+def look_up_offers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Show the stored listing behind each URL that users ask about, once per lookup.
+
+    It comes from the table that ``topup_merge`` keeps in the output folder. For an unknown or null
+    URL, ``origin`` and the listing's columns are null.
+    """
+    output = Output(spark, output_dir)
+    asked = read_table(spark, input_dir, "price_lookups").select("lookup_id", "url")
+    found = _stored_offers(input_dir, output).with_stored(asked.select("url").distinct())
+    listings = found.where(F.col("stored").isNotNull()).select("stored.*")
+    answers = join_lookup(asked.distinct(), listings, ["url"], "lookup_id", "left")
+    return output.write("looked_up_offers", answers.select("lookup_id", *MERGED_LISTING.names))
+
+
 def upsert_latest_listings(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -174,6 +203,17 @@ def approx_distinct_offers(spark: SparkSession, input_dir: str) -> DataFrame:
     return profiling.approx_distinct_offers(read_table(spark, input_dir, "topup_listings"))
 
 
+def _stored_offers(input_dir: str, output: Output) -> OfferTable:
+    """The output's merged listings. If it has none, they start as the input's listings alone."""
+    table = OfferTable(output[MERGED], MERGED_LISTING)
+    if output[MERGED].current_tag() is None:
+        listed = _state(output.spark, input_dir, "listings")
+        first = merging.dedup_by_url(read_table(output.spark, input_dir, "listings"))
+        marked = first.withColumn("origin", F.lit(merging.EXISTING))
+        table.start(marked, listed.size_bytes, listed.tag)
+    return table
+
+
 def _last_delivery_in_history(output: Output) -> str | None:
     """Its tag, unless there is no history or a stop has left that behind the stored sightings."""
     logged = next(output[SIGHTINGS].newest_first(), None)

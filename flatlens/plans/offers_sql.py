@@ -2,6 +2,7 @@
 
 from flatlens.plans.pages_sql import RECORD
 from flatlens.plans.preparation_sql import IS_CLEAN
+from flatlens.schemas import RECORD_COLUMNS
 
 MONTH = "date_trunc('month', make_timestamp(epoch_us(scraped_at)))::DATE"
 
@@ -36,6 +37,40 @@ TOPUP_MERGE = f"""
 SELECT * FROM ({MERGED}) WHERE EXISTS (FROM listings) AND EXISTS (FROM topup_listings)
 """
 
+STATED = """* REPLACE (
+    CASE WHEN NOT isnan(price_per_m2) THEN price_per_m2 END AS price_per_m2,
+    CASE WHEN NOT isnan(area_m2) THEN area_m2 END AS area_m2)
+"""
+
+REVISED, FILLED, CLEARED = (
+    ", ".join(f"CASE WHEN {test.format(name)} THEN '{name}' END" for name in RECORD_COLUMNS)
+    for test in (
+        "l.{0} <> s.{0}",
+        "l.url IS NOT NULL AND l.{0} IS NULL AND s.{0} IS NOT NULL",
+        "l.{0} IS NOT NULL AND s.{0} IS NULL",
+    )
+)
+
+PREVIEW_TOPUP = f"""
+WITH compared AS (
+    SELECT s.url, s.scraped_at AS last_seen, l.url IS NULL AS is_new,
+        concat_ws(',', {REVISED}) AS revised, concat_ws(',', {FILLED}) AS filled,
+        concat_ws(',', {CLEARED}) AS cleared
+    FROM (SELECT {STATED} FROM ({NEWEST_SCRAPED}) WHERE url IS NOT NULL) s
+    LEFT JOIN (SELECT {STATED} FROM ({FIRST_LISTINGS})) l ON l.url = s.url)
+SELECT url, last_seen,
+    CASE WHEN is_new THEN 'new' WHEN revised || filled || cleared = '' THEN 'unchanged'
+         ELSE 'changed' END AS status,
+    revised, filled, cleared
+FROM compared
+"""
+
+LOOK_UP_OFFERS = f"""
+SELECT lookup_id, origin, ingest_seq, {RECORD}
+FROM (SELECT DISTINCT lookup_id, url FROM price_lookups)
+LEFT JOIN (SELECT 'existing' AS origin, * FROM ({FIRST_LISTINGS})) USING (url)
+"""
+
 UPSERT_LATEST_LISTINGS = f"""
 SELECT {RECORD}, 'kept' AS outcome, NULL AS last_seen FROM ({FIRST_LISTINGS}) l
 WHERE NOT EXISTS (FROM topup_listings s WHERE l.url IS NOT DISTINCT FROM s.url)

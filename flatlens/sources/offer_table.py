@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flatlens.operators.joins import is_among
+from flatlens.operators.staging import stage
 from flatlens.sources.tables import table_state
 from flatlens.sources.versions import Folder, Versioned
 
@@ -24,6 +26,8 @@ MAX_GROWTH, MAX_FILES_PER_BUCKET = 4, 32
 # The grouping keys of ``merging``, whose results therefore lie in whole buckets already.
 _KEY = ["url_hash", "url"]
 _BUCKETS = "_BUCKETS"
+# Spark ends the name of a bucket's file with its number, but skips buckets only by a single column.
+_BUCKET_OF_FILE = "try_cast(regexp_extract(_metadata.file_name, '_([0-9]+)[.][^_]*$') AS int)"
 
 
 class OfferTable:
@@ -43,6 +47,21 @@ class OfferTable:
             offers = _in_buckets(offers, n_buckets)
         self._publish(offers, n_buckets, tag)
 
+    def with_stored(self, offers: DataFrame) -> DataFrame:
+        """Add to offers, one row per URL, the struct ``stored``: the table's row, or else null.
+
+        Only the offers are shuffled, and only the files of their buckets are opened. A null URL
+        finds nothing.
+        """
+        with self._opened() as (name, n_buckets):
+            bucket = F.pmod(F.hash(F.hash("url"), "url"), F.lit(n_buckets))
+            wanted = stage(offers, buckets=F.collect_set(bucket))
+            is_wanted = is_among(_BUCKET_OF_FILE, wanted.metrics["buckets"])
+            row = F.struct(*self._schema.names).alias("stored")
+            stored = self._spark.table(name).where(is_wanted).select(*_KEY, row)
+        joined = _in_buckets(wanted.rows, n_buckets).join(stored.hint("merge"), _KEY, "left")
+        return joined.select(*offers.columns, "stored")
+
     def add_unknown(self, offers: DataFrame) -> None:
         """Append those of the offers, one row per URL, that the table lacks.
 

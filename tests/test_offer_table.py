@@ -4,6 +4,7 @@ import re
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from flatlens.plans import offers, offers_sql
@@ -107,3 +108,50 @@ def test_a_delivery_derives_only_the_periods_of_its_own_offers(spark, tmp_path,
     assert_matches_sql(history, offers_sql.OFFER_PRICE_HISTORY, at_once)
     (copied,) = parents_of(f"FileScan.*/{offers.HISTORY}/", plans[-1])
     assert not any("Exchange" in node for node in copied)
+
+
+def test_a_lookup_opens_only_its_buckets_and_shuffles_no_stored_row(spark, tmp_path, out, deliver):
+    deliver(offers.topup_merge, 100, "a", None)
+    deliver(offers.topup_merge, 200, "b")
+    files = list(Path(Output(spark, out)[offers.MERGED].current().path).glob("*.parquet"))
+    buckets = {file: file.name.rpartition("_")[2] for file in files}
+    holding = [x for x in files if {"u7", "b"} & set(pq.read_table(x)["url"].to_pylist())]
+    others = [file for file in files if buckets[file] not in map(buckets.get, holding)]
+    assert others
+    # Whatever the lookup should leave unread is overwritten with bytes that are no Parquet.
+    for file in others:
+        file.write_bytes(b"\0" * file.stat().st_size)
+
+    asked = [{"lookup_id": n, "url": url} for n, url in [(1, "u7"), (2, "b"), (2, "b"), (3, "b")]]
+    tables = b.write_tables(tmp_path / "questions", price_lookups=asked)
+    with recorded_plans(spark) as plans:
+        found = tuples(offers.look_up_offers(spark, tables, out), "lookup_id", "origin", "price")
+    assert found == [(1, "existing", 500_000), (2, "new", 200), (3, "new", 200)]
+    (above,) = parents_of("FileScan.*Bucketed: true", "".join(plans))
+    assert "SortMergeJoin" in above and not any("Exchange" in node for node in above)
+
+
+def test_a_preview_names_the_changed_fields_and_merges_nothing(spark, tmp_path, out):
+    stored = [b.listing(1), b.listing(2, floor=None), b.listing(3, area_m2=float("nan"))]
+    delivery = [
+        b.scraped(9, url="u1", price=1),
+        b.scraped(-(2**63), url="u1", scraped_at=b.at(2)),
+        b.scraped(10, url="u2"),
+        b.scraped(11, url="u2", city="Birch", price=2, rooms=None),
+        b.scraped(12, url="u3", area_m2=None),
+        b.scraped(13, url="U3"),
+        b.scraped(14, url=None),
+    ]
+    tables = b.write_tables(tmp_path / "input", listings=stored, topup_listings=delivery * 2)
+    preview = offers.preview_topup(spark, tables, out).drop("last_seen")
+    assert tuples(preview) == [
+        ("U3", "new", "", "", ""),
+        ("u1", "unchanged", "", "", ""),
+        ("u2", "changed", "city,price", "floor", "rooms"),
+        ("u3", "unchanged", "", "", ""),
+    ]
+    output = Output(spark, out)
+    assert output.read_report("topup_preview_counts") == {"new": 1, "changed": 1, "unchanged": 2}
+    assert output.read(offers.MERGED).count() == 3
+    assert_matches_sql(offers.topup_merge(spark, tables, out), offers_sql.TOPUP_MERGE, tables)
+    assert offers.preview_topup(spark, tables, out).where("status = 'new'").isEmpty()

@@ -179,3 +179,15 @@ def test_existing_rows_arrive_before_new_ones_whatever_their_counters(spark, cou
     merged = spark.createDataFrame(rows[::-1], "origin string, ingest_seq long")
     found = tuples(merging.with_arrival(merged), "arrival", "origin", "ingest_seq")
     assert [row[1:] for row in found] == rows and len({row[0] for row in found}) == len(rows)
+
+
+def test_deliveries_that_restart_their_counter_keep_every_listing_apart(spark, tables, out):
+    asked = {"valuation_requests": [b.request(1)], "budget_requests": []}
+    b.write_tables(Path(tables), listings=[b.listing(1)], **asked)
+    for urls in (["c", "d"], ["b", "e"], ["a"]):
+        first = 3 if urls == ["a"] else 1
+        delivery = [b.scraped(seq, url=url) for seq, url in enumerate(urls, first)]
+        offers.topup_merge(spark, b.write_tables(Path(tables), topup_listings=delivery), out)
+        serving.prepare_listings(spark, tables, out, f"{out}/{offers.MERGED}")
+    answers = serving.answer_request_batch(spark, tables, out, None, f"{out}/{offers.MERGED}")
+    assert tuples(answers, "rank", "url") == list(enumerate(["u1", "b", "c", "d", "e", "a"], 1))
