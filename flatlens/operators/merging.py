@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from flatlens.functions.numbers import nan_to_null
-from flatlens.operators.joins import join_lookup, join_null_safe
+from flatlens.operators.joins import join_lookup, join_null_safe, sift
 from flatlens.operators.ranking import Order
-from flatlens.operators.staging import Staged, checkpointed
+from flatlens.operators.staging import Staged, checkpointed, stage
 from flatlens.schemas import RECORD, RECORD_COLUMNS
 
 EXISTING, NEW = "existing", "new"
@@ -95,17 +95,24 @@ def with_arrival(merged: DataFrame) -> DataFrame:
     return checkpointed(in_order.withColumn("arrival", F.monotonically_increasing_id()))
 
 
-def topup_merge(existing: DataFrame, new: DataFrame, order: Order = ARRIVAL) -> DataFrame:
+def topup_merge(
+    existing: DataFrame, new: DataFrame, order: Order = ARRIVAL, is_stored: bool = False
+) -> DataFrame:
     """One row per URL of either table. An existing row wins, even over a newer price.
 
-    ``n_existing`` and ``n_new`` count the rows that the kept one stands for.
+    ``n_existing`` and ``n_new`` count the rows that the kept one stands for. If the input
+    ``is_stored``, and so cheap to read again, a first pass finds the URL hashes that repeat. The
+    rows that certainly have no rival are then not shuffled.
     """
-    return dedup_by_url(
-        with_origin(existing, new),
-        ["origin", *order],
-        n_existing=F.count_if(F.col("origin") == EXISTING),
-        n_new=F.count_if(F.col("origin") == NEW),
-    )
+    rows = with_origin(existing, new)
+    counted = {name: F.col("origin") == x for name, x in zip(MERGE_COUNTERS, (EXISTING, NEW))}
+    totals = {name: F.count_if(counts) for name, counts in counted.items()}
+    if not is_stored:
+        return dedup_by_url(rows, ["origin", *order], **totals)
+    hashes = rows.groupBy(F.xxhash64("url").alias("hash")).count()
+    rivals, alone = sift(rows, "url", stage(hashes.where(F.col("count") > 1).select("hash")))
+    alone = alone.withColumns({name: counts.cast("long") for name, counts in counted.items()})
+    return dedup_by_url(rivals, ["origin", *order], **totals).unionByName(alone)
 
 
 def merge_totals() -> dict[str, Column]:

@@ -122,7 +122,7 @@ def publish_csv_exports(
         read_table(spark, input_dir, name) for name in ("listings", "topup_listings", "city_slugs")
     )
     output = Output(spark, output_dir)
-    merged = stage(merging.topup_merge(existing, scraped), **merging.merge_totals())
+    merged = stage(merging.topup_merge(existing, scraped, is_stored=True), **merging.merge_totals())
     releases = [merged.rows.where(F.col("origin") == merging.EXISTING), merged.rows]
     n_releases = bool(merged.metrics["existing"]) * (1 + bool(merged.metrics["new"]))
 
@@ -134,11 +134,33 @@ def publish_csv_exports(
             combined.withColumns({"scope": F.lit("combined"), "file_slug": F.lit("all")}),
             cities.withColumn("scope", F.lit("city")),
         )
-        counted = exports.groupBy("scope", "file_slug").agg(*_counts())
-        ledger = ledger.unionByName(checkpointed(counted.withColumn("release_no", F.lit(number))))
+        ledger = ledger.unionByName(_count_exports(exports).withColumn("release_no", F.lit(number)))
     return ledger
 
 
+def _count_exports(records: DataFrame) -> DataFrame:
+    """The ``_counts`` of each export as it is now.
+
+    URLs with different hashes differ, so the URLs themselves are shuffled only if an export holds
+    a hash twice.
+    """
+    export, sums = ["scope", "file_slug"], {"n": "*", "n_priced": "price", "n_urls": "url"}
+    per_hash = records.groupBy(*export, _url_hash()).agg(
+        *(F.count(column).alias(name) for name, column in sums.items())
+    )
+    totals = per_hash.groupBy(export).agg(
+        *(F.sum(name).alias(name) for name in sums), F.max("n_urls").alias("alike")
+    )
+    counted = stage(totals, in_doubt=F.count_if(F.col("alike") > 1))
+    if counted.metrics["in_doubt"]:
+        return checkpointed(records.groupBy(export).agg(*_counts()))
+    return counted.rows.drop("alike")
+
+
+def _url_hash() -> Column:
+    return F.xxhash64("url")
+
+
 def _counts() -> list[Column]:
     urls = F.count_distinct("url").alias("n_urls")
     return [F.count("*").alias("n"), F.count("price").alias("n_priced"), urls]

@@ -1,6 +1,7 @@
 """Listing CSV files: UTF-8, a header in each file, and quotes doubled inside quoted fields."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from flatlens.functions.once import fields_once
 from flatlens.operators.joins import join_lookup
 from flatlens.operators.staging import concurrently
 from flatlens.schemas import RECORD, RECORD_COLUMNS
+from flatlens.session import set_if_unset
 from flatlens.sources.csv_splits import Header, read_headed_texts
 from flatlens.sources.exports import Export
 from flatlens.sources.output import Output
@@ -32,6 +34,10 @@ COMBINED_CSV, CITY_CSVS = "listings_csv", "listings_by_city"
 
 # Records may span lines, so most readers cannot split a file, and it must stay moderate in size.
 RECORDS_PER_FILE = 1_000_000
+# A city is large if it gives the average task a file of this many records.
+LARGE_CITY_RECORDS = 1_000
+# A task keeps a file open for each large city, and so need not sort its rows.
+MAX_LARGE_CITIES = 64
 
 # So many that a small city rarely shares one with a large city, whose pieces it would follow.
 # Spark merges the empty ones away.
@@ -100,19 +106,30 @@ def write_city_csvs(
     target: Export,
     tag: str | None = None,
     keep_others: bool = False,
+    large: Sequence[str] = (),
 ) -> DataFrame:
     """Replace the exports of the cities in ``listings``, and return just those as read back.
 
     Other cities' exports are emptied, unless ``keep_others``. The rows are rebalanced by city into
     tasks of Spark's advisory partition size, so a small city gets one file, and a large one as many
-    tasks and files as its bytes call for.
+    tasks and files as its bytes call for. The cities named as ``large`` are not shuffled at all:
+    the tasks that hold their rows write them.
     """
-    by_city = with_file_slug(listings, city_slugs).hint("rebalance", _CITY_PARTITIONS, "file_slug")
+    spark, named = listings.sparkSession, with_file_slug(listings, city_slugs)
+    is_large = F.col("city").isin(*large).eqNullSafe(True) if large else F.lit(False)
+    gathered = named.where(~is_large).hint("rebalance", _CITY_PARTITIONS, "file_slug")
+    by_city = gathered.union(named.where(is_large)) if large else gathered
+    open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_LARGE_CITIES + 1)}
     cities = []
 
     def write(path: str) -> None:
-        _writer(by_city, "file_slug").csv(path)
-        cities.extend(name for name in Folder(listings.sparkSession, path).names() if "=" in name)
+        borrowed = set_if_unset(spark, open_files if large else {})
+        try:
+            _writer(by_city, "file_slug").csv(path)
+        finally:
+            for key in borrowed:
+                spark.conf.unset(key)
+        cities.extend(name for name in Folder(spark, path).names() if "=" in name)
 
     target.replace(write, "csv", _HEADER, tag, keep_others)
     return read_city_csvs(target, [target.folder / name for name in cities])
@@ -125,14 +142,22 @@ def read_city_csvs(source: Export, cities: list[Folder] | None = None) -> DataFr
 
 
 def export_csvs(listings: DataFrame, city_slugs: DataFrame, output: Output) -> list[DataFrame]:
-    """Replace the combined CSV and all per-city CSVs, and return both as read back."""
+    """Replace the combined and all per-city CSVs by staged rows, and return both as read back."""
+    cities = output.export(CITY_CSVS)
     return concurrently(
         output.spark,
         lambda: write_combined_csv(listings, output.export(COMBINED_CSV)),
-        lambda: write_city_csvs(listings, city_slugs, output.export(CITY_CSVS)),
+        lambda: write_city_csvs(listings, city_slugs, cities, large=large_cities(listings)),
     )
 
 
+def large_cities(listings: DataFrame) -> list[str]:
+    """The cities of staged or stored listings that fill sizeable files without being gathered."""
+    least = LARGE_CITY_RECORDS * listings.rdd.getNumPartitions()
+    sizes = listings.groupBy("city").count().dropna().where(F.col("count") >= least)
+    return [row.city for row in sizes.orderBy(F.desc("count"), "city").take(MAX_LARGE_CITIES)]
+
+
 def complete_csvs(output: Output) -> None:
     """Finish the publications of ``export_csvs`` that a stop has interrupted."""
     for name in (COMBINED_CSV, CITY_CSVS):

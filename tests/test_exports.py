@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from flatlens.plans import ingestion
 from flatlens.sources import csv_files, exports
@@ -109,3 +110,22 @@ def test_a_citys_files_follow_its_bytes_and_not_the_number_of_tasks(spark, out,
     assert 4 <= files.pop("aster") < 32
     assert files == dict.fromkeys(small, 1)
     assert urls_in_files(out) == first_urls(20_000)
+
+
+def test_large_cities_are_written_where_their_rows_lie(spark, out, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGE_CITY_RECORDS", 10)
+    rows = [b.listing(n, city="Aster" if n % 10 else "Birch") for n in range(200)]
+    listings = b.table(spark, "listings", rows).repartition(4).localCheckpoint()
+    slugs = b.table(spark, "city_slugs", [])
+    _, cities = csv_files.export_csvs(listings, slugs, Output(spark, out))
+    assert tuples(cities, "city", "url") == tuples(listings, "city", "url")
+    files = Counter(file.parent.name for file in (Path(out) / CITY_CSVS).glob("*/*.csv"))
+    assert files == {"file_slug=aster": 4, "file_slug=birch": 1}
+
+
+@pytest.mark.parametrize(("urls", "n_urls"), [(["a", "bb"], 2), (["a", "b"], 2), (["a", "a"], 1)])
+def test_urls_are_counted_exactly_even_if_hashes_collide(spark, monkeypatch, urls, n_urls):
+    monkeypatch.setattr(ingestion, "_url_hash", lambda: F.length("url"))
+    rows = [("city", "aster", 1, url) for url in urls] + [("city", "aster", None, None)] * 2
+    records = spark.createDataFrame(rows, "scope string, file_slug string, price long, url string")
+    assert tuples(ingestion._count_exports(records)) == [("city", "aster", 4, 2, n_urls)]

@@ -22,3 +22,11 @@ def test_a_hot_key_is_spread_over_all_tasks_without_losing_rows(spark, monkeypat
     assert tuples(joined) == tuples(rows.join(table, "key"))
     sizes = [n for (n,) in tuples(joined.groupBy(F.spark_partition_id()).count(), "count")]
     assert len(sizes) == 8 and max(sizes) < 2 * min(sizes)
+
+
+def test_a_sieve_loses_no_match_and_holds_most_other_rows_back(spark):
+    rows = spark.range(20_000).selectExpr("id", "nullif(id, 0) key")
+    hashes = staging.stage(rows.where("id < 1000").select(F.xxhash64("key")))
+    likely, others = ({x.id for x in part.collect()} for part in joins.sift(rows, "key", hashes))
+    assert set(range(1000)) <= likely and len(likely) < 1500
+    assert sorted([*likely, *others]) == list(range(20_000))

@@ -66,3 +66,17 @@ def test_a_lifetime_follows_scraping_time_and_skips_missing_prices(spark):
     lifetimes = merging.offer_lifetimes(scraped)
     shown = ["url", "days_listed", "first_price", "last_price"]
     assert tuples(lifetimes, *shown) == [("a", 2.5, 500_000, 450_000)]
+
+
+def test_a_merge_of_stored_tables_shuffles_few_offers_without_a_rival(spark, monkeypatch):
+    existing = offers(spark, (None, 1), ("u0", 2), *((f"u{n}", 3) for n in range(300)))
+    new = offers(spark, (None, 4), ("u1", 5), ("twice", 6), ("twice", 7), ("once", 8))
+    expected, dedup, shuffled = tuples(merging.topup_merge(existing, new)), merging.dedup_by_url, []
+
+    def watched(rows, *order, **totals):
+        shuffled.append(rows.count())
+        return dedup(rows, *order, **totals)
+
+    monkeypatch.setattr(merging, "dedup_by_url", watched)
+    assert tuples(merging.topup_merge(existing, new, is_stored=True)) == expected
+    assert 8 <= sum(shuffled) < 15
