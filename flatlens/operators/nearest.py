@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flatlens.operators import block_search, tiles
-from flatlens.operators.joins import SALT, is_among, salted_join, with_salts
+from flatlens.operators.joins import SALT, is_among, salted_join, sift, with_salts
 from flatlens.operators.ranking import first_rows
 from flatlens.operators.staging import checkpointed, concurrently, spread, stage
 from flatlens.operators.tiles import EXTENTS, Search
@@ -118,6 +118,7 @@ def nearest_listings(
     if winners.is_small:
         joined = details.join(winners.for_join, "arrival")
     else:
+        details, _ = sift(details, "arrival", stage(winners.rows.select(F.xxhash64("arrival"))))
         joined = salted_join(winners.rows, details, ["arrival"], "probe_id")
     return joined.select(*probes.columns, "rank", *shown)
 

@@ -11,6 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from flatlens.operators.block_search import Blocks, BoxDistance
 
@@ -77,7 +78,7 @@ def to_remaining_tiles(search: Search, probes: pa.Table, boxes: pa.Table) -> pa.
 
 def search_tile(search: Search, probes: pa.Table, tile: pa.Table) -> pa.Table:
     """Add ``found``: the tile's best listings that beat the probe's bound, best first."""
-    members = np.frombuffer(tile["members"][0].as_py(), _MEMBER)
+    members = _unpacked(tile["members"][0].as_py())
     if search.linked_only:
         members = members[members["linked"]]
     points, arrivals = members["point"].T, members["arrival"]
@@ -92,9 +93,7 @@ def search_tile(search: Search, probes: pa.Table, tile: pa.Table) -> pa.Table:
 
 
 def _tiles(rows: pa.Table) -> pa.RecordBatch:
-    members = np.empty(len(rows), _MEMBER)
-    members["arrival"], members["linked"] = rows["arrival"], rows["linked"]
-    members["point"] = np.column_stack([rows[name].to_numpy() for name in EXTENTS])
+    members = _members(rows)
     kinds = [
         rows[name].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
         for name in ("city", "rooms", "shelf")
@@ -104,12 +103,39 @@ def _tiles(rows: pa.Table) -> pa.RecordBatch:
         held = members[start:stop][members["arrival"][start:stop].argsort()]
         box = {"lo": held["point"].min(axis=0).tolist(), "hi": held["point"].max(axis=0).tolist()}
         sizes = {"n": len(held), "n_linked": int(held["linked"].sum())}
-        tiles.append({"tile": int(held["arrival"][0]), **sizes, **box, "members": held.tobytes()})
+        tiles.append({"tile": int(held["arrival"][0]), **sizes, **box, "members": _packed(held)})
     places = {name: rows[name].take(starts).combine_chunks() for name in ("city", "shelf")}
     contents = pa.RecordBatch.from_pylist(tiles)
     return pa.record_batch(places | dict(zip(contents.schema.names, contents.columns)))
 
 
+def _packed(members: np.ndarray) -> bytes:
+    """A tile's members as Parquet. Every search shuffles the tiles it visits, so size counts."""
+    points = dict(zip(EXTENTS, members["point"].T))
+    packed = pa.BufferOutputStream()
+    pq.write_table(
+        pa.table({"arrival": members["arrival"], "linked": members["linked"], **points}),
+        packed,
+        compression="zstd",
+        use_dictionary=list(EXTENTS),
+        column_encoding={"arrival": "DELTA_BINARY_PACKED"},
+        write_statistics=False,
+        store_schema=False,
+    )
+    return packed.getvalue().to_pybytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return _members(pq.ParquetFile(pa.BufferReader(packed)).read(use_threads=False))
+
+
+def _members(rows: pa.Table) -> np.ndarray:
+    members = np.empty(len(rows), _MEMBER)
+    members["arrival"], members["linked"] = rows["arrival"], rows["linked"]
+    members["point"] = np.column_stack([rows[name].to_numpy() for name in EXTENTS])
+    return members
+
+
 def _columns(triples: pa.ChunkedArray) -> np.ndarray:
     return np.asarray(triples.combine_chunks().flatten()).reshape(-1, len(EXTENTS)).T
 

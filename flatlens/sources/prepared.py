@@ -28,6 +28,8 @@ PREPARED = "prepared_listings"
 MAX_LAYERS = 8
 
 _CONTENTS = "_CONTENTS"
+# Part of the tag, so that listings whose tiles were stored in another form are prepared anew.
+_TILE_FORM = 2
 
 
 class OutdatedListings(RuntimeError):
@@ -113,7 +115,7 @@ class PreparedListings:
 
 
 def _tag(state: TableState) -> str:
-    return f"{state.tag}-{crc32(repr(cleaning.RULES).encode()):X}"
+    return f"{state.tag}-{crc32(repr(cleaning.RULES).encode()):X}-{_TILE_FORM}"
 
 
 def _contents(version: Folder) -> dict:

@@ -215,3 +215,32 @@ def test_a_task_finds_its_nearest_rows_without_trying_all(rule, n_points):
         first = to_all.argsort(kind="stable")[: rule.k]
         assert sorted(point[probe == number]) == sorted(first[np.isfinite(to_all[first])])
     assert sum(sizes) / 200 < 500 + n_points / 20
+
+
+def test_a_tile_takes_a_few_bytes_per_listing(spark):
+    rows = spark.range(50_000).selectExpr(
+        "id ingest_seq",
+        "'Aster' city",
+        "2 rooms",
+        "20 + pmod(hash(id), 8000) / 100 area_m2",
+        "1000 * pmod(hash(id, 1), 2000) price",
+    )
+    cut = nearest.tile_index(rows).tiles.selectExpr("sum(n)", "sum(length(members))")
+    n_listings, n_bytes = cut.first()
+    assert n_listings == 50_000 and n_bytes < 8 * n_listings
+
+
+def test_listings_that_nobody_picked_are_not_shuffled_for_their_details(spark, monkeypatch):
+    clean = clean_for_serving(b.table(spark, "listings", crowded_market()))
+    asked = spark.createDataFrame(asked_flats()[:1], REQUEST)
+    join, shuffled = nearest.salted_join, []
+
+    def watched(winners, details, *keys):
+        shuffled.append(details.count())
+        return join(winners, details, *keys)
+
+    monkeypatch.setattr(nearest, "salted_join", watched)
+    monkeypatch.setattr(staging, "BROADCAST_LIMIT_BYTES", 0)
+    found = tuples(comparable_listings(asked, clean), "rank", "ingest_seq")
+    assert [seq for _, seq in found] == list(distances(asked_flats()[0], crowded_market()))[:6]
+    assert 6 <= sum(shuffled) < 15
