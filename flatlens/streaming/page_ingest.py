@@ -2,7 +2,7 @@
 
 A late fetch can close a gap, take the place of a page's standing fetch or end a crawl early, so a
 stored listing may have to be replaced or withdrawn. Each page is decoded once. Its fetch and its
-flats go to two logs that are partitioned by crawler run. An increment ranks only the crawls that it
+flats go to two logs whose files are sorted by run. An increment ranks only the crawls that it
 touches. It looks up where the stored rows of its URLs came from, and writes just the rows that beat
 them. The flats of later runs are read only to find a successor for a stored row whose page is no
 longer accepted.
@@ -80,10 +80,15 @@ class LiveListings:
         self._table.apply(winners.where("stays IS NOT TRUE"), increment)
 
     def _logged(self, name: str, rows: DataFrame) -> DataFrame:
-        """Append rows to a log, and return all of it."""
-        path = (self._output.folder / name).path
-        rows.write.partitionBy("batch_id").parquet(path, "append")
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        """Append rows to a log, and return all of it.
+
+        Parquet skips other runs by its statistics. A folder per run would take a file per run and
+        task; what an output holds in that earlier form is still read.
+        """
+        log, in_folders = self._output.folder / f"sorted_{name}", self._output.folder / name
+        rows.sortWithinPartitions("batch_id").write.parquet(log.path, "append")
+        reader = rows.sparkSession.read.schema(rows.schema)
+        return union_batches(*(reader.parquet(x.path) for x in (log, in_folders) if x.exists()))
 
 
 def _turned(fetches: DataFrame, increment: int) -> Staged:
