@@ -59,3 +59,26 @@ def test_price_levels_come_from_the_training_rows_of_other_folds_alone(spark):
     levels = [level for _, level in tuples(encoded, "ingest_seq", "neighborhood_level")]
     city = 100 * math.log(2)
     assert levels == pytest.approx([2 * city, 0, city / 2, city, None])
+
+
+def test_price_levels_are_looked_up_rather_than_worked_out_for_each_row(spark):
+    given = [
+        (1, "Aster", "Mill", 0, math.exp(1), 1.0),
+        (2, "Aster", "Mill", 1, math.exp(2), 1.0),
+        (2, "Aster", "Mill", 1, math.exp(2), 1.0),
+        (3, "Aster", None, 1, math.exp(5), 1.0),
+        (4, "Aster", "Quay", None, math.exp(9), 0.0),
+        (5, None, "Mill", 0, math.exp(9), 1.0),
+    ]
+    names = ["ingest_seq", "city", "neighborhood", "part", "price", "area_m2"]
+    encoded = features.encode_by_price_level(spark.createDataFrame(given, names), F.col("part"), 2)
+    assert "lambdafunction" not in encoded._jdf.queryExecution().optimizedPlan().toString()
+    levels = encoded.selectExpr("ingest_seq", "round(city_level) a", "round(neighborhood_level) b")
+    assert tuples(levels) == [
+        (1, 300, 250),
+        (2, 100, 100),
+        (2, 100, 100),
+        (3, 100, 100),
+        (4, 250, 250),
+        (5, None, None),
+    ]
