@@ -1,6 +1,7 @@
 """The whole refresh, from stored pages to a new model, restartable between its stages."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from flatlens.operators.crawl import CRAWL_ORDER
 from flatlens.operators.features import encode_labels
 from flatlens.operators.market import LOCATION, neighborhood_medians
 from flatlens.operators.merging import topup_merge
+from flatlens.operators.staging import concurrently
 from flatlens.operators.valuation import price_default_flat
 from flatlens.plans.inputs import full_crawl_offers, topup_flats
 from flatlens.plans.modelling import TrainingData, no_predictions, train_and_export
@@ -37,7 +39,7 @@ def full_refresh(
 
     Each stage publishes one output, tagged with the number of the refresh. A run that follows a
     stop keeps that number and skips the stages that bear it; a run that follows a finished refresh
-    starts the next one.
+    starts the next one. The CSVs are exported while the listings are cleaned and learned from.
     """
     output = Output(spark, output_dir)
     tag = f"refresh-{int((output[PRICES].current_tag() or '0').removeprefix('refresh-')) + 1}"
@@ -79,18 +81,25 @@ def full_refresh(
         columns = [*LOCATION, F.col("n").alias("listings"), "median_ppm2", "estimate"]
         output.write(PRICES, priced.select(columns), tag)
 
-    stages = [
-        (output[INGESTED], ingest),
-        (output[MERGED], top_up),
-        (combined, export_combined),
-        (cities, export_cities),
-        (output[CLEAN], clean),
-        (output[BUNDLE], train),
-        (output[PRICES], price),
-    ]
-    for result, run in stages:
-        if result.current_tag() == tag:
-            log.info("%s: %s is already done", tag, result.folder.name)
-        else:
-            run()
+    results = {
+        ingest: output[INGESTED],
+        top_up: output[MERGED],
+        export_combined: combined,
+        export_cities: cities,
+        clean: output[CLEAN],
+        train: output[BUNDLE],
+        price: output[PRICES],
+    }
+
+    def run(*stages: Callable[[], None]) -> None:
+        for stage in stages:
+            if results[stage].current_tag() == tag:
+                log.info("%s: %s is already done", tag, results[stage].folder.name)
+            else:
+                stage()
+
+    run(ingest, top_up)
+    concurrently(spark, lambda: run(export_combined, export_cities), lambda: run(clean, train))
+    # The prices mark the refresh as finished, so they wait for the exports too.
+    run(price)
     return output.read(PRICES)

@@ -3,6 +3,7 @@
 import json
 from datetime import date
 from pathlib import Path
+from threading import Barrier
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -152,6 +153,32 @@ def test_a_refresh_skips_finished_stages_and_keeps_the_earlier_bundle(spark, med
     assert load_model_bundle(output[BUNDLE]).trees.count() == 61
 
 
+def test_a_refresh_trains_beside_its_exports_and_is_unfinished_without_them(
+    spark, small, out, output, monkeypatch
+):
+    under_way, train = Barrier(2, timeout=120), refresh.train_and_export
+
+    def failing_export(*_):
+        under_way.wait()
+        raise OSError("no space left")
+
+    def waiting_training(*arguments):
+        under_way.wait()
+        return train(*arguments)
+
+    monkeypatch.setattr(refresh.csv_files, "write_city_csvs", failing_export)
+    monkeypatch.setattr(refresh, "train_and_export", waiting_training)
+    with pytest.raises(OSError, match="no space left"):
+        refresh.full_refresh(spark, small, out, BoostingSettings(trees=1))
+    assert output[refresh.PRICES].current_tag() is None
+
+    monkeypatch.undo()
+    refresh.full_refresh(spark, small, out, BoostingSettings(trees=1))
+    assert len(list(output[BUNDLE].newest_first())) == 1
+    finished = [output.export(CITY_CSVS), output[BUNDLE], output[refresh.PRICES]]
+    assert [result.current_tag() for result in finished] == ["refresh-1"] * 3
+
+
 def test_exploration_writes_each_report(spark, tables, out, output):
     summary = tuples(reports.exploration_report(spark, tables, out))
     assert tuples(reports.exploration_report(spark, tables, out)) == summary
