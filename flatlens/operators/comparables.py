@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.operators.cleaning import RULES
@@ -31,7 +31,8 @@ def comparable_listings(estimates: Estimates, serving: Listings, k: int = 6) ->
     listing without a room count has a null distance and comes last; with an estimate of 0, all do.
     """
     return (
-        nearest_flats(estimates, serving, _SHOWN, k)
+        nearest_flats(estimates, serving, ["ingest_seq", *_SHOWN], k)
+        .withColumn("distance", _distance())
         .fillna({"rooms": 0, "floor": 0})
         .withColumn("price_per_m2", F.rint("price_per_m2").cast("long"))
         .select(*_PICK, *_SHOWN)
@@ -41,7 +42,7 @@ def comparable_listings(estimates: Estimates, serving: Listings, k: int = 6) ->
 def nearest_flats(
     estimates: Estimates, serving: Listings, shown: Sequence[str], k: int = 6
 ) -> DataFrame:
-    """The picks of ``comparable_listings`` with their city and their ``shown`` columns as is."""
+    """The picks of ``comparable_listings`` with their rank, city and ``shown`` columns as is."""
     return _answer(_stored_flats(estimates), serving, k, shown)
 
 
@@ -81,7 +82,8 @@ def approx_comparable_listings(
     cell = F.array(
         *(F.floor(F.col(name) / (tolerance / 2 * x / WEIGHTS[name])) for name, x in least.items())
     )
-    listings = serving.select("city", "ingest_seq", *EXTENTS)
+    shown = ["ingest_seq", *EXTENTS]
+    listings = serving.select("city", *shown)
     in_cells = listings.withColumn("cell", cell)
     firsts = first_rows(in_cells, ["city", "rooms", "cell"], ["ingest_seq"], k)
     thinned = checkpointed(firsts.select(listings.columns))
@@ -89,10 +91,10 @@ def approx_comparable_listings(
         F.col("wanted_price") >= least["price"]
     )
     flats = stage(_flats(estimates), others=F.count_if(~is_plausible))
-    picks = _answer(flats.rows.where(is_plausible), thinned, k)
+    picks = _answer(flats.rows.where(is_plausible), thinned, k, shown)
     if flats.metrics["others"]:
-        picks = picks.unionByName(_answer(flats.rows.where(~is_plausible), listings, k))
-    return picks.select(_PICK)
+        picks = picks.unionByName(_answer(flats.rows.where(~is_plausible), listings, k, shown))
+    return picks.withColumn("distance", _distance()).select(_PICK)
 
 
 def similar_flats(k: int) -> Search:
@@ -128,13 +130,15 @@ def _stored_flats(estimates: Estimates) -> DataFrame:
     return checkpointed(_flats(estimates))
 
 
-def _answer(flats: DataFrame, listings: Listings, k: int, shown: Sequence[str] = ()) -> DataFrame:
+def _answer(flats: DataFrame, listings: Listings, k: int, shown: Sequence[str]) -> DataFrame:
     """Search once per distinct flat, and hand the listings found to all who asked for it."""
-    fetched = list(dict.fromkeys(["ingest_seq", *EXTENTS, *shown]))
+    nearest = nearest_listings(flats.select(_FLAT).distinct(), listings, similar_flats(k), shown)
+    return join_lookup(flats, nearest, _FLAT, "request_id")
+
+
+def _distance() -> Column:
     area, rooms, price = (
         F.try_divide(weight * F.abs(F.col(name) - F.col(f"wanted_{name}")), f"wanted_{name}")
         for name, weight in WEIGHTS.items()
     )
-    nearest = nearest_listings(flats.select(_FLAT).distinct(), listings, similar_flats(k), fetched)
-    measured = nearest.withColumn("distance", area + rooms + price)
-    return join_lookup(flats, measured, _FLAT, "request_id")
+    return area + rooms + price

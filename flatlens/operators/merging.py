@@ -7,6 +7,7 @@ URL, so a promoted offer with millions of sightings weighs no more than any othe
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -77,7 +78,36 @@ def with_origin(existing: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def with_arrival(merged: DataFrame) -> DataFrame:
+class Counters(NamedTuple):
+    """The ends of each origin's ``ingest_seq``, and how many rows lack a value of their own."""
+
+    first_existing: int | None
+    last_existing: int | None
+    first_new: int | None
+    last_new: int | None
+    n_repeats: int
+
+    @property
+    def shift(self) -> int:
+        """What moves the new rows' counter past the existing rows'."""
+        if None in (self.last_existing, self.first_new):
+            return 0
+        return max(self.last_existing + 1 - self.first_new, 0)
+
+    @property
+    def need_sorting(self) -> bool:
+        return bool(self.n_repeats) or max(self.last_new or 0, 0) + self.shift >= 2**63
+
+
+def measure_counters(merged: DataFrame) -> Counters:
+    """All that ``with_arrival`` and ``arrival_ends`` must know of the rows, in one pass."""
+    seq, is_new = F.col("ingest_seq"), F.col("origin") == NEW
+    ends = (end(F.when(side, seq)) for side in (~is_new, is_new) for end in (F.min, F.max))
+    repeats = F.zeroifnull(F.sum("count")) - F.count_if(is_new.isNotNull() & seq.isNotNull())
+    return Counters(*merged.groupBy("origin", seq).count().agg(*ends, repeats).first())
+
+
+def with_arrival(merged: DataFrame, counters: Counters | None = None) -> DataFrame:
     """Add ``arrival``, one number that orders rows by ``origin`` and then by ``ingest_seq``.
 
     The new rows' counter is shifted past the existing rows'. The rows are sorted and numbered only
@@ -85,16 +115,29 @@ def with_arrival(merged: DataFrame) -> DataFrame:
     go in the order of their URLs.
     """
     seq, is_new = F.col("ingest_seq"), F.col("origin") == NEW
-    ends = F.max(F.when(~is_new, seq)), F.min(F.when(is_new, seq)), F.max(F.when(is_new, seq))
-    repeats = F.count("*") - F.count_distinct("origin", seq)
-    last_existing, first_new, last_new, n_repeats = merged.agg(*ends, repeats).first()
-    shift = 0 if None in (last_existing, first_new) else max(last_existing + 1 - first_new, 0)
-    if not n_repeats and max(last_new or 0, 0) + shift < 2**63:
-        return merged.withColumn("arrival", seq + F.when(is_new, shift).otherwise(0))
+    counters = counters or measure_counters(merged)
+    if not counters.need_sorting:
+        return merged.withColumn("arrival", seq + F.when(is_new, counters.shift).otherwise(0))
     in_order = merged.orderBy("origin", seq, *({"url"} & set(merged.columns)))
     return checkpointed(in_order.withColumn("arrival", F.monotonically_increasing_id()))
 
 
+def arrival_ends(arrived: DataFrame, counters: Counters) -> list[list | None]:
+    """The ``origin``, ``ingest_seq`` and ``arrival`` of the first and last row of ``with_arrival``.
+
+    They follow from the counters. Only rows that had to be sorted are read for them.
+    """
+    if counters.need_sorting:
+        place = F.struct("origin", "ingest_seq", "arrival")
+        return [end and list(end) for end in arrived.agg(F.min(place), F.max(place)).first()]
+    ends = [
+        [origin, seq, seq + (counters.shift if origin == NEW else 0)]
+        for origin, seq in zip((EXISTING, EXISTING, NEW, NEW), counters)
+        if seq is not None
+    ]
+    return [min(ends, default=None), max(ends, default=None)]
+
+
 def topup_merge(
     existing: DataFrame, new: DataFrame, order: Order = ARRIVAL, is_stored: bool = False
 ) -> DataFrame:

@@ -34,6 +34,8 @@ cloudpickle.register_pickle_by_value(tiles)
 PROBES_PER_TASK = 100_000
 # Cities are stored under a hash of their name, which any file system can spell.
 CITY_KEYS = 2**16
+# What a search itself knows of a listing. With the city, it is enough to fetch the rest.
+ADDRESS = ["shelf", "arrival"]
 
 _ORDER = ["city", *EXTENTS, "arrival"]
 _FOLDERS = ["city_key", "shelf"]
@@ -102,7 +104,8 @@ def nearest_listings(
     """Each probe beside its ``search.k`` nearest listings of the same city, with their ``rank``.
 
     Probes should be distinct. The listings' columns ``shown``, which probes must not have, are
-    fetched for the winners only.
+    fetched for the winners only. If just the ``ADDRESS`` is shown, no listing is read, so that
+    several searches can share one ``fetch_listings``.
     """
     with_id = probes.withColumn("probe_id", F.monotonically_increasing_id())
     numbered, index = concurrently(
@@ -113,14 +116,30 @@ def nearest_listings(
     index = index.only("city_key", numbered.metrics["cities"])
     found = candidates(numbered.rows, numbered.count, index, search)
     best = first_rows(found, ["probe_id"], ["distance", "arrival"], search.k).drop("distance")
-    winners = stage(best.join(numbered.for_join, "probe_id"), shelves=F.collect_set("shelf"))
+    winners = best.join(numbered.for_join, "probe_id")
+    if list(shown) != ADDRESS:
+        winners = fetch_listings(winners, index, shown)
+    return winners.select(*probes.columns, "rank", *shown)
+
+
+def fetch_listings(found: DataFrame, index: TileIndex, shown: Sequence[str]) -> DataFrame:
+    """Add the columns ``shown`` of the listing at each row's city and ``ADDRESS``, in one scan.
+
+    A row without an address gets nulls.
+    """
+    is_blank = F.col("arrival").isNull()
+    folders = {"cities": F.collect_set(_city_key()), "shelves": F.collect_set("shelf")}
+    winners = stage(found, **folders, blanks=F.count_if(is_blank))
+    index = index.only("city_key", winners.metrics["cities"])
     details = index.only("shelf", winners.metrics["shelves"]).listings.select("arrival", *shown)
     if winners.is_small:
         joined = details.join(winners.for_join, "arrival")
     else:
         details, _ = sift(details, "arrival", stage(winners.rows.select(F.xxhash64("arrival"))))
-        joined = salted_join(winners.rows, details, ["arrival"], "probe_id")
-    return joined.select(*probes.columns, "rank", *shown)
+        joined = salted_join(winners.rows, details, ["arrival"], F.struct(*found.columns))
+    if winners.metrics["blanks"]:
+        joined = joined.unionByName(winners.rows.where(is_blank), allowMissingColumns=True)
+    return joined.select(*found.columns, *shown)
 
 
 def candidates(probes: DataFrame, n_probes: int, index: TileIndex, search: Search) -> DataFrame:

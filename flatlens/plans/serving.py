@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from flatlens.functions.utc import utc_month
 from flatlens.operators import budgets, comparables, valuation
 from flatlens.operators.merging import union_batches
-from flatlens.operators.nearest import TileIndex
+from flatlens.operators.nearest import ADDRESS, TileIndex, fetch_listings
 from flatlens.operators.scoring import PriceModel
-from flatlens.operators.staging import concurrently
+from flatlens.operators.staging import Staged, checkpointed, concurrently, stage
 from flatlens.plans import offers
 from flatlens.sources.bundle import read_model
 from flatlens.sources.output import Output
@@ -48,7 +48,7 @@ def answer_request_batch(
     output, model = Output(spark, output_dir), read_model(spark, input_dir, bundle_dir)
     index = PreparedListings(output).renewed(_source(spark, input_dir, listings_dir))
     batch = (read_table(spark, input_dir, name) for name in _REQUESTS)
-    return output.write("answers", _answers(*batch, model, index))
+    return output.write("answers", _answers(*batch, model, stage(model.labels), index))
 
 
 def serve_prepared_listings(
@@ -65,11 +65,12 @@ def serve_prepared_listings(
     output, model = Output(spark, output_dir), read_model(spark, input_dir, bundle_dir)
     prepared, source = PreparedListings(output), table_path(spark, input_dir, "listings")
     quarter, answered = F.quarter(utc_month("requested_at")), []
+    labels = stage(model.labels)
     for number in range(1, 5):
         if number == 3 and not offers.topup_merge(spark, input_dir, output.folder.path).isEmpty():
             source = output[offers.MERGED].current().path
         batch = (read_table(spark, input_dir, name).where(quarter == number) for name in _REQUESTS)
-        answers = _answers(*batch, model, prepared.renewed(source))
+        answers = _answers(*batch, model, labels, prepared.renewed(source))
         columns = [*answers.columns[:3], F.lit(number).alias("batch_no"), "city", *_LISTING]
         answered.append(output.write(f"answers_of_quarter_{number}", answers.select(columns)))
     return union_batches(*answered)
@@ -82,26 +83,31 @@ def _source(spark: SparkSession, input_dir: str, listings_dir: str | None) -> st
 
 
 def _answers(
-    flats: DataFrame, amounts: DataFrame, model: PriceModel, index: TileIndex
+    flats: DataFrame, amounts: DataFrame, model: PriceModel, labels: Staged, index: TileIndex
 ) -> DataFrame:
-    """The comparables of each valid valuation request, and a listing for each pick of a budget."""
+    """The comparables of each valid valuation request, and a listing for each pick of a budget.
+
+    Both searches only name their listings, which are then fetched together.
+    """
 
     def for_flats() -> DataFrame:
-        valid = valuation.only_valid(valuation.validate_requests(flats, model.labels))
+        valid = valuation.only_valid(valuation.validate_requests(flats, labels))
         estimates = valuation.estimate_price(valid, model.forest)
-        return comparables.nearest_flats(estimates, index, _LISTING)
+        return comparables.nearest_flats(estimates, index, ADDRESS)
 
     def for_budgets() -> DataFrame:
         valid = valuation.only_valid(budgets.validate_budgets(amounts))
-        linked = budgets.closest_affordable_listing(budgets.picks(valid, model), index, _LISTING)
+        valid = checkpointed(valid.select("request_id", "budget", "rooms"))
+        linked = budgets.closest_affordable_listing(budgets.picks(valid, model), index, ADDRESS)
         return budgets.answer_requests(
             valid, linked.select(*budgets.QUESTION, "rank", "city", "listing.*")
         )
 
     found = concurrently(flats.sparkSession, for_flats, for_budgets)
-    return union_batches(
+    picks = union_batches(
         *(
-            rows.select(F.lit(kind).alias("request_kind"), "request_id", "rank", "city", *_LISTING)
+            rows.select(F.lit(kind).alias("request_kind"), "request_id", "rank", "city", *ADDRESS)
             for kind, rows in zip(("valuation", "budget"), found)
         )
     )
+    return fetch_listings(picks, index, _LISTING).drop(*ADDRESS)

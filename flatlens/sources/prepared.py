@@ -99,10 +99,10 @@ class PreparedListings:
         written = F.unix_micros("_metadata.file_modification_time").between(since, until)
         rows = self._spark.read.schema(MERGED_LISTING).parquet(source).where(written)
         rows = rows.withColumn("origin", F.coalesce("origin", F.lit(merging.EXISTING)))
-        clean = merging.with_arrival(cleaning.clean_for_serving(rows))
-        place = F.struct("origin", "ingest_seq", "arrival")
-        ends = clean.agg(F.min(place), F.max(place)).first()
-        return _Layer(clean, *(end and list(end) for end in ends))
+        clean = cleaning.clean_for_serving(rows)
+        counters = merging.measure_counters(clean)
+        arrived = merging.with_arrival(clean, counters)
+        return _Layer(arrived, *merging.arrival_ends(arrived, counters))
 
     def _find(self, tag: str) -> TileIndex | None:
         for version in self._versions.newest_first():

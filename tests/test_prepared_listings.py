@@ -7,13 +7,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from flatlens.operators import budgets, comparables, merging, tiles
+from flatlens.operators import budgets, comparables, merging, nearest, staging, tiles
 from flatlens.plans import offers, requests, requests_sql, serving, serving_sql
 from flatlens.sources.output import Output
 from flatlens.sources.prepared import PREPARED, OutdatedListings, PreparedListings
 from tests import builders as b
 from tests.awkward_tables import awkward_tables
-from tests.comparing import assert_matches_sql, files_below, recorded_plans, tuples
+from tests.comparing import assert_matches_sql, files_below, physical_plan, recorded_plans, tuples
 from tests.stopping import stopping_before
 from tests.test_nearest import FIT, REQUEST, asked_flats, crowded_market, distances
 
@@ -191,3 +191,51 @@ def test_deliveries_that_restart_their_counter_keep_every_listing_apart(spark, t
         serving.prepare_listings(spark, tables, out, f"{out}/{offers.MERGED}")
     answers = serving.answer_request_batch(spark, tables, out, None, f"{out}/{offers.MERGED}")
     assert tuples(answers, "rank", "url") == list(enumerate(["u1", "b", "c", "d", "e", "a"], 1))
+
+
+def test_a_batch_reads_its_requests_and_the_prepared_listings_once(spark, tables, out):
+    serving.prepare_listings(spark, tables, out)
+    with recorded_plans(spark) as plans:
+        answers = serving.answer_request_batch(spark, tables, out)
+    scanned = re.findall(r"FileScan parquet .*?InMemoryFileIndex[^\]]*/([^/\]]+)\]", "".join(plans))
+    for table in ("listings", "valuation_requests.parquet", "budget_requests.parquet"):
+        assert scanned.count(table) == 1, table
+    assert_matches_sql(answers, serving_sql.ANSWER_REQUEST_BATCH, tables)
+
+
+def test_preparing_measures_the_listing_table_in_one_pass(spark, tables, out, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+    first = frame.first
+
+    def recorded(rows):
+        plans.append(physical_plan(rows))
+        return first(rows)
+
+    monkeypatch.setattr(frame, "first", recorded)
+    serving.prepare_listings(spark, tables, out)
+    assert "".join(plans).count("FileScan parquet") == 1
+
+
+@pytest.mark.parametrize(
+    ("existing", "new"),
+    [([], []), ([], [0, 4]), ([5, -3], [0, 9]), ([2, 2], [1]), ([None, 3], []), ([2**63 - 1], [0])],
+)
+def test_the_ends_of_the_arrivals_are_those_of_the_rows(spark, existing, new):
+    rows = [("existing", seq) for seq in existing] + [("new", seq) for seq in new]
+    merged = spark.createDataFrame(rows, "origin string, ingest_seq long")
+    counters = merging.measure_counters(merged)
+    arrived = merging.with_arrival(merged, counters)
+    assert len({row.arrival for row in arrived.collect()} - {None}) == len(rows)
+    places = [list(row) for row in tuples(arrived)] or [None]
+    assert merging.arrival_ends(arrived, counters) == [places[0], places[-1]]
+
+
+@pytest.mark.parametrize("limit", [staging.BROADCAST_LIMIT_BYTES, 0])
+def test_fetching_keeps_repeated_picks_and_those_without_a_listing(spark, monkeypatch, limit):
+    monkeypatch.setattr(staging, "BROADCAST_LIMIT_BYTES", limit)
+    rows = [b.listing(1), b.listing(2, url=None), b.listing(3)]
+    index = nearest.tile_index(b.table(spark, "listings", rows))
+    picks = [("Aster", 0, 1), ("Aster", 0, 1), ("Aster", 0, 2), (None, None, None)]
+    found = spark.createDataFrame(picks, "city string, shelf int, arrival long")
+    fetched = nearest.fetch_listings(found, index, ["ingest_seq", "url"])
+    assert tuples(fetched, "ingest_seq", "url") == [(None, None), (1, "u1"), (1, "u1"), (2, None)]
