affordable_supply: shuffle only the counts that a budget needs

Symptom: For each digit of the median, counts for every price, room count and range of areas were shuffled twice, whether or not any budget looked at them.
Evidence: On 2 M listings (0.05 GB) the query wrote and read 504 MB of shuffle and used 0.51 GB of disk, and its largest task held 193 MB; on 200,000 listings it shuffled 70 MB.
Fix: Before counting, tasks merge the prices that no budget tells apart and drop the areas that no search has reached, so listings are no longer shuffled one by one; the table of price bands has at most 3,001 rows, and the visited ranges are broadcast only while they measure at most 32 MB.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 619 -> 398 s, shuffle 3.25 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.69 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 646 -> 117 MB; at 6 GB of input CPU 2381 -> 1295 s, shuffle 13.67 -> 2.41 GB, spill 2.35 -> 0.00 GB, read 2.74 -> 4.15 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 922 -> 436 MB; with hot keys, at 1 GB of input CPU 629 -> 403 s, shuffle 3.25 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.69 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 646 -> 117 MB.

@@ -4,9 +4,12 @@ The middle and the largest area of the affordable listings are found by their po
 city's areas are numbered, and the wanted number is fixed digit by digit: a running total over the
 prices tells every budget how many of its listings have each possible next digit. A running total
 covers one row per distinct price, so the budget limit bounds it however large a city is.
+
+Only counts are shuffled, and only those that some budget needs. Tasks first merge the prices that
+no budget tells apart, and drop the areas whose leading digits no search has arrived at.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatlens.operators.budgets import BUDGET_LIMITS, QUESTION
@@ -16,6 +19,8 @@ from flatlens.operators.ranking import sorted_positions
 from flatlens.operators.staging import checkpointed, stage
 
 DIGIT_BITS = 4
+# Prices look up their budget by bands of this width, so the budget limit bounds that table too.
+PRICE_BAND = 1_000
 
 _DIGITS = 2**DIGIT_BITS
 _SHELF = ["city", "wanted_rooms", "prefix"]
@@ -28,22 +33,26 @@ def affordable_supply(questions: DataFrame, clean: DataFrame) -> DataFrame:
     area, which are null if there are none.
     """
     fewest_rooms, most_rooms = BUDGET_LIMITS["rooms"]
-    on_offer = clean.where(
+    is_on_offer = (
         F.col("url").isNotNull()
         & (F.col("rooms") >= fewest_rooms)
         & (F.col("price") <= BUDGET_LIMITS["budget"][1])
     )
     rooms = F.least("rooms", F.lit(most_rooms)).alias("rooms")
-    tally = checkpointed(on_offer.groupBy("city", rooms, "area_m2", "price").count())
+    offered_area = F.when(is_on_offer, F.col("area_m2")).alias("area_m2")
+    tally = checkpointed(clean.groupBy("city", offered_area).count())
     areas = stage(
-        sorted_positions(tally.select("city", "area_m2").distinct(), "city", "area_m2", "area_no"),
+        sorted_positions(tally.select("city", "area_m2").dropna(), "city", "area_m2", "area_no"),
         last=F.max("area_no"),
     )
-    stock = join_lookup(tally, areas, ["city", "area_m2"], "price").withColumn(
+    questions = checkpointed(questions)
+    on_offer = _raise_to_budgets(clean.where(is_on_offer), questions)
+    placed = join_lookup(on_offer, areas, ["city", "area_m2"], "ingest_seq")
+    stock = checkpointed(placed.select("city", rooms, "area_no", "price")).withColumn(
         "wanted_rooms", F.explode(F.sequence(F.lit(fewest_rooms), "rooms"))
     )
 
-    cities = clean.groupBy("city").agg(F.count("*").alias("listings"))
+    cities = tally.groupBy("city").agg(F.sum("count").alias("listings"))
     every_city = cities.agg(F.collect_list(F.struct("city", "listings"))).scalar()
     unknown = F.lit(None).cast("long")
     seekers = (
@@ -53,7 +62,7 @@ def affordable_supply(questions: DataFrame, clean: DataFrame) -> DataFrame:
         .withColumns({"prefix": F.lit(0).cast("long"), "n": unknown, "position": unknown})
     )
     for shift in reversed(range(0, (areas.metrics["last"] or 1).bit_length(), DIGIT_BITS)):
-        seekers = _fix_digit(seekers, stock, shift)
+        seekers = _fix_digit(checkpointed(seekers), stock, shift)
 
     numbered = seekers.withColumn("area_no", F.when(F.col("n") > 0, F.col("prefix")))
     is_last, area = F.col("sought") == "last", F.col("area_m2")
@@ -69,16 +78,39 @@ def affordable_supply(questions: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
+def _raise_to_budgets(listings: DataFrame, questions: DataFrame) -> DataFrame:
+    """Raise each price to the lowest budget in its band or above; without one, drop the listing.
+
+    No price passes a budget on the way, so every budget affords the same listings as before.
+    """
+    asked = questions.groupBy(_band("budget")).agg(F.min("budget").alias("next_budget"))
+    first_band = F.lag("band", default=-1).over(Window.orderBy("band")) + 1
+    spans = asked.withColumn("first_band", first_band)
+    bands = spans.select(F.explode(F.sequence("first_band", "band")).alias("band"), "next_budget")
+    raised = join_lookup(listings.select("*", _band("price")), bands, ["band"], "ingest_seq")
+    return raised.withColumn("price", F.greatest("price", "next_budget")).select(listings.columns)
+
+
+def _band(amount: str) -> Column:
+    within_limit = F.least(F.greatest(amount, F.lit(0)), F.lit(BUDGET_LIMITS["budget"][1]))
+    return F.ceil(within_limit / PRICE_BAND).alias("band")
+
+
 def _fix_digit(seekers: DataFrame, stock: DataFrame, shift: int) -> DataFrame:
     """Lengthen each ``prefix`` by a digit; ``position`` counts among the listings that share it."""
     upper_digits = F.shiftright(F.col("area_no").cast("long"), shift)
     names = [f"up_to_{digit}" for digit in range(_DIGITS)]
+    visited = seekers.groupBy(_SHELF).agg(
+        F.min("budget").alias("lowest_budget"), F.max("budget").alias("highest_budget")
+    )
+    shelved = stock.withColumn("prefix", F.shiftright(upper_digits, DIGIT_BITS))
     per_price = (
-        stock.withColumn("prefix", F.shiftright(upper_digits, DIGIT_BITS))
-        .groupBy(*_SHELF, F.col("price").alias("budget"))
+        join_lookup(shelved, visited, _SHELF, F.monotonically_increasing_id())
+        .where(F.col("price") <= F.col("highest_budget"))
+        .groupBy(*_SHELF, F.greatest("price", "lowest_budget").alias("budget"))
         .agg(
             *(
-                F.sum(F.when(upper_digits % _DIGITS <= digit, F.col("count"))).alias(name)
+                F.count_if(upper_digits % _DIGITS <= digit).alias(name)
                 for digit, name in enumerate(names)
             )
         )
