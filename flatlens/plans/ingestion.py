@@ -122,14 +122,19 @@ def publish_csv_exports(
         read_table(spark, input_dir, name) for name in ("listings", "topup_listings", "city_slugs")
     )
     output = Output(spark, output_dir)
-    merged = stage(merging.topup_merge(existing, scraped, is_stored=True), **merging.merge_totals())
+    merged = stage(
+        merging.topup_merge(existing, scraped, is_stored=True),
+        cities=csv_files.city_sizes(),
+        **merging.merge_totals(),
+    )
+    sizes = merged.metrics["cities"]
     releases = [merged.rows.where(F.col("origin") == merging.EXISTING), merged.rows]
     n_releases = bool(merged.metrics["existing"]) * (1 + bool(merged.metrics["new"]))
 
     schema = "release_no int, scope string, file_slug string, n long, n_priced long, n_urls long"
     ledger = spark.createDataFrame([], schema)
     for number, offers in enumerate(releases[:n_releases], start=1):
-        combined, cities = csv_files.export_csvs(offers, city_slugs, output)
+        combined, cities = csv_files.export_csvs(offers, city_slugs, output, sizes)
         exports = merging.union_batches(
             combined.withColumns({"scope": F.lit("combined"), "file_slug": F.lit("all")}),
             cities.withColumn("scope", F.lit("city")),

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -141,21 +141,37 @@ def read_city_csvs(source: Export, cities: list[Folder] | None = None) -> DataFr
     return _read_back(source, folders, f"{TEXT_RECORD}, file_slug string")
 
 
-def export_csvs(listings: DataFrame, city_slugs: DataFrame, output: Output) -> list[DataFrame]:
-    """Replace the combined and all per-city CSVs by staged rows, and return both as read back."""
+def export_csvs(
+    listings: DataFrame, city_slugs: DataFrame, output: Output, sizes: list[Row] | None = None
+) -> list[DataFrame]:
+    """Replace the combined and all per-city CSVs by staged rows, and return both as read back.
+
+    The ``city_sizes`` that were taken while staging the rows spare a pass over them.
+    """
     cities = output.export(CITY_CSVS)
     return concurrently(
         output.spark,
         lambda: write_combined_csv(listings, output.export(COMBINED_CSV)),
-        lambda: write_city_csvs(listings, city_slugs, cities, large=large_cities(listings)),
+        lambda: write_city_csvs(listings, city_slugs, cities, large=large_cities(listings, sizes)),
     )
 
 
-def large_cities(listings: DataFrame) -> list[str]:
+def city_sizes() -> Column:
+    """An aggregate of the largest cities with their row counts, in bounded memory.
+
+    Among many thousands of cities the counts are estimates. They only decide which task writes a
+    row, never which export holds it.
+    """
+    return F.expr(f"approx_top_k(city, {MAX_LARGE_CITIES})")
+
+
+def large_cities(listings: DataFrame, sizes: list[Row] | None = None) -> list[str]:
     """The cities of staged or stored listings that fill sizeable files without being gathered."""
     least = LARGE_CITY_RECORDS * listings.rdd.getNumPartitions()
-    sizes = listings.groupBy("city").count().dropna().where(F.col("count") >= least)
-    return [row.city for row in sizes.orderBy(F.desc("count"), "city").take(MAX_LARGE_CITIES)]
+    if sizes is None:
+        counted = listings.groupBy("city").count().dropna()
+        sizes = counted.orderBy(F.desc("count"), "city").take(MAX_LARGE_CITIES)
+    return [city for city, count in sizes if city is not None and count >= least]
 
 
 def complete_csvs(output: Output) -> None:

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from flatlens.operators.staging import stage
 from flatlens.plans import ingestion
 from flatlens.sources import csv_files, exports
 from flatlens.sources.csv_files import CITY_CSVS, COMBINED_CSV
@@ -15,7 +16,7 @@ from flatlens.sources.output import Output
 from flatlens.sources.versions import Folder
 from tests import builders as b
 from tests.awkward_tables import awkward_tables
-from tests.comparing import files_below, tuples
+from tests.comparing import files_below, physical_plan, tuples
 from tests.test_csv import urls_in_files
 
 
@@ -123,6 +124,42 @@ def test_large_cities_are_written_where_their_rows_lie(spark, out, monkeypatch):
     assert files == {"file_slug=aster": 4, "file_slug=birch": 1}
 
 
+def test_publishing_takes_no_pass_to_size_the_cities(spark, tmp_path, out, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+    collect = frame.collect
+
+    def recorded(rows):
+        plans.append(physical_plan(rows))
+        return collect(rows)
+
+    monkeypatch.setattr(frame, "collect", recorded)
+    monkeypatch.setattr(csv_files, "LARGE_CITY_RECORDS", 1)
+    odd = [b.listing(50, url="u1"), b.listing(51, url=None), b.listing(52, url=None)]
+    folder = b.write_tables(
+        tmp_path / "input",
+        listings=[*map(b.listing, range(50)), *odd],
+        topup_listings=[b.scraped(1), b.scraped(60, city="Birch", price=None)] * 2,
+    )
+    ledger = ingestion.publish_csv_exports(spark, folder, out)
+    assert not [plan for plan in plans if "keys=[city" in plan]
+    assert tuples(ledger) == [
+        (1, "city", "aster", 51, 51, 50),
+        (1, "combined", "all", 51, 51, 50),
+        (2, "city", "aster", 51, 51, 50),
+        (2, "city", "birch", 1, 0, 1),
+        (2, "combined", "all", 52, 51, 51),
+    ]
+
+
+@pytest.mark.parametrize(("count", "large"), [(0, []), (60, ["Aster"])])
+def test_sizes_taken_while_staging_name_the_same_large_cities(spark, monkeypatch, count, large):
+    monkeypatch.setattr(csv_files, "LARGE_CITY_RECORDS", 10)
+    rows = listings(spark, count, ["Aster", "Aster", "Birch", None, None, None]).repartition(2)
+    staged = stage(rows, cities=csv_files.city_sizes())
+    assert csv_files.large_cities(staged.rows, staged.metrics["cities"]) == large
+    assert csv_files.large_cities(staged.rows) == large
+
+
 @pytest.mark.parametrize(("urls", "n_urls"), [(["a", "bb"], 2), (["a", "b"], 2), (["a", "a"], 1)])
 def test_urls_are_counted_exactly_even_if_hashes_collide(spark, monkeypatch, urls, n_urls):
     monkeypatch.setattr(ingestion, "_url_hash", lambda: F.length("url"))
